@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 # Numbers are decimals until the last step, so sums are exact and do not depend on row order.
 NUMBER = "decimal(18,6)"
 
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008"
-    "\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-
 _YEAR = r"(?!0000)\d{4}"
 _NUMBER_FORM = r"[+-]?\d{1,12}(?:\.\d{1,6})?"
 _ISO_DATE_FORM = rf"{_YEAR}-\d\d-\d\d"
@@ -25,7 +19,7 @@ _MOMENT_FORM = rf"{_ISO_DATE_FORM} \d\d:\d\d:\d\d"
 
 def strip(cell: Column | str) -> Column:
     """The text without white space at either end, tabs and no-break spaces included."""
-    return F.btrim(cell, F.lit(WHITE_SPACE))
+    return F.regexp_extract(cell, r"(?sU)\A\s*+(.*\S)?", 1)
 
 
 def blank_to_null(cell: Column | str) -> Column:
@@ -56,5 +50,5 @@ def moment(cell: Column | str) -> Column:
 
 
 def _in_form(cell: Column | str, form: str) -> Column:
-    text = strip(cell)
-    return F.when(text.rlike(rf"\A{form}\z"), text)
+    """The stripped text if it has the given form. Else empty text, which casts to null."""
+    return F.regexp_extract(cell, rf"\A(?U:\s*+)({form})(?U:\s*+)\z", 1)

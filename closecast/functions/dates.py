@@ -23,6 +23,12 @@ def period_number(period: Column | str) -> Column:
     return year.try_cast("int") * 12 + month.try_cast("int")
 
 
+def shift_period(period: Column | str, months: Column | int) -> Column:
+    """The label so many ``months`` after a well-formed ``yyyyMM`` label."""
+    count = period_number(period) + months - 1
+    return F.lpad((F.floor(count / 12) * 100 + count % 12 + 1).cast("string"), 6, "0")
+
+
 def days_of_month(day: Column | str) -> Column:
     """An array of every day in the month of ``day``."""
     return F.sequence(F.trunc(day, "month"), F.last_day(day))

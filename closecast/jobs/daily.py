@@ -1,6 +1,6 @@
 """The whole day: all lines into one store, each independent of the others."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -28,23 +28,27 @@ LINES = {
 
 
 def run_lines(
-    run: Run, lines: Iterable[Line] = LINES.values(), resume: bool = False
+    run: Run,
+    lines: Iterable[Line] = LINES.values(),
+    step: Callable[[Line, Run], dict[str, int] | None] = Line.run,
+    resume: bool = False,
 ) -> dict[str, Exception]:
-    """Run lines side by side and return the errors of those that failed, by name.
+    """Take lines through a step side by side and return the errors of those that failed.
 
-    A failing line does not stop the others. With ``resume``, the lines that have already
-    finished for this run date are left out.
+    A failing line does not stop the others. Each line's outcome is kept in the store, and with
+    ``resume`` the lines whose last outcome for this run date was to publish are left out.
     """
 
     def attempt(line: Line) -> tuple[str, Exception | None]:
         status = Folder(run.spark, f"{run.store.root}/runs/{run.as_of}/{line.name}")
         previous, failure = status.latest(), None
-        if not (resume and previous.state.get("finished")):
+        if not (resume and previous.state.get("published")):
+            started = status.commit(previous, {"started": True})
             try:
-                outcome = {"finished": True, "row_counts": line.run(run)}
+                outcome = {"published": step(line, run)}
             except Exception as error:
-                outcome, failure = {"finished": False, "error": str(error)}, error
-            status.commit(previous, outcome)
+                outcome, failure = {"error": str(error)}, error
+            status.commit(started, outcome)
         return line.name, failure
 
     outcomes = concurrently(run.spark, (partial(attempt, line) for line in lines))

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from closecast.domain import PLAN_KEYS
 from closecast.jobs.line import Line, Results, Run
 from closecast.jobs.sync import sync_stage
-from closecast.operators.valuation import with_rates
 from closecast.plans import outpatient
 from closecast.plans.quality import outpatient_findings
 from closecast.runtime import concurrently, materialize
@@ -62,7 +61,7 @@ def _build(run: Run) -> Results:
     yield DAILY, daily
 
     allocation = outpatient.allocation(warehouse, facts, daily, as_of)
-    priced = materialize(with_rates(allocation, outpatient.rates(warehouse)))
+    priced = materialize(outpatient.rates(warehouse).applied_to(allocation))
     yield VARIANCE, outpatient.variance(priced, as_of)
     yield VALUATION, outpatient.valuation(priced, as_of)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,16 +101,24 @@ def learn_overrun_risk(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
             "known_qty",
             F.expr("final_qty > target AS overran"),
             "training",
-            array_to_vector(features).alias("features"),
+            features.alias("features"),
         )
     )
-    training = cases.where("training").select("features", as_double("overran").alias("label"))
-    scored = cases.where("NOT training").drop("training")
-    if training.isEmpty():
-        return scored.withColumn("risk", F.lit(0.5)).drop("features")
-    model = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-4).fit(training)
-    risk = vector_to_array(F.col("probability"))[1].alias("risk")
-    return model.transform(scored).select(*scored.drop("features").columns, risk)
+    scored = cases.where("NOT training").withColumn("risk", _fit_risk(cases.where("training")))
+    return scored.drop("training", "features")
+
+
+def _fit_risk(training: DataFrame) -> Column:
+    """The fitted probability of ``overran`` as an expression on ``features``."""
+    cases, overruns = training.agg(F.count("*"), F.count_if("overran")).first()
+    if overruns in (0, cases):
+        return F.lit((overruns + 1) / (cases + 2))
+    examples = training.select(
+        array_to_vector("features").alias("features"), as_double("overran").alias("label")
+    )
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
+    terms = (F.col("features")[place] * float(beta) for place, beta in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 
 def _is_training(as_of: date) -> Column:

@@ -41,7 +41,8 @@ def cluster_subzones(spark: SparkSession, data_dir: str, clusters: int = 4) -> D
             "transform(categories, name -> coalesce(uses[name], 0) / row_count) AS profile",
         )
     )
-    return _with_distance(_with_cluster(profiles, clusters)).drop("profile")
+    members = _with_distance(_with_cluster(profiles, clusters))
+    return members.select(*AREA, "row_count", "cluster_id", "distance")
 
 
 def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
@@ -74,4 +75,4 @@ def _with_distance(members: DataFrame) -> DataFrame:
     )
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
     distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
-    return lookup(members, centres, ["cluster_id"]).withColumn("distance", distance).drop("centre")
+    return lookup(members, centres, ["cluster_id"]).withColumn("distance", distance)

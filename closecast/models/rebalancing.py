@@ -12,7 +12,7 @@ from closecast.domain import AREA, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.periods import period_of
 from closecast.operators.aggregates import sum_by
 from closecast.operators.filters import in_past_period
-from closecast.operators.joins import target_vs_actual
+from closecast.operators.joins import with_actuals
 from closecast.plans.outpatient import mapped
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
@@ -35,8 +35,10 @@ def rebalance_targets(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
     planned = warehouse.sheet("outpatient", figure="target")
     targets = sum_by(planned.where(F.col("period") == period_of(as_of, 1)), SERIES_AREA, "target")
     history = mapped(warehouse).where(in_past_period(as_of))
-    cells = target_vs_actual(targets, history, SERIES_AREA, "qty").where("target > 0 AND qty > 0")
-    return fit_margins(cells.selectExpr(*SERIES_AREA, "double(target) AS target", "qty AS history"))
+    cells = with_actuals(targets, history, SERIES_AREA, "qty", unique=True).selectExpr(
+        *SERIES_AREA, "double(target) AS target", "qty AS history"
+    )
+    return fit_margins(cells.where("target > 0 AND history > 0"))
 
 
 def fit_margins(cells: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def with_share(members: DataFrame, within: Sequence[str], weight: str) -> DataFr
     """
     totals = members.groupBy(*within).agg(F.sum(weight).alias("group_total"))
     if within:
-        members = lookup(members, totals, within)
+        members = members.join(totals, list(within), "left")
     else:
         members = members.withColumn("group_total", totals.scalar())
     return members.withColumn("share", or_zero(ratio(weight, "group_total")))

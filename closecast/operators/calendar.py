@@ -33,10 +33,12 @@ def special_day_flags(listed: DataFrame) -> DataFrame:
 
 def with_day_flags(rows: DataFrame, special_days: DataFrame) -> DataFrame:
     """Add ``weekday`` (0 is Monday), a flag per kind, ``special`` and ``business``."""
-    flagged = lookup(rows, special_days, ["event_date"]).fillna(False, DAY_KINDS)
-    special, weekday = F.expr(" OR ".join(DAY_KINDS)), F.weekday("event_date")
-    return flagged.withColumns(
-        {"weekday": weekday, "special": special, "business": (weekday < 5) & ~special}
+    return lookup(rows, special_days, ["event_date"]).selectExpr(
+        *rows.columns,
+        "weekday(event_date) AS weekday",
+        *(f"{kind} IS TRUE AS {kind}" for kind in DAY_KINDS),
+        f"({' OR '.join(DAY_KINDS)}) IS TRUE AS special",
+        "weekday < 5 AND NOT special AS business",
     )
 
 

@@ -5,8 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closecast.functions.cells import iso_date
 from closecast.functions.periods import period_of
-from closecast.operators.columns import is_text, read_dates
+from closecast.operators.columns import is_text
 
 # Forecasts learn from this many days before the run date.
 LOOKBACK_DAYS = 30
@@ -22,12 +23,14 @@ def lookback_start(as_of: date, days: int = LOOKBACK_DAYS) -> date:
 def dated(rows: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
     """The rows with a readable ``event_date`` in ``[since, before)``, which becomes a date."""
     day = F.col("event_date")
-    if is_text(rows, "event_date") and (since or before):
-        # ISO dates sort as text, so the scan can skip whole row groups before anything is
-        # parsed. Text that starts with no digit may be a padded date and has to be kept.
-        in_range = (day >= str(since or "0")) & (day < str(before or ":"))
-        rows = rows.where(in_range | (day < "0") | (day >= ":"))
-    rows = read_dates(rows)
+    if is_text(rows, "event_date"):
+        if since or before:
+            # ISO dates sort as text, so the scan can skip whole row groups before anything is
+            # parsed. Text that starts with no digit may be a padded date and has to be kept.
+            in_range = (day >= str(since or "0")) & (day < str(before or ":"))
+            rows = rows.where(in_range | (day < "0") | (day >= ":"))
+        # Behind a generator the text is parsed once, not again in every condition on the date.
+        rows = rows.withColumn("event_date", F.explode(F.array(iso_date(day))))
     if since:
         rows = rows.where(day >= since)
     if before:

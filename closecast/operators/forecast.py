@@ -1,8 +1,7 @@
 """Projecting a month from the recent mean of each weekday.
 
-The operators take ``daily``: one row per key and ``event_date`` with a summed ``qty``. They
-read all of its rows and columns and select inside their aggregates, so Spark finds the same
-shuffle under each of them and scans the facts once.
+The operators take ``daily``: one row per key and ``event_date`` with a summed ``qty``. Its size
+depends on the keys and the calendar, not on the number of facts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,44 +11,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.dates import days_of_month
-from closecast.functions.numbers import mean, or_zero, rounded, truncated
+from closecast.functions.numbers import or_zero, rounded
 from closecast.functions.windows import running, whole
 from closecast.operators.calendar import DAY_FACTORS, with_day_flags
 from closecast.operators.filters import lookback_start
 
 
-def weekday_baseline(
+def weekday_baselines(qty: str) -> Column:
+    """Aggregate: the rounded mean of ``qty`` on each ``weekday``, as an array from Monday.
+
+    Null quantities and dates without rows are left out, and a weekday with nothing left gets 0.
+    """
+    samples = (f"if(weekday = {weekday}, {qty}, NULL)" for weekday in range(7))
+    means = (f"try_divide(double(sum({sample})), count({sample}))" for sample in samples)
+    baselines = ", ".join(f"coalesce(bigint(rint({mean})), 0)" for mean in means)
+    return F.expr(f"array({baselines})")
+
+
+def recent_history(
     daily: DataFrame, special_days: DataFrame, keys: Sequence[str], as_of: date
 ) -> DataFrame:
-    """Per key and ``weekday``, the rounded mean of the lookback's ordinary days, or 0.
+    """One row per key with data since the lookback began: its ``qty_by_day`` and ``baselines``.
 
-    A date without rows is left out of the mean, and so is the unfinished run date.
+    The baselines leave out special days and the unfinished run date.
     """
-    day = F.col("event_date")
-    usable = ~F.col("special") & (day >= lookback_start(as_of)) & (day < as_of)
+    day, since = F.col("event_date"), lookback_start(as_of)
+    typical = F.when(~F.col("special") & (day >= since) & (day < as_of), F.col("qty"))
     return (
         with_day_flags(daily, special_days)
-        .groupBy(*keys, "weekday")
-        .agg(or_zero(rounded(mean(F.when(usable, F.col("qty"))))).alias("baseline"))
+        .withColumn("typical_qty", typical)
+        .groupBy(*keys)
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(event_date, qty))) AS qty_by_day"),
+            F.max(day).alias("last_seen"),
+            weekday_baselines("typical_qty").alias("baselines"),
+        )
+        .where(F.col("last_seen") >= since)
     )
 
 
-def densify_month(daily: DataFrame, keys: Sequence[str], active_since: date) -> DataFrame:
-    """Every day of the latest month with data, for each active key, with its ``actual``."""
-    latest = daily.agg(F.max(F.struct("event_date", "qty"))["event_date"]).scalar()
-    in_month = F.when(F.col("event_date") >= F.col("month"), F.struct("event_date", "qty"))
-    return (
-        daily.withColumn("month", F.trunc(latest, "month"))
-        .groupBy(*keys, "month")
-        .agg(
-            F.map_from_entries(F.collect_list(in_month)).alias("qty_by_day"),
-            F.max("event_date").alias("last_seen"),
-        )
-        .where(F.col("last_seen") >= active_since)
-        .withColumn("event_date", F.explode(days_of_month("month")))
-        .withColumn("actual", or_zero(truncated(F.try_element_at("qty_by_day", "event_date"))))
-        .select("event_date", *keys, "actual")
+def latest_day(daily: DataFrame) -> Column:
+    """The last day with data for any key.
+
+    Taking the whole last row keeps all columns in the subquery. Spark then finds the same
+    shuffle under it as under the other readers of ``daily``, and scans the facts only once.
+    """
+    return daily.selectExpr("max(struct(event_date, qty)).event_date").scalar()
+
+
+def lay_out_month(history: DataFrame, day_in_month: Column) -> DataFrame:
+    """A row for each key and day of a month, with the truncated ``actual`` from ``qty_by_day``."""
+    days = history.withColumn("month", day_in_month).select(
+        F.explode(days_of_month("month")).alias("event_date"), *history.columns
     )
+    return days.selectExpr("*", "coalesce(bigint(qty_by_day[event_date]), 0) AS actual")
 
 
 def scale_for_special_days(
@@ -67,12 +82,9 @@ def weekday_forecast(
     daily: DataFrame, special_days: DataFrame, keys: Sequence[str], as_of: date
 ) -> DataFrame:
     """``actual`` and ``forecast`` for every day of the month; no rows if the lookback is empty."""
-    days = with_day_flags(densify_month(daily, keys, lookback_start(as_of)), special_days)
-    baselines = weekday_baseline(daily, special_days, keys, as_of)
-    forecast = scale_for_special_days(or_zero("baseline")).alias("forecast")
-    return days.join(baselines, [*keys, "weekday"], "left").select(
-        "event_date", *keys, "actual", forecast
-    )
+    days = lay_out_month(recent_history(daily, special_days, keys, as_of), latest_day(daily))
+    forecast = scale_for_special_days(F.expr("baselines[weekday]")).alias("forecast")
+    return with_day_flags(days, special_days).select("event_date", *keys, "actual", forecast)
 
 
 def splice_at_run_date(days: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:

@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from closecast.operators.aggregates import sum_by
 from closecast.operators.columns import fill_zero
 
-MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+SMALL_TABLE_BYTES = 2 * 1024 * 1024
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table fits in any task, going by the size of the files behind it."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
 
 
 def lookup_side(table: DataFrame) -> DataFrame:
     """Prepare the right side of a join whose left side may be skewed.
 
-    A table that is small by the size of the files behind it is broadcast, so the left rows do
-    not move. A larger one is shuffled afresh: adaptive execution splits a hot key over many
-    tasks only if both sides come straight from a shuffle, with no aggregation in between.
+    A small table is broadcast, so the left rows do not move. A larger one is shuffled afresh:
+    adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, with no aggregation in between.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table.hint("rebalance")
+    return F.broadcast(table) if is_small(table) else table.hint("rebalance")
 
 
 def lookup(
@@ -38,11 +42,14 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
-def target_vs_actual(
-    targets: DataFrame, facts: DataFrame, keys: Sequence[str], *measures: str
+def with_actuals(
+    targets: DataFrame, facts: DataFrame, keys: Sequence[str], *measures: str, unique: bool = False
 ) -> DataFrame:
     """Every target row with the summed facts of its key, 0 if there are none.
 
-    The targets decide which rows exist: facts without a target are left out.
+    The targets decide which rows exist: facts without a target are left out. If each key is
+    ``unique`` among the targets, none can be hot and the join reuses the shuffle of the sums.
     """
-    return fill_zero(lookup(targets, sum_by(facts, keys, *measures), keys), *measures)
+    sums = sum_by(facts, keys, *measures)
+    joined = targets.join(sums, list(keys), "left") if unique else lookup(targets, sums, keys)
+    return fill_zero(joined, *measures)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from closecast.functions.dates import days_between
 from closecast.functions.numbers import mean, or_zero
 from closecast.functions.periods import periods_starting_between
+from closecast.operators.aggregates import last_by
 from closecast.operators.columns import conform_columns, stack
 from closecast.operators.mapping import first_match
 
 
-def period_columns(wide: DataFrame) -> list[str]:
-    """The columns that are named for a period, such as ``p202610`` or ``202610``."""
-    return [name for name in wide.columns if re.fullmatch(r"p?[0-9]{6}", name)]
+def period_columns(wide: DataFrame) -> dict[str, str]:
+    """Each period with the column that is named for it, such as ``p202610``."""
+    return {name[1:]: name for name in wide.columns if re.fullmatch(r"p[0-9]{6}", name)}
 
 
 def unpivot_periods(wide: DataFrame, keys: Sequence[str], value: str = "figure") -> DataFrame:
@@ -24,10 +25,21 @@ def unpivot_periods(wide: DataFrame, keys: Sequence[str], value: str = "figure")
 
     ``stack`` keeps the partitioning of its input, which ``DataFrame.unpivot`` would lose.
     """
-    cells = [f"'{name.removeprefix('p')}', `{name}`" for name in period_columns(wide)]
+    cells = [f"'{period}', {name}" for period, name in period_columns(wide).items()]
     return wide.selectExpr(*keys, f"stack({len(cells)}, {', '.join(cells)}) AS (period, {value})")
 
 
+def cell_of_period(wide: DataFrame) -> Column:
+    """The cell in that period column of ``wide`` which a row's ``period`` names."""
+    cases = (f"WHEN '{period}' THEN {name}" for period, name in period_columns(wide).items())
+    return F.expr(f"CASE period {' '.join(cases)} END")
+
+
+def last_wide_rows(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The period columns of each key's last row."""
+    return last_by(wide, keys, list(period_columns(wide).values()))
+
+
 def pivot_periods(
     rows: DataFrame, keys: Sequence[str], value: str, periods: Sequence[str]
 ) -> DataFrame:

@@ -1,47 +1,78 @@
 """Turning volume into money: rate cards and observed unit costs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.domain import PLAN_KEYS, SERIES, SERIES_AREA
-from closecast.functions.dates import period_number
+from closecast.domain import SERIES, SERIES_AREA
+from closecast.functions.cells import number
+from closecast.functions.dates import shift_period
 from closecast.functions.numbers import as_double, or_zero, plain_zero, ratio, round_to, total
 from closecast.operators.aggregates import last_by, sum_by
 from closecast.operators.columns import as_doubles
 from closecast.operators.joins import lookup
+from closecast.operators.reshape import (
+    cell_of_period,
+    last_wide_rows,
+    period_columns,
+    unpivot_periods,
+)
 
-# The multipliers of a price and the keys that each is planned by.
-MULTIPLIER_KEYS = {
-    "adjustment": ["category", "zone", "period"],
-    "conversion": [*SERIES, "zone", "period"],
-}
+ADJUSTMENT_KEYS = ["category", "zone", "period"]
+CONVERSION_KEYS = [*SERIES, "zone", "period"]
 
 
-def rate_card(prices: DataFrame, adjustments: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each ``unit_price`` with the last listed of either multiplier, null if none is listed."""
-    card = prices
-    for name, listed in {"adjustment": adjustments, "conversion": conversions}.items():
-        keys = MULTIPLIER_KEYS[name]
-        card = lookup(card, last_by(listed, keys, [name]), keys, nulls_match=True)
-    return as_doubles(card, "unit_price", *MULTIPLIER_KEYS)
+@dataclass(frozen=True)
+class Rates:
+    """A wide sheet of unit prices and the long sheets of their two multipliers.
 
+    Where a sheet lists a key more than once, its last row counts. Null keys match each other.
+    """
 
-def rates_in_force(card: DataFrame) -> DataFrame:
-    """The card with the previous calendar month's ``conversion`` wherever there is one."""
-    by_period = Window.partitionBy(*SERIES_AREA).orderBy("period")
-    month = period_number("period")
-    adjacent = F.lag(month).over(by_period) == month - 1
-    previous = F.when(adjacent, F.lag("conversion").over(by_period))
-    return card.withColumn("conversion", F.coalesce(previous, "conversion"))
-
+    prices: DataFrame
+    adjustments: DataFrame
+    conversions: DataFrame
+
+    def card(self) -> DataFrame:
+        """One row per series, area and period of the price sheet, with that period's rates."""
+        cells = unpivot_periods(last_wide_rows(self.prices, SERIES_AREA), SERIES_AREA)
+        priced = cells.withColumn("unit_price", number("figure")).drop("figure")
+        own_month = last_by(self.conversions, CONVERSION_KEYS, ["conversion"])
+        return self._with_multipliers(priced, own_month)
+
+    def applied_to(self, volumes: DataFrame) -> DataFrame:
+        """Add the rates in force to a table with one row per series, area and period.
+
+        They are those of the card, except that the conversion is the previous calendar month's
+        if the card has one. Prices are joined as wide rows, which are far fewer than their cells.
+        """
+        rows = last_wide_rows(self.prices, SERIES_AREA).withColumn("listed", F.lit(True))
+        price = F.when(F.col("listed") & self._has_prices(), number(cell_of_period(self.prices)))
+        joined = volumes.join(rows, SERIES_AREA, "left")
+        priced = joined.select(*volumes.columns, price.alias("unit_price"))
+        return self._with_multipliers(priced, self._conversions_in_force())
+
+    def _has_prices(self) -> Column:
+        return F.col("period").isin(list(period_columns(self.prices)))
+
+    def _conversions_in_force(self) -> DataFrame:
+        """Each conversion is offered to its own month and the next, which prefers it."""
+        offers = (
+            self.conversions.where(self._has_prices())
+            .withColumn("age", F.explode(F.lit([0, 1])))
+            .withColumn("period", shift_period("period", F.col("age")))
+        )
+        return last_by(offers, CONVERSION_KEYS, ["conversion"], order=F.struct("age", "row_no"))
 
-def with_rates(volumes: DataFrame, card: DataFrame) -> DataFrame:
-    """Attach the rates in force. Both sides have one row per key, so the join cannot skew."""
-    return volumes.join(rates_in_force(card), PLAN_KEYS, "left")
+    def _with_multipliers(self, priced: DataFrame, conversions: DataFrame) -> DataFrame:
+        adjustments = last_by(self.adjustments, ADJUSTMENT_KEYS, ["adjustment"])
+        rows = lookup(priced, adjustments, ADJUSTMENT_KEYS, nulls_match=True)
+        rows = lookup(rows, conversions, CONVERSION_KEYS, nulls_match=True)
+        return as_doubles(rows, "unit_price", "adjustment", "conversion")
 
 
 def worth(*factors: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closecast.domain import PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.numbers import as_double, or_zero, total, truncated
 from closecast.functions.periods import financial_year_start, period_of
-from closecast.operators.aggregates import keyed, last_by, period_total, sum_by
+from closecast.operators.aggregates import keyed, period_total, sum_by
 from closecast.operators.allocation import share_of, with_share
 from closecast.operators.columns import conform_columns
 from closecast.operators.filters import (
@@ -19,11 +19,8 @@ from closecast.operators.filters import (
     lookback_start,
 )
 from closecast.operators.forecast import month_end, splice_after_last_actual, weekday_forecast
-from closecast.operators.joins import lookup
 from closecast.operators.mapping import with_budget_series
-from closecast.operators.reshape import period_columns, unpivot_periods
-from closecast.operators.valuation import rate_card, with_rates, worth
-from closecast.sources.sheets import SHEETS
+from closecast.operators.valuation import Rates, worth
 from closecast.sources.warehouse import Warehouse
 
 # Running totals go by subcategory name. One that two categories share runs on through both.
@@ -72,17 +69,22 @@ def area_shares(monthly: DataFrame, as_of: date) -> DataFrame:
     return with_share(monthly.groupBy(*SERIES_AREA).agg(history), ["subcategory"], "history")
 
 
+def area_estimates(monthly: DataFrame, daily_report: DataFrame, as_of: date) -> DataFrame:
+    """Each series and area's ``estimate``: its share of the subcategory's month end."""
+    shares = area_shares(monthly, as_of).join(month_ends(daily_report), "subcategory", "left")
+    estimate = share_of("month_end", F.col("share")).alias("estimate")
+    return shares.select(*SERIES_AREA, "share", "month_end", estimate)
+
+
 def allocation(
     warehouse: Warehouse, facts: DataFrame, daily_report: DataFrame, as_of: date
 ) -> DataFrame:
     monthly = sum_by(facts, PLAN_KEYS, "qty")
-    shares = lookup(area_shares(monthly, as_of), month_ends(daily_report), ["subcategory"])
-    estimates = shares.select(*SERIES_AREA, share_of("month_end", F.col("share")).alias("estimate"))
     actual, listings = or_zero("qty"), F.col("listings")
     return (
         planned_keys(warehouse)
         .join(monthly, PLAN_KEYS, "left")
-        .join(estimates, SERIES_AREA, "left")
+        .join(area_estimates(monthly, daily_report, as_of), SERIES_AREA, "left")
         .select(
             *PLAN_KEYS,
             as_double("target").alias("target"),
@@ -92,11 +94,9 @@ def allocation(
     )
 
 
-def rates(warehouse: Warehouse) -> DataFrame:
-    grid = warehouse.raw_sheet("unit_price")
-    cells = unpivot_periods(last_by(grid, SERIES_AREA, period_columns(grid)), SERIES_AREA)
-    return rate_card(
-        cells.select(*PLAN_KEYS, SHEETS["unit_price"].figure().alias("unit_price")),
+def rates(warehouse: Warehouse) -> Rates:
+    return Rates(
+        warehouse.raw_sheet("unit_price"),
         warehouse.sheet("adjustment", figure="adjustment"),
         warehouse.sheet("conversion", figure="conversion"),
     )
@@ -144,7 +144,7 @@ def map_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide price sheet as one row per key and month, with both of its multipliers."""
-    return rates(Warehouse(spark, data_dir))
+    return rates(Warehouse(spark, data_dir)).card()
 
 
 def outpatient_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -168,20 +168,20 @@ def outpatient_allocation(spark: SparkSession, data_dir: str, as_of: date = RUN_
     return allocation(warehouse, facts, daily(warehouse, facts, as_of), as_of)
 
 
-def priced_allocation(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _priced_allocation(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     """The allocation with the price and multipliers in force for each row."""
     volumes = outpatient_allocation(spark, data_dir, as_of)
-    return with_rates(volumes, build_rate_card(spark, data_dir))
+    return rates(Warehouse(spark, data_dir)).applied_to(volumes)
 
 
 def outpatient_variance(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The allocation with the gap between projection and target valued in money."""
-    return variance(priced_allocation(spark, data_dir, as_of), as_of)
+    return variance(_priced_allocation(spark, data_dir, as_of), as_of)
 
 
 def outpatient_valuation(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The money value of actual, projected and target volume in each month of the year so far."""
-    return valuation(priced_allocation(spark, data_dir, as_of), as_of)
+    return valuation(_priced_allocation(spark, data_dir, as_of), as_of)
 
 
 def outpatient_other(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from closecast.operators.filters import (
     lookback_start,
 )
 from closecast.operators.forecast import month_end, splice_at_run_date, weekday_forecast
-from closecast.operators.joins import lookup, target_vs_actual
+from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.valuation import spend_at_month_end, unit_costs
 from closecast.sources.warehouse import Warehouse
 
@@ -69,7 +69,7 @@ def volume(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFr
         F.when(F.col("group_total") > 0, F.col("share")),
     )
     estimates = with_share(history, [], "qty").select(*AREA, estimate.alias("estimate"))
-    rows = target_vs_actual(warehouse.sheet("pharmacy_qty"), facts, PLAN_KEYS, "qty")
+    rows = with_actuals(warehouse.sheet("pharmacy_qty"), facts, PLAN_KEYS, "qty")
     actual = truncated(F.col("qty"))
     projected = gate_by_period(actual, F.expr("coalesce(estimate, 0)"), as_of)
     return lookup(rows, estimates, AREA).select(
@@ -101,7 +101,7 @@ def spend_outlook(warehouse: Warehouse, daily_report: DataFrame, as_of: date) ->
 
 def spend(warehouse: Warehouse, outlook: DataFrame, as_of: date) -> DataFrame:
     targets = warehouse.sheet("pharmacy_spend", figure="target_amount")
-    rows = target_vs_actual(targets, prescriptions(warehouse), PLAN_KEYS, "amount")
+    rows = with_actuals(targets, prescriptions(warehouse), PLAN_KEYS, "amount")
     company_wide = outlook.select("projected_amount").scalar()
     projected = (
         F.when(in_past_period(as_of), F.col("amount"))
@@ -155,7 +155,7 @@ def pharmacy_price_volume_split(
         for sheet, figure in [("pharmacy_qty", "target_qty"), ("pharmacy_spend", "target_amount")]
     )
     targets = planned_qty.join(planned_spend, PLAN_KEYS)
-    rows = target_vs_actual(targets, prescriptions(warehouse), PLAN_KEYS, "qty", "amount")
+    rows = with_actuals(targets, prescriptions(warehouse), PLAN_KEYS, "qty", "amount", unique=True)
     plan_price = ratio("target_amount", "target_qty")
     return as_doubles(rows, "target_qty", "target_amount", "qty", "amount").withColumns(
         {

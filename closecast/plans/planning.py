@@ -9,11 +9,11 @@ from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_D
 from closecast.functions.dates import month_label
 from closecast.functions.numbers import as_double, mean, ratio
 from closecast.functions.periods import MONTHS_TO_CLOSE, last_closed_period, last_day
-from closecast.operators.aggregates import distinct_keys, keyed, last_by
+from closecast.operators.aggregates import distinct_keys, keyed
 from closecast.operators.calendar import DAY_KINDS, day_spine, number_business_days
-from closecast.operators.joins import lookup, target_vs_actual
+from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.reshape import (
-    period_columns,
+    last_wide_rows,
     pivot_periods,
     repeat_for_months,
     unpivot_periods,
@@ -63,11 +63,11 @@ def observed_usage_rate(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     """Services per member and month as observed and as planned, over the closed months."""
     warehouse = Warehouse(spark, data_dir)
     grid = keyed(warehouse.raw_sheet("usage_rate"), SERIES_AREA)
-    cells = unpivot_periods(last_by(grid, SERIES_AREA, period_columns(grid)), SERIES_AREA)
+    cells = unpivot_periods(last_wide_rows(grid, SERIES_AREA), SERIES_AREA)
     closed = F.col("period") <= last_closed_period(as_of)
     budget = _with_budget(warehouse, cells.where(closed)).where("budget_qty IS NOT NULL")
     return (
-        target_vs_actual(budget, mapped(warehouse).where(closed), PLAN_KEYS, "qty")
+        with_actuals(budget, mapped(warehouse).where(closed), PLAN_KEYS, "qty", unique=True)
         .groupBy(*SERIES_AREA)
         .agg(
             F.count("*").alias("months"),

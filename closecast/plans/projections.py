@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.domain import AREA, PLAN_PERIODS, RUN_DATE, SERIES, SERIES_AREA
-from closecast.functions.dates import days_of_month
-from closecast.functions.numbers import mean, or_zero, ratio, rounded, total
+from closecast.functions.numbers import or_zero, ratio, total
 from closecast.functions.periods import first_day, last_day, period_of
 from closecast.functions.windows import running
 from closecast.operators.aggregates import keyed, sum_by
@@ -23,8 +22,8 @@ from closecast.operators.filters import (
     in_past_period,
     lookback_start,
 )
-from closecast.operators.forecast import scale_for_special_days
-from closecast.operators.joins import lookup, target_vs_actual
+from closecast.operators.forecast import lay_out_month, scale_for_special_days, weekday_baselines
+from closecast.operators.joins import with_actuals
 from closecast.plans import outpatient
 from closecast.runtime import concurrently, materialize, scratch_folder
 from closecast.sinks.snapshots import Snapshots
@@ -38,9 +37,10 @@ def allocation_without_loss(
     warehouse = Warehouse(spark, data_dir)
     facts = outpatient.mapped(warehouse)
     planned = outpatient.planned_keys(warehouse).where(in_current_period(as_of))
-    history = target_vs_actual(planned, facts.where(in_past_period(as_of)), SERIES_AREA, "qty")
+    past = facts.where(in_past_period(as_of))
+    history = with_actuals(planned, past, SERIES_AREA, "qty", unique=True)
     month_ends = outpatient.month_ends(outpatient.daily(warehouse, facts, as_of))
-    members = lookup(history, month_ends, ["subcategory"]).selectExpr(
+    members = history.join(month_ends, "subcategory", "left").selectExpr(
         *SERIES_AREA, "greatest(qty, 0) AS weight", "coalesce(month_end, 0) AS month_end"
     )
     allocated = allocate_exactly(
@@ -63,11 +63,10 @@ def subzone_daily_forecast(spark: SparkSession, data_dir: str, as_of: date = RUN
         .agg(F.collect_list("event_date").alias("model_days"))
     )
     facts = dated(outpatient.mapped(warehouse), since, before=as_of)
-    days = (
+    history = (
         sum_by(facts, [*SERIES_AREA, "event_date"], "qty")
         .groupBy(*SERIES_AREA)
         .agg(F.expr("map_from_entries(collect_list(struct(event_date, qty))) AS qty_by_day"))
-        .withColumn("event_date", F.explode(days_of_month(F.lit(as_of))))
     )
     model_qty = F.expr(
         "aggregate(model_days, 0L, (qty, day) -> qty + coalesce(qty_by_day[day], 0))"
@@ -75,13 +74,13 @@ def subzone_daily_forecast(spark: SparkSession, data_dir: str, as_of: date = RUN
     baseline = or_zero(ratio(model_qty, F.size("model_days")))
     expected = F.when(F.col("event_date") < as_of, F.col("actual")).otherwise(F.col("forecast"))
     return (
-        with_day_flags(days, special_days)
+        with_day_flags(lay_out_month(history, F.lit(as_of)), special_days)
         # There are seven weekdays, so their table is always small enough to broadcast.
         .join(F.broadcast(ordinary_days), "weekday", "left")
         .select(
             "event_date",
             *SERIES_AREA,
-            F.expr("coalesce(qty_by_day[event_date], 0) AS actual"),
+            "actual",
             scale_for_special_days(baseline, whole_units=False).alias("forecast"),
         )
         .withColumn("cum_projected", F.sum(expected).over(running(SERIES_AREA, "event_date")))
@@ -102,13 +101,9 @@ def forecast_backtest(
     replayed = F.col("run_date").between(first_day(first_period), last_day(period_of(as_of, -1)))
     seen = with_day_flags(_seen_by_runs(arrivals).where(replayed), special_days)
 
-    baselines = (
-        or_zero(rounded(mean(F.expr(f"if(weekday = {weekday} AND NOT special, qty, NULL)"))))
-        for weekday in range(7)
-    )
     runs = seen.groupBy(*run_keys).agg(
         total("qty", where=F.expr("event_date >= trunc(run_date, 'month')")).alias("so_far"),
-        F.array(*baselines).alias("baselines"),
+        weekday_baselines("if(special, NULL, qty)").alias("baselines"),
     )
     days_ahead = runs.selectExpr("*", "explode(sequence(run_date, last_day(run_date))) event_date")
     to_come = F.sum(scale_for_special_days(F.expr("baselines[weekday]")))
@@ -157,15 +152,15 @@ def _seen_by_runs(arrivals: DataFrame) -> DataFrame:
 
 
 def projection_drift(
-    spark: SparkSession, data_dir: str, run_dates: Sequence[date] | None = None
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, run_dates: Sequence[date] = ()
 ) -> DataFrame:
     """How each area's month-end projection moved between runs, read from their snapshots.
 
     Each run is replayed from the rows loaded before its day. By default the runs are the last
-    one before the gate opens, the first one after it, and the latest.
+    one before the gate opens, the first one after it, and that of ``as_of``.
     """
-    if run_dates is None:
-        run_dates = [RUN_DATE.replace(day=GATE_DAY), RUN_DATE.replace(day=GATE_DAY + 1), RUN_DATE]
+    around_gate = (min(as_of, as_of.replace(day=day)) for day in (GATE_DAY, GATE_DAY + 1))
+    run_dates = run_dates or sorted({*around_gate, as_of})
     warehouse = Warehouse(spark, data_dir)
     replays = concurrently(spark, (partial(_replay, warehouse, day) for day in run_dates))
     snapshots = Snapshots(spark, scratch_folder(spark, "drift"))

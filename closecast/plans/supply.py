@@ -19,7 +19,7 @@ from closecast.operators.columns import (
     strip_keys,
 )
 from closecast.operators.filters import in_current_period
-from closecast.operators.joins import lookup, target_vs_actual
+from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.mapping import first_match
 from closecast.operators.run_rate import project_at_run_rate
 from closecast.runtime import materialize
@@ -95,7 +95,7 @@ def daily(warehouse: Warehouse, current_orders: DataFrame, as_of: date) -> DataF
 def spend_by_target(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFrame:
     """Every supply target with its exact actuals and its ``projected_amount``."""
     targets = warehouse.sheet("supply", figure="target_amount")
-    rows = target_vs_actual(targets, classified_orders(warehouse), TARGET_KEYS, "amount", "qty")
+    rows = with_actuals(targets, classified_orders(warehouse), TARGET_KEYS, "amount", "qty")
     month_ends = daily_report.groupBy("origin").agg(F.max("projected_amount").alias("month_end"))
     projected = F.when(in_current_period(as_of), F.col("month_end")).otherwise(as_double("amount"))
     return rows.join(month_ends, "origin", "left").select(
@@ -116,7 +116,8 @@ def general(spend: DataFrame) -> DataFrame:
 def drugstore(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
     measures = ["qty", "amount", "projected_amount", "target_amount"]
     monthly = sum_by(spend.where("supply_class = 'drugstore'"), ["period"], *measures)
-    credited = target_vs_actual(monthly, credit_notes(warehouse), ["period"], "credit_amount")
+    notes = credit_notes(warehouse)
+    credited = with_actuals(monthly, notes, ["period"], "credit_amount", unique=True)
     expected = warehouse.sheet("credit", figure="credit_target").drop("row_no")
     rows = fill_zero(lookup(credited, expected, ["period"]), "credit_target")
     return as_doubles(rows, *measures, "credit_amount", "credit_target")
@@ -153,7 +154,7 @@ def creditor_net_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creditor's monthly spend by class, net of credit notes, with a running balance."""
     warehouse, keys = Warehouse(spark, data_dir), ["creditor_id", "period"]
     spent = classified_orders(warehouse).select(*keys, "supply_class", "amount")
-    credited = credit_notes(warehouse).select(*keys, "credit_amount")
+    credited = strip_keys(credit_notes(warehouse), "creditor_id").select(*keys, "credit_amount")
     sums = {
         f"{name}_amount": total("amount", where=F.col("supply_class") == name)
         for name in SUPPLY_CLASSES

@@ -12,7 +12,7 @@ from closecast.functions.numbers import as_double, or_zero, ratio, round_to
 from closecast.functions.windows import running
 from closecast.operators.columns import as_doubles, read_numbers
 from closecast.operators.filters import in_past_period, up_to_current_period
-from closecast.operators.joins import lookup, target_vs_actual
+from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.ranking import first_rows
 from closecast.operators.reshape import align_periods, subtotals
 from closecast.plans import outpatient
@@ -93,7 +93,7 @@ def overrun_streaks(
     warehouse = Warehouse(spark, data_dir)
     finished = F.col("period").isin(PLAN_PERIODS) & in_past_period(as_of)
     targets = outpatient.planned_keys(warehouse).where(finished).where("target > 0")
-    rows = target_vs_actual(targets, outpatient.mapped(warehouse), PLAN_KEYS, "qty")
+    rows = with_actuals(targets, outpatient.mapped(warehouse), PLAN_KEYS, "qty", unique=True)
     # Along consecutive months the month number and the row number rise together.
     row_number = F.row_number().over(Window.partitionBy(*SERIES_AREA).orderBy("period"))
     return (

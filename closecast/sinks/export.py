@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -95,7 +96,9 @@ class Export:
         return f"{self.folder.path}/{state['slices'][UNSLICED][0]}"
 
     def _scan(self, state: dict, schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).options(**CSV_OPTIONS, lineSep="\n")
+        # Blank cells are null whatever the marker. One that no cell holds keeps "" apart from them.
+        options = CSV_OPTIONS | {"lineSep": "\n", "nullValue": uuid.uuid4().hex}
+        reader = self.spark.read.schema(schema).options(**options)
         return reader.csv(self._location(state), header=state["header"], mode="FAILFAST")
 
 

@@ -54,7 +54,7 @@ class Folder:
         finally:
             stream.close()
 
-    def commit(self, previous: Entry, state: dict) -> None:
+    def commit(self, previous: Entry, state: dict) -> Entry:
         """Make ``state`` the successor of ``previous``. Readers see all of it or none of it."""
         draft = self._locate(f"{JOURNAL}/.{uuid.uuid4().hex}")
         entry = self._locate(f"{JOURNAL}/{previous.number + 1:012d}.json")
@@ -65,6 +65,7 @@ class Folder:
             stream.close()
         if self._files.exists(entry) or not self._files.rename(draft, entry):
             raise ConcurrentWrite(f"{self.path} was changed by another writer.")
+        return Entry(previous.number + 1, state)
 
     def superseded(self) -> list[str]:
         """Data folders that the current state does not use, for a retention job to expire."""

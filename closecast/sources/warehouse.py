@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from closecast.functions.cells import strip
 from closecast.operators.calendar import special_day_flags
+from closecast.operators.joins import is_small
 from closecast.sources.schemas import SCHEMAS
 from closecast.sources.sheets import SHEETS
 
+# The hand-kept tables that do not grow with the business.
+LOOKUP_TABLES = ("code_maps", "company_plans", "special_days")
+
 
 def loaded_before(day: date) -> Column:
     """True for rows that the warehouse got before 00:00 on ``day``."""
@@ -41,6 +45,9 @@ class Warehouse:
         rows = self.stand_ins.get(name)
         if rows is None:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if name in LOOKUP_TABLES and is_small(rows):
+            # In one partition, a lookup is grouped and ranked without any shuffle.
+            rows = rows.coalesce(1)
         if self.horizon and "loaded_at" in rows.columns:
             rows = rows.where(loaded_before(self.horizon))
         return rows
