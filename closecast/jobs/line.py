@@ -129,7 +129,7 @@ def warn_of(findings: DataFrame) -> None:
     digest = sorted(first_findings(findings).collect())
     for check_name, rows in groupby(digest, key=lambda row: row.check_name):
         shown = list(rows)
-        lines = [row.finding if row.qty is None else f"{row.finding}: {row.qty:,.0f}" for row in shown]
+        lines = [row.finding + ("" if row.qty is None else f": {row.qty:,.0f}") for row in shown]
         if shown[0].not_shown:
             lines.append(f"and {shown[0].not_shown} more")
         log.warning("%s has %d findings: %s", check_name, shown[0].findings, "; ".join(lines))

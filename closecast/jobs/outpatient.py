@@ -56,7 +56,7 @@ def _build(run: Run) -> Results:
     warehouse, as_of = _staged(run), run.as_of
     yield OTHER, run.store.stage(OTHER_STAGE).read()
 
-    facts = outpatient.mapped(warehouse)
+    facts = outpatient.condensed(warehouse, as_of)
     daily = materialize(outpatient.daily(warehouse, facts, as_of))
     yield DAILY, daily
 

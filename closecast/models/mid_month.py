@@ -1,50 +1,36 @@
 """Judging at mid-month how a month will close: a range around it and the risk of an overrun.
 
-Both models start from the volume that a group can still expect after the 15th. They are trained
-on the months before the current financial year and scored on its finished months.
+Both models are trained on the months before the current financial year and scored on its
+finished months, of which they use only what was dated and loaded before the 16th.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES, SERIES_AREA
-from closecast.functions.dates import month_label
-from closecast.functions.numbers import as_double, or_zero, ratio, total
-from closecast.functions.periods import (
-    add_months,
-    financial_year_start,
-    first_day,
-    last_day,
-    period_of,
-    period_range,
-)
-from closecast.operators.aggregates import keyed
-from closecast.operators.calendar import day_spine, with_day_flags
-from closecast.operators.columns import as_doubles, fill_zero
-from closecast.operators.filters import dated
-from closecast.operators.joins import lookup
+from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES
+from closecast.functions.numbers import as_double, total
+from closecast.functions.periods import period_of
+from closecast.models.outlook import Months, month_exposures, monthly_volumes, with_outlook
 from closecast.operators.reshape import repeat_for_periods
-from closecast.plans.outpatient import mapped, planned_keys
-from closecast.runtime import materialize
+from closecast.plans.outpatient import planned_keys
+from closecast.runtime import concurrently, materialize
 from closecast.sources.warehouse import Warehouse
 
-# A month is judged as this day begins.
-JUDGEMENT_DAY = 16
+# The expected margin over the target in standard errors, what is still missing, what is still
+# expected, and whether the target is passed already.
+RISK_FEATURES = [
+    "asinh((expected_qty - target) / spread)",
+    "log1p(greatest(target - known_qty, 0))",
+    "log1p(expected_qty - known_qty)",
+    "double(known_qty > target)",
+]
 
-MEASURES = ["known_qty", "final_qty", "quiet_qty", "squares"]
-
-# How many authorisations it takes for a month's own pace to count as much as the usual pace:
-# few for a whole series, which may start or stop, and many for one of its groups.
-SERIES_CREDIBILITY = 20
-GROUP_CREDIBILITY = 100
-
-# The relative error that remains however large a group is.
-SYSTEMATIC_ERROR = 0.04
+# Cases whose features agree to this step are fitted as one weighted example.
+FEATURE_STEP = 0.1
 
 
 def learn_month_end_interval(
@@ -52,20 +38,24 @@ def learn_month_end_interval(
 ) -> DataFrame:
     """A range for each series and zone that should hold the month's final volume.
 
-    The ends are quantiles of the standardised errors made on the training months.
+    The ends are quantiles of the standardised errors made on the training months. All groups
+    share a month's luck, so those months are a small sample, and the range is widened for that
+    as in conformal prediction: by one month in addition to their number.
     """
-    warehouse, keys = Warehouse(spark, data_dir), [*SERIES, "zone"]
-    periods = period_range(period_of(HISTORY_START), period_of(as_of, -1))
-    monthly = materialize(_monthly_volumes(warehouse, keys, periods))
-    groups = monthly.where(_is_training(as_of)).select(*keys).distinct()
-    months = repeat_for_periods(groups, periods).join(monthly, [*keys, "period"], "left")
-    rows = materialize(_with_outlook(warehouse, months, keys, periods, as_of))
+    warehouse, months = Warehouse(spark, data_dir), Months(period_of(HISTORY_START), as_of)
+    keys = [*SERIES, "zone"]
+    observed, exposures = _stored(monthly_volumes(warehouse, keys, months), warehouse, months)
+    groups = observed.where(months.is_training).select(*keys).distinct()
+    volumes = repeat_for_periods(groups, months.periods).join(observed, [*keys, "period"], "left")
+    rows = with_outlook(volumes, exposures, ["zone"], months)
 
     error = F.expr("(final_qty - expected_qty) / spread")
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    quantiles = rows.where("training").agg(F.percentile_approx(error, tails)).scalar()
+    trained = sum(period < months.first_scored for period in months.periods)
+    level = min(coverage * (1 + 1 / max(trained, 1)), 1.0)
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    quantiles = rows.where(months.is_training).agg(F.percentile_approx(error, tails)).scalar()
     return (
-        rows.where("NOT training")
+        rows.where(~months.is_training)
         .withColumn("errors", quantiles)
         .selectExpr(
             *keys,
@@ -83,146 +73,45 @@ def learn_overrun_risk(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
 
     A logistic regression turns the expected margin over the target into a probability.
     """
-    warehouse = Warehouse(spark, data_dir)
-    periods = period_range(PLAN_PERIODS[0], period_of(as_of, -1))
-    targets = planned_keys(warehouse).where(F.col("period").isin(periods)).where("target > 0")
-    months = as_doubles(targets, "target").join(
-        _monthly_volumes(warehouse, SERIES_AREA, periods), PLAN_KEYS, "left"
+    warehouse, months = Warehouse(spark, data_dir), Months(PLAN_PERIODS[0], as_of)
+    targets = (
+        planned_keys(warehouse)
+        .where(F.col("period").isin(months.periods) & (F.col("target") > 0))
+        .select(*PLAN_KEYS, as_double("target").alias("target"))
     )
-    features = F.expr("""array(
-        asinh((expected_qty - target) / spread),
-        log1p(greatest(target - known_qty, 0)),
-        log1p(expected_qty - known_qty),
-        double(known_qty > target))""")
-    cases = materialize(
-        _with_outlook(warehouse, materialize(months), SERIES_AREA, periods, as_of).select(
-            *PLAN_KEYS,
-            "target",
-            "known_qty",
-            F.expr("final_qty > target AS overran"),
-            "training",
-            features.alias("features"),
-        )
+    observed = targets.join(monthly_volumes(warehouse, [*SERIES, *AREA], months), PLAN_KEYS, "left")
+    cases = with_outlook(*_stored(observed, warehouse, months), AREA, months).withColumn(
+        "overran", F.expr("final_qty > target")
     )
-    scored = cases.where("NOT training").withColumn("risk", _fit_risk(cases.where("training")))
-    return scored.drop("training", "features")
-
-
-def _fit_risk(training: DataFrame) -> Column:
-    """The fitted probability of ``overran`` as an expression on ``features``."""
-    cases, overruns = training.agg(F.count("*"), F.count_if("overran")).first()
-    if overruns in (0, cases):
-        return F.lit((overruns + 1) / (cases + 2))
-    examples = training.select(
-        array_to_vector("features").alias("features"), as_double("overran").alias("label")
+    risk = _fit_risk(cases.where(months.is_training)).alias("risk")
+    return cases.where(~months.is_training).select(
+        *PLAN_KEYS, "target", "known_qty", "overran", risk
     )
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-    terms = (F.col("features")[place] * float(beta) for place, beta in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def _is_training(as_of: date) -> Column:
-    return F.col("period") < financial_year_start(as_of)
 
 
-def _monthly_volumes(warehouse: Warehouse, keys: Sequence[str], periods: list[str]) -> DataFrame:
-    """Per key and month of the event: volume known at mid-month, in all and on quiet days."""
-    since, before = first_day(periods[0]), add_months(first_day(periods[-1]), 1)
-    facts = with_day_flags(dated(mapped(warehouse), since, before), warehouse.special_days())
-    month = F.trunc("event_date", "month")
-    judged = F.date_add(month, JUDGEMENT_DAY - 1)
-    known = (F.col("event_date") < judged) & (F.col("loaded_at").cast("date") < judged)
-    return (
-        keyed(facts, keys)
-        .groupBy(*keys, month.alias("month"))
-        .agg(
-            total("qty", where=known).alias("known_qty"),
-            total("qty").alias("final_qty"),
-            total("qty", where=~F.col("business")).alias("quiet_qty"),
-            total(as_double("qty") * as_double("qty")).alias("squares"),
-        )
-        .select(*keys, month_label("month").alias("period"), *MEASURES)
+def _stored(volumes: DataFrame, warehouse: Warehouse, months: Months) -> list[DataFrame]:
+    """The two reductions of the facts that an outlook needs, computed side by side."""
+    return concurrently(
+        warehouse.spark,
+        [lambda: materialize(volumes), lambda: materialize(month_exposures(warehouse, months))],
     )
 
 
-def _month_lengths(warehouse: Warehouse, periods: list[str]) -> DataFrame:
-    """Each period's business and quiet days, in all and before the day of judgement."""
-    days = day_spine(warehouse.spark, first_day(periods[0]), last_day(periods[-1]))
-    business, early = F.col("business"), F.dayofmonth("event_date") < JUDGEMENT_DAY
-    return (
-        with_day_flags(days, warehouse.special_days())
-        .groupBy(month_label("event_date").alias("period"))
-        .agg(
-            F.count_if(business).alias("busy_days"),
-            F.count_if(~business).alias("quiet_days"),
-            F.count_if(business & early).alias("early_busy_days"),
-            F.count_if(~business & early).alias("early_quiet_days"),
-        )
-    )
-
-
-def _series_habits(training: DataFrame) -> DataFrame:
-    """What the training months say about the average group of each series.
-
-    That is its volume per business day and per quiet day, the share of early volume that is
-    ``reported`` by mid-month, and the ``lump`` in which volume comes: variance over mean.
-    """
-    busy_rate = or_zero(ratio(F.expr("sum(final_qty - quiet_qty)"), F.sum("busy_days")))
-    quiet_rate = or_zero(ratio(F.sum("quiet_qty"), F.sum("quiet_days")))
-    early = busy_rate * F.sum("early_busy_days") + quiet_rate * F.sum("early_quiet_days")
-    habits = {
-        "busy_rate": F.greatest(busy_rate, F.lit(0)),
-        "quiet_rate": F.greatest(quiet_rate, F.lit(0)),
-        "reported": F.greatest(ratio(F.sum("known_qty"), early), F.lit(0)),
-        "lump": F.greatest(ratio(F.sum("squares"), F.sum("final_qty")), F.lit(1)),
-    }
-    return training.groupBy(*SERIES).agg(*(value.alias(name) for name, value in habits.items()))
-
-
-def _with_outlook(
-    warehouse: Warehouse, months: DataFrame, keys: Sequence[str], periods: list[str], as_of: date
-) -> DataFrame:
-    """Add ``training``, the ``expected_qty`` at month end and its standard error, ``spread``.
+def _fit_risk(training: DataFrame) -> Column:
+    """The fitted probability of ``overran`` as an expression on a case.
 
-    The rest of the month is that of the series' average group, scaled by the group's size and
-    by how the month has begun for the series and for the group. A group's size never counts
-    the month being judged, so training errors are as large as those on new months.
+    All cases count, but they are read only once: the solver iterates over their counts on a grid.
     """
-    months = fill_zero(months, *MEASURES).withColumn("training", _is_training(as_of))
-    # There is one row per period asked for, so the lengths are small enough to broadcast.
-    months = months.join(F.broadcast(_month_lengths(warehouse, periods)), "period")
-    habits = _series_habits(months.where("training"))
-    rows = (
-        months.join(habits, SERIES, "left")
-        .fillna({"busy_rate": 0.0, "quiet_rate": 0.0, "reported": 0.0, "lump": 1.0})
-        .withColumn("usual", F.expr("busy_rate * busy_days + quiet_rate * quiet_days"))
-    )
-
-    def in_other_training_months(name: str) -> Column:
-        value = F.expr(f"if(training, {name}, 0)")
-        return F.sum(value).over(Window.partitionBy(*keys)) - value
-
-    size = _blend(in_other_training_months("final_qty"), in_other_training_months("usual"), 1)
-    usual_known = F.expr("reported * (busy_rate * early_busy_days + quiet_rate * early_quiet_days)")
-    rows = rows.withColumns({"usual": size * F.col("usual"), "usual_known": size * usual_known})
+    features = [F.expr(feature) for feature in RISK_FEATURES]
+    grid_point = F.array(*(F.rint(feature / FEATURE_STEP) * FEATURE_STEP for feature in features))
+    examples = materialize(training.groupBy(grid_point.alias("point"), "overran").count())
+    cases, overruns = examples.agg(total("count"), total("count", where=F.col("overran"))).first()
+    if overruns in (0, cases):
+        return F.lit((overruns + 1) / (cases + 2))
 
-    series_starts = rows.groupBy(*SERIES, "period").agg(
-        F.sum("known_qty").alias("series_known"), F.sum("usual_known").alias("series_usual")
-    )
-    series_pace = _blend(F.col("series_known"), F.col("series_usual"), SERIES_CREDIBILITY)
-    own_pace = _blend(F.col("known_qty"), series_pace * F.col("usual_known"), GROUP_CREDIBILITY)
-    return (
-        rows.join(series_starts, [*SERIES, "period"])
-        .withColumn("rest", series_pace * own_pace * F.expr("greatest(usual - usual_known, 0)"))
-        .selectExpr(
-            *months.columns,
-            "known_qty + rest AS expected_qty",
-            f"sqrt(lump * (rest + lump) + pow({SYSTEMATIC_ERROR} * rest, 2)) AS spread",
-        )
+    labelled = examples.withColumns(
+        {"features": array_to_vector("point"), "label": as_double("overran")}
     )
-
-
-def _blend(observed: Column, usual: Column, credibility: int) -> Column:
-    """``observed / usual``, drawn toward 1 as if ``credibility`` usual lumps had also been seen."""
-    prior = F.col("lump") * credibility
-    return (F.greatest(observed, F.lit(0)) + prior) / (usual + prior)
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(labelled)
+    terms = (feature * float(beta) for feature, beta in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

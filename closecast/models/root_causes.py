@@ -53,7 +53,8 @@ def explain_overrun(values: DataFrame, count: int) -> DataFrame:
         strongest = _strongest_slice(unexplained)
         if strongest is None:
             break
-        covered = reduce(and_, (F.col(key) == strongest[key] for key in CAUSE_LEVELS[strongest.level]))
+        keys = CAUSE_LEVELS[strongest.level]
+        covered = reduce(and_, (F.col(key) == strongest[key] for key in keys))
         causes.append(F.when(covered, _cause(position, strongest.asDict())))
         unexplained = unexplained.where(~covered)
 

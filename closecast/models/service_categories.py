@@ -31,7 +31,8 @@ def suggest_service_category(spark: SparkSession, data_dir: str) -> DataFrame:
             _words("code_desc").alias("taught"),
         )
     )
-    services = materialize(lookup(_services(disability_orders(warehouse)), labelled, ["service_id"]))
+    described = _services(disability_orders(warehouse))
+    services = materialize(lookup(described, labelled, ["service_id"]))
     return services.join(_suggestions(services, labelled), "service_id", "left").drop("taught")
 
 
@@ -54,7 +55,7 @@ def _services(orders: DataFrame) -> DataFrame:
 
 
 def _suggestions(services: DataFrame, labelled: DataFrame) -> DataFrame:
-    examples = labelled.select(F.col("known_category").alias("label"), F.explode("taught").alias("word"))
+    examples = labelled.selectExpr("known_category AS label", "explode(taught) AS word")
     by_label = examples.groupBy("word", "label").agg(F.count("*").alias("with_label"))
     by_word = by_label.groupBy("word").agg(F.sum("with_label").alias("with_word"))
     mentions = services.withColumn("word", F.explode(_words("service_desc"))).selectExpr(

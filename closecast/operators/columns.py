@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from closecast.functions.cells import iso_date, number, strip
@@ -36,6 +37,17 @@ def read_dates(rows: DataFrame, name: str = "event_date") -> DataFrame:
     return rows.withColumn(name, iso_date(name)) if is_text(rows, name) else rows
 
 
+def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
+    """Replace columns that are about to be filtered on.
+
+    Spark copies a column's expression into every condition on it. Behind a one-row generator
+    the text is parsed only once.
+    """
+    for name, value in parsed.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
+
+
 def is_text(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, StringType)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.cells import iso_date
 from closecast.functions.periods import period_of
-from closecast.operators.columns import is_text
+from closecast.operators.columns import is_text, with_parsed
 
 # Forecasts learn from this many days before the run date.
 LOOKBACK_DAYS = 30
@@ -20,17 +20,25 @@ def lookback_start(as_of: date, days: int = LOOKBACK_DAYS) -> date:
     return as_of - timedelta(days=days)
 
 
+def may_be_dated(rows: DataFrame, since: date | None, before: date | None = None) -> Column:
+    """A cheap test that every row dated in ``[since, before)`` passes, without parsing it.
+
+    ISO dates sort as text, so a scan can skip whole row groups by it. Text that starts with no
+    digit may be a padded date and passes too.
+    """
+    day = F.col("event_date")
+    if not is_text(rows, "event_date"):
+        return day.between(since or date.min, before or date.max)
+    in_range = (day >= str(since or "0")) & (day < str(before or ":"))
+    return in_range | (day < "0") | (day >= ":")
+
+
 def dated(rows: DataFrame, since: date | None = None, before: date | None = None) -> DataFrame:
     """The rows with a readable ``event_date`` in ``[since, before)``, which becomes a date."""
     day = F.col("event_date")
     if is_text(rows, "event_date"):
-        if since or before:
-            # ISO dates sort as text, so the scan can skip whole row groups before anything is
-            # parsed. Text that starts with no digit may be a padded date and has to be kept.
-            in_range = (day >= str(since or "0")) & (day < str(before or ":"))
-            rows = rows.where(in_range | (day < "0") | (day >= ":"))
-        # Behind a generator the text is parsed once, not again in every condition on the date.
-        rows = rows.withColumn("event_date", F.explode(F.array(iso_date(day))))
+        candidates = rows.where(may_be_dated(rows, since, before)) if since or before else rows
+        rows = with_parsed(candidates, event_date=iso_date(day))
     if since:
         rows = rows.where(day >= since)
     if before:

@@ -34,12 +34,16 @@ def lookup(
     nulls_match: bool = False,
 ) -> DataFrame:
     """Attach the other columns of ``table`` to each row with the same ``keys``."""
-    if not nulls_match:
-        return rows.join(lookup_side(table), list(keys), how)
+    if nulls_match:
+        return join_null_safe(rows, lookup_side(table), keys, how)
+    return rows.join(lookup_side(table), list(keys), how)
+
+
+def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join on ``keys`` in which null equals null."""
     theirs = {key: f"_their_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    joined = rows.join(lookup_side(table.withColumnsRenamed(theirs)), same, how)
-    return joined.drop(*theirs.values())
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def with_actuals(

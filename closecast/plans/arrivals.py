@@ -30,7 +30,7 @@ def _triangle(facts: DataFrame) -> DataFrame:
 
 
 def late_arrival_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's volume fills in over later months, to judge the restatement window."""
+    """How each month's volume fills in over later months: is the restatement long enough?"""
     by_lag = running(["zone", "month"], "lag_months")
     arrived = F.sum("qty").over(by_lag)
     return _triangle(dated(Warehouse(spark, data_dir).table("outpatient_auths"))).select(
@@ -118,7 +118,8 @@ def daily_volume_anomalies(
     passed_on = lookup(sums, special_days, ["event_date"], "left_anti").withColumn(
         "days_later", F.explode(F.lit(list(range(0, LOOKBACK_DAYS + 1, 7))))
     )
-    days = passed_on.groupBy("zone", F.date_add("event_date", "days_later").alias("event_date")).agg(
+    receiving_day = F.date_add("event_date", "days_later").alias("event_date")
+    days = passed_on.groupBy("zone", receiving_day).agg(
         total("qty", where=F.expr("days_later = 0")).alias("actual"),
         rounded(mean(F.expr("if(days_later > 0, qty, NULL)"))).alias("baseline"),
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.domain import PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
@@ -10,17 +10,19 @@ from closecast.functions.numbers import as_double, or_zero, total, truncated
 from closecast.functions.periods import financial_year_start, period_of
 from closecast.operators.aggregates import keyed, period_total, sum_by
 from closecast.operators.allocation import share_of, with_share
-from closecast.operators.columns import conform_columns
+from closecast.operators.columns import conform_columns, read_dates
 from closecast.operators.filters import (
     dated,
     gate_by_period,
     has_projection,
     in_past_period,
     lookback_start,
+    may_be_dated,
 )
 from closecast.operators.forecast import month_end, splice_after_last_actual, weekday_forecast
 from closecast.operators.mapping import with_budget_series
 from closecast.operators.valuation import Rates, worth
+from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
 
 # Running totals go by subcategory name. One that two categories share runs on through both.
@@ -36,6 +38,18 @@ def mapped(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def condensed(warehouse: Warehouse, as_of: date, *more_keys: Column) -> DataFrame:
+    """The mapped facts summed per plan key, and per day within the lookback, in a single scan.
+
+    The daily report and the allocation come out the same from this table as from the facts.
+    """
+    day, since = F.col("event_date"), lookback_start(as_of)
+    facts = keyed(mapped(warehouse), SERIES)
+    recent = facts.withColumn("event_date", F.when(may_be_dated(facts, since), day))
+    sums = recent.groupBy(*PLAN_KEYS, "event_date", *more_keys).agg(total("qty").alias("qty"))
+    return materialize(read_dates(sums))
+
+
 def planned_keys(warehouse: Warehouse) -> DataFrame:
     """One row per planned key with its summed ``target`` and how many ``listings`` it has."""
     return (
@@ -64,7 +78,7 @@ def month_ends(daily_report: DataFrame) -> DataFrame:
 
 
 def area_shares(monthly: DataFrame, as_of: date) -> DataFrame:
-    """Each series and area's ``history`` before this period and its ``share`` of the subcategory."""
+    """Each series and area's ``history`` in past periods and its ``share`` of the subcategory."""
     history = total("qty", where=in_past_period(as_of)).alias("history")
     return with_share(monthly.groupBy(*SERIES_AREA).agg(history), ["subcategory"], "history")
 
@@ -164,7 +178,7 @@ def outpatient_allocation(spark: SparkSession, data_dir: str, as_of: date = RUN_
     its history. A key that the sheet lists twice counts its volume twice.
     """
     warehouse = Warehouse(spark, data_dir)
-    facts = mapped(warehouse)
+    facts = condensed(warehouse, as_of)
     return allocation(warehouse, facts, daily(warehouse, facts, as_of), as_of)
 
 

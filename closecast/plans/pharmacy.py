@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.domain import AREA, PLAN_KEYS, RUN_DATE, SERIES
+from closecast.functions.cells import number
 from closecast.functions.numbers import as_double, ratio, total, truncated
 from closecast.operators.aggregates import sum_by
 from closecast.operators.allocation import share_of, with_share
-from closecast.operators.columns import as_doubles, read_numbers
+from closecast.operators.columns import as_doubles, read_numbers, with_parsed
 from closecast.operators.filters import (
     dated,
     gate_by_period,
@@ -37,8 +38,9 @@ def prescriptions(warehouse: Warehouse) -> DataFrame:
 
 def costed_prescriptions(warehouse: Warehouse) -> DataFrame:
     """The lines with a positive quantity and amount, with their ``unit_cost``."""
-    sold = prescriptions(warehouse).where("qty > 0 AND amount > 0")
-    return sold.withColumn("unit_cost", ratio("amount", "qty"))
+    auths = warehouse.table("pharmacy_auths")
+    lines = with_parsed(auths, qty=number("qty"), amount=number("amount"))
+    return lines.where("qty > 0 AND amount > 0").withColumn("unit_cost", ratio("amount", "qty"))
 
 
 def _month_target(warehouse: Warehouse, sheet: str, as_of: date) -> Column:

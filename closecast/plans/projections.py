@@ -27,7 +27,7 @@ from closecast.operators.joins import with_actuals
 from closecast.plans import outpatient
 from closecast.runtime import concurrently, materialize, scratch_folder
 from closecast.sinks.snapshots import Snapshots
-from closecast.sources.warehouse import Warehouse
+from closecast.sources.warehouse import Warehouse, loaded_before
 
 
 def allocation_without_loss(
@@ -142,10 +142,11 @@ def _arrivals(facts: DataFrame) -> DataFrame:
 def _seen_by_runs(arrivals: DataFrame) -> DataFrame:
     """Each day's ``qty`` as it stood on every ``run_date`` whose lookback holds that day."""
     day = [*SERIES, "event_date"]
-    next_age = F.lead("age", default=LOOKBACK_DAYS + 1).over(Window.partitionBy(*day).orderBy("age"))
+    by_age = Window.partitionBy(*day).orderBy("age")
+    next_age = F.lead("age", default=LOOKBACK_DAYS + 1).over(by_age)
     return (
         arrivals.where(F.col("age") <= LOOKBACK_DAYS)
-        .withColumns({"qty": F.sum("qty").over(running(day, "age")), "next_age": next_age})
+        .withColumns({"qty": F.sum("qty").over(by_age), "next_age": next_age})
         .selectExpr(*day, "qty", "explode(sequence(age, next_age - 1)) AS days_later")
         .selectExpr(*day, "qty", "date_add(event_date, days_later) AS run_date")
     )
@@ -156,21 +157,23 @@ def projection_drift(
 ) -> DataFrame:
     """How each area's month-end projection moved between runs, read from their snapshots.
 
-    Each run is replayed from the rows loaded before its day. By default the runs are the last
-    one before the gate opens, the first one after it, and that of ``as_of``.
+    Each run is replayed from the rows loaded before its day, and all share one scan. By default
+    the runs are the last before the gate opens, the first after it, and that of ``as_of``.
     """
     around_gate = (min(as_of, as_of.replace(day=day)) for day in (GATE_DAY, GATE_DAY + 1))
     run_dates = run_dates or sorted({*around_gate, as_of})
     warehouse = Warehouse(spark, data_dir)
-    replays = concurrently(spark, (partial(_replay, warehouse, day) for day in run_dates))
+    first_seen = F.coalesce(*(F.when(loaded_before(day), day) for day in sorted(run_dates)))
+    volumes = outpatient.condensed(warehouse, min(run_dates), first_seen.alias("first_seen"))
+    replays = concurrently(spark, (partial(_replay, warehouse, volumes, day) for day in run_dates))
     snapshots = Snapshots(spark, scratch_folder(spark, "drift"))
     for day, rows in zip(run_dates, replays):
         snapshots.save(rows, day)
     return snapshot_changes(snapshots.read(), SERIES_AREA, ["actual", "projected"])
 
 
-def _replay(warehouse: Warehouse, day: date) -> DataFrame:
-    facts = outpatient.mapped(warehouse.known_before(day))
+def _replay(warehouse: Warehouse, volumes: DataFrame, day: date) -> DataFrame:
+    facts = volumes.where(F.col("first_seen") <= day)
     rows = outpatient.allocation(warehouse, facts, outpatient.daily(warehouse, facts, day), day)
     current = rows.where(in_current_period(day))
     return materialize(current.select(*SERIES_AREA, "actual", "projected"))

@@ -1,7 +1,5 @@
 """The further outpatient projections in DuckDB SQL."""
 
-from datetime import date
-
 from closecast.plans.outpatient_sql import (
     AREA_SHARES,
     MAPPED_FACTS,
@@ -96,13 +94,16 @@ FORECAST_BACKTEST_SQL = f"""
     LEFT JOIN special USING (event_date) LEFT JOIN closes USING (category, subcategory, start)
     GROUP BY run_date, category, subcategory, so_far, closed"""
 
-_REPLAYS = " UNION ALL ".join(
-    f"""SELECT DATE '{day}' AS load_date, {FOUR_KEYS}, actual, projected
+
+def _replay(day: str) -> str:
+    known = f"loaded_at < DATE '{day}'"
+    return f"""
+        SELECT DATE '{day}' AS load_date, {FOUR_KEYS}, actual, projected
         FROM ({seeing(run_on(OUTPATIENT_ALLOCATION_SQL, day), "outpatient_auths", known)})
-        WHERE period = '{day:%Y%m}'"""
-    for day in (date(2026, 10, 10), date(2026, 10, 11), date(2026, 10, 21))
-    for known in [f"loaded_at < DATE '{day}'"]
-)
+        WHERE period = {run_on(PERIOD, day)}"""
+
+
+_REPLAYS = " UNION ALL ".join(map(_replay, ["2026-10-10", "2026-10-11", "2026-10-21"]))
 
 PROJECTION_DRIFT_SQL = f"""
     SELECT *, actual - lag(actual) OVER w AS actual_change,

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES, SERIES_AREA
-from closecast.functions.cells import strip
 from closecast.functions.dates import period_number
 from closecast.functions.numbers import as_double, or_zero, ratio, round_to
 from closecast.functions.windows import running
-from closecast.operators.columns import as_doubles, read_numbers
+from closecast.operators.columns import as_doubles, read_numbers, strip_keys
 from closecast.operators.filters import in_past_period, up_to_current_period
 from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.ranking import first_rows
@@ -113,15 +112,17 @@ def overrun_streaks(
 
 
 def all_lines_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly actual, target and attainment for all six lines, whether mapped and planned or not."""
+    """Monthly actual, target and attainment for all six lines, unplanned facts included."""
     warehouse = Warehouse(spark, data_dir)
-    period = strip(F.col("period").cast("string")).alias("period")
-    sides = []
+    period, sides = F.col("period").cast("string"), []
     for line, measure, table, report, column, sheet in SCORECARD_SOURCES:
         keys = [F.lit(line).alias("line"), F.lit(measure).alias("measure"), period]
         facts = warehouse.report(table, report) if report else warehouse.table(table)
         sides.append(read_numbers(facts, column).select(*keys, or_zero(column).alias("actual")))
         if sheet:
             sides.append(warehouse.sheet(sheet).select(*keys, or_zero("figure").alias("target")))
-    rows = as_doubles(align_periods(sides, ["line", "measure"]), "actual", "target")
+    # Periods are stripped between two sums, so once per spelling instead of once per fact.
+    as_spelled = strip_keys(align_periods(sides, ["line", "measure"]), "period")
+    sums = as_spelled.groupBy("line", "measure", "period").sum("actual", "target")
+    rows = as_doubles(sums.toDF(*as_spelled.columns), "actual", "target")
     return rows.withColumn("attainment", ratio("actual", "target"))

@@ -23,7 +23,8 @@ VARIANCE_ROLLUP_SQL = f"""
            sum(target) AS target, sum(actual)::BIGINT AS actual,
            sum(projected)::BIGINT AS projected, sum(valued_gap) AS valued_gap,
            count(*) FILTER (projected > target) AS keys_over_target
-    FROM (SELECT *, unnest(['total', 'category', 'series', 'zone', 'area', 'category_zone']) AS level
+    FROM (SELECT *,
+                 unnest(['total', 'category', 'series', 'zone', 'area', 'category_zone']) AS level
           FROM ({OUTPATIENT_VARIANCE_SQL}) WHERE period <= {PERIOD})
     GROUP BY ALL"""
 

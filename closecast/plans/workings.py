@@ -62,7 +62,7 @@ def historical_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
 def allocate_by_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every area's part of the outpatient month end, also where no target lets it be shown."""
     warehouse = Warehouse(spark, data_dir)
-    facts = outpatient.mapped(warehouse)
+    facts = outpatient.condensed(warehouse, as_of)
     days = outpatient.daily(warehouse, facts, as_of)
     return outpatient.area_estimates(sum_by(facts, PLAN_KEYS, "qty"), days, as_of)
 

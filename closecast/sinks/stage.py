@@ -67,11 +67,10 @@ class DatedStage(Stage):
         Repeating a restatement changes nothing as long as the batch starts at the cutoff.
         """
         older, first = F.col("event_date") < cutoff, period_of(cutoff)
-        stored, kept = self.read().agg(F.count("*"), F.count_if(older)).first()
-        carried = self.read([first]).where(older)
-        outdated = [name for name in self.slices() if not name.isdecimal() or name >= first]
-        self.replace_slices(outdated, stack([carried, read_dates(batch)]))
-        result = Restatement(removed=stored - kept, staged=self.read().count())
+        outdated = [month for month in self.slices() if not 0 < int(month) < int(first)]
+        removed = self.read(outdated).where(~older.eqNullSafe(True)).count()
+        self.replace_slices(outdated, stack([self.read([first]).where(older), read_dates(batch)]))
+        result = Restatement(removed, staged=self.read().count())
         log.info(
             "Restated %s from %s: %d rows removed, %d rows now staged",
             self.folder.path,

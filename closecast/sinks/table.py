@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecast.functions.dates import month_label
+from closecast.functions.numbers import or_zero
 from closecast.operators.columns import stack
 from closecast.sinks.folder import Entry, Folder, NotWritten
 
@@ -15,8 +15,8 @@ UNSLICED = "all"
 
 
 def by_month(name: str = "event_date") -> Column:
-    """Slices a table by the month of a date column."""
-    return F.coalesce(month_label(name), F.lit("undated"))
+    """Slices a table by month as the number yyyyMM, which sorts fast. Undated rows go to 0."""
+    return or_zero(F.year(name) * 100 + F.month(name))
 
 
 def by_period() -> Column:
@@ -107,7 +107,7 @@ class Table:
 
     def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
         label = F.lit(UNSLICED) if self.slice_by is None else self.slice_by
-        return dict(rows.groupBy(label).count().collect())
+        return {str(name): size for name, size in rows.groupBy(label).count().collect()}
 
     def _commit(
         self, previous: Entry, rows: DataFrame, dropped: Collection[str], notes: Mapping | None

@@ -71,7 +71,7 @@ def on_special_days(baseline: str) -> str:
     return f"{baseline}::BIGINT"
 
 
-def run_on(query: str, day: date) -> str:
+def run_on(query: str, day: date | str) -> str:
     """The query for another run date."""
     return query.replace(AS_OF, f"DATE '{day}'")
 

@@ -10,7 +10,7 @@ from closecast.functions.windows import running
 from closecast.operators.aggregates import sum_by
 from closecast.operators.columns import as_doubles, read_numbers, stack
 from closecast.operators.filters import dated
-from closecast.operators.joins import lookup
+from closecast.operators.joins import join_null_safe, lookup
 from closecast.plans.pharmacy import prescriptions
 from closecast.runtime import materialize
 from closecast.sinks.table import Table, by_period
@@ -33,10 +33,10 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
     def store_new_lines(batch: DataFrame, _: int) -> None:
         lines = stream.settle(batch.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at")))
         if table.exists():
-            # Narrowing the stored lines to those of the batch first spares them a shuffle.
+            # A small batch can be broadcast to the stored lines, which spares them a shuffle.
             stored = table.read(table.slices_of(lines)).select(*identity)
-            seen = lookup(stored, lines, identity, "left_semi", nulls_match=True)
-            lines = lookup(lines, seen, identity, "left_anti", nulls_match=True)
+            seen = join_null_safe(stored, lines, identity, "left_semi")
+            lines = join_null_safe(lines, seen, identity, "left_anti")
         table.append(table.clustered(lines))
 
     return stream.for_each_batch(arriving, "append", store_new_lines)

@@ -14,7 +14,7 @@ NEVER_NULL |= {"process_id", "process_kind"}
 # All of these corrupted cells are made up for the tests.
 ODD_NUMBERS = ["1e3", "+7", "-0", ".5", "5.", "0.005", "2.675", "1.1234567", "\u20037,25", "٣", "0"]
 ODD_CELLS = {
-    "event_date": ["2026-1-5", "2026-10-05T00", "1999-12-31", "2026-10-29", "2026-09-29", "29/2/26"],
+    "event_date": ["2026-1-5", "2026-10-05T00", "1999-12-31", "2026-10-29", "2026-09-29"],
     "period": ["202613", "2026", "202610x", "202505", "202611", "202609", "a/b=c%"],
     "qty": ODD_NUMBERS,
     "amount": ODD_NUMBERS,

@@ -71,6 +71,12 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, the one that was finally run."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
+
+
 def sql_of(report: str) -> str | None:
     """The SQL that stands beside a report's code, if there is any."""
     module = f"{catalog.reports()[report].__module__}_sql"

@@ -45,7 +45,8 @@ def test_a_stage_is_synced_in_full_before_it_is_restated_or_backfilled(spark, da
 def test_reports_are_listed_and_written_by_name(spark, data_dir, tmp_path, capsys):
     main(["reports"])
     assert "prosthesis_monthly: Monthly volume and spend" in capsys.readouterr().out
-    main(f"report filter_periods --data {data_dir} --run-date 2026-06-17 --out {tmp_path}/a".split())
+    options = f"--data {data_dir} --run-date 2026-06-17 --out {tmp_path}/a"
+    main(["report", "filter_periods", *options.split()])
     written = spark.read.parquet(f"{tmp_path}/a")
     assert values(written, "period", "status") == [("202605", "settling"), ("202606", "current")]
     with pytest.raises(SystemExit, match="no report"):

@@ -64,8 +64,8 @@ def test_month_end(after_last_actual, at_run_date, series, filling_gaps, from_to
 
 def test_running_totals_hand_over_on_the_run_date(after_last_actual, at_run_date):
     for days in (after_last_actual, at_run_date):
-        totals = [(days["flat", day].cum_actual, days["flat", day].cum_projected) for day in (16, 17)]
-        assert totals == [(160, 0), (0, 170)]
+        assert (days["flat", 16].cum_actual, days["flat", 16].cum_projected) == (160, 0)
+        assert (days["flat", 17].cum_actual, days["flat", 17].cum_projected) == (0, 170)
 
 
 def test_days_before_a_later_actual_show_its_running_total(after_last_actual):
@@ -84,7 +84,7 @@ def test_special_days_are_left_out_of_the_baseline_and_scaled_in_the_forecast(sp
 
 def test_each_day_factor_rounds_before_the_next(spark):
     kinds = [(False, False, True), (False, True, False), (False, True, True), (True, False, False)]
-    scaled = frame(spark, FLAGS, kinds).withColumn("left", forecast.scale_for_special_days(F.lit(25)))
+    scaled = frame(spark, FLAGS, kinds).select("*", forecast.scale_for_special_days(F.lit(25)))
     assert [row[-1] for row in values(scaled)] == [6, 12, 3, 2]
 
 

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -33,7 +33,7 @@ def poisson_fit_by_newton(design, counts):
     beta = np.linalg.lstsq(design, np.log(counts + 0.5))[0]
     for _ in range(50):
         expected = np.exp(design @ beta)
-        beta += np.linalg.solve(design.T @ (design * expected[:, None]), (counts - expected) @ design)
+        beta += np.linalg.solve((design.T * expected) @ design, (counts - expected) @ design)
     return np.exp(beta)
 
 
@@ -49,7 +49,8 @@ def test_day_factors_equal_an_independent_poisson_fit(spark, sample_dir):
     for row in learned:
         counts = np.array([rows_on.get((row.category, day), 0) for day in days])
         column = 7 + ["holiday", "non_working", "tourist"].index(row.kind)
-        assert (row.day_count, row.row_count) == (design[:, column].sum(), counts @ design[:, column])
+        assert row.day_count == design[:, column].sum()
+        assert row.row_count == counts @ design[:, column]
         assert row.factor == pytest.approx(poisson_fit_by_newton(design, counts)[column], abs=1e-6)
 
 

@@ -1,19 +1,28 @@
 """Every report that SQL can state, against that SQL."""
 
+import re
 from datetime import date
 
 import pytest
 
 from closecast import catalog
 from closecast.sources.warehouse_sql import run_on
-from tests.support import assert_matches_sql, sql_of
+from tests.support import assert_matches_sql, plan_of, sql_of
 
 REPORTS = catalog.reports()
 
+# Cross joins, row-at-a-time Python, and windows that start with an order or a frame, not a key.
+UNSCALABLE = re.compile(
+    r"Cartesian|NestedLoopJoin|BatchEvalPython|windowspecdefinition\((specified|\S+ (ASC|DESC))"
+)
+
 
 @pytest.mark.parametrize("name", [name for name in REPORTS if sql_of(name)])
-def test_on_messy_tables(spark, messy_dir, name):
-    assert_matches_sql(REPORTS[name](spark, messy_dir), sql_of(name), messy_dir)
+def test_on_messy_tables_with_plans_that_scale(spark, messy_dir, written, name):
+    report = REPORTS[name](spark, messy_dir)
+    assert_matches_sql(report, sql_of(name), messy_dir)
+    for step in [*written, report]:
+        assert not UNSCALABLE.search(plan_of(step))
 
 
 @pytest.mark.parametrize("name", ["outpatient_variance", "pharmacy_spend_outlook", "supply_daily"])

@@ -48,4 +48,4 @@ def test_the_month_is_that_of_the_earliest_order(spark):
 def test_without_orders_the_current_month_is_all_zeros(spark):
     days = project(spark, [])
     assert len(days) == 60
-    assert {(row.amount, row.forecast, row.projected_amount) for row in days.values()} == {(0, 0, 0)}
+    assert all(row.amount == row.forecast == row.projected_amount == 0 for row in days.values())

@@ -161,7 +161,7 @@ def test_positions_run_across_the_files_of_an_export(spark, store, monkeypatch):
 def test_money_is_written_with_two_decimals(spark):
     expected = {"-0.004": "0.00", "0.125": "0.12", "0.135": "0.14", "1e11": "100000000000.00"}
     amounts = frame(spark, "amount decimal(18,6)", [(Decimal(text),) for text in expected])
-    assert [text for (text,) in values(amounts.select(money_text("amount")))] == [*expected.values()]
+    assert values(amounts.select(money_text("amount"))) == [(text,) for text in expected.values()]
 
 
 @pytest.mark.parametrize(

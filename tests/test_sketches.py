@@ -34,9 +34,10 @@ def crowded_dir(tmp_path_factory):
     keys = {"subcategory": "pharmacy", "zone": "North", "period": "202601"}
     heavy = ["hot"] * 10_000 + ["on the line"] * 300 + ["below"] * 230
     creditors = heavy + [f"rare {number}" for number in range(30_000 - len(heavy))]
+    amounts = (str(number * 7919 % 50_021) for number in range(50_000))
     return write_warehouse(
         tmp_path_factory.mktemp("crowded"),
-        pharmacy_auths=[keys | {"qty": "2", "amount": str(n * 7919 % 50_021)} for n in range(50_000)],
+        pharmacy_auths=[keys | {"qty": "2", "amount": amount} for amount in amounts],
         supply_auths=[{"period": "202601", "creditor_id": name} for name in creditors],
     )
 

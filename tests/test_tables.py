@@ -48,7 +48,8 @@ def test_mapping_takes_last_rows_and_falls_back_by_category(spark, monkeypatch,
 def test_a_service_counts_once_for_each_listing(spark):
     services = [(1, "07 ", "Care", None), (2, "07", "Care", None), (3, "08", None, None)]
     facts = frame(spark, "service_id string", [("07",), ("7",), ("08",), (None,)])
-    assert values(with_service_category(facts, frame(spark, CODES, services))) == [("07", "Care", 2)]
+    listed = with_service_category(facts, frame(spark, CODES, services))
+    assert values(listed) == [("07", "Care", 2)]
 
 
 def test_sums_drop_null_keys_and_count_null_measures_as_zero(spark):
