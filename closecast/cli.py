@@ -13,6 +13,9 @@ from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.store import EXPORT, SERVING, Store
+from closecast.sources.files import read_plan_sheet, read_report
+from closecast.sources.schemas import SCHEMAS
+from closecast.sources.sheets import SHEETS
 from closecast.sources.warehouse import Warehouse
 from closecast.streaming.orphans import start_orphan_alerts
 from closecast.streaming.outpatient import start_daily_actuals, start_staging
@@ -40,6 +43,22 @@ SHARED_OPTIONS = {
 }
 
 
+def ingest(options: argparse.Namespace) -> None:
+    """Add a table to a data folder from exported report files."""
+    rows = read_report(build_session(), options.path, options.format, SCHEMAS[options.table])
+    rows.write.parquet(f"{options.data}/{options.table}.parquet")
+
+
+def check_sheet(options: argparse.Namespace) -> int:
+    """Show the rows of a hand-kept CSV sheet whose figure cannot be read."""
+    sheet = read_plan_sheet(build_session(), options.name, options.path)
+    unreadable = sheet.where("NOT readable").orderBy("row_no")
+    if unreadable.isEmpty():
+        return 0
+    unreadable.show(truncate=False)
+    return 1
+
+
 def run_lines(options: argparse.Namespace) -> int:
     """Stage and publish some lines of business, or all six."""
     run = replace(_run(options), complete_sync=options.complete_sync, skip=options.skip)
@@ -121,6 +140,15 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **SHARED_OPTIONS[option])
         return command.add_argument
 
+    option = add("ingest", ingest, "--data")
+    option("table", choices=SCHEMAS)
+    option("path", help="a file or a folder of files")
+    option("--format", choices=["csv", "json", "orc", "parquet"], default="csv")
+
+    option = add("check-sheet", check_sheet)
+    option("name", choices=[name for name, sheet in SHEETS.items() if sheet.table != "plan_grids"])
+    option("path", help="a CSV file with a header that names row_no, the keys and figure")
+
     option = add("run", run_lines, *SHARED_OPTIONS)
     option("--line", action="append", choices=daily.LINES, help="may be repeated")
     option("--step", choices=STEPS, default="all")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
+from closecast.domain import AREA, PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.numbers import as_double, or_zero, total, truncated
 from closecast.functions.periods import financial_year_start, period_of
 from closecast.operators.aggregates import keyed, period_total, sum_by
@@ -39,15 +39,16 @@ def mapped(warehouse: Warehouse) -> DataFrame:
 
 
 def condensed(warehouse: Warehouse, as_of: date, *more_keys: Column) -> DataFrame:
-    """The mapped facts summed per plan key, and per day within the lookback, in a single scan.
+    """The facts summed per code, area and period, and per day within the lookback, then mapped.
 
-    The daily report and the allocation come out the same from this table as from the facts.
+    The daily report and the allocation come out the same from this table as from the facts,
+    which are thus scanned only once.
     """
-    day, since = F.col("event_date"), lookback_start(as_of)
-    facts = keyed(mapped(warehouse), SERIES)
-    recent = facts.withColumn("event_date", F.when(may_be_dated(facts, since), day))
-    sums = recent.groupBy(*PLAN_KEYS, "event_date", *more_keys).agg(total("qty").alias("qty"))
-    return materialize(read_dates(sums))
+    auths, codes = warehouse.table("outpatient_auths"), ["src_category", "src_subcategory"]
+    recent_day = F.when(may_be_dated(auths, lookback_start(as_of)), F.col("event_date"))
+    groups = auths.groupBy(*codes, *AREA, "period", recent_day.alias("event_date"), *more_keys)
+    sums = mapped(warehouse.replacing(outpatient_auths=groups.agg(total("qty").alias("qty"))))
+    return materialize(read_dates(sums).drop(*codes, "defaulted"))
 
 
 def planned_keys(warehouse: Warehouse) -> DataFrame:

@@ -16,8 +16,7 @@ MAX_CONCURRENT_ACTIONS = 8
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates several hundred classes, and its reports have most of them in common.
     "spark.sql.codegen.cache.maxEntries": "2000",

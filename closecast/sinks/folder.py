@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,8 @@ class Entry:
 
 
 class Folder:
+    """Data lies under ``data/``, one subfolder per write, and the entries under ``_journal/``."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -45,19 +48,27 @@ class Folder:
         return f"{DATA}/{uuid.uuid4().hex}"
 
     def latest(self) -> Entry:
-        names = self.children(JOURNAL)
-        if not names:
+        """Entries are numbered without gaps, so the last is found without listing them all."""
+
+        def is_last_or_beyond(number: int) -> bool:
+            return not self._files.exists(self._entry(number + 1))
+
+        limit = 0
+        while not is_last_or_beyond(limit):
+            limit = 2 * limit + 1
+        number = bisect_left(range(limit), True, key=is_last_or_beyond)
+        if number == 0:
             return Entry(0, {})
-        stream = self._files.open(self._locate(f"{JOURNAL}/{names[-1]}"))
+        stream = self._files.open(self._entry(number))
         try:
-            return Entry(int(names[-1].removesuffix(".json")), json.loads(stream.readAllBytes()))
+            return Entry(number, json.loads(stream.readAllBytes()))
         finally:
             stream.close()
 
     def commit(self, previous: Entry, state: dict) -> Entry:
         """Make ``state`` the successor of ``previous``. Readers see all of it or none of it."""
         draft = self._locate(f"{JOURNAL}/.{uuid.uuid4().hex}")
-        entry = self._locate(f"{JOURNAL}/{previous.number + 1:012d}.json")
+        entry = self._entry(previous.number + 1)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(state).encode())
@@ -79,5 +90,8 @@ class Folder:
                 written.append(write)
         return [f"{self.path}/{path}" for path in written if path not in used]
 
+    def _entry(self, number: int):
+        return self._locate(f"{JOURNAL}/{number:012d}.json")
+
     def _locate(self, relative: str):
         return self._hadoop_path(f"{self.path}/{relative}")

@@ -28,6 +28,12 @@ class Snapshots(Table):
         """The rows of one day; no other day's files are opened."""
         return self.read([day.isoformat()])
 
+    def copy_to(self, copy: "Snapshots") -> None:
+        """Bring a copy up to date, writing only the days that changed since it was last made."""
+        current, copied = self.slices(), copy.notes().get("copied", {})
+        changed = [day for day in current | copied if current.get(day) != copied.get(day)]
+        copy.replace_slices(changed, self.read(changed), notes={"copied": current})
+
 
 class History(Snapshots):
     """Snapshots with a fixed layout, for readers that depend on it."""

@@ -113,7 +113,7 @@ class Store:
         def copy(name: str) -> None:
             snapshots = self.snapshots(name)
             if snapshots.exists():
-                backup.snapshots(name).replace(snapshots.read())
+                snapshots.copy_to(backup.snapshots(name))
 
         concurrently(self.spark, (partial(copy, name) for name in self.names(SNAPSHOT)))
         return backup

@@ -13,6 +13,9 @@ from closecast.sinks.folder import Entry, Folder, NotWritten
 SLICE = "table_slice"
 UNSLICED = "all"
 
+# How many folders a slice may gain by appends before it is rewritten as one.
+MAX_FOLDERS = 32
+
 
 def by_month(name: str = "event_date") -> Column:
     """Slices a table by month as the number yyyyMM, which sorts fast. Undated rows go to 0."""
@@ -46,8 +49,9 @@ class Table:
     def notes(self) -> dict:
         return self.folder.latest().state.get("notes", {})
 
-    def slices(self) -> list[str]:
-        return sorted(self.folder.latest().state.get("slices", {}))
+    def slices(self) -> dict[str, list[str]]:
+        """Each slice with its folders. They change whenever the slice's rows do."""
+        return self.folder.latest().state.get("slices", {})
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """The table or some slices of it, with every column that was ever added."""
@@ -85,8 +89,12 @@ class Table:
         """Make ``rows`` the whole table and return their number."""
         return self._commit(Entry(self.folder.latest().number, {}), rows, (), notes)
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> int:
-        return self.replace_slices((), rows, notes)
+    def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Add ``rows``. Slices that many appends have scattered are gathered in the same write."""
+        scattered = [name for name, paths in self.slices().items() if len(paths) >= MAX_FOLDERS]
+        if scattered:
+            rows = stack([self.read(scattered), rows])
+        self.replace_slices(scattered, self.clustered(rows), notes)
 
     def replace_slices(
         self, slices: Collection[str], rows: DataFrame, notes: Mapping | None = None

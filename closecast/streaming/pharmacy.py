@@ -37,7 +37,7 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
             stored = table.read(table.slices_of(lines)).select(*identity)
             seen = join_null_safe(stored, lines, identity, "left_semi")
             lines = join_null_safe(lines, seen, identity, "left_anti")
-        table.append(table.clustered(lines))
+        table.append(lines)
 
     return stream.for_each_batch(arriving, "append", store_new_lines)
 
@@ -68,7 +68,7 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
     def revise_alerts(batch: DataFrame, batch_id: int) -> None:
         spend = stream.settle(sum_by(batch, [*PLAN_KEYS, "event_date"], "amount"))
         if ledger.notes().get("batch") != batch_id:
-            ledger.append(ledger.clustered(spend), notes={"batch": batch_id})
+            ledger.append(spend, notes={"batch": batch_id})
         periods, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
         watched = lookup(targets, touched, PLAN_KEYS, "left_semi")
         revised = first_breaches(lookup(ledger.read(periods), watched, PLAN_KEYS, "inner"))

@@ -4,6 +4,7 @@ import pytest
 
 from closecast.cli import main
 from closecast.sinks.store import Store
+from closecast.sources.warehouse import Warehouse
 from tests.support import values, write_table, write_warehouse
 
 
@@ -58,3 +59,16 @@ def test_a_stream_takes_what_has_landed_and_ends(spark, data_dir, tmp_path):
     places = f"--data {data_dir} --landing {tmp_path}/in --output {tmp_path}/out"
     assert main(["stream", "stage_outpatient", *places.split()]) == 0
     assert values(spark.read.parquet(f"{tmp_path}/out/stage"), "qty") == [(4,)]
+
+
+def test_an_exported_report_becomes_a_table_of_the_data_folder(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("row_no,event_date,day_name,kind\n1,1/5/2026,,holiday\n")
+    main(["ingest", "special_days", f"{tmp_path}/days.csv", "--data", f"{tmp_path}/data"])
+    special_days = Warehouse(spark, f"{tmp_path}/data").special_days()
+    assert values(special_days) == [(date(2026, 5, 1), True, False, False)]
+
+
+def test_a_sheet_check_fails_only_on_figures_that_the_sheet_cannot_read(tmp_path):
+    (tmp_path / "sheet.csv").write_text('row_no,period,figure\n1,202606,"7,5"\n')
+    assert main(["check-sheet", "credit", f"{tmp_path}/sheet.csv"]) == 0
+    assert main(["check-sheet", "stay_days", f"{tmp_path}/sheet.csv"]) == 1

@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.sinks import export as export_module
 from closecast.sinks.export import money_text
 from closecast.sinks.folder import ConcurrentWrite, Folder, NotWritten
 from closecast.sinks.serving import merge
@@ -55,6 +54,13 @@ def test_a_write_that_fails_midway_leaves_the_old_rows(spark, store, kind):
     assert values(place.read()) == [(0,), (1,), (2,)]
 
 
+def test_the_latest_entry_is_found_in_a_journal_of_any_length(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    for number in range(1, 19):
+        assert folder.commit(folder.latest(), {"run": number}) == folder.latest()
+    assert folder.latest().number == 18
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     seen = folder.latest()
@@ -149,7 +155,7 @@ def test_an_export_is_plain_csv_in_order_with_nulls_last(spark, store, header):
 
 
 def test_positions_run_across_the_files_of_an_export(spark, store, monkeypatch):
-    monkeypatch.setattr(export_module, "MAX_ROWS_PER_FILE", 7)
+    monkeypatch.setattr("closecast.sinks.export.MAX_ROWS_PER_FILE", 7)
     export = store.export("report")
     export.replace(spark.range(200))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -206,9 +212,25 @@ def test_a_serving_failure_only_warns(spark, store, caplog):
     assert store.snapshots("report").on(MONDAY).count() == 2
 
 
-def test_a_backup_has_all_days_in_files_of_its_own(spark, store, tmp_path):
-    for day in (MONDAY, TUESDAY):
-        store.snapshots("report").save(spark.range(1), day)
-    copy = store.back_up(str(tmp_path / "backup")).snapshots("report").read()
-    assert values(copy) == [(MONDAY, 0), (TUESDAY, 0)]
-    assert all("/backup/" in file for file in copy.inputFiles())
+def test_a_backup_has_files_of_its_own_and_copies_only_changed_days(spark, store, tmp_path):
+    snapshots, wednesday = store.snapshots("report"), date(2026, 6, 17)
+    for day in (MONDAY, TUESDAY, wednesday):
+        snapshots.save(spark.range(1), day)
+    copy = store.back_up(str(tmp_path / "backup")).snapshots("report")
+    monday_files = copy.on(MONDAY).inputFiles()
+
+    snapshots.save(spark.range(0), TUESDAY)
+    snapshots.save(spark.range(7, 8), wednesday)
+    store.back_up(str(tmp_path / "backup"))
+    assert values(copy.read()) == [(MONDAY, 0), (wednesday, 7)]
+    assert copy.on(MONDAY).inputFiles() == monday_files
+    assert all("/backup/" in file for file in copy.read().inputFiles())
+
+
+def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("closecast.sinks.table.MAX_FOLDERS", 2)
+    table = Table(spark, str(tmp_path))
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    assert values(table.read()) == [(0,), (1,), (2,)]
+    assert len(table.read().inputFiles()) == 1
