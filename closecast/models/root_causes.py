@@ -26,6 +26,9 @@ CAUSE_LEVELS = {
     "series_area": SERIES_AREA,
 }
 
+# A gap of this share of the target is nothing out of the ordinary.
+ORDINARY_DEVIATION = 0.05
+
 
 def variance_root_causes(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, count: int = 5
@@ -42,10 +45,11 @@ def variance_root_causes(
 def explain_overrun(values: DataFrame, count: int) -> DataFrame:
     """Pick up to ``count`` slices, each the strongest among the keys that are still unexplained.
 
-    A slice's strength is its gap squared over its size. A wide slice wins if its overrun is
-    spread throughout, and a narrow one wins if the overrun is concentrated there. A key counts
-    toward the first cause that covers it, so the causes add up. ``overrun_share`` is a cause's
-    net gap as a share of all keys' overruns. Each pick is one aggregation and fetches one row.
+    A slice's strength is its net gap, discounted as far as its keys pull in both directions or
+    the gap is small for its size. A wide slice wins if the overrun is spread throughout, and a
+    narrow one if it is concentrated there. A key counts toward the first cause that covers it,
+    so the causes add up. ``overrun_share`` is a cause's net gap as a share of all keys'
+    overruns. Each pick is one aggregation and fetches one row.
     """
     values = materialize(values.withColumn("valued_gap", F.expr("projected_value - target_value")))
     unexplained, causes = values, []
@@ -66,13 +70,15 @@ def explain_overrun(values: DataFrame, count: int) -> DataFrame:
         .select("cause.*", "keys", "target_value", "projected_value", "valued_gap")
         .where("position > 0")
         .withColumn("overrun_share", ratio("valued_gap", overruns))
+        .orderBy("position")
     )
 
 
 def _strongest_slice(values: DataFrame) -> Row | None:
     """Of equally strong slices, which usually hold the same keys, the most exact name wins."""
-    gap, size = F.sum("valued_gap"), F.expr("sum(abs(projected_value) + abs(target_value))")
-    strength = F.round(ratio(gap * F.abs(gap), size), 6).alias("strength")
+    gap = F.sum("valued_gap")
+    movement = F.sum(F.abs("valued_gap") + ORDINARY_DEVIATION * F.abs("target_value"))
+    strength = F.round(gap * ratio(F.abs(gap), movement), 6).alias("strength")
     slices = subtotals(values, [], CAUSE_LEVELS, strength).where("strength > 0")
     return slices.orderBy(F.desc("strength"), *map(F.asc_nulls_last, SERIES_AREA)).first()
 
