@@ -69,6 +69,7 @@ class Line:
     check: Callable[[Run], DataFrame] | None = None
 
     def run(self, run: Run) -> dict[str, int]:
+        """Stage, then publish."""
         self.stage(run)
         return self.publish(run)
 

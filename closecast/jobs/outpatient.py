@@ -1,8 +1,13 @@
 """The outpatient run: restate, map, validate, forecast, allocate, value and publish."""
 
-from pyspark.sql import DataFrame
+from datetime import date
 
-from closecast.domain import PLAN_KEYS
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from closecast.domain import HISTORY_START, PLAN_KEYS, RUN_DATE
+from closecast.functions.numbers import total
+from closecast.functions.periods import last_closed_period, period_of
 from closecast.jobs.line import Line, Results, Run
 from closecast.jobs.sync import sync_stage
 from closecast.plans import outpatient
@@ -67,3 +72,16 @@ def _build(run: Run) -> Results:
 
 
 LINE = Line("outpatient", [DAILY, VARIANCE, VALUATION, OTHER], _load, _build, _check)
+
+
+def outpatient_period_backfill(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, store_dir: str | None = None
+) -> DataFrame:
+    """Load the closed months again, and return each one's staged rows and volume.
+
+    Closed months are leaving the restatement window, so this is how their last late rows get in.
+    """
+    run = Run.over(spark, data_dir, as_of, store_dir)
+    row_counts = backfill(run, period_of(HISTORY_START), last_closed_period(as_of))
+    staged = run.store.stage(AUTHS_STAGE).read().where(F.col("period").isin(list(row_counts)))
+    return staged.groupBy("period").agg(F.count("*").alias("row_count"), total("qty").alias("qty"))

@@ -15,6 +15,7 @@ from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_D
 from closecast.functions.numbers import as_double, total
 from closecast.functions.periods import period_of
 from closecast.models.outlook import Months, month_exposures, monthly_volumes, with_outlook
+from closecast.operators.joins import pair_up
 from closecast.operators.reshape import repeat_for_periods
 from closecast.plans.outpatient import planned_keys
 from closecast.runtime import concurrently, materialize
@@ -79,7 +80,7 @@ def learn_overrun_risk(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
         .where(F.col("period").isin(months.periods) & (F.col("target") > 0))
         .select(*PLAN_KEYS, as_double("target").alias("target"))
     )
-    observed = targets.join(monthly_volumes(warehouse, [*SERIES, *AREA], months), PLAN_KEYS, "left")
+    observed = pair_up(targets, monthly_volumes(warehouse, [*SERIES, *AREA], months), PLAN_KEYS)
     cases = with_outlook(*_stored(observed, warehouse, months), AREA, months).withColumn(
         "overran", F.expr("final_qty > target")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.domain import AREA
 from closecast.operators.aggregates import keyed
-from closecast.operators.joins import lookup
+from closecast.operators.joins import with_group_values
 from closecast.plans.outpatient import mapped
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
@@ -75,4 +75,4 @@ def _with_distance(members: DataFrame) -> DataFrame:
     )
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
     distance = F.expr(f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))")
-    return lookup(members, centres, ["cluster_id"]).withColumn("distance", distance)
+    return with_group_values(members, centres, ["cluster_id"]).withColumn("distance", distance)

@@ -21,6 +21,7 @@ def sum_by(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The combinations of keys that occur, without those that have a null."""
     return keyed(rows, keys).select(*keys).distinct()
 
 

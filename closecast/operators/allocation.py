@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import as_double, or_zero, ratio, rounded
-from closecast.operators.joins import lookup
+from closecast.operators.joins import with_group_values
 from closecast.operators.ranking import with_position
 from closecast.runtime import materialize
 
@@ -21,7 +21,7 @@ def with_share(members: DataFrame, within: Sequence[str], weight: str) -> DataFr
     """
     totals = members.groupBy(*within).agg(F.sum(weight).alias("group_total"))
     if within:
-        members = members.join(totals, list(within), "left")
+        members = with_group_values(members, totals, within)
     else:
         members = members.withColumn("group_total", totals.scalar())
     return members.withColumn("share", or_zero(ratio(weight, "group_total")))
@@ -44,7 +44,7 @@ def allocate_exactly(
     totals = members.groupBy(*within).agg(F.greatest(F.sum(weight), F.lit(1)).alias("divisor"))
     product = f"CAST({amount} AS decimal(19,0)) * CAST({weight} AS decimal(19,0))"
     quotas = (
-        lookup(members, totals, within)
+        with_group_values(members, totals, within)
         .withColumn("remainder", F.expr(f"CAST(pmod({product}, divisor) AS bigint)"))
         .withColumn("units", F.expr(f"({product} - remainder) DIV divisor"))
     )
@@ -52,6 +52,6 @@ def allocate_exactly(
         F.expr("sum(CAST(remainder AS decimal(19,0))) DIV max(divisor) AS spare")
     )
     ranked = with_position(quotas, within, [F.desc("remainder"), *ties])
-    return lookup(ranked, spare, within).selectExpr(
+    return with_group_values(ranked, spare, within).selectExpr(
         *members.columns, "units + if(position <= spare, 1, 0) AS allocated"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.operators.aggregates import sum_by
 from closecast.operators.columns import as_doubles, stack
-from closecast.operators.joins import lookup
+from closecast.operators.joins import lookup, pair_up, with_group_values
 from closecast.operators.ranking import first_rows
 from closecast.runtime import materialize
 
@@ -25,7 +25,7 @@ def orphans(facts: DataFrame, sheets: Mapping[str, DataFrame], keys: Sequence[st
     )
     passed = listed.distinct().groupBy(*keys).agg(F.collect_list("check_name").alias("passed"))
     failed = F.array_except(F.lit(list(sheets)), F.coalesce("passed", F.array()))
-    found = sum_by(facts, keys, "qty").join(passed, list(keys), "left")
+    found = pair_up(sum_by(facts, keys, "qty"), passed, keys)
     return as_doubles(found.select(F.explode(failed).alias("check_name"), *keys, "qty"), "qty")
 
 
@@ -38,6 +38,6 @@ def digest(findings: DataFrame, order: Sequence[str], shown: int = SHOWN_FINDING
     """The first findings of each ``check_name``, their total and how many are ``not_shown``."""
     findings = materialize(findings)
     counts = findings.groupBy("check_name").agg(F.count("*").alias("findings"))
-    return lookup(
-        first_rows(findings, ["check_name"], order, shown), counts, ["check_name"]
-    ).withColumn("not_shown", F.greatest(F.col("findings") - shown, F.lit(0)))
+    first = first_rows(findings, ["check_name"], order, shown)
+    not_shown = F.greatest(F.col("findings") - shown, F.lit(0))
+    return with_group_values(first, counts, ["check_name"]).withColumn("not_shown", not_shown)

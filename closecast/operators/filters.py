@@ -17,6 +17,7 @@ GATE_DAY = 10
 
 
 def lookback_start(as_of: date, days: int = LOOKBACK_DAYS) -> date:
+    """The first day that a forecast made on ``as_of`` learns from."""
     return as_of - timedelta(days=days)
 
 

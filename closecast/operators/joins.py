@@ -1,4 +1,4 @@
-"""Joins that keep their left rows and stay balanced when one key holds many of them."""
+"""Joins that stay balanced when one key holds many rows, and broadcast only what is small."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from closecast.operators.aggregates import sum_by
 from closecast.operators.columns import fill_zero
 
-SMALL_TABLE_BYTES = 2 * 1024 * 1024
+# Keys compress some 25-fold in Parquet, so Spark's own limit of 10 MB on disk would let it
+# broadcast millions of rows.
+SMALL_TABLE_BYTES = 1024 * 1024
 
 
 def is_small(table: DataFrame) -> bool:
@@ -16,34 +18,43 @@ def is_small(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
 
 
-def lookup_side(table: DataFrame) -> DataFrame:
-    """Prepare the right side of a join whose left side may be skewed.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Attach the other columns of ``table`` to rows whose ``keys`` may be skewed.
 
-    A small table is broadcast, so the left rows do not move. A larger one is shuffled afresh:
+    A small table is broadcast, so the rows do not move. A larger one is shuffled afresh:
     adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle, with no aggregation in between.
     """
-    return F.broadcast(table) if is_small(table) else table.hint("rebalance")
+    side = F.broadcast(table) if is_small(table) else table.hint("rebalance").hint("merge")
+    return _join(rows, side, keys, how, nulls_match)
 
 
-def lookup(
+def pair_up(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Attach the other columns of ``table`` to each row with the same ``keys``."""
-    if nulls_match:
-        return join_null_safe(rows, lookup_side(table), keys, how)
-    return rows.join(lookup_side(table), list(keys), how)
+    """Join two tables that both grow with the data but have few rows per key.
 
+    Neither is broadcast, and a side that was just grouped by the keys is not shuffled again.
+    """
+    return _join(rows, table.hint("merge"), keys, how, nulls_match)
 
-def join_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join on ``keys`` in which null equals null."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+
+def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spread the totals of a few large groups over their rows.
+
+    How small an aggregate is shows only at run time, so adaptive execution picks the join.
+    """
+    return _join(rows, per_group, keys, "left", nulls_match=True)
 
 
 def with_actuals(
@@ -52,8 +63,17 @@ def with_actuals(
     """Every target row with the summed facts of its key, 0 if there are none.
 
     The targets decide which rows exist: facts without a target are left out. If each key is
-    ``unique`` among the targets, none can be hot and the join reuses the shuffle of the sums.
+    ``unique`` among the targets, none can be hot and the join is cheaper.
     """
-    sums = sum_by(facts, keys, *measures)
-    joined = targets.join(sums, list(keys), "left") if unique else lookup(targets, sums, keys)
-    return fill_zero(joined, *measures)
+    join = pair_up if unique else lookup
+    return fill_zero(join(targets, sum_by(facts, keys, *measures), keys), *measures)
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    if not nulls_match:
+        return rows.join(table, list(keys), how)
+    theirs = {key: f"_their_{key}" for key in keys}
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())

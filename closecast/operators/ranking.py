@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.windows import running
-from closecast.operators.joins import lookup
+from closecast.operators.joins import with_group_values
 from closecast.runtime import materialize
 
 
@@ -36,5 +36,5 @@ def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
     shift = F.sum("size").over(running(keys, "piece")) - F.col("last_serial")
     shifts = pieces.select(*keys, "piece", shift.alias("shift"))
-    numbered = lookup(marked, shifts, [*keys, "piece"], nulls_match=True)
+    numbered = with_group_values(marked, shifts, [*keys, "piece"])
     return numbered.selectExpr(*rows.columns, "serial + shift AS position")

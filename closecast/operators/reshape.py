@@ -49,6 +49,7 @@ def pivot_periods(
 
 
 def repeat_for_periods(rows: DataFrame, periods: Sequence[str]) -> DataFrame:
+    """Each row once for every one of the periods, as ``period``."""
     return rows.withColumn("period", F.explode(F.lit(list(periods)).cast("array<string>")))
 
 

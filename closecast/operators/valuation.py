@@ -14,7 +14,7 @@ from closecast.functions.dates import shift_period
 from closecast.functions.numbers import as_double, or_zero, plain_zero, ratio, round_to, total
 from closecast.operators.aggregates import last_by, sum_by
 from closecast.operators.columns import as_doubles
-from closecast.operators.joins import lookup
+from closecast.operators.joins import lookup, pair_up
 from closecast.operators.reshape import (
     cell_of_period,
     last_wide_rows,
@@ -52,7 +52,7 @@ class Rates:
         """
         rows = last_wide_rows(self.prices, SERIES_AREA).withColumn("listed", F.lit(True))
         price = F.when(F.col("listed") & self._has_prices(), number(cell_of_period(self.prices)))
-        joined = volumes.join(rows, SERIES_AREA, "left")
+        joined = pair_up(volumes, rows, SERIES_AREA)
         priced = joined.select(*volumes.columns, price.alias("unit_price"))
         return self._with_multipliers(priced, self._conversions_in_force())
 

@@ -23,6 +23,7 @@ def _beside_targets(
 
 
 def stays(warehouse: Warehouse) -> DataFrame:
+    """Hospital days and admissions per period, beside their targets."""
     return _beside_targets(
         warehouse,
         "stay",
@@ -32,6 +33,7 @@ def stays(warehouse: Warehouse) -> DataFrame:
 
 
 def surgeries(warehouse: Warehouse) -> DataFrame:
+    """Surgical events and their value per period, beside target and budget."""
     return _beside_targets(
         warehouse,
         "surgery",

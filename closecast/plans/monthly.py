@@ -27,6 +27,7 @@ def prosthesis_orders(warehouse: Warehouse) -> DataFrame:
 
 
 def disability(orders: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
+    """The disability report from typed orders and the service map."""
     group = ["service_category", *AREA]
     listed = with_service_category(orders, services).withColumn("qty", F.expr("qty * listings"))
     rows = with_trailing_averages(sum_by(listed, [*group, "period"], "qty"), group, ["qty"], as_of)
@@ -34,6 +35,7 @@ def disability(orders: DataFrame, services: DataFrame, as_of: date) -> DataFrame
 
 
 def prosthesis(orders: DataFrame, as_of: date) -> DataFrame:
+    """The prosthesis report from typed orders."""
     measures = ["qty", "amount"]
     monthly = sum_by(orders, [*AREA, "period", "origin"], *measures)
     rows = with_trailing_averages(monthly, [*AREA, "origin"], measures, as_of)

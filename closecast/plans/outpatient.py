@@ -20,6 +20,7 @@ from closecast.operators.filters import (
     may_be_dated,
 )
 from closecast.operators.forecast import month_end, splice_after_last_actual, weekday_forecast
+from closecast.operators.joins import pair_up, with_group_values
 from closecast.operators.mapping import with_budget_series
 from closecast.operators.valuation import Rates, worth
 from closecast.runtime import materialize
@@ -66,15 +67,17 @@ def recent_days(facts: DataFrame, as_of: date) -> DataFrame:
 
 
 def daily(warehouse: Warehouse, facts: DataFrame, as_of: date) -> DataFrame:
+    """The daily report from mapped facts."""
     days = weekday_forecast(recent_days(facts, as_of), warehouse.special_days(), SERIES, as_of)
     targets = period_total(warehouse.sheet("outpatient"), ["subcategory"], "figure", as_of)
     spliced = splice_after_last_actual(days, ["subcategory"], RUNNING_ORDER, as_of)
-    return spliced.join(targets, "subcategory", "left").select(
+    return with_group_values(spliced, targets, ["subcategory"]).select(
         *spliced.columns, truncated(F.col("figure")).alias("target")
     )
 
 
 def month_ends(daily_report: DataFrame) -> DataFrame:
+    """Each subcategory's projected ``month_end``."""
     return month_end(daily_report, ["subcategory"], RUNNING_ORDER)
 
 
@@ -86,30 +89,28 @@ def area_shares(monthly: DataFrame, as_of: date) -> DataFrame:
 
 def area_estimates(monthly: DataFrame, daily_report: DataFrame, as_of: date) -> DataFrame:
     """Each series and area's ``estimate``: its share of the subcategory's month end."""
-    shares = area_shares(monthly, as_of).join(month_ends(daily_report), "subcategory", "left")
+    rows = with_group_values(area_shares(monthly, as_of), month_ends(daily_report), ["subcategory"])
     estimate = share_of("month_end", F.col("share")).alias("estimate")
-    return shares.select(*SERIES_AREA, "share", "month_end", estimate)
+    return rows.select(*SERIES_AREA, "share", "month_end", estimate)
 
 
 def allocation(
     warehouse: Warehouse, facts: DataFrame, daily_report: DataFrame, as_of: date
 ) -> DataFrame:
+    """Target, actual and projected volume per planned key, counted once for each listing."""
     monthly = sum_by(facts, PLAN_KEYS, "qty")
+    rows = pair_up(planned_keys(warehouse), monthly, PLAN_KEYS)
     actual, listings = or_zero("qty"), F.col("listings")
-    return (
-        planned_keys(warehouse)
-        .join(monthly, PLAN_KEYS, "left")
-        .join(area_estimates(monthly, daily_report, as_of), SERIES_AREA, "left")
-        .select(
-            *PLAN_KEYS,
-            as_double("target").alias("target"),
-            (actual * listings).alias("actual"),
-            (gate_by_period(actual, or_zero("estimate"), as_of) * listings).alias("projected"),
-        )
+    return pair_up(rows, area_estimates(monthly, daily_report, as_of), SERIES_AREA).select(
+        *PLAN_KEYS,
+        as_double("target").alias("target"),
+        (actual * listings).alias("actual"),
+        (gate_by_period(actual, or_zero("estimate"), as_of) * listings).alias("projected"),
     )
 
 
 def rates(warehouse: Warehouse) -> Rates:
+    """The price and multiplier sheets of the outpatient line."""
     return Rates(
         warehouse.raw_sheet("unit_price"),
         warehouse.sheet("adjustment", figure="adjustment"),
@@ -118,6 +119,7 @@ def rates(warehouse: Warehouse) -> Rates:
 
 
 def variance(priced: DataFrame, as_of: date) -> DataFrame:
+    """The variance report from an allocation with its rates."""
     gap_total = worth("conversion", "unit_price", F.expr("projected - target"))
     gaps = {
         "remaining": F.expr("projected - actual"),
@@ -135,6 +137,7 @@ def variance(priced: DataFrame, as_of: date) -> DataFrame:
 
 
 def valuation(priced: DataFrame, as_of: date) -> DataFrame:
+    """The valuation report from an allocation with its rates."""
     this_year = F.col("period").between(financial_year_start(as_of), period_of(as_of))
     values = (
         worth("conversion", "unit_price", volume, "adjustment").alias(f"{volume}_value")
@@ -144,6 +147,7 @@ def valuation(priced: DataFrame, as_of: date) -> DataFrame:
 
 
 def other_services(warehouse: Warehouse) -> DataFrame:
+    """The remaining services, renamed but not mapped; further columns pass through."""
     return conform_columns(
         warehouse.report("monthly_auths", "outpatient_other"),
         renames={"src_category": "category", "src_subcategory": "subcategory"},

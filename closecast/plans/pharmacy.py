@@ -19,7 +19,7 @@ from closecast.operators.filters import (
     lookback_start,
 )
 from closecast.operators.forecast import month_end, splice_at_run_date, weekday_forecast
-from closecast.operators.joins import lookup, with_actuals
+from closecast.operators.joins import lookup, pair_up, with_actuals
 from closecast.operators.valuation import spend_at_month_end, unit_costs
 from closecast.sources.warehouse import Warehouse
 
@@ -49,6 +49,7 @@ def _month_target(warehouse: Warehouse, sheet: str, as_of: date) -> Column:
 
 
 def daily(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The daily report. Rows dated on or after the run date play no part in it."""
     # The month shown may begin before the lookback does, and all its days need their actuals.
     since = lookback_start(as_of).replace(day=1)
     facts = dated(prescriptions(warehouse).where(_is_projected()), since, before=as_of)
@@ -64,6 +65,7 @@ def daily(warehouse: Warehouse, as_of: date) -> DataFrame:
 
 
 def volume(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFrame:
+    """The volume report. Shares go by all pharmacy rows before the run date."""
     facts = prescriptions(warehouse)
     history = sum_by(dated(facts.where(_is_projected()), before=as_of), AREA, "qty")
     estimate = share_of(
@@ -102,6 +104,7 @@ def spend_outlook(warehouse: Warehouse, daily_report: DataFrame, as_of: date) ->
 
 
 def spend(warehouse: Warehouse, outlook: DataFrame, as_of: date) -> DataFrame:
+    """The spend report, given the one row of ``spend_outlook``."""
     targets = warehouse.sheet("pharmacy_spend", figure="target_amount")
     rows = with_actuals(targets, prescriptions(warehouse), PLAN_KEYS, "amount")
     company_wide = outlook.select("projected_amount").scalar()
@@ -156,7 +159,7 @@ def pharmacy_price_volume_split(
         sum_by(warehouse.sheet(sheet, figure).where(in_past_period(as_of)), PLAN_KEYS, figure)
         for sheet, figure in [("pharmacy_qty", "target_qty"), ("pharmacy_spend", "target_amount")]
     )
-    targets = planned_qty.join(planned_spend, PLAN_KEYS)
+    targets = pair_up(planned_qty, planned_spend, PLAN_KEYS, "inner")
     rows = with_actuals(targets, prescriptions(warehouse), PLAN_KEYS, "qty", "amount", unique=True)
     plan_price = ratio("target_amount", "target_qty")
     return as_doubles(rows, "target_qty", "target_amount", "qty", "amount").withColumns(

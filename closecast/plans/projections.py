@@ -23,7 +23,7 @@ from closecast.operators.filters import (
     lookback_start,
 )
 from closecast.operators.forecast import lay_out_month, scale_for_special_days, weekday_baselines
-from closecast.operators.joins import with_actuals
+from closecast.operators.joins import with_actuals, with_group_values
 from closecast.plans import outpatient
 from closecast.runtime import concurrently, materialize, scratch_folder
 from closecast.sinks.snapshots import Snapshots
@@ -40,7 +40,7 @@ def allocation_without_loss(
     past = facts.where(in_past_period(as_of))
     history = with_actuals(planned, past, SERIES_AREA, "qty", unique=True)
     month_ends = outpatient.month_ends(outpatient.daily(warehouse, facts, as_of))
-    members = history.join(month_ends, "subcategory", "left").selectExpr(
+    members = with_group_values(history, month_ends, ["subcategory"]).selectExpr(
         *SERIES_AREA, "greatest(qty, 0) AS weight", "coalesce(month_end, 0) AS month_end"
     )
     allocated = allocate_exactly(

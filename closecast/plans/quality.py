@@ -1,16 +1,19 @@
 """Checks on the inputs: what the reports would lose, double or value at zero."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, SERIES_AREA
+from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES_AREA
 from closecast.functions.cells import iso_date, number, strip
 from closecast.functions.numbers import total
+from closecast.operators.aggregates import distinct_keys, keyed, last_by
 from closecast.operators.checks import digest, orphans, unmatched_keys
 from closecast.operators.columns import as_doubles, fill_zero, stack
-from closecast.operators.joins import lookup
+from closecast.operators.filters import in_current_period, up_to_current_period
+from closecast.operators.joins import lookup, pair_up
 from closecast.operators.mapping import first_match
 from closecast.plans.monthly import disability_orders
 from closecast.plans.outpatient import mapped, planned_keys
@@ -92,6 +95,30 @@ def orphan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack([_outpatient_orphans(warehouse), _pharmacy_orphans(warehouse)])
 
 
+def rezoned_subzones(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+    """Subzones whose outpatient rows have moved to a zone other than the one they are planned in.
+
+    After a rezoning the targets under ``planned_zone`` show no actuals, and the
+    ``qty`` under ``current_zone``, there since ``first_period``, is in no report. The current
+    zone is the one with most rows in the subzone's latest period.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    latest = F.max(F.struct("period", "count"))
+    zones = (
+        keyed(warehouse.table("outpatient_auths").where(up_to_current_period(as_of)), AREA)
+        .groupBy(*AREA, "period")
+        .agg(F.count("*").alias("count"), total("qty").alias("qty"))
+        .groupBy(*AREA)
+        .agg(latest.alias("latest"), F.min("period").alias("first_period"), F.expr("sum(qty) qty"))
+    )
+    order = F.struct("latest", "zone")
+    current = last_by(zones, ["subzone"], ["zone", "first_period", "qty"], order)
+    planned = distinct_keys(warehouse.raw_sheet("outpatient").where(in_current_period(as_of)), AREA)
+    unplanned = pair_up(current, planned, AREA, "left_anti")
+    moved = pair_up(unplanned, planned.toDF("planned_zone", "subzone"), ["subzone"], "inner")
+    return moved.selectExpr("subzone", "planned_zone", "zone current_zone", "first_period", "qty")
+
+
 def keys_without_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outpatient target keys that have no unit price and would be valued at zero."""
     return _unpriced_keys(Warehouse(spark, data_dir))
@@ -164,7 +191,7 @@ def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         "planned_qty": F.lit(True),
     }
     return (
-        volumes.join(planned_keys(warehouse), PLAN_KEYS, "left")
+        pair_up(volumes, planned_keys(warehouse), PLAN_KEYS)
         .withColumn("fate", first_match(fates))
         .groupBy("period")
         .agg(

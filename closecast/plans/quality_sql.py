@@ -7,6 +7,7 @@ from closecast.sources.warehouse_sql import (
     FIVE_KEYS,
     MONTHLY_FACTS,
     OUTPATIENT_FACTS,
+    PERIOD,
     PHARMACY_FACTS,
     grid,
     none_null,
@@ -25,6 +26,21 @@ ORPHAN_ZONES_SQL = " UNION ALL ".join(
     ]
 )
 
+REZONED_SUBZONES_SQL = f"""
+    WITH facts AS (
+        SELECT * FROM outpatient_auths WHERE period <= {PERIOD} AND {none_null("zone, subzone")}),
+    homes AS (
+        SELECT zone, subzone FROM facts GROUP BY zone, subzone, period
+        QUALIFY row_number() OVER (PARTITION BY subzone
+                                   ORDER BY period DESC, count(*) DESC, zone DESC) = 1),
+    planned AS (SELECT DISTINCT zone, subzone FROM {sheet("outpatient")} WHERE period = {PERIOD})
+    SELECT f.subzone, p.zone AS planned_zone, f.zone AS current_zone, min(period) AS first_period,
+           coalesce(sum(qty), 0)::BIGINT AS qty
+    FROM (SELECT * FROM facts SEMI JOIN homes USING (zone, subzone)
+          ANTI JOIN planned USING (zone, subzone)) f
+    JOIN planned p ON p.subzone = f.subzone AND p.zone <> f.zone
+    GROUP BY ALL"""
+
 KEYS_WITHOUT_VALUE_SQL = f"""
     SELECT {FIVE_KEYS}, min(row_no) AS first_row_no
     FROM {sheet("outpatient")} t

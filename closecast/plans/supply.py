@@ -43,15 +43,18 @@ def clean_orders(auths: DataFrame) -> DataFrame:
 
 
 def orders(warehouse: Warehouse) -> DataFrame:
+    """All supply orders, cleaned."""
     return clean_orders(warehouse.table("supply_auths"))
 
 
 def current_drugstore_orders(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The drugstore orders booked in the current period, which the run rate is taken from."""
     current = orders(warehouse).where(in_current_period(as_of) & is_drugstore())
     return current.select("event_date", "origin", "amount", "qty")
 
 
 def credit_notes(warehouse: Warehouse) -> DataFrame:
+    """Credit notes with a stripped period, a date and an exact amount."""
     notes = read_dates(strip_keys(warehouse.table("credit_notes"), "period"))
     return read_numbers(notes, "credit_amount").select(
         "period", "event_date", "creditor_id", "creditor_desc", "document_no", "credit_amount"
@@ -74,6 +77,7 @@ def daily_spend(current_orders: DataFrame) -> DataFrame:
 
 
 def daily(warehouse: Warehouse, current_orders: DataFrame, as_of: date) -> DataFrame:
+    """The daily report. An origin's target is its first row in the sheet, whatever the class."""
     days = project_at_run_rate(
         daily_spend(current_orders), warehouse.special_days(), "origin", PROJECTED_ORIGINS, as_of
     )
@@ -110,10 +114,12 @@ def spend_by_target(warehouse: Warehouse, daily_report: DataFrame, as_of: date)
 
 
 def general(spend: DataFrame) -> DataFrame:
+    """The general report from ``spend_by_target``."""
     return as_doubles(spend, "target_amount", "amount", "qty")
 
 
 def drugstore(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
+    """The drugstore report from ``spend_by_target``, with a row for each credit target listed."""
     measures = ["qty", "amount", "projected_amount", "target_amount"]
     monthly = sum_by(spend.where("supply_class = 'drugstore'"), ["period"], *measures)
     notes = credit_notes(warehouse)

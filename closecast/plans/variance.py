@@ -11,7 +11,7 @@ from closecast.functions.numbers import as_double, or_zero, ratio, round_to
 from closecast.functions.windows import running
 from closecast.operators.columns import as_doubles, read_numbers, strip_keys
 from closecast.operators.filters import in_past_period, up_to_current_period
-from closecast.operators.joins import lookup, with_actuals
+from closecast.operators.joins import with_actuals, with_group_values
 from closecast.operators.ranking import first_rows
 from closecast.operators.reshape import align_periods, subtotals
 from closecast.plans import outpatient
@@ -68,7 +68,7 @@ def top_overruns(
     totals = overruns.groupBy(*group).agg(F.sum("valued_gap").alias("all_overruns"))
     top = first_rows(overruns, group, [round_to(F.col("valued_gap"), 2).desc(), *ties], count)
     share = ratio("valued_gap", "all_overruns").alias("overrun_share")
-    return lookup(top, totals, group).select(*group, "position", *ties, *figures, share)
+    return with_group_values(top, totals, group).select(*group, "position", *ties, *figures, share)
 
 
 def valuation_year_to_date(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

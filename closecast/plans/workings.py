@@ -55,8 +55,7 @@ def apply_day_factors(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 def historical_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Each area's share of its outpatient subcategory's volume in the periods before this one."""
     volumes = sum_by(outpatient.mapped(Warehouse(spark, data_dir)), PLAN_KEYS, "qty")
-    shares = outpatient.area_shares(volumes, as_of)
-    return shares.select(*SERIES_AREA, "history", "group_total", "share")
+    return outpatient.area_shares(volumes, as_of)
 
 
 def allocate_by_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -58,5 +58,7 @@ def merge(table: Table, batch: DataFrame, policy: str, keys: Sequence[str] = ())
 
 
 class ServingTable(Table):
+    """A table that takes its rows in serving types, under one of the merge policies."""
+
     def publish(self, rows: DataFrame, policy: str = "replace", keys: Sequence[str] = ()) -> None:
         merge(self, serving_types(rows), policy, keys)

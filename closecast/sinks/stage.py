@@ -1,7 +1,7 @@
 """Stages: stored copies of warehouse reports that the reports are built from."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -30,12 +30,16 @@ class NotStaged(NotWritten):
 
 @dataclass(frozen=True)
 class Restatement:
+    """How many rows a restatement dropped, and how many the stage holds after it."""
+
     removed: int
     staged: int
 
 
 class Stage(Table):
-    def read(self, slices=None) -> DataFrame:
+    """A table that tells the operator what to do if it is read before it was loaded."""
+
+    def read(self, slices: Collection[str] | None = None) -> DataFrame:
         try:
             return super().read(slices)
         except NotWritten:

@@ -74,6 +74,7 @@ class Store:
         return Folder(self.spark, self.root).children(kind)
 
     def read(self, destination: str, name: str) -> DataFrame:
+        """Everything that a destination holds of a report."""
         places = {
             EXPORT: self.export,
             HISTORY: self.history,

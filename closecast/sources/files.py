@@ -43,6 +43,7 @@ def read_report(
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of empty text."""
     texts = [name for name in rows.columns if is_text(rows, name)]
     return rows.withColumns({name: blank_to_null(quoted(name)) for name in texts})
 

@@ -42,6 +42,7 @@ class Warehouse:
         return replace(self, stand_ins={**self.stand_ins, **tables})
 
     def table(self, name: str) -> DataFrame:
+        """An input table with its declared schema."""
         rows = self.stand_ins.get(name)
         if rows is None:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

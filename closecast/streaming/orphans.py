@@ -20,6 +20,7 @@ TARGET_SHEETS = {"outpatient": "outpatient", "pharmacy": "pharmacy_qty"}
 
 
 def orphan_alerts(stream: Stream) -> Table:
+    """The table that ``start_orphan_alerts`` keeps."""
     return stream.table("alerts")
 
 

@@ -28,6 +28,7 @@ def start_staging(stream: Stream) -> StreamingQuery:
 
 
 def staged(stream: Stream) -> DataFrame:
+    """The rows of all batches that ``start_staging`` has committed."""
     return stream.spark.read.schema(_arriving(stream).schema).parquet(f"{stream.output}/stage")
 
 
@@ -38,6 +39,7 @@ def stage_summary(stream: Stream) -> DataFrame:
 
 
 def daily_actuals(stream: Stream) -> Table:
+    """The table that ``start_daily_actuals`` keeps."""
     return stream.table("daily_actuals", by_month())
 
 

@@ -10,7 +10,7 @@ from closecast.functions.windows import running
 from closecast.operators.aggregates import sum_by
 from closecast.operators.columns import as_doubles, read_numbers, stack
 from closecast.operators.filters import dated
-from closecast.operators.joins import join_null_safe, lookup
+from closecast.operators.joins import is_small, lookup, pair_up
 from closecast.plans.pharmacy import prescriptions
 from closecast.runtime import materialize
 from closecast.sinks.table import Table, by_period
@@ -18,6 +18,7 @@ from closecast.streaming.stream import Stream
 
 
 def distinct_lines(stream: Stream) -> Table:
+    """The table that ``start_deduplication`` keeps."""
     return stream.table("lines", by_period())
 
 
@@ -33,10 +34,11 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
     def store_new_lines(batch: DataFrame, _: int) -> None:
         lines = stream.settle(batch.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at")))
         if table.exists():
-            # A small batch can be broadcast to the stored lines, which spares them a shuffle.
             stored = table.read(table.slices_of(lines)).select(*identity)
-            seen = join_null_safe(stored, lines, identity, "left_semi")
-            lines = join_null_safe(lines, seen, identity, "left_anti")
+            if is_small(lines):
+                # Narrowed to the lines of the batch, the stored ones need hardly be shuffled.
+                stored = lookup(stored, lines, identity, "left_semi", nulls_match=True)
+            lines = pair_up(lines, stored, identity, "left_anti", nulls_match=True)
         table.append(lines)
 
     return stream.for_each_batch(arriving, "append", store_new_lines)
@@ -52,6 +54,7 @@ def line_summary(stream: Stream) -> DataFrame:
 
 
 def breach_alerts(stream: Stream) -> Table:
+    """The table that ``start_breach_alerts`` keeps."""
     return stream.table("alerts", by_period())
 
 
@@ -70,8 +73,8 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
         if ledger.notes().get("batch") != batch_id:
             ledger.append(spend, notes={"batch": batch_id})
         periods, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
-        watched = lookup(targets, touched, PLAN_KEYS, "left_semi")
-        revised = first_breaches(lookup(ledger.read(periods), watched, PLAN_KEYS, "inner"))
+        watched = pair_up(targets, touched, PLAN_KEYS, "left_semi")
+        revised = first_breaches(pair_up(ledger.read(periods), watched, PLAN_KEYS, "inner"))
         if alerts.exists():
             untouched = lookup(alerts.read(periods), touched, PLAN_KEYS, "left_anti")
             revised = stack([revised, untouched])

@@ -8,13 +8,14 @@ from closecast.functions.dates import days_of_month, month_label
 from closecast.functions.numbers import as_double, or_zero, ratio
 from closecast.operators.aggregates import keyed
 from closecast.operators.calendar import with_day_flags
-from closecast.operators.joins import lookup
+from closecast.operators.joins import with_group_values
 from closecast.plans.supply import is_drugstore, orders
 from closecast.sinks.table import Table
 from closecast.streaming.stream import Stream
 
 
 def run_rates(stream: Stream) -> Table:
+    """The table that ``start_run_rates`` keeps."""
     return stream.table("run_rates")
 
 
@@ -56,7 +57,7 @@ def _rates(totals: DataFrame, special_days: DataFrame) -> DataFrame:
         )
     )
     run_rate = or_zero(ratio("amount", "elapsed"))
-    return lookup(totals, months, ["month"]).select(
+    return with_group_values(totals, months, ["month"]).select(
         month_label("month").alias("event_month"),
         "origin",
         as_double("amount").alias("amount"),

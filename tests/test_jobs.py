@@ -6,9 +6,10 @@ from dataclasses import replace
 import pytest
 
 from closecast.domain import RUN_DATE
-from closecast.jobs import daily, freshness, inpatient, monthly, pharmacy, supply
+from closecast.jobs import daily, freshness, inpatient, monthly, outpatient, pharmacy, supply
 from closecast.jobs.freshness_sql import WAREHOUSE_FRESHNESS_SQL
 from closecast.jobs.line import Run
+from closecast.jobs.outpatient_sql import OUTPATIENT_PERIOD_BACKFILL_SQL
 from closecast.jobs.supply_sql import SUPPLY_JOB_SQL
 from closecast.plans import inpatient_sql, monthly_sql, pharmacy_sql
 from closecast.sinks.stage import NotStaged
@@ -90,8 +91,9 @@ def test_a_failed_line_stops_no_other_and_is_the_only_one_resumed(spark, empty_d
         (supply.supply_job, SUPPLY_JOB_SQL),
         (monthly.disability_job, monthly_sql.DISABILITY_MONTHLY_SQL),
         (monthly.prosthesis_job, monthly_sql.PROSTHESIS_MONTHLY_SQL),
+        (outpatient.outpatient_period_backfill, OUTPATIENT_PERIOD_BACKFILL_SQL),
     ],
-    ids=["supply", "disability", "prosthesis"],
+    ids=["supply", "disability", "prosthesis", "backfill"],
 )
 def test_a_job_run_again_returns_what_it_published_once(spark, messy_dir, finished, job, query):
     assert_matches_sql(job(spark, messy_dir, store_dir=finished.store.root), query, messy_dir)
