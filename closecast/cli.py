@@ -12,7 +12,7 @@ from closecast.jobs import daily, freshness, outpatient, pharmacy
 from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
 from closecast.sinks.folder import NotWritten
-from closecast.sinks.store import EXPORT, SERVING, Store
+from closecast.sinks.store import DESTINATIONS, EXPORT, SERVING, Store
 from closecast.sources.files import read_plan_sheet, read_report
 from closecast.sources.schemas import SCHEMAS
 from closecast.sources.sheets import SHEETS
@@ -81,6 +81,16 @@ def back_up(options: argparse.Namespace) -> None:
     Store(build_session(), options.store).back_up(options.to)
 
 
+def list_files(options: argparse.Namespace) -> None:
+    """Print the files that now hold a published report, for readers outside Spark."""
+    store = Store(build_session(), options.store)
+    if options.destination == EXPORT:
+        paths = store.export(options.report).files()
+    else:
+        paths = sorted(store.read(options.destination, options.report).inputFiles())
+    print(*paths, sep="\n")
+
+
 def list_superseded(options: argparse.Namespace) -> None:
     """Print the folders that later writes have replaced, for a retention job."""
     for path in Store(build_session(), options.store).superseded():
@@ -165,6 +175,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("first", help="yyyyMM")
     option("last", help="yyyyMM, included")
 
+    option = add("files", list_files, "--store")
+    option("destination", choices=DESTINATIONS)
+    option("report")
+
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
     add("superseded", list_superseded, "--store")
 

@@ -58,7 +58,7 @@ def _with_cluster(profiles: DataFrame, clusters: int) -> DataFrame:
             seed=start,
             initSteps=2 + start,
             maxIter=MAX_ITERATIONS,
-            tol=1e-6,
+            tol=1e-5,
         ).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points).drop("features")

@@ -149,7 +149,7 @@ def valuation(priced: DataFrame, as_of: date) -> DataFrame:
 def other_services(warehouse: Warehouse) -> DataFrame:
     """The remaining services, renamed but not mapped; further columns pass through."""
     return conform_columns(
-        warehouse.report("monthly_auths", "outpatient_other"),
+        warehouse.with_further_columns("monthly_auths").report("monthly_auths", "outpatient_other"),
         renames={"src_category": "category", "src_subcategory": "subcategory"},
         first=[*PLAN_KEYS, "service_id", "service_desc"],
     )

@@ -2,10 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,29 +32,57 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that system's object."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach.
+    """Name a new folder under ``spark.checkpoint.dir`` that lasts until this process ends.
 
     Only a session on a single machine may leave that setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="closecast-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+        shared = context.getCheckpointDir()
+    return f"{_own_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    """Make a subfolder for this process alone, and have it removed when the process ends."""
+    folder = f"{shared.rstrip('/')}/closecast-{uuid.uuid4().hex}"
+    files, location = hadoop_location(spark, folder)
+    files.mkdirs(location)
+    files.deleteOnExit(location)
+    return folder
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, for a result with several readers.
 
     The table outlives lost executors, and the planner sees its true size when it picks joins.
-    It is read back in ``spark``, by default the session of the rows.
     """
-    spark = spark or rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but read back in ``spark`` and removed at the end of the block."""
+    folder = scratch_folder(spark, "batch")
+    try:
+        yield _stored(spark, rows, folder)
+    finally:
+        files, location = hadoop_location(spark, folder)
+        files.delete(location, True)
+
+
+def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from closecast.operators.columns import quoted
+from closecast.operators.joins import lookup
 from closecast.sinks.folder import Folder, NotWritten
 from closecast.sinks.table import UNSLICED, counted
 from closecast.sources.files import CSV_OPTIONS
@@ -75,16 +76,15 @@ class Export:
         state = self._state()
         names = StructType.fromJson(state["schema"]).names
         cells = self._scan(state, StructType([StructField(name, StringType()) for name in names]))
+        marked = cells.selectExpr(
+            "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _serial"
+        )
         rows_before = dict(zip(state["files"], accumulate(state["files"].values(), initial=0)))
-        offsets = F.from_json(F.lit(json.dumps(rows_before)), "map<string,bigint>")
+        listed = F.from_json(F.lit(json.dumps(rows_before)), "map<string,bigint>")
+        offsets = self.spark.tvf.explode(listed).toDF("_file", "_rows_before")
         in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_serial"))
-        return (
-            cells.withColumns(
-                {"_file": F.col("_metadata.file_name"), "_serial": F.monotonically_increasing_id()}
-            )
-            .select((offsets[F.col("_file")] + in_file).alias("position"), *map(quoted, names))
-            .fillna("")
-        )
+        position = (F.col("_rows_before") + in_file).alias("position")
+        return lookup(marked, offsets, ["_file"]).select(position, *map(quoted, names)).fillna("")
 
     def _state(self) -> dict:
         state = self.folder.latest().state

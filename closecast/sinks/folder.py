@@ -5,8 +5,11 @@ import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from closecast.runtime import hadoop_location
+
 JOURNAL = "_journal"
 DATA = "data"
 
@@ -31,9 +34,8 @@ class Folder:
     """Data lies under ``data/``, one subfolder per write, and the entries under ``_journal/``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = path.rstrip("/")
+        self._files, self._root = hadoop_location(spark, self.path)
 
     def children(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden files and markers."""
@@ -90,8 +92,8 @@ class Folder:
                 written.append(write)
         return [f"{self.path}/{path}" for path in written if path not in used]
 
-    def _entry(self, number: int):
+    def _entry(self, number: int) -> JavaObject:
         return self._locate(f"{JOURNAL}/{number:012d}.json")
 
-    def _locate(self, relative: str):
-        return self._hadoop_path(f"{self.path}/{relative}")
+    def _locate(self, relative: str) -> JavaObject:
+        return self._root.suffix(f"/{relative}")

@@ -68,7 +68,7 @@ def read_plan_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     return cells.select(
         F.col("row_no").cast("long"),
         F.lit(name).alias("sheet"),
-        *map(quoted, cells.drop("row_no", "figure").columns),
+        *map(quoted, cells.drop("row_no", "sheet", "figure").columns),
         as_double(rules.figure()).alias("figure"),
         number("figure", None, rules.comma).isNotNull().alias("readable"),
     )

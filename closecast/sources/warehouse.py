@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closecast.functions.cells import strip
 from closecast.operators.calendar import special_day_flags
@@ -41,11 +42,18 @@ class Warehouse:
         """The warehouse with some tables taken from elsewhere, such as a stage."""
         return replace(self, stand_ins={**self.stand_ins, **tables})
 
+    def with_further_columns(self, name: str) -> Warehouse:
+        """The warehouse in which a table also has the undeclared columns of its files."""
+        found = {column.name: column for column in self.spark.read.parquet(self._path(name)).schema}
+        declared = {column.name: column for column in StructType.fromDDL(SCHEMAS[name])}
+        reader = self.spark.read.schema(StructType(list((found | declared).values())))
+        return self.replacing(**{name: reader.parquet(self._path(name))})
+
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
         rows = self.stand_ins.get(name)
         if rows is None:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
         if name in LOOKUP_TABLES and is_small(rows):
             # In one partition, a lookup is grouped and ranked without any shuffle.
             rows = rows.coalesce(1)
@@ -74,3 +82,6 @@ class Warehouse:
     def special_days(self) -> DataFrame:
         """One row per day of reduced activity, with a flag for each kind."""
         return special_day_flags(self.table("special_days"))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -31,8 +31,10 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
     arriving = stream.following("pharmacy_auths").table("pharmacy_auths")
     identity, table = arriving.drop("loaded_at").columns, distinct_lines(stream)
 
-    def store_new_lines(batch: DataFrame, _: int) -> None:
-        lines = stream.settle(batch.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at")))
+    def first_copies(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*identity).agg(F.min("loaded_at").alias("loaded_at"))
+
+    def store_new_lines(lines: DataFrame, _: int) -> None:
         if table.exists():
             stored = table.read(table.slices_of(lines)).select(*identity)
             if is_small(lines):
@@ -41,7 +43,7 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
             lines = pair_up(lines, stored, identity, "left_anti", nulls_match=True)
         table.append(lines)
 
-    return stream.for_each_batch(arriving, "append", store_new_lines)
+    return stream.for_each_batch(arriving, "append", store_new_lines, first_copies)
 
 
 def line_summary(stream: Stream) -> DataFrame:
@@ -68,8 +70,10 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
     targets = materialize(sum_by(planned, PLAN_KEYS, "target_amount").where("target_amount > 0"))
     ledger, alerts = stream.table("ledger", by_period()), breach_alerts(stream)
 
-    def revise_alerts(batch: DataFrame, batch_id: int) -> None:
-        spend = stream.settle(sum_by(batch, [*PLAN_KEYS, "event_date"], "amount"))
+    def daily_spend(batch: DataFrame) -> DataFrame:
+        return sum_by(batch, [*PLAN_KEYS, "event_date"], "amount")
+
+    def revise_alerts(spend: DataFrame, batch_id: int) -> None:
         if ledger.notes().get("batch") != batch_id:
             ledger.append(spend, notes={"batch": batch_id})
         periods, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
@@ -82,7 +86,7 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
 
     arriving = dated(prescriptions(stream.following("pharmacy_auths")))
     return stream.for_each_batch(
-        arriving.select(*PLAN_KEYS, "event_date", "amount"), "append", revise_alerts
+        arriving.select(*PLAN_KEYS, "event_date", "amount"), "append", revise_alerts, daily_spend
     )
 
 

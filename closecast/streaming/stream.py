@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closecast.runtime import materialize
+from closecast.runtime import materialized_briefly
 from closecast.sinks.serving import merge
 from closecast.sinks.table import Table
 from closecast.sources.schemas import SCHEMAS
@@ -47,22 +47,31 @@ class Stream:
     def table(self, name: str, slice_by: Column | None = None) -> Table:
         return Table(self.spark, f"{self.output}/{name}", slice_by)
 
-    def settle(self, batch: DataFrame) -> DataFrame:
-        """Compute a batch once. Later steps read it in a session with adaptive execution."""
-        return materialize(batch, self.spark)
-
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
 
     def for_each_batch(
-        self, rows: DataFrame, mode: str, handle: Callable[[DataFrame, int], None]
+        self,
+        rows: DataFrame,
+        mode: str,
+        handle: Callable[[DataFrame, int], None],
+        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
-        """After a failure ``handle`` gets its last batch again, and must not apply it twice."""
-        return self.start(rows.writeStream.outputMode(mode).foreachBatch(handle))
+        """Reduce each batch, compute it once and pass it to ``handle`` with its number.
+
+        After a failure ``handle`` gets the last batch again, and must not apply it twice. The
+        batch comes in the caller's session, as a stream's own may lack adaptive execution.
+        """
+
+        def process(batch: DataFrame, number: int) -> None:
+            with materialized_briefly(self.spark, reduce(batch)) as stored:
+                handle(stored, number)
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(process))
 
     def upsert_totals(self, totals: DataFrame, table: Table, keys: Sequence[str]) -> StreamingQuery:
         """Keep ``table`` equal to a running aggregate by writing the totals that changed."""
         return self.for_each_batch(
-            totals, "update", lambda changed, _: merge(table, self.settle(changed), "upsert", keys)
+            totals, "update", lambda changed, _: merge(table, changed, "upsert", keys)
         )

@@ -37,7 +37,7 @@ def start_run_rates(stream: Stream) -> StreamingQuery:
     )
 
     def publish(batch: DataFrame, _: int) -> None:
-        run_rates(stream).replace(_rates(stream.settle(batch), special_days))
+        run_rates(stream).replace(_rates(batch, special_days))
 
     return stream.for_each_batch(totals, "complete", publish)
 

@@ -20,7 +20,7 @@ def data_dir(tmp_path):
     )
 
 
-def test_a_line_is_staged_published_and_backed_up_in_separate_steps(spark, data_dir, tmp_path):
+def test_a_line_is_staged_published_and_backed_up_in_steps(spark, data_dir, tmp_path, capsys):
     store, backup = str(tmp_path / "store"), str(tmp_path / "backup")
     run = f"run --line prosthesis --data {data_dir} --store {store} --run-date 2026-06-17".split()
     assert main([*run, "--step", "publish"]) == 1
@@ -30,6 +30,8 @@ def test_a_line_is_staged_published_and_backed_up_in_separate_steps(spark, data_
     saved = Store(spark, backup).snapshots("prosthesis_monthly").read()
     assert values(saved, "load_date", "avg_qty_6") == [(date(2026, 6, 17), 3)]
     assert Store(spark, store).names("export") == []
+    main(["files", "serving", "prosthesis_monthly", "--store", store])
+    assert values(spark.read.parquet(*capsys.readouterr().out.split()), "avg_qty_6") == [(3,)]
 
 
 def test_a_stage_is_synced_in_full_before_it_is_restated_or_backfilled(spark, data_dir, tmp_path):

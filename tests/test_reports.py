@@ -3,11 +3,13 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from closecast import catalog
+from closecast.sinks.table import Table
 from closecast.sources.warehouse_sql import run_on
-from tests.support import assert_matches_sql, plan_of, sql_of
+from tests.support import assert_matches_sql, plan_of, sql_of, values, write_warehouse
 
 REPORTS = catalog.reports()
 
@@ -47,3 +49,44 @@ def test_on_empty_tables(spark, empty_dir, name):
 def test_on_other_run_dates(spark, sample_dir, name, as_of):
     report = REPORTS[name](spark, sample_dir, as_of)
     assert_matches_sql(report, run_on(sql_of(name), as_of), sample_dir)
+
+
+def test_a_column_added_to_the_other_services_comes_through(spark, tmp_path):
+    rows = [{"report": "outpatient_other", "qty": " 1d"}, {"report": "disability"}]
+    path = f"{write_warehouse(tmp_path, monthly_auths=rows)}/monthly_auths.parquet"
+    pq.write_table(pq.read_table(path).append_column("Co-pay pct.", [[12.5, 0.0]]), path)
+    report = REPORTS["outpatient_other"](spark, str(tmp_path))
+    assert report.columns[-1] == "Co-pay pct."
+    assert [(row.qty, row[-1]) for row in report.collect()] == [(" 1d", 12.5)]
+
+
+def test_rows_with_unreadable_cells_are_quarantined_unchanged(spark, tmp_path):
+    # The corrupted cells are made up for the test.
+    orders = [{"event_date": "soon", "qty": "nan", "amount": " 5 "}, {"qty": " 1 "}]
+    data_dir = write_warehouse(tmp_path / "data", supply_auths=orders)
+    REPORTS["unreadable_cell_audit"](spark, data_dir, quarantine_dir=f"{tmp_path}/aside")
+    aside = Table(spark, f"{tmp_path}/aside/supply_auths").read()
+    assert values(aside, "column_name", "event_date", "qty", "amount") == [
+        (column, "soon", "nan", " 5 ") for column in ("event_date", "qty")
+    ]
+
+
+def test_a_rezoned_subzone_is_told_from_a_stray_row(spark, tmp_path):
+    seen = [
+        ("moved", "North", "202607"),
+        ("moved", "South", "202608"),
+        ("moved", "South", "202610"),
+        ("stayed", "North", "202610"),
+        ("stayed", "North", "202610"),
+        ("stayed", "South", "202610"),
+    ]
+    data_dir = write_warehouse(
+        tmp_path,
+        outpatient_auths=[dict(zip(["subzone", "zone", "period"], row), qty=2) for row in seen],
+        subzone_plans=[
+            {"sheet": "outpatient", "zone": "North", "subzone": subzone, "period": "202610"}
+            for subzone in ("moved", "moved", "stayed")
+        ],
+    )
+    found = REPORTS["rezoned_subzones"](spark, data_dir)
+    assert values(found) == [("moved", "North", "South", "202608", 4)]

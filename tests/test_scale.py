@@ -1,13 +1,15 @@
 """What keeps the jobs fast and safe on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from closecast.operators import joins
 from closecast.plans import outpatient, projections, variance
-from closecast.runtime import concurrently, materialize, scratch_folder
+from closecast.runtime import concurrently, materialize, materialized_briefly, scratch_folder
 from tests.support import plan_of, settings
 
 
@@ -67,6 +69,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert {shared in file for file in materialize(spark.range(3)).inputFiles()} == {True}
 
 
+def test_a_brief_table_takes_only_its_own_files_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with materialized_briefly(spark, lasting) as brief:
+        files = [Path(urlparse(file).path) for file in brief.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,24 +10,6 @@ from closecast.sources.warehouse_sql import OUTPATIENT_FACTS, PHARMACY_FACTS, SU
 from tests.support import run_sql, write_warehouse
 
 
-def test_member_estimates_are_within_five_percent(spark, messy_dir):
-    visits = defaultdict(list)
-    for facts in (OUTPATIENT_FACTS, PHARMACY_FACTS):
-        query = f"SELECT zone, year(event_date) * 12 + month(event_date), member_id FROM ({facts})"
-        for zone, month, member in run_sql(query, messy_dir):
-            if None not in (zone, month, member):
-                visits[zone, month].append(member)
-
-    rows = sketches.approx_active_members(spark, messy_dir).collect()
-    assert len(rows) == len(visits)
-    for row in rows:
-        month = int(row.event_month[:4]) * 12 + int(row.event_month[4:])
-        half_year = {member for age in range(6) for member in visits[row.zone, month - age]}
-        assert row.row_count == len(visits[row.zone, month])
-        assert row.members == pytest.approx(len(set(visits[row.zone, month])), rel=0.05, abs=2)
-        assert row.members_6m == pytest.approx(len(half_year), rel=0.05, abs=2)
-
-
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Groups with many more distinct values than a sketch holds."""
@@ -35,13 +17,38 @@ def crowded_dir(tmp_path_factory):
     heavy = ["hot"] * 10_000 + ["on the line"] * 300 + ["below"] * 230
     creditors = heavy + [f"rare {number}" for number in range(30_000 - len(heavy))]
     amounts = (str(number * 7919 % 50_021) for number in range(50_000))
+    days = ["2025-11-30", " 2026-01-01", "2026-04-30", "2026-05-01", "2026-02-30", None]
+    visits = (
+        {"zone": "North", "event_date": days[number % 6], "member_id": number % 25_013 or None}
+        for number in range(60_000)
+    )
     return write_warehouse(
         tmp_path_factory.mktemp("crowded"),
+        outpatient_auths=visits,
         pharmacy_auths=[keys | {"qty": "2", "amount": amount} for amount in amounts],
         supply_auths=[{"period": "202601", "creditor_id": name} for name in creditors],
     )
 
 
+@pytest.mark.parametrize("tables", ["messy_dir", "crowded_dir"])
+def test_member_estimates_are_within_five_percent(spark, request, tables):
+    data_dir, visits = request.getfixturevalue(tables), defaultdict(list)
+    for facts in (OUTPATIENT_FACTS, PHARMACY_FACTS):
+        query = f"SELECT zone, year(event_date) * 12 + month(event_date), member_id FROM ({facts})"
+        for zone, month, member in run_sql(query, data_dir):
+            if None not in (zone, month, member):
+                visits[zone, month].append(member)
+
+    rows = sketches.approx_active_members(spark, data_dir).collect()
+    assert len(rows) == len(visits)
+    for row in rows:
+        month = int(row.event_month[:4]) * 12 + int(row.event_month[4:])
+        half_year = {member for age in range(6) for member in visits[row.zone, month - age]}
+        assert row.row_count == len(visits[row.zone, month])
+        assert row.members == pytest.approx(len(set(visits[row.zone, month])), rel=0.05, abs=2)
+        assert row.members_6m == pytest.approx(len(half_year), rel=0.05, abs=2)
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "crowded_dir"])
 def test_cost_quantiles_are_within_half_a_percent_of_their_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
