@@ -20,7 +20,7 @@ from closecast.operators.filters import (
     may_be_dated,
 )
 from closecast.operators.forecast import month_end, splice_after_last_actual, weekday_forecast
-from closecast.operators.joins import pair_up, with_group_values
+from closecast.operators.joins import pair_up, with_actuals, with_group_values
 from closecast.operators.mapping import with_budget_series
 from closecast.operators.valuation import Rates, worth
 from closecast.runtime import materialize
@@ -81,15 +81,16 @@ def month_ends(daily_report: DataFrame) -> DataFrame:
     return month_end(daily_report, ["subcategory"], RUNNING_ORDER)
 
 
-def area_shares(monthly: DataFrame, as_of: date) -> DataFrame:
+def area_shares(facts: DataFrame, as_of: date) -> DataFrame:
     """Each series and area's ``history`` in past periods and its ``share`` of the subcategory."""
     history = total("qty", where=in_past_period(as_of)).alias("history")
-    return with_share(monthly.groupBy(*SERIES_AREA).agg(history), ["subcategory"], "history")
+    areas = keyed(facts, PLAN_KEYS).groupBy(*SERIES_AREA).agg(history)
+    return with_share(areas, ["subcategory"], "history")
 
 
-def area_estimates(monthly: DataFrame, daily_report: DataFrame, as_of: date) -> DataFrame:
+def area_estimates(facts: DataFrame, daily_report: DataFrame, as_of: date) -> DataFrame:
     """Each series and area's ``estimate``: its share of the subcategory's month end."""
-    rows = with_group_values(area_shares(monthly, as_of), month_ends(daily_report), ["subcategory"])
+    rows = with_group_values(area_shares(facts, as_of), month_ends(daily_report), ["subcategory"])
     estimate = share_of("month_end", F.col("share")).alias("estimate")
     return rows.select(*SERIES_AREA, "share", "month_end", estimate)
 
@@ -98,10 +99,9 @@ def allocation(
     warehouse: Warehouse, facts: DataFrame, daily_report: DataFrame, as_of: date
 ) -> DataFrame:
     """Target, actual and projected volume per planned key, counted once for each listing."""
-    monthly = sum_by(facts, PLAN_KEYS, "qty")
-    rows = pair_up(planned_keys(warehouse), monthly, PLAN_KEYS)
-    actual, listings = or_zero("qty"), F.col("listings")
-    return pair_up(rows, area_estimates(monthly, daily_report, as_of), SERIES_AREA).select(
+    rows = with_actuals(planned_keys(warehouse), facts, PLAN_KEYS, "qty", unique=True)
+    actual, listings = F.col("qty"), F.col("listings")
+    return pair_up(rows, area_estimates(facts, daily_report, as_of), SERIES_AREA).select(
         *PLAN_KEYS,
         as_double("target").alias("target"),
         (actual * listings).alias("actual"),

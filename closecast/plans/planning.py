@@ -1,5 +1,6 @@
 """Inputs for the next budget: planned volume, member stock, usage rates and the calendar."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +30,29 @@ def _readable_stock(warehouse: Warehouse) -> DataFrame:
     return keyed(warehouse.sheet("stock"), [*STOCK_KEYS, "figure"])
 
 
-def _with_budget(warehouse: Warehouse, usage_rates: DataFrame) -> DataFrame:
-    """Add mean ``stock`` and ``budget_qty`` to the unpivoted cells of the usage-rate sheet."""
-    stock = _readable_stock(warehouse).groupBy(*STOCK_KEYS).agg(mean("figure").alias("stock"))
-    rate = as_double(SHEETS["usage_rate"].figure())
-    return lookup(usage_rates, stock, STOCK_KEYS).withColumn("budget_qty", rate * F.col("stock"))
+def _budget(warehouse: Warehouse, usage_rates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each cell of a wide usage-rate sheet with its mean ``stock`` and ``budget_qty``.
+
+    An area's stocks are joined to the wide rows as one map, so the cells are never shuffled.
+    """
+    stocks = (
+        _readable_stock(warehouse)
+        .where(F.col("period").isin(PLAN_PERIODS))
+        .groupBy(*STOCK_KEYS)
+        .agg(mean("figure").alias("stock"))
+        .groupBy(*AREA)
+        .agg(F.expr("map_from_entries(collect_list(struct(period, stock))) AS stocks"))
+    )
+    cells = unpivot_periods(lookup(usage_rates, stocks, AREA), [*keys, "stocks"])
+    rate, stock = as_double(SHEETS["usage_rate"].figure()), F.expr("stocks[period]")
+    return cells.select(*keys, "period", stock.alias("stock"), (rate * stock).alias("budget_qty"))
 
 
 def budget_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned services per member times mean member stock; null where either is missing."""
     warehouse = Warehouse(spark, data_dir)
-    cells = unpivot_periods(warehouse.raw_sheet("usage_rate"), ["row_no", *SERIES_AREA])
-    return _with_budget(warehouse, cells).select("row_no", *PLAN_KEYS, "budget_qty")
+    cells = _budget(warehouse, warehouse.raw_sheet("usage_rate"), ["row_no", *SERIES_AREA])
+    return cells.drop("stock")
 
 
 def pivot_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +75,9 @@ def observed_usage_rate(spark: SparkSession, data_dir: str, as_of: date = RUN_DA
     """Services per member and month as observed and as planned, over the closed months."""
     warehouse = Warehouse(spark, data_dir)
     grid = keyed(warehouse.raw_sheet("usage_rate"), SERIES_AREA)
-    cells = unpivot_periods(last_wide_rows(grid, SERIES_AREA), SERIES_AREA)
+    cells = _budget(warehouse, last_wide_rows(grid, SERIES_AREA), SERIES_AREA)
     closed = F.col("period") <= last_closed_period(as_of)
-    budget = _with_budget(warehouse, cells.where(closed)).where("budget_qty IS NOT NULL")
+    budget = cells.where(closed).where("budget_qty IS NOT NULL")
     return (
         with_actuals(budget, mapped(warehouse).where(closed), PLAN_KEYS, "qty", unique=True)
         .groupBy(*SERIES_AREA)

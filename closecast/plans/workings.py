@@ -54,16 +54,14 @@ def apply_day_factors(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE
 
 def historical_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Each area's share of its outpatient subcategory's volume in the periods before this one."""
-    volumes = sum_by(outpatient.mapped(Warehouse(spark, data_dir)), PLAN_KEYS, "qty")
-    return outpatient.area_shares(volumes, as_of)
+    return outpatient.area_shares(outpatient.mapped(Warehouse(spark, data_dir)), as_of)
 
 
 def allocate_by_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every area's part of the outpatient month end, also where no target lets it be shown."""
     warehouse = Warehouse(spark, data_dir)
     facts = outpatient.condensed(warehouse, as_of)
-    days = outpatient.daily(warehouse, facts, as_of)
-    return outpatient.area_estimates(sum_by(facts, PLAN_KEYS, "qty"), days, as_of)
+    return outpatient.area_estimates(facts, outpatient.daily(warehouse, facts, as_of), as_of)
 
 
 def target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
