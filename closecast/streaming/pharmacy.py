@@ -77,8 +77,9 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
         if ledger.notes().get("batch") != batch_id:
             ledger.append(spend, notes={"batch": batch_id})
         periods, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
-        watched = pair_up(targets, touched, PLAN_KEYS, "left_semi")
-        revised = first_breaches(pair_up(ledger.read(periods), watched, PLAN_KEYS, "inner"))
+        history = lookup(ledger.read(periods), touched, PLAN_KEYS, "left_semi")
+        watched = lookup(targets, touched, PLAN_KEYS, "left_semi")
+        revised = first_breaches(pair_up(history, watched, PLAN_KEYS, "inner"))
         if alerts.exists():
             untouched = lookup(alerts.read(periods), touched, PLAN_KEYS, "left_anti")
             revised = stack([revised, untouched])

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closecast.runtime import materialized_briefly
+from closecast.runtime import materialized_briefly, settings
 from closecast.sinks.serving import merge
 from closecast.sinks.table import Table
 from closecast.sources.schemas import SCHEMAS
 from closecast.sources.warehouse import Warehouse
 
+# A cluster that scales on demand may have hardly any cores when a stream starts.
+MIN_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Stream:
@@ -48,8 +51,15 @@ class Stream:
         return Table(self.spark, f"{self.output}/{name}", slice_by)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query with about one state partition per core.
+
+        Every batch writes a file for each of them, so the thousands that suit a batch job would
+        cost more than the work. A query keeps the number that it first started with.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
+        cores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        with settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
 
     def for_each_batch(
         self,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from closecast.operators.allocation import allocate_exactly, share_of, with_share
 from closecast.operators.filters import gate_by_period
 from closecast.operators.ranking import first_rows, with_position
-from tests.support import frame, settings, values
+from closecast.runtime import settings
+from tests.support import frame, values
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

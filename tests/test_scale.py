@@ -9,8 +9,14 @@ import pytest
 
 from closecast.operators import joins
 from closecast.plans import outpatient, projections, variance
-from closecast.runtime import concurrently, materialize, materialized_briefly, scratch_folder
-from tests.support import plan_of, settings
+from closecast.runtime import (
+    concurrently,
+    materialize,
+    materialized_briefly,
+    scratch_folder,
+    settings,
+)
+from tests.support import plan_of
 
 
 def scans_of(table, plans):
