@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from closecast.functions.periods import restatement_cutoff
 from closecast.jobs.line import Run
 from closecast.operators.filters import dated
 from closecast.runtime import concurrently
-from closecast.sinks.stage import restatement_cutoff
 
 
 def sync_stage(run: Run, name: str, report: DataFrame) -> None:

@@ -14,7 +14,7 @@ from closecast.functions.dates import days_of_month
 from closecast.functions.numbers import or_zero, rounded
 from closecast.functions.windows import running, whole
 from closecast.operators.calendar import DAY_FACTORS, with_day_flags
-from closecast.operators.filters import lookback_start
+from closecast.operators.filters import LOOKBACK_DAYS, lookback_start
 
 
 def weekday_baselines(qty: str) -> Column:
@@ -29,13 +29,17 @@ def weekday_baselines(qty: str) -> Column:
 
 
 def recent_history(
-    daily: DataFrame, special_days: DataFrame, keys: Sequence[str], as_of: date
+    daily: DataFrame,
+    special_days: DataFrame,
+    keys: Sequence[str],
+    as_of: date,
+    lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """One row per key with data since the lookback began: its ``qty_by_day`` and ``baselines``.
 
     The baselines leave out special days and the unfinished run date.
     """
-    day, since = F.col("event_date"), lookback_start(as_of)
+    day, since = F.col("event_date"), lookback_start(as_of, lookback_days)
     typical = F.when(~F.col("special") & (day >= since) & (day < as_of), F.col("qty"))
     return (
         with_day_flags(daily, special_days)
@@ -79,12 +83,18 @@ def scale_for_special_days(
 
 
 def weekday_forecast(
-    daily: DataFrame, special_days: DataFrame, keys: Sequence[str], as_of: date
+    daily: DataFrame,
+    special_days: DataFrame,
+    keys: Sequence[str],
+    as_of: date,
+    lookback_days: int = LOOKBACK_DAYS,
+    factors: Mapping[str, float] = DAY_FACTORS,
 ) -> DataFrame:
     """``actual`` and ``forecast`` for every day of the month; no rows if the lookback is empty."""
-    days = lay_out_month(recent_history(daily, special_days, keys, as_of), latest_day(daily))
-    forecast = scale_for_special_days(F.expr("baselines[weekday]")).alias("forecast")
-    return with_day_flags(days, special_days).select("event_date", *keys, "actual", forecast)
+    history = recent_history(daily, special_days, keys, as_of, lookback_days)
+    days = with_day_flags(lay_out_month(history, latest_day(daily)), special_days)
+    forecast = scale_for_special_days(F.expr("baselines[weekday]"), factors=factors)
+    return days.select("event_date", *keys, "actual", forecast.alias("forecast"))
 
 
 def splice_at_run_date(days: DataFrame, keys: Sequence[str], as_of: date) -> DataFrame:

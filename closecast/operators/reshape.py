@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from closecast.functions.dates import days_between
 from closecast.functions.numbers import mean, or_zero
 from closecast.functions.periods import periods_starting_between
+from closecast.functions.rules import first_match
 from closecast.operators.aggregates import last_by
 from closecast.operators.columns import conform_columns, stack
-from closecast.operators.mapping import first_match
 
 
 def period_columns(wide: DataFrame) -> dict[str, str]:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from closecast.domain import AREA, HISTORY_START, RUN_DATE
 from closecast.functions.dates import month_label, month_number
 from closecast.functions.numbers import mean, ratio, rounded, total
-from closecast.functions.periods import add_months, period_of, period_range
+from closecast.functions.periods import add_months, period_of, period_range, restatement_cutoff
+from closecast.functions.rules import first_match
 from closecast.functions.windows import running, whole
 from closecast.operators.aggregates import keyed, sum_by
 from closecast.operators.filters import LOOKBACK_DAYS, dated, lookback_start
 from closecast.operators.joins import lookup
-from closecast.operators.mapping import first_match
-from closecast.sinks.stage import restatement_cutoff
 from closecast.sources.warehouse import Warehouse, loaded_before
 
 # Below this weekday baseline, a halving or doubling is ordinary noise.

@@ -61,14 +61,14 @@ def pivot_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_periods(
-    spark: SparkSession, data_dir: str, start: date = RUN_DATE, end: date | None = None
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, end: date | None = None
 ) -> DataFrame:
-    """An empty plan: every observed series and area for each month that starts in the range.
+    """An empty plan: every observed series and area for each month from the run date on.
 
-    The range runs to the end of the next calendar year unless ``end`` is given.
+    A month counts if it starts by ``end``, by default the end of the next calendar year.
     """
     observed = distinct_keys(mapped(Warehouse(spark, data_dir)), SERIES_AREA)
-    return repeat_for_months(observed, start, end or date(start.year + 1, 12, 31))
+    return repeat_for_months(observed, as_of, end or date(as_of.year + 1, 12, 31))
 
 
 def observed_usage_rate(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES_AREA
 from closecast.functions.cells import iso_date, number, strip
 from closecast.functions.numbers import total
+from closecast.functions.rules import first_match
 from closecast.operators.aggregates import distinct_keys, keyed, last_by
 from closecast.operators.checks import digest, orphans, unmatched_keys
 from closecast.operators.columns import as_doubles, fill_zero, stack
 from closecast.operators.filters import in_current_period, up_to_current_period
 from closecast.operators.joins import lookup, pair_up
-from closecast.operators.mapping import first_match
 from closecast.plans.monthly import disability_orders
 from closecast.plans.outpatient import mapped, planned_keys
 from closecast.plans.pharmacy import prescriptions
@@ -53,14 +53,11 @@ def _pharmacy_orphans(warehouse: Warehouse) -> DataFrame:
 
 def _unpriced_keys(warehouse: Warehouse) -> DataFrame:
     # A row of the price grid prices every plan period, so the grid need not be unpivoted.
-    targets = (
-        warehouse.raw_sheet("outpatient")
-        .groupBy(*PLAN_KEYS)
-        .agg(F.min("row_no").alias("first_row_no"))
-        .withColumn("in_plan", F.col("period").isin(PLAN_PERIODS))
-    )
+    in_plan = F.col("period").isin(PLAN_PERIODS)
+    targets = warehouse.raw_sheet("outpatient").withColumn("in_plan", in_plan)
     prices = warehouse.raw_sheet("unit_price").withColumn("in_plan", F.lit(True))
-    return unmatched_keys(targets, prices, [*SERIES_AREA, "in_plan"]).drop("in_plan")
+    unpriced = unmatched_keys(targets, prices, [*SERIES_AREA, "in_plan"])
+    return unpriced.groupBy(*PLAN_KEYS).agg(F.min("row_no").alias("first_row_no"))
 
 
 def _area_findings(areas: DataFrame) -> DataFrame:
@@ -98,25 +95,29 @@ def orphan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def rezoned_subzones(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Subzones whose outpatient rows have moved to a zone other than the one they are planned in.
 
-    After a rezoning the targets under ``planned_zone`` show no actuals, and the
-    ``qty`` under ``current_zone``, there since ``first_period``, is in no report. The current
-    zone is the one with most rows in the subzone's latest period.
+    After a rezoning the targets under ``planned_zone`` show no actuals, and the ``qty`` under
+    ``current_zone``, there since ``first_period``, is in no report. The current zone is the one
+    with most rows in the subzone's latest period.
     """
     warehouse = Warehouse(spark, data_dir)
-    latest = F.max(F.struct("period", "count"))
-    zones = (
+    areas = (
         keyed(warehouse.table("outpatient_auths").where(up_to_current_period(as_of)), AREA)
         .groupBy(*AREA, "period")
-        .agg(F.count("*").alias("count"), total("qty").alias("qty"))
+        .agg(F.count("*").alias("row_count"), total("qty").alias("qty"))
         .groupBy(*AREA)
-        .agg(latest.alias("latest"), F.min("period").alias("first_period"), F.expr("sum(qty) qty"))
+        .agg(
+            F.max(F.struct("period", "row_count", "zone")).alias("latest_use"),
+            F.min("period").alias("first_period"),
+            F.sum("qty").alias("qty"),
+        )
     )
-    order = F.struct("latest", "zone")
-    current = last_by(zones, ["subzone"], ["zone", "first_period", "qty"], order)
+    current = last_by(areas, ["subzone"], ["zone", "first_period", "qty"], order="latest_use")
     planned = distinct_keys(warehouse.raw_sheet("outpatient").where(in_current_period(as_of)), AREA)
     unplanned = pair_up(current, planned, AREA, "left_anti")
     moved = pair_up(unplanned, planned.toDF("planned_zone", "subzone"), ["subzone"], "inner")
-    return moved.selectExpr("subzone", "planned_zone", "zone current_zone", "first_period", "qty")
+    return moved.select(
+        "subzone", "planned_zone", F.col("zone").alias("current_zone"), "first_period", "qty"
+    )
 
 
 def keys_without_value(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closecast.domain import RUN_DATE
 from closecast.functions.cells import strip
 from closecast.functions.numbers import as_double, total
+from closecast.functions.rules import first_match
 from closecast.functions.windows import running
 from closecast.operators.aggregates import first_by, keyed, sum_by
 from closecast.operators.columns import (
@@ -20,7 +21,6 @@ from closecast.operators.columns import (
 )
 from closecast.operators.filters import in_current_period
 from closecast.operators.joins import lookup, with_actuals
-from closecast.operators.mapping import first_match
 from closecast.operators.run_rate import project_at_run_rate
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from closecast.domain import AREA, PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.numbers import total
 from closecast.functions.periods import last_closed_period
+from closecast.functions.rules import first_match
 from closecast.operators import forecast, reshape, run_rate
 from closecast.operators.aggregates import keyed, period_total, sum_by
 from closecast.operators.calendar import DAY_KINDS, with_day_flags
 from closecast.operators.columns import as_doubles, stack
 from closecast.operators.filters import dated, in_current_period, in_past_period
 from closecast.operators.joins import with_actuals
-from closecast.operators.mapping import first_match, with_service_category
+from closecast.operators.mapping import with_service_category
 from closecast.operators.trailing import TRAILING_SPANS, latest_periods
 from closecast.plans import monthly, outpatient, supply
 from closecast.sources.sheets import SHEETS

@@ -22,11 +22,11 @@ HISTORIES = {
 }
 
 
-def forecast_of(spark, histories, as_of=AS_OF, special=()):
+def forecast_of(spark, histories, as_of=AS_OF, special=(), **options):
     rows = [(name, *entry) for name, history in histories.items() for entry in history.items()]
     daily = frame(spark, "series string, event_date date, qty bigint", rows)
     special_days = frame(spark, f"event_date date, {FLAGS}", special)
-    return forecast.weekday_forecast(daily, special_days, ["series"], as_of)
+    return forecast.weekday_forecast(daily, special_days, ["series"], as_of, **options)
 
 
 def by_series_and_day(rows):
@@ -82,6 +82,13 @@ def test_special_days_are_left_out_of_the_baseline_and_scaled_in_the_forecast(sp
     assert [days["a", day].forecast for day in (15, 22, 29)] == [1, 1, 10]
 
 
+def test_the_lookback_and_the_day_factors_can_be_replaced(spark):
+    history, holiday = FLAT | {date(2026, 6, 15): 50}, (date(2026, 6, 22), True, False, False)
+    options = {"lookback_days": 7, "factors": {"holiday": 0.3}}
+    days = by_series_and_day(forecast_of(spark, {"a": history}, AS_OF, [holiday], **options))
+    assert [days["a", day].forecast for day in (22, 29)] == [15, 50]
+
+
 def test_each_day_factor_rounds_before_the_next(spark):
     kinds = [(False, False, True), (False, True, False), (False, True, True), (True, False, False)]
     scaled = frame(spark, FLAGS, kinds).select("*", forecast.scale_for_special_days(F.lit(25)))

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from closecast.functions.periods import restatement_cutoff
 from closecast.runtime import settings
 from closecast.sinks.export import money_text
 from closecast.sinks.folder import ConcurrentWrite, Folder, NotWritten
 from closecast.sinks.serving import merge
 from closecast.sinks.snapshots import MissingColumns
-from closecast.sinks.stage import NotStaged, Restatement, restatement_cutoff
+from closecast.sinks.stage import NotStaged, Restatement
 from closecast.sinks.store import EXPORT, Report, Store
 from closecast.sinks.table import Table, by_period
 from tests.support import frame, values
