@@ -3,14 +3,16 @@
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,6 +60,19 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_sort_key)
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Gathers the intermediate results that are written as Parquet within the block."""
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield written
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; once the rows have been collected, the one that was finally run."""
     plan = rows._jdf.queryExecution().executedPlan().toString()

@@ -1,7 +1,9 @@
 """Every report that SQL can state, against that SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,9 +11,19 @@ import pytest
 from closecast import catalog
 from closecast.sinks.table import Table
 from closecast.sources.warehouse_sql import run_on
-from tests.support import assert_matches_sql, plan_of, sql_of, values, write_warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    recorded_writes,
+    run_sql,
+    sql_of,
+    values,
+    write_warehouse,
+)
 
 REPORTS = catalog.reports()
+WITH_SQL = [name for name in REPORTS if sql_of(name)]
 
 # Cross joins, row-at-a-time Python, and windows that start with an order or a frame, not a key.
 UNSCALABLE = re.compile(
@@ -19,14 +31,44 @@ UNSCALABLE = re.compile(
 )
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if sql_of(name)])
-def test_on_messy_tables_with_plans_that_scale(spark, messy_dir, written, name):
-    report = REPORTS[name](spark, messy_dir)
-    assert_matches_sql(report, sql_of(name), messy_dir)
-    for step in [*written, report]:
+@pytest.fixture(scope="module")
+def computed(spark, messy_dir):
+    """All reports and their intermediate steps. Alone, a small job leaves most cores idle."""
+
+    def compute(name):
+        report = REPORTS[name](spark, messy_dir)
+        return report, report.collect()
+
+    with recorded_writes() as steps, ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(compute, name) for name in WITH_SQL}
+    return SimpleNamespace(results=results, steps=steps)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_messy_tables_with_a_plan_that_scales(computed, messy_dir, name):
+    report, rows = computed.results[name].result()
+    assert_same_rows(rows, run_sql(sql_of(name), messy_dir, report.columns))
+    assert not UNSCALABLE.search(plan_of(report))
+
+
+def test_the_plans_of_intermediate_steps_scale_too(computed):
+    assert computed.steps
+    for step in computed.steps:
         assert not UNSCALABLE.search(plan_of(step))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        "SELECT * FROM range(3) a, range(3) b",
+        "SELECT sum(id) OVER () FROM range(3)",
+        "SELECT rank() OVER (ORDER BY id) FROM range(3)",
+    ],
+)
+def test_plans_that_do_not_scale_are_recognised(spark, query):
+    assert UNSCALABLE.search(plan_of(spark.sql(query)))
+
+
 @pytest.mark.parametrize("name", ["outpatient_variance", "pharmacy_spend_outlook", "supply_daily"])
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(REPORTS[name](spark, empty_dir), sql_of(name), empty_dir)

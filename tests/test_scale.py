@@ -16,7 +16,7 @@ from closecast.runtime import (
     scratch_folder,
     settings,
 )
-from tests.support import plan_of
+from tests.support import plan_of, recorded_writes
 
 
 def scans_of(table, plans):
@@ -29,6 +29,12 @@ def plans_in_full(spark):
         yield
 
 
+@pytest.fixture
+def written():
+    with recorded_writes() as steps:
+        yield steps
+
+
 def test_the_daily_report_reads_four_columns_of_recent_days_once(spark, sample_dir):
     report = outpatient.outpatient_daily(spark, sample_dir)
     report.collect()
