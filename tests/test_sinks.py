@@ -95,6 +95,13 @@ def test_restating_keeps_older_rows_and_leaves_older_months_untouched(spark, sto
     assert not [file for file in in_use for folder in superseded if f"{folder}/" in file]
 
 
+def test_a_restatement_adds_its_whole_batch_even_before_the_cutoff(spark, store):
+    stage = store.dated_stage("auths")
+    stage.sync(auths(spark, "2025-12-16", "2025-12-17", None))
+    stage.restate(auths(spark, "2025-12-16", "2026-01-05"), date(2025, 12, 17))
+    assert staged_days(stage) == ["2025-12-16", "2025-12-16", "2026-01-05"]
+
+
 def test_a_stopped_backfill_resumes_without_loading_a_month_twice(spark, store):
     def stop(_):
         raise TimeoutError
