@@ -1,3 +1,10 @@
 """Actual volume and spend against target, and how the month will close, on Apache Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors do not need the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

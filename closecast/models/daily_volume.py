@@ -8,7 +8,6 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +20,6 @@ from closecast.operators.reshape import densify_days
 from closecast.plans.outpatient import mapped
 from closecast.sources.warehouse import Warehouse
 
-# The fit travels with its tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(day_effects)
-
 
 def learn_day_factors(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, since: date = HISTORY_START

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from pathlib import Path
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -16,6 +16,8 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_OWN_FOLDER_NAME = f"closecast-{uuid.uuid4().hex}"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -59,29 +61,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="closecast-"))
-        shared = context.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).resolve().as_uri()
     return f"{_own_folder(spark, shared)}/{purpose}-{uuid.uuid4().hex}"
 
 
-@cache
 def _own_folder(spark: SparkSession, shared: str) -> str:
     """Make a subfolder for this process alone, and have it removed when the process ends."""
-    folder = f"{shared.rstrip('/')}/closecast-{uuid.uuid4().hex}"
+    folder = f"{shared.rstrip('/')}/{_OWN_FOLDER_NAME}"
     files, location = hadoop_location(spark, folder)
     files.mkdirs(location)
     files.deleteOnExit(location)
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute ``rows`` once into a shared scratch table, for a result with several readers.
 
     The table outlives lost executors, and the planner sees its true size when it picks joins.
+    ``options`` go to the Parquet writer.
     """
-    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"), **options)
 
 
 @contextmanager
@@ -95,8 +96,8 @@ def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataF
         files.delete(location, True)
 
 
-def _stored(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _stored(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
