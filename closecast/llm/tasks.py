@@ -44,13 +44,15 @@ def map_slices(
     """The columns that ``work`` makes of each slice; those it leaves out are taken as they are."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.type for field in to_arrow_schema(schema)}
+    names = rows.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, column, size):
+        for batch in slices((batch.rename_columns(names) for batch in batches), column, size):
             made = {name: pa.array(cells, types[name]) for name, cells in work(batch).items()}
             yield pa.record_batch({name: (made if name in made else batch)[name] for name in types})
 
-    return rows.mapInArrow(run, schema)
+    # Spark would take a dot in a column's name for a field access.
+    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, schema)
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
