@@ -46,11 +46,12 @@ class KneserNey:
     grams: DataFrame
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = 5, min_count: int = 1) -> KneserNey:
+    def fit(cls, texts: DataFrame, order: int = 5, min_count: int = 2) -> KneserNey:
         """Count the n-grams of every ``text``. Null texts are empty, and repeated ones count.
 
-        N-grams of the highest order that occur fewer than ``min_count`` times are left out, and
-        their probability goes to the backoff.
+        N-grams of over two bytes with a count below ``min_count`` are left out, and their
+        probability goes to the backoff. Otherwise the model would know each text that it learned
+        from by heart, and find even noise predictable.
         """
         if not 3 <= order <= 7:
             raise ValueError("The order must lie between 3 and 7.")
@@ -68,7 +69,7 @@ class KneserNey:
             for length in range(1, order + 1)
         ]
         discount = F.lit(discounts)[F.col("n") - 1][F.least("count", F.lit(3)) - 1]
-        pruned = (F.col("n") == order) & (F.col("count") < min_count)
+        pruned = (F.col("n") > 2) & (F.col("count") < min_count)
         discount = F.when(pruned, F.col("count")).otherwise(discount)
         context = Window.partitionBy(F.shiftright("gram", 8))
         total = F.sum("count").over(context)
@@ -147,7 +148,9 @@ def _find(array: HashArray, keys: np.ndarray, default: float) -> np.ndarray:
     return np.where(hashes[at] == wanted, values[at], default)
 
 
-def _probabilities(grams: np.ndarray, length: int, own: HashArray, backoff: HashArray) -> np.ndarray:
+def _probabilities(
+    grams: np.ndarray, length: int, own: HashArray, backoff: HashArray
+) -> np.ndarray:
     """The probability of each n-gram's last byte after the ``length - 1`` bytes before it."""
     if length == 0:
         return np.full(len(grams), 1 / 256)
