@@ -47,8 +47,9 @@ SENTENCE_ENDS = list(b".?!")
 SHORT_WORD_BYTES = 3
 LINE_FEATURES = 2 * (KIND_COUNT + 4) + 4
 
-# Training chains are cut at this length, which bounds the steps of a sweep.
-CHAIN_LINES = 64
+# For training, documents are cut into runs of this many lines, and some runs make a chain.
+RUN_LINES = 4
+RUNS_PER_CHAIN = 3
 
 SLICE_BYTES = 1 << 19
 
@@ -73,8 +74,8 @@ class QualityClassifier:
         """Learn from a sample of the documents to which ``labels`` gives a ``quality`` of 0 or 1.
 
         The sample is chosen by hash and holds at most ``max_documents`` documents and
-        ``max_lines`` lines. Every line takes its document's label. Documents are chained in
-        pairs, so that the field also sees quality change from one line to the next.
+        ``max_lines`` lines. Every line takes its document's label. Runs of lines from different
+        documents are spliced into chains, so that the field also sees quality change midway.
 
         Null labels and null ids are skipped, and of contradicting labels 0 counts. With nothing
         to learn from, every text with a word scores 0.5.
@@ -103,11 +104,12 @@ class QualityClassifier:
 
         features = from_binary(lines["features"], np.float32)[0].reshape(-1, LINE_FEATURES)
         centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 0.01
-        pair = (np.cumsum(run_starts(lines["lot"].to_numpy())) - 1) // 2
-        starts = run_starts(pair, lines["line"].to_numpy() // CHAIN_LINES)
-        offsets = np.append(np.flatnonzero(starts), len(lines))
-        design = _with_neighbours((features - centre) / scale, offsets)
-        return cls(centre, scale, ChainCrf.fit(design, lines["label"].to_numpy(), offsets, penalty))
+        run = np.cumsum(lines["line"].to_numpy() % RUN_LINES == 0)
+        order = np.argsort(mix(run), kind="stable")
+        offsets = np.append(np.flatnonzero(run_starts(run[order]))[::RUNS_PER_CHAIN], len(lines))
+        design = _with_neighbours((features[order] - centre) / scale, offsets)
+        field = ChainCrf.fit(design, lines["label"].to_numpy()[order], offsets, penalty)
+        return cls(centre, scale, field)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of ``docs``: ``doc_id``, ``score`` and ``line_scores``, from ``text`` alone.
