@@ -42,3 +42,8 @@ def first_by(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Dat
 def period_total(targets: DataFrame, keys: Sequence[str], measure: str, as_of: date) -> DataFrame:
     """The current period's total of ``measure`` per key."""
     return sum_by(targets.where(in_current_period(as_of)), keys, measure)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A text that changes whenever the rows do, in whatever order they stand."""
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])

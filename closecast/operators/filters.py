@@ -47,6 +47,18 @@ def dated(rows: DataFrame, since: date | None = None, before: date | None = None
     return rows if since or before else rows.where(day.isNotNull())
 
 
+def may_be_current_period(as_of: date) -> Column:
+    """As ``may_be_dated``, for a ``period`` that may be padded and has not been stripped yet."""
+    period = F.col("period")
+    in_range = (period >= period_of(as_of)) & (period < period_of(as_of, 1))
+    return in_range | (period < "0") | (period >= ":")
+
+
+def is_month() -> Column:
+    """True where ``period`` is exactly a ``yyyyMM`` label."""
+    return F.col("period").rlike(r"\A\d{4}(0[1-9]|1[0-2])\z")
+
+
 def in_current_period(as_of: date) -> Column:
     return F.col("period") == period_of(as_of)
 

@@ -12,12 +12,19 @@ from closecast.operators.columns import fill_zero
 # broadcast millions of rows.
 SMALL_TABLE_BYTES = 1024 * 1024
 
+NARROWING_SLOTS = 1 << 22
+
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table fits in any task, going by the size of the files behind it."""
     return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= SMALL_TABLE_BYTES
 
 
+def compact(table: DataFrame) -> DataFrame:
+    """A small table in one partition, where it is grouped and ranked without any shuffle."""
+    return table.coalesce(1) if is_small(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -52,9 +59,20 @@ def pair_up(
 def with_group_values(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread the totals of a few large groups over their rows.
 
-    How small an aggregate is shows only at run time, so adaptive execution picks the join.
+    How small an aggregate is shows only at run time, so adaptive execution picks the join. If
+    it does not broadcast the totals, their fresh shuffle lets it split the large groups.
+    """
+    return _join(rows, per_group.hint("rebalance"), keys, "left", nulls_match=True)
+
+
+def narrowed_to(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that have the keys of a row of ``batch``, and few others, without a shuffle.
+
+    Keys are hashed to ``NARROWING_SLOTS`` numbers, so the broadcast is bounded for any batch.
     """
-    return _join(rows, per_group, keys, "left", nulls_match=True)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(NARROWING_SLOTS))
+    taken = F.broadcast(batch.select(slot.alias("_slot")).distinct())
+    return rows.join(taken, slot == F.col("_slot"), "left_semi")
 
 
 def with_actuals(
