@@ -1,5 +1,6 @@
 """Where results are kept: stages, dated snapshots, histories, exports and serving tables.
 
 Every write goes to a new folder and becomes visible only once it is complete. A job that stops
-halfway, or loses executors, therefore leaves the previous state as it was. Nothing is deleted.
+halfway, or loses executors, therefore leaves the previous state as it was.
+The replaced copies stay until they are expired; see ``retention``.
 """

@@ -1,20 +1,17 @@
 """Flat CSV exports for spreadsheets and other readers outside Spark."""
 
-import json
 import re
 import uuid
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from closecast.operators.columns import quoted
-from closecast.operators.joins import lookup
-from closecast.sinks.folder import Folder, NotWritten
+from closecast.sinks.folder import DATA, Folder, NotWritten
 from closecast.sinks.table import UNSLICED, counted
-from closecast.sources.files import CSV_OPTIONS
+from closecast.sources.files import CSV_OPTIONS, number_in_file_order
 
 # A file stays within what a spreadsheet opens, and within what one task reads back.
 MAX_ROWS_PER_FILE = 1_000_000
@@ -52,39 +49,35 @@ class Export:
         writer = rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=MAX_ROWS_PER_FILE)
         writer.csv(f"{self.folder.path}/{folder}", header=header)
 
-        per_file = self._scan(state, rows.schema).groupBy("_metadata.file_name").count()
-        files = dict(per_file.collect())
-        sent, found = observation.get["rows"], sum(files.values())
+        sent, found = observation.get["rows"], self._scan(state, rows.schema).count()
         if found != sent:
             raise InvalidExport(f"{self.folder.path}: wrote {sent} rows but read back {found}.")
-        in_order = {name: files[name] for name in sorted(files, key=_file_order)}
-        self.folder.commit(previous, state | {"files": in_order})
+        self.folder.commit(previous, state)
         return sent
 
     def files(self) -> list[str]:
-        """The paths of the current files that hold rows, in row order."""
-        state = self._state()
-        return [f"{self._location(state)}/{name}" for name in state["files"]]
+        """The paths of the current files, in row order."""
+        [folder] = self._state()["slices"][UNSLICED]
+        names = (name for name in self.folder.children(folder) if name.startswith("part-"))
+        return [f"{self.folder.path}/{folder}/{name}" for name in sorted(names, key=_file_order)]
 
     def read(self) -> DataFrame:
         """The current export with the types that it was written from."""
         state = self._state()
         return self._scan(state, StructType.fromJson(state["schema"]))
 
+    def read_all_copies(self) -> DataFrame:
+        """The rows of every export that is still there, if all have the current columns."""
+        state = self._state() | {"slices": {UNSLICED: [DATA]}}
+        return self._scan(state, StructType.fromJson(state["schema"]))
+
     def read_cells(self) -> DataFrame:
         """The current export as text, with each row's ``position`` from 1 across the files."""
         state = self._state()
         names = StructType.fromJson(state["schema"]).names
         cells = self._scan(state, StructType([StructField(name, StringType()) for name in names]))
-        marked = cells.selectExpr(
-            "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _serial"
-        )
-        rows_before = dict(zip(state["files"], accumulate(state["files"].values(), initial=0)))
-        listed = F.from_json(F.lit(json.dumps(rows_before)), "map<string,bigint>")
-        offsets = self.spark.tvf.explode(listed).toDF("_file", "_rows_before")
-        in_file = F.row_number().over(Window.partitionBy("_file").orderBy("_serial"))
-        position = (F.col("_rows_before") + in_file).alias("position")
-        return lookup(marked, offsets, ["_file"]).select(position, *map(quoted, names)).fillna("")
+        numbered = number_in_file_order(cells, "position")
+        return numbered.select("position", *map(quoted, names)).fillna("")
 
     def _state(self) -> dict:
         state = self.folder.latest().state
@@ -92,14 +85,12 @@ class Export:
             raise NotWritten(f"Nothing has been exported to {self.folder.path}.")
         return state
 
-    def _location(self, state: dict) -> str:
-        return f"{self.folder.path}/{state['slices'][UNSLICED][0]}"
-
     def _scan(self, state: dict, schema: StructType) -> DataFrame:
         # Blank cells are null whatever the marker. One that no cell holds keeps "" apart from them.
         options = CSV_OPTIONS | {"lineSep": "\n", "nullValue": uuid.uuid4().hex}
-        reader = self.spark.read.schema(schema).options(**options)
-        return reader.csv(self._location(state), header=state["header"], mode="FAILFAST")
+        reader = self.spark.read.schema(schema).options(**options, recursiveFileLookup=True)
+        [folder] = state["slices"][UNSLICED]
+        return reader.csv(f"{self.folder.path}/{folder}", header=state["header"], mode="FAILFAST")
 
 
 def _file_order(name: str) -> tuple[int, int]:

@@ -4,6 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
+from time import time
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +14,9 @@ from closecast.runtime import hadoop_location
 JOURNAL = "_journal"
 DATA = "data"
 
+# The data folders that this process has written, and when each was replaced, if it has been.
+OWN_COPIES: dict[str, float | None] = {}
+
 
 class NotWritten(FileNotFoundError):
     """Nothing has been written to the folder yet."""
@@ -29,6 +33,11 @@ class Entry:
     number: int
     state: dict
 
+    @property
+    def paths(self) -> set[str]:
+        """The data folders that the state uses."""
+        return {path for paths in self.state.get("slices", {}).values() for path in paths}
+
 
 class Folder:
     """Data lies under ``data/``, one subfolder per write, and the entries under ``_journal/``."""
@@ -37,12 +46,16 @@ class Folder:
         self.path = path.rstrip("/")
         self._files, self._root = hadoop_location(spark, self.path)
 
-    def children(self, relative: str = "") -> list[str]:
+    def children(self, relative: str = "", folders_only: bool = False) -> list[str]:
         """The sorted names in a subfolder, without hidden files and markers."""
         folder = self._locate(relative)
         if not self._files.exists(folder):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        names = (
+            status.getPath().getName()
+            for status in self._files.listStatus(folder)
+            if not folders_only or status.isDirectory()
+        )
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def new_data_folder(self) -> str:
@@ -58,14 +71,7 @@ class Folder:
         limit = 0
         while not is_last_or_beyond(limit):
             limit = 2 * limit + 1
-        number = bisect_left(range(limit), True, key=is_last_or_beyond)
-        if number == 0:
-            return Entry(0, {})
-        stream = self._files.open(self._entry(number))
-        try:
-            return Entry(number, json.loads(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return self._read(bisect_left(range(limit), True, key=is_last_or_beyond))
 
     def commit(self, previous: Entry, state: dict) -> Entry:
         """Make ``state`` the successor of ``previous``. Readers see all of it or none of it."""
@@ -78,19 +84,33 @@ class Folder:
             stream.close()
         if self._files.exists(entry) or not self._files.rename(draft, entry):
             raise ConcurrentWrite(f"{self.path} was changed by another writer.")
-        return Entry(previous.number + 1, state)
-
-    def superseded(self) -> list[str]:
-        """Data folders that the current state does not use, for a retention job to expire."""
-        used = {path for paths in self.latest().state.get("slices", {}).values() for path in paths}
-        partly_used = {path.rpartition("/")[0] for path in used}
-        written = []
-        for write in (f"{DATA}/{name}" for name in self.children(DATA)):
-            if write in partly_used:
-                written += [f"{write}/{name}" for name in self.children(write)]
-            else:
-                written.append(write)
-        return [f"{self.path}/{path}" for path in written if path not in used]
+        current = Entry(previous.number + 1, state)
+        for path in current.paths - previous.paths:
+            OWN_COPIES[f"{self.path}/{path}"] = None
+        for path in previous.paths - current.paths:
+            if f"{self.path}/{path}" in OWN_COPIES:
+                OWN_COPIES[f"{self.path}/{path}"] = time()
+        return current
+
+    def replaced(self, before: float) -> list[str]:
+        """The data folders that the journal once named, gave up by a Unix time, and still has."""
+        latest, named, given_up = self.latest(), set(), set()
+        for number in range(1, latest.number + 1):
+            if self._files.getFileStatus(self._entry(number)).getModificationTime() > 1000 * before:
+                break
+            used = self._read(number).paths
+            given_up, named = given_up | (named - used), used
+        left = (path for path in given_up - latest.paths if self._files.exists(self._locate(path)))
+        return sorted(f"{self.path}/{path}" for path in left)
+
+    def _read(self, number: int) -> Entry:
+        if number == 0:
+            return Entry(0, {})
+        stream = self._files.open(self._entry(number))
+        try:
+            return Entry(number, json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
 
     def _entry(self, number: int) -> JavaObject:
         return self._locate(f"{JOURNAL}/{number:012d}.json")

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 class NotStaged(NotWritten):
-    """The stage has never been loaded."""
+    """The stage has never been loaded, or never in full."""
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,7 @@ class DatedStage(Stage):
 
     def sync(self, report: DataFrame) -> int:
         """Replace the stage with a complete report. Undated rows are kept."""
-        staged = self.replace(read_dates(report))
+        staged = self.replace(self.clustered(read_dates(report)), {"complete": True})
         log.info("Complete sync of %s: %d rows staged", self.folder.path, staged)
         return staged
 
@@ -60,12 +60,17 @@ class DatedStage(Stage):
         """Keep the rows dated before ``cutoff``, drop all others and add the whole ``batch``.
 
         Earlier months are not rewritten; only the days before a mid-month cutoff are copied.
-        Repeating a restatement changes nothing as long as the batch starts at the cutoff.
+        Repeating a restatement changes nothing as long as the batch starts at the cutoff. It needs
+        an earlier complete sync, since reports would take their shares from half a history.
         """
+        notes = self.notes()
+        if not notes.get("complete"):
+            raise NotStaged(f"{self.folder.path} lacks its history. Run a complete sync first.")
         older, first = F.col("event_date") < cutoff, period_of(cutoff)
         outdated = [month for month in self.slices() if not 0 < int(month) < int(first)]
         removed = self.read(outdated).where(~older.eqNullSafe(True)).count()
-        self.replace_slices(outdated, stack([self.read([first]).where(older), read_dates(batch)]))
+        rows = stack([self.read([first]).where(older), read_dates(batch)])
+        self.replace_slices(outdated, self.clustered(rows), notes)
         result = Restatement(removed, staged=self.read().count())
         log.info(
             "Restated %s from %s: %d rows removed, %d rows now staged",
@@ -96,7 +101,7 @@ class DatedStage(Stage):
         while pending:
             months, pending = pending[:months_per_write], pending[months_per_write:]
             booked = F.col("period").isin(months)
-            progress = {"backfill": periods, "pending": pending} if pending else None
+            progress = notes | {"backfill": periods if pending else None, "pending": pending}
             self.replace_where(booked, read_dates(report.where(booked)), progress)
             stored = self._count_periods(months)
             on_stored(stored)

@@ -5,17 +5,21 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from closecast.functions.numbers import total
 from closecast.runtime import concurrently, materialize
+from closecast.sinks import retention
 from closecast.sinks.export import Export
 from closecast.sinks.folder import Folder
 from closecast.sinks.serving import ServingTable
 from closecast.sinks.snapshots import History, Snapshots
 from closecast.sinks.stage import DatedStage, Stage
+from closecast.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -75,13 +79,7 @@ class Store:
 
     def read(self, destination: str, name: str) -> DataFrame:
         """Everything that a destination holds of a report."""
-        places = {
-            EXPORT: self.export,
-            HISTORY: self.history,
-            SNAPSHOT: self.snapshots,
-            SERVING: self.serving,
-        }
-        return places[destination](name).read()
+        return self._dataset(destination, name).read()
 
     def publish(
         self, report: Report, rows: DataFrame, as_of: date, skip: Collection[str] = ()
@@ -119,11 +117,30 @@ class Store:
         concurrently(self.spark, (partial(copy, name) for name in self.names(SNAPSHOT)))
         return backup
 
-    def superseded(self) -> list[str]:
-        """The folders that later writes have replaced. They may go when no job is running."""
-        return [
-            path
-            for kind in (STAGE, *DESTINATIONS)
-            for name in self.names(kind)
-            for path in Folder(self.spark, f"{self.root}/{kind}/{name}").superseded()
-        ]
+    def superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """The folders that later writes replaced at least ``grace`` ago, in any table here."""
+        return list(retention.replaced_copies(self.spark, self.root, grace))
+
+    def expire(self, grace: timedelta) -> retention.Freed:
+        """Remove the copies that this process wrote here and replaced at least ``grace`` ago."""
+        return retention.expire(self.spark, self.root, grace)
+
+    def usage(self, kind: str, name: str, control: str) -> DataFrame:
+        """One row: what readers get of a dataset, beside the rows in all its remaining files."""
+        dataset = self._dataset(kind, name)
+        read = dataset.read().agg(
+            F.lit(kind).alias("dataset"),
+            F.count("*").alias("row_count"),
+            total(control).alias("control_total"),
+        )
+        return read.withColumn("stored_rows", dataset.read_all_copies().agg(F.count("*")).scalar())
+
+    def _dataset(self, kind: str, name: str) -> Table | Export:
+        places = {
+            STAGE: self.stage,
+            EXPORT: self.export,
+            HISTORY: self.history,
+            SNAPSHOT: self.snapshots,
+            SERVING: self.serving,
+        }
+        return places[kind](name)

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closecast.domain import AREA
+from closecast.functions.cells import iso_date
 from closecast.functions.numbers import or_zero
 from closecast.operators.columns import stack
-from closecast.sinks.folder import Entry, Folder, NotWritten
+from closecast.sinks.folder import DATA, Folder, NotWritten
 
 SLICE = "table_slice"
 UNSLICED = "all"
@@ -16,6 +18,9 @@ UNSLICED = "all"
 # How many folders a slice may gain by appends before it is rewritten as one.
 MAX_FOLDERS = 32
 
+# Stored tables depend on this number. Changing it means building them anew.
+AREA_BUCKETS = 16
+
 
 def by_month(name: str = "event_date") -> Column:
     """Slices a table by month as the number yyyyMM, which sorts fast. Undated rows go to 0."""
@@ -27,6 +32,16 @@ def by_period() -> Column:
     return F.when(F.col("period").rlike(r"\A\d{6}\z"), F.col("period")).otherwise("other")
 
 
+def by_day() -> Column:
+    """Slices a table by the day that its text ``event_date`` names, and undated rows by period."""
+    return F.coalesce(iso_date("event_date").cast("string"), by_period())
+
+
+def by_area(*outer: Column) -> Column:
+    """Slices a table, or each of its ``outer`` slices, into buckets of areas."""
+    return F.concat_ws("-", *outer, F.pmod(F.xxhash64(*AREA), F.lit(AREA_BUCKETS)).cast("string"))
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """The rows and an observation whose ``rows`` will count them as they are written."""
     observation = Observation()
@@ -55,20 +70,18 @@ class Table:
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
         """The table or some slices of it, with every column that was ever added."""
-        state = self.folder.latest().state
-        if not state:
-            raise NotWritten(f"Nothing has been written to {self.folder.path}.")
-        schema = StructType.fromJson(state["schema"])
+        state = self._state()
         paths = [
-            f"{self.folder.path}/{path}"
+            path
             for name, paths in state["slices"].items()
             if slices is None or name in slices
             for path in paths
         ]
-        if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan(state, paths)
+
+    def read_all_copies(self) -> DataFrame:
+        """The rows of every data file that is still there, in use or not."""
+        return self._scan(self._state(), [DATA] if self.folder.children(DATA) else [])
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices that ``rows`` belong to."""
@@ -87,7 +100,7 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
-        return self._commit(Entry(self.folder.latest().number, {}), rows, (), notes)
+        return self._commit(rows, None, notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Add ``rows``. Slices that many appends have scattered are gathered in the same write."""
@@ -100,7 +113,7 @@ class Table:
         self, slices: Collection[str], rows: DataFrame, notes: Mapping | None = None
     ) -> int:
         """Drop the named slices, add ``rows`` and return their number."""
-        return self._commit(self.folder.latest(), rows, slices, notes)
+        return self._commit(rows, slices, notes)
 
     def replace_where(self, outdated: Column, rows: DataFrame, notes: Mapping | None = None) -> int:
         """Drop the ``outdated`` rows, add ``rows`` and return how many were dropped.
@@ -110,22 +123,35 @@ class Table:
         losses = self._count_by_slice(self.read().where(outdated)) if self.exists() else {}
         if losses:
             rows = stack([self.read(losses).where(~outdated.eqNullSafe(True)), rows])
-        self.replace_slices(losses, rows, notes)
+        self.replace_slices(losses, self.clustered(rows), notes)
         return sum(losses.values())
 
     def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
         label = F.lit(UNSLICED) if self.slice_by is None else self.slice_by
         return {str(name): size for name, size in rows.groupBy(label).count().collect()}
 
+    def _state(self) -> dict:
+        state = self.folder.latest().state
+        if not state:
+            raise NotWritten(f"Nothing has been written to {self.folder.path}.")
+        return state
+
+    def _scan(self, state: dict, paths: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
+
     def _commit(
-        self, previous: Entry, rows: DataFrame, dropped: Collection[str], notes: Mapping | None
+        self, rows: DataFrame, dropped: Collection[str] | None, notes: Mapping | None
     ) -> int:
-        schema = _widen(previous.state.get("schema"), rows.schema)
-        slices = {
-            name: paths
-            for name, paths in previous.state.get("slices", {}).items()
-            if name not in dropped
-        }
+        """Write ``rows`` in place of the ``dropped`` slices or, given None, of everything."""
+        previous = self.folder.latest()
+        kept = {} if dropped is None else previous.state
+        schema = _widen(kept.get("schema"), rows.schema)
+        slices = {name: own for name, own in kept.get("slices", {}).items() if name not in dropped}
         rows, observation = counted(rows)
         for name, path in self._write(rows).items():
             slices[name] = [*slices.get(name, []), path]

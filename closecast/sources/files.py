@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from closecast.functions.cells import blank_to_null, number
 from closecast.functions.numbers import as_double
+from closecast.functions.windows import running
 from closecast.operators.columns import is_text, quoted, stack
-from closecast.runtime import concurrently
+from closecast.operators.joins import with_group_values
+from closecast.runtime import concurrently, materialize
 from closecast.sources.sheets import SHEETS
 
 log = logging.getLogger(__name__)
@@ -48,9 +50,28 @@ def blanks_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: blank_to_null(quoted(name)) for name in texts})
 
 
+def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
+    """Number the rows of CSV files from 1, through the files in natural order of path."""
+    marks = {"_file": F.col("_metadata.file_path"), "_serial": F.monotonically_increasing_id()}
+    marked = materialize(scanned.withColumns(marks))
+    files = marked.groupBy("_file").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
+    natural = F.transform(
+        F.regexp_extract_all("_file", F.lit(r"(\d+|\D+)")),
+        lambda part: F.when(part.rlike(r"\d"), F.lpad(part, 32, "0")).otherwise(part),
+    )
+    shift = F.sum("size").over(running([], natural, "_file")) - F.col("last")
+    shifted = with_group_values(marked, files.select("_file", shift.alias("_shift")), ["_file"])
+    return shifted.withColumn(name, F.expr("_serial + _shift")).drop(*marks, "_shift")
+
+
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept CSV sheet: the first row names the columns and every cell is text."""
-    cells = spark.read.options(**CSV_OPTIONS).csv(path, header=True)
+    """A hand-kept CSV sheet: the first row names the columns and every cell is text.
+
+    A row with more or fewer cells than the header is an error.
+    """
+    cells = spark.read.options(**CSV_OPTIONS).csv(path, header=True, mode="FAILFAST")
+    # Spreadsheet programs put a byte order mark before the first name.
+    cells = cells.withColumnsRenamed({name: name.lstrip("\ufeff") for name in cells.columns[:1]})
     if not cells.columns or cells.isEmpty():
         log.warning("The sheet at %s has no data", path)
     return blanks_to_null(cells)

@@ -1,4 +1,5 @@
 import csv
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -91,7 +92,7 @@ def test_restating_keeps_older_rows_and_leaves_older_months_untouched(spark, sto
     assert stage.read(["202511"]).inputFiles() == november
 
     in_use, superseded = stage.read().inputFiles(), store.superseded()
-    assert len(superseded) == 4
+    assert len(superseded) == 5
     assert not [file for file in in_use for folder in superseded if f"{folder}/" in file]
 
 
@@ -120,6 +121,22 @@ def test_a_stopped_backfill_resumes_without_loading_a_month_twice(spark, store):
     assert staged_days(stage) == ["2025-12-31", "2026-01-06", "2026-02-05", "2026-02-05", None]
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_backfill_is_no_complete_sync_and_undoes_none(spark, store, stops):
+    def backfill():
+        with suppress(ZeroDivisionError):
+            stage.backfill(report, "202601", "202602", 1, on_stored=lambda _: 1 / (not stops))
+
+    stage, report = store.dated_stage("auths"), auths(spark, "2026-01-05")
+    backfill()
+    with pytest.raises(NotStaged, match="complete sync"):
+        stage.restate(auths(spark), MONDAY)
+    stage.sync(report)
+    backfill()
+    for _ in range(2):
+        assert stage.restate(auths(spark), MONDAY).staged == 1
+
+
 def test_a_rerun_replaces_its_own_snapshot_even_with_nothing(spark, store):
     snapshots = store.snapshots("report")
     for day, rows in [(MONDAY, 2), (TUESDAY, 2), (TUESDAY, 1)]:
