@@ -2,8 +2,6 @@
 
 from datetime import date
 
-from closecast.functions.periods import period_range
-
 SERIES = ["category", "subcategory"]
 AREA = ["zone", "subzone"]
 SERIES_AREA = [*SERIES, *AREA]
@@ -15,5 +13,5 @@ RUN_DATE = date(2026, 10, 21)
 # The first day that the warehouse holds facts for.
 HISTORY_START = date(2025, 6, 1)
 
-# The months that the planning sheets cover. The wide sheets have one column for each.
-PLAN_PERIODS = period_range("202507", "202703")
+# The first month that was ever planned. How far the plan reaches is up to the sheets.
+FIRST_PLAN_PERIOD = "202507"

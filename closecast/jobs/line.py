@@ -11,14 +11,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import as_double, total
 from closecast.operators.columns import read_numbers, stack
-from closecast.plans.quality import first_findings
+from closecast.plans.quality import warn_of
 from closecast.runtime import concurrently, scratch_folder
 from closecast.sinks.store import Report, Store
 from closecast.sources.warehouse import Warehouse
@@ -123,14 +122,3 @@ class Line:
         except Exception as error:
             log.error("%s %s for %s failed: %s", step, self.name, run.as_of, error)
             raise
-
-
-def warn_of(findings: DataFrame) -> None:
-    """Log one warning for each check with findings. They never stop a run."""
-    digest = sorted(first_findings(findings).collect())
-    for check_name, rows in groupby(digest, key=lambda row: row.check_name):
-        shown = list(rows)
-        lines = [row.finding + ("" if row.qty is None else f": {row.qty:,.0f}") for row in shown]
-        if shown[0].not_shown:
-            lines.append(f"and {shown[0].not_shown} more")
-        log.warning("%s has %d findings: %s", check_name, shown[0].findings, "; ".join(lines))

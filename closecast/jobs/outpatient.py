@@ -10,8 +10,9 @@ from closecast.functions.numbers import total
 from closecast.functions.periods import last_closed_period, period_of
 from closecast.jobs.line import Line, Results, Run
 from closecast.jobs.sync import sync_stage
+from closecast.operators.columns import stack
 from closecast.plans import outpatient
-from closecast.plans.quality import outpatient_findings
+from closecast.plans.quality import multiplier_findings, outpatient_findings
 from closecast.runtime import concurrently, materialize
 from closecast.sinks.store import Report
 from closecast.sources.warehouse import Warehouse
@@ -19,10 +20,7 @@ from closecast.sources.warehouse import Warehouse
 AUTHS_STAGE, OTHER_STAGE = "outpatient", "outpatient_other"
 
 DAILY = Report(
-    "outpatient_daily",
-    control="cum_projected",
-    order_by=["category", "event_date", "subcategory"],
-    stored=True,
+    "outpatient_daily", control="cum_projected", order_by=["category", "event_date", "subcategory"]
 )
 VARIANCE = Report("outpatient_variance", control="valued_gap", order_by=PLAN_KEYS, stored=True)
 VALUATION = Report(
@@ -54,24 +52,30 @@ def _staged(run: Run) -> Warehouse:
 
 
 def _check(run: Run) -> DataFrame:
-    return outpatient_findings(_staged(run))
+    return stack([outpatient_findings(_staged(run)), multiplier_findings(run.warehouse)])
 
 
-def _build(run: Run) -> Results:
+def _build_projections(run: Run) -> Results:
     warehouse, as_of = _staged(run), run.as_of
-    yield OTHER, run.store.stage(OTHER_STAGE).read()
+    sums = outpatient.summed(warehouse, as_of)
+    yield DAILY, outpatient.daily(warehouse, outpatient.by_day(sums), as_of)
 
-    facts = outpatient.condensed(warehouse, as_of)
-    daily = materialize(outpatient.daily(warehouse, facts, as_of))
-    yield DAILY, daily
-
-    allocation = outpatient.allocation(warehouse, facts, daily, as_of)
+    allocation = outpatient.allocation(warehouse, sums, as_of)
     priced = materialize(outpatient.rates(warehouse).applied_to(allocation))
     yield VARIANCE, outpatient.variance(priced, as_of)
     yield VALUATION, outpatient.valuation(priced, as_of)
 
 
-LINE = Line("outpatient", [DAILY, VARIANCE, VALUATION, OTHER], _load, _build, _check)
+def _build(run: Run) -> Results:
+    yield OTHER, run.store.stage(OTHER_STAGE).read()
+    yield from _build_projections(run)
+
+
+PROJECTIONS = [DAILY, VARIANCE, VALUATION]
+LINE = Line("outpatient", [*PROJECTIONS, OTHER], _load, _build, _check)
+
+# The line without the other services, for a data folder that has only the daily extract.
+PROJECTION_LINE = Line("outpatient_projections", PROJECTIONS, sync, _build_projections, _check)
 
 
 def outpatient_period_backfill(

@@ -1,5 +1,7 @@
 """The pharmacy run: restate both feeds, validate, project, publish and extend the tracker."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from closecast.runtime import materialize
 from closecast.sinks.store import ACCUMULATED, Report
 from closecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 AUTHS_STAGE = "pharmacy"
 FEEDS = ["pharmacy", "vaccines"]
 
@@ -34,7 +38,10 @@ def both_feeds(warehouse: Warehouse) -> DataFrame:
 
 
 def sync(run: Run) -> None:
-    """Bring the shared stage up to date from the two known feeds."""
+    """Bring the shared stage up to date from the two known feeds, and warn of any other."""
+    auths = run.warehouse.table("pharmacy_auths")
+    if strays := auths.where(~F.col("feed").isin(FEEDS)).count():
+        log.warning("%d pharmacy rows are not staged: their feed is none of %s", strays, FEEDS)
     sync_stage(run, AUTHS_STAGE, both_feeds(run.warehouse))
 
 
@@ -44,11 +51,6 @@ def backfill(run: Run, first_period: str, last_period: str) -> dict[str, int]:
     return stage.backfill(both_feeds(run.warehouse), first_period, last_period)
 
 
-def _load(run: Run) -> None:
-    # The daily run takes rows of any feed, so that a renamed feed cannot go missing unnoticed.
-    sync_stage(run, AUTHS_STAGE, run.warehouse.table("pharmacy_auths"))
-
-
 def _staged(run: Run) -> Warehouse:
     return run.warehouse.replacing(pharmacy_auths=run.store.stage(AUTHS_STAGE).read())
 
@@ -59,13 +61,14 @@ def _check(run: Run) -> DataFrame:
 
 def _build(run: Run) -> Results:
     warehouse, as_of = _staged(run), run.as_of
-    daily = materialize(pharmacy.daily(warehouse, as_of))
+    by_key, by_day = pharmacy.summed(warehouse, as_of)
+    daily = materialize(pharmacy.daily(warehouse, by_day, as_of))
     yield DAILY, daily
-    yield VOLUME, pharmacy.volume(warehouse, daily, as_of)
+    yield VOLUME, pharmacy.volume(warehouse, by_key, daily, as_of)
 
-    outlook = materialize(pharmacy.spend_outlook(warehouse, daily, as_of))
+    outlook = materialize(pharmacy.spend_outlook(warehouse, by_day, daily, as_of))
     yield TRACKER, outlook
-    yield AMOUNT, pharmacy.spend(warehouse, outlook, as_of)
+    yield AMOUNT, pharmacy.spend(warehouse, by_key, outlook, as_of)
 
 
-LINE = Line("pharmacy", [DAILY, VOLUME, AMOUNT, TRACKER], _load, _build, _check)
+LINE = Line("pharmacy", [DAILY, VOLUME, AMOUNT, TRACKER], sync, _build, _check)

@@ -42,10 +42,11 @@ def _build(run: Run) -> Results:
     warehouse = run.warehouse.replacing(supply_auths=orders, credit_notes=notes)
     yield CREDIT_NOTES, as_doubles(notes, "credit_amount")
 
-    daily = materialize(supply.daily(warehouse, current, run.as_of))
+    daily = materialize(supply.daily(warehouse, supply.daily_spend(current), run.as_of))
     yield DAILY, daily
 
-    spend = materialize(supply.spend_by_target(warehouse, daily, run.as_of))
+    sums = supply.summed(warehouse, run.as_of)
+    spend = materialize(supply.spend_by_target(warehouse, sums, daily, run.as_of))
     yield GENERAL, supply.general(spend)
     yield DRUGSTORE, supply.drugstore(warehouse, spend)
 

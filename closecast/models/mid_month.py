@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES
-from closecast.functions.numbers import as_double, total
+from closecast.domain import AREA, FIRST_PLAN_PERIOD, HISTORY_START, PLAN_KEYS, RUN_DATE, SERIES
+from closecast.functions.numbers import as_double
 from closecast.functions.periods import period_of
 from closecast.models.outlook import Months, month_exposures, monthly_volumes, with_outlook
 from closecast.operators.joins import pair_up
@@ -30,9 +30,6 @@ RISK_FEATURES = [
     "double(known_qty > target)",
 ]
 
-# Cases whose features agree to this step are fitted as one weighted example.
-FEATURE_STEP = 0.1
-
 
 def learn_month_end_interval(
     spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, coverage: float = 0.8
@@ -74,7 +71,7 @@ def learn_overrun_risk(spark: SparkSession, data_dir: str, as_of: date = RUN_DAT
 
     A logistic regression turns the expected margin over the target into a probability.
     """
-    warehouse, months = Warehouse(spark, data_dir), Months(PLAN_PERIODS[0], as_of)
+    warehouse, months = Warehouse(spark, data_dir), Months(FIRST_PLAN_PERIOD, as_of)
     targets = (
         planned_keys(warehouse)
         .where(F.col("period").isin(months.periods) & (F.col("target") > 0))
@@ -99,20 +96,16 @@ def _stored(volumes: DataFrame, warehouse: Warehouse, months: Months) -> list[Da
 
 
 def _fit_risk(training: DataFrame) -> Column:
-    """The fitted probability of ``overran`` as an expression on a case.
-
-    All cases count, but they are read only once: the solver iterates over their counts on a grid.
-    """
+    """The fitted probability of ``overran`` as an expression on a case."""
     features = [F.expr(feature) for feature in RISK_FEATURES]
-    grid_point = F.array(*(F.rint(feature / FEATURE_STEP) * FEATURE_STEP for feature in features))
-    examples = materialize(training.groupBy(grid_point.alias("point"), "overran").count())
-    cases, overruns = examples.agg(total("count"), total("count", where=F.col("overran"))).first()
+    examples = materialize(training.select(F.array(*features).alias("point"), "overran"))
+    cases, overruns = examples.agg(F.count("*"), F.count_if("overran")).first()
     if overruns in (0, cases):
         return F.lit((overruns + 1) / (cases + 2))
 
     labelled = examples.withColumns(
         {"features": array_to_vector("point"), "label": as_double("overran")}
     )
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(labelled)
+    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(labelled)
     terms = (feature * float(beta) for feature, beta in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

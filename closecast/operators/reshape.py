@@ -26,13 +26,15 @@ def unpivot_periods(wide: DataFrame, keys: Sequence[str], value: str = "figure")
     ``stack`` keeps the partitioning of its input, which ``DataFrame.unpivot`` would lose.
     """
     cells = [f"'{period}', {name}" for period, name in period_columns(wide).items()]
+    if not cells:
+        return wide.selectExpr(*keys, "'' AS period", f"'' AS {value}").limit(0)
     return wide.selectExpr(*keys, f"stack({len(cells)}, {', '.join(cells)}) AS (period, {value})")
 
 
 def cell_of_period(wide: DataFrame) -> Column:
     """The cell in that period column of ``wide`` which a row's ``period`` names."""
-    cases = (f"WHEN '{period}' THEN {name}" for period, name in period_columns(wide).items())
-    return F.expr(f"CASE period {' '.join(cases)} END")
+    cases = [f"WHEN '{period}' THEN {name}" for period, name in period_columns(wide).items()]
+    return F.expr(f"CASE period {' '.join(cases)} END" if cases else "string(NULL)")
 
 
 def last_wide_rows(wide: DataFrame, keys: Sequence[str]) -> DataFrame:

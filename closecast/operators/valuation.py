@@ -54,7 +54,10 @@ class Rates:
         price = F.when(F.col("listed") & self._has_prices(), number(cell_of_period(self.prices)))
         joined = pair_up(volumes, rows, SERIES_AREA)
         priced = joined.select(*volumes.columns, price.alias("unit_price"))
-        return self._with_multipliers(priced, self._conversions_in_force())
+        rated = self._with_multipliers(priced, self._conversions_in_force())
+        on_card = F.col("unit_price").isNotNull()
+        multipliers = ("adjustment", "conversion")
+        return rated.withColumns({name: F.when(on_card, F.col(name)) for name in multipliers})
 
     def _has_prices(self) -> Column:
         return F.col("period").isin(list(period_columns(self.prices)))

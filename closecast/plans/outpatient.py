@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closecast.domain import AREA, PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
-from closecast.functions.numbers import as_double, or_zero, total, truncated
+from closecast.functions.numbers import as_double, ratio, total, truncated
 from closecast.functions.periods import financial_year_start, period_of
 from closecast.operators.aggregates import keyed, period_total, sum_by
 from closecast.operators.allocation import share_of, with_share
-from closecast.operators.columns import conform_columns, read_dates
+from closecast.operators.columns import conform_columns, read_dates, stack
 from closecast.operators.filters import (
     dated,
     gate_by_period,
@@ -20,8 +20,9 @@ from closecast.operators.filters import (
     may_be_dated,
 )
 from closecast.operators.forecast import month_end, splice_after_last_actual, weekday_forecast
-from closecast.operators.joins import pair_up, with_actuals, with_group_values
+from closecast.operators.joins import lookup, pair_up, with_group_values
 from closecast.operators.mapping import with_budget_series
+from closecast.operators.reshape import subtotals
 from closecast.operators.valuation import Rates, worth
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
@@ -39,25 +40,42 @@ def mapped(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def condensed(warehouse: Warehouse, as_of: date, *more_keys: Column) -> DataFrame:
-    """The facts summed per code, area and period, and per day within the lookback, then mapped.
+def summed(warehouse: Warehouse, as_of: date, **more_keys: Column) -> DataFrame:
+    """The mapped facts, scanned once and summed at two levels; see ``by_key`` and ``by_day``.
 
-    The daily report and the allocation come out the same from this table as from the facts,
-    which are thus scanned only once.
+    ``history`` is the part of ``qty`` that shares are taken from.
     """
-    auths, codes = warehouse.table("outpatient_auths"), ["src_category", "src_subcategory"]
-    recent_day = F.when(may_be_dated(auths, lookback_start(as_of)), F.col("event_date"))
-    groups = auths.groupBy(*codes, *AREA, "period", recent_day.alias("event_date"), *more_keys)
-    sums = mapped(warehouse.replacing(outpatient_auths=groups.agg(total("qty").alias("qty"))))
-    return materialize(read_dates(sums).drop(*codes, "defaulted"))
+    facts = mapped(warehouse)
+    recent_day = F.when(may_be_dated(facts, lookback_start(as_of)), F.col("event_date"))
+    facts = facts.withColumns({"event_date": recent_day, **more_keys})
+    levels = {"key": [*AREA, "period"], "day": ["event_date"]}
+    placed = F.expr("zone IS NOT NULL AND subzone IS NOT NULL")
+    history = total("qty", where=placed & in_past_period(as_of)).alias("history")
+    keys = [*SERIES, *more_keys]
+    sums = subtotals(keyed(facts, SERIES), keys, levels, total("qty").alias("qty"), history)
+    return materialize(read_dates(sums))
+
+
+def by_key(sums: DataFrame) -> DataFrame:
+    """The sums per series, area and period."""
+    return keyed(sums.where("level = 'key'"), PLAN_KEYS)
+
+
+def by_day(sums: DataFrame) -> DataFrame:
+    """The sums per series and recent day, partitioned once for all steps of the forecast."""
+    return sums.where("level = 'day'").repartition("subcategory")
 
 
 def planned_keys(warehouse: Warehouse) -> DataFrame:
-    """One row per planned key with its summed ``target`` and how many ``listings`` it has."""
+    """Each planned key with its summed ``target``, its ``listings`` and their ``first_row_no``."""
     return (
         keyed(warehouse.sheet("outpatient"), PLAN_KEYS)
         .groupBy(*PLAN_KEYS)
-        .agg(F.sum("figure").alias("target"), F.count("*").alias("listings"))
+        .agg(
+            F.sum("figure").alias("target"),
+            F.count("*").alias("listings"),
+            F.min("row_no").alias("first_row_no"),
+        )
     )
 
 
@@ -66,13 +84,18 @@ def recent_days(facts: DataFrame, as_of: date) -> DataFrame:
     return sum_by(dated(facts, since=lookback_start(as_of)), [*SERIES, "event_date"], "qty")
 
 
+def projected_days(warehouse: Warehouse, facts: DataFrame, as_of: date) -> DataFrame:
+    """The days of the month with actuals, forecasts and running totals, from mapped facts."""
+    days = weekday_forecast(recent_days(facts, as_of), warehouse.special_days(), SERIES, as_of)
+    return splice_after_last_actual(days, ["subcategory"], RUNNING_ORDER, as_of)
+
+
 def daily(warehouse: Warehouse, facts: DataFrame, as_of: date) -> DataFrame:
     """The daily report from mapped facts."""
-    days = weekday_forecast(recent_days(facts, as_of), warehouse.special_days(), SERIES, as_of)
+    days = projected_days(warehouse, facts, as_of)
     targets = period_total(warehouse.sheet("outpatient"), ["subcategory"], "figure", as_of)
-    spliced = splice_after_last_actual(days, ["subcategory"], RUNNING_ORDER, as_of)
-    return with_group_values(spliced, targets, ["subcategory"]).select(
-        *spliced.columns, truncated(F.col("figure")).alias("target")
+    return days.join(targets, "subcategory", "left").select(
+        *days.columns, truncated(F.col("figure")).alias("target")
     )
 
 
@@ -95,17 +118,38 @@ def area_estimates(facts: DataFrame, daily_report: DataFrame, as_of: date) -> Da
     return rows.select(*SERIES_AREA, "share", "month_end", estimate)
 
 
-def allocation(
-    warehouse: Warehouse, facts: DataFrame, daily_report: DataFrame, as_of: date
-) -> DataFrame:
-    """Target, actual and projected volume per planned key, counted once for each listing."""
-    rows = with_actuals(planned_keys(warehouse), facts, PLAN_KEYS, "qty", unique=True)
+def allocation(warehouse: Warehouse, sums: DataFrame, as_of: date) -> DataFrame:
+    """Target, actual and projected volume per planned key, counted once for each listing.
+
+    Targets and sums meet in one shuffle by series and area. History and prices are then found
+    in place, and the few figures per subcategory are looked up.
+    """
+    days = by_day(sums)
+    ends = month_ends(projected_days(warehouse, days, as_of))
+    totals = days.groupBy("subcategory").agg(F.sum("history").alias("group_total"))
+    subcategories = materialize(pair_up(ends, totals, ["subcategory"], "inner"))
+
+    targets = keyed(warehouse.sheet("outpatient"), PLAN_KEYS)
+    sides = stack([targets, by_key(sums).select(*PLAN_KEYS, "qty", "history")])
+    rows = (
+        sides.repartition(*SERIES_AREA)
+        .groupBy(*PLAN_KEYS)
+        .agg(
+            as_double(F.sum("figure")).alias("target"),
+            F.count("figure").alias("listings"),
+            total("qty").alias("qty"),
+            F.sum("history").alias("history"),
+        )
+        .withColumn("history", F.sum("history").over(Window.partitionBy(*SERIES_AREA)))
+        .where("listings > 0")
+    )
+    estimate = share_of("month_end", ratio("history", "group_total"))
     actual, listings = F.col("qty"), F.col("listings")
-    return pair_up(rows, area_estimates(facts, daily_report, as_of), SERIES_AREA).select(
+    return lookup(rows, subcategories, ["subcategory"]).select(
         *PLAN_KEYS,
-        as_double("target").alias("target"),
+        "target",
         (actual * listings).alias("actual"),
-        (gate_by_period(actual, or_zero("estimate"), as_of) * listings).alias("projected"),
+        (gate_by_period(actual, estimate, as_of) * listings).alias("projected"),
     )
 
 
@@ -183,8 +227,7 @@ def outpatient_allocation(spark: SparkSession, data_dir: str, as_of: date = RUN_
     its history. A key that the sheet lists twice counts its volume twice.
     """
     warehouse = Warehouse(spark, data_dir)
-    facts = condensed(warehouse, as_of)
-    return allocation(warehouse, facts, daily(warehouse, facts, as_of), as_of)
+    return allocation(warehouse, summed(warehouse, as_of), as_of)
 
 
 def _priced_allocation(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
@@ -203,6 +246,15 @@ def outpatient_valuation(spark: SparkSession, data_dir: str, as_of: date = RUN_D
     return valuation(_priced_allocation(spark, data_dir, as_of), as_of)
 
 
+def plan_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money value of every outpatient target, for as many months as the sheets cover."""
+    warehouse = Warehouse(spark, data_dir)
+    targets = planned_keys(warehouse).select(*PLAN_KEYS, as_double("target").alias("target"))
+    value = worth("conversion", "unit_price", "target", "adjustment").alias("target_value")
+    priced = rates(warehouse).applied_to(targets)
+    return priced.select(*PLAN_KEYS, "target", "unit_price", "adjustment", "conversion", value)
+
+
 def outpatient_other(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of remaining services under the standard names, its values untouched."""
     return other_services(Warehouse(spark, data_dir))

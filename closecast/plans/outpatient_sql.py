@@ -144,6 +144,13 @@ OUTPATIENT_VALUATION_SQL = f"""
     FROM ({_PRICED})
     WHERE period BETWEEN year({AS_OF} - INTERVAL 6 MONTH) || '07' AND {PERIOD}"""
 
+PLAN_VALUATION_SQL = f"""
+    SELECT {FIVE_KEYS}, target, unit_price, adjustment, conversion,
+           coalesce(conversion * unit_price * target * adjustment, 0) AS target_value
+    FROM (SELECT {FIVE_KEYS}, sum(figure)::DOUBLE AS target FROM {sheet("outpatient")}
+          WHERE {none_null(FIVE_KEYS)} GROUP BY ALL)
+    LEFT JOIN ({RATES_IN_FORCE}) USING ({FIVE_KEYS})"""
+
 OUTPATIENT_OTHER_SQL = """
     SELECT src_category AS category, src_subcategory AS subcategory, zone, subzone, period,
            service_id, service_desc, auth_id, report, origin, order_type, qty, amount, loaded_at

@@ -10,17 +10,20 @@ from closecast.functions.cells import number
 from closecast.functions.numbers import as_double, ratio, total, truncated
 from closecast.operators.aggregates import sum_by
 from closecast.operators.allocation import share_of, with_share
-from closecast.operators.columns import as_doubles, read_numbers, with_parsed
+from closecast.operators.columns import as_doubles, read_dates, read_numbers, with_parsed
 from closecast.operators.filters import (
     dated,
     gate_by_period,
     in_current_period,
     in_past_period,
     lookback_start,
+    may_be_dated,
 )
 from closecast.operators.forecast import month_end, splice_at_run_date, weekday_forecast
-from closecast.operators.joins import lookup, pair_up, with_actuals
+from closecast.operators.joins import compact, lookup, pair_up, with_actuals
+from closecast.operators.reshape import subtotals
 from closecast.operators.valuation import spend_at_month_end, unit_costs
+from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
 
 # The name of the line's category, and of the subcategory that is projected.
@@ -48,11 +51,43 @@ def _month_target(warehouse: Warehouse, sheet: str, as_of: date) -> Column:
     return rows.agg(total("figure")).scalar()
 
 
-def daily(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The daily report. Rows dated on or after the run date play no part in it."""
+def projected_prescriptions(warehouse: Warehouse) -> DataFrame:
+    """The lines of the one subcategory that is projected."""
+    return prescriptions(warehouse).where(_is_projected())
+
+
+def _first_day_shown(as_of: date) -> date:
     # The month shown may begin before the lookback does, and all its days need their actuals.
-    since = lookback_start(as_of).replace(day=1)
-    facts = dated(prescriptions(warehouse).where(_is_projected()), since, before=as_of)
+    return lookback_start(as_of).replace(day=1)
+
+
+def summed(warehouse: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The facts, scanned and parsed once, as sums per plan key and as sums per day.
+
+    The first say whether their rows are ``dated_before`` the run date.
+    """
+    facts = read_dates(prescriptions(warehouse))
+    facts = facts.withColumn("dated_before", F.col("event_date") < as_of)
+    levels = {"key": ["category", *AREA, "dated_before"], "day": ["event_date"]}
+    sums = compact(materialize(subtotals(facts, ["subcategory", "period"], levels, *_totals())))
+    return sums.where("level = 'key'"), sums.where("level = 'day'")
+
+
+def outlook_days(warehouse: Warehouse, as_of: date, **more_keys: Column) -> DataFrame:
+    """The sums per day that outlooks need from ``as_of`` to the end of its month, and no others."""
+    facts = projected_prescriptions(warehouse)
+    facts = facts.where(in_current_period(as_of) | may_be_dated(facts, _first_day_shown(as_of)))
+    days = facts.withColumns(more_keys).groupBy("subcategory", "period", "event_date", *more_keys)
+    return compact(materialize(read_dates(days.agg(*_totals()))))
+
+
+def _totals() -> list[Column]:
+    return [total(name).alias(name) for name in ("qty", "amount")]
+
+
+def daily(warehouse: Warehouse, facts: DataFrame, as_of: date) -> DataFrame:
+    """The daily report from lines or their sums per day, of which only past days play a part."""
+    facts = dated(facts.where(_is_projected()), _first_day_shown(as_of), before=as_of)
     sums = sum_by(facts, ["subcategory", "event_date"], "qty")
     days = weekday_forecast(sums, warehouse.special_days(), ["subcategory"], as_of)
     target = truncated(_month_target(warehouse, "pharmacy_qty", as_of))
@@ -64,16 +99,17 @@ def daily(warehouse: Warehouse, as_of: date) -> DataFrame:
     )
 
 
-def volume(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFrame:
+def volume(
+    warehouse: Warehouse, by_key: DataFrame, daily_report: DataFrame, as_of: date
+) -> DataFrame:
     """The volume report. Shares go by all pharmacy rows before the run date."""
-    facts = prescriptions(warehouse)
-    history = sum_by(dated(facts.where(_is_projected()), before=as_of), AREA, "qty")
+    history = sum_by(by_key.where(_is_projected() & F.col("dated_before")), AREA, "qty")
     estimate = share_of(
         month_end(daily_report, [], ["event_date"]).scalar(),
         F.when(F.col("group_total") > 0, F.col("share")),
     )
     estimates = with_share(history, [], "qty").select(*AREA, estimate.alias("estimate"))
-    rows = with_actuals(warehouse.sheet("pharmacy_qty"), facts, PLAN_KEYS, "qty")
+    rows = with_actuals(warehouse.sheet("pharmacy_qty"), by_key, PLAN_KEYS, "qty")
     actual = truncated(F.col("qty"))
     projected = gate_by_period(actual, F.expr("coalesce(estimate, 0)"), as_of)
     return lookup(rows, estimates, AREA).select(
@@ -85,9 +121,11 @@ def volume(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFr
     )
 
 
-def spend_outlook(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFrame:
+def spend_outlook(
+    warehouse: Warehouse, by_day: DataFrame, daily_report: DataFrame, as_of: date
+) -> DataFrame:
     """One row for the run date: the month's spend so far, its projection and its target."""
-    this_month = prescriptions(warehouse).where(_is_projected() & in_current_period(as_of))
+    this_month = by_day.where(_is_projected() & in_current_period(as_of))
     yesterday = F.col("event_date") == as_of - timedelta(days=1)
     remaining = daily_report.agg(
         F.expr("coalesce(max_by(cum_projected, event_date), 0)")
@@ -103,10 +141,10 @@ def spend_outlook(warehouse: Warehouse, daily_report: DataFrame, as_of: date) ->
     )
 
 
-def spend(warehouse: Warehouse, outlook: DataFrame, as_of: date) -> DataFrame:
+def spend(warehouse: Warehouse, by_key: DataFrame, outlook: DataFrame, as_of: date) -> DataFrame:
     """The spend report, given the one row of ``spend_outlook``."""
     targets = warehouse.sheet("pharmacy_spend", figure="target_amount")
-    rows = with_actuals(targets, prescriptions(warehouse), PLAN_KEYS, "amount")
+    rows = with_actuals(targets, by_key, PLAN_KEYS, "amount")
     company_wide = outlook.select("projected_amount").scalar()
     projected = (
         F.when(in_past_period(as_of), F.col("amount"))
@@ -120,19 +158,22 @@ def spend(warehouse: Warehouse, outlook: DataFrame, as_of: date) -> DataFrame:
 
 def pharmacy_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Pharmacy volume day by day: actuals through yesterday, weekday forecasts from today."""
-    return daily(Warehouse(spark, data_dir), as_of)
+    warehouse = Warehouse(spark, data_dir)
+    return daily(warehouse, prescriptions(warehouse), as_of)
 
 
 def pharmacy_volume(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every volume target with its actual, and the month end split by each area's history."""
     warehouse = Warehouse(spark, data_dir)
-    return volume(warehouse, daily(warehouse, as_of), as_of)
+    by_key, by_day = summed(warehouse, as_of)
+    return volume(warehouse, by_key, daily(warehouse, by_day, as_of), as_of)
 
 
 def pharmacy_spend_outlook(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The month's spend so far plus the remaining volume at the mean daily cost per pack."""
     warehouse = Warehouse(spark, data_dir)
-    return spend_outlook(warehouse, daily(warehouse, as_of), as_of)
+    by_day = outlook_days(warehouse, as_of)
+    return spend_outlook(warehouse, by_day, daily(warehouse, by_day, as_of), as_of)
 
 
 def pharmacy_amount(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -141,7 +182,10 @@ def pharmacy_amount(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
     In the current month ``projected_amount`` is the company-wide figure on every pharmacy row,
     so it must not be summed.
     """
-    return spend(Warehouse(spark, data_dir), pharmacy_spend_outlook(spark, data_dir, as_of), as_of)
+    warehouse = Warehouse(spark, data_dir)
+    by_key, by_day = summed(warehouse, as_of)
+    outlook = spend_outlook(warehouse, by_day, daily(warehouse, by_day, as_of), as_of)
+    return spend(warehouse, by_key, outlook, as_of)
 
 
 def pharmacy_unit_costs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES_AREA
+from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, RUN_DATE, SERIES_AREA
 from closecast.functions.dates import month_label
 from closecast.functions.numbers import as_double, mean, ratio
-from closecast.functions.periods import MONTHS_TO_CLOSE, last_closed_period, last_day
+from closecast.functions.periods import MONTHS_TO_CLOSE, last_closed_period, last_day, period_of
 from closecast.operators.aggregates import distinct_keys, keyed
 from closecast.operators.calendar import DAY_KINDS, day_spine, number_business_days
 from closecast.operators.joins import lookup, with_actuals
 from closecast.operators.reshape import (
     last_wide_rows,
+    period_columns,
     pivot_periods,
     repeat_for_months,
     unpivot_periods,
@@ -37,7 +38,7 @@ def _budget(warehouse: Warehouse, usage_rates: DataFrame, keys: Sequence[str]) -
     """
     stocks = (
         _readable_stock(warehouse)
-        .where(F.col("period").isin(PLAN_PERIODS))
+        .where(F.col("period").isin(list(period_columns(usage_rates))))
         .groupBy(*STOCK_KEYS)
         .agg(mean("figure").alias("stock"))
         .groupBy(*AREA)
@@ -57,7 +58,8 @@ def budget_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member stock per area with a column for each plan month; repeated entries are averaged."""
-    return pivot_periods(_readable_stock(Warehouse(spark, data_dir)), AREA, "figure", PLAN_PERIODS)
+    warehouse = Warehouse(spark, data_dir)
+    return pivot_periods(_readable_stock(warehouse), AREA, "figure", warehouse.plan_periods())
 
 
 def expand_periods(
@@ -98,8 +100,10 @@ def business_calendar(
 
     The calendar runs to the end of the plan unless ``last_period`` is given.
     """
-    days = day_spine(spark, first.replace(day=1), last_day(last_period or PLAN_PERIODS[-1]))
-    return number_business_days(days, Warehouse(spark, data_dir).special_days()).select(
+    warehouse = Warehouse(spark, data_dir)
+    last_period = last_period or max(warehouse.plan_periods(), default=period_of(first))
+    days = day_spine(spark, first.replace(day=1), last_day(last_period))
+    return number_business_days(days, warehouse.special_days()).select(
         "event_date",
         "weekday",
         month_label("event_date").alias("period"),

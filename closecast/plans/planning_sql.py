@@ -1,6 +1,5 @@
 """The planning tables in DuckDB SQL."""
 
-from closecast.domain import PLAN_PERIODS
 from closecast.functions.cells_sql import month_label
 from closecast.plans.outpatient_sql import MAPPED_FACTS, MONTHLY_VOLUMES
 from closecast.sources.warehouse_sql import (
@@ -27,9 +26,11 @@ _BUDGET = f"""
 BUDGET_VOLUME_SQL = f"SELECT * EXCLUDE (stock) FROM ({_BUDGET})"
 
 PIVOT_STOCK_SQL = f"""
-    SELECT zone, subzone,
-           {", ".join(f"max(stock) FILTER (period = '{p}') AS p{p}" for p in PLAN_PERIODS)}
-    FROM ({_STOCK}) GROUP BY zone, subzone"""
+    PIVOT (SELECT zone, subzone, 'p' || period AS label, stock
+           FROM (SELECT DISTINCT zone, subzone FROM ({_STOCK}))
+           CROSS JOIN (SELECT DISTINCT period FROM {grid("unit_price")})
+           LEFT JOIN ({_STOCK}) USING (zone, subzone, period))
+    ON label USING max(stock) GROUP BY zone, subzone"""
 
 EXPAND_PERIODS_SQL = f"""
     WITH months AS (

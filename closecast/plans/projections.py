@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, PLAN_PERIODS, RUN_DATE, SERIES, SERIES_AREA
+from closecast.domain import AREA, FIRST_PLAN_PERIOD, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.numbers import or_zero, ratio, total
 from closecast.functions.periods import first_day, last_day, period_of
 from closecast.functions.windows import running
@@ -39,7 +39,7 @@ def allocation_without_loss(
     planned = outpatient.planned_keys(warehouse).where(in_current_period(as_of))
     past = facts.where(in_past_period(as_of))
     history = with_actuals(planned, past, SERIES_AREA, "qty", unique=True)
-    month_ends = outpatient.month_ends(outpatient.daily(warehouse, facts, as_of))
+    month_ends = outpatient.month_ends(outpatient.projected_days(warehouse, facts, as_of))
     members = with_group_values(history, month_ends, ["subcategory"]).selectExpr(
         *SERIES_AREA, "greatest(qty, 0) AS weight", "coalesce(month_end, 0) AS month_end"
     )
@@ -88,7 +88,10 @@ def subzone_daily_forecast(spark: SparkSession, data_dir: str, as_of: date = RUN
 
 
 def forecast_backtest(
-    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, first_period: str = PLAN_PERIODS[0]
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RUN_DATE,
+    first_period: str = FIRST_PLAN_PERIOD,
 ) -> DataFrame:
     """The weekday forecast replayed for every day of the past months, beside how each closed.
 
@@ -164,7 +167,7 @@ def projection_drift(
     run_dates = run_dates or sorted({*around_gate, as_of})
     warehouse = Warehouse(spark, data_dir)
     first_seen = F.coalesce(*(F.when(loaded_before(day), day) for day in sorted(run_dates)))
-    volumes = outpatient.condensed(warehouse, min(run_dates), first_seen.alias("first_seen"))
+    volumes = outpatient.summed(warehouse, min(run_dates), first_seen=first_seen)
     replays = concurrently(spark, (partial(_replay, warehouse, volumes, day) for day in run_dates))
     snapshots = Snapshots(spark, scratch_folder(spark, "drift"))
     for day, rows in zip(run_dates, replays):
@@ -173,8 +176,7 @@ def projection_drift(
 
 
 def _replay(warehouse: Warehouse, volumes: DataFrame, day: date) -> DataFrame:
-    facts = volumes.where(F.col("first_seen") <= day)
-    rows = outpatient.allocation(warehouse, facts, outpatient.daily(warehouse, facts, day), day)
+    rows = outpatient.allocation(warehouse, volumes.where(F.col("first_seen") <= day), day)
     current = rows.where(in_current_period(day))
     return materialize(current.select(*SERIES_AREA, "actual", "projected"))
 

@@ -1,29 +1,36 @@
 """Checks on the inputs: what the reports would lose, double or value at zero."""
 
+import logging
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES_AREA
+from closecast.domain import AREA, PLAN_KEYS, RUN_DATE, SERIES_AREA
 from closecast.functions.cells import iso_date, number, strip
 from closecast.functions.numbers import total
 from closecast.functions.rules import first_match
+from closecast.functions.windows import running
 from closecast.operators.aggregates import distinct_keys, keyed, last_by
 from closecast.operators.checks import digest, orphans, unmatched_keys
 from closecast.operators.columns import as_doubles, fill_zero, stack
-from closecast.operators.filters import in_current_period, up_to_current_period
+from closecast.operators.filters import in_current_period, is_month, up_to_current_period
 from closecast.operators.joins import lookup, pair_up
+from closecast.operators.reshape import period_columns
 from closecast.plans.monthly import disability_orders
-from closecast.plans.outpatient import mapped, planned_keys
+from closecast.plans.outpatient import mapped, planned_keys, rates
 from closecast.plans.pharmacy import prescriptions
-from closecast.runtime import concurrently, scratch_folder
+from closecast.runtime import concurrently, materialize, scratch_folder
 from closecast.sinks.table import Table
 from closecast.sources.sheets import SHEETS
 from closecast.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 FINDING_COLUMNS = ["check_name", "position", "finding", "qty", "findings", "not_shown"]
+MULTIPLIER_CHECK = "outpatient_keys_without_multiplier"
 
 # The text columns that cleaning reads as a date or as a number.
 AUDITED_COLUMNS = {
@@ -52,14 +59,32 @@ def _pharmacy_orphans(warehouse: Warehouse) -> DataFrame:
 
 
 def _unpriced_keys(warehouse: Warehouse) -> DataFrame:
-    # A row of the price grid prices every plan period, so the grid need not be unpivoted.
-    in_plan = F.col("period").isin(PLAN_PERIODS)
-    targets = warehouse.raw_sheet("outpatient").withColumn("in_plan", in_plan)
+    # A row of the price grid prices each of its periods, so the grid need not be unpivoted.
     prices = warehouse.raw_sheet("unit_price").withColumn("in_plan", F.lit(True))
+    in_plan = F.col("period").isin(list(period_columns(prices)))
+    targets = warehouse.raw_sheet("outpatient").withColumn("in_plan", in_plan)
     unpriced = unmatched_keys(targets, prices, [*SERIES_AREA, "in_plan"])
     return unpriced.groupBy(*PLAN_KEYS).agg(F.min("row_no").alias("first_row_no"))
 
 
+def _keys_without_multiplier(warehouse: Warehouse) -> DataFrame:
+    priced = rates(warehouse).applied_to(as_doubles(planned_keys(warehouse), "target"))
+    flags = (F.isnull(name).alias(f"missing_{name}") for name in ("adjustment", "conversion"))
+    return priced.select(*PLAN_KEYS, "first_row_no", "target", "unit_price", *flags).where(
+        "unit_price IS NOT NULL AND (missing_adjustment OR missing_conversion)"
+    )
+
+
+def _key_findings(check_name: str, keys: DataFrame) -> DataFrame:
+    return keys.select(
+        F.lit(check_name).alias("check_name"),
+        F.array_join(F.array(*PLAN_KEYS), " | ", null_replacement="").alias("finding"),
+        "first_row_no",
+        *(F.lit(None).cast("string").alias(name) for name in AREA),
+        F.lit(None).cast("double").alias("qty"),
+    )
+
+
 def _area_findings(areas: DataFrame) -> DataFrame:
     return areas.withColumns(
         {"finding": F.concat_ws(" / ", *AREA), "first_row_no": F.lit(None).cast("long")}
@@ -68,14 +93,15 @@ def _area_findings(areas: DataFrame) -> DataFrame:
 
 def outpatient_findings(warehouse: Warehouse) -> DataFrame:
     """Areas without targets or prices, and target keys without a price."""
-    unpriced = _unpriced_keys(warehouse).select(
-        F.lit("outpatient_unpriced_keys").alias("check_name"),
-        F.array_join(F.array(*PLAN_KEYS), " | ", null_replacement="").alias("finding"),
-        "first_row_no",
-    )
+    unpriced = _key_findings("outpatient_unpriced_keys", _unpriced_keys(warehouse))
     return stack([_area_findings(_outpatient_orphans(warehouse)), unpriced])
 
 
+def multiplier_findings(warehouse: Warehouse) -> DataFrame:
+    """Priced target keys without an adjustment or a conversion."""
+    return _key_findings(MULTIPLIER_CHECK, _keys_without_multiplier(warehouse))
+
+
 def pharmacy_findings(warehouse: Warehouse) -> DataFrame:
     """Areas that are missing from either pharmacy target sheet."""
     return _area_findings(_pharmacy_orphans(warehouse))
@@ -86,37 +112,57 @@ def first_findings(findings: DataFrame) -> DataFrame:
     return digest(findings, [*AREA, "first_row_no"]).select(*FINDING_COLUMNS)
 
 
+def warn_of(findings: DataFrame) -> None:
+    """Log one warning for each check with findings. They never stop a run."""
+    digest = sorted(first_findings(findings).collect())
+    for check_name, rows in groupby(digest, key=lambda row: row.check_name):
+        shown = list(rows)
+        lines = [row.finding + ("" if row.qty is None else f": {row.qty:,.0f}") for row in shown]
+        if shown[0].not_shown:
+            lines.append(f"and {shown[0].not_shown} more")
+        log.warning("%s has %d findings: %s", check_name, shown[0].findings, "; ".join(lines))
+
+
 def orphan_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas with actuals that a target or price sheet lacks, and the volume that is lost."""
     warehouse = Warehouse(spark, data_dir)
     return stack([_outpatient_orphans(warehouse), _pharmacy_orphans(warehouse)])
 
 
-def rezoned_subzones(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
+def rezoned_subzones(
+    spark: SparkSession, data_dir: str, as_of: date = RUN_DATE, min_rows: int = 2
+) -> DataFrame:
     """Subzones whose outpatient rows have moved to a zone other than the one they are planned in.
 
     After a rezoning the targets under ``planned_zone`` show no actuals, and the ``qty`` under
-    ``current_zone``, there since ``first_period``, is in no report. The current zone is the one
-    with most rows in the subzone's latest period.
+    ``current_zone`` is in no report. That zone has had most of the subzone's rows in every month
+    since ``first_period``. Its ``row_count`` since then must reach ``min_rows``, so that a stray
+    row is not taken for a move.
     """
     warehouse = Warehouse(spark, data_dir)
-    areas = (
-        keyed(warehouse.table("outpatient_auths").where(up_to_current_period(as_of)), AREA)
-        .groupBy(*AREA, "period")
-        .agg(F.count("*").alias("row_count"), total("qty").alias("qty"))
+    facts = warehouse.table("outpatient_auths").where(is_month() & up_to_current_period(as_of))
+    months = keyed(facts, AREA).groupBy(*AREA, "period")
+    months = months.agg(F.count("*").alias("row_count"), total("qty").alias("qty"))
+    most_rows = F.struct("row_count", "zone")
+    leaders = last_by(months, ["subzone", "period"], ["zone", "row_count", "qty"], most_rows)
+    since = running(["subzone"], F.desc("period"))
+    unbroken = F.min("zone").over(since) == F.max("zone").over(since)
+    current = (
+        leaders.withColumn("unbroken", unbroken)
+        .where("unbroken")
         .groupBy(*AREA)
         .agg(
-            F.max(F.struct("period", "row_count", "zone")).alias("latest_use"),
             F.min("period").alias("first_period"),
             F.sum("qty").alias("qty"),
+            F.sum("row_count").alias("row_count"),
         )
+        .where(F.col("row_count") >= min_rows)
     )
-    current = last_by(areas, ["subzone"], ["zone", "first_period", "qty"], order="latest_use")
     planned = distinct_keys(warehouse.raw_sheet("outpatient").where(in_current_period(as_of)), AREA)
     unplanned = pair_up(current, planned, AREA, "left_anti")
     moved = pair_up(unplanned, planned.toDF("planned_zone", "subzone"), ["subzone"], "inner")
-    return moved.select(
-        "subzone", "planned_zone", F.col("zone").alias("current_zone"), "first_period", "qty"
+    return moved.selectExpr(
+        "subzone", "planned_zone", "zone AS current_zone", "first_period", "qty", "row_count"
     )
 
 
@@ -125,6 +171,16 @@ def keys_without_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return _unpriced_keys(Warehouse(spark, data_dir))
 
 
+def keys_without_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced outpatient target keys that are valued at zero for lack of a multiplier.
+
+    A conversion is missing only if the month before has none either. Findings are also logged.
+    """
+    keys = materialize(_keys_without_multiplier(Warehouse(spark, data_dir)))
+    warn_of(_key_findings(MULTIPLIER_CHECK, keys))
+    return keys
+
+
 def findings_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation as a warning: how many findings, the first ten, and how many more."""
     warehouse = Warehouse(spark, data_dir)

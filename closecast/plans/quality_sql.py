@@ -1,10 +1,11 @@
 """The checks on the inputs in DuckDB SQL."""
 
 from closecast.functions.cells_sql import iso_date, number, strip
-from closecast.plans.outpatient_sql import MAPPED_FACTS
+from closecast.plans.outpatient_sql import MAPPED_FACTS, RATES_IN_FORCE
 from closecast.plans.quality import AUDITED_COLUMNS
 from closecast.sources.warehouse_sql import (
     FIVE_KEYS,
+    IS_MONTH,
     MONTHLY_FACTS,
     OUTPATIENT_FACTS,
     PERIOD,
@@ -27,19 +28,28 @@ ORPHAN_ZONES_SQL = " UNION ALL ".join(
 )
 
 REZONED_SUBZONES_SQL = f"""
-    WITH facts AS (
-        SELECT * FROM outpatient_auths WHERE period <= {PERIOD} AND {none_null("zone, subzone")}),
-    homes AS (
-        SELECT zone, subzone FROM facts GROUP BY zone, subzone, period
-        QUALIFY row_number() OVER (PARTITION BY subzone
-                                   ORDER BY period DESC, count(*) DESC, zone DESC) = 1),
+    WITH leaders AS (
+        SELECT zone, subzone, period, count(*) AS row_count, coalesce(sum(qty), 0) AS qty
+        FROM outpatient_auths
+        WHERE {IS_MONTH} AND period <= {PERIOD} AND {none_null("zone, subzone")}
+        GROUP BY zone, subzone, period
+        QUALIFY row_number() OVER (PARTITION BY subzone, period
+                                   ORDER BY count(*) DESC, zone DESC) = 1),
+    unbroken AS (
+        SELECT l.* FROM leaders l ANTI JOIN leaders later
+        ON later.subzone = l.subzone AND later.period > l.period AND later.zone <> l.zone),
     planned AS (SELECT DISTINCT zone, subzone FROM {sheet("outpatient")} WHERE period = {PERIOD})
     SELECT f.subzone, p.zone AS planned_zone, f.zone AS current_zone, min(period) AS first_period,
-           coalesce(sum(qty), 0)::BIGINT AS qty
-    FROM (SELECT * FROM facts SEMI JOIN homes USING (zone, subzone)
-          ANTI JOIN planned USING (zone, subzone)) f
+           sum(qty)::BIGINT AS qty, sum(row_count)::BIGINT AS row_count
+    FROM (SELECT * FROM unbroken ANTI JOIN planned USING (zone, subzone)) f
     JOIN planned p ON p.subzone = f.subzone AND p.zone <> f.zone
-    GROUP BY ALL"""
+    GROUP BY ALL HAVING sum(f.row_count) >= 2"""
+
+KEYS_WITHOUT_MULTIPLIER_SQL = f"""
+    SELECT {FIVE_KEYS}, min(row_no) AS first_row_no, sum(figure)::DOUBLE AS target, unit_price,
+           adjustment IS NULL AS missing_adjustment, conversion IS NULL AS missing_conversion
+    FROM {sheet("outpatient")} JOIN ({RATES_IN_FORCE}) USING ({FIVE_KEYS})
+    WHERE adjustment IS NULL OR conversion IS NULL GROUP BY ALL"""
 
 KEYS_WITHOUT_VALUE_SQL = f"""
     SELECT {FIVE_KEYS}, min(row_no) AS first_row_no

@@ -19,8 +19,8 @@ from closecast.operators.columns import (
     stack,
     strip_keys,
 )
-from closecast.operators.filters import in_current_period
-from closecast.operators.joins import lookup, with_actuals
+from closecast.operators.filters import in_current_period, may_be_current_period
+from closecast.operators.joins import compact, lookup, with_actuals
 from closecast.operators.run_rate import project_at_run_rate
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
@@ -30,6 +30,7 @@ DRUGSTORE_KIND = "special medicines"
 SUPPLY_CLASSES = ["drugstore", "food", "other"]
 PROJECTED_ORIGINS = ["outpatient", "inpatient"]
 TARGET_KEYS = ["supply_class", "origin", "period"]
+DAY_KEYS = ["event_date", "origin"]
 
 
 def is_drugstore() -> Column:
@@ -49,7 +50,8 @@ def orders(warehouse: Warehouse) -> DataFrame:
 
 def current_drugstore_orders(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The drugstore orders booked in the current period, which the run rate is taken from."""
-    current = orders(warehouse).where(in_current_period(as_of) & is_drugstore())
+    candidates = warehouse.table("supply_auths").where(may_be_current_period(as_of))
+    current = clean_orders(candidates).where(in_current_period(as_of) & is_drugstore())
     return current.select("event_date", "origin", "amount", "qty")
 
 
@@ -71,16 +73,23 @@ def classified_orders(warehouse: Warehouse) -> DataFrame:
     return found.withColumn("supply_class", supply_class).drop("sells_food")
 
 
+def summed(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The orders, scanned once and summed per target key; the current drugstore ones per day."""
+    day = F.when(in_current_period(as_of) & is_drugstore(), F.col("event_date"))
+    groups = classified_orders(warehouse).groupBy(*TARGET_KEYS, day.alias("event_date"))
+    sums = groups.agg(total("amount").alias("amount"), total("qty").alias("qty"))
+    return compact(materialize(sums))
+
+
 def daily_spend(current_orders: DataFrame) -> DataFrame:
     """Spend per day and origin, computed once because the run rate reads it several times."""
-    return materialize(sum_by(current_orders, ["event_date", "origin"], "amount", "qty"))
+    return compact(materialize(sum_by(current_orders, DAY_KEYS, "amount", "qty")))
 
 
-def daily(warehouse: Warehouse, current_orders: DataFrame, as_of: date) -> DataFrame:
+def daily(warehouse: Warehouse, spend: DataFrame, as_of: date) -> DataFrame:
     """The daily report. An origin's target is its first row in the sheet, whatever the class."""
-    days = project_at_run_rate(
-        daily_spend(current_orders), warehouse.special_days(), "origin", PROJECTED_ORIGINS, as_of
-    )
+    special_days = warehouse.special_days()
+    days = project_at_run_rate(spend, special_days, "origin", PROJECTED_ORIGINS, as_of)
     listed = warehouse.sheet("supply", figure="target_amount").where(in_current_period(as_of))
     rows = lookup(days, first_by(listed, ["origin"], ["target_amount"]), ["origin"])
     return as_doubles(rows, "amount", "qty", "target_amount").select(
@@ -96,10 +105,12 @@ def daily(warehouse: Warehouse, current_orders: DataFrame, as_of: date) -> DataF
     )
 
 
-def spend_by_target(warehouse: Warehouse, daily_report: DataFrame, as_of: date) -> DataFrame:
+def spend_by_target(
+    warehouse: Warehouse, sums: DataFrame, daily_report: DataFrame, as_of: date
+) -> DataFrame:
     """Every supply target with its exact actuals and its ``projected_amount``."""
     targets = warehouse.sheet("supply", figure="target_amount")
-    rows = with_actuals(targets, classified_orders(warehouse), TARGET_KEYS, "amount", "qty")
+    rows = with_actuals(targets, sums, TARGET_KEYS, "amount", "qty")
     month_ends = daily_report.groupBy("origin").agg(F.max("projected_amount").alias("month_end"))
     projected = F.when(in_current_period(as_of), F.col("month_end")).otherwise(as_double("amount"))
     return rows.join(month_ends, "origin", "left").select(
@@ -132,7 +143,13 @@ def drugstore(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
 def supply_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Drugstore spend per day and origin, projected to month end by business days."""
     warehouse = Warehouse(spark, data_dir)
-    return daily(warehouse, current_drugstore_orders(warehouse, as_of), as_of)
+    return daily(warehouse, daily_spend(current_drugstore_orders(warehouse, as_of)), as_of)
+
+
+def _projected_spend(warehouse: Warehouse, as_of: date) -> DataFrame:
+    sums = summed(warehouse, as_of)
+    days = daily(warehouse, keyed(sums, DAY_KEYS).select(*DAY_KEYS, "amount", "qty"), as_of)
+    return spend_by_target(warehouse, sums, days, as_of)
 
 
 def supply_general(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
@@ -141,14 +158,13 @@ def supply_general(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -
     In the current month ``projected_amount`` is the origin's drugstore projection on the rows
     of all classes, so it must not be summed across them.
     """
-    days = supply_daily(spark, data_dir, as_of)
-    return general(spend_by_target(Warehouse(spark, data_dir), days, as_of))
+    return general(_projected_spend(Warehouse(spark, data_dir), as_of))
 
 
 def supply_drugstore(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Monthly drugstore spend and target, with credit notes shown beside them, not netted."""
-    warehouse, days = Warehouse(spark, data_dir), supply_daily(spark, data_dir, as_of)
-    return drugstore(warehouse, spend_by_target(warehouse, days, as_of))
+    warehouse = Warehouse(spark, data_dir)
+    return drugstore(warehouse, _projected_spend(warehouse, as_of))
 
 
 def supply_credit_notes(spark: SparkSession, data_dir: str) -> DataFrame:

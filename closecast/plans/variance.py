@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closecast.domain import AREA, PLAN_KEYS, PLAN_PERIODS, RUN_DATE, SERIES, SERIES_AREA
+from closecast.domain import AREA, FIRST_PLAN_PERIOD, PLAN_KEYS, RUN_DATE, SERIES, SERIES_AREA
 from closecast.functions.dates import period_number
 from closecast.functions.numbers import as_double, or_zero, ratio, round_to
 from closecast.functions.windows import running
 from closecast.operators.columns import as_doubles, read_numbers, strip_keys
-from closecast.operators.filters import in_past_period, up_to_current_period
+from closecast.operators.filters import in_past_period, is_month, up_to_current_period
 from closecast.operators.joins import with_actuals, with_group_values
 from closecast.operators.ranking import first_rows
 from closecast.operators.reshape import align_periods, subtotals
@@ -90,7 +90,7 @@ def overrun_streaks(
 ) -> DataFrame:
     """Series and areas that stayed above target month after month: the target may be wrong."""
     warehouse = Warehouse(spark, data_dir)
-    finished = F.col("period").isin(PLAN_PERIODS) & in_past_period(as_of)
+    finished = is_month() & (F.col("period") >= FIRST_PLAN_PERIOD) & in_past_period(as_of)
     targets = outpatient.planned_keys(warehouse).where(finished).where("target > 0")
     rows = with_actuals(targets, outpatient.mapped(warehouse), PLAN_KEYS, "qty", unique=True)
     # Along consecutive months the month number and the row number rise together.

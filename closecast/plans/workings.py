@@ -13,7 +13,7 @@ from closecast.operators import forecast, reshape, run_rate
 from closecast.operators.aggregates import keyed, period_total, sum_by
 from closecast.operators.calendar import DAY_KINDS, with_day_flags
 from closecast.operators.columns import as_doubles, stack
-from closecast.operators.filters import dated, in_current_period, in_past_period
+from closecast.operators.filters import dated, in_current_period, in_past_period, is_month
 from closecast.operators.joins import with_actuals
 from closecast.operators.mapping import with_service_category
 from closecast.operators.trailing import TRAILING_SPANS, latest_periods
@@ -61,8 +61,9 @@ def historical_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE)
 def allocate_by_share(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every area's part of the outpatient month end, also where no target lets it be shown."""
     warehouse = Warehouse(spark, data_dir)
-    facts = outpatient.condensed(warehouse, as_of)
-    return outpatient.area_estimates(facts, outpatient.daily(warehouse, facts, as_of), as_of)
+    sums = outpatient.summed(warehouse, as_of)
+    days = outpatient.projected_days(warehouse, outpatient.by_day(sums), as_of)
+    return outpatient.area_estimates(outpatient.by_key(sums), days, as_of)
 
 
 def target_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +105,10 @@ def unpivot_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_periods(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
-    """Outpatient volume per period, and whether that is closed, settling, current or future."""
+    """Outpatient volume per period: closed, settling, current, future or malformed."""
     status = first_match(
         {
+            "malformed": ~is_month(),
             "closed": F.col("period") <= last_closed_period(as_of),
             "settling": in_past_period(as_of),
             "current": in_current_period(as_of),

@@ -15,6 +15,7 @@ from closecast.sources.warehouse_sql import (
     AS_OF,
     FIVE_KEYS,
     FOUR_KEYS,
+    IS_MONTH,
     MONTHLY_FACTS,
     PERIOD,
     SPECIAL_DAYS,
@@ -69,7 +70,8 @@ UNPIVOT_PERIODS_SQL = f"""
 
 FILTER_PERIODS_SQL = f"""
     SELECT period,
-           CASE WHEN period <= {month_label(f"{AS_OF} - INTERVAL 5 MONTH")} THEN 'closed'
+           CASE WHEN NOT {IS_MONTH} THEN 'malformed'
+                WHEN period <= {month_label(f"{AS_OF} - INTERVAL 5 MONTH")} THEN 'closed'
                 WHEN period < {PERIOD} THEN 'settling' WHEN period = {PERIOD} THEN 'current'
                 ELSE 'future' END AS status,
            count(*) AS row_count, coalesce(sum(qty), 0)::BIGINT AS qty

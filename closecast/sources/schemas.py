@@ -1,8 +1,9 @@
-"""The declared schema of every input table. Most dates and numbers arrive as text."""
+"""The declared schema of every input table. Most dates and numbers arrive as text.
 
-from closecast.domain import PLAN_PERIODS
+``plan_grids`` also has a text column such as ``p202610`` for each month that its sheets cover.
+"""
 
-_GRID_CELLS = ", ".join(f"p{period} string" for period in PLAN_PERIODS)
+import re
 
 SCHEMAS = {
     "outpatient_auths": """
@@ -31,9 +32,9 @@ SCHEMAS = {
     "subzone_plans": """
         row_no bigint, sheet string, category string, subcategory string, zone string,
         subzone string, period string, figure string""",
-    "plan_grids": f"""
+    "plan_grids": """
         row_no bigint, sheet string, category string, subcategory string, zone string,
-        subzone string, {_GRID_CELLS}""",
+        subzone string""",
     "company_plans": """
         row_no bigint, sheet string, category string, subcategory string, zone string,
         supply_class string, origin string, period string, figure string""",
@@ -44,3 +45,7 @@ SCHEMAS = {
     "process_control": """
         process_id string, process_kind string, process_name string, last_updated string""",
 }
+
+
+def column_names(table: str) -> list[str]:
+    return re.findall(r"(\w+) [a-z]", SCHEMAS[table])

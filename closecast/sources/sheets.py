@@ -43,3 +43,11 @@ SHEETS = {
     "surgery_events": Sheet("company_plans", ["period"], default=None),
     "surgery_budget": Sheet("company_plans", ["period"], default=None),
 }
+
+# The lookup sheets of ``code_maps`` and the columns that each needs.
+CODE_SHEETS = {
+    "category": ["code", "mapped_to", "fallback"],
+    "subcategory": ["code", "mapped_to"],
+    "service": ["code", "mapped_to"],
+    "food_creditor": ["code"],
+}

@@ -1,4 +1,4 @@
-"""The inputs of a run: a folder with one Parquet table per report or workbook."""
+"""The inputs of a run: a folder with one table per report or workbook."""
 
 from __future__ import annotations
 
@@ -12,13 +12,20 @@ from pyspark.sql.types import StructType
 
 from closecast.functions.cells import strip
 from closecast.operators.calendar import special_day_flags
-from closecast.operators.joins import is_small
-from closecast.sources.schemas import SCHEMAS
+from closecast.operators.columns import quoted, stack
+from closecast.operators.joins import compact
+from closecast.operators.reshape import period_columns
+from closecast.sinks.folder import Folder
+from closecast.sinks.table import Table
+from closecast.sources.schemas import SCHEMAS, column_names
 from closecast.sources.sheets import SHEETS
 
 # The hand-kept tables that do not grow with the business.
 LOOKUP_TABLES = ("code_maps", "company_plans", "special_days")
 
+# The table whose sheets have a column for each period.
+WIDE_TABLE = "plan_grids"
+
 
 def loaded_before(day: date) -> Column:
     """True for rows that the warehouse got before 00:00 on ``day``."""
@@ -27,7 +34,11 @@ def loaded_before(day: date) -> Column:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Reads ``<folder>/<table>.parquet``, which may be a file or a folder of files."""
+    """Reads ``<folder>/<table>.parquet``, which may be a file or a folder of files.
+
+    Tables and single sheets that were stored under ``<folder>/loaded`` take the place of what
+    those files hold. The files themselves are never changed, and need not exist then.
+    """
 
     spark: SparkSession
     folder: str
@@ -43,20 +54,16 @@ class Warehouse:
         return replace(self, stand_ins={**self.stand_ins, **tables})
 
     def with_further_columns(self, name: str) -> Warehouse:
-        """The warehouse in which a table also has the undeclared columns of its files."""
-        found = {column.name: column for column in self.spark.read.parquet(self._path(name)).schema}
-        declared = {column.name: column for column in StructType.fromDDL(SCHEMAS[name])}
-        reader = self.spark.read.schema(StructType(list((found | declared).values())))
-        return self.replacing(**{name: reader.parquet(self._path(name))})
+        """The warehouse in which a table also has the undeclared columns of any of its files."""
+        return self.replacing(**{name: self._read(name, all_columns=True)})
 
     def table(self, name: str) -> DataFrame:
-        """An input table with its declared schema."""
+        """An input table with its declared columns; the wide one with all that it has."""
         rows = self.stand_ins.get(name)
         if rows is None:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        if name in LOOKUP_TABLES and is_small(rows):
-            # In one partition, a lookup is grouped and ranked without any shuffle.
-            rows = rows.coalesce(1)
+            rows = self._read(name, all_columns=name == WIDE_TABLE)
+        if name in LOOKUP_TABLES:
+            rows = compact(rows)
         if self.horizon and "loaded_at" in rows.columns:
             rows = rows.where(loaded_before(self.horizon))
         return rows
@@ -66,8 +73,11 @@ class Warehouse:
         return self.table(table).where(F.col("report") == name)
 
     def raw_sheet(self, name: str) -> DataFrame:
-        """A planning sheet as it was typed."""
-        return self.table(SHEETS[name].table).where(F.col("sheet") == name)
+        """A planning sheet as it was typed. A wide one has only its own periods."""
+        table = SHEETS[name].table
+        if table == WIDE_TABLE and table not in self.stand_ins:
+            return self._read(table, all_columns=True, sheet=name).where(F.col("sheet") == name)
+        return self.table(table).where(F.col("sheet") == name)
 
     def sheet(self, name: str, figure: str = "figure") -> DataFrame:
         """A long planning sheet: ``row_no``, its keys, and its figure as an exact number."""
@@ -75,6 +85,10 @@ class Warehouse:
         keys = [strip(key).alias(key) if rules.padded else key for key in rules.keys]
         return self.raw_sheet(name).select("row_no", *keys, rules.figure().alias(figure))
 
+    def plan_periods(self) -> list[str]:
+        """The months that the plan covers: those for which a wide sheet has a column."""
+        return sorted(period_columns(self.table(WIDE_TABLE)))
+
     def codes(self, name: str) -> DataFrame:
         """One of the lookup sheets."""
         return self.table("code_maps").where(F.col("sheet") == name)
@@ -83,5 +97,40 @@ class Warehouse:
         """One row per day of reduced activity, with a flag for each kind."""
         return special_day_flags(self.table("special_days"))
 
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def store_table(self, name: str, rows: DataFrame) -> int:
+        """Make ``rows`` the whole table and return their number. On an error the old one stands."""
+        loaded = self._loaded(name)
+        return loaded.replace(rows, loaded.notes() | {"whole": True})
+
+    def store_sheet(self, table: str, name: str, rows: DataFrame) -> int:
+        """Make ``rows`` one sheet of a table, leaving the others, and return their number."""
+        loaded = self._loaded(table)
+        notes = loaded.notes()
+        sheets = notes.get("sheets", {}) | {name: rows.columns}
+        return loaded.replace_slices([name], rows, notes | {"sheets": sheets})
+
+    def _loaded(self, name: str) -> Table:
+        by_sheet = F.col("sheet") if "sheet" in column_names(name) else None
+        return Table(self.spark, f"{self.folder}/loaded/{name}", by_sheet)
+
+    def _read(self, name: str, all_columns: bool, sheet: str | None = None) -> DataFrame:
+        """The table from wherever its parts are, or just the part that holds ``sheet``."""
+        loaded = self._loaded(name)
+        notes = loaded.notes()
+        if not notes:
+            return self._files(name, all_columns)
+        rows, sheets = loaded.read(), notes.get("sheets", {})
+        if sheet in sheets:
+            return rows.select(*(quoted(own) for own in sheets[sheet] if own in rows.columns))
+        if "whole" not in notes and f"{name}.parquet" in Folder(self.spark, self.folder).children():
+            others = self._files(name, all_columns).where(~F.col("sheet").isin(list(sheets)))
+            rows = others if sheet else stack([others, rows])
+        return rows if all_columns else rows.select(*column_names(name))
+
+    def _files(self, name: str, all_columns: bool) -> DataFrame:
+        path, schema = f"{self.folder}/{name}.parquet", SCHEMAS[name]
+        if all_columns:
+            found = self.spark.read.parquet(path, mergeSchema=True).schema
+            columns = {column.name: column for column in [*found, *StructType.fromDDL(schema)]}
+            schema = StructType(list(columns.values()))
+        return self.spark.read.schema(schema).parquet(path)

@@ -1,5 +1,6 @@
 """The cleaned inputs in DuckDB SQL, over views that are named like the tables."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from closecast.domain import RUN_DATE
@@ -8,6 +9,8 @@ from closecast.functions.cells_sql import iso_date, month_label, number, rounded
 AS_OF = f"DATE '{RUN_DATE}'"
 PERIOD = month_label(AS_OF)
 
+IS_MONTH = "regexp_full_match(period, '[0-9]{4}(0[1-9]|1[0-2])')"
+
 FOUR_KEYS = "category, subcategory, zone, subzone"
 FIVE_KEYS = f"{FOUR_KEYS}, period"
 
@@ -76,8 +79,13 @@ def run_on(query: str, day: date | str) -> str:
     return query.replace(AS_OF, f"DATE '{day}'")
 
 
+def over_tables(query: str, tables: Mapping[str, str]) -> str:
+    """The query with some tables replaced by statements over the true ones."""
+    changed = ", ".join(f"changed_{table} AS ({rows})" for table, rows in tables.items())
+    renamed = ", ".join(f"{table} AS (SELECT * FROM changed_{table})" for table in tables)
+    return f"WITH {changed} SELECT * FROM (WITH {renamed} SELECT * FROM ({query}))"
+
+
 def seeing(query: str, table: str, condition: str) -> str:
     """The query over only those rows of a table that pass a condition."""
-    return f"""
-        WITH seen_rows AS (SELECT * FROM {table} WHERE {condition})
-        SELECT * FROM (WITH {table} AS (SELECT * FROM seen_rows) SELECT * FROM ({query}))"""
+    return over_tables(query, {table: f"SELECT * FROM {table} WHERE {condition}"})

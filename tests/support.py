@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from closecast import catalog
+from closecast.functions.periods import period_range
 from closecast.sources.schemas import SCHEMAS
 
 # What a row holds in the columns that may never be null, unless a test says otherwise.
@@ -33,7 +34,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
 def write_table(path: Path, table: str, rows: Iterable[Mapping]) -> None:
     """Write rows given as dicts. Ids count up, and other columns that are left out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    records = []
+    rows, records = list(rows), []
+    if table == "plan_grids":
+        named = {name for row in rows for name in row if name[1:].isdecimal()}
+        for name in sorted(named | {f"p{period}" for period in period_range("202507", "202703")}):
+            schema = schema.append(pa.field(name, pa.string()))
     for place, row in enumerate(rows, start=1):
         assert set(row) <= set(schema.names), f"{table} has no {set(row) - set(schema.names)}"
         records.append(REQUIRED | dict.fromkeys(COUNTERS, place) | dict(row))

@@ -19,6 +19,7 @@ from tests.support import (
     run_sql,
     sql_of,
     values,
+    write_table,
     write_warehouse,
 )
 
@@ -93,13 +94,13 @@ def test_on_other_run_dates(spark, sample_dir, name, as_of):
     assert_matches_sql(report, run_on(sql_of(name), as_of), sample_dir)
 
 
-def test_a_column_added_to_the_other_services_comes_through(spark, tmp_path):
-    rows = [{"report": "outpatient_other", "qty": " 1d"}, {"report": "disability"}]
-    path = f"{write_warehouse(tmp_path, monthly_auths=rows)}/monthly_auths.parquet"
-    pq.write_table(pq.read_table(path).append_column("Co-pay pct.", [[12.5, 0.0]]), path)
+def test_a_column_that_only_a_later_file_has_comes_through_the_other_services(spark, tmp_path):
+    older, newer = (tmp_path / "monthly_auths.parquet" / f"{name}.parquet" for name in "ab")
+    write_table(older, "monthly_auths", [{"report": "outpatient_other", "qty": " 1d"}, {}])
+    pq.write_table(pq.read_table(older).append_column("Co-pay pct.", [[12.5, 0.0]]), newer)
     report = REPORTS["outpatient_other"](spark, str(tmp_path))
     assert report.columns[-1] == "Co-pay pct."
-    assert [(row.qty, row[-1]) for row in report.collect()] == [(" 1d", 12.5)]
+    assert {(row.qty, row[-1]) for row in report.collect()} == {(" 1d", 12.5), (" 1d", None)}
 
 
 def test_rows_with_unreadable_cells_are_quarantined_unchanged(spark, tmp_path):
@@ -115,20 +116,29 @@ def test_rows_with_unreadable_cells_are_quarantined_unchanged(spark, tmp_path):
 
 def test_a_rezoned_subzone_is_told_from_a_stray_row(spark, tmp_path):
     seen = [
+        ("moved", "South", "202506"),
         ("moved", "North", "202607"),
         ("moved", "South", "202608"),
         ("moved", "South", "202610"),
         ("stayed", "North", "202610"),
         ("stayed", "North", "202610"),
         ("stayed", "South", "202610"),
+        *[("quiet", "North", "202609")] * 200,
+        ("quiet", "South", "202610"),
     ]
     data_dir = write_warehouse(
         tmp_path,
         outpatient_auths=[dict(zip(["subzone", "zone", "period"], row), qty=2) for row in seen],
         subzone_plans=[
             {"sheet": "outpatient", "zone": "North", "subzone": subzone, "period": "202610"}
-            for subzone in ("moved", "moved", "stayed")
+            for subzone in ("moved", "moved", "stayed", "quiet")
         ],
     )
     found = REPORTS["rezoned_subzones"](spark, data_dir)
-    assert values(found) == [("moved", "North", "South", "202608", 4)]
+    assert values(found) == [("moved", "North", "South", "202608", 4, 2)]
+
+
+def test_a_period_that_is_no_month_is_called_malformed(spark, tmp_path):
+    expected = dict.fromkeys(["", " 202610", "n/a", "202613"], "malformed") | {"202612": "future"}
+    data_dir = write_warehouse(tmp_path, outpatient_auths=[{"period": text} for text in expected])
+    assert dict(values(REPORTS["filter_periods"](spark, data_dir), "period", "status")) == expected

@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from closecast.operators import joins
-from closecast.plans import outpatient, projections, variance
+from closecast.plans import outpatient, pharmacy, projections, supply, variance
 from closecast.runtime import (
     concurrently,
     materialize,
@@ -16,6 +16,7 @@ from closecast.runtime import (
     scratch_folder,
     settings,
 )
+from closecast.sources.schemas import column_names
 from tests.support import plan_of, recorded_writes
 
 
@@ -23,6 +24,13 @@ def scans_of(table, plans):
     return [line for plan in plans for line in plan.splitlines() if f"{table}.parquet" in line]
 
 
+def reads_of(table, rows):
+    """How often the optimised plan, its subqueries included, reads a table of authorisations."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    columns = r"#\d+L?,".join(column_names(table))
+    return len(re.findall(rf"Relation \[{columns}", plan))
+
+
 @pytest.fixture(autouse=True)
 def plans_in_full(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
@@ -49,6 +57,36 @@ def test_mapping_shuffles_nothing(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan_of(outpatient.map_hierarchy(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("report", "table"),
+    [
+        (outpatient.outpatient_variance, "outpatient_auths"),
+        (pharmacy.pharmacy_volume, "pharmacy_auths"),
+        (pharmacy.pharmacy_amount, "pharmacy_auths"),
+        (pharmacy.pharmacy_spend_outlook, "pharmacy_auths"),
+        (supply.supply_general, "supply_auths"),
+        (supply.supply_drugstore, "supply_auths"),
+    ],
+)
+def test_the_facts_are_scanned_once(spark, sample_dir, written, report, table):
+    steps = [report(spark, sample_dir), *written]
+    assert sum(reads_of(table, step) for step in steps) == 1
+
+
+def test_the_month_of_the_supply_run_rate_reaches_the_scan(spark, sample_dir, written):
+    supply.supply_daily(spark, sample_dir)
+    [scan] = scans_of("supply_auths", map(plan_of, written))
+    assert "And(GreaterThanOrEqual(period,202610),LessThan(period,202611))" in scan
+
+
+def test_the_variance_shuffles_its_volumes_and_its_prices_once_each(spark, sample_dir):
+    report = outpatient.outpatient_variance(spark, sample_dir)
+    report.collect()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(report))
+    keys = [re.sub(r"#\d+", "", shuffle) for shuffle in shuffles]
+    assert keys == ["category, subcategory, zone, subzone"] * 2
+
+
 def test_replayed_runs_share_one_scan_of_the_facts(spark, sample_dir, written):
     projections.projection_drift(spark, sample_dir)
     assert len(scans_of("outpatient_auths", map(plan_of, written))) == 1
