@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.cells import moment, strip
-from closecast.operators.ranking import first_rows
 from closecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -16,9 +15,6 @@ log = logging.getLogger(__name__)
 WATCHED_PROCESSES = ("6", "14", "17", "37")
 WATCHED_DATASETS = ("ds1", "ds2")
 
-# A notice is a chat message. The returned table has all rows, however many there are.
-MAX_NOTICE_ENTRIES = 50
-
 
 def warehouse_freshness(
     spark: SparkSession,
@@ -52,8 +48,8 @@ def warehouse_freshness(
 
 def _announce(rows: DataFrame) -> None:
     entry = F.concat_ws(": ", "process_name", F.coalesce("last_updated", F.lit("unknown")))
-    entries = rows.select("process_kind", entry.alias("entry"))
-    listed = first_rows(entries, ["process_kind"], ["entry"], MAX_NOTICE_ENTRIES).collect()
+    # The control table has a few rows for each load, however many facts there are.
+    listed = sorted(rows.select("process_kind", entry.alias("entry")).collect())
     for kind, title in {"process": "Warehouse processes", "dataset": "Datasets"}.items():
         lines = [row.entry for row in listed if row.process_kind == kind]
         log.info("%s last updated: %s", title, "; ".join(lines) or "none found")

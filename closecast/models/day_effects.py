@@ -5,6 +5,9 @@ import numpy as np
 TOLERANCE = 1e-10
 MAX_SWEEPS = 10_000
 
+# A weekday whose volume all falls on special days would drive a factor to 0 or infinity.
+FACTOR_RANGE = 1e-3, 1e3
+
 # How many days it takes for a day's weight in the current level to halve.
 HALF_LIVES = np.array([4.0, 8.0, 16.0, 32.0, 64.0, 128.0, 512.0])
 
@@ -29,10 +32,11 @@ def fit_day_effects(
             days = flags[:, kind]
             factors[kind] = 1.0
             without_kind = levels[weekday[days]] * day_scale(flags[days], factors)
-            factors[kind] = _divide(volume[days].sum(), without_kind.sum())
+            factor = _divide(volume[days].sum(), without_kind.sum())
+            factors[kind] = np.clip(factor, *FACTOR_RANGE) if factor > 0 else factor
         if np.allclose(factors, previous, rtol=TOLERANCE, atol=0):
-            break
-    return levels, factors
+            return levels, factors
+    raise RuntimeError(f"The day effects have not converged after {MAX_SWEEPS} sweeps.")
 
 
 def day_scale(flags: np.ndarray, factors: np.ndarray) -> np.ndarray:

@@ -2,10 +2,12 @@
 
 import logging
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
 from closecast.domain import RUN_DATE
+from closecast.functions.cells_sql import iso_date
 from closecast.jobs import daily, freshness, inpatient, monthly, outpatient, pharmacy, supply
 from closecast.jobs.freshness_sql import WAREHOUSE_FRESHNESS_SQL
 from closecast.jobs.line import Run
@@ -14,9 +16,11 @@ from closecast.jobs.supply_sql import SUPPLY_JOB_SQL
 from closecast.plans import inpatient_sql, monthly_sql, pharmacy_sql
 from closecast.sinks.stage import NotStaged
 from closecast.sinks.store import EXPORT, SERVING
-from tests.support import assert_matches_sql, run_sql, sql_of, values
+from closecast.sources.warehouse_sql import seeing
+from tests.support import assert_matches_sql, run_sql, sql_of, values, write_warehouse
 
 REPORTS = [report.name for line in daily.LINES.values() for report in line.reports]
+KNOWN_FEED = "feed IN ('pharmacy', 'vaccines')"
 ACCUMULATED_SQL = {
     "pharmacy_amount_tracker": pharmacy_sql.PHARMACY_SPEND_OUTLOOK_SQL,
     "inpatient_stays_history": inpatient_sql.INPATIENT_STAYS_SQL,
@@ -34,7 +38,35 @@ def finished(spark, messy_dir):
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_is_published_as_its_sql_states(finished, messy_dir, name):
     snapshot = finished.store.snapshots(name).on(RUN_DATE).drop("load_date")
-    assert_matches_sql(snapshot, ACCUMULATED_SQL.get(name) or sql_of(name), messy_dir)
+    query = seeing(ACCUMULATED_SQL.get(name) or sql_of(name), "pharmacy_auths", KNOWN_FEED)
+    assert_matches_sql(snapshot, query, messy_dir)
+
+
+@pytest.mark.parametrize(
+    ("line", "table", "staged", "name"),
+    [
+        (outpatient.LINE, "outpatient_auths", "true", "outpatient_variance"),
+        (pharmacy.LINE, "pharmacy_auths", KNOWN_FEED, "pharmacy_volume"),
+    ],
+    ids=["outpatient", "pharmacy"],
+)
+def test_a_normal_day_restates_and_then_publishes(spark, messy_dir, line, table, staged, name):
+    run = Run.over(spark, messy_dir, RUN_DATE)
+    earlier = run.warehouse.known_before(date(2026, 10, 1))
+    line.stage(replace(run, warehouse=earlier, complete_sync=True))
+    line.run(replace(run, skip=[EXPORT, SERVING]))
+    kept = f"{iso_date()} < DATE '2026-04-21' AND loaded_at < DATE '2026-10-01'"
+    restated = f"{staged} AND ({kept} OR {iso_date()} >= DATE '2026-04-21')"
+    snapshot = run.store.snapshots(name).on(RUN_DATE).drop("load_date")
+    assert_matches_sql(snapshot, seeing(sql_of(name), table, restated), messy_dir)
+
+
+def test_rows_of_an_unknown_pharmacy_feed_are_counted_in_a_warning(spark, tmp_path, caplog):
+    feeds = [{"feed": feed} for feed in ("vaccines", "Pharmacy", "mail order")]
+    run = Run.over(spark, write_warehouse(tmp_path, pharmacy_auths=feeds), RUN_DATE)
+    pharmacy.LINE.stage(replace(run, complete_sync=True))
+    assert run.store.stage(pharmacy.AUTHS_STAGE).read().count() == 1
+    assert "2 pharmacy rows are not staged" in caplog.text
 
 
 @pytest.mark.parametrize("line", daily.LINES.values(), ids=daily.LINES)
@@ -106,3 +138,10 @@ def test_freshness_is_announced_in_two_notices(spark, messy_dir, caplog):
     notices = dict(zip(["process", "dataset"], caplog.messages, strict=True))
     for kind, _, last_updated in run_sql(WAREHOUSE_FRESHNESS_SQL, messy_dir):
         assert (last_updated or "") in notices[kind]
+
+
+def test_every_watched_load_is_announced(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "closecast")
+    loads = [{"process_id": "6", "process_kind": "process", "process_name": "nightly"}] * 60
+    freshness.warehouse_freshness(spark, write_warehouse(tmp_path, process_control=loads))
+    assert caplog.text.count("nightly: unknown") == 60

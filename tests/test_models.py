@@ -272,3 +272,14 @@ def test_root_causes_are_few_and_explain_part_of_the_overrun(spark, messy_dir):
     assert sorted(cause.position for cause in causes) == [1, 2, 3]
     assert all(cause.valued_gap > 0 for cause in causes)
     assert 0 < sum(cause.overrun_share for cause in causes) <= 1
+
+
+def test_a_day_fit_ends_even_without_a_finite_optimum_and_raises_if_cut_short(monkeypatch):
+    weekday, flags, volume = np.arange(70) % 7, np.zeros((70, 1), bool), np.zeros(70)
+    flags[0], volume[0] = True, 5
+    levels, factors = day_effects.fit_day_effects(weekday, flags, volume)
+    assert levels[0] * factors[0] == pytest.approx(5, rel=0.01)
+
+    monkeypatch.setattr(day_effects, "MAX_SWEEPS", 2)
+    with pytest.raises(RuntimeError, match="not converged"):
+        day_effects.fit_day_effects(weekday, flags, volume)
