@@ -1,15 +1,18 @@
 """Watching the streams for areas that have no targets, as happens after a rezoning."""
 
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closecast.domain import AREA
-from closecast.functions.numbers import as_double, total
-from closecast.operators.aggregates import keyed
-from closecast.operators.columns import read_numbers, stack
+from closecast.functions.numbers import total
+from closecast.operators.aggregates import fingerprint, keyed
+from closecast.operators.columns import as_doubles, read_numbers, stack
 from closecast.operators.joins import lookup
 from closecast.runtime import materialize
-from closecast.sinks.table import Table
+from closecast.sinks.table import Table, by_area
 from closecast.streaming.stream import Stream
 
 ALERT_KEYS = ["line", *AREA]
@@ -21,34 +24,56 @@ TARGET_SHEETS = {"outpatient": "outpatient", "pharmacy": "pharmacy_qty"}
 
 def orphan_alerts(stream: Stream) -> Table:
     """The table that ``start_orphan_alerts`` keeps."""
-    return stream.table("alerts")
+    return stream.table("alerts", by_area())
 
 
 def start_orphan_alerts(stream: Stream) -> StreamingQuery:
     """Keep one alert per line and unplanned area, with its volume and when it was seen.
 
-    Rows are summed per area before the sheets are consulted, so a busy area is one row.
+    Each batch is summed per area and added to a table of totals, once. Only the slices that it
+    touches are rewritten and judged. If the sheets have changed since the last start, all areas
+    are judged again, so mending a sheet withdraws its alerts.
     """
     warehouse = stream.following(*FACTS.values())
     arriving = stack(
         read_numbers(warehouse.table(table), "qty").select(
-            F.lit(line).alias("line"), *AREA, "qty", "loaded_at"
+            F.lit(line).alias("line"),
+            *AREA,
+            F.col("loaded_at").alias("first_loaded_at"),
+            F.col("loaded_at").alias("last_loaded_at"),
+            F.lit(1).alias("row_count"),
+            "qty",
         )
         for line, table in FACTS.items()
     )
-    planned = stack(
+    listed = stack(
         warehouse.raw_sheet(sheet).select(F.lit(line).alias("line"), *AREA)
         for line, sheet in TARGET_SHEETS.items()
     )
-    areas = (
-        keyed(arriving, AREA)
-        .groupBy(*ALERT_KEYS)
-        .agg(
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.count("*").alias("row_count"),
-            as_double(total("qty")).alias("qty"),
-        )
+    planned = materialize(listed.distinct())
+    judged_by = {"sheets": fingerprint(planned)}
+    totals, alerts = stream.table("totals", by_area()), orphan_alerts(stream)
+
+    def judge(slices: Collection[str]) -> None:
+        unplanned = as_doubles(lookup(totals.read(slices), planned, ALERT_KEYS, "left_anti"), "qty")
+        alerts.replace_slices(slices, alerts.clustered(unplanned), judged_by)
+
+    def add(sums: DataFrame, batch_id: int) -> None:
+        touched = totals.slices_of(sums)
+        if totals.notes().get("batch") != batch_id:
+            merged = _summed(stack([totals.read(touched), sums])) if totals.exists() else sums
+            totals.replace_slices(touched, totals.clustered(merged), {"batch": batch_id})
+        judge(touched)
+
+    if totals.exists() and alerts.notes() != judged_by:
+        judge(totals.slices())
+    return stream.for_each_batch(keyed(arriving, AREA), "append", add, _summed)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ALERT_KEYS).agg(
+        F.min("first_loaded_at").alias("first_loaded_at"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.sum("row_count").alias("row_count"),
+        total("qty").cast("decimal(38, 6)").alias("qty"),
     )
-    unplanned = lookup(areas, materialize(planned.distinct()), ALERT_KEYS, "left_anti")
-    return stream.upsert_totals(unplanned, orphan_alerts(stream), ALERT_KEYS)

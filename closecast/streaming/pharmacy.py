@@ -7,19 +7,19 @@ from pyspark.sql.streaming import StreamingQuery
 from closecast.domain import PLAN_KEYS
 from closecast.functions.numbers import total
 from closecast.functions.windows import running
-from closecast.operators.aggregates import sum_by
+from closecast.operators.aggregates import fingerprint, sum_by
 from closecast.operators.columns import as_doubles, read_numbers, stack
 from closecast.operators.filters import dated
-from closecast.operators.joins import is_small, lookup, pair_up
+from closecast.operators.joins import lookup, narrowed_to, pair_up
 from closecast.plans.pharmacy import prescriptions
 from closecast.runtime import materialize
-from closecast.sinks.table import Table, by_period
+from closecast.sinks.table import Table, by_area, by_day, by_period
 from closecast.streaming.stream import Stream
 
 
 def distinct_lines(stream: Stream) -> Table:
     """The table that ``start_deduplication`` keeps."""
-    return stream.table("lines", by_period())
+    return stream.table("lines", by_day())
 
 
 def start_deduplication(stream: Stream) -> StreamingQuery:
@@ -27,6 +27,7 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
 
     Copies agree in everything but ``loaded_at``. The stored lines are the memory of what has
     been seen, so there is no state that grows without end, and a replayed batch adds nothing.
+    A batch reads only the days that it touches, and shuffles few more lines than it has.
     """
     arriving = stream.following("pharmacy_auths").table("pharmacy_auths")
     identity, table = arriving.drop("loaded_at").columns, distinct_lines(stream)
@@ -37,9 +38,7 @@ def start_deduplication(stream: Stream) -> StreamingQuery:
     def store_new_lines(lines: DataFrame, _: int) -> None:
         if table.exists():
             stored = table.read(table.slices_of(lines)).select(*identity)
-            if is_small(lines):
-                # Narrowed to the lines of the batch, the stored ones need hardly be shuffled.
-                stored = lookup(stored, lines, identity, "left_semi", nulls_match=True)
+            stored = narrowed_to(stored, lines, identity)
             lines = pair_up(lines, stored, identity, "left_anti", nulls_match=True)
         table.append(lines)
 
@@ -57,18 +56,23 @@ def line_summary(stream: Stream) -> DataFrame:
 
 def breach_alerts(stream: Stream) -> Table:
     """The table that ``start_breach_alerts`` keeps."""
-    return stream.table("alerts", by_period())
+    return stream.table("alerts", by_area(by_period()))
 
 
 def start_breach_alerts(stream: Stream) -> StreamingQuery:
     """Keep an alert for every key whose running spend has passed its target.
 
     Each batch adds its daily sums to a ledger, once. The keys that it touches are then judged
-    again from the ledger, so a late row or a reversal can move or withdraw an alert.
+    again from the ledger, so a late row or a reversal can move or withdraw an alert. If the
+    targets have changed since the last start, all keys are judged again.
     """
     planned = stream.sheets.sheet("pharmacy_spend", figure="target_amount")
     targets = materialize(sum_by(planned, PLAN_KEYS, "target_amount").where("target_amount > 0"))
-    ledger, alerts = stream.table("ledger", by_period()), breach_alerts(stream)
+    judged_by = {"sheets": fingerprint(targets)}
+    ledger, alerts = stream.table("ledger", by_area(by_period())), breach_alerts(stream)
+    if ledger.exists() and alerts.notes() != judged_by:
+        judged = first_breaches(pair_up(ledger.read(), targets, PLAN_KEYS, "inner"))
+        alerts.replace(alerts.clustered(judged), judged_by)
 
     def daily_spend(batch: DataFrame) -> DataFrame:
         return sum_by(batch, [*PLAN_KEYS, "event_date"], "amount")
@@ -76,14 +80,14 @@ def start_breach_alerts(stream: Stream) -> StreamingQuery:
     def revise_alerts(spend: DataFrame, batch_id: int) -> None:
         if ledger.notes().get("batch") != batch_id:
             ledger.append(spend, notes={"batch": batch_id})
-        periods, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
-        history = lookup(ledger.read(periods), touched, PLAN_KEYS, "left_semi")
-        watched = lookup(targets, touched, PLAN_KEYS, "left_semi")
+        slices, touched = ledger.slices_of(spend), spend.select(*PLAN_KEYS)
+        history = narrowed_to(ledger.read(slices), touched, PLAN_KEYS)
+        watched = lookup(narrowed_to(targets, touched, PLAN_KEYS), touched, PLAN_KEYS, "left_semi")
         revised = first_breaches(pair_up(history, watched, PLAN_KEYS, "inner"))
         if alerts.exists():
-            untouched = lookup(alerts.read(periods), touched, PLAN_KEYS, "left_anti")
+            untouched = lookup(alerts.read(slices), touched, PLAN_KEYS, "left_anti")
             revised = stack([revised, untouched])
-        alerts.replace_slices(periods, alerts.clustered(revised))
+        alerts.replace_slices(slices, alerts.clustered(revised), judged_by)
 
     arriving = dated(prescriptions(stream.following("pharmacy_auths")))
     return stream.for_each_batch(

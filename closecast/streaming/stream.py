@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from closecast.runtime import materialized_briefly, settings
+from closecast.runtime import materialized_briefly
+from closecast.sinks.retention import expire
 from closecast.sinks.serving import merge
 from closecast.sinks.table import Table
 from closecast.sources.schemas import SCHEMAS
@@ -23,7 +25,11 @@ class Stream:
     Facts arrive as Parquet files under ``<landing>/<table>``, and ``sheets`` has the static
     tables. The job keeps its tables and its progress under ``output``; started again with the
     same folder, it carries on where it stopped. Without an ``interval`` it takes what has
-    arrived and ends.
+    arrived and ends. The sheets are read at each start.
+
+    Every batch writes a file for each of the ``state_partitions``, so by default there is about
+    one per core; a query keeps the number that it first started with. With ``expire_after``, the
+    job removes the copies that it has itself written and replaced, once they are that old.
     """
 
     sheets: Warehouse
@@ -31,6 +37,8 @@ class Stream:
     output: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
+    expire_after: timedelta | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -39,8 +47,9 @@ class Stream:
     def following(self, *tables: str) -> Warehouse:
         """The warehouse with streams for some tables, so the batch plans apply unchanged."""
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True}
+        session = self._own_session()
         streams = {
-            table: self.spark.readStream.schema(SCHEMAS[table])
+            table: session.readStream.schema(SCHEMAS[table])
             .options(**options)
             .parquet(f"{self.landing}/{table}")
             for table in tables
@@ -51,15 +60,8 @@ class Stream:
         return Table(self.spark, f"{self.output}/{name}", slice_by)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query with about one state partition per core.
-
-        Every batch writes a file for each of them, so the thousands that suit a batch job would
-        cost more than the work. A query keeps the number that it first started with.
-        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        cores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-        with settings(self.spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
+        return writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/progress")
 
     def for_each_batch(
         self,
@@ -77,6 +79,8 @@ class Stream:
         def process(batch: DataFrame, number: int) -> None:
             with materialized_briefly(self.spark, reduce(batch)) as stored:
                 handle(stored, number)
+            if self.expire_after is not None:
+                expire(self.spark, self.output, self.expire_after)
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(process))
 
@@ -85,3 +89,13 @@ class Stream:
         return self.for_each_batch(
             totals, "update", lambda changed, _: merge(table, changed, "upsert", keys)
         )
+
+    def _own_session(self) -> SparkSession:
+        """A session with the caller's settings, so that no other thread sees its partitions."""
+        session = self.spark.newSession()
+        for key, value in self.spark.conf.getAll.items():
+            if session.conf.isModifiable(key):
+                session.conf.set(key, value)
+        cores = max(self.spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions or cores)
+        return session

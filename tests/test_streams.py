@@ -1,11 +1,14 @@
 """Each stream over hand-made files, stopped and restarted with its last batch uncommitted."""
 
-from datetime import date, datetime
-from itertools import count
+from dataclasses import replace
+from datetime import date, datetime, timedelta
+from itertools import count, product
 from pathlib import Path
 
 import pytest
 
+from closecast.sinks.retention import replaced_copies
+from closecast.sinks.table import Table
 from closecast.sources.warehouse import Warehouse
 from closecast.streaming import orphans, outpatient, pharmacy, supply
 from closecast.streaming.stream import Stream
@@ -129,3 +132,59 @@ def test_orphans_are_judged_by_the_sheet_of_their_own_line(stream):
         ("outpatient", "South", datetime(2026, 8, 1), 2, 2),
         ("pharmacy", "North", datetime(2025, 1, 1), 1, 1.5),
     ]
+
+
+@pytest.mark.parametrize(
+    ("start", "tables"),
+    [
+        (pharmacy.start_deduplication, ["lines"]),
+        (pharmacy.start_breach_alerts, ["ledger", "alerts"]),
+        (orphans.start_orphan_alerts, ["totals", "alerts"]),
+    ],
+)
+def test_one_late_row_reads_and_rewrites_only_its_own_slice(stream, monkeypatch, start, tables):
+    history = [
+        LINE | {"subzone": f"N{at}", "period": f"2026{month}", "event_date": f"2026-{month}-{day}"}
+        for at, month, day in product(range(1, 7), ["05", "06"], [10, 11, 12])
+    ]
+    land(stream, "outpatient_auths")
+    land(stream, "pharmacy_auths", *(line | {"amount": "99"} for line in history))
+    start(stream).awaitTermination()
+    before = [stream.table(name).slices() for name in tables]
+
+    asked, read = [], Table.read
+    monkeypatch.setattr(Table, "read", lambda *given: asked.append(given[1]) or read(*given))
+    land(stream, "pharmacy_auths", LINE | {"event_date": "2026-06-11", "amount": "1"})
+    start(replace(stream, expire_after=timedelta(0))).awaitTermination()
+
+    assert asked and all(len(slices) == 1 for slices in asked)
+    for name, old in zip(tables, before):
+        new = stream.table(name).slices()
+        assert len(old) > 1 and sum(new[label] != old.get(label) for label in new) == 1
+    assert not list(replaced_copies(stream.spark, stream.output, timedelta(0)))
+
+
+def test_mended_sheets_withdraw_their_alerts_at_the_next_start(stream):
+    watches = [
+        (replace(stream, output=f"{stream.output}/{name}"), start, alerts)
+        for name, start, alerts in [
+            ("orphans", orphans.start_orphan_alerts, orphans.orphan_alerts),
+            ("breaches", pharmacy.start_breach_alerts, pharmacy.breach_alerts),
+        ]
+    ]
+    land(stream, "outpatient_auths")
+    land(stream, "pharmacy_auths", LINE | {"event_date": "2026-06-11", "amount": "100"})
+    mended = [dict(LINE, sheet=name, figure="500") for name in ("pharmacy_qty", "pharmacy_spend")]
+    for expected in (1, 0):
+        for own, start, alerts in watches:
+            start(own).awaitTermination()
+            assert alerts(own).read().count() == expected
+        write_table(Path(stream.sheets.folder, "subzone_plans.parquet"), "subzone_plans", mended)
+
+
+def test_state_partitions_are_set_in_a_session_of_the_stream_alone(spark, stream):
+    land(stream, "outpatient_auths")
+    arriving = replace(stream, state_partitions=3).following("outpatient_auths")
+    own = arriving.table("outpatient_auths").sparkSession.conf
+    assert [conf.get("spark.sql.shuffle.partitions") for conf in (own, spark.conf)] == ["3", "8"]
+    assert own.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
