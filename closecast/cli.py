@@ -1,19 +1,22 @@
 """The command line: ``python -m closecast <command>``, or the same through ``spark-submit``."""
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from closecast import catalog
-from closecast.jobs import daily, freshness, outpatient, pharmacy
+from closecast.jobs import daily, freshness, outpatient, pharmacy, rezoning
 from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.store import DESTINATIONS, EXPORT, SERVING, Store
-from closecast.sources.files import read_plan_sheet, read_report
+from closecast.sources import loading
+from closecast.sources.files import read_sheet
 from closecast.sources.schemas import SCHEMAS
 from closecast.sources.sheets import SHEETS
 from closecast.sources.warehouse import Warehouse
@@ -25,6 +28,7 @@ from closecast.streaming.supply import start_run_rates
 
 log = logging.getLogger(__name__)
 
+LINES = daily.LINES | {outpatient.PROJECTION_LINE.name: outpatient.PROJECTION_LINE}
 DATED_LINES = {"outpatient": outpatient, "pharmacy": pharmacy}
 STEPS = {"all": Line.run, "stage": Line.stage, "publish": Line.publish}
 STREAMS = {
@@ -44,25 +48,36 @@ SHARED_OPTIONS = {
 
 
 def ingest(options: argparse.Namespace) -> None:
-    """Add a table to a data folder from exported report files."""
-    rows = read_report(build_session(), options.path, options.format, SCHEMAS[options.table])
-    rows.write.parquet(f"{options.data}/{options.table}.parquet")
+    """Replace a table of a data folder by exported report files."""
+    loading.load_extract(_warehouse(options), options.table, options.path, options.format)
+
+
+def load_sheet(options: argparse.Namespace) -> None:
+    """Replace one hand-kept sheet of a data folder by a CSV file."""
+    loading.load_sheet(_warehouse(options), options.name, options.path)
 
 
 def check_sheet(options: argparse.Namespace) -> int:
-    """Show the rows of a hand-kept CSV sheet whose figure cannot be read."""
-    sheet = read_plan_sheet(build_session(), options.name, options.path)
-    unreadable = sheet.where("NOT readable").orderBy("row_no")
+    """Print every figure of a hand-kept CSV sheet that cannot be read, as it was typed."""
+    unreadable = loading.unreadable_cells(build_session(), options.name, options.path)
     if unreadable.isEmpty():
         return 0
-    unreadable.show(truncate=False)
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(unreadable.columns)
+    out.writerows(unreadable.orderBy("row_no", "period").toLocalIterator())
     return 1
 
 
+def rezone(options: argparse.Namespace) -> None:
+    """Restate the facts and sheets of a data folder under each subzone's current zone."""
+    warehouse = _warehouse(options)
+    rezoning.rezone(warehouse, read_sheet(warehouse.spark, options.path), warehouse)
+
+
 def run_lines(options: argparse.Namespace) -> int:
     """Stage and publish some lines of business, or all six."""
     run = replace(_run(options), complete_sync=options.complete_sync, skip=options.skip)
-    lines = [daily.LINES[name] for name in options.line or daily.LINES]
+    lines = [LINES[name] for name in options.line or daily.LINES]
     return 1 if daily.run_lines(run, lines, STEPS[options.step], options.resume) else 0
 
 
@@ -93,7 +108,7 @@ def list_files(options: argparse.Namespace) -> None:
 
 def list_superseded(options: argparse.Namespace) -> None:
     """Print the folders that later writes have replaced, for a retention job."""
-    for path in Store(build_session(), options.store).superseded():
+    for path in Store(build_session(), options.store).superseded(options.grace):
         print(path)
 
 
@@ -126,11 +141,25 @@ def make_report(options: argparse.Namespace) -> None:
 
 def follow(options: argparse.Namespace) -> None:
     """Process newly landed files, once or at an interval."""
-    sheets = Warehouse(build_session(), options.data)
-    stream = Stream(sheets, options.landing, options.output, interval=options.interval)
+    stream = Stream(
+        _warehouse(options),
+        options.landing,
+        options.output,
+        interval=options.interval,
+        state_partitions=options.state_partitions,
+        expire_after=options.expire_after,
+    )
     STREAMS[options.name](stream).awaitTermination()
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _warehouse(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.data)
+
+
 def _run_date(options: argparse.Namespace) -> date:
     return getattr(options, "run_date", None) or date.today()
 
@@ -155,12 +184,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("path", help="a file or a folder of files")
     option("--format", choices=["csv", "json", "orc", "parquet"], default="csv")
 
+    option = add("load-sheet", load_sheet, "--data")
+    option("name", choices=loading.SHEET_LAYOUTS)
+    option("path", help="a CSV file whose first line names the columns")
+
     option = add("check-sheet", check_sheet)
-    option("name", choices=[name for name, sheet in SHEETS.items() if sheet.table != "plan_grids"])
-    option("path", help="a CSV file with a header that names row_no, the keys and figure")
+    option("name", choices=SHEETS)
+    option("path", help="a CSV file whose first line names the columns")
+
+    add("rezone", rezone, "--data")("path", help="a CSV file with the columns subzone and zone")
 
     option = add("run", run_lines, *SHARED_OPTIONS)
-    option("--line", action="append", choices=daily.LINES, help="may be repeated")
+    option("--line", action="append", choices=LINES, help="may be repeated")
     option("--step", choices=STEPS, default="all")
     option("--complete-sync", action="store_true", help="load all history, as a first run must")
     option("--skip", action="append", choices=[EXPORT, SERVING], default=[])
@@ -180,7 +215,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("report")
 
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
-    add("superseded", list_superseded, "--store")
+    option = add("superseded", list_superseded, "--store")
+    option("--grace", type=_hours, default="0", metavar="HOURS", help="leave out more recent ones")
 
     option = add("freshness", check_freshness, "--data")
     option("--processes", nargs="*", default=freshness.WATCHED_PROCESSES, metavar="ID")
@@ -196,6 +232,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("--landing", required=True, help="folder with a subfolder of new files per table")
     option("--output", required=True, help="folder for the stream's tables and progress")
     option("--interval", help="such as '5 minutes'; without it the stream ends when idle")
+    option("--state-partitions", type=int, help="about one per core if left out")
+    option("--expire-after", type=_hours, metavar="HOURS", help="remove its own replaced copies")
     return parser
 
 
@@ -206,6 +244,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("closecast").setLevel(logging.INFO)
     try:
         return options.action(options) or 0
-    except NotWritten as error:
+    except (NotWritten, loading.InvalidSheet) as error:
         log.error("%s", error)
         return 1

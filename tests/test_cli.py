@@ -74,3 +74,13 @@ def test_a_sheet_check_fails_only_on_figures_that_the_sheet_cannot_read(tmp_path
     (tmp_path / "sheet.csv").write_text('row_no,period,figure\n1,202606,"7,5"\n')
     assert main(["check-sheet", "credit", f"{tmp_path}/sheet.csv"]) == 0
     assert main(["check-sheet", "stay_days", f"{tmp_path}/sheet.csv"]) == 1
+
+
+def test_a_sheet_check_lists_every_bad_cell_as_it_was_typed(tmp_path, capsys):
+    lines = [f"Lab,Blood,North,N{place},1,junk {place}\n" for place in range(1, 26)]
+    header = "category,subcategory,zone,subzone,p202606,p202607\n"
+    (tmp_path / "prices.csv").write_text("".join([header, *lines]))
+    assert main(["check-sheet", "unit_price", f"{tmp_path}/prices.csv"]) == 1
+    assert capsys.readouterr().out.splitlines()[1:] == [
+        f"{place},Lab,Blood,North,N{place},202607,junk {place}" for place in range(1, 26)
+    ]
