@@ -46,12 +46,15 @@ class KneserNey:
     grams: DataFrame
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = 5, min_count: int = 2) -> KneserNey:
+    def fit(
+        cls, texts: DataFrame, order: int = 5, min_count: int = 2, unknown: bytes = b""
+    ) -> KneserNey:
         """Count the n-grams of every ``text``. Null texts are empty, and repeated ones count.
 
         N-grams of over two bytes with a count below ``min_count`` are left out, and their
         probability goes to the backoff. Otherwise the model would know each text that it learned
-        from by heart, and find even noise predictable.
+        from by heart, and find even noise predictable. The same goes for n-grams that end in
+        one of the ``unknown`` bytes, which thus stay outside the vocabulary.
         """
         if not 3 <= order <= 7:
             raise ValueError("The order must lie between 3 and 7.")
@@ -70,6 +73,7 @@ class KneserNey:
         ]
         discount = F.lit(discounts)[F.col("n") - 1][F.least("count", F.lit(3)) - 1]
         pruned = (F.col("n") > 2) & (F.col("count") < min_count)
+        pruned |= F.col("gram").bitwiseAND(0xFF).isin(list(unknown))
         discount = F.when(pruned, F.col("count")).otherwise(discount)
         context = Window.partitionBy(F.shiftright("gram", 8))
         total = F.sum("count").over(context)

@@ -35,16 +35,19 @@ class QualityRules:
     ``max_repeat_percent`` percent of them in three-word windows that it repeats.
 
     Perplexity comes from a Kneser-Ney model of the whole corpus. Text that is too predictable is
-    boilerplate, and text that is too surprising is noise. A language's band reaches ``fence``
-    interquartile ranges beyond the quartiles of its distinct texts with words, on a logarithmic
-    scale, and a factor of ``min_margin`` at least. So no fixed share of a clean corpus is lost.
+    boilerplate, and text that is too surprising is noise. ``SYMBOLS`` are not in the model's
+    vocabulary, or a corpus with much markup would teach it that markup is natural.
+
+    A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its distinct
+    texts with words, on a logarithmic scale, and a factor of ``min_margin`` at least. So no fixed
+    share of a clean corpus is lost.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
     fence: float = 3.0
-    min_margin: float = 1.2
+    min_margin: float = 1.15
 
     def judge(self, docs: DataFrame, model: KneserNey | None = None) -> DataFrame:
         """For each row: ``doc_id``, the measures, ``base_failed``, ``kept`` and the perplexities.
@@ -64,7 +67,7 @@ class QualityRules:
             F.col("text").cast("string"),
             F.xxhash64("text").alias("text_key"),
         )
-        model = model or KneserNey.fit(texts, self.order)
+        model = model or KneserNey.fit(texts, self.order, unknown=SYMBOLS)
         counts = ", ".join(f"{name} long" for name in MEASURES)
         measured = map_slices(texts, _measure, f"doc_id long, lang string, text_key long, {counts}")
         scored = materialize(lookup(measured, model.perplexities(texts), ["text_key"]))

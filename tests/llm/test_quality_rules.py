@@ -42,7 +42,7 @@ def grams_of(text, order):
     return [padded[at : at + order] for at in range(len(padded) - order + 1)]
 
 
-def textbook_model(texts, order, min_count):
+def textbook_model(texts, order, min_count, unknown):
     """Interpolated modified Kneser-Ney, with dictionaries."""
     counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
     for n in range(order - 1, 0, -1):
@@ -56,7 +56,8 @@ def textbook_model(texts, order, min_count):
             fitted = [1 - 2 * y * t[2] / t[1], 2 - 3 * y * t[3] / t[2], 3 - 4 * y * t[4] / t[3]]
             discounts = fitted if min(fitted) > 0 else discounts
         for gram, count in level.items():
-            discount = count if n > 2 and count < min_count else discounts[min(count, 3) - 1]
+            pruned = (n > 2 and count < min_count) or gram[-1] in unknown
+            discount = count if pruned else discounts[min(count, 3) - 1]
             kept[gram] = count - discount
             totals[gram[:-1]] += count
             freed[gram[:-1]] += discount
@@ -72,15 +73,17 @@ def textbook_model(texts, order, min_count):
     return probability
 
 
-@pytest.mark.parametrize("order, min_count, shard_entries", [(5, 1, 10**6), (4, 2, 4000)])
-def test_perplexities_match_the_textbook_model(spark, sample_dir, order, min_count, shard_entries):
+@pytest.mark.parametrize(
+    "order, pruning, shard_entries", [(5, [1, b""], 10**6), (4, [2, b",#"], 1500)]
+)
+def test_perplexities_match_the_textbook_model(spark, sample_dir, order, pruning, shard_entries):
     texts = [text for (text,) in sample(spark, sample_dir).select("text").take(60)]
     training, scored = [*texts[:40], None], [*texts[30:], *ODD_TEXTS]
-    probability = textbook_model(training, order, min_count)
+    probability = textbook_model(training, order, *pruning)
     context = b" the"[1 - order :]
     assert sum(probability(context + bytes([byte])) for byte in range(256)) == pytest.approx(1)
 
-    model = KneserNey.fit(documents(spark, training), order, min_count)
+    model = KneserNey.fit(documents(spark, training), order, *pruning)
     keyed = documents(spark, scored).withColumnRenamed("doc_id", "text_key")
     found = [perplexity for _, perplexity in values(model.perplexities(keyed, shard_entries))]
     logs = [[math.log(probability(gram)) for gram in grams_of(text, order)] for text in scored]
@@ -96,7 +99,7 @@ def test_the_sample_is_measured_exactly_and_keeps_its_good_documents(spark, samp
 
     labelled = verdicts.join(sample(spark, sample_dir, "labels"), "doc_id").where("n_words >= 50")
     shares = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert shares[1] > 0.95 and shares[0] < 0.6
+    assert shares[1] > 0.95 and shares[0] < 0.05
 
 
 def test_both_ends_of_the_band_reject_and_odd_rows_get_a_verdict(spark, sample_dir):
