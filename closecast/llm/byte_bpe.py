@@ -26,7 +26,7 @@ from closecast.llm.arrays import (
     to_lists,
 )
 from closecast.llm.rank_queue import RankQueue
-from closecast.llm.tasks import map_slices
+from closecast.llm.tasks import SLICE_SIZE, map_slices
 
 # The usual split into pre-tokens: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,16 +64,22 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, docs: DataFrame) -> DataFrame:
+    def encode(self, docs: DataFrame, as_bytes: bool = False) -> DataFrame:
         """Every row of ``docs`` with ``token_ids`` in place of ``text``; no special tokens.
 
-        Texts of any length are taken whole, and a null or empty one has no ids. Rows are
-        independent, so repeated rows get the same ids and an empty table stays empty. Other
-        columns pass through, but one named ``token_ids`` is replaced.
+        The ids are an array or, ``as_bytes``, little-endian 32-bit integers. Texts of any length
+        are taken whole, and a null or empty one has no ids. Rows are independent, so repeated
+        rows get the same ids and an empty table stays empty. Other columns pass through, but one
+        named ``token_ids`` is replaced.
         """
+
+        def number(texts: pa.Array) -> pa.Array:
+            lists = self.encode_texts(texts)
+            return to_binary(*from_lists(lists)) if as_bytes else lists
+
         valid = docs.withColumn("text", F.make_valid_utf8("text"))
-        made = "token_ids array<int>"
-        return _replace(valid, "text", self.encode_texts, made, ENCODING_SLICE_BYTES, keep=False)
+        made = "token_ids binary" if as_bytes else "token_ids array<int>"
+        return _replace(valid, "text", number, made, ENCODING_SLICE_BYTES, keep=False)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with the bytes of its ``token_ids`` as ``decoded``, replacing such a column.
@@ -83,15 +89,16 @@ class ByteBpe:
         by_id = {rank: token for token, rank in self.ranks.items()}
         tokens = pa.array([by_id.get(rank) for rank in range(self.no_token + 1)], pa.binary())
 
-        def spell(lists: pa.Array) -> pa.Array:
-            ids, offsets = from_lists(lists)
+        def spell(cells: pa.Array) -> pa.Array:
+            is_list = pa.types.is_list(cells.type)
+            ids, offsets = from_lists(cells) if is_list else from_binary(cells, np.int32)
             known = (ids >= 0) & (ids < len(tokens))
             spelled = tokens.take(np.where(known, ids, len(tokens) - 1).astype(np.int32))
             data, bounds = from_binary(spelled)
             whole = segment_sums(np.asarray(spelled.is_null()), offsets) == 0
             return pc.if_else(whole, to_binary(data, bounds[offsets]), None)
 
-        return _replace(encoded, "token_ids", spell, "decoded binary", 1 << 20, keep=True)
+        return _replace(encoded, "token_ids", spell, "decoded binary", SLICE_SIZE, keep=True)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""

@@ -5,14 +5,9 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 operators' own docstrings say what becomes of odd rows.
 """
 
-import hashlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import from_lists
 from closecast.llm.byte_bpe import ByteBpe
 from closecast.llm.chats import ChatFormatter
 from closecast.llm.language_id import LanguageFilters
@@ -23,7 +18,6 @@ from closecast.llm.quality_classifier import QualityClassifier
 from closecast.llm.quality_rules import QualityRules
 from closecast.llm.repeated_text import RepeatRemover
 from closecast.llm.tables import read_table, vocabulary_file
-from closecast.llm.tasks import Columns, map_slices
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.runtime import scratch_folder
 
@@ -67,8 +61,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encoded_with_digests(docs, tokenizer_dir, with_ids=False)
+    docs = read_table(spark, data_dir, "documents")
+    return encoded_with_digests(docs, tokenizer_dir).drop("token_ids")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,28 +113,20 @@ def trained_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     return QualityClassifier.fit(docs, labels.where(~_in_fold(0, of=5)))
 
 
-def encoded_with_digests(
-    docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True
-) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and, if wanted, ``token_ids``.
+def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256`` and ``token_ids`` of each row.
 
-    Ids are hashed as little-endian 32-bit integers. The second digest is that of the text if
-    the ids decode to it.
+    The ids are little-endian 32-bit integers. If they decode to the text, the second digest is
+    the text's own.
     """
     bpe = ByteBpe.from_file(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-
-    def digest(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = from_lists(batch["token_ids"])
-        pieces = np.split(ids.astype("<u4"), offsets[1:-1])
-        return {
-            "n_tokens": np.diff(offsets),
-            "ids_sha256": [hashlib.sha256(piece).hexdigest() for piece in pieces],
-        }
-
-    decoded = bpe.decode(bpe.encode(docs.select(F.col("doc_id").cast("long"), "text")))
-    decoded = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return map_slices(decoded, digest, schema + ", token_ids array<int>" * with_ids, "token_ids")
+    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), as_bytes=True)).select(
+        "doc_id",
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:
