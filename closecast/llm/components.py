@@ -1,7 +1,6 @@
 """Connected components of a graph that is given as a table of links."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """
     links = materialize(_downward(links))
     while (tasks := math.ceil(links.count() / links_per_task)) > 0:
-        stars = links.repartition(tasks, "node").mapInArrow(_stars, "node long, root long")
-        links = materialize(stars)
+        shares = links.withColumn("share", F.pmod(F.xxhash64("node", "root"), F.lit(tasks)))
+        links = materialize(shares.groupBy("share").applyInArrow(_stars, "node long, root long"))
         if tasks == 1 or _is_settled(links):
             break
         links = materialize(_small_star(materialize(_large_star(links))))
@@ -58,11 +57,8 @@ def _is_settled(links: DataFrame) -> bool:
     return ends.groupBy("node").count().where("count > 1").isEmpty()
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["node"], batch["root"]]) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _stars(links: pa.Table) -> pa.Table:
+    nodes, places = np.unique(np.stack([links["node"], links["root"]]), return_inverse=True)
     left, right = places.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
@@ -71,4 +67,4 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root != root[root]).any():
             root = root[root]
     below = nodes != nodes[root]
-    yield pa.record_batch({"node": nodes[below], "root": nodes[root][below]})
+    return pa.table({"node": nodes[below], "root": nodes[root][below]})
