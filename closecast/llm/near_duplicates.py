@@ -19,13 +19,12 @@ from closecast.llm.arrays import (
     repeated,
     run_starts,
     segment_sums,
-    spread,
     to_binary,
 )
 from closecast.llm.overlaps import BLOCK_SETS, similar_groups
 from closecast.llm.partenum import PartEnum
 from closecast.llm.tables import ROW_KEY, keyed_rows, keyed_texts
-from closecast.llm.tasks import Columns, exchange, map_slices
+from closecast.llm.tasks import Columns, Exchange, map_slices
 from closecast.llm.texts import Texts
 from closecast.operators.joins import lookup, pair_up
 from closecast.operators.ranking import first_rows
@@ -127,19 +126,19 @@ class JaccardJoin:
     def _linkable_sets(self, texts: DataFrame, distinct: DataFrame) -> DataFrame:
         """The sets that share enough shingles with all others together to be similar to one."""
         total = distinct.agg(F.sum("size")).first()[0] or 1
-        shards = math.ceil(total / SHINGLES_PER_SHARD)
+        exchange = Exchange(math.ceil(total / SHINGLES_PER_SHARD))
 
-        def send(batch: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
-            return _shingle_entries(*self._shingles(batch), shards)
+        def send(batch: pa.RecordBatch) -> Columns:
+            return _shingle_entries(*self._shingles(batch))
 
         def spell_out(batch: pa.RecordBatch) -> Columns:
             keys, shingles, offsets = self._shingles(batch)
             elements = to_binary(shingles, offsets)
             return {"set_key": keys, "size": np.diff(offsets), "elements": elements}
 
-        entry = {"fingerprint": "int", "set_key": "long", "known": "int"}
-        partial = exchange(texts, send, entry, shards, _count_shared, "set_key long, shared long")
-        shared = partial.groupBy("set_key").agg(F.sum("shared").alias("shared"))
+        shingles = exchange.scatter(texts, send, fingerprint="int", set_key="long", known="int")
+        counts = exchange.relay(shingles, _count_shared, set_key="long", shared="long")
+        shared = exchange.gather(counts, _sum_shared, "set_key long, shared long")
         enough = 100 * F.col("shared") >= self.percent * F.col("size")
         linkable = pair_up(distinct, shared, ["set_key"], "inner").where(enough)
         leaders = linkable.select("leader.doc_id", "leader.text_key")
@@ -175,9 +174,7 @@ class JaccardJoin:
         return lookup(chosen, firsts, ["bucket"]).select("set_key", "first")
 
 
-def _shingle_entries(
-    keys: np.ndarray, shingles: np.ndarray, offsets: np.ndarray, shards: int
-) -> tuple[np.ndarray, Columns]:
+def _shingle_entries(keys: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> Columns:
     """What a slice tells the shards: each of its shingles once, with the set that has it.
 
     A shingle of several sets is sent as ``NO_SET``'s. Each set then reports how many such
@@ -192,7 +189,8 @@ def _shingle_entries(
 
     hashes = np.concatenate([shingles[~common], once, sharing.view(np.uint64)])
     owners = [np.repeat(keys, sizes)[~common], np.full(len(once), NO_SET), sharing]
-    return spread(hashes, shards), {
+    return {
+        "route": hashes,
         "fingerprint": hashes.astype(np.int32),
         "set_key": np.concatenate(owners),
         "known": np.pad(known[known > 0], (len(hashes) - len(sharing), 0)),
@@ -210,5 +208,10 @@ def _count_shared(fingerprint: np.ndarray, set_key: np.ndarray, known: np.ndarra
     several = np.minimum.reduceat(set_key, starts) != np.maximum.reduceat(set_key, starts)
     shared = np.maximum(known, np.repeat(several, np.diff(starts, append=len(order))))
     counted = (shared > 0) & (set_key != NO_SET)
-    keys, owner = np.unique(set_key[counted], return_inverse=True)
-    return {"set_key": keys, "shared": np.bincount(owner, shared[counted]).astype(np.int64)}
+    sums = _sum_shared(set_key[counted], shared[counted])
+    return sums | {"route": sums["set_key"].view(np.uint64)}
+
+
+def _sum_shared(set_key: np.ndarray, shared: np.ndarray) -> dict[str, np.ndarray]:
+    keys, owner = np.unique(set_key, return_inverse=True)
+    return {"set_key": keys, "shared": np.bincount(owner, shared).astype(np.int64)}

@@ -18,18 +18,18 @@ from closecast.llm.arrays import (
     ranges,
     repeated,
     run_starts,
-    spread,
     to_binary,
     to_lists,
 )
 from closecast.llm.tables import ROW_KEY, keyed_rows, keyed_texts
-from closecast.llm.tasks import Columns, exchange, slices
+from closecast.llm.tasks import Columns, Exchange, slices
 from closecast.llm.texts import Texts
 from closecast.operators.joins import lookup
 
 UNITS_PER_SHARD = 1_000_000
 TYPICAL_WORD_BYTES = 6
 
+SPANS_SCHEMA = "doc_id long, text_key long, spans array<long>"
 CUT_SCHEMA = "text string, removed array<struct<start: long, end: long>>"
 
 
@@ -66,8 +66,7 @@ class RepeatRemover:
         result; different texts under one ``doc_id`` rank by their hash. Other columns pass
         through, but one named ``removed`` is replaced. An empty table gives an empty result.
         """
-        cuts = self._repeats(keyed_texts(docs).dropna()).groupBy(*ROW_KEY)
-        cuts = cuts.agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        cuts = self._repeats(keyed_texts(docs).dropna())
         touched = F.col("spans").isNotNull()
         cut = F.arrow_udf(_cut_all, CUT_SCHEMA)(F.when(touched, F.col("row.text")), "spans")
         rows = lookup(keyed_rows(docs), cuts, ROW_KEY).withColumn("cut", cut)
@@ -76,22 +75,22 @@ class RepeatRemover:
         return rows.select(changed.alias("row")).select("row.*")
 
     def _repeats(self, texts: DataFrame) -> DataFrame:
-        """The spans of all occurrences but the earliest, in one row per document and shard."""
+        """The spans of all occurrences but the earliest, in one row per document."""
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         words_per_unit = min(self.min_line_words, (self.slack + 2) / 2)
-        shards = math.ceil(size / TYPICAL_WORD_BYTES / words_per_unit / UNITS_PER_SHARD)
+        exchange = Exchange(math.ceil(size / TYPICAL_WORD_BYTES / words_per_unit / UNITS_PER_SHARD))
 
-        def send(batch: pa.RecordBatch) -> tuple[np.ndarray, Columns]:
+        def send(batch: pa.RecordBatch) -> Columns:
             units = self._units(batch)
             # A unit that loses within its slice need not meet the others, so no digest is hot.
             lost = _comes_later(**units)
-            route = units["digest"].view(np.uint64).copy()
-            route[lost] = mix(units["doc_id"][lost])
-            return spread(route, shards), units | {"lost": lost}
+            route = np.where(lost, mix(units["doc_id"]), units["digest"].view(np.uint64))
+            return units | {"lost": lost, "route": route}
 
-        entry = dict.fromkeys(["digest", *ROW_KEY, "span"], "long") | {"lost": "boolean"}
-        schema = "doc_id long, text_key long, spans array<long>"
-        return exchange(texts, send, entry, shards, _losers, schema)
+        place = dict.fromkeys([*ROW_KEY, "span"], "long")
+        units = exchange.scatter(texts, send, digest="long", lost="boolean", **place)
+        losers = exchange.relay(units, _losers, **place)
+        return exchange.gather(losers, _by_document, SPANS_SCHEMA)
 
     def _units(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         """Each unit's digest, document and ``span``: its first word above 32 bits of its length."""
@@ -139,11 +138,16 @@ def _comes_later(
 
 
 def _losers(lost: np.ndarray, **units: np.ndarray) -> Columns:
-    rows = np.flatnonzero(lost | _comes_later(**units))
-    rows = rows[np.lexsort([units[key][rows] for key in ROW_KEY])]
-    starts = np.flatnonzero(run_starts(*(units[key][rows] for key in ROW_KEY)))
-    spans = to_lists(units["span"][rows], np.append(starts, len(rows)))
-    return {key: units[key][rows[starts]] for key in ROW_KEY} | {"spans": spans}
+    losing = lost | _comes_later(**units)
+    losers = {name: column[losing] for name, column in units.items()}
+    return losers | {"route": mix(losers["doc_id"])}
+
+
+def _by_document(doc_id: np.ndarray, text_key: np.ndarray, span: np.ndarray) -> Columns:
+    order = np.lexsort([text_key, doc_id])
+    starts = np.flatnonzero(run_starts(doc_id[order], text_key[order]))
+    spans = to_lists(span[order], np.append(starts, len(order)))
+    return {"doc_id": doc_id[order[starts]], "text_key": text_key[order[starts]], "spans": spans}
 
 
 def _cut_all(text: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Running NumPy code in Spark tasks within bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closecast.llm.arrays import from_lists, offsets_of, run_starts, to_lists
+from closecast.llm.arrays import from_lists, offsets_of, run_starts, spread, to_lists
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
@@ -77,32 +78,45 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def exchange(
-    texts: DataFrame,
-    send: Callable[[pa.RecordBatch], tuple[np.ndarray, Columns]],
-    entry: Mapping[str, str],
-    shards: int,
-    receive: Callable[..., Columns],
-    schema: str,
-) -> DataFrame:
-    """Shuffle many small entries per text, packed into one row of arrays per slice and shard.
+@dataclass(frozen=True)
+class Exchange:
+    """Shuffles many small entries per text, packed into one row of arrays per sender and shard.
 
-    As rows of their own, such entries would take several times the size of the texts.
-    ``send`` gives each entry's shard and the entries' columns, whose types ``entry`` names; it
-    must combine the entries of a hot key. ``receive`` gets the columns of one whole shard.
+    As rows of their own, such entries would take several times the size of the texts. A sender
+    returns the entries' columns, whose types ``entry`` names, and a hash ``route`` that picks
+    their shard. It must combine the entries of a hot key. A receiver gets one whole shard.
     """
 
-    def pack(batch: pa.RecordBatch) -> Columns:
-        shard, columns = send(batch)
-        order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    shards: int
+
+    def scatter(
+        self, texts: DataFrame, send: Callable[[pa.RecordBatch], Columns], **entry: str
+    ) -> DataFrame:
+        """The packed entries that ``send`` makes of each slice of texts."""
+        return map_slices(texts, lambda batch: self._pack(send(batch), entry), _packed(entry))
+
+    def relay(self, packs: DataFrame, work: Callable[..., Columns], **entry: str) -> DataFrame:
+        """The packed entries that ``work`` makes of each shard."""
+        return self.gather(packs, lambda **shard: self._pack(work(**shard), entry), _packed(entry))
+
+    def gather(self, packs: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each shard."""
+        names = packs.drop("shard").columns
+
+        def unpack(shard: pa.Table) -> pa.Table:
+            return pa.table(work(**{name: from_lists(shard[name])[0] for name in names}))
+
+        dealt = packs.repartitionById(self.shards, "shard")
+        return dealt.groupBy("shard").applyInArrow(unpack, schema)
+
+    def _pack(self, columns: Columns, names: Iterable[str]) -> Columns:
+        shard = spread(columns["route"], self.shards).astype(np.min_scalar_type(self.shards))
+        order = np.argsort(shard, kind="stable")
         starts = np.flatnonzero(run_starts(shard[order]))
         offsets = np.append(starts, len(order))
-        lists = {name: to_lists(columns[name][order], offsets) for name in entry}
-        return {"shard": shard[order[starts]], **lists}
+        lists = {name: to_lists(columns[name][order], offsets) for name in names}
+        return {"shard": shard[order[starts]].astype(np.int32), **lists}
 
-    def unpack(packs: pa.Table) -> pa.Table:
-        return pa.table(receive(**{name: from_lists(packs[name])[0] for name in entry}))
 
-    fields = ", ".join(f"{name} array<{kind}>" for name, kind in entry.items())
-    packed = map_slices(texts, pack, f"shard int, {fields}")
-    return packed.repartitionById(shards, "shard").groupBy("shard").applyInArrow(unpack, schema)
+def _packed(entry: Mapping[str, str]) -> str:
+    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in entry.items())])
