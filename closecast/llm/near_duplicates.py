@@ -26,7 +26,7 @@ from closecast.llm.partenum import PartEnum
 from closecast.llm.tables import ROW_KEY, keyed_rows, keyed_texts
 from closecast.llm.tasks import Columns, Exchange, map_slices
 from closecast.llm.texts import Texts
-from closecast.operators.joins import lookup, pair_up
+from closecast.operators.joins import lookup, narrowed_to, pair_up
 from closecast.operators.ranking import first_rows
 from closecast.runtime import materialize
 
@@ -141,8 +141,9 @@ class JaccardJoin:
         shared = exchange.gather(counts, _sum_shared, "set_key long, shared long")
         enough = 100 * F.col("shared") >= self.percent * F.col("size")
         linkable = pair_up(distinct, shared, ["set_key"], "inner").where(enough)
-        leaders = linkable.select("leader.doc_id", "leader.text_key")
-        chosen = pair_up(texts, leaders, ROW_KEY, "left_semi", nulls_match=True)
+        leaders = materialize(linkable.select("leader.doc_id", "leader.text_key"))
+        likely = narrowed_to(texts, leaders, ROW_KEY)
+        chosen = pair_up(likely, leaders, ROW_KEY, "left_semi", nulls_match=True)
         sets = map_slices(chosen, spell_out, "set_key long, size long, elements binary")
         return first_rows(sets, ["set_key"], ["size"], 1).drop("position")
 
