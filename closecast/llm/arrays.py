@@ -59,8 +59,12 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
 def repeated(values: np.ndarray) -> np.ndarray:
     """True for every occurrence of a value that occurs more than once."""
     ordered = np.sort(values)
-    twice = pa.array(ordered[~run_starts(ordered)])
-    return pc.is_in(pa.array(values), value_set=twice).to_numpy(zero_copy_only=False)
+    return among(values, ordered[~run_starts(ordered)])
+
+
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """As ``np.isin``, but by hashing, which is several times faster for 64-bit values."""
+    return pc.is_in(pa.array(values), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
 def integers_at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:

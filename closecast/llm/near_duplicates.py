@@ -1,6 +1,7 @@
 """Groups of near duplicates, by an exact Jaccard self-join on word shingles."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.windows import running
 from closecast.llm.arrays import (
+    among,
     from_binary,
     mix,
     offsets_of,
@@ -35,6 +37,9 @@ SHINGLES_PER_SHARD = 2_000_000
 # The key of the empty set. As it owns no shingle, it can also stand for "several sets".
 NO_SET = 0
 
+# The key of each set, and the sets as values and offsets.
+Sets = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -106,8 +111,7 @@ class JaccardJoin:
             F.coalesce("n_members", F.lit(1)).alias("n_members"),
         )
 
-    def _shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The key of each text's set, and the sets as values and offsets."""
+    def _shingles(self, batch: pa.RecordBatch) -> Sets:
         texts = Texts(pc.ascii_lower(batch["text"]))
         widths = np.minimum(texts.word_counts, self.shingle_words)
         counts = np.where(widths > 0, texts.word_counts - widths + 1, 0)
@@ -128,8 +132,8 @@ class JaccardJoin:
         total = distinct.agg(F.sum("size")).first()[0] or 1
         exchange = Exchange(math.ceil(total / SHINGLES_PER_SHARD))
 
-        def send(batch: pa.RecordBatch) -> Columns:
-            return _shingle_entries(*self._shingles(batch))
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return _shingle_entries(map(self._shingles, batches))
 
         def spell_out(batch: pa.RecordBatch) -> Columns:
             keys, shingles, offsets = self._shingles(batch)
@@ -175,27 +179,34 @@ class JaccardJoin:
         return lookup(chosen, firsts, ["bucket"]).select("set_key", "first")
 
 
-def _shingle_entries(keys: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> Columns:
-    """What a slice tells the shards: each of its shingles once, with the set that has it.
+def _shingle_entries(slices: Iterable[Sets]) -> Iterator[Columns]:
+    """What a task tells the shards: each shingle of a slice once, with the set that has it.
 
-    A shingle of several sets is sent as ``NO_SET``'s. Each set then reports how many such
-    shingles it has, as ``known`` to be shared.
+    A shingle of several sets is sent as ``NO_SET``'s, and each set reports how many such
+    shingles it has, as ``known`` to be shared. Shingles and sets that go on repeating from one
+    slice to the next are not sent again.
     """
-    keys, rows = np.unique(keys, return_index=True)
-    sizes = np.diff(offsets)[rows]
-    shingles = shingles[ranges(offsets[rows], sizes)]
-    common = repeated(shingles)
-    known = segment_sums(common, offsets_of(sizes), np.int32)
-    sharing, once = keys[known > 0], np.unique(shingles[common])
-
-    hashes = np.concatenate([shingles[~common], once, sharing.view(np.uint64)])
-    owners = [np.repeat(keys, sizes)[~common], np.full(len(once), NO_SET), sharing]
-    return {
-        "route": hashes,
-        "fingerprint": hashes.astype(np.int32),
-        "set_key": np.concatenate(owners),
-        "known": np.pad(known[known > 0], (len(hashes) - len(sharing), 0)),
-    }
+    hot_sets, hot_shingles = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    for keys, shingles, offsets in slices:
+        keys, rows, copies = np.unique(keys, return_index=True, return_counts=True)
+        new, hot_sets = ~among(keys, hot_sets), keys[copies > 1]
+        keys, sizes = keys[new], np.diff(offsets)[rows[new]]
+        shingles = shingles[ranges(offsets[rows[new]], sizes)]
+
+        common = repeated(shingles)
+        distinct = np.unique(shingles[common])
+        once, hot_shingles = distinct[~among(distinct, hot_shingles)], distinct
+        known = segment_sums(common, offsets_of(sizes), np.int32)
+        sharing = keys[known > 0]
+
+        hashes = np.concatenate([shingles[~common], once, sharing.view(np.uint64)])
+        owners = [np.repeat(keys, sizes)[~common], np.full(len(once), NO_SET), sharing]
+        yield {
+            "route": hashes,
+            "fingerprint": hashes.astype(np.int32),
+            "set_key": np.concatenate(owners),
+            "known": np.pad(known[known > 0], (len(hashes) - len(sharing), 0)),
+        }
 
 
 def _count_shared(fingerprint: np.ndarray, set_key: np.ndarray, known: np.ndarray) -> Columns:

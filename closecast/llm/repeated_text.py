@@ -1,6 +1,7 @@
 """Removing the lines and long passages that a corpus repeats, except where they first occur."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.llm.arrays import (
+    among,
     from_lists,
     mix,
     offsets_of,
@@ -80,12 +82,8 @@ class RepeatRemover:
         words_per_unit = min(self.min_line_words, (self.slack + 2) / 2)
         exchange = Exchange(math.ceil(size / TYPICAL_WORD_BYTES / words_per_unit / UNITS_PER_SHARD))
 
-        def send(batch: pa.RecordBatch) -> Columns:
-            units = self._units(batch)
-            # A unit that loses within its slice need not meet the others, so no digest is hot.
-            lost = _comes_later(**units)
-            route = np.where(lost, mix(units["doc_id"]), units["digest"].view(np.uint64))
-            return units | {"lost": lost, "route": route}
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return _routed(map(self._units, batches))
 
         place = dict.fromkeys([*ROW_KEY, "span"], "long")
         units = exchange.scatter(texts, send, digest="long", lost="boolean", **place)
@@ -137,6 +135,23 @@ def _comes_later(
     return later
 
 
+def _routed(sliced: Iterable[dict[str, np.ndarray]]) -> Iterator[Columns]:
+    """Send each unit to its digest's shard, unless it has ``lost`` within the task already.
+
+    Its rivals there are the units of its slice and the winners over repeats in the slice before.
+    So about one occurrence of a hot digest per task goes on.
+    """
+    winners: dict[str, np.ndarray] = {}
+    for units in sliced:
+        rivals = {name: np.append(own, winners.get(name, own[:0])) for name, own in units.items()}
+        lost = _comes_later(**rivals)
+        won = ~lost & among(rivals["digest"], rivals["digest"][lost])
+        winners = {name: column[won] for name, column in rivals.items()}
+        lost = lost[: len(units["digest"])]
+        route = np.where(lost, mix(units["doc_id"]), units["digest"].view(np.uint64))
+        yield units | {"lost": lost, "route": route}
+
+
 def _losers(lost: np.ndarray, **units: np.ndarray) -> Columns:
     losing = lost | _comes_later(**units)
     losers = {name: column[losing] for name, column in units.items()}

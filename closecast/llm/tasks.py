@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from closecast.llm.arrays import from_lists, offsets_of, run_starts, spread, to_lists
 
 Columns = Mapping[str, np.ndarray | pa.Array]
+Sender = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
 
 # Array code needs some ten times the size of the texts that it works on.
 SLICE_SIZE = 1 << 21
@@ -89,11 +90,14 @@ class Exchange:
 
     shards: int
 
-    def scatter(
-        self, texts: DataFrame, send: Callable[[pa.RecordBatch], Columns], **entry: str
-    ) -> DataFrame:
-        """The packed entries that ``send`` makes of each slice of texts."""
-        return map_slices(texts, lambda batch: self._pack(send(batch), entry), _packed(entry))
+    def scatter(self, texts: DataFrame, send: Sender, **entry: str) -> DataFrame:
+        """The packed entries that ``send`` makes of a task's slices of texts."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in send(slices(batches, size=SLICE_SIZE)):
+                yield pa.record_batch(self._pack(entries, entry))
+
+        return texts.mapInArrow(run, _packed(entry))
 
     def relay(self, packs: DataFrame, work: Callable[..., Columns], **entry: str) -> DataFrame:
         """The packed entries that ``work`` makes of each shard."""
@@ -106,7 +110,8 @@ class Exchange:
         def unpack(shard: pa.Table) -> pa.Table:
             return pa.table(work(**{name: from_lists(shard[name])[0] for name in names}))
 
-        dealt = packs.repartitionById(self.shards, "shard")
+        tasks = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = packs.repartitionById(min(self.shards, tasks), "shard")
         return dealt.groupBy("shard").applyInArrow(unpack, schema)
 
     def _pack(self, columns: Columns, names: Iterable[str]) -> Columns:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closecast.llm import near_duplicates
+from closecast.llm import near_duplicates, tasks
 from closecast.llm.arrays import mix, offsets_of
 from closecast.llm.components import connected_components
 from closecast.llm.near_duplicates import JaccardJoin
@@ -98,6 +98,7 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 
 def test_no_link_is_lost_among_crowds_chains_and_odd_texts(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_SHARD", 30_000)
+    monkeypatch.setattr(tasks, "SLICE_SIZE", 10_000)
     draw, base, passage, chain, long = random.Random(2), *map(prose, range(4), (90, 60, 400, 40000))
     texts = [
         *ODD_TEXTS * 2,

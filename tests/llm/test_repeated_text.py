@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from closecast.llm import repeated_text
+from closecast.llm import repeated_text, tasks
 from closecast.llm.queries import texts_without_repeats
 from closecast.llm.repeated_text import RepeatRemover
 from tests.llm.support import (
@@ -58,6 +58,7 @@ def test_the_sample_loses_what_brute_force_finds(
     spark, sample_dir, monkeypatch, settings, surely, at_most
 ):
     monkeypatch.setattr(repeated_text, "UNITS_PER_SHARD", 40_000)
+    monkeypatch.setattr(tasks, "SLICE_SIZE", 100_000)
     docs = sample(spark, sample_dir)
     texts = dict(docs.select("doc_id", "text").collect())
     least, most = (words_in_later_units(texts.items(), *unit) for unit in (surely, at_most))
