@@ -1,25 +1,26 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) over bytes.
 
 Bytes suit every language without a tokenizer, and no context has more than 256 continuations,
-so none is hot. An n-gram is an integer with its last byte lowest, under a leading 1 bit that
-tells the orders apart. Dropping its last byte gives its context in the same form.
+so none is hot. An n-gram is an integer with its last byte lowest. In the model, a leading 1 bit
+tells the orders apart, and dropping the last byte gives the context in the same form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import from_binary, mix, offsets_of, run_starts, segment_sums
+from closecast.llm.arrays import from_binary, from_lists, mix, segment_sums, to_lists
 from closecast.llm.tasks import Columns, count_keys, map_slices
 from closecast.llm.texts import byte_grams, surrounded
+from closecast.operators.joins import lookup, pair_up
 from closecast.runtime import materialize
 
 # Two bytes that UTF-8 never uses mark where a text begins and ends.
@@ -28,22 +29,31 @@ BEGIN, END = b"\xff", b"\xfe"
 # The discounts for counts of 1, 2 and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
-# An entry takes 12 bytes.
-SHARD_ENTRIES = 8_000_000
+SHARD_GRAMS = 500_000
+
+# So many of the most frequent n-grams are broadcast, at 16 bytes each.
+BROADCAST_GRAMS = 4_000_000
 
 # Sorted hashes and their values.
 HashArray = tuple[np.ndarray, np.ndarray]
 
+ARRAYS = {"grams": "long", "own": "float", "contexts": "long", "backoff": "float"}
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A model as a table of every ``gram``, its ``own`` probability and its context's ``backoff``.
+    """A model as a table with one row of sorted hash arrays for each shard.
 
-    The probability of an n-gram is ``own`` plus ``backoff`` times that of its shorter suffix.
+    The probability of an n-gram is its ``own`` plus its context's ``backoff`` times that of its
+    shorter suffix. All n-grams of three or more bytes that end at one place of a text have the
+    same two bytes before the last. These pick the shard, and each shard also has all shorter
+    n-grams, so one shard answers for any n-gram. ``counts`` has those of the highest order.
     """
 
     order: int
-    grams: DataFrame
+    shard_count: int
+    shards: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(
@@ -58,62 +68,107 @@ class KneserNey:
         """
         if not 3 <= order <= 7:
             raise ValueError("The order must lie between 3 and 7.")
-        top = count_keys(texts.select("text"), lambda batch: _grams(batch["text"], order)[0])
-        levels = [materialize(top.select(_suffix(F.col("key"), order).alias("gram"), "count"))]
-        for length in range(order - 1, 0, -1):
-            # Below the top, an n-gram counts the different bytes that it follows.
-            levels.append(levels[-1].groupBy(_suffix(F.col("gram"), length).alias("gram")).count())
-        sized = [level.withColumn("n", F.lit(order - place)) for place, level in enumerate(levels)]
-        counts = materialize(reduce(DataFrame.union, sized))
-
-        rare = counts.where("count <= 4").groupBy("n", "count").agg(F.count("*")).collect()
-        discounts = [
-            _discounts({count: grams for n, count, grams in rare if n == length})
-            for length in range(1, order + 1)
-        ]
-        discount = F.lit(discounts)[F.col("n") - 1][F.least("count", F.lit(3)) - 1]
-        pruned = (F.col("n") > 2) & (F.col("count") < min_count)
-        pruned |= F.col("gram").bitwiseAND(0xFF).isin(list(unknown))
-        discount = F.when(pruned, F.col("count")).otherwise(discount)
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        total = F.sum("count").over(context)
-        weighed = counts.select(
-            "gram",
-            ((F.col("count") - discount) / total).cast("float").alias("own"),
-            (F.sum(discount.cast("decimal(28, 9)")).over(context).cast("double") / total)
-            .cast("float")
-            .alias("backoff"),
-        )
-        return cls(order, materialize(weighed.where("own > 0")))
-
-    def perplexities(self, texts: DataFrame, shard_entries: int = SHARD_ENTRIES) -> DataFrame:
+        counts = count_keys(texts.select("text"), lambda batch: _grams(batch["text"], order)[0])
+        counts = materialize(counts.toDF("gram", "count"))
+        weights = materialize(_weights(_adjusted_counts(counts, order), order, min_count, unknown))
+
+        def sort_hashes(rows: pa.Table) -> pa.Table:
+            grams, own, backoff = (rows[name].to_numpy() for name in ("gram", "own", "backoff"))
+            arrays = [*_hash_array(grams, own), *_hash_array(grams >> 8, backoff)]
+            lists = [to_lists(array, np.array([0, len(array)])) for array in arrays]
+            return pa.table([rows["shard"][:1], *lists], ["shard", *ARRAYS])
+
+        shard_count = max(math.ceil(weights.count() / SHARD_GRAMS), 1)
+        everywhere = F.sequence(F.lit(0), F.lit(shard_count - 1))
+        homes = F.when(F.col("n") < 3, everywhere).otherwise(F.array(_shard(shard_count)))
+        schema = ", ".join(["shard int", *(f"{name} array<{of}>" for name, of in ARRAYS.items())])
+        shards = weights.withColumn("shard", F.explode(homes)).groupBy("shard")
+        shards = materialize(shards.applyInArrow(sort_hashes, schema))
+        return cls(order, shard_count, shards, counts)
+
+    def log_probabilities(self, grams: DataFrame) -> DataFrame:
+        """The ``log_probability`` of each of the distinct ``gram`` values, from its shard."""
+        order = self.order
+
+        def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            hashes, own, contexts, backoff = (from_lists(shard[name])[0] for name in ARRAYS)
+            model = (hashes, own), (contexts, backoff)
+            found = _probabilities(asked["gram"].to_numpy(), order, *model)
+            return pa.table({"gram": asked["gram"], "log_probability": np.log(found)})
+
+        asked = grams.select("gram", _shard(self.shard_count).alias("shard")).groupBy("shard")
+        paired = asked.cogroup(self.shards.groupBy("shard"))
+        return paired.applyInArrow(look_up, "gram long, log_probability double")
+
+    def perplexities(self, texts: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
         """The ``perplexity`` per byte, the text's end included, for each ``text_key`` of ``texts``.
 
-        The model reaches the tasks as sorted hash arrays. One of more than ``shard_entries``
-        n-grams does so in shards, each of which scores its part of the bytes in a pass of its
-        own. So the broadcast stays bounded and the result exact, however the model grows.
+        The most frequent n-grams, at most ``broadcast_grams``, are scored where the texts are
+        read. Only the rare ones travel to the shards. So one pass over the texts gives the exact
+        result, however large the model is.
         """
-        passes = []
-        for first, end in self._shards(shard_entries):
-            shard = texts.sparkSession.sparkContext.broadcast(self._hash_arrays(first, end))
-            passes.append(materialize(_log_probabilities(texts, self.order, shard, first, end)))
-            shard.destroy()
-        totals = reduce(DataFrame.union, passes).groupBy("text_key")
-        return totals.agg(F.exp(-F.sum("mean_log")).alias("perplexity"))
-
-    def _shards(self, entries: int) -> Iterator[tuple[int, int]]:
-        """Ranges of anchors. Each holds about ``entries`` n-grams, and those of one more anchor."""
-        sizes = self.grams.groupBy(_anchor(F.col("gram")).alias("anchor")).count()
-        anchors, counts = (cells.to_numpy() for cells in sizes.toArrow().sort_by("anchor").columns)
-        cuts = anchors[run_starts(offsets_of(counts)[:-1] // entries)][1:].tolist()
-        return zip([0, *cuts], [*cuts, 1 << 16])
-
-    def _hash_arrays(self, first: int, end: int) -> tuple[HashArray, HashArray]:
-        """The n-grams and contexts of a shard. Every shard has those of one and two bytes."""
-        gram = F.col("gram")
-        rows = self.grams.where((gram < 1 << 24) | _anchor(gram).between(first, end - 1)).toArrow()
-        grams, own, backoff = (cells.to_numpy() for cells in rows.columns)
-        return _hash_array(grams, own), _hash_array(grams >> 8, backoff)
+        order, frequent = self.order, self.log_probabilities(self._frequent(broadcast_grams))
+        known = _hash_array(*(cells.to_numpy() for cells in frequent.toArrow().columns))
+        shared = texts.sparkSession.sparkContext.broadcast(known)
+
+        def score(batch: pa.RecordBatch) -> Columns:
+            grams, offsets = _grams(batch["text"], order)
+            coded = pa.array(grams).dictionary_encode()
+            logs = _find(shared.value, coded.dictionary.to_numpy(), np.nan).take(coded.indices)
+            rare = np.flatnonzero(np.isnan(logs))
+            logs[rare] = 0
+            return {
+                "length": np.diff(offsets),
+                "known": segment_sums(logs, offsets, np.float64),
+                "rare": to_lists(grams[rare], rare.searchsorted(offsets)),
+            }
+
+        schema = "text_key long, length long, known double, rare array<long>"
+        scored = map_slices(texts.select("text_key", "text"), score, schema)
+        scored = materialize(scored.dropDuplicates(["text_key"]))
+        rare = scored.select("text_key", F.explode("rare").alias("gram"))
+        answered = lookup(rare, self.log_probabilities(rare.select("gram").distinct()), ["gram"])
+        rest = answered.groupBy("text_key").agg(F.sum("log_probability").alias("rest"))
+        return pair_up(scored, rest, ["text_key"]).selectExpr(
+            "text_key", "exp(-(known + coalesce(rest, 0)) / length) AS perplexity"
+        )
+
+    def _frequent(self, limit: int) -> DataFrame:
+        """The n-grams with counts above the lowest power of two that leaves at most ``limit``."""
+        magnitude = F.floor(F.log2("count")).alias("magnitude")
+        for power, grams in sorted(self.counts.groupBy(magnitude).count().collect(), reverse=True):
+            limit -= grams
+            if limit < 0:
+                return self.counts.where(magnitude > power)
+        return self.counts
+
+
+def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
+    """The n-grams of every length ``n``. Shorter ones count the different bytes they follow."""
+    levels = [counts.select(_suffix(order), "count")]
+    for length in range(order - 1, 0, -1):
+        levels.append(levels[-1].groupBy(_suffix(length)).count())
+    sized = [level.withColumn("n", F.lit(order - place)) for place, level in enumerate(levels)]
+    return materialize(reduce(DataFrame.union, sized))
+
+
+def _weights(counts: DataFrame, order: int, min_count: int, unknown: bytes) -> DataFrame:
+    """Each n-gram's discounted ``own`` probability, and what its context leaves for ``backoff``."""
+    rare = counts.where("count <= 4").groupBy("n", "count").agg(F.count("*")).collect()
+    discounts = [
+        _discounts({count: grams for n, count, grams in rare if n == length})
+        for length in range(1, order + 1)
+    ]
+    discount = F.lit(discounts)[F.col("n") - 1][F.least("count", F.lit(3)) - 1]
+    pruned = (F.col("n") > 2) & (F.col("count") < min_count)
+    pruned |= F.col("gram").bitwiseAND(0xFF).isin(list(unknown))
+    discount = F.when(pruned, F.col("count")).otherwise(discount)
+
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    total, freed = F.sum("count").over(context), F.sum(discount).over(context)
+    own = ((F.col("count") - discount) / total).cast("float").alias("own")
+    backoff = (freed / total).cast("float").alias("backoff")
+    return counts.select("n", "gram", own, backoff).where("own > 0")
 
 
 def _discounts(grams_with_count: Mapping[int, int]) -> list[float]:
@@ -125,13 +180,12 @@ def _discounts(grams_with_count: Mapping[int, int]) -> list[float]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _suffix(gram: Column, length: int) -> Column:
-    return gram.bitwiseAND((1 << 8 * length) - 1).bitwiseOR(1 << 8 * length)
+def _suffix(length: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << 8 * length) - 1).bitwiseOR(1 << 8 * length).alias("gram")
 
 
-def _anchor(gram: Column) -> Column:
-    """The two bytes before the last, which all longer n-grams and contexts of a place share."""
-    return F.shiftright(gram, 8).bitwiseAND(0xFFFF)
+def _shard(shard_count: int) -> Column:
+    return F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(shard_count))
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +193,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _hash_array(keys: np.ndarray, values: np.ndarray) -> HashArray:
-    hashes, rows = np.unique(mix(keys), return_index=True)
+    hashes, rows = np.unique(mix(keys).view(np.int64), return_index=True)
     return hashes, values[rows]
 
 
@@ -147,7 +201,7 @@ def _find(array: HashArray, keys: np.ndarray, default: float) -> np.ndarray:
     hashes, values = array
     if not len(hashes):
         return np.full(len(keys), default)
-    wanted = mix(keys)
+    wanted = mix(keys).view(np.int64)
     at = np.minimum(hashes.searchsorted(wanted), len(hashes) - 1)
     return np.where(hashes[at] == wanted, values[at], default)
 
@@ -163,20 +217,3 @@ def _probabilities(
     shorter = _probabilities(distinct, length - 1, own, backoff)
     found = _find(own, distinct, 0.0) + _find(backoff, distinct >> 8, 1.0) * shorter
     return found[coded.indices.to_numpy()]
-
-
-def _log_probabilities(
-    texts: DataFrame, order: int, shard: Broadcast, first: int, end: int
-) -> DataFrame:
-    """What the bytes with an anchor from ``first`` to ``end`` add to each text's mean logarithm."""
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        grams, offsets = _grams(batch["text"], order)
-        anchors = (grams >> 8).astype(np.uint16)
-        inside = (anchors >= first) & (anchors <= end - 1)
-        logs = np.zeros(len(grams))
-        logs[inside] = np.log(_probabilities(grams[inside], order, *shard.value))
-        return {"mean_log": segment_sums(logs, offsets, np.float64) / np.diff(offsets)}
-
-    scored = map_slices(texts.select("text_key", "text"), score, "text_key long, mean_log double")
-    return scored.dropDuplicates(["text_key"])

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from closecast.llm import kneser_ney
 from closecast.llm.kneser_ney import KneserNey
 from closecast.llm.quality_rules import MEASURES, QualityRules
 from closecast.llm.queries import quality_verdicts
@@ -73,10 +74,11 @@ def textbook_model(texts, order, min_count, unknown):
     return probability
 
 
-@pytest.mark.parametrize(
-    "order, pruning, shard_entries", [(5, [1, b""], 10**6), (4, [2, b",#"], 1500)]
-)
-def test_perplexities_match_the_textbook_model(spark, sample_dir, order, pruning, shard_entries):
+@pytest.mark.parametrize("order, pruning, size", [(5, [1, b""], 10**6), (4, [2, b",#"], 500)])
+def test_perplexities_match_the_textbook_however_the_model_is_divided(
+    spark, sample_dir, monkeypatch, order, pruning, size
+):
+    monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", size)
     texts = [text for (text,) in sample(spark, sample_dir).select("text").take(60)]
     training, scored = [*texts[:40], None], [*texts[30:], *ODD_TEXTS]
     probability = textbook_model(training, order, *pruning)
@@ -85,7 +87,7 @@ def test_perplexities_match_the_textbook_model(spark, sample_dir, order, pruning
 
     model = KneserNey.fit(documents(spark, training), order, *pruning)
     keyed = documents(spark, scored).withColumnRenamed("doc_id", "text_key")
-    found = [perplexity for _, perplexity in values(model.perplexities(keyed, shard_entries))]
+    found = [perplexity for _, perplexity in values(model.perplexities(keyed, size))]
     logs = [[math.log(probability(gram)) for gram in grams_of(text, order)] for text in scored]
     assert found == pytest.approx([math.exp(-sum(own) / len(own)) for own in logs], rel=1e-5)
 
