@@ -87,14 +87,18 @@ class JaccardJoin:
         described = "doc_id long, text_key long, set_key long, size long"
         rows = materialize(map_slices(texts, self._describe, described))
         rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW_KEY)
-        filled = rows.where("size > 0").groupBy("set_key")
         distinct = materialize(
-            filled.agg(F.max("size").alias("size"), F.min(rank).alias("leader"), F.count("*"))
-            .toDF("set_key", "size", "leader", "copies")
+            rows.where("size > 0")
+            .groupBy("set_key")
+            .agg(
+                F.max("size").alias("size"),
+                F.min(rank).alias("leader"),
+                F.count("*").alias("copies"),
+            )
         )
 
         sets = materialize(self._linkable_sets(texts, distinct))
-        groups = similar_groups(sets, self._candidates(sets), self.percent, self.block_sets)
+        groups = similar_groups(sets, self._buckets(sets), self.percent, self.block_sets)
 
         grouped = pair_up(distinct, groups, ["set_key"])
         grouped = grouped.withColumn("group_key", F.coalesce("group_key", "set_key"))
@@ -151,8 +155,8 @@ class JaccardJoin:
         sets = map_slices(chosen, spell_out, "set_key long, size long, elements binary")
         return first_rows(sets, ["set_key"], ["size"], 1).drop("position")
 
-    def _candidates(self, sets: DataFrame) -> DataFrame:
-        """Links from each set to the first set of every bucket that it is in.
+    def _buckets(self, sets: DataFrame) -> DataFrame:
+        """Each ``set_key`` with every ``bucket`` in which it may meet a similar set.
 
         Signatures with the same holders make one bucket. As similar sets share ``needed``
         signatures, each may skip one fewer than that, most common first, and they still meet
@@ -174,9 +178,7 @@ class JaccardJoin:
         held = held.groupBy("set_key", "band", "needed", "holders", "bucket").count()
         passed = F.sum("count").over(running(["set_key", "band"], F.desc("holders"), "bucket"))
         chosen = held.withColumn("passed", passed).where("passed >= needed")
-        chosen = materialize(chosen.select("set_key", "bucket"))
-        firsts = chosen.groupBy("bucket").agg(F.min("set_key").alias("first"))
-        return lookup(chosen, firsts, ["bucket"]).select("set_key", "first")
+        return materialize(chosen.select("set_key", "bucket"))
 
 
 def _shingle_entries(slices: Iterable[Sets]) -> Iterator[Columns]:

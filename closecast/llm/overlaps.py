@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.arrays import from_binary, owners_of, ranges
 from closecast.llm.components import connected_components
+from closecast.operators.columns import stack
 from closecast.operators.joins import lookup, pair_up
 from closecast.runtime import materialize
 
@@ -17,63 +18,102 @@ MIN_BLOCK_SETS = 4
 
 
 def similar_groups(
-    sets: DataFrame, candidates: DataFrame, percent: int, block_sets: int = BLOCK_SETS
+    sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int = BLOCK_SETS
 ) -> DataFrame:
     """The ``group_key`` of every ``set_key`` that has a similar set: the smallest key it reaches.
 
-    ``sets`` has ``set_key``, ``size`` and ``elements``, 64-bit hashes as bytes. ``candidates``
-    are pairs of keys that connect all similar sets, directly or not, into clusters.
+    ``sets`` has ``set_key``, ``size`` and ``elements``, 64-bit hashes as bytes. ``buckets`` has
+    ``set_key`` and ``bucket``, and any two similar sets share one. Sets that buckets connect form
+    a cluster, which is checked as a whole, so that a set does not travel once for each bucket.
 
     A large cluster is cut into blocks. Each block is first compared with itself and with block 0,
-    which unites a mass of near copies in linear time. Only the sets left outside the cluster's
-    largest group are then compared with every block, so that no link is lost.
+    which unites a mass of near copies in linear time. A second step gives the sets that are left
+    over all their other candidates, so that no link is lost.
     """
-    clusters = connected_components(candidates).toDF("set_key", "cluster")
-    members = pair_up(sets.select("set_key", "size"), clusters, ["set_key"], "inner")
-    members = materialize(lookup(members, _blocks(members, block_sets), ["cluster"]))
-    members = members.withColumn("block", F.pmod("set_key", "blocks"))
-
-    tiles = F.when(F.col("block") == 0, _all_of("blocks")).otherwise(F.array("block"))
-    seats = members.withColumn("tile", F.explode(tiles)).selectExpr(
-        "set_key", "array(cluster, tile) AS tile", "set_key AS label", "tile = block AS probes"
+    firsts = buckets.groupBy("bucket").agg(F.min("set_key").alias("first"))
+    stars = lookup(buckets, firsts, ["bucket"]).select("set_key", "first")
+    clusters = connected_components(stars).toDF("set_key", "cluster")
+    load = F.greatest("size", F.lit(TYPICAL_SET_SIZE)) / (block_sets * TYPICAL_SET_SIZE)
+    members = pair_up(sets.select("set_key", load.alias("load")), clusters, ["set_key"], "inner")
+    blocks = members.groupBy("cluster").agg(_blocks(F.sum("load"), F.count("*")).alias("blocks"))
+    members = materialize(lookup(members, blocks, ["cluster"]))
+
+    own = F.pmod("set_key", "blocks")
+    visited = F.explode(F.when(own == 0, _all_of("blocks")).otherwise(F.array(own)))
+    seats = members.withColumn("block", visited).select(
+        "set_key",
+        F.xxhash64("cluster", "block").alias("tile"),
+        F.col("set_key").alias("label"),
+        (F.col("block") == own).alias("probes"),
     )
     groups = connected_components(_links(sets, seats, percent))
 
-    divided = members.where("blocks > 1")
+    divided = members.where("blocks > 1").drop("blocks")
     if not divided.isEmpty():
         known = pair_up(divided, groups.toDF("set_key", "label"), ["set_key"])
-        known = materialize(known.withColumn("label", F.coalesce("label", "set_key")))
-        further = _links(sets, _seats_for_strays(known, block_sets), percent)
+        known = known.withColumn("label", F.coalesce("label", "set_key"))
+        further = _links(sets, _seats_for_strays(known, buckets), percent)
         groups = connected_components(groups.union(further))
     return groups.toDF("set_key", "group_key")
 
 
-def _blocks(members: DataFrame, block_sets: int) -> DataFrame:
-    load = F.sum(F.greatest("size", F.lit(TYPICAL_SET_SIZE))) / (block_sets * TYPICAL_SET_SIZE)
-    blocks = F.ceil(F.least(load, F.count("*") / MIN_BLOCK_SETS))
-    return members.groupBy("cluster").agg(blocks.alias("blocks"))
+def _blocks(load: Column, count: Column) -> Column:
+    return F.greatest(F.ceil(F.least(load, count / MIN_BLOCK_SETS)), F.lit(1))
 
 
 def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _seats_for_strays(members: DataFrame, block_sets: int) -> DataFrame:
-    """Tiles in which the sets outside a cluster's largest group meet all sets of the cluster."""
-    sizes = members.groupBy("cluster", "label").count()
-    largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    strays = materialize(lookup(members, largest, ["cluster"]).where("label != main"))
-    batches = _blocks(strays, block_sets).toDF("cluster", "batches")
+def _seats_for_strays(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles in which the sets outside a pool's largest group meet all sets of the pool.
+
+    A cluster is either one pool or one pool per bucket, whichever moves less data. The first
+    suits a crowd with a few outliers, the second a long chain of small buckets.
+    """
+    pooled = stack([members, pair_up(members, buckets, ["set_key"], "inner")])
+    pooled = materialize(pooled.withColumn("pool", F.struct("cluster", "bucket")))
+    placed = lookup(pooled, _cheaper_pools(pooled), ["pool"], "inner")
 
     def seated(rows: DataFrame, batch: Column, block: Column, probes: bool) -> DataFrame:
-        placed = lookup(rows, batches, ["cluster"], "inner").select(
-            "set_key", "cluster", "label", batch.alias("batch"), block.alias("block")
-        )
-        tile = F.array("cluster", "batch", "block").alias("tile")
-        return placed.select("set_key", tile, "label", F.lit(probes).alias("probes"))
+        rows = rows.select("set_key", "pool", "label", batch.alias("batch"), block.alias("block"))
+        tile = F.xxhash64("pool", "batch", "block").alias("tile")
+        return rows.select("set_key", tile, "label", F.lit(probes).alias("probes"))
 
+    strays = placed.where("label != main")
     probing = seated(strays, F.pmod("set_key", "batches"), F.explode(_all_of("blocks")), True)
-    return probing.union(seated(members, F.explode(_all_of("batches")), F.col("block"), False))
+    probed = seated(placed, F.explode(_all_of("batches")), F.pmod("set_key", "blocks"), False)
+    return probing.union(probed)
+
+
+def _cheaper_pools(pooled: DataFrame) -> DataFrame:
+    """The pools to use: their ``main`` label, ``blocks`` of members and ``batches`` of strays."""
+    pools = (
+        pooled.groupBy("pool", "label")
+        .agg(F.sum("load").alias("load"), F.count("*").alias("count"))
+        .groupBy("pool")
+        .agg(
+            F.max(F.struct("count", "label", "load")).alias("main"),
+            F.sum("load").alias("load"),
+            F.sum("count").alias("count"),
+        )
+        .where("count > main.count")
+    )
+    stray_load, blocks = F.expr("load - main.load"), _blocks(F.col("load"), F.col("count"))
+    batches = _blocks(stray_load, F.expr("count - main.count"))
+    sized = pools.select(
+        "pool",
+        "pool.cluster",
+        F.col("pool.bucket").isNull().alias("whole"),
+        F.col("main.label").alias("main"),
+        blocks.alias("blocks"),
+        batches.alias("batches"),
+        (stray_load * blocks + F.col("load") * batches).alias("cost"),
+    )
+    sized = materialize(sized)
+    choices = sized.groupBy("cluster").agg(F.expr("sum(if(whole, cost, -cost)) < 0 AS whole"))
+    chosen = lookup(sized, choices, ["cluster", "whole"], "left_semi")
+    return chosen.select("pool", "main", "blocks", "batches")
 
 
 def _links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:

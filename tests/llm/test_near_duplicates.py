@@ -1,13 +1,14 @@
 import random
 import string
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closecast.llm import near_duplicates, tasks
+from closecast.llm import near_duplicates, overlaps, tasks
 from closecast.llm.arrays import mix, offsets_of
 from closecast.llm.components import connected_components
 from closecast.llm.near_duplicates import JaccardJoin
@@ -115,6 +116,25 @@ def test_no_link_is_lost_among_crowds_chains_and_odd_texts(spark, monkeypatch):
     assert values(found) == brute_force(enumerate(texts))
 
 
+@pytest.mark.parametrize("shape", ["chain", "crowd"])
+def test_the_exact_check_of_a_large_cluster_moves_each_set_only_a_few_times(spark, shape):
+    count = 400
+    if shape == "chain":
+        spans = [range(10 * key, 10 * key + 100) for key in range(count)]
+        buckets = [(key, key + step) for key in range(count) for step in (0, 1)]
+    else:
+        spans = [range(key % 3, 100 if key > 2 else 40) for key in range(count)]
+        buckets = [(key, bucket) for key in range(count) for bucket in range(50)]
+    rows = [(key, len(span), mix(np.array(span)).tobytes()) for key, span in enumerate(spans)]
+    sets = frame(spark, "set_key long, size long, elements binary", rows)
+    buckets = frame(spark, "set_key long, bucket long", buckets)
+
+    with patch.object(overlaps, "_links", wraps=overlaps._links) as compared:
+        groups = dict(overlaps.similar_groups(sets, buckets, 75, block_sets=8).collect())
+    assert groups == {key: 3 * (shape == "crowd" and key > 2) for key in range(count)}
+    assert sum(call.args[1].count() for call in compared.call_args_list) < 7 * count
+
+
 def test_other_settings_match_brute_force(spark):
     texts = [" ".join(prose(seed, 2 + seed % 9, vocabulary=4)) for seed in range(150)]
     found = JaccardJoin(shingle_words=2, percent=60).components(documents(spark, texts))
