@@ -9,13 +9,14 @@ streams into Parquet containers, which lets them live on any file system. A fold
     shards/   where each shard starts among all tokens; written last
 """
 
+import math
 from array import array
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
@@ -36,7 +37,11 @@ SCHEMAS = {
     "shards": "shard int, start long",
 }
 
-MAX_CACHED_WORDS = 750_000
+# A shard is one file and one task's work. The longer it is, the more of its words repeat.
+SHARD_TEXT_BYTES = 1 << 27
+SLICE_BYTES = 1 << 23
+
+MAX_CACHED_WORDS = 1_500_000
 WORDS_PER_CALL = 64
 
 
@@ -58,7 +63,7 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = None, 0
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             encoder = encoder or _Encoder(definition, id_type, word_by_word)
             ids, offsets = encoder.encode(batch["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -67,8 +72,10 @@ def write_token_files(
             yield pa.record_batch([batch["doc_id"], batch["shard"], *columns], names)
             written += len(ids)
 
+    spark, size = docs.sparkSession, docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shard_count = max(math.ceil(size / SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism)
     order = [F.asc_nulls_last("doc_id"), F.asc("text_key")]
-    ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = keyed_texts(docs).repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     ordered = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
     staged = materialize(ordered.mapInArrow(tokenize, f"{PLACE}, ids binary"), compression="zstd")
 
@@ -83,7 +90,7 @@ def write_token_files(
     packed = map_slices(staged, pack, SCHEMAS["tokens"], "ids")
     packed.write.option("compression", "zstd").parquet(f"{folder}/tokens")
     ranks = pa.table([np.arange(id_count), by_rank, counts[by_rank]], ["rank", "token_id", "count"])
-    docs.sparkSession.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
+    spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
     shards = staged.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     start = F.sum("size").over(running([], "shard")) - F.col("size")
     shards.select("shard", start.alias("start")).write.parquet(f"{folder}/shards")
@@ -134,7 +141,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type, self.word_by_word = id_type, word_by_word
-        self.known: dict[bytes, bytes] = {}
+        self.words = self.spellings = pa.array([], pa.binary())
         if word_by_word:
             # No word holds a line feed, so a token for it can separate the words of one call.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -145,22 +152,24 @@ class _Encoder:
             ids, offsets = self._call(column.fill_null("").to_pylist())
             return ids.astype(self.id_type), offsets
         texts = Texts(column)
-        words = texts.words().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        self._learn([word for word in distinct if word not in self.known])
-        spelled = pa.array([self.known[word] for word in distinct], pa.binary())
-        ids, offsets = from_binary(spelled.take(words.indices), self.id_type)
+        if len(self.words) > MAX_CACHED_WORDS:
+            # The words that were met first include the frequent ones.
+            self.words = self.words[: MAX_CACHED_WORDS // 2]
+        known = len(self.words)
+        coded = pa.concat_arrays([self.words, texts.words()]).dictionary_encode()
+        self.words = coded.dictionary
+        self.spellings = pa.concat_arrays([self.spellings[:known], self._spell(self.words[known:])])
+        ids, offsets = from_binary(self.spellings.take(coded.indices[known:]), self.id_type)
         return ids, offsets[texts.word_offsets]
 
-    def _learn(self, words: list[bytes]) -> None:
-        lines = [b"\n".join([*some, b""]).decode() for some in batched(words, WORDS_PER_CALL)]
-        ids, _ = self._call(lines)
+    def _spell(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        calls = to_lists(words, np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)))
+        lines = pc.binary_join(calls, b"\n").to_pylist()
+        ids, _ = self._call([f"{line.decode()}\n" for line in lines])
         separates = ids == self.tokenizer.token_to_id("\n")
         offsets = offsets_of(np.diff(np.flatnonzero(separates), prepend=-1) - 1)
-        spelled = to_binary(ids[~separates].astype(self.id_type), offsets)
-        self.known.update(zip(words, spelled.to_numpy(zero_copy_only=False), strict=True))
+        return to_binary(ids[~separates].astype(self.id_type), offsets)
 
     def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode one text at a time, which keeps the library on the task's own core."""
