@@ -4,7 +4,7 @@ Ids are replaced by their rank in the corpus, most frequent first, and the ranks
 Stream VByte, so that the 256 most frequent tokens take one data byte. Spark writes the byte
 streams into Parquet containers, which lets them live on any file system. A folder holds:
 
-    tokens/   one row per document: doc_id, shard, offset in the shard, n_tokens, control, data
+    tokens/   a folder per shard, a row per document: doc_id, offset, n_tokens, control, data
     ranks/    the token_id and count of each rank
     shards/   where each shard starts among all tokens; written last
 """
@@ -88,7 +88,8 @@ def write_token_files(
         return dict(zip(["control", "data"], stream_vbyte.encode(rank_of.take(ids), offsets)))
 
     packed = map_slices(staged, pack, SCHEMAS["tokens"], "ids")
-    packed.write.option("compression", "zstd").parquet(f"{folder}/tokens")
+    writer = packed.sortWithinPartitions("shard", "offset").write.partitionBy("shard")
+    writer.option("compression", "zstd").parquet(f"{folder}/tokens")
     ranks = pa.table([np.arange(id_count), by_rank, counts[by_rank]], ["rank", "token_id", "count"])
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{folder}/ranks")
     shards = staged.groupBy("shard").agg(F.sum("n_tokens").alias("size"))

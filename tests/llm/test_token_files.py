@@ -23,6 +23,10 @@ def library_ids(name, texts):
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
 
 
+def shard_of(file):
+    return int(file.parent.name.removeprefix("shard="))
+
+
 def test_the_bytes_of_a_worked_example():
     numbers = np.array([1, 0x0102, 0x010203, 0x01020304, 255, 256])
     control, data = stream_vbyte.encode(numbers, np.array([0, 5, 5, 6]))
@@ -64,7 +68,7 @@ def test_odd_rows_are_written_in_order_and_ranked_by_frequency(spark, tmp_path,
     stored = read_token_files(spark, str(tmp_path))
     assert values(stored, "start", "doc_id", "token_ids") == list(expected)
 
-    files = sorted((tmp_path / "tokens").glob("*.parquet"))
+    files = sorted((tmp_path / "tokens").glob("*/*.parquet"), key=shard_of)
     in_files = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
     assert in_files == [doc_id for doc_id, _ in rows]
     ranks = pq.read_table(tmp_path / "ranks").sort_by("rank")
