@@ -100,6 +100,8 @@ def test_a_failed_load_keeps_the_old_rows(spark, tmp_path, file):
         load_sheet(warehouse, "credit", file("unquoted.csv", "period,figure", "202606,7,5"))
     with pytest.raises(Exception, match="other.csv"):
         load_extract(warehouse, "company_plans", file("other.csv", "a,b", "1,2"))
+    with pytest.raises(InvalidSheet, match="one by one"):
+        load_extract(warehouse, "plan_grids", file("wide.csv", "p202606", "1"))
     assert values(warehouse.sheet("credit")) == [(1, "202606", 1)]
 
 
