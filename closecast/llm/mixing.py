@@ -12,8 +12,6 @@ from closecast.operators.joins import lookup, pair_up
 from closecast.operators.ranking import with_position
 from closecast.runtime import materialize
 
-PLAN_COLUMNS = ["size", "source_size", "target", "copies"]
-
 # Expected copies are summed in fixed point, so that no rounding adds or loses a copy.
 FIXED_POINT = "decimal(17, 12)"
 
@@ -42,60 +40,58 @@ class Mixer:
     seed: int = 0
 
     def plan(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """Every row of ``docs`` with its ``size``, ``source_size``, ``target`` and ``copies``.
+        """For each row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``.
 
         ``weights`` has ``source`` and ``weight``; a source without a positive weight gives
         nothing. Sizes are the words of whole texts, 0 for a null or empty one. Null is a source
-        like any other. Repeated rows and rows without ``doc_id`` each count. Other columns pass
-        through, unless they have one of the four names. An empty table gives an empty result.
+        like any other. Repeated rows and rows without ``doc_id`` each count. Other columns are
+        ignored, and an empty table gives an empty result.
         """
-        rows = docs.select(
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long"),
-            F.xxhash64(F.lit(self.seed), "doc_id", "text"),
-            F.struct("*"),
-        ).toDF("source", "size", "lot", "row")
-        lots = materialize(rows.drop("row"))
-        classes = materialize(lots.groupBy("source", "size").count())
-        targets = self._targets(classes, weights)
+        return self._drawn(docs, weights).drop("lot")
+
+    def mix(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
+        """Each row of ``docs``, with all its columns unchanged, as often as ``plan`` says.
+
+        Rows with the same ``doc_id``, source and text share their copies evenly.
+        """
+        drawn = self._drawn(docs, weights).groupBy("lot")
+        drawn = drawn.agg(F.sum("copies").alias("copies"), F.count("*").alias("alike"))
+        rows = docs.select(self._lot(), F.struct("*").alias("row"))
+        taken = pair_up(rows, drawn.where("copies > 0"), ["lot"], "inner")
+        taken = taken.withColumn("n", F.row_number().over(Window.partitionBy("lot").orderBy("lot")))
+        times = F.expr("int(copies * n div alike - copies * (n - 1) div alike)")
+        return taken.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
+
+    def _lot(self) -> Column:
+        return F.xxhash64(F.lit(self.seed), "doc_id", "source", "text").alias("lot")
+
+    def _drawn(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
+        size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+        rows = materialize(docs.select("doc_id", "source", size.alias("size"), self._lot()))
+        classes = materialize(rows.groupBy("source", "size").count())
 
         # n documents of one source and size are dealt into sqrt(n) strata, and a source of n
         # words has under sqrt(2n) sizes. So no window is longer than such a root.
-        classes = classes.select(
+        layout = classes.select(
             "source",
             "size",
             F.ceil(F.sqrt("count")).alias("strata"),
             _count_before(["source"], "size").alias("before"),
         )
-        stratum = ["source", "size", "stratum"]
-        strata = _stratified(lots, classes).groupBy(*stratum, "before").count()
-        before = F.col("before") + _count_before(["source", "size"], "stratum")
-        strata = strata.select(*stratum, before.alias("before"))
-        strata = lookup(strata, targets, ["source"], nulls_match=True)
-
         # As one struct the keys are never null, so the window can use the join's partitioning.
-        place = F.struct(*stratum).alias("place")
-        placed = pair_up(
-            _stratified(rows, classes).select(place, "size", "lot", "row"),
-            strata.select(place, "before", "source_size", "target", "rate", "offset"),
-            ["place"],
-        )
-        position = F.col("before") + F.row_number().over(Window.partitionBy("place").orderBy("lot"))
-        placed = placed.withColumn("reached", F.col("offset") + position * F.col("rate"))
-        copies = F.floor("reached") - F.floor(F.col("reached") - F.col("rate"))
-        row = F.col("row")
-        for name in PLAN_COLUMNS:
-            row = row.withField(name, F.col(name))
-        placed = placed.withColumn("copies", copies.cast("long"))
-        return placed.select(row.alias("row")).select("row.*")
-
-    def mix(self, docs: DataFrame, weights: DataFrame) -> DataFrame:
-        """Each row of ``docs``, with all its columns unchanged, as often as ``plan`` says."""
-        others = F.struct("*").dropFields("text").alias("others")
-        planned = self.plan(docs.select("doc_id", "source", "text", others), weights)
-        schema = docs.schema.toNullable()
-        times = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-        return planned.select("others", "text", times).select("others.*", "text").to(schema)
+        stratum = F.struct("source", "size", F.pmod("lot", "strata").alias("number"))
+        dealt = lookup(rows, layout, ["source", "size"], nulls_match=True)
+        dealt = dealt.withColumn("stratum", stratum)
+        before = F.col("before") + _count_before(["source", "size"], "stratum.number")
+        strata = dealt.groupBy("stratum", "source", "size", "before").count()
+        strata = strata.select("stratum", "source", before.alias("before"))
+        strata = lookup(strata, self._targets(classes, weights), ["source"], nulls_match=True)
+
+        placed = pair_up(dealt.drop("before"), strata.drop("source"), ["stratum"])
+        within = F.row_number().over(Window.partitionBy("stratum").orderBy("lot"))
+        placed = placed.withColumn("rank", F.col("before") + within)
+        copies = F.expr("bigint(floor(offset + rank * rate) - floor(offset + (rank - 1) * rate))")
+        return placed.select(*rows.columns, "source_size", "target", copies.alias("copies"))
 
     def _targets(self, classes: DataFrame, weights: DataFrame) -> DataFrame:
         """Each source's size, target, expected copies per document and random offset."""
@@ -134,8 +130,3 @@ class Mixer:
 
 def _count_before(keys: Sequence[str], order: str) -> Column:
     return F.sum("count").over(running(keys, order)) - F.col("count")
-
-
-def _stratified(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    classed = lookup(rows, classes, ["source", "size"], nulls_match=True)
-    return classed.withColumn("stratum", F.pmod("lot", "strata"))
