@@ -26,13 +26,13 @@ from closecast.llm.arrays import (
     to_lists,
 )
 from closecast.llm.rank_queue import RankQueue
-from closecast.llm.tasks import SLICE_SIZE, map_slices
+from closecast.llm.tasks import Columns, map_slices
 
 # The usual split into pre-tokens: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The queue visits each rank about once per slice, so large slices spread that cost.
-ENCODING_SLICE_BYTES = 1 << 23
+ENCODING_SLICE_BYTES = 1 << 22
 
 
 class ByteBpe:
@@ -47,6 +47,8 @@ class ByteBpe:
         self.ranks, self.pattern = dict(ranks), pattern
         self.no_token = max(self.ranks.values()) + 1
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = pa.array([by_id.get(rank) for rank in range(self.no_token + 1)], pa.binary())
 
         # A token's bytes merge alike wherever they stand, so only one pair ever makes it.
         self.halves = {
@@ -64,41 +66,49 @@ class ByteBpe:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def encode(self, docs: DataFrame, as_bytes: bool = False) -> DataFrame:
+    def encode(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with ``token_ids`` in place of ``text``; no special tokens.
 
-        The ids are an array or, ``as_bytes``, little-endian 32-bit integers. Texts of any length
-        are taken whole, and a null or empty one has no ids. Rows are independent, so repeated
-        rows get the same ids and an empty table stays empty. Other columns pass through, but one
-        named ``token_ids`` is replaced.
+        Texts of any length are taken whole, and a null or empty one has no ids. Rows are
+        independent, so repeated rows get the same ids and an empty table stays empty. Other
+        columns pass through, but one named ``token_ids`` is replaced.
         """
 
-        def number(texts: pa.Array) -> pa.Array:
-            lists = self.encode_texts(texts)
-            return to_binary(*from_lists(lists)) if as_bytes else lists
+        def work(batch: pa.RecordBatch) -> Columns:
+            return {"token_ids": self.encode_texts(batch["text"])}
 
-        valid = docs.withColumn("text", F.make_valid_utf8("text"))
-        made = "token_ids binary" if as_bytes else "token_ids array<int>"
-        return _replace(valid, "text", number, made, ENCODING_SLICE_BYTES, keep=False)
+        return _in_place_of_text(docs, work, "token_ids array<int>")
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Every row with the bytes of its ``token_ids`` as ``decoded``, replacing such a column.
 
         Null or empty ids give no bytes. If an id is null or unknown, ``decoded`` is null.
         """
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        tokens = pa.array([by_id.get(rank) for rank in range(self.no_token + 1)], pa.binary())
 
-        def spell(cells: pa.Array) -> pa.Array:
-            is_list = pa.types.is_list(cells.type)
-            ids, offsets = from_lists(cells) if is_list else from_binary(cells, np.int32)
-            known = (ids >= 0) & (ids < len(tokens))
-            spelled = tokens.take(np.where(known, ids, len(tokens) - 1).astype(np.int32))
-            data, bounds = from_binary(spelled)
-            whole = segment_sums(np.asarray(spelled.is_null()), offsets) == 0
-            return pc.if_else(whole, to_binary(data, bounds[offsets]), None)
+        def work(batch: pa.RecordBatch) -> Columns:
+            return {"decoded": self.decode_lists(batch["token_ids"])}
+
+        rows = encoded.drop("decoded")
+        schema = StructType([*rows.schema, *StructType.fromDDL("decoded binary")])
+        return map_slices(rows, work, schema, "token_ids")
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and ``decode`` in one task, with the ids as little-endian 32-bit integers."""
+
+        def work(batch: pa.RecordBatch) -> Columns:
+            lists = self.encode_texts(batch["text"])
+            return {"token_ids": to_binary(*from_lists(lists)), "decoded": self.decode_lists(lists)}
+
+        return _in_place_of_text(docs, work, "token_ids binary, decoded binary")
 
-        return _replace(encoded, "token_ids", spell, "decoded binary", SLICE_SIZE, keep=True)
+    def decode_lists(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids, offsets = from_lists(lists)
+        known = np.where((ids >= 0) & (ids < self.no_token), ids, self.no_token)
+        spelled = self.tokens.take(known.astype(np.int32))
+        data, bounds = from_binary(spelled)
+        whole = segment_sums(np.asarray(spelled.is_null()), offsets, np.int32) == 0
+        return pc.if_else(whole, to_binary(data, bounds[offsets]), None)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -184,16 +194,10 @@ def _every_other(at: np.ndarray, following: np.ndarray) -> np.ndarray:
     return at[(index - np.maximum.accumulate(np.where(overlaps, 0, index))) % 2 == 0]
 
 
-def _replace(
-    rows: DataFrame,
-    source: str,
-    work: Callable[[pa.Array], pa.Array],
-    made: str,
-    size: int,
-    keep: bool,
+def _in_place_of_text(
+    docs: DataFrame, work: Callable[[pa.RecordBatch], Columns], columns: str
 ) -> DataFrame:
-    """The rows with the column that ``work`` makes of ``source``, which stays only if ``keep``."""
-    [field] = StructType.fromDDL(made)
-    rows = rows.drop(field.name)
-    schema = StructType([*(rows if keep else rows.drop(source)).schema, field])
-    return map_slices(rows, lambda batch: {field.name: work(batch[source])}, schema, source, size)
+    made = StructType.fromDDL(columns)
+    rows = docs.drop(*made.names).withColumn("text", F.make_valid_utf8("text"))
+    schema = StructType([*rows.drop("text").schema, *made])
+    return map_slices(rows, work, schema, size=ENCODING_SLICE_BYTES)

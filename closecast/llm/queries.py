@@ -120,7 +120,7 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     the text's own.
     """
     bpe = ByteBpe.from_file(vocabulary_file(BYTE_RANKS, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), as_bytes=True)).select(
+    return bpe.round_trip(docs.select("doc_id", "text")).select(
         "doc_id",
         F.expr("length(token_ids) div 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
