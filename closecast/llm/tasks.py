@@ -1,5 +1,6 @@
 """Running NumPy code in Spark tasks within bounded memory."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,7 +16,11 @@ from pyspark.sql.types import StructType
 from closecast.llm.arrays import from_lists, offsets_of, run_starts, spread, to_lists
 
 Columns = Mapping[str, np.ndarray | pa.Array]
-Sender = Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]]
+Batches = Iterator[pa.RecordBatch]
+Sender = Callable[[Batches], Iterator[Columns]]
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 23
 
 # Array code needs some ten times the size of the texts that it works on.
 SLICE_SIZE = 1 << 21
@@ -24,6 +29,25 @@ SLICE_SIZE = 1 << 21
 MAX_HELD_COUNTS = 1 << 21
 
 
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType
+) -> DataFrame:
+    """``mapInArrow`` with small batches, in a worker that gives its memory back afterwards.
+
+    The JVM and Python each hold a batch several times over. So unless the session sets its own
+    limit on their size, this sets one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
@@ -48,13 +72,13 @@ def map_slices(
     types = {field.name: field.type for field in to_arrow_schema(schema)}
     names = rows.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in slices((batch.rename_columns(names) for batch in batches), column, size):
             made = {name: pa.array(cells, types[name]) for name, cells in work(batch).items()}
             yield pa.record_batch({name: (made if name in made else batch)[name] for name in types})
 
     # Spark would take a dot in a column's name for a field access.
-    return rows.toDF(*(f"_{place}" for place in range(len(names)))).mapInArrow(run, schema)
+    return map_batches(rows.toDF(*(f"_{place}" for place in range(len(names)))), run, schema)
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
@@ -64,7 +88,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
         sums = pa.concat_tables(parts).group_by("key", use_threads=False)
         return sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         held: list[pa.Table] = []
         for batch in slices(batches):
             held.append(pa.table(np.unique(keys_of(batch), return_counts=True), ["key", "count"]))
@@ -75,7 +99,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray]
         if held:
             yield from merged(held).to_batches()
 
-    partial = texts.mapInArrow(run, "key long, count long")
+    partial = map_batches(texts, run, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -93,11 +117,11 @@ class Exchange:
     def scatter(self, texts: DataFrame, send: Sender, **entry: str) -> DataFrame:
         """The packed entries that ``send`` makes of a task's slices of texts."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Batches) -> Batches:
             for entries in send(slices(batches, size=SLICE_SIZE)):
                 yield pa.record_batch(self._pack(entries, entry))
 
-        return texts.mapInArrow(run, _packed(entry))
+        return map_batches(texts, run, _packed(entry))
 
     def relay(self, packs: DataFrame, work: Callable[..., Columns], **entry: str) -> DataFrame:
         """The packed entries that ``work`` makes of each shard."""
@@ -125,3 +149,10 @@ class Exchange:
 
 def _packed(entry: Mapping[str, str]) -> str:
     return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in entry.items())])
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep what the largest task needed."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

@@ -25,7 +25,7 @@ from closecast.functions.windows import running
 from closecast.llm import stream_vbyte
 from closecast.llm.arrays import from_binary, offsets_of, to_binary, to_lists
 from closecast.llm.tables import keyed_texts
-from closecast.llm.tasks import Columns, map_slices, slices
+from closecast.llm.tasks import Columns, map_batches, map_slices, slices
 from closecast.llm.texts import Texts
 from closecast.operators.joins import lookup
 from closecast.runtime import materialize
@@ -77,7 +77,7 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), F.asc("text_key")]
     ordered = keyed_texts(docs).repartitionByRange(shard_count, *order).sortWithinPartitions(*order)
     ordered = ordered.select("doc_id", "text", F.spark_partition_id().alias("shard"))
-    staged = materialize(ordered.mapInArrow(tokenize, f"{PLACE}, ids binary"), compression="zstd")
+    staged = materialize(map_batches(ordered, tokenize, f"{PLACE}, ids binary"), compression="zstd")
 
     counts = _count_ids(staged, id_type, id_count)
     by_rank = np.argsort(-counts, kind="stable")
@@ -127,7 +127,7 @@ def _count_ids(staged: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarra
             counts += np.bincount(from_binary(batch["ids"], id_type)[0], minlength=id_count)
         yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    partial = staged.select("ids").mapInArrow(count, "id long, count long")
+    partial = map_batches(staged.select("ids"), count, "id long, count long")
     ids, totals = partial.groupBy("id").sum("count").toArrow().columns
     counts = np.zeros(id_count, np.int64)
     counts[ids.to_numpy()] = totals.to_numpy()
