@@ -78,9 +78,7 @@ class JaccardJoin:
         Of rows with the same ``doc_id`` and text, one stays.
         """
         kept = self._grouped(docs).where("doc_id <=> component_id AND text_key = leading_text")
-        rows = first_rows(keyed_rows(docs), ROW_KEY, ROW_KEY, 1)
-        staying = pair_up(rows, kept.select(*ROW_KEY), ROW_KEY, "left_semi", nulls_match=True)
-        return staying.select("row.*")
+        return _one_of_each(keyed_rows(docs), kept).select("row.*")
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         texts = keyed_texts(docs)
@@ -150,10 +148,8 @@ class JaccardJoin:
         enough = 100 * F.col("shared") >= self.percent * F.col("size")
         linkable = pair_up(distinct, shared, ["set_key"], "inner").where(enough)
         leaders = materialize(linkable.select("leader.doc_id", "leader.text_key"))
-        likely = narrowed_to(texts, leaders, ROW_KEY)
-        chosen = pair_up(likely, leaders, ROW_KEY, "left_semi", nulls_match=True)
-        sets = map_slices(chosen, spell_out, "set_key long, size long, elements binary")
-        return first_rows(sets, ["set_key"], ["size"], 1).drop("position")
+        chosen = _one_of_each(narrowed_to(texts, leaders, ROW_KEY), leaders).select("text")
+        return map_slices(chosen, spell_out, "set_key long, size long, elements binary")
 
     def _buckets(self, sets: DataFrame) -> DataFrame:
         """Each ``set_key`` with every ``bucket`` in which it may meet a similar set.
@@ -181,6 +177,13 @@ class JaccardJoin:
         return materialize(chosen.select("set_key", "bucket"))
 
 
+def _one_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each wanted ``ROW_KEY``. On one struct, window and join share a shuffle."""
+    key = F.struct(*ROW_KEY).cast("struct<doc_id: long, text_key: long>").alias("key")
+    single = first_rows(rows.select("*", key), ["key"], ["key"], 1)
+    return pair_up(single, wanted.select(key).distinct(), ["key"], "inner")
+
+
 def _shingle_entries(slices: Iterable[Sets]) -> Iterator[Columns]:
     """What a task tells the shards: each shingle of a slice once, with the set that has it.
 
