@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from closecast.llm.arrays import from_binary, owners_of, ranges
 from closecast.llm.components import connected_components
-from closecast.operators.columns import stack
 from closecast.operators.joins import lookup, pair_up
 from closecast.runtime import materialize
 
@@ -69,11 +68,21 @@ def _seats_for_strays(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """Tiles in which the sets outside a pool's largest group meet all sets of the pool.
 
     A cluster is either one pool or one pool per bucket, whichever moves less data. The first
-    suits a crowd with a few outliers, the second a long chain of small buckets.
+    suits a crowd with a few outliers, the second a long chain of small buckets. With a single
+    batch of strays, one pool is linear, and the buckets are not even looked at.
     """
-    pooled = stack([members, pair_up(members, buckets, ["set_key"], "inner")])
-    pooled = materialize(pooled.withColumn("pool", F.struct("cluster", "bucket")))
-    placed = lookup(pooled, _cheaper_pools(pooled), ["pool"], "inner")
+    members = materialize(members.withColumn("bucket", F.lit(None).cast("long")))
+    pool = F.struct("cluster", "bucket")
+    scattered = _pools(members.withColumn("pool", pool)).where("batches > 1").select("cluster")
+    loose = lookup(members.drop("bucket"), scattered, ["cluster"], "left_semi")
+    pooled = members.unionByName(pair_up(loose, buckets, ["set_key"], "inner"))
+    pooled = materialize(pooled.withColumn("pool", pool))
+
+    pools = _pools(pooled)
+    cheaper = "coalesce(sum(if(whole, cost, NULL)) < sum(if(whole, NULL, cost)), true) AS whole"
+    choices = pools.groupBy("cluster").agg(F.expr(cheaper))
+    chosen = lookup(pools, choices, ["cluster", "whole"], "left_semi")
+    placed = lookup(pooled, chosen.select("pool", "main", "blocks", "batches"), ["pool"], "inner")
 
     def seated(rows: DataFrame, batch: Column, block: Column, probes: bool) -> DataFrame:
         rows = rows.select("set_key", "pool", "label", batch.alias("batch"), block.alias("block"))
@@ -86,8 +95,8 @@ def _seats_for_strays(members: DataFrame, buckets: DataFrame) -> DataFrame:
     return probing.union(probed)
 
 
-def _cheaper_pools(pooled: DataFrame) -> DataFrame:
-    """The pools to use: their ``main`` label, ``blocks`` of members and ``batches`` of strays."""
+def _pools(pooled: DataFrame) -> DataFrame:
+    """Pools with strays: their ``main`` label, ``blocks`` of members, ``batches`` of strays."""
     pools = (
         pooled.groupBy("pool", "label")
         .agg(F.sum("load").alias("load"), F.count("*").alias("count"))
@@ -110,10 +119,7 @@ def _cheaper_pools(pooled: DataFrame) -> DataFrame:
         batches.alias("batches"),
         (stray_load * blocks + F.col("load") * batches).alias("cost"),
     )
-    sized = materialize(sized)
-    choices = sized.groupBy("cluster").agg(F.expr("sum(if(whole, cost, -cost)) < 0 AS whole"))
-    chosen = lookup(sized, choices, ["cluster", "whole"], "left_semi")
-    return chosen.select("pool", "main", "blocks", "batches")
+    return materialize(sized)
 
 
 def _links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
