@@ -1,5 +1,6 @@
 """Pharmacy and vaccines: volume and spend against target. Only pharmacy is projected."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ from closecast.sources.warehouse import Warehouse
 # The name of the line's category, and of the subcategory that is projected.
 PHARMACY = "pharmacy"
 
+MEASURES = ("qty", "amount")
+
 
 def _is_projected() -> Column:
     return F.col("subcategory") == PHARMACY
@@ -36,7 +39,7 @@ def _is_projected() -> Column:
 
 def prescriptions(warehouse: Warehouse) -> DataFrame:
     """The prescription lines of both feeds with ``qty`` and ``amount`` as numbers."""
-    return read_numbers(warehouse.table("pharmacy_auths"), "qty", "amount")
+    return read_numbers(warehouse.table("pharmacy_auths"), *MEASURES)
 
 
 def costed_prescriptions(warehouse: Warehouse) -> DataFrame:
@@ -61,15 +64,19 @@ def _first_day_shown(as_of: date) -> date:
     return lookback_start(as_of).replace(day=1)
 
 
-def summed(warehouse: Warehouse, as_of: date) -> tuple[DataFrame, DataFrame]:
+def summed(
+    warehouse: Warehouse, as_of: date, measures: Sequence[str] = MEASURES
+) -> tuple[DataFrame, DataFrame]:
     """The facts, scanned and parsed once, as sums per plan key and as sums per day.
 
-    The first say whether their rows are ``dated_before`` the run date.
+    The first say whether their rows are ``dated_before`` the run date. The sums are stored, so
+    a measure is read and parsed even if no report uses it, unless ``measures`` leaves it out.
     """
     facts = read_dates(prescriptions(warehouse))
     facts = facts.withColumn("dated_before", F.col("event_date") < as_of)
     levels = {"key": ["category", *AREA, "dated_before"], "day": ["event_date"]}
-    sums = compact(materialize(subtotals(facts, ["subcategory", "period"], levels, *_totals())))
+    sums = subtotals(facts, ["subcategory", "period"], levels, *_totals(measures))
+    sums = compact(materialize(sums))
     return sums.where("level = 'key'"), sums.where("level = 'day'")
 
 
@@ -78,11 +85,11 @@ def outlook_days(warehouse: Warehouse, as_of: date, **more_keys: Column) -> Data
     facts = projected_prescriptions(warehouse)
     facts = facts.where(in_current_period(as_of) | may_be_dated(facts, _first_day_shown(as_of)))
     days = facts.withColumns(more_keys).groupBy("subcategory", "period", "event_date", *more_keys)
-    return compact(materialize(read_dates(days.agg(*_totals()))))
+    return compact(materialize(read_dates(days.agg(*_totals(MEASURES)))))
 
 
-def _totals() -> list[Column]:
-    return [total(name).alias(name) for name in ("qty", "amount")]
+def _totals(measures: Sequence[str]) -> list[Column]:
+    return [total(name).alias(name) for name in measures]
 
 
 def daily(warehouse: Warehouse, facts: DataFrame, as_of: date) -> DataFrame:
@@ -165,7 +172,7 @@ def pharmacy_daily(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -
 def pharmacy_volume(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """Every volume target with its actual, and the month end split by each area's history."""
     warehouse = Warehouse(spark, data_dir)
-    by_key, by_day = summed(warehouse, as_of)
+    by_key, by_day = summed(warehouse, as_of, ["qty"])
     return volume(warehouse, by_key, daily(warehouse, by_day, as_of), as_of)
 
 

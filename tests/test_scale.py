@@ -73,6 +73,12 @@ def test_the_facts_are_scanned_once(spark, sample_dir, written, report, table):
     assert sum(reads_of(table, step) for step in steps) == 1
 
 
+def test_the_volume_report_reads_no_amounts(spark, sample_dir, written):
+    pharmacy.pharmacy_volume(spark, sample_dir)
+    [scan] = scans_of("pharmacy_auths", map(plan_of, written))
+    assert "qty" in scan and "amount" not in scan
+
+
 def test_the_month_of_the_supply_run_rate_reaches_the_scan(spark, sample_dir, written):
     supply.supply_daily(spark, sample_dir)
     [scan] = scans_of("supply_auths", map(plan_of, written))
