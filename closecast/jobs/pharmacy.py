@@ -40,7 +40,7 @@ def both_feeds(warehouse: Warehouse) -> DataFrame:
 def sync(run: Run) -> None:
     """Bring the shared stage up to date from the two known feeds, and warn of any other."""
     auths = run.warehouse.table("pharmacy_auths")
-    if strays := auths.where(~F.col("feed").isin(FEEDS)).count():
+    if strays := auths.where(F.col("feed").isNull() | ~F.col("feed").isin(FEEDS)).count():
         log.warning("%d pharmacy rows are not staged: their feed is none of %s", strays, FEEDS)
     sync_stage(run, AUTHS_STAGE, both_feeds(run.warehouse))
 

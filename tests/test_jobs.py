@@ -62,11 +62,11 @@ def test_a_normal_day_restates_and_then_publishes(spark, messy_dir, line, table,
 
 
 def test_rows_of_an_unknown_pharmacy_feed_are_counted_in_a_warning(spark, tmp_path, caplog):
-    feeds = [{"feed": feed} for feed in ("vaccines", "Pharmacy", "mail order")]
+    feeds = [{"feed": feed} for feed in ("vaccines", "Pharmacy", "mail order", None)]
     run = Run.over(spark, write_warehouse(tmp_path, pharmacy_auths=feeds), RUN_DATE)
     pharmacy.LINE.stage(replace(run, complete_sync=True))
     assert run.store.stage(pharmacy.AUTHS_STAGE).read().count() == 1
-    assert "2 pharmacy rows are not staged" in caplog.text
+    assert "3 pharmacy rows are not staged" in caplog.text
 
 
 @pytest.mark.parametrize("line", daily.LINES.values(), ids=daily.LINES)
