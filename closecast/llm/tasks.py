@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from closecast.llm.arrays import from_lists, offsets_of, run_starts, spread, to_lists
+from closecast.llm.arrays import mix, offsets_of, run_starts, segment_sums, spread, to_lists
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 Batches = Iterator[pa.RecordBatch]
@@ -110,45 +110,91 @@ class Exchange:
     As rows of their own, such entries would take several times the size of the texts. A sender
     returns the entries' columns, whose types ``entry`` names, and a hash ``route`` that picks
     their shard. It must combine the entries of a hot key. A receiver gets one whole shard.
+
+    Nobody makes more than ``fan_out`` packs at a time, so packs stay full at any scale. With more
+    shards than that, entries first go to some shard in the range of their own, which passes them
+    on to ever narrower ranges.
     """
 
     shards: int
+    fan_out: int = 512
 
     def scatter(self, texts: DataFrame, send: Sender, **entry: str) -> DataFrame:
         """The packed entries that ``send`` makes of a task's slices of texts."""
+        width = self._first_width()
 
         def run(batches: Batches) -> Batches:
             for entries in send(slices(batches, size=SLICE_SIZE)):
-                yield pa.record_batch(self._pack(entries, entry))
+                yield pa.record_batch(self._pack(self._addressed(entries), entry, width))
 
-        return map_batches(texts, run, _packed(entry))
+        return self._passed_on(map_batches(texts, run, _packed(entry, width)), entry, width)
 
     def relay(self, packs: DataFrame, work: Callable[..., Columns], **entry: str) -> DataFrame:
         """The packed entries that ``work`` makes of each shard."""
-        return self.gather(packs, lambda **shard: self._pack(work(**shard), entry), _packed(entry))
+        return self._repack(packs, lambda **shard: self._addressed(work(**shard)), entry)
 
     def gather(self, packs: DataFrame, work: Callable[..., Columns], schema: str) -> DataFrame:
-        """The rows that ``work`` makes of each shard."""
+        """The rows that ``work`` makes of each shard. Binary entries come as Arrow arrays."""
         names = packs.drop("shard").columns
 
         def unpack(shard: pa.Table) -> pa.Table:
-            return pa.table(work(**{name: from_lists(shard[name])[0] for name in names}))
+            return pa.table(work(**{name: _entries(shard[name]) for name in names}))
 
         tasks = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         dealt = packs.repartitionById(min(self.shards, tasks), "shard")
         return dealt.groupBy("shard").applyInArrow(unpack, schema)
 
-    def _pack(self, columns: Columns, names: Iterable[str]) -> Columns:
-        shard = spread(columns["route"], self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shard, kind="stable")
-        starts = np.flatnonzero(run_starts(shard[order]))
-        offsets = np.append(starts, len(order))
-        lists = {name: to_lists(columns[name][order], offsets) for name in names}
-        return {"shard": shard[order[starts]].astype(np.int32), **lists}
+    def _first_width(self) -> int:
+        """How many shards each of a sender's packs is meant for."""
+        width = 1
+        while width * self.fan_out < self.shards:
+            width *= self.fan_out
+        return width
+
+    def _addressed(self, entries: Columns) -> Columns:
+        return {**entries, "address": spread(entries["route"], self.shards).astype(np.int32)}
+
+    def _passed_on(self, packs: DataFrame, entry: Mapping[str, str], width: int) -> DataFrame:
+        return packs if width == 1 else self._repack(packs, dict, entry, width // self.fan_out)
+
+    def _repack(
+        self,
+        packs: DataFrame,
+        work: Callable[..., Columns],
+        entry: Mapping[str, str],
+        width: int | None = None,
+    ) -> DataFrame:
+        width = width or self._first_width()
+
+        def pack(**shard: np.ndarray) -> Columns:
+            return self._pack(work(**shard), entry, width)
+
+        return self._passed_on(self.gather(packs, pack, _packed(entry, width)), entry, width)
+
+    def _pack(self, columns: Columns, entry: Mapping[str, str], width: int) -> Columns:
+        address = columns["address"]
+        group = (address // width).astype(np.min_scalar_type(self.shards // width))
+        order = np.argsort(group, kind="stable")
+        starts = np.flatnonzero(run_starts(group[order]))
+        offsets, first = np.append(starts, len(order)), address[order[starts]] // width * width
+        lot = mix(segment_sums(address[order], offsets)) if width > 1 else np.uint64(0)
+        shard = first + spread(lot, np.minimum(self.shards - first, width))
+        lists = {n: to_lists(columns[n].take(order), offsets) for n in _carried(entry, width)}
+        return {"shard": shard.astype(np.int32), **lists}
+
+
+def _carried(entry: Mapping[str, str], width: int) -> Mapping[str, str]:
+    return {**entry, "address": "int"} if width > 1 else entry
+
+
+def _packed(entry: Mapping[str, str], width: int) -> str:
+    lists = (f"{name} array<{kind}>" for name, kind in _carried(entry, width).items())
+    return ", ".join(["shard int", *lists])
 
 
-def _packed(entry: Mapping[str, str]) -> str:
-    return ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in entry.items())])
+def _entries(lists: pa.ChunkedArray) -> np.ndarray | pa.Array:
+    cells = pc.list_flatten(lists)
+    return cells.combine_chunks() if pa.types.is_binary(cells.type) else np.asarray(cells)
 
 
 def _release_memory() -> None:
