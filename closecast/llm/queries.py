@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.byte_bpe import ByteBpe
 from closecast.llm.chats import ChatFormatter
+from closecast.llm.copied_bytes import CopyRemover
 from closecast.llm.language_id import LanguageFilters
 from closecast.llm.mixing import Mixer, cycled_weights
 from closecast.llm.near_duplicates import JaccardJoin
@@ -108,6 +109,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def copied_byte_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50 bytes that an earlier one has, and what is left."""
+    cut = CopyRemover().remove(read_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def trained_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     """The quality classifier, learned without the fifth of the labels that is held out."""
     return QualityClassifier.fit(docs, labels.where(~_in_fold(0, of=5)))
