@@ -25,6 +25,7 @@ from closecast.llm.arrays import (
 )
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 
 LINE_FEED = ord("\n")
 
