@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -18,6 +19,9 @@ MAX_CONCURRENT_ACTIONS = 8
 
 _OWN_FOLDER_NAME = f"closecast-{uuid.uuid4().hex}"
 
+# The folder that this process wrote for each result of ``materialize``.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,6 +29,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates several hundred classes, and its reports have most of them in common.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A stage has a folder for each day, and Spark would start a task for each to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
@@ -82,7 +88,24 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     The table outlives lost executors, and the planner sees its true size when it picks joins.
     ``options`` go to the Parquet writer.
     """
-    return _stored(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"), **options)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    table = _stored(rows.sparkSession, rows, folder, **options)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Others are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def succeed(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize what was made of a table, and then discard that table."""
+    stored = materialize(successor)
+    discard(table)
+    return stored
 
 
 @contextmanager
@@ -92,8 +115,12 @@ def materialized_briefly(spark: SparkSession, rows: DataFrame) -> Iterator[DataF
     try:
         yield _stored(spark, rows, folder)
     finally:
-        files, location = hadoop_location(spark, folder)
-        files.delete(location, True)
+        _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    files, location = hadoop_location(spark, own_folder)
+    files.delete(location, True)
 
 
 def _stored(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:

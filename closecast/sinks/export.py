@@ -11,7 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from closecast.operators.columns import quoted
 from closecast.sinks.folder import DATA, Folder, NotWritten
 from closecast.sinks.table import UNSLICED, counted
-from closecast.sources.files import CSV_OPTIONS, number_in_file_order
+from closecast.sources.csv_files import CSV_OPTIONS
+from closecast.sources.files import number_in_file_order
 
 # A file stays within what a spreadsheet opens, and within what one task reads back.
 MAX_ROWS_PER_FILE = 1_000_000

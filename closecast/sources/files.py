@@ -14,20 +14,11 @@ from closecast.functions.windows import running
 from closecast.operators.columns import is_text, quoted, stack
 from closecast.operators.joins import with_group_values
 from closecast.runtime import concurrently, materialize
+from closecast.sources.csv_files import CSV_OPTIONS, read_csv
 from closecast.sources.sheets import SHEETS
 
 log = logging.getLogger(__name__)
 
-# RFC 4180 with ISO dates: quotes are doubled, and cells keep their padding and line breaks.
-CSV_OPTIONS = {
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-}
-
 
 def read_report(
     spark: SparkSession, path: str, file_format: str, schema: StructType | str
@@ -35,12 +26,11 @@ def read_report(
     """A report exported as CSV with a header, JSON lines, ORC or Parquet.
 
     A record or header that does not fit the schema is an error. CSV cannot tell empty text
-    from null, so empty text is null in every format. A CSV file may hold line breaks in its
-    cells and is read by one task: export a large report as many files.
+    from null, so empty text is null in every format. Even a single file is read by many tasks.
     """
-    reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
     if file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, header=True, enforceSchema=False)
+        return blanks_to_null(read_csv(spark, path, schema))
+    reader = spark.read.format(file_format).schema(schema).option("mode", "FAILFAST")
     return blanks_to_null(reader.load(path))
 
 

@@ -1,7 +1,12 @@
+import csv
+from collections import Counter
+
 import pytest
 
-from closecast.sources.files import CSV_OPTIONS, read_plan_sheets, read_report
-from tests.support import frame, values
+from closecast.runtime import settings
+from closecast.sources.csv_files import CSV_OPTIONS
+from closecast.sources.files import read_plan_sheets, read_report
+from tests.support import frame, recorded_writes, values
 
 # Awkward descriptions, made up for the test.
 TEXTS = [" padded ", 'a "quote", b', "one\ntwo", "one\r\ntwo", "ends in \\", '\\"', "再送 😀", "#1"]
@@ -39,3 +44,54 @@ def test_each_sheet_is_typed_by_its_own_rule(spark, tmp_path, caplog):
         *((2, name, None, 3, True) for name in ["outpatient", "pharmacy_spend", "stock"]),
     ]
     assert caplog.text.count("has no data") == 2
+
+
+def write_csv(path, notes, ending):
+    with path.open("w", newline="", encoding="utf-8") as file:
+        file.write(f"id,note{ending}")
+        writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_STRINGS)
+        writer.writerows(enumerate(notes))
+    return str(path)
+
+
+def read_in_small_blocks(spark, path):
+    """The rows, and the share of them that the busiest task has."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_report(spark, path, "csv", "id bigint, note string")
+        rows = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    [(_, most)] = Counter(row.task for row in rows).most_common(1)
+    return sorted((row.id, row.note) for row in rows), most / len(rows)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_without_line_breaks_in_its_cells_loads_in_many_tasks(spark, tmp_path, ending):
+    notes = [text for text in TEXTS if "\n" not in text] * 300
+    with recorded_writes() as written:
+        rows, busiest = read_in_small_blocks(spark, write_csv(tmp_path / "a.csv", notes, ending))
+    assert rows == list(enumerate(notes)) and busiest < 0.2 and not written
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, ending, caplog):
+    like_records = "id,note\n" + '7,seven\n\n8,"eight\n' * 600
+    notes = [*TEXTS * 150, like_records, "\n", '"\n"', "lone\rreturn", *TEXTS * 150, None]
+    path = write_csv(tmp_path / "a.csv", notes, ending)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows, busiest = read_in_small_blocks(spark, path)
+    assert rows == values(read_report(spark, path, "csv", "id bigint, note string"))
+    assert rows == list(enumerate(note and note.replace(ending, "\n") for note in notes))
+    assert busiest < 0.5 and not caplog.text
+
+
+def test_a_stray_quote_makes_one_task_read_the_file_rather_than_guess(spark, tmp_path, caplog):
+    lines = "".join(f'{2 * n},5" pipe\n{2 * n + 1},"two\nlines"\n' for n in range(400))
+    (tmp_path / "a.csv").write_text(f"id,note\n{lines}")
+    rows, _ = read_in_small_blocks(spark, str(tmp_path))
+    assert rows == list(enumerate(['5" pipe', "two\nlines"] * 400)) and "irregular" in caplog.text
+
+
+@pytest.mark.parametrize(("header", "last"), [("note,id", ""), ("id,note", "seven,a\n")])
+def test_a_large_file_that_does_not_fit_its_schema_is_refused_too(spark, tmp_path, header, last):
+    (tmp_path / "a.csv").write_text(f"{header}\n" + '1,"two\nlines"\n' * 900 + last)
+    with pytest.raises(Exception, match="header|MALFORMED|a.csv"):
+        read_in_small_blocks(spark, str(tmp_path))

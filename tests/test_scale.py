@@ -15,6 +15,7 @@ from closecast.runtime import (
     materialized_briefly,
     scratch_folder,
     settings,
+    succeed,
 )
 from closecast.sources.schemas import column_names
 from tests.support import plan_of, recorded_writes
@@ -134,6 +135,15 @@ def test_a_brief_table_takes_only_its_own_files_with_it(spark):
     assert lasting.count() == 3
 
 
+def test_a_scratch_table_goes_once_its_successor_is_written_but_no_other_table(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    first = succeed(given, given.where("id > 0"))
+    files = [Path(urlparse(file).path) for file in first.inputFiles()]
+    assert succeed(first, first.where("id > 1")).count() == 1
+    assert files and not any(file.exists() for file in files) and given.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
