@@ -7,8 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import total
+from closecast.operators.columns import quoted
 from closecast.operators.filters import in_current_period
 
+DIGESTS = 1 << 64
+
 
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have all their keys. Unlike ``dropna``, this filter reaches the scan."""
@@ -44,6 +47,24 @@ def period_total(targets: DataFrame, keys: Sequence[str], measure: str, as_of: d
     return sum_by(targets.where(in_current_period(as_of)), keys, measure)
 
 
+def digest_parts(columns: Sequence[str]) -> Column:
+    """Aggregate: what ``as_digest`` needs. It sums the rows' hashes in halves, to avoid overflow.
+
+    Spark's hash skips nulls, so each value comes with its column's name. A null thus differs from
+    the same null in the next column, and a column that is all null changes nothing.
+    """
+    cells = {name: F.col(quoted(name)) for name in sorted(columns)}
+    named = ((F.when(cell.isNotNull(), name), cell) for name, cell in cells.items())
+    row_hash = F.xxhash64(*(part for pair in named for part in pair))
+    return F.array(*(F.sum(F.shiftright(F.shiftleft(row_hash, by), 32)) for by in (0, 32)))
+
+
+def as_digest(parts: Sequence[int | None]) -> int:
+    """64 bits that depend on all values and repeats, but not on order. Digests can be added."""
+    high, low = (part or 0 for part in parts)
+    return ((high << 32) + low) % DIGESTS
+
+
 def fingerprint(rows: DataFrame) -> str:
     """A text that changes whenever the rows do, in whatever order they stand."""
-    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
+    return str(as_digest(rows.agg(digest_parts(rows.columns)).first()[0]))

@@ -1,10 +1,11 @@
-"""Translating source codes into the categories of the budget."""
+"""Translating source codes into the categories of the budget, and old zones into current ones."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.cells import strip
 from closecast.operators.aggregates import last_by
+from closecast.operators.columns import quoted
 from closecast.operators.joins import lookup
 
 
@@ -49,3 +50,25 @@ def with_service_category(facts: DataFrame, services: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("listings"))
     )
     return lookup(facts, listed, ["service_id"], "inner")
+
+
+def rezoned(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """The rows under the zones of ``homes``, which has one row per ``subzone``.
+
+    Every row that has a zone and a listed subzone moves. All keep the zone that they first had as
+    ``original_zone``. No row is dropped or merged, and doing it again changes nothing.
+    """
+    if "original_zone" not in rows.columns:
+        rows = rows.withColumn("original_zone", F.col("zone"))
+    found = lookup(rows, homes.select("subzone", F.col("zone").alias("_home")), ["subzone"])
+    changes = {
+        "zone": F.when(F.col("zone").isNotNull(), F.coalesce("_home", "zone")),
+        "original_zone": F.coalesce("original_zone", "zone"),
+    }
+    return found.withColumns(changes).select(*map(quoted, rows.columns))
+
+
+def outside_their_zone(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """The rows that ``rezoned`` would move."""
+    listed = homes.select("subzone", F.col("zone").alias("_home"))
+    return lookup(rows, listed, ["subzone"], "inner").where("zone != _home").drop("_home")

@@ -4,6 +4,7 @@ import json
 import uuid
 from bisect import bisect_left
 from dataclasses import dataclass
+from functools import cache
 from time import time
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,9 @@ from closecast.runtime import hadoop_location
 JOURNAL = "_journal"
 DATA = "data"
 
+# Each write's folder is named like a partition, so that Spark can read several as one table.
+WRITE = "table_write"
+
 # The data folders that this process has written, and when each was replaced, if it has been.
 OWN_COPIES: dict[str, float | None] = {}
 
@@ -39,11 +43,24 @@ class Entry:
         return {path for paths in self.state.get("slices", {}).values() for path in paths}
 
 
+@dataclass(frozen=True)
+class Copy:
+    """A data folder that a later write has replaced: its bytes, and since which Unix time."""
+
+    path: str
+    size: int
+    replaced_at: float
+
+
 class Folder:
-    """Data lies under ``data/``, one subfolder per write, and the entries under ``_journal/``."""
+    """Data lies under ``data/``, one subfolder per write, and the entries under ``_journal/``.
+
+    Each entry also accounts for the data folders that it replaced. With ``pinned``, the folder
+    reads as it did at the entry of that number.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, pinned: int | None = None):
+        self.path, self._pinned = path.rstrip("/"), pinned
         self._files, self._root = hadoop_location(spark, self.path)
 
     def children(self, relative: str = "", folders_only: bool = False) -> list[str]:
@@ -60,23 +77,33 @@ class Folder:
 
     def new_data_folder(self) -> str:
         """A relative path that no write has used."""
-        return f"{DATA}/{uuid.uuid4().hex}"
+        return f"{DATA}/{WRITE}={uuid.uuid4().hex}"
+
+    def size(self, relative: str) -> int:
+        """The bytes of the data files in a subfolder."""
+        found = self._files.globStatus(self._locate(f"{relative}/part-*"))
+        return sum(status.getLen() for status in found or [])
 
     def latest(self) -> Entry:
         """Entries are numbered without gaps, so the last is found without listing them all."""
+        if self._pinned is not None:
+            return self.entry(self._pinned)
 
         def is_last_or_beyond(number: int) -> bool:
-            return not self._files.exists(self._entry(number + 1))
+            return not self._files.exists(self._entry_file(number + 1))
 
         limit = 0
         while not is_last_or_beyond(limit):
             limit = 2 * limit + 1
-        return self._read(bisect_left(range(limit), True, key=is_last_or_beyond))
+        return self.entry(bisect_left(range(limit), True, key=is_last_or_beyond))
 
     def commit(self, previous: Entry, state: dict) -> Entry:
         """Make ``state`` the successor of ``previous``. Readers see all of it or none of it."""
+        if given_up := sorted(previous.paths - Entry(0, state).paths):
+            sizes = {path: self.size(path) for path in given_up}
+            state = state | {"replaced": sizes, "replaced_at": time()}
         draft = self._locate(f"{JOURNAL}/.{uuid.uuid4().hex}")
-        entry = self._entry(previous.number + 1)
+        entry = self._entry_file(previous.number + 1)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(state).encode())
@@ -87,32 +114,32 @@ class Folder:
         current = Entry(previous.number + 1, state)
         for path in current.paths - previous.paths:
             OWN_COPIES[f"{self.path}/{path}"] = None
-        for path in previous.paths - current.paths:
+        for path in given_up:
             if f"{self.path}/{path}" in OWN_COPIES:
-                OWN_COPIES[f"{self.path}/{path}"] = time()
+                OWN_COPIES[f"{self.path}/{path}"] = state["replaced_at"]
         return current
 
-    def replaced(self, before: float) -> list[str]:
-        """The data folders that the journal once named, gave up by a Unix time, and still has."""
-        latest, named, given_up = self.latest(), set(), set()
-        for number in range(1, latest.number + 1):
-            if self._files.getFileStatus(self._entry(number)).getModificationTime() > 1000 * before:
-                break
-            used = self._read(number).paths
-            given_up, named = given_up | (named - used), used
-        left = (path for path in given_up - latest.paths if self._files.exists(self._locate(path)))
-        return sorted(f"{self.path}/{path}" for path in left)
-
-    def _read(self, number: int) -> Entry:
+    def replaced(self) -> list[Copy]:
+        """The replaced copies whose folders are still there, whichever process wrote them."""
+        names_in, copies = cache(lambda parent: set(self.children(parent))), []
+        for number in range(1, self.latest().number + 1):
+            state = self.entry(number).state
+            for path, size in state.get("replaced", {}).items():
+                parent, _, name = path.rpartition("/")
+                if name in names_in(parent):
+                    copies.append(Copy(f"{self.path}/{path}", size, state["replaced_at"]))
+        return copies
+
+    def entry(self, number: int) -> Entry:
         if number == 0:
             return Entry(0, {})
-        stream = self._files.open(self._entry(number))
+        stream = self._files.open(self._entry_file(number))
         try:
             return Entry(number, json.loads(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def _entry(self, number: int) -> JavaObject:
+    def _entry_file(self, number: int) -> JavaObject:
         return self._locate(f"{JOURNAL}/{number:012d}.json")
 
     def _locate(self, relative: str) -> JavaObject:

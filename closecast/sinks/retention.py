@@ -1,10 +1,12 @@
 """The old copies that restating and republishing leave behind.
 
-A replaced copy stays for a grace period, because a reader may still be at work on it.
+A replaced copy stays for a grace period, because a reader may still be at work on it. Every
+table's journal accounts for its replaced copies, so any process can tell which are due. But a
+process removes only the copies that it wrote itself: anyone with access could edit a journal.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from time import time
@@ -12,45 +14,66 @@ from time import time
 from pyspark.sql import SparkSession
 
 from closecast.runtime import hadoop_location
-from closecast.sinks.folder import DATA, OWN_COPIES, Folder
+from closecast.sinks.folder import DATA, OWN_COPIES, Copy, Folder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Freed:
-    """How many replaced copies an expiry removed, and how many bytes they held."""
+class Expiry:
+    """Every copy that was due: those ``freed``, and those ``left`` because others wrote them."""
 
-    copies: int
-    size: int
+    freed: Sequence[Copy]
+    left: Sequence[Copy]
 
 
-def replaced_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterator[str]:
-    """The folders that any table under ``root`` once used and replaced at least ``grace`` ago."""
-    folder = Folder(spark, root)
-    if folder.latest().number:
-        yield from folder.replaced(before=time() - grace.total_seconds())
-    else:
+def total_size(copies: Iterable[Copy]) -> int:
+    return sum(copy.size for copy in copies)
+
+
+def due_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterator[Copy]:
+    """The copies that any table under ``root`` replaced at least ``grace`` ago, and still holds."""
+    folder, deadline = Folder(spark, root), time() - grace.total_seconds()
+    if not folder.latest().number:
         for name in folder.children(folders_only=True):
-            yield from replaced_copies(spark, f"{folder.path}/{name}", grace)
+            yield from due_copies(spark, f"{folder.path}/{name}", grace)
+        return
+    for copy in folder.replaced():
+        if copy.replaced_at <= deadline and folder.size(copy.path.removeprefix(f"{folder.path}/")):
+            yield copy
 
 
-def expire(spark: SparkSession, root: str, grace: timedelta) -> Freed:
-    """Remove the copies under ``root`` that this process wrote and replaced ``grace`` ago or more.
+def expire(spark: SparkSession, root: str, grace: timedelta) -> Expiry:
+    """Remove the due copies under ``root`` that this process wrote, and report all that are due.
 
-    That covers every kind of table, and what readers get never changes. Nothing is removed on the
-    word of a journal, which anyone with access could have edited: the copies of other processes
-    stay, and ``replaced_copies`` lists them. Files that others have put beside a copy stay too.
+    That covers every kind of table, and what readers get never changes. Files that others have put
+    beside a copy stay. Copies that are left drop out of the account once they have been removed.
     """
+    freed, left = [], []
+    for copy in list(due_copies(spark, root, grace)):
+        if OWN_COPIES.get(copy.path) is None:
+            left.append(copy)
+        else:
+            _remove_copy(spark, copy.path)
+            freed.append(copy)
+    log.log(
+        logging.WARNING if left else logging.INFO,
+        "Expiry under %s: %d copies with %d bytes freed, %d of other processes with %d bytes left",
+        *(root, len(freed), total_size(freed), len(left), total_size(left)),
+    )
+    return Expiry(freed, left)
+
+
+def expire_own(spark: SparkSession, root: str, grace: timedelta) -> None:
+    """Remove what ``expire`` would, without reading a journal; cheap enough for every batch."""
     deadline, prefix = time() - grace.total_seconds(), f"{root.rstrip('/')}/"
     due = [
         path
         for path, replaced_at in OWN_COPIES.copy().items()
         if path.startswith(prefix) and replaced_at is not None and replaced_at <= deadline
     ]
-    freed = Freed(len(due), sum(_remove_copy(spark, path) for path in due))
-    log.info("Expired %d replaced copies under %s: %d bytes freed", freed.copies, root, freed.size)
-    return freed
+    size = sum(_remove_copy(spark, path) for path in due)
+    log.info("Expired %d replaced copies under %s: %d bytes freed", len(due), root, size)
 
 
 def _remove_copy(spark: SparkSession, path: str) -> int:

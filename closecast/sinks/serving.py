@@ -12,6 +12,10 @@ from closecast.sinks.table import Table
 
 POLICIES = ("replace", "add", "update", "upsert")
 
+# A keyed table gets as many partitions as give each about this many rows, within these limits.
+PARTITION_ROWS = 1_000_000
+MIN_PARTITIONS, MAX_PARTITIONS = 8, 4096
+
 
 def serving_types(rows: DataFrame) -> DataFrame:
     """``period`` as text and all other numbers as doubles, so that no metric changes type."""
@@ -43,12 +47,9 @@ def merge(table: Table, batch: DataFrame, policy: str, keys: Sequence[str] = ())
     slices that the batch touches, so a table must be sliced by its keys. They read the batch
     several times.
     """
-    if policy not in POLICIES:
-        raise ValueError(f"The policy must be one of {POLICIES}, not {policy!r}.")
+    _check(policy, keys)
     if policy == "replace":
         table.replace(batch)
-    elif not keys:
-        raise ValueError(f"The policy {policy!r} needs keys.")
     elif not table.exists():
         table.replace(table.clustered(batch.limit(0) if policy == "update" else batch))
     else:
@@ -58,7 +59,66 @@ def merge(table: Table, batch: DataFrame, policy: str, keys: Sequence[str] = ())
 
 
 class ServingTable(Table):
-    """A table that takes its rows in serving types, under one of the merge policies."""
+    """A table that takes its rows in serving types, under one of the merge policies.
+
+    Once it has been given keys, it is partitioned by their hash, and a merge or a search opens only
+    the partitions of its own keys. The layout is stored with the rows. The table is laid out anew,
+    in the same write as a merge, when the keys change or its partitions have doubled in size.
+    """
 
     def publish(self, rows: DataFrame, policy: str = "replace", keys: Sequence[str] = ()) -> None:
-        merge(self, serving_types(rows), policy, keys)
+        """Apply ``rows`` as ``merge`` does. With ``replace``, the keys only set the layout."""
+        _check(policy, keys)
+        batch, keys = serving_types(rows), sorted(keys)
+        if policy == "replace":
+            self._lay_out(batch, keys)
+        elif not self.exists():
+            self._lay_out(batch.limit(0) if policy == "update" else batch, keys)
+        elif not self._merge_in_place(batch, policy, keys):
+            self._lay_out(merged(self.read(), batch, policy, keys), keys)
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``wanted`` in all its columns; null equals null."""
+        wanted, keys = serving_types(wanted), self.notes().get("keys")
+        by_key = keys and set(keys) <= set(wanted.columns)
+        rows = self.read(self._partitions_of(wanted) if by_key else None)
+        return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
+
+    def _merge_in_place(self, batch: DataFrame, policy: str, keys: list[str]) -> bool:
+        """Rewrite the batch's partitions, unless the layout no longer fits."""
+        layout = self.notes()
+        if layout.get("keys") != keys:
+            return False
+        if touched := self._partitions_of(batch):
+            stored = self.read(touched)
+            if _partitions(stored.count() * layout["count"] / len(touched) / 2) > layout["count"]:
+                return False
+            rows = self.clustered(merged(stored, batch, policy, keys))
+            self.replace_slices(touched, rows, layout)
+        return True
+
+    def _lay_out(self, rows: DataFrame, keys: list[str]) -> None:
+        layout = {"keys": keys, "count": _partitions(rows.count())} if keys else {}
+        self._slice(**layout)
+        self.replace(self.clustered(rows) if keys else rows, layout)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        self._slice(**self.notes())
+        return self.slices_of(rows)
+
+    def _slice(self, keys: Sequence[str] = (), count: int = 1) -> None:
+        self.slice_by = F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(count)) if keys else None
+
+
+def _partitions(rows: float) -> int:
+    count = MIN_PARTITIONS
+    while count * PARTITION_ROWS < rows and count < MAX_PARTITIONS:
+        count *= 2
+    return count
+
+
+def _check(policy: str, keys: Sequence[str]) -> None:
+    if policy not in POLICIES:
+        raise ValueError(f"The policy must be one of {POLICIES}, not {policy!r}.")
+    if policy != "replace" and not keys:
+        raise ValueError(f"The policy {policy!r} needs keys.")

@@ -13,26 +13,50 @@ class MissingColumns(ValueError):
 
 
 class Snapshots(Table):
-    """One slice per day. New columns are welcome and read as null on the days that lack them."""
+    """One partition per day, so that a condition on the day skips the files of all others.
+
+    New columns are welcome and read as null on the days that lack them.
+    """
 
     def __init__(self, spark: SparkSession, path: str, day_column: str = "load_date"):
-        super().__init__(spark, path, F.col(day_column).cast("string"))
+        super().__init__(spark, path, day_column)
         self.day_column = day_column
 
+    def days(self) -> dict[str, int]:
+        """The number of rows of every ISO date that was saved, even with none."""
+        if days := self.notes().get("days"):
+            return days
+        return self._count_by_slice(self.read()) if self.slices() else {}
+
     def save(self, rows: DataFrame, day: date) -> int:
         """Stamp ``rows`` with ``day`` and make them all there is for it, even if there are none."""
         stamped = rows.drop(self.day_column).select(F.lit(day).alias(self.day_column), "*")
-        return self.replace_slices([day.isoformat()], stamped)
+        name, days = day.isoformat(), self.days()
+        return self.replace_slices([name], stamped, lambda size: {"days": days | {name: size}})
 
     def on(self, day: date) -> DataFrame:
-        """The rows of one day; no other day's files are opened."""
+        """The rows of one day."""
         return self.read([day.isoformat()])
 
-    def copy_to(self, copy: "Snapshots") -> None:
-        """Bring a copy up to date, writing only the days that changed since it was last made."""
-        current, copied = self.slices(), copy.notes().get("copied", {})
-        changed = [day for day in current | copied if current.get(day) != copied.get(day)]
-        copy.replace_slices(changed, self.read(changed), notes={"copied": current})
+    def between(self, first: date, last: date) -> DataFrame:
+        """The rows of a range of days, ends included. Other days' files are not even listed."""
+        return self.read([day for day in self.slices() if str(first) <= day <= str(last)])
+
+    def copy_to(self, copy: "Snapshots", overwrite: bool = True) -> list[str]:
+        """Write the days that a copy lacks in one step, and return them.
+
+        With ``overwrite``, the days that have changed since they were copied go too.
+        """
+        own, folders, theirs = self.days(), self.slices(), copy.days()
+        copied = copy.notes().get("copied", {})
+        changed = (day for day in own if overwrite and folders.get(day) != copied.get(day))
+        if days := sorted({*changed, *(own.keys() - theirs.keys())}):
+            notes = {
+                "days": theirs | {day: own[day] for day in days},
+                "copied": copied | {day: folders.get(day) for day in days},
+            }
+            copy.replace_slices(days, self.read(days), notes)
+        return days
 
 
 class History(Snapshots):

@@ -1,39 +1,75 @@
 """Stages: stored copies of warehouse reports that the reports are built from."""
 
+from __future__ import annotations
+
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+import math
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.functions.periods import period_of, period_range
-from closecast.operators.columns import read_dates, stack
+from closecast.functions.periods import period_range
+from closecast.operators.aggregates import DIGESTS, as_digest, digest_parts
+from closecast.operators.columns import fill_zero, quoted, read_dates, stack
+from closecast.operators.joins import with_group_values
 from closecast.sinks.folder import NotWritten
-from closecast.sinks.table import Table, by_month
+from closecast.sinks.retention import total_size
+from closecast.sinks.table import NULL_SLICE, Table, by_period
 
 log = logging.getLogger(__name__)
 
+# A day with more rows than this is written as several files, by several tasks.
+ROWS_PER_FILE = 5_000_000
+
 
 class NotStaged(NotWritten):
     """The stage has never been loaded, or never in full."""
 
 
+@dataclass(frozen=True)
+class Day:
+    """What a stage knows of a day without opening it: its rows per period, and their digest."""
+
+    periods: Mapping[str, int] = field(default_factory=dict)
+    digest: int = 0
+
+    @property
+    def rows(self) -> int:
+        return sum(self.periods.values())
+
+    def __add__(self, more: Day) -> Day:
+        periods = Counter(self.periods) + Counter(more.periods)
+        return Day(dict(periods), (self.digest + more.digest) % DIGESTS)
+
+
 @dataclass(frozen=True)
 class Restatement:
-    """How many rows a restatement dropped, and how many the stage holds after it."""
+    """What a load did.
+
+    Its rows took the place of ``removed`` ones, and the stage now holds ``staged``. For that, only
+    ``written`` rows had to be stored, since all but ``changed_days`` days were as before.
+    """
 
     removed: int
     staged: int
+    changed_days: int
+    written: int
 
 
 class Stage(Table):
     """A table that tells the operator what to do if it is read before it was loaded."""
 
-    def read(self, slices: Collection[str] | None = None) -> DataFrame:
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put all staged rows through ``change``, without going back to the warehouse."""
+        self.replace(change(self.read()), self.notes())
+
+    def _state(self) -> dict:
         try:
-            return super().read(slices)
+            return super()._state()
         except NotWritten:
             message = f"Nothing is staged at {self.folder.path}. Run a complete sync first."
             raise NotStaged(message) from None
@@ -45,41 +81,44 @@ def _log_months(row_counts: dict[str, int]) -> None:
 
 
 class DatedStage(Stage):
-    """A stage of daily facts, sliced by month so that recent history can be restated alone."""
+    """A stage of daily facts that rewrites only the days whose rows have changed.
+
+    Each day is a slice, and so are the undated rows. A load first sums up its rows by day, and
+    compares that with the ``Day`` that was committed with each slice. It reads its input twice,
+    and needs nothing that an earlier process held in memory.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, by_month())
+        super().__init__(spark, path, "event_date")
+
+    def days(self) -> dict[str, Day]:
+        """Each slice by its name: the ISO date, or ``NULL_SLICE`` for the undated rows."""
+        state = self.folder.latest().state
+        if state and "days" not in state["notes"]:
+            raise NotStaged(f"{self.folder.path} is not kept by day. Run a complete sync first.")
+        return _recorded_days(state)
 
     def sync(self, report: DataFrame) -> int:
-        """Replace the stage with a complete report. Undated rows are kept."""
-        staged = self.replace(self.clustered(read_dates(report)), {"complete": True})
-        log.info("Complete sync of %s: %d rows staged", self.folder.path, staged)
-        return staged
+        """Make a complete report the whole stage, undated rows included, and return its size."""
+        rows = read_dates(report)
+        comparable = "days" in self.notes() and self.read([]).dtypes == rows.dtypes
+        return self._load(rows, self.slices() if comparable else None, {"complete": True}).staged
 
     def restate(self, batch: DataFrame, cutoff: date) -> Restatement:
         """Keep the rows dated before ``cutoff``, drop all others and add the whole ``batch``.
 
-        Earlier months are not rewritten; only the days before a mid-month cutoff are copied.
-        Repeating a restatement changes nothing as long as the batch starts at the cutoff. It needs
-        an earlier complete sync, since reports would take their shares from half a history.
+        No stored file is opened. Repeating a restatement changes nothing, and writes nothing, as
+        long as the batch starts at the cutoff. It needs an earlier complete sync, since reports
+        would take their shares from half a history.
         """
         notes = self.notes()
         if not notes.get("complete"):
             raise NotStaged(f"{self.folder.path} lacks its history. Run a complete sync first.")
-        older, first = F.col("event_date") < cutoff, period_of(cutoff)
-        outdated = [month for month in self.slices() if not 0 < int(month) < int(first)]
-        removed = self.read(outdated).where(~older.eqNullSafe(True)).count()
-        rows = stack([self.read([first]).where(older), read_dates(batch)])
-        self.replace_slices(outdated, self.clustered(rows), notes)
-        result = Restatement(removed, staged=self.read().count())
-        log.info(
-            "Restated %s from %s: %d rows removed, %d rows now staged",
-            self.folder.path,
-            cutoff,
-            result.removed,
-            result.staged,
-        )
-        return result
+        outdated = [day for day in self.days() if day == NULL_SLICE or day >= cutoff.isoformat()]
+        return self._load(read_dates(batch), outdated, notes)
+
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        self._load(change(self.read()), self.days(), self.notes())
 
     def backfill(
         self,
@@ -91,25 +130,104 @@ class DatedStage(Stage):
     ) -> dict[str, int]:
         """Replace the rows booked in a range of periods and return each period's row count.
 
-        Progress is committed with the rows, so a backfill that stopped resumes after its last
-        complete write. ``on_stored`` gets the row counts of each write.
+        Only the days that hold such rows are opened. Progress is committed with the rows, so a
+        backfill that stopped resumes after its last complete write. ``on_stored`` gets the row
+        counts of each write.
         """
         periods = period_range(first_period, last_period)
         notes = self.notes()
         pending = notes["pending"] if notes.get("backfill") == periods else periods
-        row_counts = self._count_periods([period for period in periods if period not in pending])
         while pending:
             months, pending = pending[:months_per_write], pending[months_per_write:]
             booked = F.col("period").isin(months)
-            progress = notes | {"backfill": periods if pending else None, "pending": pending}
-            self.replace_where(booked, read_dates(report.where(booked)), progress)
-            stored = self._count_periods(months)
-            on_stored(stored)
-            row_counts |= stored
-        return row_counts
-
-    def _count_periods(self, periods: list[str]) -> dict[str, int]:
-        if not periods:
-            return {}
-        counts = self.read().where(F.col("period").isin(periods)).groupBy("period").count()
-        return dict.fromkeys(periods, 0) | dict(counts.collect())
+            rows = read_dates(report.where(booked))
+            if holding := self.days_holding(months):
+                rows = stack([self.read(holding).where(~booked.eqNullSafe(True)), rows])
+            progress = {"backfill": periods if pending else None, "pending": pending}
+            self._load(rows, holding, notes | progress)
+            on_stored(self.row_counts(months))
+        return self.row_counts(periods)
+
+    def days_holding(self, periods: Collection[str]) -> list[str]:
+        """The slices with rows that are booked in any of some periods."""
+        return [name for name, day in self.days().items() if day.periods.keys() & set(periods)]
+
+    def booked_in(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods, whatever their dates. No other day's files are opened."""
+        return self.read(self.days_holding(periods)).where(F.col("period").isin(list(periods)))
+
+    def row_counts(self, periods: Collection[str]) -> dict[str, int]:
+        """The number of staged rows of some periods, without opening a file."""
+        staged = sum(self.days().values(), Day()).periods
+        return {period: staged.get(period, 0) for period in periods}
+
+    def last_changes(self) -> DataFrame:
+        """What the latest load did to each ``event_date`` that was staged before or after it.
+
+        The columns are ``rows_before``, ``rows_after``, ``changed`` and ``written_rows``. The last
+        is counted in the files that the load added.
+        """
+        state, latest = self._state(), self.folder.latest()
+        previous = self.folder.entry(latest.number - 1)
+        before, after = _recorded_days(previous.state), _recorded_days(state)
+        pairs = {name: (before.get(name, Day()), after.get(name, Day())) for name in before | after}
+        days = self.spark.createDataFrame(
+            [(name, old.rows, new.rows, old != new) for name, (old, new) in pairs.items()],
+            "event_date string, rows_before long, rows_after long, changed boolean",
+        ).withColumn("event_date", F.col("event_date").try_cast("date"))
+        added = self._scan(state, latest.paths - previous.paths)
+        written = added.groupBy("event_date").agg(F.count("*").alias("written_rows"))
+        return fill_zero(with_group_values(days, written, ["event_date"]), "written_rows")
+
+    def _load(
+        self, rows: DataFrame, outdated: Collection[str] | None, notes: Mapping
+    ) -> Restatement:
+        """Put ``rows`` in the place of the ``outdated`` days. Given None, start afresh."""
+        before, arriving = {} if outdated is None else self.days(), self._summed_up(rows)
+        dropped = set(outdated or ())
+        after = {name: day for name, day in before.items() if name not in dropped}
+        after |= {name: after.get(name, Day()) + day for name, day in arriving.items()}
+        changed = {name for name in before | after if before.get(name) != after.get(name)}
+        notes = {**notes, "days": {name: vars(day) for name, day in sorted(after.items())}}
+
+        fresh = {name: day.rows for name, day in arriving.items() if name in changed}
+        if outdated is None or not self.exists():
+            self.replace(self._dealt(rows, fresh), notes)
+        elif fresh:
+            rows = rows.where(self.slice_by.isin(list(fresh)))
+            self.replace_slices(changed & dropped, self._dealt(rows, fresh), notes)
+        else:
+            self.drop_slices(changed, notes)
+
+        removed = sum(before[name].rows for name in dropped)
+        staged = sum(day.rows for day in after.values())
+        result = Restatement(removed, staged, len(changed), sum(fresh.values()))
+        log.info(
+            "Loaded %s: %d rows removed, %d rows now staged; %d days changed, %d rows written; "
+            "replaced copies still hold %d bytes",
+            *(self.folder.path, *vars(result).values(), total_size(self.folder.replaced())),
+        )
+        return result
+
+    def _summed_up(self, rows: DataFrame) -> dict[str, Day]:
+        """One pass that shuffles a row per day and period from each task."""
+        days: dict[str, Day] = {}
+        groups = rows.groupBy(self.slice_by, by_period())
+        sums = groups.agg(F.count("*"), digest_parts(rows.columns))
+        for name, period, size, parts in sums.collect():
+            days[name] = days.get(name, Day()) + Day({period: size}, as_digest(parts))
+        return days
+
+    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """The rows in tasks of even size, such that each day has as few files as it needs."""
+        files = {name: math.ceil(size / ROWS_PER_FILE) for name, size in sizes.items()}
+        large = (F.lit(cell) for pair in files.items() if pair[1] > 1 for cell in pair)
+        own_files = F.create_map(*large).cast("map<string, int>")[self.slice_by]
+        needed = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
+        tasks = max(needed, min(len(files), self.spark.sparkContext.defaultParallelism), 1)
+        file = F.pmod(F.xxhash64(*map(quoted, rows.columns)), own_files)
+        return rows.repartition(tasks, "event_date", file)
+
+
+def _recorded_days(state: Mapping) -> dict[str, Day]:
+    return {name: Day(**day) for name, day in state.get("notes", {}).get("days", {}).items()}

@@ -6,19 +6,20 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.numbers import total
-from closecast.runtime import concurrently, materialize
-from closecast.sinks import retention
+from closecast.runtime import materialize
+from closecast.sinks import backup, retention
+from closecast.sinks.bucketed import BucketedCopy
 from closecast.sinks.export import Export
 from closecast.sinks.folder import Folder
 from closecast.sinks.serving import ServingTable
 from closecast.sinks.snapshots import History, Snapshots
 from closecast.sinks.stage import DatedStage, Stage
+from closecast.sinks.sums import MonthlySums
 from closecast.sinks.table import Table
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ class Report:
     """How a result is published.
 
     ``control`` is the column whose sum shows that the destinations agree. ``stored`` says that
-    the rows come straight from a table, so reading them once per destination is cheap.
+    the rows come straight from a table, so reading them once per destination is cheap. A report
+    that grows with the business names its ``keys``, by which its serving table is partitioned.
     """
 
     name: str
@@ -46,6 +48,7 @@ class Report:
     snapshot_only: Sequence[str] = ()
     history_day: str = "load_date"
     stored: bool = False
+    keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,16 @@ class Store:
     def dated_stage(self, name: str) -> DatedStage:
         return DatedStage(self.spark, f"{self.root}/{STAGE}/{name}")
 
+    def sums(self, name: str, keys: Sequence[str], measures: Sequence[str]) -> MonthlySums:
+        return MonthlySums(self.dated_stage(name), f"{self.root}/sums/{name}", keys, measures)
+
+    def bucketed_sheet(self, name: str, keys: Sequence[str]) -> BucketedCopy:
+        return BucketedCopy(self.spark, f"{self.root}/sheets/{name}", keys)
+
+    def zones(self) -> Table:
+        """The current ``zone`` of each ``subzone`` that a rezoning has named."""
+        return Table(self.spark, f"{self.root}/{backup.ZONES}")
+
     def export(self, name: str) -> Export:
         return Export(self.spark, f"{self.root}/{EXPORT}/{name}")
 
@@ -99,30 +112,41 @@ class Store:
             self.history(name, report.history_day).save(public, as_of)
         row_count = self.snapshots(name).save(rows, as_of)
         if SERVING in wanted:
-            try:
-                self.serving(name).publish(public)
-            except Exception:
-                log.warning("The serving table %s keeps its old rows", name, exc_info=True)
+            self._serve(report, public)
         return row_count
 
-    def back_up(self, root: str) -> Store:
-        """Copy all snapshots to a store of their own, which can be read without this one."""
-        backup = Store(self.spark, root)
+    def show(self, report: Report, day: date, skip: Collection[str] = ()) -> None:
+        """Set a report's export and serving table to one day's snapshot."""
+        wanted = set(report.destinations) - set(skip)
+        public = self.snapshots(report.name).on(day).drop("load_date", *report.snapshot_only)
+        if EXPORT in wanted:
+            self.export(report.name).replace(public, report.order_by)
+        if SERVING in wanted:
+            self._serve(report, public)
+
+    def published_days(self, report: Report) -> set[date]:
+        """The days that a report's snapshots hold, and its history too if it has one."""
+        days = self.snapshots(report.name).days().keys()
+        if HISTORY in report.destinations:
+            days &= self.history(report.name, report.history_day).days().keys()
+        return set(map(date.fromisoformat, days))
 
-        def copy(name: str) -> None:
-            snapshots = self.snapshots(name)
-            if snapshots.exists():
-                snapshots.copy_to(backup.snapshots(name))
+    def back_up(self, root: str) -> Store:
+        """Copy what no run can make again to a store of its own: snapshots, histories and zones."""
+        tables = [f"{kind}/{name}" for kind in ACCUMULATED for name in self.names(kind)]
+        backup.back_up(self.spark, self.root, tables, root)
+        return Store(self.spark, root)
 
-        concurrently(self.spark, (partial(copy, name) for name in self.names(SNAPSHOT)))
-        return backup
+    def restore(self, root: str) -> list[date]:
+        """Take in what a backup has and this store lacks, and return the days restored."""
+        return backup.restore(self.spark, root, self.root)
 
     def superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
         """The folders that later writes replaced at least ``grace`` ago, in any table here."""
-        return list(retention.replaced_copies(self.spark, self.root, grace))
+        return [copy.path for copy in retention.due_copies(self.spark, self.root, grace)]
 
-    def expire(self, grace: timedelta) -> retention.Freed:
-        """Remove the copies that this process wrote here and replaced at least ``grace`` ago."""
+    def expire(self, grace: timedelta) -> retention.Expiry:
+        """Report the copies replaced at least ``grace`` ago, and remove those of this process."""
         return retention.expire(self.spark, self.root, grace)
 
     def usage(self, kind: str, name: str, control: str) -> DataFrame:
@@ -135,6 +159,12 @@ class Store:
         )
         return read.withColumn("stored_rows", dataset.read_all_copies().agg(F.count("*")).scalar())
 
+    def _serve(self, report: Report, rows: DataFrame) -> None:
+        try:
+            self.serving(report.name).publish(rows, keys=report.keys)
+        except Exception:
+            log.warning("The serving table %s keeps its old rows", report.name, exc_info=True)
+
     def _dataset(self, kind: str, name: str) -> Table | Export:
         places = {
             STAGE: self.stage,

@@ -1,6 +1,6 @@
 """A Parquet table that is replaced, in whole or in part, in one step."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,18 @@ from pyspark.sql.types import StructType
 from closecast.domain import AREA
 from closecast.functions.cells import iso_date
 from closecast.functions.numbers import or_zero
-from closecast.operators.columns import stack
-from closecast.sinks.folder import DATA, Folder, NotWritten
+from closecast.operators.columns import quoted, stack
+from closecast.sinks.folder import DATA, WRITE, Folder, NotWritten
 
 SLICE = "table_slice"
 UNSLICED = "all"
 
+# What Spark calls the partition of null values.
+NULL_SLICE = "__HIVE_DEFAULT_PARTITION__"
+
+# Notes, or a way to make them from the number of rows written.
+Notes = Mapping | Callable[[int], Mapping] | None
+
 # How many folders a slice may gain by appends before it is rewritten as one.
 MAX_FOLDERS = 32
 
@@ -53,10 +59,17 @@ class Table:
 
     ``slice_by`` names a row's slice and should have few values. Changing some slices writes only
     those; the journal carries the others over by path. ``notes`` are committed with the rows.
+
+    If ``slice_by`` is the name of a date column, that becomes a partition column, and Spark skips
+    the slices that a reader's conditions rule out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, slice_by: Column | None = None):
-        self.spark, self.folder, self.slice_by = spark, Folder(spark, path), slice_by
+    def __init__(self, spark: SparkSession, path: str, slice_by: Column | str | None = None):
+        self.spark, self.folder = spark, Folder(spark, path)
+        self.partition_column = slice_by if isinstance(slice_by, str) else None
+        if self.partition_column:
+            slice_by = F.coalesce(F.col(slice_by).cast("string"), F.lit(NULL_SLICE))
+        self.slice_by = slice_by
 
     def exists(self) -> bool:
         return bool(self.folder.latest().state)
@@ -81,7 +94,8 @@ class Table:
 
     def read_all_copies(self) -> DataFrame:
         """The rows of every data file that is still there, in use or not."""
-        return self._scan(self._state(), [DATA] if self.folder.children(DATA) else [])
+        plain_files = self._state() | {"partitioned_by": None}
+        return self._scan(plain_files, [DATA] if self.folder.children(DATA) else [])
 
     def slices_of(self, rows: DataFrame) -> list[str]:
         """The slices that ``rows`` belong to."""
@@ -109,22 +123,16 @@ class Table:
             rows = stack([self.read(scattered), rows])
         self.replace_slices(scattered, self.clustered(rows), notes)
 
-    def replace_slices(
-        self, slices: Collection[str], rows: DataFrame, notes: Mapping | None = None
-    ) -> int:
+    def replace_slices(self, slices: Collection[str], rows: DataFrame, notes: Notes = None) -> int:
         """Drop the named slices, add ``rows`` and return their number."""
         return self._commit(rows, slices, notes)
 
-    def replace_where(self, outdated: Column, rows: DataFrame, notes: Mapping | None = None) -> int:
-        """Drop the ``outdated`` rows, add ``rows`` and return how many were dropped.
-
-        Only the slices that lose rows are rewritten.
-        """
-        losses = self._count_by_slice(self.read().where(outdated)) if self.exists() else {}
-        if losses:
-            rows = stack([self.read(losses).where(~outdated.eqNullSafe(True)), rows])
-        self.replace_slices(losses, self.clustered(rows), notes)
-        return sum(losses.values())
+    def drop_slices(self, slices: Collection[str], notes: Mapping) -> None:
+        """Drop the named slices, if any, without writing a data file."""
+        previous = self.folder.latest()
+        kept = {name: own for name, own in previous.state["slices"].items() if name not in slices}
+        layout = {key: previous.state.get(key) for key in ("schema", "partitioned_by")}
+        self.folder.commit(previous, layout | {"slices": kept, "notes": dict(notes)})
 
     def _count_by_slice(self, rows: DataFrame) -> dict[str, int]:
         label = F.lit(UNSLICED) if self.slice_by is None else self.slice_by
@@ -141,34 +149,42 @@ class Table:
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.folder.path}/{path}" for path in paths))
-
-    def _commit(
-        self, rows: DataFrame, dropped: Collection[str] | None, notes: Mapping | None
-    ) -> int:
+        folders = [f"{self.folder.path}/{path}" for path in paths]
+        if not state.get("partitioned_by"):
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
+        reader = reader.option("basePath", f"{self.folder.path}/{DATA}")
+        return reader.parquet(*folders).select(*map(quoted, schema.names))
+
+    def _commit(self, rows: DataFrame, dropped: Collection[str] | None, notes: Notes) -> int:
         """Write ``rows`` in place of the ``dropped`` slices or, given None, of everything."""
         previous = self.folder.latest()
         kept = {} if dropped is None else previous.state
         schema = _widen(kept.get("schema"), rows.schema)
+        partition_column = kept.get("partitioned_by") if kept else self.partition_column
         slices = {name: own for name, own in kept.get("slices", {}).items() if name not in dropped}
         rows, observation = counted(rows)
-        for name, path in self._write(rows).items():
+        for name, path in self._write(rows, partition_column).items():
             slices[name] = [*slices.get(name, []), path]
-        state = {"schema": schema.jsonValue(), "slices": slices, "notes": dict(notes or {})}
+        row_count = observation.get["rows"]
+        state = {
+            "schema": schema.jsonValue(),
+            "partitioned_by": partition_column,
+            "slices": slices,
+            "notes": dict(notes(row_count) if callable(notes) else notes or {}),
+        }
         self.folder.commit(previous, state)
-        return observation.get["rows"]
+        return row_count
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition_column: str | None) -> dict[str, str]:
         """Write to a new folder and return the relative path of each slice in it."""
         folder = self.folder.new_data_folder()
         if self.slice_by is None:
             rows.write.parquet(f"{self.folder.path}/{folder}")
             return {UNSLICED: folder}
-        sliced = rows.withColumn(SLICE, self.slice_by)
-        sliced.write.partitionBy(SLICE).parquet(f"{self.folder.path}/{folder}")
-        names = self.folder.children(folder)
-        return {name.removeprefix(f"{SLICE}="): f"{folder}/{name}" for name in names}
+        sliced = rows if partition_column else rows.withColumn(SLICE, self.slice_by)
+        sliced.write.partitionBy(partition_column or SLICE).parquet(f"{self.folder.path}/{folder}")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in self.folder.children(folder)}
 
 
 def _widen(stored: dict | None, added: StructType) -> StructType:

@@ -37,13 +37,16 @@ class Warehouse:
     """Reads ``<folder>/<table>.parquet``, which may be a file or a folder of files.
 
     Tables and single sheets that were stored under ``<folder>/loaded`` take the place of what
-    those files hold. The files themselves are never changed, and need not exist then.
+    those files hold. The files themselves are never changed, and need not exist then. Beside a
+    read-only folder, ``loaded_folder`` names another place for what is stored.
     """
 
     spark: SparkSession
     folder: str
     horizon: date | None = None
     stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
+    sheet_stand_ins: Mapping[str, DataFrame] = field(default_factory=dict)
+    loaded_folder: str | None = None
 
     def known_before(self, day: date | None) -> Warehouse:
         """The warehouse as it stood when ``day`` began, for replaying a past run."""
@@ -53,6 +56,14 @@ class Warehouse:
         """The warehouse with some tables taken from elsewhere, such as a stage."""
         return replace(self, stand_ins={**self.stand_ins, **tables})
 
+    def replacing_sheets(self, **sheets: DataFrame) -> Warehouse:
+        """The warehouse with some planning sheets taken from copies of them."""
+        return replace(self, sheet_stand_ins={**self.sheet_stand_ins, **sheets})
+
+    def has(self, name: str) -> bool:
+        """Whether there is any of a table."""
+        return name in self.stand_ins or self._loaded(name).exists() or self._has_files(name)
+
     def with_further_columns(self, name: str) -> Warehouse:
         """The warehouse in which a table also has the undeclared columns of any of its files."""
         return self.replacing(**{name: self._read(name, all_columns=True)})
@@ -74,6 +85,8 @@ class Warehouse:
 
     def raw_sheet(self, name: str) -> DataFrame:
         """A planning sheet as it was typed. A wide one has only its own periods."""
+        if name in self.sheet_stand_ins:
+            return self.sheet_stand_ins[name]
         table = SHEETS[name].table
         if table == WIDE_TABLE and table not in self.stand_ins:
             return self._read(table, all_columns=True, sheet=name).where(F.col("sheet") == name)
@@ -111,7 +124,11 @@ class Warehouse:
 
     def _loaded(self, name: str) -> Table:
         by_sheet = F.col("sheet") if "sheet" in column_names(name) else None
-        return Table(self.spark, f"{self.folder}/loaded/{name}", by_sheet)
+        loaded = self.loaded_folder or f"{self.folder}/loaded"
+        return Table(self.spark, f"{loaded}/{name}", by_sheet)
+
+    def _has_files(self, name: str) -> bool:
+        return f"{name}.parquet" in Folder(self.spark, self.folder).children()
 
     def _read(self, name: str, all_columns: bool, sheet: str | None = None) -> DataFrame:
         """The table from wherever its parts are, or just the part that holds ``sheet``."""
@@ -122,7 +139,7 @@ class Warehouse:
         rows, sheets = loaded.read(), notes.get("sheets", {})
         if sheet in sheets:
             return rows.select(*(quoted(own) for own in sheets[sheet] if own in rows.columns))
-        if "whole" not in notes and f"{name}.parquet" in Folder(self.spark, self.folder).children():
+        if "whole" not in notes and self._has_files(name):
             others = self._files(name, all_columns).where(~F.col("sheet").isin(list(sheets)))
             rows = others if sheet else stack([others, rows])
         return rows if all_columns else rows.select(*column_names(name))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from closecast.runtime import materialized_briefly
-from closecast.sinks.retention import expire
+from closecast.sinks.retention import expire_own
 from closecast.sinks.serving import merge
 from closecast.sinks.table import Table
 from closecast.sources.schemas import SCHEMAS
@@ -80,7 +80,7 @@ class Stream:
             with materialized_briefly(self.spark, reduce(batch)) as stored:
                 handle(stored, number)
             if self.expire_after is not None:
-                expire(self.spark, self.output, self.expire_after)
+                expire_own(self.spark, self.output, self.expire_after)
 
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(process))
 

@@ -1,15 +1,19 @@
+import csv
+import subprocess
+import sys
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
 from closecast.sinks import folder
-from closecast.sinks.retention import Freed
+from closecast.sinks.retention import Expiry, total_size
 from closecast.sinks.store import DESTINATIONS, STAGE, Report, Store
 from closecast.sinks.table import Table
 from tests.support import frame, values
 
 NO_GRACE, AN_HOUR = timedelta(0), timedelta(hours=1)
+NOTHING = Expiry([], [])
 
 
 @pytest.fixture
@@ -17,12 +21,17 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+def data_bytes(store):
+    return sum(file.stat().st_size for file in Path(store.root).rglob("part-*"))
+
+
 def test_an_expiry_leaves_one_copy_every_snapshot_day_and_all_foreign_files(spark, store):
     facts = frame(spark, "event_date string, id long", [("2026-01-05", 1), ("2026-06-01", 2)])
+    facts = facts.selectExpr("*", "'first' AS period")
     stage, streamed = store.dated_stage("report"), Table(spark, f"{store.root}/streams/a/alerts")
     stage.sync(facts)
-    for day in (15, 16, 16):
-        stage.restate(facts.where("id = 2"), date(2026, 3, 1))
+    for day, period in [(15, "second"), (16, "third"), (16, "fourth")]:
+        stage.restate(facts.where("id = 2").replace("first", period), date(2026, 3, 1))
         store.publish(Report("report", "id", DESTINATIONS), spark.range(day), date(2026, 6, day))
         streamed.replace(spark.range(2))
 
@@ -30,15 +39,17 @@ def test_an_expiry_leaves_one_copy_every_snapshot_day_and_all_foreign_files(spar
         return [values(store.usage(kind, "report", "id"))[0] for kind in (STAGE, *DESTINATIONS)]
 
     assert [stored for *_, stored in usage()] == [5, 47, 47, 47, 47]
-    assert (store.superseded(AN_HOUR), store.expire(AN_HOUR)) == ([], Freed(0, 0))
+    assert (store.superseded(AN_HOUR), store.expire(AN_HOUR)) == ([], NOTHING)
 
     replaced = store.superseded()
     foreign = [Path(replaced[-1], "notes.txt"), Path(streamed.folder.path, "data/theirs/part-0")]
     for file in foreign:
         file.parent.mkdir(exist_ok=True)
         file.write_text("not the store's")
-    freed = store.expire(NO_GRACE)
-    assert freed.copies == len(replaced) == 11 and freed.size > 0
+    held = data_bytes(store)
+    expiry = store.expire(NO_GRACE)
+    assert len(expiry.freed) == len(replaced) == 11 and not expiry.left
+    assert total_size(expiry.freed) == held - data_bytes(store)
     assert usage() == [
         ("stage", 2, 3, 2),
         ("export", 16, 120, 16),
@@ -47,7 +58,7 @@ def test_an_expiry_leaves_one_copy_every_snapshot_day_and_all_foreign_files(spar
         ("serving", 16, 120, 16),
     ]
     assert all(file.exists() for file in foreign) and streamed.read().count() == 2
-    assert store.expire(NO_GRACE) == Freed(0, 0)
+    assert store.expire(NO_GRACE) == NOTHING
 
 
 def test_copies_of_another_process_or_store_are_listed_but_stay(spark, store):
@@ -56,6 +67,25 @@ def test_copies_of_another_process_or_store_are_listed_but_stay(spark, store):
     folder.OWN_COPIES.clear()
     for place in (table, elsewhere, elsewhere):
         place.replace(spark.range(2))
-    assert store.expire(NO_GRACE) == Freed(0, 0)
+    expiry = store.expire(NO_GRACE)
+    assert not expiry.freed and [copy.path for copy in expiry.left] == store.superseded()
     assert len(store.superseded()) == 1
     assert (table.read_all_copies().count(), elsewhere.read_all_copies().count()) == (3, 4)
+
+
+def test_a_new_process_reports_every_due_copy_with_its_bytes_and_removes_none(spark, store):
+    for rows in (1, 2, 3):
+        store.publish(Report("report", "id"), spark.range(rows), date(2026, 6, 15))
+    held = data_bytes(store)
+    command = [sys.executable, "-m", "closecast", "expire", "--store", store.root, "--grace", "0"]
+    printed = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=300)
+    reported = list(csv.DictReader(printed.decode().splitlines()))
+    assert [row["outcome"] for row in reported] == ["left"] * 6 and data_bytes(store) == held
+
+    # The platform's retention job removes one copy, which then drops out of the account.
+    files = list(Path(reported[0]["path"]).glob("part-*"))
+    assert sum(file.stat().st_size for file in files) == int(reported[0]["bytes"])
+    for file in files:
+        file.unlink()
+    freed = store.expire(NO_GRACE).freed
+    assert [(c.path, str(c.size)) for c in freed] == [(r["path"], r["bytes"]) for r in reported[1:]]

@@ -81,18 +81,19 @@ def test_a_complete_sync_replaces_everything_and_keeps_undated_rows(spark, store
     assert ("",) in values(stage.read(), "period")
 
 
-def test_restating_keeps_older_rows_and_leaves_older_months_untouched(spark, store):
+def test_restating_keeps_older_rows_and_leaves_older_days_untouched(spark, store):
     stage, cutoff = store.dated_stage("auths"), restatement_cutoff(date(2026, 6, 17))
     stage.sync(auths(spark, "2025-11-30", "2025-12-16", "2025-12-17", "2026-03-01", None))
-    november = stage.read(["202511"]).inputFiles()
+    older = set(stage.read(["2025-11-30", "2025-12-16"]).inputFiles())
 
-    assert stage.restate(auths(spark, "2026-01-05"), cutoff) == Restatement(removed=3, staged=3)
-    assert stage.restate(auths(spark, "2026-01-05"), cutoff) == Restatement(removed=1, staged=3)
+    batch = auths(spark, "2026-01-05")
+    assert stage.restate(batch, cutoff) == Restatement(3, staged=3, changed_days=4, written=1)
+    assert stage.restate(batch, cutoff) == Restatement(1, staged=3, changed_days=0, written=0)
     assert staged_days(stage) == ["2025-11-30", "2025-12-16", "2026-01-05"]
-    assert stage.read(["202511"]).inputFiles() == november
+    assert len(older) == 2 and older < set(stage.read().inputFiles())
 
     in_use, superseded = stage.read().inputFiles(), store.superseded()
-    assert len(superseded) == 5
+    assert len(superseded) == 3
     assert not [file for file in in_use for folder in superseded if f"{folder}/" in file]
 
 
