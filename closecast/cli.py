@@ -9,10 +9,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
+
 from closecast import catalog
-from closecast.jobs import daily, freshness, outpatient, pharmacy, rezoning
+from closecast.jobs import daily, freshness, outpatient, pharmacy, recovery, rezoning
 from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
+from closecast.sinks.backup import IncompleteBackup
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.store import DESTINATIONS, EXPORT, SERVING, Store
 from closecast.sources import loading
@@ -62,16 +65,14 @@ def check_sheet(options: argparse.Namespace) -> int:
     unreadable = loading.unreadable_cells(build_session(), options.name, options.path)
     if unreadable.isEmpty():
         return 0
-    out = csv.writer(sys.stdout, lineterminator="\n")
-    out.writerow(unreadable.columns)
-    out.writerows(unreadable.orderBy("row_no", "period").toLocalIterator())
+    _print_csv(unreadable.orderBy("row_no", "period"))
     return 1
 
 
 def rezone(options: argparse.Namespace) -> None:
-    """Restate the facts and sheets of a data folder under each subzone's current zone."""
-    warehouse = _warehouse(options)
-    rezoning.rezone(warehouse, read_sheet(warehouse.spark, options.path), warehouse)
+    """Restate a data folder and the stages of its store under each subzone's current zone."""
+    run = _run(options)
+    rezoning.rezone_store(run, read_sheet(run.spark, options.path), rezoning.ZONED_TABLES)
 
 
 def run_lines(options: argparse.Namespace) -> int:
@@ -91,11 +92,28 @@ def backfill(options: argparse.Namespace) -> None:
     DATED_LINES[options.line].backfill(_run(options), options.first, options.last)
 
 
+def list_changes(options: argparse.Namespace) -> None:
+    """Print the days that the latest load of a stage changed."""
+    stage = Store(build_session(), options.store).dated_stage(DATED_LINES[options.line].AUTHS_STAGE)
+    _print_csv(stage.last_changes().where("changed").drop("changed").orderBy("event_date"))
+
+
 def back_up(options: argparse.Namespace) -> None:
-    """Copy all snapshots to another folder."""
+    """Copy all snapshots and histories, and the list of zones, to another folder."""
     Store(build_session(), options.store).back_up(options.to)
 
 
+def restore(options: argparse.Namespace) -> None:
+    """Check a backup, and copy into a store what it lacks."""
+    Store(build_session(), options.store).restore(options.backup)
+
+
+def catch_up(options: argparse.Namespace) -> int:
+    """Rebuild the stages, and run every day that is missing through the run date."""
+    lines = [LINES[name] for name in options.line or daily.LINES]
+    return 1 if daily.run_lines(_run(options), lines, recovery.catch_up) else 0
+
+
 def list_files(options: argparse.Namespace) -> None:
     """Print the files that now hold a published report, for readers outside Spark."""
     store = Store(build_session(), options.store)
@@ -112,6 +130,15 @@ def list_superseded(options: argparse.Namespace) -> None:
         print(path)
 
 
+def expire(options: argparse.Namespace) -> None:
+    """Print every replaced copy that is due, with its bytes and whether it was freed or left."""
+    expiry = Store(build_session(), options.store).expire(options.grace)
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(["outcome", "bytes", "path"])
+    for outcome, copies in vars(expiry).items():
+        out.writerows((outcome, copy.size, copy.path) for copy in copies)
+
+
 def check_freshness(options: argparse.Namespace) -> None:
     """Report when the upstream loads last finished."""
     freshness.warehouse_freshness(
@@ -152,6 +179,12 @@ def follow(options: argparse.Namespace) -> None:
     STREAMS[options.name](stream).awaitTermination()
 
 
+def _print_csv(rows: DataFrame) -> None:
+    out = csv.writer(sys.stdout, lineterminator="\n")
+    out.writerow(rows.columns)
+    out.writerows(rows.toLocalIterator())
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
@@ -192,7 +225,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("name", choices=SHEETS)
     option("path", help="a CSV file whose first line names the columns")
 
-    add("rezone", rezone, "--data")("path", help="a CSV file with the columns subzone and zone")
+    option = add("rezone", rezone, "--data", "--store")
+    option("path", help="a CSV file with the columns subzone and zone")
 
     option = add("run", run_lines, *SHARED_OPTIONS)
     option("--line", action="append", choices=LINES, help="may be repeated")
@@ -214,9 +248,16 @@ def build_parser() -> argparse.ArgumentParser:
     option("destination", choices=DESTINATIONS)
     option("report")
 
+    add("changes", list_changes, "--store")("line", choices=DATED_LINES)
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
+    add("restore", restore, "--store")("backup", help="folder of the backup")
+    option = add("catch-up", catch_up, *SHARED_OPTIONS)
+    option("--line", action="append", choices=LINES, help="may be repeated")
+
     option = add("superseded", list_superseded, "--store")
     option("--grace", type=_hours, default="0", metavar="HOURS", help="leave out more recent ones")
+    option = add("expire", expire, "--store")
+    option("--grace", type=_hours, required=True, metavar="HOURS", help="keep more recent ones")
 
     option = add("freshness", check_freshness, "--data")
     option("--processes", nargs="*", default=freshness.WATCHED_PROCESSES, metavar="ID")
@@ -244,6 +285,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("closecast").setLevel(logging.INFO)
     try:
         return options.action(options) or 0
-    except (NotWritten, loading.InvalidSheet) as error:
+    except (NotWritten, IncompleteBackup, loading.InvalidSheet) as error:
         log.error("%s", error)
         return 1

@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from closecast.functions.numbers import as_double, total
 from closecast.operators.columns import read_numbers, stack
+from closecast.operators.mapping import rezoned
 from closecast.plans.quality import warn_of
 from closecast.runtime import concurrently, scratch_folder
 from closecast.sinks.store import Report, Store
@@ -53,12 +54,18 @@ class Run:
     def spark(self) -> SparkSession:
         return self.warehouse.spark
 
+    def in_current_zones(self, rows: DataFrame) -> DataFrame:
+        """Arriving rows under the zones that the store was last rezoned to, if it ever was."""
+        zones = self.store.zones()
+        return rezoned(rows, zones.read()) if zones.exists() else rows
+
 
 @dataclass(frozen=True)
 class Line:
     """A line of business: how it loads its stages, builds its reports and checks its inputs.
 
     Every write replaces a whole dataset or one day of it, so any step can simply be run again.
+    ``staged`` gives ``build`` and ``check`` a warehouse in which stored tables stand in for inputs.
     """
 
     name: str
@@ -66,6 +73,7 @@ class Line:
     load: Callable[[Run], None]
     build: Callable[[Run], Results]
     check: Callable[[Run], DataFrame] | None = None
+    staged: Callable[[Run], Warehouse] | None = None
 
     def run(self, run: Run) -> dict[str, int]:
         """Stage, then publish."""
@@ -88,9 +96,10 @@ class Line:
             row_counts[report.name] = run.store.publish(report, rows, run.as_of, run.skip)
 
         def actions() -> Iterator[Callable[[], None]]:
+            ready = replace(run, warehouse=self.staged(run)) if self.staged else run
             if self.check:
-                yield lambda: warn_of(self.check(run))
-            for report, rows in self.build(run):
+                yield lambda: warn_of(self.check(ready))
+            for report, rows in self.build(ready):
                 yield partial(send, report, rows)
 
         with self._reporting_failure("Publishing", run):
@@ -99,6 +108,12 @@ class Line:
         log.info("Published %s for %s: %s", self.name, run.as_of, listed)
         return row_counts
 
+    def show(self, run: Run) -> None:
+        """Set the exports and serving tables to what was published for the run's date."""
+        with self._reporting_failure("Showing", run):
+            steps = (partial(run.store.show, own, run.as_of, run.skip) for own in self.reports)
+            concurrently(run.spark, steps)
+
     def control_totals(self, store: Store) -> DataFrame:
         """The row count and control total of every report, as stored at each destination."""
         stored = []

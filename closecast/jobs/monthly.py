@@ -11,14 +11,16 @@ from closecast.sinks.store import Report
 
 DISABILITY_STAGE, PROSTHESIS_STAGE = "disability", "prosthesis"
 
-DISABILITY = Report(
-    "disability_monthly", control="qty", order_by=["service_category", *AREA, "period"]
-)
-PROSTHESIS = Report("prosthesis_monthly", control="amount", order_by=[*AREA, "period", "origin"])
+DISABILITY_KEYS = ["service_category", *AREA, "period"]
+PROSTHESIS_KEYS = [*AREA, "period", "origin"]
+
+DISABILITY = Report("disability_monthly", "qty", order_by=DISABILITY_KEYS, keys=DISABILITY_KEYS)
+PROSTHESIS = Report("prosthesis_monthly", "amount", order_by=PROSTHESIS_KEYS, keys=PROSTHESIS_KEYS)
 
 
 def _load_disability(run: Run) -> None:
-    run.store.stage(DISABILITY_STAGE).replace(monthly.disability_orders(run.warehouse))
+    orders = run.in_current_zones(monthly.disability_orders(run.warehouse))
+    run.store.stage(DISABILITY_STAGE).replace(orders)
 
 
 def _build_disability(run: Run) -> Results:
@@ -27,7 +29,8 @@ def _build_disability(run: Run) -> Results:
 
 
 def _load_prosthesis(run: Run) -> None:
-    run.store.stage(PROSTHESIS_STAGE).replace(monthly.prosthesis_orders(run.warehouse))
+    orders = run.in_current_zones(monthly.prosthesis_orders(run.warehouse))
+    run.store.stage(PROSTHESIS_STAGE).replace(orders)
 
 
 def _build_prosthesis(run: Run) -> Results:

@@ -1,15 +1,16 @@
 """The outpatient run: restate, map, validate, forecast, allocate, value and publish."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecast.domain import HISTORY_START, PLAN_KEYS, RUN_DATE
+from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, RUN_DATE, SERIES_AREA
 from closecast.functions.numbers import total
 from closecast.functions.periods import last_closed_period, period_of
 from closecast.jobs.line import Line, Results, Run
-from closecast.jobs.sync import sync_stage
+from closecast.jobs.sync import DailyFacts
 from closecast.operators.columns import stack
 from closecast.plans import outpatient
 from closecast.plans.quality import multiplier_findings, outpatient_findings
@@ -19,44 +20,64 @@ from closecast.sources.warehouse import Warehouse
 
 AUTHS_STAGE, OTHER_STAGE = "outpatient", "outpatient_other"
 
+# The sums go by source code, so that an edited code map also covers the months kept as sums.
+AUTHS = DailyFacts(AUTHS_STAGE, ["src_category", "src_subcategory", *AREA], ["qty"])
+
+# The sheets that grow with the areas, and that are joined on series and area.
+LARGE_SHEETS = ["outpatient", "unit_price"]
+
 DAILY = Report(
     "outpatient_daily", control="cum_projected", order_by=["category", "event_date", "subcategory"]
 )
-VARIANCE = Report("outpatient_variance", control="valued_gap", order_by=PLAN_KEYS, stored=True)
+VARIANCE = Report(
+    "outpatient_variance", "valued_gap", order_by=PLAN_KEYS, stored=True, keys=PLAN_KEYS
+)
 VALUATION = Report(
-    "outpatient_valuation", control="projected_value", order_by=PLAN_KEYS, stored=True
+    "outpatient_valuation", "projected_value", order_by=PLAN_KEYS, stored=True, keys=PLAN_KEYS
 )
 OTHER = Report("outpatient_other", control="qty", stored=True)
 
 
 def sync(run: Run) -> None:
     """Bring the stage of authorisations up to date."""
-    sync_stage(run, AUTHS_STAGE, run.warehouse.table("outpatient_auths"))
+    AUTHS.sync(run, run.warehouse.table("outpatient_auths"))
 
 
 def backfill(run: Run, first_period: str, last_period: str) -> dict[str, int]:
     """Load a range of periods again and return the row count of each."""
-    report = run.warehouse.table("outpatient_auths")
-    return run.store.dated_stage(AUTHS_STAGE).backfill(report, first_period, last_period)
+    return AUTHS.backfill(run, run.warehouse.table("outpatient_auths"), first_period, last_period)
+
+
+def with_bucketed_sheets(run: Run) -> Warehouse:
+    """The warehouse with targets and prices from stored copies that join without a shuffle."""
+
+    def copy(name: str) -> DataFrame:
+        return run.store.bucketed_sheet(name, SERIES_AREA).of(run.warehouse.raw_sheet(name))
+
+    copies = concurrently(run.spark, (partial(copy, name) for name in LARGE_SHEETS))
+    return run.warehouse.replacing_sheets(**dict(zip(LARGE_SHEETS, copies)))
 
 
 def _load(run: Run) -> None:
     def replace_other_services() -> None:
-        run.store.stage(OTHER_STAGE).replace(outpatient.other_services(run.warehouse))
+        others = run.in_current_zones(outpatient.other_services(run.warehouse))
+        run.store.stage(OTHER_STAGE).replace(others)
 
     concurrently(run.spark, [lambda: sync(run), replace_other_services])
 
 
 def _staged(run: Run) -> Warehouse:
-    return run.warehouse.replacing(outpatient_auths=run.store.stage(AUTHS_STAGE).read())
+    steps = [partial(AUTHS.for_reports, run), partial(with_bucketed_sheets, run)]
+    facts, warehouse = concurrently(run.spark, steps)
+    return warehouse.replacing(outpatient_auths=facts)
 
 
 def _check(run: Run) -> DataFrame:
-    return stack([outpatient_findings(_staged(run)), multiplier_findings(run.warehouse)])
+    return stack([outpatient_findings(run.warehouse), multiplier_findings(run.warehouse)])
 
 
 def _build_projections(run: Run) -> Results:
-    warehouse, as_of = _staged(run), run.as_of
+    warehouse, as_of = run.warehouse, run.as_of
     sums = outpatient.summed(warehouse, as_of)
     yield DAILY, outpatient.daily(warehouse, outpatient.by_day(sums), as_of)
 
@@ -72,10 +93,12 @@ def _build(run: Run) -> Results:
 
 
 PROJECTIONS = [DAILY, VARIANCE, VALUATION]
-LINE = Line("outpatient", [*PROJECTIONS, OTHER], _load, _build, _check)
+LINE = Line("outpatient", [*PROJECTIONS, OTHER], _load, _build, _check, _staged)
 
 # The line without the other services, for a data folder that has only the daily extract.
-PROJECTION_LINE = Line("outpatient_projections", PROJECTIONS, sync, _build_projections, _check)
+PROJECTION_LINE = Line(
+    "outpatient_projections", PROJECTIONS, sync, _build_projections, _check, _staged
+)
 
 
 def outpatient_period_backfill(
@@ -87,5 +110,16 @@ def outpatient_period_backfill(
     """
     run = Run.over(spark, data_dir, as_of, store_dir)
     row_counts = backfill(run, period_of(HISTORY_START), last_closed_period(as_of))
-    staged = run.store.stage(AUTHS_STAGE).read().where(F.col("period").isin(list(row_counts)))
+    staged = run.store.dated_stage(AUTHS_STAGE).booked_in(row_counts)
     return staged.groupBy("period").agg(F.count("*").alias("row_count"), total("qty").alias("qty"))
+
+
+def stored_plan_valuation(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """The money value of every outpatient target, from the store's bucketed copies of the sheets.
+
+    Once the copies are there, neither targets nor prices are shuffled until a sheet is edited.
+    """
+    run = Run.over(spark, data_dir, RUN_DATE, store_dir)
+    return outpatient.valued_plan(with_bucketed_sheets(run))

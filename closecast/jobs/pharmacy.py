@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecast.domain import SERIES_AREA
 from closecast.jobs.line import Line, Results, Run
-from closecast.jobs.sync import sync_stage
-from closecast.operators.columns import stack
+from closecast.jobs.sync import DailyFacts
 from closecast.plans import pharmacy
 from closecast.plans.quality import pharmacy_findings
 from closecast.runtime import materialize
@@ -17,11 +17,12 @@ from closecast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 AUTHS_STAGE = "pharmacy"
+AUTHS = DailyFacts(AUTHS_STAGE, SERIES_AREA, pharmacy.MEASURES)
 FEEDS = ["pharmacy", "vaccines"]
 
 DAILY = Report("pharmacy_daily", control="cum_projected", order_by=["event_date"], stored=True)
-VOLUME = Report("pharmacy_volume", control="projected", order_by=["row_no"])
-AMOUNT = Report("pharmacy_amount", control="projected_amount", order_by=["row_no"])
+VOLUME = Report("pharmacy_volume", control="projected", order_by=["row_no"], keys=["row_no"])
+AMOUNT = Report("pharmacy_amount", control="projected_amount", order_by=["row_no"], keys=["row_no"])
 TRACKER = Report(
     "pharmacy_amount_tracker",
     control="projected_amount",
@@ -32,9 +33,8 @@ TRACKER = Report(
 
 
 def both_feeds(warehouse: Warehouse) -> DataFrame:
-    """The pharmacy and the vaccines extract, stacked by column name."""
-    auths = warehouse.table("pharmacy_auths")
-    return stack(auths.where(F.col("feed") == feed) for feed in FEEDS)
+    """The pharmacy and the vaccines extract, which the warehouse delivers stacked."""
+    return warehouse.table("pharmacy_auths").where(F.col("feed").isin(FEEDS))
 
 
 def sync(run: Run) -> None:
@@ -42,25 +42,24 @@ def sync(run: Run) -> None:
     auths = run.warehouse.table("pharmacy_auths")
     if strays := auths.where(F.col("feed").isNull() | ~F.col("feed").isin(FEEDS)).count():
         log.warning("%d pharmacy rows are not staged: their feed is none of %s", strays, FEEDS)
-    sync_stage(run, AUTHS_STAGE, both_feeds(run.warehouse))
+    AUTHS.sync(run, both_feeds(run.warehouse))
 
 
 def backfill(run: Run, first_period: str, last_period: str) -> dict[str, int]:
     """Load a range of periods again from the two known feeds and return their row counts."""
-    stage = run.store.dated_stage(AUTHS_STAGE)
-    return stage.backfill(both_feeds(run.warehouse), first_period, last_period)
+    return AUTHS.backfill(run, both_feeds(run.warehouse), first_period, last_period)
 
 
 def _staged(run: Run) -> Warehouse:
-    return run.warehouse.replacing(pharmacy_auths=run.store.stage(AUTHS_STAGE).read())
+    return run.warehouse.replacing(pharmacy_auths=AUTHS.for_reports(run))
 
 
 def _check(run: Run) -> DataFrame:
-    return pharmacy_findings(_staged(run))
+    return pharmacy_findings(run.warehouse)
 
 
 def _build(run: Run) -> Results:
-    warehouse, as_of = _staged(run), run.as_of
+    warehouse, as_of = run.warehouse, run.as_of
     by_key, by_day = pharmacy.summed(warehouse, as_of)
     daily = materialize(pharmacy.daily(warehouse, by_day, as_of))
     yield DAILY, daily
@@ -71,4 +70,4 @@ def _build(run: Run) -> Results:
     yield AMOUNT, pharmacy.spend(warehouse, by_key, outlook, as_of)
 
 
-LINE = Line("pharmacy", [DAILY, VOLUME, AMOUNT, TRACKER], sync, _build, _check)
+LINE = Line("pharmacy", [DAILY, VOLUME, AMOUNT, TRACKER], sync, _build, _check, _staged)

@@ -1,53 +1,95 @@
 """After a rezoning: facts, targets and prices restated under each subzone's current zone."""
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecast.jobs import monthly, outpatient, pharmacy
+from closecast.jobs.line import Run
 from closecast.operators.aggregates import distinct_keys
-from closecast.operators.columns import quoted, stack
-from closecast.operators.joins import lookup
+from closecast.operators.columns import stack
+from closecast.operators.mapping import outside_their_zone, rezoned
+from closecast.plans.quality import outpatient_findings, pharmacy_findings, warn_of
 from closecast.runtime import concurrently, materialize
+from closecast.sinks.serving import merge
+from closecast.sinks.stage import Stage
 from closecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ZONED_TABLES = [
-    "outpatient_auths",
-    "pharmacy_auths",
-    "monthly_auths",
-    "subzone_plans",
-    "plan_grids",
-]
+ZONED_SHEETS = ["subzone_plans", "plan_grids"]
+ZONED_TABLES = ["outpatient_auths", "pharmacy_auths", "monthly_auths", *ZONED_SHEETS]
+
+DATED_STAGES = [outpatient.AUTHS_STAGE, pharmacy.AUTHS_STAGE]
+MONTHLY_STAGES = [outpatient.OTHER_STAGE, monthly.DISABILITY_STAGE, monthly.PROSTHESIS_STAGE]
+
+
+def rezone_store(
+    run: Run, homes: DataFrame, tables: Sequence[str] = ZONED_SHEETS
+) -> dict[str, int]:
+    """Rezone a store that is in daily use, and return the rows moved in each stage and table.
+
+    ``homes`` lists subzones with their current zones. The store remembers them first, on top of
+    earlier lists, so that from now on every load moves the rows that still arrive under an old
+    zone. Then the whole history of each stage is restated, and so are the ``tables`` of the data
+    folder. Snapshots stay as they were published.
+
+    Each step replaces one table at once and leaves alone what has already moved. After a stop,
+    the same call completes the rezoning. Areas that still lack targets or prices get a warning.
+    """
+    zones = run.store.zones()
+    merge(zones, _checked(homes), "upsert", ["subzone"])
+    homes, warehouse = zones.read(), run.warehouse
+
+    def restate_stage(stage: Stage) -> int:
+        if moved := outside_their_zone(stage.read(), homes).count():
+            stage.revise(partial(rezoned, homes=homes))
+        return moved
+
+    def restate_table(name: str) -> int:
+        rows = warehouse.known_before(None).with_further_columns(name).table(name)
+        if moved := outside_their_zone(rows, homes).count():
+            warehouse.store_table(name, rezoned(rows, homes))
+        return moved
+
+    stages = {name: run.store.dated_stage(name) for name in DATED_STAGES}
+    stages |= {name: run.store.stage(name) for name in MONTHLY_STAGES}
+    stages = {name: stage for name, stage in stages.items() if stage.exists()}
+    steps = {f"stage/{name}": partial(restate_stage, stage) for name, stage in stages.items()}
+    steps |= {name: partial(restate_table, name) for name in tables if warehouse.has(name)}
+    moved = dict(zip(steps, concurrently(run.spark, steps.values())))
+    for name, rows in moved.items():
+        log.info("Rezoned %s: %d rows moved", name, rows)
+
+    if all(map(warehouse.has, ZONED_SHEETS)):
+        for name, findings in zip(DATED_STAGES, [outpatient_findings, pharmacy_findings]):
+            if name in stages:
+                warn_of(findings(warehouse.replacing(**{f"{name}_auths": stages[name].read()})))
+    return moved
 
 
 def rezone(source: Warehouse, homes: DataFrame, target: Warehouse) -> DataFrame:
     """Store the tables of ``source`` in ``target``, which may be the same, under the new zones.
 
-    ``homes`` lists each ``subzone`` with its current ``zone``. Every row that has a zone and a
-    listed subzone moves, whatever its date or sheet, and keeps the zone that it first had as
-    ``original_zone``. No row is dropped or merged, and applying a list again changes nothing.
-    The result counts the stored rows by table, subzone, original zone and zone.
+    ``homes`` lists each ``subzone`` with its current ``zone``. Rows move whatever their date or
+    sheet. The result counts the stored rows by table, subzone, original zone and zone.
+
+    This is for reports that are made straight from a data folder. If daily runs have staged its
+    facts, use ``rezone_store``, or the targets would move away from the staged history.
     """
-    homes = materialize(distinct_keys(homes, ["subzone", "zone"]))
-    if twice := homes.groupBy("subzone").count().where("count > 1").first():
-        raise ValueError(f"The subzone {twice.subzone!r} is listed under several zones.")
+    homes = _checked(homes)
     jobs = (partial(_restate, source, homes, target, name) for name in ZONED_TABLES)
     return stack(concurrently(source.spark, jobs))
 
 
-def rezoned(rows: DataFrame, homes: DataFrame) -> DataFrame:
-    """The rows under the zones of ``homes``, which has one row per subzone."""
-    if "original_zone" not in rows.columns:
-        rows = rows.withColumn("original_zone", F.col("zone"))
-    found = lookup(rows, homes.select("subzone", F.col("zone").alias("_home")), ["subzone"])
-    changes = {
-        "zone": F.when(F.col("zone").isNotNull(), F.coalesce("_home", "zone")),
-        "original_zone": F.coalesce("original_zone", "zone"),
-    }
-    return found.withColumns(changes).select(*map(quoted, rows.columns))
+def _checked(homes: DataFrame) -> DataFrame:
+    homes = materialize(distinct_keys(homes, ["subzone", "zone"]))
+    if twice := homes.groupBy("subzone").count().where("count > 1").first():
+        raise ValueError(f"The subzone {twice.subzone!r} is listed under several zones.")
+    return homes
 
 
 def _restate(source: Warehouse, homes: DataFrame, target: Warehouse, name: str) -> DataFrame:

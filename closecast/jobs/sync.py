@@ -1,24 +1,47 @@
 """Loading stages, completely or for the last six months."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from closecast.functions.periods import restatement_cutoff
 from closecast.jobs.line import Run
-from closecast.operators.filters import dated
+from closecast.operators.filters import dated, lookback_start
 from closecast.runtime import concurrently
+from closecast.sinks.sums import MonthlySums
 
 
-def sync_stage(run: Run, name: str, report: DataFrame) -> None:
-    """Restate the stage's recent months, or replace all of it in a complete sync."""
-    stage = run.store.dated_stage(name)
-    if run.complete_sync:
-        stage.sync(report)
-    else:
-        cutoff = restatement_cutoff(run.as_of)
-        stage.restate(dated(report, since=cutoff), cutoff)
+@dataclass(frozen=True)
+class DailyFacts:
+    """A stage of daily facts, whose reports sum ``measures`` by period, day and some ``keys``."""
+
+    name: str
+    keys: Sequence[str]
+    measures: Sequence[str]
+
+    def sync(self, run: Run, report: DataFrame) -> None:
+        """Restate the stage's recent months, or all of it in a complete sync."""
+        stage = run.store.dated_stage(self.name)
+        if run.complete_sync:
+            stage.sync(run.in_current_zones(report))
+        else:
+            cutoff = restatement_cutoff(run.as_of)
+            stage.restate(run.in_current_zones(dated(report, since=cutoff)), cutoff)
+
+    def backfill(self, run: Run, report: DataFrame, first: str, last: str) -> dict[str, int]:
+        """Load a range of periods again and return the row count of each."""
+        return run.store.dated_stage(self.name).backfill(run.in_current_zones(report), first, last)
+
+    def sums(self, run: Run) -> MonthlySums:
+        return run.store.sums(self.name, self.keys, self.measures)
+
+    def for_reports(self, run: Run) -> DataFrame:
+        """The staged rows of the months that forecasts look back on, and sums of all others."""
+        sums, recent = self.sums(run), lookback_start(run.as_of)
+        sums.refresh(recent)
+        return sums.facts(recent)
 
 
 def replace_stages(run: Run, extracts: Mapping[str, DataFrame]) -> None:

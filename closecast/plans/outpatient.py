@@ -180,14 +180,25 @@ def variance(priced: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def _in_year_so_far(as_of: date) -> Column:
+    return F.col("period").between(financial_year_start(as_of), period_of(as_of))
+
+
 def valuation(priced: DataFrame, as_of: date) -> DataFrame:
     """The valuation report from an allocation with its rates."""
-    this_year = F.col("period").between(financial_year_start(as_of), period_of(as_of))
     values = (
         worth("conversion", "unit_price", volume, "adjustment").alias(f"{volume}_value")
         for volume in ("actual", "projected", "target")
     )
-    return priced.where(this_year).select(*PLAN_KEYS, *values)
+    return priced.where(_in_year_so_far(as_of)).select(*PLAN_KEYS, *values)
+
+
+def valued_plan(warehouse: Warehouse) -> DataFrame:
+    """Every planned key's target with the rates in force and its value."""
+    targets = planned_keys(warehouse).select(*PLAN_KEYS, as_double("target").alias("target"))
+    value = worth("conversion", "unit_price", "target", "adjustment").alias("target_value")
+    priced = rates(warehouse).applied_to(targets)
+    return priced.select(*PLAN_KEYS, "target", "unit_price", "adjustment", "conversion", value)
 
 
 def other_services(warehouse: Warehouse) -> DataFrame:
@@ -230,29 +241,27 @@ def outpatient_allocation(spark: SparkSession, data_dir: str, as_of: date = RUN_
     return allocation(warehouse, summed(warehouse, as_of), as_of)
 
 
-def _priced_allocation(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+def _priced_allocation(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The allocation with the price and multipliers in force for each row."""
-    volumes = outpatient_allocation(spark, data_dir, as_of)
-    return rates(Warehouse(spark, data_dir)).applied_to(volumes)
+    return rates(warehouse).applied_to(allocation(warehouse, summed(warehouse, as_of), as_of))
 
 
 def outpatient_variance(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The allocation with the gap between projection and target valued in money."""
-    return variance(_priced_allocation(spark, data_dir, as_of), as_of)
+    return variance(_priced_allocation(Warehouse(spark, data_dir), as_of), as_of)
 
 
 def outpatient_valuation(spark: SparkSession, data_dir: str, as_of: date = RUN_DATE) -> DataFrame:
     """The money value of actual, projected and target volume in each month of the year so far."""
-    return valuation(_priced_allocation(spark, data_dir, as_of), as_of)
+    warehouse = Warehouse(spark, data_dir)
+    targets = warehouse.raw_sheet("outpatient").where(_in_year_so_far(as_of))
+    warehouse = warehouse.replacing_sheets(outpatient=targets)
+    return valuation(_priced_allocation(warehouse, as_of), as_of)
 
 
 def plan_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money value of every outpatient target, for as many months as the sheets cover."""
-    warehouse = Warehouse(spark, data_dir)
-    targets = planned_keys(warehouse).select(*PLAN_KEYS, as_double("target").alias("target"))
-    value = worth("conversion", "unit_price", "target", "adjustment").alias("target_value")
-    priced = rates(warehouse).applied_to(targets)
-    return priced.select(*PLAN_KEYS, "target", "unit_price", "adjustment", "conversion", value)
+    return valued_plan(Warehouse(spark, data_dir))
 
 
 def outpatient_other(spark: SparkSession, data_dir: str) -> DataFrame:

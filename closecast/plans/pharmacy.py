@@ -22,7 +22,6 @@ from closecast.operators.filters import (
 )
 from closecast.operators.forecast import month_end, splice_at_run_date, weekday_forecast
 from closecast.operators.joins import compact, lookup, pair_up, with_actuals
-from closecast.operators.reshape import subtotals
 from closecast.operators.valuation import spend_at_month_end, unit_costs
 from closecast.runtime import materialize
 from closecast.sources.warehouse import Warehouse
@@ -74,8 +73,13 @@ def summed(
     """
     facts = read_dates(prescriptions(warehouse))
     facts = facts.withColumn("dated_before", F.col("event_date") < as_of)
-    levels = {"key": ["category", *AREA, "dated_before"], "day": ["event_date"]}
-    sums = subtotals(facts, ["subcategory", "period"], levels, *_totals(measures))
+    # Only the few rows that a forecast or this month's unit cost needs are also summed by day.
+    recent = in_current_period(as_of) | (F.col("event_date") >= _first_day_shown(as_of))
+    levels = F.when(_is_projected() & recent, F.lit(["key", "day"])).otherwise(F.lit(["key"]))
+    level_of = dict.fromkeys(["category", *AREA, "dated_before"], "key") | {"event_date": "day"}
+    keys = (F.expr(f"if(level = '{own}', {key}, NULL) AS {key}") for key, own in level_of.items())
+    leveled = facts.withColumn("level", F.explode(levels))
+    sums = leveled.groupBy("subcategory", "period", "level", *keys).agg(*_totals(measures))
     sums = compact(materialize(sums))
     return sums.where("level = 'key'"), sums.where("level = 'day'")
 
