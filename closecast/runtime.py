@@ -6,8 +6,8 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
-from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
@@ -17,10 +17,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING = Lock()
+
 _OWN_FOLDER_NAME = f"closecast-{uuid.uuid4().hex}"
 
-# The folder that this process wrote for each result of ``materialize``.
-_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# Under this name, a result of ``materialize`` remembers the folder that was made for it.
+_SCRATCH_FOLDER = "_closecast_scratch_folder"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -29,8 +32,6 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates several hundred classes, and its reports have most of them in common.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # A stage has a folder for each day, and Spark would start a task for each to list it.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
@@ -59,6 +60,23 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def file_names(spark: SparkSession, listing: JavaObject) -> list[str]:
+    """The names in a Hadoop listing. They cross from the JVM as one text, which is far quicker."""
+    if not len(listing):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+
+
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists many folders in a task per core, and not in one for each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _LISTING, settings(spark, {LISTING_TASKS: cores}):
+        yield
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir`` that lasts until this process ends.
 
@@ -90,14 +108,14 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "rows")
     table = _stored(rows.sparkSession, rows, folder, **options)
-    _SCRATCH_TABLES[table] = folder
+    vars(table)[_SCRATCH_FOLDER] = folder
     return table
 
 
 def discard(*tables: DataFrame) -> None:
     """Remove results of ``materialize`` that nothing will read again. Others are left alone."""
     for table in tables:
-        if folder := _SCRATCH_TABLES.pop(table, None):
+        if folder := vars(table).pop(_SCRATCH_FOLDER, None):
             _remove(table.sparkSession, folder)
 
 

@@ -10,7 +10,7 @@ from time import time
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from closecast.runtime import hadoop_location
+from closecast.runtime import file_names, hadoop_location
 
 JOURNAL = "_journal"
 DATA = "data"
@@ -60,7 +60,7 @@ class Folder:
     """
 
     def __init__(self, spark: SparkSession, path: str, pinned: int | None = None):
-        self.path, self._pinned = path.rstrip("/"), pinned
+        self.path, self._spark, self._pinned = path.rstrip("/"), spark, pinned
         self._files, self._root = hadoop_location(spark, self.path)
 
     def children(self, relative: str = "", folders_only: bool = False) -> list[str]:
@@ -68,11 +68,10 @@ class Folder:
         folder = self._locate(relative)
         if not self._files.exists(folder):
             return []
-        names = (
-            status.getPath().getName()
-            for status in self._files.listStatus(folder)
-            if not folders_only or status.isDirectory()
-        )
+        found = self._files.listStatus(folder)
+        names = file_names(self._spark, found)
+        if folders_only:
+            names = [name for place, name in enumerate(names) if found[place].isDirectory()]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def new_data_folder(self) -> str:

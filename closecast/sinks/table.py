@@ -10,6 +10,7 @@ from closecast.domain import AREA
 from closecast.functions.cells import iso_date
 from closecast.functions.numbers import or_zero
 from closecast.operators.columns import quoted, stack
+from closecast.runtime import listing_in_few_tasks
 from closecast.sinks.folder import DATA, WRITE, Folder, NotWritten
 
 SLICE = "table_slice"
@@ -154,7 +155,8 @@ class Table:
             return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
         reader = reader.option("basePath", f"{self.folder.path}/{DATA}")
-        return reader.parquet(*folders).select(*map(quoted, schema.names))
+        with listing_in_few_tasks(self.spark):
+            return reader.parquet(*folders).select(*map(quoted, schema.names))
 
     def _commit(self, rows: DataFrame, dropped: Collection[str] | None, notes: Notes) -> int:
         """Write ``rows`` in place of the ``dropped`` slices or, given None, of everything."""
