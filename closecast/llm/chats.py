@@ -4,17 +4,18 @@ A service that logs every request stores a chat again after each reply, so most
 conversations only begin a longer one. Training on all of them would overweight opening turns.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.functions.windows import running
 from closecast.operators.joins import lookup, pair_up
+from closecast.operators.ranking import with_position
 from closecast.runtime import materialize
 
 PART = ["conv_id", "part"]
+ORDER = ["turn", "digest"]
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class ChatFormatter:
     hashes. A null ``turn`` counts as -1, a null ``role`` as "unknown" and a null ``text`` as
     empty. Rows without ``conv_id`` belong to no conversation. An empty table gives no rows.
 
-    So that no task holds a conversation of any length, it is handled and returned in parts of
-    ``part_turns`` turn numbers. Nearly all conversations have only part 0.
+    So that no task has to hash a conversation of any length, prefixes are hashed in parts of
+    ``part_turns`` turns. That never changes the result.
     """
 
     before_role: str = "<|im_start|>"
@@ -40,15 +41,9 @@ class ChatFormatter:
     trained_role: str = "assistant"
     part_turns: int = 1024
 
-    def maximal_parts(self, turns: DataFrame) -> DataFrame:
-        """``conv_id`` and ``part`` of what stays, with the conversation's turns and copies."""
-        steps = materialize(self._cleaned(turns).select(*PART, "turn", "digest").distinct())
-        steps = _with_running(steps, "n_turns", F.lit(1), F.sum, lambda a, b: a + b)
-        steps = steps.withColumn("step", F.xxhash64("n_turns", "digest"))
-        prefixes = materialize(
-            _with_running(steps, "prefix", F.col("step"), F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-        )
-
+    def maximal(self, turns: DataFrame) -> DataFrame:
+        """The ``conv_id`` of what stays, with the conversation's ``n_turns`` and ``n_copies``."""
+        prefixes = materialize(self._prefixes(turns))
         ends = prefixes.groupBy("conv_id").agg(
             F.max("n_turns").alias("n_turns"), F.max_by("prefix", "n_turns").alias("prefix")
         )
@@ -57,29 +52,43 @@ class ChatFormatter:
         )
         continued = prefixes.selectExpr("n_turns - 1 AS n_turns", "prefix ^ step AS prefix")
         maximal = pair_up(distinct, continued.distinct(), ["n_turns", "prefix"], "left_anti")
-        parts = prefixes.select(*PART).distinct()
-        return lookup(parts, maximal.drop("prefix"), ["conv_id"], "inner")
+        return maximal.select("conv_id", "n_turns", "n_copies")
 
     def format(self, turns: DataFrame) -> DataFrame:
-        """``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``trained_spans``.
+        """Per conversation: ``conv_id``, ``n_turns``, ``n_copies``, ``text``, ``trained_spans``.
 
         The spans cover the texts of ``trained_role`` and their closing markers. Each has a
         ``start`` and an exclusive ``end`` in code points of ``text``, from 0.
         """
-        kept = pair_up(self._cleaned(turns), self.maximal_parts(turns), PART, "inner")
-        message = F.struct(
-            "turn",
-            "digest",
-            F.concat(F.lit(self.before_role), "role", F.lit(self.after_role)).alias("head"),
-            F.concat("text", F.lit(self.after_text)).alias("body"),
-            (F.col("role") == self.trained_role).alias("trained"),
+        along, identity = Window.partitionBy("conv_id").orderBy(*ORDER), F.struct(*ORDER)
+        fresh = ~F.lag(identity).over(along).eqNullSafe(identity)
+        body = F.concat("text", F.lit(self.after_text))
+        shown = F.concat(F.lit(self.before_role), "role", F.lit(self.after_role), body)
+        kept = lookup(self._cleaned(turns), self.maximal(turns), ["conv_id"], "inner")
+        kept = kept.withColumn("fresh", fresh).where("fresh")
+        kept = kept.withColumn("end", F.sum(F.length(shown)).over(running(["conv_id"], *ORDER)))
+
+        span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
+        spans = F.collect_list(F.when(F.col("role") == self.trained_role, span))
+        pieces = F.sort_array(F.collect_list(F.struct("end", shown.alias("shown"))))["shown"]
+        return kept.groupBy("conv_id", "n_turns", "n_copies").agg(
+            F.array_join(pieces, "").alias("text"), F.sort_array(spans).alias("trained_spans")
+        )
+
+    def _prefixes(self, turns: DataFrame) -> DataFrame:
+        """Each turn's hash as the ``n_turns``-th ``step``, and the XOR of all steps up to it."""
+        steps = self._cleaned(turns).select("conv_id", *ORDER).distinct()
+        steps = with_position(steps, ["conv_id"], ORDER).selectExpr(
+            "conv_id",
+            f"(position - 1) div {self.part_turns:d} AS part",
+            "position AS n_turns",
+            "xxhash64(position, digest) AS step",
         )
-        parts = kept.groupBy(*PART, "n_turns", "n_copies")
-        parts = parts.agg(F.sort_array(F.collect_set(message)).alias("messages"))
-        rendered = F.transform("messages", lambda turn: F.concat(turn["head"], turn["body"]))
-        return parts.withColumns(
-            {"text": F.array_join(rendered, ""), "trained_spans": _trained_spans("messages")}
-        ).drop("messages")
+        parts = steps.groupBy(*PART).agg(F.bit_xor("step").alias("own"))
+        earlier = F.bit_xor("own").over(running(["conv_id"], "part")).bitwiseXOR(F.col("own"))
+        joined = pair_up(steps, parts.select(*PART, earlier.alias("earlier")), PART, "inner")
+        within = F.bit_xor("step").over(running(PART, "n_turns"))
+        return joined.withColumn("prefix", within.bitwiseXOR(F.col("earlier")))
 
     def _cleaned(self, turns: DataFrame) -> DataFrame:
         filled = turns.where(F.col("conv_id").isNotNull()).select(
@@ -88,34 +97,4 @@ class ChatFormatter:
             F.coalesce("role", F.lit("unknown")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
         )
-        part = F.expr(f"turn div {self.part_turns:d}")
-        return filled.withColumns({"part": part, "digest": F.xxhash64("role", "text")})
-
-
-def _with_running(
-    steps: DataFrame,
-    name: str,
-    value: Column,
-    total: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A running total along each conversation: that of the earlier parts and that in the part."""
-    earlier = running(["conv_id"], "part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = steps.groupBy(*PART).agg(total(value).alias("carried"))
-    parts = parts.withColumn("carried", F.coalesce(total(F.col("carried")).over(earlier), F.lit(0)))
-    within = total(value).over(running(PART, "turn", "digest"))
-    joined = pair_up(steps, parts, PART, "inner")
-    return joined.withColumn(name, combine(F.col("carried"), within)).drop("carried")
-
-
-def _trained_spans(messages: str) -> Column:
-    def advance(state: Column, turn: Column) -> Column:
-        start = state["length"] + F.length(turn["head"])
-        end = start + F.length(turn["body"])
-        longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(turn["trained"], longer).otherwise(state["spans"])
-        return F.struct(end.alias("length"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    nothing = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
-    return F.aggregate(messages, nothing, advance, lambda state: state["spans"])
+        return filled.withColumn("digest", F.xxhash64("role", "text"))

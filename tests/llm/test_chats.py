@@ -28,17 +28,14 @@ def brute_force(turns):
     return sorted((min(ids), len(chat), len(ids), rendered(chat)) for chat, ids in maximal)
 
 
-def joined_parts(result):
-    texts = {}
-    for *key, _, text in values(result, "conv_id", "n_turns", "n_copies", "part", "text"):
-        texts[tuple(key)] = texts.get(tuple(key), "") + text
-    return [(*key, text) for key, text in texts.items()]
+def chats_of(result):
+    return values(result, "conv_id", "n_turns", "n_copies", "text")
 
 
 def test_the_sample_matches_brute_force_without_python_on_executors(spark, sample_dir):
     with recorded_writes() as written:
         result = formatted_chats(spark, sample_dir)
-    assert joined_parts(result) == brute_force(sample(spark, sample_dir, "conversations").collect())
+    assert chats_of(result) == brute_force(sample(spark, sample_dir, "conversations").collect())
     assert not any("Python" in plan or "Arrow" in plan for plan in map(plan_of, [*written, result]))
 
 
@@ -50,7 +47,18 @@ def test_snapshots_branches_and_copies_collapse_however_turns_are_numbered(spark
         for place, number in enumerate(numbers):
             turns.append((conv_id, number, ["user", "assistant"][place % 2], draw.choice("aab")))
     result = ChatFormatter(part_turns=part_turns).format(frame(spark, SCHEMA, turns))
-    assert joined_parts(result) == brute_force(turns)
+    assert chats_of(result) == brute_force(turns)
+
+
+@pytest.mark.parametrize("numbers", [(0, 1), (1000, 2000), range(3000), range(0, 10**12, 10**9)])
+def test_a_conversation_is_one_row_whatever_its_length_and_numbers(spark, numbers):
+    messages = [(["user", "assistant"][n % 2], f"Line {n}") for n in range(len(numbers))]
+    turns = [(1, number, *message) for number, message in zip(numbers, messages)]
+    snapshot = [(0, number, *message) for number, message in enumerate(messages[:-1])]
+    [row] = ChatFormatter().format(frame(spark, SCHEMA, turns + snapshot)).collect()
+    assert row[:4] == (1, len(messages), 1, rendered(messages))
+    trained = [row.text[start:end] for start, end in row.trained_spans]
+    assert trained == [f"{text}<|im_end|>\n" for _, text in messages[1::2]]
 
 
 def test_odd_turns_and_the_spans_to_train_on(spark):
