@@ -11,7 +11,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +24,7 @@ from closecast.llm.arrays import (
     to_binary,
     to_lists,
 )
+from closecast.llm.pre_tokens import Splitter
 from closecast.llm.rank_queue import RankQueue
 from closecast.llm.tasks import Columns, map_slices
 
@@ -44,7 +44,7 @@ class ByteBpe:
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.ranks, self.pattern = dict(ranks), pattern
+        self.ranks, self.splitter = dict(ranks), Splitter(pattern)
         self.no_token = max(self.ranks.values()) + 1
         self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         by_id = {rank: token for token, rank in self.ranks.items()}
@@ -112,11 +112,10 @@ class ByteBpe:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        split = regex.compile(self.pattern).findall
         numbers: dict[str, int] = defaultdict(count().__next__)
         numbered = [
-            np.fromiter(map(numbers.__getitem__, split(text.as_py() or "")), np.int32)
-            for text in texts
+            np.fromiter(map(numbers.__getitem__, pieces), np.int32)
+            for pieces in self.splitter.split(texts)
         ]
         spelled = self._encode_pieces([piece.encode() for piece in numbers])
         ids, bounds = from_binary(spelled.take(np.concatenate(numbered)), np.int32)

@@ -1,6 +1,8 @@
 import hashlib
 import random
+import sys
 import unicodedata
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,13 @@ def test_ranks_in_any_order_merge_as_in_the_library(tokens, texts):
     assert ByteBpe(ranks).encode_texts(pa.array(texts)).to_pylist() == library_ids(ranks, texts)
 
 
+def test_every_code_point_splits_from_its_neighbours_as_in_the_library(bpe):
+    points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    for plane in batched(points, 1 << 16):
+        texts = ["".join(f"a{c}1{c}'s" for c in map(chr, run)) for run in batched(plane, 256)]
+        assert bpe.encode_texts(pa.array(texts)).to_pylist() == library_ids(bpe.ranks, texts)
+
+
 def test_very_long_pre_tokens_and_all_scripts_match_the_library(bpe):
     draw = random.Random(1)
     characters = map(chr, range(0x20000))
