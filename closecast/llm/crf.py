@@ -12,6 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from closecast.llm.arrays import ranges, segment_sums
+
+# A longer chain is cut into blocks of this many items, which are swept side by side.
+BLOCK_ITEMS = 256
+
 MAX_STEPS = 2000
 REMEMBERED_STEPS = 30
 TOLERANCE = 1e-6
@@ -39,14 +44,19 @@ class ChainCrf:
 
     def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Each item's probability of label 1, given its whole chain."""
-        evidence, forward, backward = self._messages(features, offsets)
+        return self.weigh(np.einsum("ij,j->i", features, self.weights), offsets)
+
+    def weigh(self, evidence: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The marginals, from each item's features times the weights."""
+        forward, backward = self._messages(evidence, offsets)
         return _logistic(forward + backward - evidence)
 
     def loss(
         self, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
     ) -> tuple[float, np.ndarray]:
         """The negative log-likelihood, and its gradient in the weights and the coupling."""
-        evidence, forward, backward = self._messages(features, offsets)
+        evidence = np.einsum("ij,j->i", features, self.weights)
+        forward, backward = self._messages(evidence, offsets)
         continues = np.ones(len(labels), bool)
         continues[offsets[1:] - 1] = False
         left = np.flatnonzero(continues)
@@ -59,22 +69,50 @@ class ChainCrf:
         gradient = np.append(errors @ features, _logistic(agreeing).sum() - agreements)
         return normaliser - evidence @ labels - self.coupling * agreements, gradient
 
-    def _messages(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each item's log-odds from itself, with the items before it, and with those after it."""
-        evidence = np.einsum("ij,j->i", features, self.weights)
-        lengths = np.diff(offsets)
+    def _messages(self, evidence: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each item's log-odds given itself and the items before it, and given those after it."""
+        backward = self._forward(evidence[::-1], len(evidence) - offsets[::-1])[::-1]
+        return self._forward(evidence, offsets), backward
+
+    def _forward(self, evidence: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """A blocked scan: what each block does to a message is found first, and then chained."""
+        blocks = -(-np.diff(offsets) // BLOCK_ITEMS)
+        numbers, coupling = ranges(0, blocks), self.coupling
+        bounds = np.append(np.repeat(offsets[:-1], blocks) + numbers * BLOCK_ITEMS, len(evidence))
+        incoming = np.zeros(len(numbers))
+        if numbers.any():
+            (zero, zero_odds), (one, one_odds) = (
+                self._transfer(evidence, bounds, pull) for pull in (-coupling, coupling)
+            )
+            odds = self._sweep(evidence, bounds, 0.0)[bounds[1:] - 1]
+            for block in np.flatnonzero(numbers):
+                incoming[block] = self._passed(odds[block - 1])
+                after_zero, after_one = zero[block] + coupling, one[block] + odds[block - 1]
+                good = np.logaddexp(after_zero + zero_odds[block], after_one + one_odds[block])
+                odds[block] = good - np.logaddexp(after_zero, after_one)
+        return self._sweep(evidence, bounds, incoming)
+
+    def _transfer(self, evidence: np.ndarray, bounds: np.ndarray, pull: float) -> tuple:
+        """After a known label: each block's log-weight of ending in 0, and its last log-odds."""
+        odds, last = self._sweep(evidence, bounds, pull), bounds[1:] - 1
+        steps = np.logaddexp(odds, self.coupling)
+        return segment_sums(steps, bounds, np.float64) - steps[last], odds[last]
+
+    def _sweep(
+        self, evidence: np.ndarray, bounds: np.ndarray, incoming: np.ndarray | float
+    ) -> np.ndarray:
+        lengths, odds = np.diff(bounds), evidence.copy()
+        odds[bounds[:-1]] += incoming
         order = np.argsort(-lengths)
         still_running = np.searchsorted(-lengths[order], -np.arange(1, lengths.max(initial=0)))
-
-        def sweep(ends: np.ndarray, direction: int) -> np.ndarray:
-            odds = evidence.copy()
-            for step, chains in enumerate(still_running):
-                at = ends[:chains] + direction * step
-                passed = np.logaddexp(odds[at] + self.coupling, 0)
-                odds[at + direction] += passed - np.logaddexp(odds[at], self.coupling)
-            return odds
-
-        return evidence, sweep(offsets[order], 1), sweep(offsets[order + 1] - 1, -1)
+        for step, blocks in enumerate(still_running):
+            at = bounds[order[:blocks]] + step
+            odds[at + 1] += self._passed(odds[at])
+        return odds
+
+    def _passed(self, odds: np.ndarray) -> np.ndarray:
+        """What an item's log-odds add to those of its neighbour."""
+        return np.logaddexp(odds + self.coupling, 0) - np.logaddexp(odds, self.coupling)
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

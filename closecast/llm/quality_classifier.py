@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,6 +54,9 @@ RUNS_PER_CHAIN = 3
 
 SLICE_BYTES = 1 << 19
 
+# Features are made for so many lines at a time, and at once reduced to three numbers a line.
+BLOCK_LINES = 1 << 14
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
@@ -88,7 +92,8 @@ class QualityClassifier:
         sample = sample.select(F.xxhash64("doc_id", "text_key").alias("lot"), "label", "text")
 
         def list_lines(batch: pa.RecordBatch) -> Columns:
-            features, _, offsets = _line_features(batch["text"])
+            lines = _Lines(batch["text"])
+            features, offsets = np.concatenate(list(lines.features())), lines.offsets
             bounds = np.arange(len(features) + 1) * LINE_FEATURES
             return {name: batch[name].take(owners_of(offsets)) for name in ("lot", "label")} | {
                 "line": ranges(0, np.diff(offsets)),
@@ -134,50 +139,74 @@ class QualityClassifier:
         return map_slices(docs, sift, docs.schema, size=SLICE_BYTES)
 
     def _score(self, batch: pa.RecordBatch) -> Columns:
-        features, sizes, offsets = _line_features(batch["text"])
-        design = _with_neighbours((features - self.centre) / self.scale, offsets)
-        good = self.field.marginals(design, offsets)
+        lines, (constant, *weights) = _Lines(batch["text"]), self.field.weights
+        sizes, offsets, roles = lines.sizes, lines.offsets, np.reshape(weights, (3, LINE_FEATURES))
+        scaled = ((block - self.centre) / self.scale for block in lines.features())
+        own, as_before, as_after = np.hstack([np.einsum("kj,ij->ki", roles, x) for x in scaled])
+        before, after = _neighbours(offsets)
+        good = self.field.weigh(constant + own + as_before[before] + as_after[after], offsets)
         total = np.maximum(segment_sums(sizes, offsets), 1)
         score = np.minimum(segment_sums(good * sizes, offsets, np.float64) / total, 1)
         return {"score": score, "line_scores": to_lists(good, offsets)}
 
 
-def _line_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and the size of each line with a word, and the offsets of each text's lines."""
-    texts = Texts(column)
-    sizes, words = np.diff(texts.line_bounds), np.diff(texts.line_words)
-    filled = np.flatnonzero(words)
-
-    cells = np.repeat(np.arange(len(sizes)) * KIND_COUNT, sizes) + KIND_OF.take(texts.data)
-    kinds = np.bincount(cells, minlength=len(sizes) * KIND_COUNT).reshape(-1, KIND_COUNT)
-    lengths, line_of = texts.word_ends - texts.word_starts, owners_of(texts.line_words)
-
-    def per_word(values: np.ndarray) -> np.ndarray:
-        return segment_sums(values, texts.line_words)[filled] / words[filled]
-
-    shares = [
-        *(kinds[filled] / sizes[filled, None]).T,
-        per_word(lengths <= SHORT_WORD_BYTES),
-        per_word(~run_starts(texts.word_hashes, line_of)),
-        per_word(repeated(texts.word_hashes + mix(line_of))),
-        per_word(texts.in_repeated_window(3)),
-    ]
-    last_bytes = texts.data[texts.word_ends[texts.line_words[filled + 1] - 1] - 1]
-    columns = [
-        *shares,
-        *np.sqrt(shares),
-        np.log(words[filled]),
-        np.log(per_word(lengths)),
-        np.isin(last_bytes, SENTENCE_ENDS),
-        texts.repeats_earlier_line()[filled],
-    ]
-    offsets = offsets_of(segment_sums(words > 0, texts.line_offsets))
-    return np.column_stack(columns).astype(np.float32), sizes[filled], offsets
+class _Lines:
+    """The lines with a word of some texts: their ``sizes``, and the ``offsets`` of each text's."""
+
+    def __init__(self, column: pa.Array) -> None:
+        self._texts = texts = Texts(column)
+        has_words = np.diff(texts.line_words) > 0
+        self._filled = np.flatnonzero(has_words)
+        self.sizes = np.diff(texts.line_bounds)[self._filled]
+        self.offsets = offsets_of(segment_sums(has_words, texts.line_offsets))
+        self._in_repeat, self._is_repeat = texts.in_repeated_window(3), texts.repeats_earlier_line()
+
+    def features(self) -> Iterator[np.ndarray]:
+        """One row for each line, in blocks."""
+        yield np.zeros((0, LINE_FEATURES), np.float32)
+        for first in range(0, len(self._filled), BLOCK_LINES):
+            yield self._features(self._filled[first : first + BLOCK_LINES])
+
+    def _features(self, lines: np.ndarray) -> np.ndarray:
+        texts, starts = self._texts, self._texts.line_bounds[lines]
+        sizes = texts.line_bounds[lines + 1] - starts
+        cells = np.repeat(np.arange(len(lines)) * KIND_COUNT, sizes)
+        cells += KIND_OF.take(texts.data[ranges(starts, sizes)])
+        kinds = np.bincount(cells, minlength=len(lines) * KIND_COUNT).reshape(-1, KIND_COUNT)
+
+        bounds = texts.line_words[np.append(lines, lines[-1] + 1)]
+        own, bounds = slice(bounds[0], bounds[-1]), bounds - bounds[0]
+        ends, hashes, line_of = texts.word_ends[own], texts.word_hashes[own], owners_of(bounds)
+        lengths = ends - texts.word_starts[own]
+
+        def per_word(values: np.ndarray) -> np.ndarray:
+            return segment_sums(values, bounds) / np.diff(bounds)
+
+        shares = [
+            *(kinds / sizes[:, None]).T,
+            per_word(lengths <= SHORT_WORD_BYTES),
+            per_word(~run_starts(hashes, line_of)),
+            per_word(repeated(hashes + mix(line_of))),
+            per_word(self._in_repeat[own]),
+        ]
+        columns = [
+            *shares,
+            *np.sqrt(shares),
+            np.log(np.diff(bounds)),
+            np.log(per_word(lengths)),
+            np.isin(texts.data[ends[bounds[1:] - 1] - 1], SENTENCE_ENDS),
+            self._is_repeat[lines],
+        ]
+        return np.column_stack(columns).astype(np.float32)
+
+
+def _neighbours(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line before each line and that after it; at an end of its chain, the line itself."""
+    line, chain = np.arange(offsets[-1]), owners_of(offsets)
+    return np.maximum(line - 1, offsets[chain]), np.minimum(line + 1, offsets[chain + 1] - 1)
 
 
 def _with_neighbours(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A constant and the features of each line and its neighbours; at an end, its own again."""
-    line, chain = np.arange(len(features)), owners_of(offsets)
-    before = features[np.maximum(line - 1, offsets[chain])]
-    after = features[np.minimum(line + 1, offsets[chain + 1] - 1)]
-    return np.column_stack([np.ones(len(features)), features, before, after])
+    """A constant and the features of each line and its neighbours."""
+    before, after = _neighbours(offsets)
+    return np.column_stack([np.ones(len(features)), features, features[before], features[after]])

@@ -1,7 +1,11 @@
+import math
+import string
+import tracemalloc
 from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +26,74 @@ def classifier(spark, sample_dir):
     return trained_classifier(sample(spark, sample_dir), sample(spark, sample_dir, "labels"))
 
 
-def test_marginals_and_likelihood_match_an_enumeration_of_all_labellings():
+def plain_features(text):
+    """The size and the features of each line with a word, one line at a time."""
+    lines = [line + b"\n" for line in (text or "").encode().split(b"\n") if line.split()]
+    everything = b"".join(lines).split()
+    windows = list(zip(everything, everything[1:], everything[2:]))
+    counts = Counter(windows)
+    repeats = {at + step for at, run in enumerate(windows) if counts[run] > 1 for step in range(3)}
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace]
+    kinds, first = [*kinds, ".,;:'\"()-", "!?"], 0
+    for place, line in enumerate(lines):
+        words, known = line.split(), [sum(chr(byte) in kind for byte in line) for kind in kinds]
+        wide = sum(byte > 127 for byte in line)
+        shares = [count / len(line) for count in (*known, len(line) - sum(known) - wide, wide)]
+        shares += [
+            sum(len(word) <= 3 for word in words) / len(words),
+            sum(one == other for one, other in pairwise(words)) / len(words),
+            sum(words.count(word) > 1 for word in words) / len(words),
+            len(repeats.intersection(range(first, first + len(words)))) / len(words),
+        ]
+        first += len(words)
+        sizes = math.log(len(words)), math.log(sum(map(len, words)) / len(words))
+        flags = words[-1][-1] in b".?!", line in lines[:place]
+        yield len(line), [*shares, *map(math.sqrt, shares), *sizes, *flags]
+
+
+def plain_score(classifier, text):
+    """Forward and backward with a table of two by two potentials, one line at a time."""
+    if not (lines := list(plain_features(text))):
+        return 0
+    rows = [(np.array(row) - classifier.centre) / classifier.scale for _, row in lines]
+    padded, field = [rows[0], *rows, rows[-1]], classifier.field
+    scores = [
+        np.array([0, np.r_[1, row, before, after] @ field.weights])
+        for before, row, after in zip(padded, rows, padded[2:])
+    ]
+
+    def messages(own):
+        passed = [np.zeros(2)]
+        for score in own[:-1]:
+            passed.append(np.logaddexp.reduce(passed[-1] + score + field.coupling * np.eye(2), 1))
+        return passed
+
+    joint = np.array(scores) + messages(scores) + messages(scores[::-1])[::-1]
+    good = np.exp(joint[:, 1] - np.logaddexp(*joint.T))
+    return np.average(good, weights=[size for size, _ in lines])
+
+
+def test_scores_match_a_line_by_line_scorer(spark, sample_dir, classifier):
+    texts = [text for (text,) in sample(spark, sample_dir).select("text").take(150)]
+    texts += [*ODD_TEXTS, "\n".join(texts[:40]).replace(". ", ".\n")]
+    found = [score for _, score, _ in values(classifier.score(documents(spark, texts)))]
+    assert found == pytest.approx([plain_score(classifier, text) for text in texts], abs=1e-5)
+
+
+def test_a_million_lines_get_their_score_in_bounded_memory(classifier):
+    stanza = "So.\nAnd\n#$\nto 1.\n"
+    batch = pa.record_batch({"text": [stanza * 250_000]})
+    tracemalloc.start()
+    try:
+        [score], (_, peak) = classifier._score(batch)["score"], tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 250e6 and score == pytest.approx(plain_score(classifier, stanza * 500), abs=2e-3)
+
+
+@pytest.mark.parametrize("block_items", [1, 2, 256])
+def test_marginals_and_likelihood_match_an_enumeration_of_all_labellings(monkeypatch, block_items):
+    monkeypatch.setattr("closecast.llm.crf.BLOCK_ITEMS", block_items)
     marginals, loss = [], 0
     for start, end in pairwise(OFFSETS):
         labellings = np.array(list(product([0, 1], repeat=end - start)))
