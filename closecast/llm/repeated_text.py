@@ -1,7 +1,7 @@
 """Removing the lines and long passages that a corpus repeats, except where they first occur."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,16 +24,22 @@ from closecast.llm.arrays import (
     to_lists,
 )
 from closecast.llm.tables import ROW_KEY, keyed_rows, keyed_texts
-from closecast.llm.tasks import Columns, Exchange, slices
+from closecast.llm.tasks import Columns, Exchange, Sender, slices
 from closecast.llm.texts import Texts
-from closecast.operators.joins import lookup
+from closecast.operators.columns import stack
+from closecast.operators.joins import lookup, narrowed_to
+from closecast.runtime import materialize
 
 UNITS_PER_SHARD = 1_000_000
-TYPICAL_WORD_BYTES = 6
+TYPICAL_WORD_BYTES, SHORT_LINE_BYTES = 6, 50
 
+PLACE = dict.fromkeys([*ROW_KEY, "span"], "long")
 SPANS_SCHEMA = "doc_id long, text_key long, spans array<long>"
 CUT_SCHEMA = "text string, removed array<struct<start: long, end: long>>"
 
+# The first word and the number of words of some units.
+Runs = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class RepeatRemover:
@@ -42,21 +48,18 @@ class RepeatRemover:
     A unit is its words in lower case, whatever white space separates them. Occurrences rank by
     ``doc_id``, then by their place in the text, so a document's repeats of itself go too.
 
-    Every line of at least ``min_line_words`` words is a unit; shorter ones repeat by chance.
-    Lines alone would miss a passage that is pasted into the middle of one, so windows of
-    ``passage_words - slack`` words are units as well. Of ``slack + 1`` neighbouring windows only
-    that with the smallest digest is used. This finds every repeated passage of ``passage_words``
-    words, and leaves at most ``slack`` of its words at each end. With ``passage_words=None``,
-    only lines count.
+    There are two kinds of unit. *Line hashing* takes every line of at least ``min_line_words``
+    words. It cannot see a passage that is pasted into the middle of a line, so *passage hashing*
+    adds every run of ``passage_words`` words, and thus cuts such a passage to its exact ends. With
+    ``passage_words=None``, only lines count.
     """
 
-    min_line_words: int = 5
+    min_line_words: int = 1
     passage_words: int | None = 50
-    slack: int = 4
 
     def __post_init__(self) -> None:
-        if self.min_line_words < 1 or not 0 <= self.slack < (self.passage_words or math.inf):
-            raise ValueError("Lines and windows need at least one word.")
+        if self.min_line_words < 1 or (self.passage_words is not None and self.passage_words < 1):
+            raise ValueError("Lines and passages need at least one word.")
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs`` with its repeats cut from ``text``, and their spans as ``removed``.
@@ -68,7 +71,7 @@ class RepeatRemover:
         result; different texts under one ``doc_id`` rank by their hash. Other columns pass
         through, but one named ``removed`` is replaced. An empty table gives an empty result.
         """
-        cuts = self._repeats(keyed_texts(docs).dropna())
+        cuts = materialize(self._repeats(keyed_texts(docs).dropna()))
         touched = F.col("spans").isNotNull()
         cut = F.arrow_udf(_cut_all, CUT_SCHEMA)(F.when(touched, F.col("row.text")), "spans")
         rows = lookup(keyed_rows(docs), cuts, ROW_KEY).withColumn("cut", cut)
@@ -79,29 +82,73 @@ class RepeatRemover:
     def _repeats(self, texts: DataFrame) -> DataFrame:
         """The spans of all occurrences but the earliest, in one row per document."""
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        words_per_unit = min(self.min_line_words, (self.slack + 2) / 2)
-        exchange = Exchange(math.ceil(size / TYPICAL_WORD_BYTES / words_per_unit / UNITS_PER_SHARD))
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            return _routed(map(self._units, batches))
+        senders, count = [(texts, self._lines)], size / SHORT_LINE_BYTES
+        if self.passage_words:
+            suspects = materialize(self._suspects(texts, size))
+            narrowed = lookup(narrowed_to(texts, suspects, ROW_KEY), suspects, ROW_KEY, "inner")
+            senders.append((narrowed, self._passages))
+            count += (suspects.agg(F.sum(F.size("spans"))).first()[0] or 0) * self._words_per_core
+
+        exchange = Exchange(math.ceil(count / UNITS_PER_SHARD))
+        units = stack(
+            exchange.scatter(rows, _sender(find), digest="long", lost="boolean", **PLACE)
+            for rows, find in senders
+        )
+        return exchange.gather(exchange.relay(units, _losers, **PLACE), _by_document, SPANS_SCHEMA)
+
+    def _suspects(self, texts: DataFrame, size: int) -> DataFrame:
+        """The spans of all cores that occur more than once, in one row per document."""
+        cores = size / TYPICAL_WORD_BYTES / self._words_per_core
+        exchange = Exchange(math.ceil(cores / UNITS_PER_SHARD))
+        units = exchange.scatter(texts, _sender(self._cores), digest="long", met="boolean", **PLACE)
+        return exchange.gather(exchange.relay(units, _shared, **PLACE), _by_document, SPANS_SCHEMA)
+
+    @property
+    def _slack(self) -> int:
+        return self.passage_words // 4
+
+    @property
+    def _words_per_core(self) -> float:
+        return (self._slack + 2) / 2
+
+    def _lines(self, texts: Texts, _: pa.RecordBatch) -> Runs:
+        lengths = np.diff(texts.line_words)
+        long_enough = lengths >= self.min_line_words
+        return texts.line_words[:-1][long_enough], lengths[long_enough]
 
-        place = dict.fromkeys([*ROW_KEY, "span"], "long")
-        units = exchange.scatter(texts, send, digest="long", lost="boolean", **place)
-        losers = exchange.relay(units, _losers, **place)
-        return exchange.gather(losers, _by_document, SPANS_SCHEMA)
+    def _cores(self, texts: Texts, _: pa.RecordBatch) -> Runs:
+        """Each passage's *core*: of its somewhat shorter runs, that with the smallest digest.
 
-    def _units(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Each unit's digest, document and ``span``: its first word above 32 bits of its length."""
+        Equal passages have equal cores, so one whose core is unique need not be sent at all.
+        Neighbouring passages mostly have the same core, which makes cores cheap to compare.
+        """
+        width = self.passage_words - self._slack
+        first, offsets = texts.windows(width)
+        chosen = ranges(offsets[:-1], np.maximum(np.diff(offsets) - self._slack, 0))
+        if len(chosen):
+            neighbours = sliding_window_view(texts.hash_runs(first, width), self._slack + 1)
+            chosen += neighbours.argmin(axis=1)[chosen]
+        first = first[chosen[run_starts(chosen)]]
+        return first, np.full(len(first), width)
+
+    def _passages(self, texts: Texts, batch: pa.RecordBatch) -> Runs:
+        """Every passage that holds one of the cores in ``spans``."""
+        spans, offsets = from_lists(batch["spans"])
+        is_core = np.zeros(len(texts.word_starts), bool)
+        is_core[texts.word_offsets[owners_of(offsets)] + (spans >> 32)] = True
+        cores_before, (first, _) = offsets_of(is_core), texts.windows(self.passage_words)
+        first = first[cores_before[first + self._slack + 1] > cores_before[first]]
+        return first, np.full(len(first), self.passage_words)
+
+
+def _sender(find: Callable[[Texts, pa.RecordBatch], Runs]) -> Sender:
+    """Sends each unit's digest, document and ``span``: its first word above 32 bits of length."""
+
+    def units(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         keys, rows = np.unique(np.stack([batch[key] for key in ROW_KEY]), axis=1, return_index=True)
-        texts = Texts(pc.utf8_lower(batch["text"].take(rows)))
-        lengths = np.diff(texts.line_words)
-        long_enough = lengths >= self.min_line_words
-        first, length = texts.line_words[:-1][long_enough], lengths[long_enough]
-        if self.passage_words:
-            width = self.passage_words - self.slack
-            windows = self._chosen_windows(texts, width)
-            first = np.concatenate([first, windows])
-            length = np.concatenate([length, np.full(len(windows), width)])
+        batch = batch.take(rows)
+        texts = Texts(pc.utf8_lower(batch["text"]))
+        first, length = find(texts, batch)
         owner = np.searchsorted(texts.word_offsets, first, "right") - 1
         return {
             "digest": texts.hash_runs(first, length).view(np.int64),
@@ -110,15 +157,7 @@ class RepeatRemover:
             "span": (first - texts.word_offsets[owner]) << 32 | length,
         }
 
-    def _chosen_windows(self, texts: Texts, width: int) -> np.ndarray:
-        """The first words of the windows that winnowing picks, the same in every copy."""
-        first, offsets = texts.windows(width)
-        passages = ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.slack, 0))
-        if not len(passages):
-            return passages
-        neighbours = sliding_window_view(texts.hash_runs(first, width), self.slack + 1)
-        chosen = passages + neighbours.argmin(axis=1)[passages]
-        return first[chosen[run_starts(chosen)]]
+    return lambda batches: _routed(map(units, batches))
 
 
 def _comes_later(
@@ -139,23 +178,30 @@ def _routed(sliced: Iterable[dict[str, np.ndarray]]) -> Iterator[Columns]:
     """Send each unit to its digest's shard, unless it has ``lost`` within the task already.
 
     Its rivals there are the units of its slice and the winners over repeats in the slice before.
-    So about one occurrence of a hot digest per task goes on.
+    So about one occurrence of a hot digest per task goes on, and says that it has ``met`` others.
     """
     winners: dict[str, np.ndarray] = {}
     for units in sliced:
         rivals = {name: np.append(own, winners.get(name, own[:0])) for name, own in units.items()}
         lost = _comes_later(**rivals)
-        won = ~lost & among(rivals["digest"], rivals["digest"][lost])
-        winners = {name: column[won] for name, column in rivals.items()}
-        lost = lost[: len(units["digest"])]
+        met = among(rivals["digest"], rivals["digest"][lost])
+        winners = {name: column[met & ~lost] for name, column in rivals.items()}
+        lost, met = (flags[: len(units["digest"])] for flags in (lost, met))
         route = np.where(lost, mix(units["doc_id"]), units["digest"].view(np.uint64))
-        yield units | {"lost": lost, "route": route}
+        yield units | {"lost": lost, "met": met, "route": route}
+
+
+def _shared(met: np.ndarray, **units: np.ndarray) -> Columns:
+    return _sent_home(units, met | repeated(units["digest"]))
 
 
 def _losers(lost: np.ndarray, **units: np.ndarray) -> Columns:
-    losing = lost | _comes_later(**units)
-    losers = {name: column[losing] for name, column in units.items()}
-    return losers | {"route": mix(losers["doc_id"])}
+    return _sent_home(units, lost | _comes_later(**units))
+
+
+def _sent_home(units: Columns, chosen: np.ndarray) -> Columns:
+    units = {name: column[chosen] for name, column in units.items()}
+    return units | {"route": mix(units["doc_id"])}
 
 
 def _by_document(doc_id: np.ndarray, text_key: np.ndarray, span: np.ndarray) -> Columns:

@@ -19,22 +19,22 @@ from tests.support import values
 LINE = "All rights are reserved héré"
 
 
-def words_in_later_units(texts, width, spared=0):
+def words_in_later_units(texts, min_line_words=1, passage_words=50):
     """For each text, the places of the words in a line or window that has occurred before."""
     seen, covered = {}, {}
     for doc_id, text in sorted(texts):
         words, units, at = words_of(text.lower()), [], 0
         for line in text.split("\n"):
             length = len(words_of(line))
-            units += [(at, length, 0)] * (length >= 5)
+            units += [(at, length)] * (length >= min_line_words)
             at += length
-        if width:
-            units += [(first, width, spared) for first in range(len(words) - width + 1)]
+        if width := passage_words:
+            units += [(first, width) for first in range(len(words) - width + 1)]
         covered[doc_id] = set()
-        for first, length, edge in sorted(units):
+        for first, length in sorted(units):
             here = doc_id, first
             if seen.setdefault(tuple(words[first : first + length]), here) != here:
-                covered[doc_id].update(range(first + edge, first + length - edge))
+                covered[doc_id].update(range(first, first + length))
     return covered
 
 
@@ -47,41 +47,36 @@ def removed_places(text, spans):
 
 
 @pytest.mark.parametrize(
-    "settings, surely, at_most",
-    [
-        ({"passage_words": None}, [None], [None]),
-        ({"slack": 0}, [50], [50]),
-        (None, [50, 4], [46]),
-    ],
+    "settings", [{}, {"passage_words": None}, {"min_line_words": 5, "passage_words": 3}]
 )
-def test_the_sample_loses_what_brute_force_finds(
-    spark, sample_dir, monkeypatch, settings, surely, at_most
-):
+def test_the_sample_loses_exactly_what_brute_force_finds(spark, sample_dir, monkeypatch, settings):
     monkeypatch.setattr(repeated_text, "UNITS_PER_SHARD", 40_000)
     monkeypatch.setattr(tasks, "SLICE_SIZE", 100_000)
     docs = sample(spark, sample_dir)
     texts = dict(docs.select("doc_id", "text").collect())
-    least, most = (words_in_later_units(texts.items(), *unit) for unit in (surely, at_most))
+    expected = words_in_later_units(texts.items(), **settings)
     if settings:
         rows = RepeatRemover(**settings).remove(docs.repartition(4)).collect()
     else:
         rows = texts_without_repeats(spark, sample_dir).collect()
-    assert len(rows) == len(texts) and any(least.values())
+    assert len(rows) == len(texts) and any(expected.values())
     for row in rows:
         text = texts[row.doc_id]
-        assert least[row.doc_id] <= removed_places(text, row.removed) <= most[row.doc_id]
+        assert removed_places(text, row.removed) == expected[row.doc_id]
         edges = [0, *(edge for span in row.removed for edge in span), len(text)]
         assert row.text == "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def test_lines_go_with_one_line_break_and_offsets_count_code_points(spark):
     shouted = "ALL  RIGHTS\tARE RESERVED HÉRÉ"
-    texts = [f"{LINE}\nYes.\n{LINE}", f"é🙂\n{shouted}\nYes.", f"{LINE}\nend", f" {LINE}\n"]
+    texts = [f"{LINE}\nYes.\n{LINE}", f"é🙂\n{shouted}\nNo.", f"{LINE}\nend", f" {LINE}\n"]
+    texts.append("Well\nyes.")
     assert values(RepeatRemover().remove(documents(spark, texts)), "doc_id", "text", "removed") == [
         (0, f"{LINE}\nYes.", [(33, 62)]),
-        (1, "é🙂\nYes.", [(3, 33)]),
+        (1, "é🙂\nNo.", [(3, 33)]),
         (2, "end", [(0, 29)]),
         (3, "", [(0, 30)]),
+        (4, "Well", [(4, 9)]),
     ]
 
 
@@ -93,7 +88,7 @@ def test_a_passage_inside_lines_of_many_documents_stays_only_in_the_first(spark)
     cleaned = dict(values(RepeatRemover().remove(documents(spark, texts)), "doc_id", "text"))
     assert cleaned[0] == texts[0]
     left = Counter(word for text in cleaned.values() for word in set(words_of(text)))
-    assert all(left[word] <= 2 for word in passage[4:-4])
+    assert all(left[word] <= 2 for word in passage)
     assert words_of(cleaned[300])[:60_000] == prose(1, 60_000)
 
 
