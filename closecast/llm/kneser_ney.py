@@ -8,7 +8,7 @@ tells the orders apart, and dropping the last byte gives the context in the same
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -57,20 +57,30 @@ class KneserNey:
 
     @classmethod
     def fit(
-        cls, texts: DataFrame, order: int = 5, min_count: int = 2, unknown: bytes = b""
+        cls,
+        texts: DataFrame,
+        order: int = 5,
+        min_count: int = 2,
+        chosen: Callable[[pa.Array], np.ndarray] | None = None,
     ) -> KneserNey:
-        """Count the n-grams of every ``text``. Null texts are empty, and repeated ones count.
+        """Count the n-grams of every ``text``, or of all for which ``chosen`` is true.
+
+        Null texts are empty, and repeated ones count.
 
         N-grams of over two bytes with a count below ``min_count`` are left out, and their
         probability goes to the backoff. Otherwise the model would know each text that it learned
-        from by heart, and find even noise predictable. The same goes for n-grams that end in
-        one of the ``unknown`` bytes, which thus stay outside the vocabulary.
+        from by heart, and find even noise predictable.
         """
         if not 3 <= order <= 7:
             raise ValueError("The order must lie between 3 and 7.")
-        counts = count_keys(texts.select("text"), lambda batch: _grams(batch["text"], order)[0])
+
+        def grams_of(batch: pa.RecordBatch) -> np.ndarray:
+            column = batch["text"]
+            return _grams(column.filter(chosen(column)) if chosen else column, order)[0]
+
+        counts = count_keys(texts.select("text"), grams_of)
         counts = materialize(counts.toDF("gram", "count"))
-        weights = materialize(_weights(_adjusted_counts(counts, order), order, min_count, unknown))
+        weights = materialize(_weights(_adjusted_counts(counts, order), order, min_count))
 
         def sort_hashes(rows: pa.Table) -> pa.Table:
             grams, own, backoff = (rows[name].to_numpy() for name in ("gram", "own", "backoff"))
@@ -152,7 +162,7 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     return materialize(reduce(DataFrame.union, sized))
 
 
-def _weights(counts: DataFrame, order: int, min_count: int, unknown: bytes) -> DataFrame:
+def _weights(counts: DataFrame, order: int, min_count: int) -> DataFrame:
     """Each n-gram's discounted ``own`` probability, and what its context leaves for ``backoff``."""
     rare = counts.where("count <= 4").groupBy("n", "count").agg(F.count("*")).collect()
     discounts = [
@@ -161,7 +171,6 @@ def _weights(counts: DataFrame, order: int, min_count: int, unknown: bytes) -> D
     ]
     discount = F.lit(discounts)[F.col("n") - 1][F.least("count", F.lit(3)) - 1]
     pruned = (F.col("n") > 2) & (F.col("count") < min_count)
-    pruned |= F.col("gram").bitwiseAND(0xFF).isin(list(unknown))
     discount = F.when(pruned, F.col("count")).otherwise(discount)
 
     context = Window.partitionBy(F.shiftright("gram", 8))

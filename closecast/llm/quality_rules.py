@@ -1,13 +1,14 @@
 """Rejecting documents that are short or repetitive, or whose perplexity is unusual."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closecast.functions.windows import running, whole
 from closecast.llm.arrays import segment_sums
 from closecast.llm.kneser_ney import KneserNey
 from closecast.llm.tasks import Columns, map_slices
@@ -23,8 +24,14 @@ IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 REPEAT_WINDOW = 3
 
-# Quartiles come from a histogram of the logarithms of perplexity, with bins of this width.
+# Any character that is neither part of a letter nor white space, in whatever script.
+SIGN = r"[^\pL\pM\pZ\s]"
+
+# Quartiles come from histograms, whose bins are this wide for the logarithm of perplexity.
 BIN_WIDTH = 0.002
+SIGN_BIN_WIDTH = 0.0001
+
+Counts = Column | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -34,13 +41,15 @@ class QualityRules:
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` percent of them in three-word windows that it repeats.
 
-    Perplexity comes from a Kneser-Ney model of the whole corpus. Text that is too predictable is
-    boilerplate, and text that is too surprising is noise. ``SYMBOLS`` are not in the model's
-    vocabulary, or a corpus with much markup would teach it that markup is natural.
+    Perplexity comes from a Kneser-Ney model. Text that is too predictable is boilerplate, and text
+    that is too surprising is noise. A model of everything would learn that the corpus' own junk is
+    natural, so it learns from all texts that are likely clean: those that are not repetitive and
+    whose share of signs is not unusual for the corpus. That choice itself rejects nothing.
 
-    A language's band reaches ``fence`` interquartile ranges beyond the quartiles of its distinct
-    texts with words, on a logarithmic scale, and a factor of ``min_margin`` at least. So no fixed
-    share of a clean corpus is lost.
+    What is usual reaches ``fence`` interquartile ranges beyond the quartiles of the distinct texts
+    that pass the base rules. So no fixed share of a clean corpus is lost. A language's band is
+    found so from its likely clean texts, on a logarithmic scale, with a factor of ``min_margin`` at
+    least. With fewer than ``min_band_texts`` of them, it gets the band of all languages together.
     """
 
     min_words: int = 50
@@ -48,6 +57,7 @@ class QualityRules:
     order: int = 5
     fence: float = 3.0
     min_margin: float = 1.15
+    min_band_texts: int = 20
 
     def judge(self, docs: DataFrame, model: KneserNey | None = None) -> DataFrame:
         """For each row: ``doc_id``, the measures, ``base_failed``, ``kept`` and the perplexities.
@@ -58,8 +68,8 @@ class QualityRules:
         ``max_perplexity``, which belong to it. A given ``model`` replaces that of the corpus.
 
         Texts of any length are taken whole. A null or empty one has measures of 0 and is not
-        kept. A null ``lang`` has a band of its own, and a null ``doc_id`` stays null. Repeated
-        rows get the same verdict. Other columns are ignored. An empty table gives no rows.
+        kept. A null ``lang`` is a language too, and a null ``doc_id`` stays null. Repeated rows
+        get the same verdict. Other columns are ignored. An empty table gives no rows.
         """
         texts = docs.select(
             F.col("doc_id").cast("long"),
@@ -67,15 +77,22 @@ class QualityRules:
             F.col("text").cast("string"),
             F.xxhash64("text").alias("text_key"),
         )
-        model = model or KneserNey.fit(texts, self.order, unknown=SYMBOLS)
         counts = ", ".join(f"{name} long" for name in MEASURES)
-        measured = map_slices(texts, _measure, f"doc_id long, lang string, text_key long, {counts}")
-        scored = materialize(lookup(measured, model.perplexities(texts), ["text_key"]))
+        schema = f"doc_id long, lang string, text_key long, sign_share double, {counts}"
+        measured = materialize(map_slices(texts, _measure, schema))
+        failed = self._fails(F.col("n_words"), F.col("n_repeat_words"))
+
+        passing = measured.where(~failed).select("text_key", "sign_share").distinct()
+        lower, upper = _quartiles(F.col("sign_share"), SIGN_BIN_WIDTH)
+        fence = upper + self.fence * (upper - lower) + SIGN_BIN_WIDTH
+        most_signs = passing.agg(fence).first()[0] or 1.0
+        likely_clean = partial(self._likely_clean, most_signs=most_signs)
+        model = model or KneserNey.fit(texts, self.order, chosen=likely_clean)
 
-        repetitive = 100 * F.col("n_repeat_words") > self.max_repeat_percent * F.col("n_words")
-        failed = (F.col("n_words") < max(self.min_words, 1)) | repetitive
+        scored = materialize(lookup(measured, model.perplexities(texts), ["text_key"]))
+        clean = scored.where(~failed & (F.col("sign_share") <= most_signs))
         usual = F.expr("perplexity BETWEEN min_perplexity AND max_perplexity")
-        return lookup(scored, materialize(self._bands(scored)), ["lang"], nulls_match=True).select(
+        return self._with_bands(scored, clean).select(
             "doc_id",
             *MEASURES,
             failed.alias("base_failed"),
@@ -85,23 +102,47 @@ class QualityRules:
             "max_perplexity",
         )
 
-    def _bands(self, scored: DataFrame) -> DataFrame:
-        binned = scored.where("n_words > 0").select(
-            "lang", "text_key", F.round(F.log("perplexity") / BIN_WIDTH).alias("bin")
-        )
-        so_far = running(["lang"], "bin")
-        share = F.sum("count").over(so_far) / F.sum("count").over(whole(so_far))
-        histogram = binned.distinct().groupBy("lang", "bin").count().withColumn("share", share)
+    def _fails(self, n_words: Counts, n_repeat_words: Counts) -> Counts:
+        return (n_words < max(self.min_words, 1)) | self._repetitive(n_words, n_repeat_words)
+
+    def _repetitive(self, n_words: Counts, n_repeat_words: Counts) -> Counts:
+        return 100 * n_repeat_words > self.max_repeat_percent * n_words
 
-        def quantile(level: float) -> Column:
-            return F.min(F.when(F.col("share") >= level, F.col("bin"))) * BIN_WIDTH
+    def _likely_clean(self, column: pa.Array, most_signs: float) -> np.ndarray:
+        """Found again where the model counts, which is cheaper than joining it to the texts."""
+        texts = Texts(column)
+        repetitive = self._repetitive(texts.word_counts, _repeat_words(texts))
+        return ~repetitive & (_sign_shares(column) <= most_signs)
 
-        lower, upper = quantile(0.25), quantile(0.75)
+    def _with_bands(self, scored: DataFrame, clean: DataFrame) -> DataFrame:
+        lower, upper = _quartiles(F.log("perplexity"), BIN_WIDTH)
         margin = F.greatest(self.fence * (upper - lower), F.log(F.lit(self.min_margin)))
-        return histogram.groupBy("lang").agg(
+        band = [
             F.exp(lower - margin).alias("min_perplexity"),
             F.exp(upper + margin).alias("max_perplexity"),
-        )
+        ]
+        distinct = clean.select("lang", "text_key", "perplexity").distinct()
+        labels = F.grouping("lang").alias("pooled"), F.count("*").alias("texts")
+        bands = materialize(distinct.rollup("lang").agg(*labels, *band))
+        own = bands.where((F.col("pooled") == 0) & (F.col("texts") >= self.min_band_texts))
+        rows = lookup(scored, own, ["lang"], nulls_match=True)
+        pooled = bands.where("pooled = 1").select("min_perplexity", "max_perplexity").first()
+        return rows.fillna(pooled.asDict()) if pooled else rows
+
+
+def _quartiles(value: Column, width: float) -> tuple[Column, Column]:
+    """Aggregates. Each task counts the values that it sees, and rounding keeps those few."""
+    found = F.percentile(F.round(value / width), [0.25, 0.75])
+    return found[0] * width, found[1] * width
+
+
+def _sign_shares(texts: pa.Array) -> np.ndarray:
+    signs, length = pc.count_substring_regex(texts, SIGN), pc.utf8_length(texts)
+    return signs.fill_null(0).to_numpy() / np.maximum(length.fill_null(0).to_numpy(), 1)
+
+
+def _repeat_words(texts: Texts) -> np.ndarray:
+    return segment_sums(texts.in_repeated_window(REPEAT_WINDOW), texts.word_offsets)
 
 
 def _measure(batch: pa.RecordBatch) -> Columns:
@@ -111,5 +152,6 @@ def _measure(batch: pa.RecordBatch) -> Columns:
         "word_chars": segment_sums(texts.in_word & texts.starts_character, texts.offsets),
         "n_symbols": segment_sums(IS_SYMBOL.take(texts.data), texts.offsets),
         "n_dup_lines": segment_sums(texts.repeats_earlier_line(), texts.line_offsets),
-        "n_repeat_words": segment_sums(texts.in_repeated_window(REPEAT_WINDOW), texts.word_offsets),
+        "n_repeat_words": _repeat_words(texts),
+        "sign_share": _sign_shares(batch["text"]),
     }

@@ -2,7 +2,9 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def grams_of(text, order):
     return [padded[at : at + order] for at in range(len(padded) - order + 1)]
 
 
-def textbook_model(texts, order, min_count, unknown):
+def textbook_model(texts, order, min_count):
     """Interpolated modified Kneser-Ney, with dictionaries."""
     counts = {order: Counter(gram for text in texts for gram in grams_of(text, order))}
     for n in range(order - 1, 0, -1):
@@ -57,7 +59,7 @@ def textbook_model(texts, order, min_count, unknown):
             fitted = [1 - 2 * y * t[2] / t[1], 2 - 3 * y * t[3] / t[2], 3 - 4 * y * t[4] / t[3]]
             discounts = fitted if min(fitted) > 0 else discounts
         for gram, count in level.items():
-            pruned = (n > 2 and count < min_count) or gram[-1] in unknown
+            pruned = n > 2 and count < min_count
             discount = count if pruned else discounts[min(count, 3) - 1]
             kept[gram] = count - discount
             totals[gram[:-1]] += count
@@ -74,18 +76,18 @@ def textbook_model(texts, order, min_count, unknown):
     return probability
 
 
-@pytest.mark.parametrize("order, pruning, size", [(5, [1, b""], 10**6), (4, [2, b",#"], 500)])
+@pytest.mark.parametrize("order, min_count, size", [(5, 1, 10**6), (4, 2, 500)])
 def test_perplexities_match_the_textbook_however_the_model_is_divided(
-    spark, sample_dir, monkeypatch, order, pruning, size
+    spark, sample_dir, monkeypatch, order, min_count, size
 ):
     monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", size)
     texts = [text for (text,) in sample(spark, sample_dir).select("text").take(60)]
     training, scored = [*texts[:40], None], [*texts[30:], *ODD_TEXTS]
-    probability = textbook_model(training, order, *pruning)
+    probability = textbook_model(training, order, min_count)
     context = b" the"[1 - order :]
     assert sum(probability(context + bytes([byte])) for byte in range(256)) == pytest.approx(1)
 
-    model = KneserNey.fit(documents(spark, training), order, *pruning)
+    model = KneserNey.fit(documents(spark, training), order, min_count)
     keyed = documents(spark, scored).withColumnRenamed("doc_id", "text_key")
     found = [perplexity for _, perplexity in values(model.perplexities(keyed, size))]
     logs = [[math.log(probability(gram)) for gram in grams_of(text, order)] for text in scored]
@@ -104,6 +106,47 @@ def test_the_sample_is_measured_exactly_and_keeps_its_good_documents(spark, samp
     assert shares[1] > 0.95 and shares[0] < 0.05
 
 
+def test_bands_and_verdicts_match_a_plain_version(spark, sample_dir):
+    def usual(numbers, width, least=0):
+        lower, upper = np.percentile([round(number / width) * width for number in numbers], [25, 75])
+        margin = max(3 * (upper - lower), least)
+        return lower - margin, upper + margin
+
+    def signs(text):
+        return sum(not (c.isalpha() or c.isspace()) for c in text) / len(text)
+
+    docs = sample(spark, sample_dir).where("doc_id < 150")
+    rows = values(docs, "doc_id", "lang", "text")
+    passing = {(lang, text) for _, lang, text in rows if not measures(text)[-1]}
+    most_signs = usual(map(signs, {text for _, text in passing}), 1e-4)[1] + 1e-4
+    calm = [text for *_, text in rows if 2 * measures(text)[4] <= measures(text)[0]]
+    probability = cache(textbook_model([text for text in calm if signs(text) <= most_signs], 5, 2))
+    surprise = {t: -np.mean(np.log(list(map(probability, grams_of(t, 5))))) for *_, t in rows}
+
+    clean = [(lang, surprise[text]) for lang, text in passing if signs(text) <= most_signs]
+    sizes, verdicts = Counter(lang for lang, _ in clean), QualityRules().judge(docs)
+    assert min(sizes.values()) < 20 <= max(sizes.values())
+    for (_, lang, text), row in zip(rows, verdicts.orderBy("doc_id").collect(), strict=True):
+        peers = [value for other, value in clean if other == lang or sizes[lang] < 20]
+        low, high = usual(peers, 0.002, math.log(1.15))
+        assert row[-3:] == pytest.approx(tuple(np.exp([surprise[text], low, high])), rel=1e-4)
+        assert row.kept == ((lang, text) in passing and low <= surprise[text] <= high)
+
+
+def test_junk_is_rejected_in_whatever_signs_and_in_a_language_of_its_own(spark, sample_dir):
+    # Deliberately corrupted for the test: the junk gets other signs, and noise a new language.
+    draw = random.Random(0)
+    noise = " ".join("".join(draw.choices(string.ascii_lowercase, k=7)) for _ in range(80))
+    swapped = F.translate("text", "#*$%&|<>", "~^@+={}_")
+    docs = sample(spark, sample_dir).withColumn("text", swapped)
+    verdicts = QualityRules().judge(docs.union(frame(spark, DOCUMENTS, [(-1, noise, "pt", "", 0)])))
+    assert values(verdicts.where("doc_id = -1"), "base_failed", "kept") == [(False, False)]
+
+    labelled = verdicts.join(sample(spark, sample_dir, "labels"), "doc_id").where("NOT base_failed")
+    shares = dict(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert shares[1] > 0.95 and shares[0] < 0.05
+
+
 def test_both_ends_of_the_band_reject_and_odd_rows_get_a_verdict(spark, sample_dir):
     draw = random.Random(0)
     noise = " ".join("".join(draw.choices(string.ascii_letters, k=7)) for _ in range(80))
