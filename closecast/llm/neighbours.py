@@ -24,6 +24,11 @@ TILE_QUERIES = 4096
 
 SLICE_COMPONENTS = 1 << 16
 
+# Hashing scales all vectors by one length, and would crowd them together if a few were far longer.
+# So those that exceed this quantile by this factor stay out, in a bucket that all queries probe.
+USUAL_LENGTHS, OUTSIZE_FACTOR = 0.98, 1.25
+OUTSIZE = -1
+
 
 @dataclass(frozen=True)
 class _Index:
@@ -36,9 +41,10 @@ class _Index:
 
     def buckets(self, vectors: pa.Array) -> np.ndarray:
         """One more component makes all vectors equally long, so that angles rank products."""
-        scaled = _matrix(vectors, self.dimensions) / self.longest
-        rest = np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))
-        return self.hashes.buckets(np.column_stack([scaled, rest]))
+        scaled = np.clip(_matrix(vectors, self.dimensions) / self.longest, -2, 2)
+        rest = 1 - (scaled**2).sum(axis=1, keepdims=True)
+        buckets = self.hashes.buckets(np.hstack([scaled, np.sqrt(np.maximum(rest, 0))]))
+        return np.where(rest < -1e-9, OUTSIZE, buckets)
 
     def probes(self, queries: pa.Array, table: int, count: int) -> np.ndarray:
         matrix = _matrix(queries, self.dimensions)
@@ -100,7 +106,11 @@ class NeighbourSearch:
 
     def _fit_index(self, vectors: DataFrame, queries: DataFrame) -> _Index:
         length = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
-        rows, longest = vectors.agg(F.count("*"), F.max(length)).first()
+        bins = vectors.select(length.alias("length")).groupBy(F.ceil(F.log("length") * 16))
+        lengths, sizes = np.array(sorted(bins.agg(F.max("length"), F.count("*")).collect())).T[1:]
+        rows = sizes.sum()
+        usual = lengths[np.cumsum(sizes).searchsorted(USUAL_LENGTHS * rows)]
+        longest = lengths[lengths <= OUTSIZE_FACTOR * usual].max()
         dimensions = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0]
         bits = max(0, round(math.log2(rows / self.bucket_size)))
         hashes = CrossPolytopeHash(dimensions + 1, bits, self.tables, self.seed)
@@ -124,14 +134,15 @@ class NeighbourSearch:
         asker = order[np.searchsorted(ids[order], truth["query_id"].to_numpy())]
         # Each query's buckets are moved into a range of their own, to look them all up at once.
         apart = np.arange(len(ids))[:, None] * index.hashes.bucket_count
-        wanted = apart[asker] + index.buckets(truth["vector"])
+        buckets = index.buckets(truth["vector"])
+        wanted, always_found = apart[asker] + buckets, buckets[:, 0] == OUTSIZE
 
         def recall(probes: int) -> float:
             met = [
                 np.isin(wanted[:, table], apart + index.probes(sample["vector"], table, probes))
                 for table in range(self.tables)
             ]
-            return np.any(met, axis=0).mean()
+            return np.any([always_found, *met], axis=0).mean()
 
         probes = 1
         while probes < index.hashes.bucket_count and recall(probes) < self.recall:
@@ -139,7 +150,7 @@ class NeighbourSearch:
         return probes
 
     def _members(self, vectors: DataFrame, index: _Index) -> DataFrame:
-        """Each vector once per table, with its ``cell`` and ``bucket``."""
+        """Each vector with its ``cell`` and ``bucket`` in each table; if outsize, in the first."""
 
         def place(batch: pa.RecordBatch) -> Columns:
             buckets = index.buckets(batch["vector"])
@@ -152,7 +163,8 @@ class NeighbourSearch:
 
         schema = f"{vectors.schema.toDDL()}, cell array<long>, bucket array<long>"
         placed = materialize(map_slices(vectors, place, schema, "vector", SLICE_COMPONENTS))
-        return placed.select("id", "vector", F.inline(F.arrays_zip("cell", "bucket")))
+        members = placed.select("id", "vector", F.inline(F.arrays_zip("cell", "bucket")))
+        return members.where((F.col("bucket") != OUTSIZE) | (F.col("cell") < index.cells))
 
     def _probes(self, queries: DataFrame, index: _Index, count: int) -> DataFrame:
         """Each query once per ``cell`` that it visits, with the buckets ``probed`` there."""
@@ -160,10 +172,11 @@ class NeighbourSearch:
         def visit(batch: pa.RecordBatch) -> Columns:
             tables = range(self.tables)
             buckets = np.hstack([index.probes(batch["vector"], table, count) for table in tables])
-            cells = index.cell(np.repeat(tables, count), buckets)
+            buckets = np.insert(buckets, 0, OUTSIZE, axis=1)
+            cells = index.cell(np.append(0, np.repeat(tables, count)), buckets)
             order = np.argsort(cells, axis=1)
             cells, buckets = (np.take_along_axis(x, order, 1).ravel() for x in (cells, buckets))
-            rows = np.repeat(np.arange(len(batch)), self.tables * count)
+            rows = np.repeat(np.arange(len(batch)), self.tables * count + 1)
             starts = np.flatnonzero(run_starts(rows, cells))
             return {name: batch[name].take(rows[starts]) for name in ("id", "vector")} | {
                 "cell": cells[starts],

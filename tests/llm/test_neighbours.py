@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from closecast.llm.cross_polytope import CrossPolytopeHash, hadamard
 from closecast.llm.neighbours import NeighbourSearch
@@ -56,6 +57,24 @@ def test_recall_with_unequal_lengths_a_crowd_of_copies_and_small_tiles(spark):
     assert recall_of(search.search(rows, rows.where("vec_id % 20 = 0")), vectors) >= 0.9
 
 
+def test_one_far_longer_vector_hardly_adds_to_the_exact_products(spark, data_root, monkeypatch):
+    def count_products(search, members, probes, index):
+        visits = probes.select("cell", F.explode("probed").alias("bucket"))
+        products.append(visits.join(members, ["cell", "bucket"]).count())
+        return scan(search, members, probes, index)
+
+    products, scan = [], NeighbourSearch._scan
+    monkeypatch.setattr(NeighbourSearch, "_scan", count_products)
+    given = values(sample(spark, str(data_root / "sf0.1"), "embeddings"), "vec_id", "embedding")
+    vectors = np.float32([vector for _, vector in given])
+    for factor in (1, 100):
+        vectors[7] *= factor
+        rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+        found = NeighbourSearch().search(rows, rows.where("vec_id % 20 = 0"))
+        assert recall_of(found, vectors) >= 0.93
+    assert products[1] <= 1.3 * products[0] and max(products) < len(vectors) ** 2 / 20
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (2, [2.0]), (1, [-1.0, 1.0])]
