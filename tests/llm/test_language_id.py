@@ -1,10 +1,12 @@
 import random
+import re
 import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from closecast.llm.language_id import SLOT_BITS, LanguageFilters
+from closecast.llm.language_id import MAX_LANGUAGES, SLOT_BITS, LanguageFilters
 from closecast.llm.queries import predicted_languages
 from tests.llm.support import DOCUMENTS, documents, numbered, sample, with_clashing_columns
 from tests.support import frame, values
@@ -59,3 +61,48 @@ def test_without_training_rows_every_text_is_undetermined(spark):
     filters = LanguageFilters.fit(documents(spark, []))
     assert values(filters.predict(documents(spark, ["some words"]))) == [(0, "und", 0.0)]
     assert filters.predict(documents(spark, [])).collect() == []
+
+
+def grams_of(text):
+    folded = re.sub(rb"[^a-z\x80-\xff]", b" ", f"  {text.lower()}  ".encode())
+    return [gram for at in range(len(folded) - 3) if (gram := folded[at : at + 4]).strip()]
+
+
+def slots_of(gram):
+    value = int.from_bytes(gram)
+    for multiplier in (0x9E3779B1, 0x85EBCA6B):
+        value = (value ^ value >> 15) * multiplier % 2**32
+        yield value >> 32 - SLOT_BITS
+
+
+def test_predictions_match_one_plain_bloom_filter_per_language(spark, sample_dir):
+    docs = sample(spark, sample_dir).where("doc_id < 120")
+    rows, counts = values(docs, "doc_id", "lang", "text"), defaultdict(Counter)
+    for _, lang, text in rows[:80]:
+        counts[lang].update(grams_of(text))
+    totals = {lang: own.total() for lang, own in counts.items()}
+    filters = {
+        lang: {
+            slot
+            for gram, count in own.items()
+            if count / totals[lang] >= max(5e-6, *(counts[x][gram] / totals[x] / 4 for x in totals))
+            for slot in slots_of(gram)
+        }
+        for lang, own in counts.items()
+    }
+
+    def score(lang, grams):
+        share = np.mean([filters[lang].issuperset(slots_of(gram)) for gram in grams])
+        chance = (len(filters[lang]) / 2**SLOT_BITS) ** 2
+        return max((share - chance) / (1 - chance), 0)
+
+    found = values(LanguageFilters.fit(docs.where("doc_id < 80")).predict(docs))
+    for (_, _, text), (_, predicted, best) in zip(rows, found, strict=True):
+        scores = {lang: score(lang, grams_of(text)) for lang in filters}
+        assert best == pytest.approx(max(scores.values())) == scores[predicted]
+
+
+def test_more_languages_than_the_filters_have_room_for_are_refused(spark):
+    docs = spark.range(MAX_LANGUAGES + 1).selectExpr("string(id) AS lang", "'text' AS text")
+    with pytest.raises(ValueError, match="more than 1024"):
+        LanguageFilters.fit(docs)

@@ -1,4 +1,7 @@
 from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import cycle
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +77,29 @@ def test_the_mix_repeats_whole_rows_whatever_they_hold(spark):
 
     empty = docs.limit(0)
     assert Mixer().plan(empty, cycled_weights(empty, [1])).collect() == []
+
+
+def test_copies_match_a_sequential_systematic_sampler(spark, sample_dir):
+    lot, start = F.xxhash64(F.lit(0), "doc_id", "source", "text"), F.xxhash64(F.lit(0), "source")
+    docs = sample(spark, sample_dir).select("doc_id", "source", "text", lot, start)
+    queues, offsets = defaultdict(list), {}
+    for doc_id, source, text, own, offset in docs.collect():
+        queues[source].append((len(words_of(text)), own, doc_id))
+        offsets[source] = Fraction(offset % 10**9, 10**9)
+    sizes = {source: sum(size for size, *_ in queue) for source, queue in queues.items()}
+    weights, full = dict(zip(sorted(sizes), cycle([5, 2, 1]))), set()
+    while True:
+        left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
+        level = Fraction(left, sum(weights[source] for source in sizes.keys() - full))
+        if full == (full := {name for name in sizes if level * weights[name] >= 3 * sizes[name]}):
+            break
+
+    expected = []
+    for source, queue in queues.items():
+        rate, passed = min(level * weights[source] / sizes[source], 3), offsets[source]
+        # Among n documents of one size, the order is that of their lots modulo the root of n.
+        roots = {size: ceil(n**0.5) for size, n in Counter(size for size, *_ in queue).items()}
+        for size, _, doc_id in sorted(queue, key=lambda d: (d[0], d[1] % roots[d[0]], d[1])):
+            expected.append((doc_id, size * (int(passed + rate) - int(passed))))
+            passed += rate
+    assert values(source_mix(spark, sample_dir), "doc_id", "taken") == sorted(expected)
