@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecast.operators.joins import lookup
-from closecast.runtime import materialize
+from closecast.runtime import materialize, succeed
 
 LINKS_PER_TASK = 1_000_000
 
@@ -18,15 +18,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` has two integer columns. In each round, tasks replace their share of the links by
     stars, and a large-star and a small-star step (Kiveris et al., 2014) join the stars of
-    different tasks. The links never grow in number, and each round is written to shared storage.
+    different tasks. The links never grow in number, and each step replaces a stored table.
     """
     links = materialize(_downward(links))
     while (tasks := math.ceil(links.count() / links_per_task)) > 0:
         shares = links.withColumn("share", F.pmod(F.xxhash64("node", "root"), F.lit(tasks)))
-        links = materialize(shares.groupBy("share").applyInArrow(_stars, "node long, root long"))
+        links = succeed(links, shares.groupBy("share").applyInArrow(_stars, "node long, root long"))
         if tasks == 1 or _is_settled(links):
             break
-        links = materialize(_small_star(materialize(_large_star(links))))
+        for step in (_large_star, _small_star):
+            links = succeed(links, step(links))
     return links.union(links.select("root", "root").distinct())
 
 

@@ -2,7 +2,8 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text). The
-operators' own docstrings say what becomes of odd rows.
+operators' own docstrings say what becomes of odd rows. One production setting belongs to the
+session, and lasts: every query calls ``limit_batches``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from closecast.llm.quality_classifier import QualityClassifier
 from closecast.llm.quality_rules import QualityRules
 from closecast.llm.repeated_text import RepeatRemover
 from closecast.llm.tables import read_table, vocabulary_file
+from closecast.llm.tasks import limit_batches
 from closecast.llm.token_files import read_token_files, write_token_files
 from closecast.runtime import scratch_folder
 
@@ -33,14 +35,14 @@ QUERY_EVERY = 20
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates: five-word shingles, similarity 0.75 or more."""
-    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
+    return JaccardJoin().components(production_table(spark, data_dir, "documents"))
 
 
 def token_file_checksums(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and CRC-32."""
-    docs, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    docs, folder = production_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder, tokenizer, END_ID, word_by_word=True)
     stored = read_token_files(spark, folder, as_bytes=True)
@@ -49,47 +51,47 @@ def token_file_checksums(
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of those whose id is divisible by 20."""
-    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = production_table(spark, data_dir, "embeddings")
     return NeighbourSearch().search(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures and perplexity, and whether the quality rules keep it."""
-    return QualityRules().judge(read_table(spark, data_dir, "documents"))
+    return QualityRules().judge(production_table(spark, data_dir, "documents"))
 
 
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = production_table(spark, data_dir, "documents")
     return encoded_with_digests(docs, tokenizer_dir).drop("token_ids")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that came earlier, and the spans removed."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = production_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)")
     return RepeatRemover().remove(docs).withColumn("removed_chars", cut)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by filters learned from the three quarters not held out."""
-    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    docs, held_out = production_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     predicted = LanguageFilters.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that begin no longer one, as ChatML with the spans to train on."""
-    return ChatFormatter().format(read_table(spark, data_dir, "conversations"))
+    return ChatFormatter().format(production_table(spark, data_dir, "conversations"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a classifier learned from the four fifths not held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = production_table(spark, data_dir, "documents")
     return (
-        trained_classifier(docs, read_table(spark, data_dir, "labels"))
+        trained_classifier(docs, production_table(spark, data_dir, "labels"))
         .score(docs)
         .select(
             "doc_id",
@@ -102,7 +104,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix with weights of 5, 2 and 1 in turn takes from each document."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = production_table(spark, data_dir, "documents")
     plan = Mixer().plan(docs, cycled_weights(docs, SOURCE_WEIGHTS))
     return plan.selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
@@ -111,7 +113,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_byte_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50 bytes that an earlier one has, and what is left."""
-    cut = CopyRemover().remove(read_table(spark, data_dir, "documents"))
+    cut = CopyRemover().remove(production_table(spark, data_dir, "documents"))
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -121,6 +123,12 @@ def copied_byte_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def production_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, in a session whose Arrow batches have been limited."""
+    limit_batches(spark)
+    return read_table(spark, data_dir, name)
+
+
 def trained_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     """The quality classifier, learned without the fifth of the labels that is held out."""
     return QualityClassifier.fit(docs, labels.where(~_in_fold(0, of=5)))

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,17 +29,20 @@ SLICE_SIZE = 1 << 21
 MAX_HELD_COUNTS = 1 << 21
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give a session small Arrow batches from now on, unless it sets a limit of its own.
+
+    The JVM and Python each hold a batch several times over, which matters on small executors. The
+    operators never change a session, so call this where it is built.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: str | StructType
 ) -> DataFrame:
-    """``mapInArrow`` with small batches, in a worker that gives its memory back afterwards.
-
-    The JVM and Python each hold a batch several times over. So unless the session sets its own
-    limit on their size, this sets one.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(BATCH_SETTING, None) is None:
-        settings.set(BATCH_SETTING, BATCH_BYTES)
+    """``mapInArrow`` in a worker that gives its memory back afterwards."""
 
     def run(batches: Batches) -> Batches:
         yield from work(batches)
