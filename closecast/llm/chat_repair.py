@@ -96,7 +96,7 @@ class ChatRepairer:
         rows = turns.where(F.col("conv_id").isNotNull()).select(
             "conv_id",
             F.col("turn").cast("long"),
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+            *(F.coalesce(F.make_valid_utf8(c), F.lit("")).alias(c) for c in ("role", "text")),
         )
         last = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
         copy = F.row_number().over(Window.partitionBy(*PART, "role", "text").orderBy("turn"))
@@ -190,7 +190,8 @@ def summarise(edits: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        chats = groupby((row for rows in batches for row in rows.to_pylist()), itemgetter("conv_id"))
+        listed = (row for batch in batches for row in batch.to_pylist())
+        chats = groupby(listed, itemgetter("conv_id"))
         summaries = ({"conv_id": conv_id, **_summary(steps)} for conv_id, steps in chats)
         for rows in batched(summaries, 4096):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)

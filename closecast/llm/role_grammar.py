@@ -139,7 +139,9 @@ class _Tops(dict[int, _Node]):
         return following
 
 
-def passages(initials: str, conditions: str, opens: bool, ends: bool, costs: Costs) -> list[Passage]:
+def passages(
+    initials: str, conditions: str, opens: bool, ends: bool, costs: Costs
+) -> list[Passage]:
     """The ways through a part of a chat, which may be its opening, its end or both."""
     tops = _Tops()
     for *lower, entry in ENTRY_STACKS[:1] if opens else ENTRY_STACKS:

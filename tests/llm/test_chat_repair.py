@@ -118,10 +118,8 @@ def test_odd_conversations_match_brute_force_in_parts_of_any_size(spark, part_tu
 
 
 def test_a_very_long_conversation_gets_one_repair(spark):
-    turns = spark.range(30_000).where("id != 12345")
-    turns = turns.selectExpr(
-        "1 AS conv_id", "id AS turn", "if(id % 2 = 0, 'user', 'assistant') AS role", "id || '.' text"
-    )
+    turns, role = spark.range(30_000).where("id != 12345"), "if(id % 2 = 0, 'user', 'assistant')"
+    turns = turns.selectExpr("1 AS conv_id", "id AS turn", f"{role} AS role", "id || '.' AS text")
     [row] = summarise(ChatRepairer().edit(turns)).collect()
     assert (row.gaps, row.illegal, row.cost) == (1, 1, 2)
     assert row.audit == "K" * 12_345 + "I" + "K" * 17_654

@@ -33,13 +33,14 @@ def by_brute_force(rows, length=50):
         for removed, run in groupby(gone):
             start, at = at, at + len(list(run))
             spans += [(start, at)] * removed
-        results.append((doc_id, len(data), bytes(b for b, out in zip(data, gone) if not out), spans))
+        kept = bytes(byte for byte, out in zip(data, gone) if not out)
+        results.append((doc_id, len(data), kept, spans))
     return sorted(results, key=repr)
 
 
 def removed_by(remover, docs):
     rows = remover.remove(docs).collect()
-    return sorted(((i, n, bytes(kept), list(map(tuple, cut))) for i, n, kept, cut in rows), key=repr)
+    return sorted(((*r[:2], bytes(r.kept), list(map(tuple, r.removed))) for r in rows), key=repr)
 
 
 @settings(deadline=None, max_examples=300)
@@ -55,10 +56,12 @@ def test_suffixes_are_sorted_to_the_depth_asked_for(text, depth):
 
 
 def test_only_suffixes_smaller_than_their_successors_are_sorted_directly(monkeypatch):
+    def record(data, starts, depth):
+        seen.extend(starts)
+        return sort(data, starts, depth)
+
     text, seen, sort = b"mississippi  mississippii", [], suffix_array._sort_directly
-    monkeypatch.setattr(
-        suffix_array, "_sort_directly", lambda d, starts, n: seen.extend(starts) or sort(d, starts, n)
-    )
+    monkeypatch.setattr(suffix_array, "_sort_directly", record)
     order = suffix_array.suffix_array(np.frombuffer(text, np.uint8), len(text))
     assert list(order) == sorted(range(len(text)), key=lambda at: text[at:])
     assert seen == [at for at in range(len(text)) if text[at:] < text[at + 1 :]]
@@ -105,9 +108,8 @@ def test_a_corpus_without_copies_stays_as_it_is(spark, texts):
 
 def test_a_passage_in_every_text_is_dealt_over_many_homes(spark):
     passage = " ".join(prose(4, 30))
-    texts = spark.range(0, 3000, 1, 3).select(
-        F.col("id").alias("doc_id"), F.lit(0).alias("text_key"), F.lit(passage.encode()).alias("text")
-    )
+    texts = spark.range(0, 3000, 1, 3).selectExpr("id AS doc_id", "0 AS text_key")
+    texts = texts.withColumn("text", F.lit(passage.encode()))
     homes = Anchors(50, crowd=100).stretches(texts).select(F.explode(F.array_distinct("home")))
     assert homes.groupBy("col").count().agg(F.max("count")).first()[0] < 150
 

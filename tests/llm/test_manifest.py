@@ -33,7 +33,8 @@ def plain_tree(nodes, arity):
 def plain_manifest(rows, arity=2):
     langs = sorted({row[2] for row in rows}, key=lambda x: (x is not None, (x or "").encode()))
     sections = [
-        sorted((r[0] is not None, r[0], leaf_of(*r)) for r in rows if r[2] == lang) for lang in langs
+        sorted((row[0] is not None, row[0], leaf_of(*row)) for row in rows if row[2] == lang)
+        for lang in langs
     ]
     trees = [plain_tree([leaf for *_, leaf in leaves], arity) for leaves in sections]
     root, upper = plain_tree([subroot for subroot, _ in trees], arity)
@@ -59,7 +60,8 @@ def test_trees_of_every_shape_match_a_plain_one(spark, arity, block_levels):
 
 
 def test_odd_rows_are_leaves_like_any_other(spark):
-    rows = [(n // 2, text, "en", None, None) for n, text in enumerate([*ODD_TEXTS, "x" * 2_000_000])]
+    texts = [*ODD_TEXTS, "x" * 2_000_000]
+    rows = [(n // 2, text, "en", None, None) for n, text in enumerate(texts)]
     rows += [(None, None, None, None, None)] * 2 + [rows[3], (None, "-", "en", "1:", -1)]
     docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     docs = docs.withColumns(dict.fromkeys(["tree", "leaf", "rank", "node"], F.lit(1)))

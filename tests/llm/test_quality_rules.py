@@ -108,7 +108,7 @@ def test_the_sample_is_measured_exactly_and_keeps_its_good_documents(spark, samp
 
 def test_bands_and_verdicts_match_a_plain_version(spark, sample_dir):
     def usual(numbers, width, least=0):
-        lower, upper = np.percentile([round(number / width) * width for number in numbers], [25, 75])
+        lower, upper = np.percentile([round(value / width) * width for value in numbers], [25, 75])
         margin = max(3 * (upper - lower), least)
         return lower - margin, upper + margin
 
