@@ -47,6 +47,7 @@ SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
     "--store": {"required": True, "help": "folder with the stages and the published results"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today if left out"},
+    "--append-late": {"action": "store_true", "help": "extend staged days that only gained rows"},
 }
 
 
@@ -198,7 +199,8 @@ def _run_date(options: argparse.Namespace) -> date:
 
 
 def _run(options: argparse.Namespace) -> Run:
-    return Run.over(build_session(), options.data, _run_date(options), options.store)
+    run = Run.over(build_session(), options.data, _run_date(options), options.store)
+    return replace(run, append_late=getattr(options, "append_late", False))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -251,7 +253,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("changes", list_changes, "--store")("line", choices=DATED_LINES)
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
     add("restore", restore, "--store")("backup", help="folder of the backup")
-    option = add("catch-up", catch_up, *SHARED_OPTIONS)
+    option = add("catch-up", catch_up, "--data", "--store", "--run-date")
     option("--line", action="append", choices=LINES, help="may be repeated")
 
     option = add("superseded", list_superseded, "--store")

@@ -33,7 +33,8 @@ class Run:
     """The settings of one day's run.
 
     ``complete_sync`` loads all history instead of the last six months, and ``skip`` names
-    destinations to leave alone.
+    destinations to leave alone. With ``append_late``, a staged day that has only gained rows is
+    extended instead of rewritten.
     """
 
     warehouse: Warehouse
@@ -41,6 +42,7 @@ class Run:
     as_of: date
     complete_sync: bool = False
     skip: Collection[str] = ()
+    append_late: bool = False
 
     @classmethod
     def over(

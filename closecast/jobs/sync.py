@@ -28,7 +28,8 @@ class DailyFacts:
             stage.sync(run.in_current_zones(report))
         else:
             cutoff = restatement_cutoff(run.as_of)
-            stage.restate(run.in_current_zones(dated(report, since=cutoff)), cutoff)
+            batch = run.in_current_zones(dated(report, since=cutoff))
+            stage.restate(batch, cutoff, run.append_late)
 
     def backfill(self, run: Run, report: DataFrame, first: str, last: str) -> dict[str, int]:
         """Load a range of periods again and return the row count of each."""

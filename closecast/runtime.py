@@ -70,10 +70,13 @@ def file_names(spark: SparkSession, listing: JavaObject) -> list[str]:
 
 
 @contextmanager
-def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+def listing_in_few_tasks(spark: SparkSession, folders: int) -> Iterator[None]:
     """Within the block, Spark lists many folders in a task per core, and not in one for each."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    with _LISTING, settings(spark, {LISTING_TASKS: cores}):
+    cores = spark.sparkContext.defaultParallelism
+    if folders <= cores:
+        yield
+        return
+    with _LISTING, settings(spark, {LISTING_TASKS: str(cores)}):
         yield
 
 

@@ -65,7 +65,7 @@ class History(Snapshots):
     def save(self, rows: DataFrame, day: date) -> int:
         """As for snapshots, but a history that holds rows refuses columns that it lacks."""
         if self.slices():
-            stored = self.read().columns
+            stored = self.read([]).columns
             missing = [name for name in rows.columns if name not in stored]
             if missing:
                 raise MissingColumns(f"The history at {self.folder.path} lacks {missing}.")

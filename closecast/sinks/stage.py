@@ -9,7 +9,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecast.functions.periods import period_range
@@ -18,7 +18,7 @@ from closecast.operators.columns import fill_zero, quoted, read_dates, stack
 from closecast.operators.joins import with_group_values
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.retention import total_size
-from closecast.sinks.table import NULL_SLICE, Table, by_period
+from closecast.sinks.table import MAX_FOLDERS, NULL_SLICE, Table, by_period
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,9 @@ class Day:
         return Day(dict(periods), (self.digest + more.digest) % DIGESTS)
 
 
+Days = dict[str, Day]
+
+
 @dataclass(frozen=True)
 class Restatement:
     """What a load did.
@@ -91,7 +94,7 @@ class DatedStage(Stage):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "event_date")
 
-    def days(self) -> dict[str, Day]:
+    def days(self) -> Days:
         """Each slice by its name: the ISO date, or ``NULL_SLICE`` for the undated rows."""
         state = self.folder.latest().state
         if state and "days" not in state["notes"]:
@@ -104,18 +107,22 @@ class DatedStage(Stage):
         comparable = "days" in self.notes() and self.read([]).dtypes == rows.dtypes
         return self._load(rows, self.slices() if comparable else None, {"complete": True}).staged
 
-    def restate(self, batch: DataFrame, cutoff: date) -> Restatement:
+    def restate(self, batch: DataFrame, cutoff: date, append_late: bool = False) -> Restatement:
         """Keep the rows dated before ``cutoff``, drop all others and add the whole ``batch``.
 
         No stored file is opened. Repeating a restatement changes nothing, and writes nothing, as
         long as the batch starts at the cutoff. It needs an earlier complete sync, since reports
         would take their shares from half a history.
+
+        In a large warehouse nearly every recent day gains a few late rows each night. With
+        ``append_late``, a day that is otherwise unchanged keeps its files and gets one more, with
+        the rows whose ``loaded_at`` is later than any staged before.
         """
         notes = self.notes()
         if not notes.get("complete"):
             raise NotStaged(f"{self.folder.path} lacks its history. Run a complete sync first.")
         outdated = [day for day in self.days() if day == NULL_SLICE or day >= cutoff.isoformat()]
-        return self._load(read_dates(batch), outdated, notes)
+        return self._load(read_dates(batch), outdated, notes, append_late)
 
     def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
         self._load(change(self.read()), self.days(), self.notes())
@@ -180,22 +187,37 @@ class DatedStage(Stage):
         return fill_zero(with_group_values(days, written, ["event_date"]), "written_rows")
 
     def _load(
-        self, rows: DataFrame, outdated: Collection[str] | None, notes: Mapping
+        self,
+        rows: DataFrame,
+        outdated: Collection[str] | None,
+        notes: Mapping,
+        append_late: bool = False,
     ) -> Restatement:
         """Put ``rows`` in the place of the ``outdated`` days. Given None, start afresh."""
-        before, arriving = {} if outdated is None else self.days(), self._summed_up(rows)
-        dropped = set(outdated or ())
+        seen = notes.get("loaded_through", "")
+        is_late = _loaded_at(rows) > F.lit(seen if append_late else None).try_cast("timestamp_ntz")
+        arriving, late, loaded_through = self._summed_up(rows, is_late)
+        before, dropped = {} if outdated is None else self.days(), set(outdated or ())
         after = {name: day for name, day in before.items() if name not in dropped}
         after |= {name: after.get(name, Day()) + day for name, day in arriving.items()}
         changed = {name for name in before | after if before.get(name) != after.get(name)}
-        notes = {**notes, "days": {name: vars(day) for name, day in sorted(after.items())}}
-
-        fresh = {name: day.rows for name, day in arriving.items() if name in changed}
+        days = {name: vars(day) for name, day in sorted(after.items())}
+        notes = {**notes, "days": days, "loaded_through": max(seen, loaded_through)}
+
+        folders = self.slices()
+        grown = {
+            name
+            for name in dropped & late.keys()
+            if before[name] + late[name] == after[name] and len(folders[name]) < MAX_FOLDERS
+        }
+        whole = (changed & arriving.keys()) - grown
+        fresh = {name: (late if name in grown else arriving)[name].rows for name in whole | grown}
         if outdated is None or not self.exists():
             self.replace(self._dealt(rows, fresh), notes)
         elif fresh:
-            rows = rows.where(self.slice_by.isin(list(fresh)))
-            self.replace_slices(changed & dropped, self._dealt(rows, fresh), notes)
+            in_whole, in_grown = (self.slice_by.isin(sorted(names)) for names in (whole, grown))
+            rows = self._dealt(rows.where(in_whole | (in_grown & is_late)), fresh)
+            self.replace_slices((changed & dropped) - grown, rows, notes)
         else:
             self.drop_slices(changed, notes)
 
@@ -209,14 +231,20 @@ class DatedStage(Stage):
         )
         return result
 
-    def _summed_up(self, rows: DataFrame) -> dict[str, Day]:
-        """One pass that shuffles a row per day and period from each task."""
-        days: dict[str, Day] = {}
-        groups = rows.groupBy(self.slice_by, by_period())
-        sums = groups.agg(F.count("*"), digest_parts(rows.columns))
-        for name, period, size, parts in sums.collect():
-            days[name] = days.get(name, Day()) + Day({period: size}, as_digest(parts))
-        return days
+    def _summed_up(self, rows: DataFrame, is_late: Column) -> tuple[Days, Days, str]:
+        """The days of all rows, those of the late rows alone, and the latest ``loaded_at``.
+
+        It takes one pass, in which each task sends on a row or two per day and period.
+        """
+        days, late_days, loaded_through = {}, {}, ""
+        groups = rows.groupBy(self.slice_by, by_period(), is_late)
+        latest_load = F.max(_loaded_at(rows)).cast("string")
+        sums = groups.agg(F.count("*"), digest_parts(rows.columns), latest_load)
+        for name, period, late, size, parts, latest in sums.collect():
+            for tally in [days, late_days] if late else [days]:
+                tally[name] = tally.get(name, Day()) + Day({period: size}, as_digest(parts))
+            loaded_through = max(loaded_through, latest or "")
+        return days, late_days, loaded_through
 
     def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """The rows in tasks of even size, such that each day has as few files as it needs."""
@@ -229,5 +257,9 @@ class DatedStage(Stage):
         return rows.repartition(tasks, "event_date", file)
 
 
-def _recorded_days(state: Mapping) -> dict[str, Day]:
+def _loaded_at(rows: DataFrame) -> Column:
+    return F.expr("loaded_at" if "loaded_at" in rows.columns else "NULL").cast("timestamp_ntz")
+
+
+def _recorded_days(state: Mapping) -> Days:
     return {name: Day(**day) for name, day in state.get("notes", {}).get("days", {}).items()}

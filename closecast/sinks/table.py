@@ -155,7 +155,7 @@ class Table:
             return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
         reader = reader.option("basePath", f"{self.folder.path}/{DATA}")
-        with listing_in_few_tasks(self.spark):
+        with listing_in_few_tasks(self.spark, len(folders)):
             return reader.parquet(*folders).select(*map(quoted, schema.names))
 
     def _commit(self, rows: DataFrame, dropped: Collection[str] | None, notes: Notes) -> int:

@@ -45,6 +45,14 @@ def test_a_stage_is_synced_in_full_before_it_is_restated_or_backfilled(spark, da
     assert stage.read().count() == 2
 
 
+def test_the_changes_of_the_latest_load_are_listed(data_dir, tmp_path, capsys):
+    store = ["--store", str(tmp_path / "store")]
+    sync = ["sync", "outpatient", "--run-date", "2026-06-17", "--data", data_dir, *store]
+    assert main([*sync, "--complete"]) == main([*sync, "--append-late"]) == 0
+    main(["changes", "outpatient", *store])
+    assert capsys.readouterr().out == "event_date,rows_before,rows_after,written_rows\n,1,0,0\n"
+
+
 def test_reports_are_listed_and_written_by_name(spark, data_dir, tmp_path, capsys):
     main(["reports"])
     assert "prosthesis_monthly: Monthly volume and spend" in capsys.readouterr().out

@@ -3,7 +3,7 @@
 import logging
 import re
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closecast.jobs import outpatient
+from closecast.operators.columns import read_dates
 from closecast.plans.outpatient_sql import PLAN_VALUATION_SQL
 from closecast.runtime import settings
 from closecast.sinks import folder
@@ -94,15 +95,33 @@ def test_a_change_rewrites_its_own_day_only(spark, store, stage, caplog, batch,
     assert slices_in(data_files(store) - files) == ["2026-03-02"] * (written > 0)
     changes = values(stage.last_changes().where("changed OR written_rows > 0"))
     assert changes == [(date(2026, 3, 2), 1, written, True, written)]
-    expected = frame(spark, FACTS, ROWS[:3] + batch)
-    assert values(stage.read()) == values(expected.withColumn("event_date", F.to_date("event_date")))
-    assert f"{written} rows written; replaced copies still hold {old.stat().st_size} " in caplog.text
+    expected = read_dates(frame(spark, FACTS, ROWS[:3] + batch))
+    assert values(stage.read()) == values(expected)
+    held = old.stat().st_size
+    assert f"{written} rows written; replaced copies still hold {held} bytes" in caplog.text
+
+
+def test_late_rows_can_be_appended_to_days_that_are_otherwise_unchanged(spark, store, monkeypatch):
+    def batch(*rows):
+        """Each row has its day in March, and the hour at which it was loaded."""
+        cells = [(date(2026, 3, day), "202603", datetime(2026, 4, 1, hour)) for day, hour in rows]
+        return frame(spark, "event_date date, period string, loaded_at timestamp_ntz", cells)
+
+    monkeypatch.setattr("closecast.sinks.stage.MAX_FOLDERS", 3)
+    stage, rows = store.dated_stage("auths"), [(2, 0), (2, 1), (3, 1)]
+    stage.sync(batch(*rows))
+    # The third row was loaded too early to be told apart, and the last would make a fourth folder.
+    for more, written, replaced in [((2, 2), 1, 0), ((2, 3), 1, 0), ((3, 0), 2, 1), ((2, 4), 5, 4)]:
+        rows.append(more)
+        for expected in (written, 0):
+            assert stage.restate(batch(*rows), CUTOFF, append_late=True).written == expected
+        assert values(stage.read()) == values(batch(*rows)) and len(store.superseded()) == replaced
 
 
 def test_a_restatement_that_stops_before_its_commit_can_be_repeated(spark, stage):
     batch = frame(spark, FACTS, RECENT * 2)
-    with patch.object(stage.folder, "commit", side_effect=TimeoutError), pytest.raises(TimeoutError):
-        stage.restate(batch, CUTOFF)
+    with patch.object(stage.folder, "commit", side_effect=TimeoutError):
+        pytest.raises(TimeoutError, stage.restate, batch, CUTOFF)
     assert stage.read().count() == 7
     assert stage.restate(batch, CUTOFF).staged == stage.read().count() == 11
 
