@@ -1,6 +1,7 @@
 """Reports over a few rows, against figures worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 from pytest import approx
@@ -349,3 +350,96 @@ def test_a_month_without_a_target_breaks_a_streak_but_counts_on_the_scorecard(re
         ("outpatient", "qty", "202512", 10, 8, 1.25),
         ("supply", "amount", "202510", 30, 7.5, 4),
     ]
+
+
+@pytest.fixture
+def two_areas(reports):
+    """N1 has 10 a day, so June closes at 300. Its history is 140 in May, and N2's is 660."""
+    days = [auth(day, 10) for day in day_range("2026-05-18", "2026-06-16")]
+    targets = [(N1, "202605", 100), (N1, "202606", 50), (N2, "202606", 0), (N1, "202607", 5)]
+    rates = [("conversion", "202605", 2), ("conversion", "202606", 9)]
+    rates += [("adjustment", period, "0,5") for period in ("202605", "202606")]
+    return reports(
+        outpatient_auths=[*days, auth("2026-01-15", 660, N2)],
+        subzone_plans=[plan("outpatient", BLOOD | area, *target) for area, *target in targets],
+        plan_grids=[{"sheet": "unit_price", **BLOOD, **N1, "p202605": "3", "p202606": " 4 "}],
+        company_plans=[plan(sheet, BLOOD | {"zone": "North"}, *rate) for sheet, *rate in rates],
+        special_days=[
+            {"event_date": day, "kind": kind}
+            for day, kind in [("1/6/2026", "holiday"), ("4/6/2026", "tourist")]
+        ],
+    )
+
+
+def test_the_steps_from_recent_days_to_each_area_of_the_month_end(two_areas):
+    recent = two_areas("filter_lookback", AS_OF)
+    assert recent.count() == 30
+    assert values(recent.where("special")) == [(date(2026, 6, 1), "Lab", "Blood", 10, 0, True)]
+    profile = values(two_areas("weekday_profile", AS_OF), "weekday", "baseline")
+    assert profile == [(weekday, 10) for weekday in range(7)]
+    scaled = two_areas("apply_day_factors", AS_OF).selectExpr("day(event_date)", "forecast")
+    assert values(scaled) == [(1, 1), (4, 2)]
+
+    # The quotas 52.5 and 247.5 round to even; in the exact split, the spare unit goes to N1.
+    shares = values(two_areas("historical_share", AS_OF), "subzone", "history", "share")
+    assert shares == [("N1", 140, 0.175), ("N2", 660, 0.825)]
+    assert values(two_areas("allocate_by_share", AS_OF), "estimate") == [(52,), (248,)]
+    assert values(two_areas("allocation_without_loss", AS_OF), "allocated") == [(53,), (247,)]
+    deviation = values(two_areas("projected_deviation", AS_OF), "subzone", "period", "deviation")
+    assert deviation == [("N1", "202605", 0.4), ("N1", "202606", 0.04), ("N2", "202606", None)]
+
+
+def test_the_steps_from_the_sheets_to_the_value_of_the_year_so_far(two_areas):
+    volumes = values(two_areas("target_vs_actual"), "row_no", "target", "actual")
+    assert volumes == [(1, 100, 140), (2, 50, 160), (3, 0, 0), (4, 5, 0)]
+    assert values(two_areas("period_target_total", AS_OF)) == [("outpatient", "Blood", 50)]
+    cells = two_areas("unpivot_periods").where("period IN ('202606', '202607')")
+    assert values(cells, "cell", "figure") == [(" 4 ", 4), (None, 0)]
+    rates = two_areas("prior_period_lookup").select("unit_price", "adjustment", "conversion")
+    assert values(rates) == [(0, None, 9), (3, 0.5, 2), (4, 0.5, 2)]
+
+    # So a unit in N1 is worth 3 in May and 4 in June.
+    year = two_areas("valuation_year_to_date", AS_OF).where("subzone = 'N1'")
+    assert values(year, "ytd_actual", "ytd_projected", "ytd_target", "budget_used") == [
+        (420, 420, 300, 1.4),
+        (1060, 628, 500, 1.256),
+    ]
+    rollup = two_areas("variance_rollup", AS_OF).where("subzone IS NULL")
+    figures = "period", "target", "actual", "projected", "valued_gap", "keys_over_target"
+    expected = {("202605", 100, 140, 140, 120, 1), ("202606", 50, 160, 300, 8, 2)}
+    assert set(values(rollup, *figures)) == expected
+
+    empty_plan = two_areas("expand_periods", AS_OF, date(2026, 7, 31))
+    assert values(empty_plan, "subzone", "period") == [("N1", "202607"), ("N2", "202607")]
+    assert values(two_areas("findings_digest")) == [
+        ("outpatient_prices", 1, "North / N2", 660, 1, 0),
+        ("outpatient_unpriced_keys", 1, "Lab | Blood | North | N2 | 202606", None, 1, 0),
+    ]
+
+
+def test_unit_costs_credit_notes_disability_and_surgeries(reports):
+    therapy = [("202604", "01", "2"), (" 202605", "01 ", "3"), ("202606", "01", "90")]
+    surgery = {"report": "surgery", "period": 202605, "case_count": 2}
+    report = reports(
+        pharmacy_auths=[line("2026-06-01", 1, 10), line("2026-06-02", 3, 6), line(AS_OF, 0, 4)],
+        credit_notes=[
+            {"period": "202605 ", "event_date": " 2026-06-01", "credit_amount": "7.5"},
+            {"event_date": "1/6/2026", "credit_amount": "7,5"},
+        ],
+        monthly_auths=[
+            {"report": "disability", **N1, "period": period, "service_id": service, "qty": qty}
+            for period, service, qty in [*therapy, ("202605", "1", "500")]
+        ],
+        inpatient_cases=[surgery, surgery | {"valued_amount": Decimal("9.25")}],
+        company_plans=[plan("surgery_events", {}, period, 5) for period in ("202605", "202606")],
+    )
+    costs = values(report("pharmacy_unit_costs"), "priced_days", "mean_daily_cost", "weighted_cost")
+    assert costs == [(2, 6, 5)]
+    notes = values(report("supply_credit_notes"), "period", "event_date", "credit_amount")
+    assert notes == [("202605", date(2026, 6, 1), 7.5), (None, None, 0)]
+    months = values(report("disability_monthly", AS_OF), "period", "qty", "avg_qty_6")
+    assert months == [("202604", 2, None), ("202605", 3, 2), ("202606", 90, None)]
+    categories = values(report("lookup_category"), "service_category", "qty")
+    assert categories == [("Therapy", 2), ("Therapy", 3), ("Therapy", 90)]
+    surgeries = [("202605", 4, 9.25, 5, None), ("202606", None, None, 5, None)]
+    assert values(report("inpatient_surgeries")) == surgeries
