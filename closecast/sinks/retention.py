@@ -31,12 +31,12 @@ def total_size(copies: Iterable[Copy]) -> int:
     return sum(copy.size for copy in copies)
 
 
-def due_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterator[Copy]:
+def replaced_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterator[Copy]:
     """The copies that any table under ``root`` replaced at least ``grace`` ago, and still holds."""
     folder, deadline = Folder(spark, root), time() - grace.total_seconds()
     if not folder.latest().number:
         for name in folder.children(folders_only=True):
-            yield from due_copies(spark, f"{folder.path}/{name}", grace)
+            yield from replaced_copies(spark, f"{folder.path}/{name}", grace)
         return
     for copy in folder.replaced():
         if copy.replaced_at <= deadline and folder.size(copy.path.removeprefix(f"{folder.path}/")):
@@ -50,7 +50,7 @@ def expire(spark: SparkSession, root: str, grace: timedelta) -> Expiry:
     beside a copy stay. Copies that are left drop out of the account once they have been removed.
     """
     freed, left = [], []
-    for copy in list(due_copies(spark, root, grace)):
+    for copy in list(replaced_copies(spark, root, grace)):
         if OWN_COPIES.get(copy.path) is None:
             left.append(copy)
         else:

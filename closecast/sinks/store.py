@@ -143,7 +143,7 @@ class Store:
 
     def superseded(self, grace: timedelta = timedelta(0)) -> list[str]:
         """The folders that later writes replaced at least ``grace`` ago, in any table here."""
-        return [copy.path for copy in retention.due_copies(self.spark, self.root, grace)]
+        return [copy.path for copy in retention.replaced_copies(self.spark, self.root, grace)]
 
     def expire(self, grace: timedelta) -> retention.Expiry:
         """Report the copies replaced at least ``grace`` ago, and remove those of this process."""
