@@ -105,16 +105,20 @@ class ChatRepairer:
             .when(F.col("seen") | (F.col("copy") > 1), "duplicate")
             .when(~last.isin(SENTENCE_ENDS), "truncated")
         )
-        rows = self._cut(rows).repartition(*PART).withColumn("copy", copy)
+        rows = self._cut(rows).withColumn("copy", copy)
         ordered = F.sort_array(F.collect_list(F.struct(*ORDER, "copy", fault.alias("fault"))))
         return rows.groupBy(*PART, "ends").agg(ordered.alias("turns"))
 
     def _cut(self, rows: DataFrame) -> DataFrame:
-        """Add ``part``, ``ends``, and whether an earlier part has ``seen`` the role and text."""
+        """The rows dealt by ``part``, with ``ends`` and whether earlier parts have ``seen`` them.
+
+        Spark drops a constant from the keys of later steps, which would then shuffle again. So if
+        every part is 0, the rows are dealt by conversation alone.
+        """
         single = {"part": F.lit(0).cast("long"), "ends": F.lit(True), "seen": F.lit(False)}
         long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > self.part_turns))
         if long.isEmpty():
-            return rows.withColumns(single)
+            return rows.repartition("conv_id").withColumns(single)
         short = lookup(rows, long, ["conv_id"], "left_anti").withColumns(single)
         numbered = with_position(lookup(rows, long, ["conv_id"], "inner"), ["conv_id"], ORDER)
         part, last = (F.expr(f"({n} - 1) div {self.part_turns:d}") for n in ("position", "count"))
@@ -122,7 +126,7 @@ class ChatRepairer:
         same = ["conv_id", "role", "digest"]
         cut = with_group_values(cut, cut.groupBy(*same).agg(F.min("part").alias("first")), same)
         cut = cut.withColumns({"ends": part == last, "seen": F.col("first") < part})
-        return short.unionByName(cut.select(*short.columns))
+        return short.unionByName(cut.select(*short.columns)).repartition(*PART)
 
     def _scripts(self, parts: DataFrame) -> DataFrame:
         """Each part's edits and new roles, and the number of its ``first_step``."""
