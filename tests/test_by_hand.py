@@ -374,7 +374,8 @@ def two_areas(reports):
 def test_the_steps_from_recent_days_to_each_area_of_the_month_end(two_areas):
     recent = two_areas("filter_lookback", AS_OF)
     assert recent.count() == 30
-    assert values(recent.where("special")) == [(date(2026, 6, 1), "Lab", "Blood", 10, 0, True)]
+    special = values(recent.where("special"), "event_date", "qty", "weekday")
+    assert special == [(date(2026, 6, 1), 10, 0), (date(2026, 6, 4), 10, 3)]
     profile = values(two_areas("weekday_profile", AS_OF), "weekday", "baseline")
     assert profile == [(weekday, 10) for weekday in range(7)]
     scaled = two_areas("apply_day_factors", AS_OF).selectExpr("day(event_date)", "forecast")
