@@ -15,6 +15,9 @@ BLOCK_SETS = 1024
 TYPICAL_SET_SIZE = 256
 MIN_BLOCK_SETS = 4
 
+# The first step is linear however finely it cuts, so it gives a crowd this many times more blocks.
+CROWD_SPLIT = 8
+
 
 def similar_groups(
     sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int = BLOCK_SETS
@@ -34,7 +37,8 @@ def similar_groups(
     clusters = connected_components(stars).toDF("set_key", "cluster")
     load = F.greatest("size", F.lit(TYPICAL_SET_SIZE)) / (block_sets * TYPICAL_SET_SIZE)
     members = pair_up(sets.select("set_key", load.alias("load")), clusters, ["set_key"], "inner")
-    blocks = members.groupBy("cluster").agg(_blocks(F.sum("load"), F.count("*")).alias("blocks"))
+    load = F.sum("load") * F.when(F.sum("load") > 1, CROWD_SPLIT).otherwise(1)
+    blocks = members.groupBy("cluster").agg(_blocks(load, F.count("*")).alias("blocks"))
     members = materialize(lookup(members, blocks, ["cluster"]))
 
     own = F.pmod("set_key", "blocks")
