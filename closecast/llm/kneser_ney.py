@@ -47,7 +47,8 @@ class KneserNey:
     The probability of an n-gram is its ``own`` plus its context's ``backoff`` times that of its
     shorter suffix. All n-grams of three or more bytes that end at one place of a text have the
     same two bytes before the last. These pick the shard, and each shard also has all shorter
-    n-grams, so one shard answers for any n-gram. ``counts`` has those of the highest order.
+    n-grams, so one shard answers for any n-gram. ``counts`` has those of the highest order in all
+    texts, learned or not, and so tells which will be asked for most.
     """
 
     order: int
@@ -63,7 +64,7 @@ class KneserNey:
         min_count: int = 2,
         chosen: Callable[[pa.Array], np.ndarray] | None = None,
     ) -> KneserNey:
-        """Count the n-grams of every ``text``, or of all for which ``chosen`` is true.
+        """Count the n-grams of every ``text``, and learn from all or from the ``chosen`` ones.
 
         Null texts are empty, and repeated ones count.
 
@@ -74,13 +75,16 @@ class KneserNey:
         if not 3 <= order <= 7:
             raise ValueError("The order must lie between 3 and 7.")
 
-        def grams_of(batch: pa.RecordBatch) -> np.ndarray:
-            column = batch["text"]
-            return _grams(column.filter(chosen(column)) if chosen else column, order)[0]
-
-        counts = count_keys(texts.select("text"), grams_of)
-        counts = materialize(counts.toDF("gram", "count"))
-        weights = materialize(_weights(_adjusted_counts(counts, order), order, min_count))
+        def keys_of(batch: pa.RecordBatch) -> np.ndarray:
+            grams, offsets = _grams(batch["text"], order)
+            learned = np.repeat(chosen(batch["text"]), np.diff(offsets)) if chosen else 1
+            return grams << 1 | learned
+
+        keys = count_keys(texts.select("text"), keys_of).groupBy(F.expr("key >> 1 AS gram"))
+        sums = map(F.expr, ["sum(count) AS count", "sum(count * (key & 1)) AS learned"])
+        counts = materialize(keys.agg(*sums))
+        learned = counts.where("learned > 0").selectExpr("gram", "learned AS count")
+        weights = materialize(_weights(_adjusted_counts(learned, order), order, min_count))
 
         def sort_hashes(rows: pa.Table) -> pa.Table:
             grams, own, backoff = (rows[name].to_numpy() for name in ("gram", "own", "backoff"))
