@@ -12,11 +12,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from closecast import catalog
-from closecast.jobs import daily, freshness, outpatient, pharmacy, recovery, rezoning
+from closecast.jobs import daily, freshness, outpatient, pharmacy, recovery, rezoning, stages
 from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
 from closecast.sinks.backup import IncompleteBackup
 from closecast.sinks.folder import NotWritten
+from closecast.sinks.stage import UnstableInput
 from closecast.sinks.store import DESTINATIONS, EXPORT, SERVING, Store
 from closecast.sources import loading
 from closecast.sources.files import read_sheet
@@ -47,7 +48,7 @@ SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
     "--store": {"required": True, "help": "folder with the stages and the published results"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today if left out"},
-    "--append-late": {"action": "store_true", "help": "extend staged days that only gained rows"},
+    "--append-late": {"action": "store_true", "help": "extend days and months that gained rows"},
 }
 
 
@@ -94,9 +95,25 @@ def backfill(options: argparse.Namespace) -> None:
 
 
 def list_changes(options: argparse.Namespace) -> None:
-    """Print the days that the latest load of a stage changed."""
-    stage = Store(build_session(), options.store).dated_stage(DATED_LINES[options.line].AUTHS_STAGE)
-    _print_csv(stage.last_changes().where("changed").drop("changed").orderBy("event_date"))
+    """Print the days or months that the latest load of a stage changed."""
+    store = Store(build_session(), options.store)
+    changes = stages.FACTS[options.stage].stage(store).last_changes()
+    _print_csv(changes.where("changed").drop("changed").orderBy(changes.columns[0]))
+
+
+def audit(options: argparse.Namespace) -> int:
+    """Read the stages, and print the days and months whose files are not as they were written."""
+    slices = stages.audit(Store(build_session(), options.store), options.stage)
+    damaged = slices.where("damaged").drop("damaged")
+    if damaged.isEmpty():
+        return 0
+    _print_csv(damaged.orderBy("stage", "slice"))
+    return 1
+
+
+def repair(options: argparse.Namespace) -> None:
+    """Load the damaged days and months of the stages again from the warehouse."""
+    stages.repair(_run(options), options.stage)
 
 
 def back_up(options: argparse.Namespace) -> None:
@@ -250,7 +267,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("destination", choices=DESTINATIONS)
     option("report")
 
-    add("changes", list_changes, "--store")("line", choices=DATED_LINES)
+    add("changes", list_changes, "--store")("stage", choices=stages.FACTS)
+    for option in (add("audit", audit, "--store"), add("repair", repair, "--data", "--store")):
+        option("--stage", action="append", choices=stages.FACTS, help="may be repeated")
+
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
     add("restore", restore, "--store")("backup", help="folder of the backup")
     option = add("catch-up", catch_up, "--data", "--store", "--run-date")
@@ -287,6 +307,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("closecast").setLevel(logging.INFO)
     try:
         return options.action(options) or 0
-    except (NotWritten, IncompleteBackup, loading.InvalidSheet) as error:
+    except (NotWritten, UnstableInput, IncompleteBackup, loading.InvalidSheet) as error:
         log.error("%s", error)
         return 1

@@ -33,8 +33,8 @@ class Run:
     """The settings of one day's run.
 
     ``complete_sync`` loads all history instead of the last six months, and ``skip`` names
-    destinations to leave alone. With ``append_late``, a staged day that has only gained rows is
-    extended instead of rewritten.
+    destinations to leave alone. With ``append_late``, a staged day or month that has only gained
+    rows is extended instead of rewritten.
     """
 
     warehouse: Warehouse
@@ -59,7 +59,7 @@ class Run:
     def in_current_zones(self, rows: DataFrame) -> DataFrame:
         """Arriving rows under the zones that the store was last rezoned to, if it ever was."""
         zones = self.store.zones()
-        return rezoned(rows, zones.read()) if zones.exists() else rows
+        return rezoned(rows, zones.read()) if "subzone" in rows.columns and zones.exists() else rows
 
 
 @dataclass(frozen=True)

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closecast.domain import AREA, RUN_DATE
 from closecast.jobs.line import Line, Results, Run
+from closecast.jobs.sync import MonthlyFacts
 from closecast.plans import monthly
 from closecast.sinks.store import Report
 
 DISABILITY_STAGE, PROSTHESIS_STAGE = "disability", "prosthesis"
+DISABILITY_ORDERS = MonthlyFacts(DISABILITY_STAGE, monthly.disability_orders)
+PROSTHESIS_ORDERS = MonthlyFacts(PROSTHESIS_STAGE, monthly.prosthesis_orders)
 
 DISABILITY_KEYS = ["service_category", *AREA, "period"]
 PROSTHESIS_KEYS = [*AREA, "period", "origin"]
@@ -18,27 +21,17 @@ DISABILITY = Report("disability_monthly", "qty", order_by=DISABILITY_KEYS, keys=
 PROSTHESIS = Report("prosthesis_monthly", "amount", order_by=PROSTHESIS_KEYS, keys=PROSTHESIS_KEYS)
 
 
-def _load_disability(run: Run) -> None:
-    orders = run.in_current_zones(monthly.disability_orders(run.warehouse))
-    run.store.stage(DISABILITY_STAGE).replace(orders)
-
-
 def _build_disability(run: Run) -> Results:
     orders = run.store.stage(DISABILITY_STAGE).read()
     yield DISABILITY, monthly.disability(orders, run.warehouse.codes("service"), run.as_of)
 
 
-def _load_prosthesis(run: Run) -> None:
-    orders = run.in_current_zones(monthly.prosthesis_orders(run.warehouse))
-    run.store.stage(PROSTHESIS_STAGE).replace(orders)
-
-
 def _build_prosthesis(run: Run) -> Results:
     yield PROSTHESIS, monthly.prosthesis(run.store.stage(PROSTHESIS_STAGE).read(), run.as_of)
 
 
-DISABILITY_LINE = Line("disability", [DISABILITY], _load_disability, _build_disability)
-PROSTHESIS_LINE = Line("prosthesis", [PROSTHESIS], _load_prosthesis, _build_prosthesis)
+DISABILITY_LINE = Line("disability", [DISABILITY], DISABILITY_ORDERS.sync, _build_disability)
+PROSTHESIS_LINE = Line("prosthesis", [PROSTHESIS], PROSTHESIS_ORDERS.sync, _build_prosthesis)
 
 
 def disability_job(

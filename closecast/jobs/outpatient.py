@@ -10,7 +10,7 @@ from closecast.domain import AREA, HISTORY_START, PLAN_KEYS, RUN_DATE, SERIES_AR
 from closecast.functions.numbers import total
 from closecast.functions.periods import last_closed_period, period_of
 from closecast.jobs.line import Line, Results, Run
-from closecast.jobs.sync import DailyFacts
+from closecast.jobs.sync import DailyFacts, MonthlyFacts
 from closecast.operators.columns import stack
 from closecast.plans import outpatient
 from closecast.plans.quality import multiplier_findings, outpatient_findings
@@ -21,7 +21,13 @@ from closecast.sources.warehouse import Warehouse
 AUTHS_STAGE, OTHER_STAGE = "outpatient", "outpatient_other"
 
 # The sums go by source code, so that an edited code map also covers the months kept as sums.
-AUTHS = DailyFacts(AUTHS_STAGE, ["src_category", "src_subcategory", *AREA], ["qty"])
+AUTHS = DailyFacts(
+    AUTHS_STAGE,
+    lambda warehouse: warehouse.table("outpatient_auths"),
+    keys=["src_category", "src_subcategory", *AREA],
+    measures=["qty"],
+)
+OTHER_SERVICES = MonthlyFacts(OTHER_STAGE, outpatient.other_services)
 
 # The sheets that grow with the areas, and that are joined on series and area.
 LARGE_SHEETS = ["outpatient", "unit_price"]
@@ -40,12 +46,12 @@ OTHER = Report("outpatient_other", control="qty", stored=True)
 
 def sync(run: Run) -> None:
     """Bring the stage of authorisations up to date."""
-    AUTHS.sync(run, run.warehouse.table("outpatient_auths"))
+    AUTHS.sync(run)
 
 
 def backfill(run: Run, first_period: str, last_period: str) -> dict[str, int]:
     """Load a range of periods again and return the row count of each."""
-    return AUTHS.backfill(run, run.warehouse.table("outpatient_auths"), first_period, last_period)
+    return AUTHS.backfill(run, first_period, last_period)
 
 
 def with_bucketed_sheets(run: Run) -> Warehouse:
@@ -59,11 +65,7 @@ def with_bucketed_sheets(run: Run) -> Warehouse:
 
 
 def _load(run: Run) -> None:
-    def replace_other_services() -> None:
-        others = run.in_current_zones(outpatient.other_services(run.warehouse))
-        run.store.stage(OTHER_STAGE).replace(others)
-
-    concurrently(run.spark, [lambda: sync(run), replace_other_services])
+    concurrently(run.spark, [partial(sync, run), partial(OTHER_SERVICES.sync, run)])
 
 
 def _staged(run: Run) -> Warehouse:

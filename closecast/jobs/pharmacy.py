@@ -17,7 +17,6 @@ from closecast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 AUTHS_STAGE = "pharmacy"
-AUTHS = DailyFacts(AUTHS_STAGE, SERIES_AREA, pharmacy.MEASURES)
 FEEDS = ["pharmacy", "vaccines"]
 
 DAILY = Report("pharmacy_daily", control="cum_projected", order_by=["event_date"], stored=True)
@@ -37,17 +36,20 @@ def both_feeds(warehouse: Warehouse) -> DataFrame:
     return warehouse.table("pharmacy_auths").where(F.col("feed").isin(FEEDS))
 
 
+AUTHS = DailyFacts(AUTHS_STAGE, both_feeds, SERIES_AREA, pharmacy.MEASURES)
+
+
 def sync(run: Run) -> None:
     """Bring the shared stage up to date from the two known feeds, and warn of any other."""
     auths = run.warehouse.table("pharmacy_auths")
     if strays := auths.where(F.col("feed").isNull() | ~F.col("feed").isin(FEEDS)).count():
         log.warning("%d pharmacy rows are not staged: their feed is none of %s", strays, FEEDS)
-    AUTHS.sync(run, both_feeds(run.warehouse))
+    AUTHS.sync(run)
 
 
 def backfill(run: Run, first_period: str, last_period: str) -> dict[str, int]:
     """Load a range of periods again from the two known feeds and return their row counts."""
-    return AUTHS.backfill(run, both_feeds(run.warehouse), first_period, last_period)
+    return AUTHS.backfill(run, first_period, last_period)
 
 
 def _staged(run: Run) -> Warehouse:

@@ -15,7 +15,7 @@ from closecast.operators.mapping import outside_their_zone, rezoned
 from closecast.plans.quality import outpatient_findings, pharmacy_findings, warn_of
 from closecast.runtime import concurrently, materialize
 from closecast.sinks.serving import merge
-from closecast.sinks.stage import Stage
+from closecast.sinks.stage import TalliedStage
 from closecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def rezone_store(
     merge(zones, _checked(homes), "upsert", ["subzone"])
     homes, warehouse = zones.read(), run.warehouse
 
-    def restate_stage(stage: Stage) -> int:
+    def restate_stage(stage: TalliedStage) -> int:
         if moved := outside_their_zone(stage.read(), homes).count():
             stage.revise(partial(rezoned, homes=homes))
         return moved
@@ -56,7 +56,7 @@ def rezone_store(
         return moved
 
     stages = {name: run.store.dated_stage(name) for name in DATED_STAGES}
-    stages |= {name: run.store.stage(name) for name in MONTHLY_STAGES}
+    stages |= {name: run.store.monthly_stage(name) for name in MONTHLY_STAGES}
     stages = {name: stage for name, stage in stages.items() if stage.exists()}
     steps = {f"stage/{name}": partial(restate_stage, stage) for name, stage in stages.items()}
     steps |= {name: partial(restate_table, name) for name in tables if warehouse.has(name)}

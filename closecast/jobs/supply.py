@@ -1,18 +1,21 @@
 """The supply run: stage three extracts, classify spend, project the month and publish."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from closecast.domain import RUN_DATE
 from closecast.jobs.line import Line, Results, Run
-from closecast.jobs.sync import replace_stages
+from closecast.jobs.sync import MonthlyFacts
 from closecast.operators.columns import as_doubles
 from closecast.plans import supply
-from closecast.runtime import materialize
+from closecast.runtime import concurrently, materialize
 from closecast.sinks.store import Report
 
 ORDERS_STAGE, CURRENT_STAGE, CREDIT_STAGE = "supply", "supply_current", "credit_notes"
+ORDERS = MonthlyFacts(ORDERS_STAGE, supply.orders)
+CREDITS = MonthlyFacts(CREDIT_STAGE, supply.credit_notes)
 
 GENERAL = Report("supply_general", control="projected_amount", order_by=["row_no"], stored=True)
 DAILY = Report(
@@ -27,12 +30,9 @@ DRUGSTORE = Report("supply_drugstore", control="projected_amount", order_by=["pe
 
 
 def _load(run: Run) -> None:
-    extracts = {
-        ORDERS_STAGE: supply.orders(run.warehouse),
-        CURRENT_STAGE: supply.current_drugstore_orders(run.warehouse, run.as_of),
-        CREDIT_STAGE: supply.credit_notes(run.warehouse),
-    }
-    replace_stages(run, extracts)
+    current = supply.current_drugstore_orders(run.warehouse, run.as_of)
+    syncs = [partial(facts.sync, run) for facts in (ORDERS, CREDITS)]
+    concurrently(run.spark, [*syncs, partial(run.store.stage(CURRENT_STAGE).replace, current)])
 
 
 def _build(run: Run) -> Results:

@@ -1,16 +1,19 @@
 """Loading stages, completely or for the last six months."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from closecast.functions.periods import restatement_cutoff
 from closecast.jobs.line import Run
 from closecast.operators.filters import dated, lookback_start
-from closecast.runtime import concurrently
+from closecast.sinks.stage import DatedStage, MonthlyStage
+from closecast.sinks.store import Store
 from closecast.sinks.sums import MonthlySums
+from closecast.sources.warehouse import Warehouse
+
+Extract = Callable[[Warehouse], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -18,12 +21,16 @@ class DailyFacts:
     """A stage of daily facts, whose reports sum ``measures`` by period, day and some ``keys``."""
 
     name: str
+    extract: Extract
     keys: Sequence[str]
     measures: Sequence[str]
 
-    def sync(self, run: Run, report: DataFrame) -> None:
+    def stage(self, store: Store) -> DatedStage:
+        return store.dated_stage(self.name)
+
+    def sync(self, run: Run) -> None:
         """Restate the stage's recent months, or all of it in a complete sync."""
-        stage = run.store.dated_stage(self.name)
+        stage, report = self.stage(run.store), self.extract(run.warehouse)
         if run.complete_sync:
             stage.sync(run.in_current_zones(report))
         else:
@@ -31,9 +38,10 @@ class DailyFacts:
             batch = run.in_current_zones(dated(report, since=cutoff))
             stage.restate(batch, cutoff, run.append_late)
 
-    def backfill(self, run: Run, report: DataFrame, first: str, last: str) -> dict[str, int]:
+    def backfill(self, run: Run, first: str, last: str) -> dict[str, int]:
         """Load a range of periods again and return the row count of each."""
-        return run.store.dated_stage(self.name).backfill(run.in_current_zones(report), first, last)
+        report = run.in_current_zones(self.extract(run.warehouse))
+        return self.stage(run.store).backfill(report, first, last)
 
     def sums(self, run: Run) -> MonthlySums:
         return run.store.sums(self.name, self.keys, self.measures)
@@ -45,7 +53,17 @@ class DailyFacts:
         return sums.facts(recent)
 
 
-def replace_stages(run: Run, extracts: Mapping[str, DataFrame]) -> None:
-    """Replace each named stage in full."""
-    writes = (partial(run.store.stage(name).replace, rows) for name, rows in extracts.items())
-    concurrently(run.spark, writes)
+@dataclass(frozen=True)
+class MonthlyFacts:
+    """A stage of facts that go by period, and that every run takes from the warehouse in full."""
+
+    name: str
+    extract: Extract
+
+    def stage(self, store: Store) -> MonthlyStage:
+        return store.monthly_stage(self.name)
+
+    def sync(self, run: Run) -> None:
+        """Make the extract the whole stage, writing only the months that have changed."""
+        report = run.in_current_zones(self.extract(run.warehouse))
+        self.stage(run.store).sync(report, run.append_late and not run.complete_sync)

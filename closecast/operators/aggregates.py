@@ -12,6 +12,10 @@ from closecast.operators.filters import in_current_period
 
 DIGESTS = 1 << 64
 
+# By default, JSON has times in milliseconds and in the session's zone.
+_MOMENT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+EXACT_JSON = {"timeZone": "UTC", "timestampFormat": _MOMENT, "timestampNTZFormat": _MOMENT}
+
 
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that have all their keys. Unlike ``dropna``, this filter reaches the scan."""
@@ -47,16 +51,24 @@ def period_total(targets: DataFrame, keys: Sequence[str], measure: str, as_of: d
     return sum_by(targets.where(in_current_period(as_of)), keys, measure)
 
 
-def digest_parts(columns: Sequence[str]) -> Column:
-    """Aggregate: what ``as_digest`` needs. It sums the rows' hashes in halves, to avoid overflow.
+def row_hash(rows: DataFrame) -> Column:
+    """64 bits of all of a row's values, in whatever order the columns stand.
 
     Spark's hash skips nulls, so each value comes with its column's name. A null thus differs from
-    the same null in the next column, and a column that is all null changes nothing.
+    the same null in the next column, and a column that is all null changes nothing. Arrays, structs
+    and maps go in as JSON, which keeps their nulls and can always be hashed.
     """
-    cells = {name: F.col(quoted(name)) for name in sorted(columns)}
-    named = ((F.when(cell.isNotNull(), name), cell) for name, cell in cells.items())
-    row_hash = F.xxhash64(*(part for pair in named for part in pair))
-    return F.array(*(F.sum(F.shiftright(F.shiftleft(row_hash, by), 32)) for by in (0, 32)))
+    parts = []
+    for name, kind in sorted(rows.dtypes):
+        cell = F.col(quoted(name))
+        nested = kind.startswith(("array", "struct", "map", "variant"))
+        parts += [F.when(cell.isNotNull(), name), F.to_json(cell, EXACT_JSON) if nested else cell]
+    return F.xxhash64(*parts)
+
+
+def digest_parts(rows: DataFrame) -> Column:
+    """Aggregate: what ``as_digest`` needs. Hashes are summed in halves, to avoid overflow."""
+    return F.array(*(F.sum(F.shiftright(F.shiftleft(row_hash(rows), by), 32)) for by in (0, 32)))
 
 
 def as_digest(parts: Sequence[int | None]) -> int:
@@ -67,4 +79,4 @@ def as_digest(parts: Sequence[int | None]) -> int:
 
 def fingerprint(rows: DataFrame) -> str:
     """A text that changes whenever the rows do, in whatever order they stand."""
-    return str(as_digest(rows.agg(digest_parts(rows.columns)).first()[0]))
+    return str(as_digest(rows.agg(digest_parts(rows)).first()[0]))

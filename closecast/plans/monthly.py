@@ -17,13 +17,15 @@ def disability_orders(warehouse: Warehouse) -> DataFrame:
     """The disability report, typed. An unreadable ``order_type`` stays null."""
     rows = strip_keys(warehouse.report("monthly_auths", "disability"), "period", "service_id")
     typed = read_numbers(read_numbers(rows, "qty"), "order_type", default=None)
-    return typed.select("period", *AREA, "order_type", "service_id", "service_desc", "qty")
+    service = ["service_id", "service_desc"]
+    return typed.select("period", *AREA, "order_type", *service, "qty", "loaded_at")
 
 
 def prosthesis_orders(warehouse: Warehouse) -> DataFrame:
     """The prosthesis report, typed."""
     rows = strip_keys(warehouse.report("monthly_auths", "prosthesis"), "period")
-    return read_numbers(rows, "qty", "amount").select("period", *AREA, "origin", "qty", "amount")
+    typed = read_numbers(rows, "qty", "amount")
+    return typed.select("period", *AREA, "origin", "qty", "amount", "loaded_at")
 
 
 def disability(orders: DataFrame, services: DataFrame, as_of: date) -> DataFrame:

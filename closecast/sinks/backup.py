@@ -89,7 +89,7 @@ def _checked(spark: SparkSession, path: str, entry: int, rows: int) -> Table:
     table.folder = Folder(spark, path, pinned=entry)
     try:
         stored = table.read()
-        found, _ = stored.agg(F.count("*"), digest_parts(stored.columns)).first()
+        found, _ = stored.agg(F.count("*"), digest_parts(stored)).first()
     except (Py4JJavaError, PySparkException, ValueError) as error:
         raise IncompleteBackup(f"The backup of {path} cannot be read.") from error
     if found != rows:

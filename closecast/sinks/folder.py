@@ -3,8 +3,10 @@
 import json
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
+from posixpath import basename, dirname
 from time import time
 
 from py4j.java_gateway import JavaObject
@@ -74,6 +76,11 @@ class Folder:
             names = [name for place, name in enumerate(names) if found[place].isDirectory()]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def existing(self, paths: Iterable[str]) -> list[str]:
+        """Those of some relative paths that are there. Each parent is listed once."""
+        names_in = cache(lambda parent: set(self.children(parent)))
+        return [path for path in paths if basename(path) in names_in(dirname(path))]
+
     def new_data_folder(self) -> str:
         """A relative path that no write has used."""
         return f"{DATA}/{WRITE}={uuid.uuid4().hex}"
@@ -120,14 +127,12 @@ class Folder:
 
     def replaced(self) -> list[Copy]:
         """The replaced copies whose folders are still there, whichever process wrote them."""
-        names_in, copies = cache(lambda parent: set(self.children(parent))), []
+        copies = {}
         for number in range(1, self.latest().number + 1):
             state = self.entry(number).state
             for path, size in state.get("replaced", {}).items():
-                parent, _, name = path.rpartition("/")
-                if name in names_in(parent):
-                    copies.append(Copy(f"{self.path}/{path}", size, state["replaced_at"]))
-        return copies
+                copies[path] = Copy(f"{self.path}/{path}", size, state["replaced_at"])
+        return [copies[path] for path in self.existing(copies)]
 
     def entry(self, number: int) -> Entry:
         if number == 0:

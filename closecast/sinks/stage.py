@@ -9,30 +9,38 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from closecast.functions.cells import strip
 from closecast.functions.periods import period_range
-from closecast.operators.aggregates import DIGESTS, as_digest, digest_parts
-from closecast.operators.columns import fill_zero, quoted, read_dates, stack
+from closecast.operators.aggregates import DIGESTS, as_digest, digest_parts, row_hash
+from closecast.operators.columns import fill_zero, read_dates, stack
 from closecast.operators.joins import with_group_values
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.retention import total_size
-from closecast.sinks.table import MAX_FOLDERS, NULL_SLICE, Table, by_period
+from closecast.sinks.table import MAX_FOLDERS, NULL_SLICE, Notes, Table, by_period
 
 log = logging.getLogger(__name__)
 
-# A day with more rows than this is written as several files, by several tasks.
+# A slice with more rows than this is written as several files, by several tasks.
 ROWS_PER_FILE = 5_000_000
 
+# With these, a scan gives what can still be read instead of failing.
+SALVAGE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
+
 
 class NotStaged(NotWritten):
     """The stage has never been loaded, or never in full."""
 
 
+class UnstableInput(RuntimeError):
+    """A load's input changed while it was being read. The stage is as it was before."""
+
+
 @dataclass(frozen=True)
-class Day:
-    """What a stage knows of a day without opening it: its rows per period, and their digest."""
+class Tally:
+    """What a stage knows of a slice without opening it: its rows per period, and their digest."""
 
     periods: Mapping[str, int] = field(default_factory=dict)
     digest: int = 0
@@ -41,12 +49,12 @@ class Day:
     def rows(self) -> int:
         return sum(self.periods.values())
 
-    def __add__(self, more: Day) -> Day:
+    def __add__(self, more: Tally) -> Tally:
         periods = Counter(self.periods) + Counter(more.periods)
-        return Day(dict(periods), (self.digest + more.digest) % DIGESTS)
+        return Tally(dict(periods), (self.digest + more.digest) % DIGESTS)
 
 
-Days = dict[str, Day]
+Tallies = dict[str, Tally]
 
 
 @dataclass(frozen=True)
@@ -54,22 +62,18 @@ class Restatement:
     """What a load did.
 
     Its rows took the place of ``removed`` ones, and the stage now holds ``staged``. For that, only
-    ``written`` rows had to be stored, since all but ``changed_days`` days were as before.
+    ``written`` rows had to be stored, since all but ``changed_slices`` slices were as before.
     """
 
     removed: int
     staged: int
-    changed_days: int
+    changed_slices: int
     written: int
 
 
 class Stage(Table):
     """A table that tells the operator what to do if it is read before it was loaded."""
 
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put all staged rows through ``change``, without going back to the warehouse."""
-        self.replace(change(self.read()), self.notes())
-
     def _state(self) -> dict:
         try:
             return super()._state()
@@ -78,34 +82,228 @@ class Stage(Table):
             raise NotStaged(message) from None
 
 
+class TalliedStage(Stage):
+    """A stage that rewrites only the slices, days or months, whose rows have changed.
+
+    A load first sums up its rows by slice, and compares that with the ``Tally`` that was committed
+    with each slice. It needs nothing that an earlier process held in memory. It reads its input a
+    second time to write it, and commits only if what it wrote has the digest of the first time.
+    """
+
+    # What a slice is, and the name and type of the column that says which one a row is in.
+    unit: str
+    slice_column: tuple[str, str]
+
+    def tallies(self) -> Tallies:
+        """Each slice by its name."""
+        state = self.folder.latest().state
+        if state and self._key not in state["notes"]:
+            message = f"{self.folder.path} is not kept by {self.unit}. Run a complete sync first."
+            raise NotStaged(message)
+        return self._recorded(state)
+
+    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put all staged rows through ``change``, without going back to the warehouse."""
+        self._load_all(change(self.read()), self.notes())
+
+    def last_changes(self) -> DataFrame:
+        """What the latest load did to each slice that was staged before or after it.
+
+        The columns are ``rows_before``, ``rows_after``, ``changed`` and ``written_rows``. The last
+        is counted in the files that the load added.
+        """
+        state, latest = self._state(), self.folder.latest()
+        previous = self.folder.entry(latest.number - 1)
+        before, after = self._recorded(previous.state), self._recorded(state)
+        slices = self._compared(before, after, "rows_before", "rows_after", "changed")
+        added = self._scan(state, latest.paths - previous.paths)
+        written = added.groupBy(self._named(self.slice_by)).agg(F.count("*").alias("written_rows"))
+        return fill_zero(with_group_values(slices, written, slices.columns[:1]), "written_rows")
+
+    def audit(self) -> DataFrame:
+        """Each slice's ``recorded_rows`` and ``readable_rows``, and whether it is ``damaged``.
+
+        Loads go by the tallies and open no file, so only this notices a file that was lost, cut
+        short, altered or added from outside. It reads the whole stage once and changes nothing.
+        """
+        columns = "recorded_rows", "readable_rows", "damaged"
+        return self._compared(self.tallies(), self._readable(), *columns)
+
+    def repair(self, report: DataFrame) -> list[str]:
+        """Load the damaged slices again from a complete report, and return their names.
+
+        They get the rows that the report has now. All other slices keep their files.
+        """
+        if damaged := sorted(_differing(self.tallies(), self._readable())):
+            notes = self.notes() | {"repairs": self.repairs() + Counter(damaged)}
+            rows = self._typed(report).where(self.slice_by.isin(damaged))
+            self._load(rows, damaged, notes, distrusted=damaged)
+            log.warning("Repaired %s: %s", self.folder.path, ", ".join(damaged))
+        return damaged
+
+    def repairs(self) -> Counter[str]:
+        """How often each slice was repaired. What was made of it before may lack rows."""
+        return Counter(self.notes().get("repairs", {}))
+
+    @property
+    def _key(self) -> str:
+        return f"{self.unit}s"
+
+    def _typed(self, report: DataFrame) -> DataFrame:
+        return report
+
+    def _named(self, slice_name: Column) -> Column:
+        name, kind = self.slice_column
+        return slice_name.try_cast(kind).alias(name)
+
+    def _recorded(self, state: Mapping) -> Tallies:
+        recorded = state.get("notes", {}).get(self._key, {})
+        return {name: Tally(**tally) for name, tally in recorded.items()}
+
+    def _readable(self) -> Tallies:
+        state, paths = self._state(), self.folder.existing(self.folder.latest().paths)
+        return self._summed_up(self._scan(state, paths, **SALVAGE), F.lit(False))[0]
+
+    def _compared(self, first: Tallies, second: Tallies, *columns: str) -> DataFrame:
+        """Each slice with its number of rows on either side, and whether the sides differ."""
+        pairs = {n: (first.get(n, Tally()), second.get(n, Tally())) for n in first | second}
+        rows = [(name, one.rows, other.rows, one != other) for name, (one, other) in pairs.items()]
+        schema = "slice string, {} long, {} long, {} boolean".format(*columns)
+        compared = self.spark.createDataFrame(rows, schema)
+        return compared.select(self._named(F.col("slice")), *columns)
+
+    def _load_all(self, rows: DataFrame, notes: Mapping, append_late: bool = False) -> Restatement:
+        """Make ``rows`` the whole stage. If their columns are not the staged ones, start afresh."""
+        comparable = self._key in self.notes() and self.read([]).dtypes == rows.dtypes
+        return self._load(rows, self.slices() if comparable else None, notes, append_late)
+
+    def _load(
+        self,
+        rows: DataFrame,
+        outdated: Collection[str] | None,
+        notes: Mapping,
+        append_late: bool = False,
+        distrusted: Collection[str] = (),
+    ) -> Restatement:
+        """Put ``rows`` in the place of the ``outdated`` slices. Given None, start afresh."""
+        seen = notes.get("loaded_through", "")
+        is_late = _loaded_at(rows) > F.lit(seen if append_late else None).try_cast("timestamp_ntz")
+        arriving, late, loaded_through = self._summed_up(rows, is_late)
+        before = {} if outdated is None else self.tallies()
+        dropped = before.keys() & set(outdated or ())
+        after = {name: tally for name, tally in before.items() if name not in dropped}
+        after |= {name: after.get(name, Tally()) + tally for name, tally in arriving.items()}
+        changed = _differing(before, after) | set(distrusted)
+        notes = {
+            "repairs": self.repairs(),
+            **notes,
+            self._key: {name: vars(tally) for name, tally in sorted(after.items())},
+            "loaded_through": max(seen, loaded_through),
+        }
+
+        folders = self.slices()
+        grown = {
+            name
+            for name in dropped & late.keys()
+            if before[name] + late[name] == after[name] and len(folders[name]) < MAX_FOLDERS
+        }
+        whole = (changed & arriving.keys()) - grown
+        fresh = {name: (late if name in grown else arriving)[name] for name in whole | grown}
+        if outdated is None or not self.exists():
+            self.replace(*self._guarded(rows, fresh, notes))
+        elif fresh:
+            in_whole, in_grown = (self.slice_by.isin(sorted(names)) for names in (whole, grown))
+            rows = rows.where(in_whole | (in_grown & is_late))
+            self.replace_slices((changed & dropped) - grown, *self._guarded(rows, fresh, notes))
+        else:
+            self.drop_slices(changed, notes)
+
+        result = Restatement(
+            removed=sum(before[name].rows for name in dropped),
+            staged=sum(tally.rows for tally in after.values()),
+            changed_slices=len(changed),
+            written=sum(tally.rows for tally in fresh.values()),
+        )
+        log.info(
+            f"Loaded %s: %d rows removed, %d rows now staged; %d {self._key} changed, "
+            "%d rows written; replaced copies still hold %d bytes",
+            *(self.folder.path, *vars(result).values(), total_size(self.folder.replaced())),
+        )
+        return result
+
+    def _summed_up(self, rows: DataFrame, is_late: Column) -> tuple[Tallies, Tallies, str]:
+        """The tallies of all rows, those of the late rows alone, and the latest ``loaded_at``.
+
+        It takes one pass, in which each task sends on a row or two per slice and period.
+        """
+        of_all, of_late, loaded_through = {}, {}, ""
+        groups = rows.groupBy(self.slice_by, by_period(), is_late)
+        latest_load = F.max(_loaded_at(rows)).cast("string")
+        sums = groups.agg(F.count("*"), digest_parts(rows), latest_load)
+        for name, period, late, size, parts, latest in sums.collect():
+            for tallies in [of_all, of_late] if late else [of_all]:
+                tallies[name] = tallies.get(name, Tally()) + Tally({period: size}, as_digest(parts))
+            loaded_through = max(loaded_through, latest or "")
+        return of_all, of_late, loaded_through
+
+    def _guarded(self, rows: DataFrame, fresh: Tallies, notes: Mapping) -> tuple[DataFrame, Notes]:
+        """The rows to write, and notes that are given up only if those rows were as tallied."""
+        written, expected = Observation(), sum(fresh.values(), Tally())
+
+        def checked_notes(row_count: int) -> Mapping:
+            if (row_count, as_digest(written.get["parts"])) != (expected.rows, expected.digest):
+                raise UnstableInput(f"The rows for {self.folder.path} changed. Load them again.")
+            return notes
+
+        dealt = self._dealt(rows, {name: tally.rows for name, tally in fresh.items()})
+        return dealt.observe(written, digest_parts(rows).alias("parts")), checked_notes
+
+    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
+        """The rows in tasks of even size, such that each slice has as few files as it needs."""
+        files = {name: math.ceil(size / ROWS_PER_FILE) for name, size in sizes.items()}
+        large = (F.lit(cell) for pair in files.items() if pair[1] > 1 for cell in pair)
+        own_files = F.create_map(*large).cast("map<string, int>")[self.slice_by]
+        needed = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
+        tasks = max(needed, min(len(files), self.spark.sparkContext.defaultParallelism), 1)
+        return rows.repartition(tasks, self.slice_by, F.pmod(row_hash(rows), own_files))
+
+
+class MonthlyStage(TalliedStage):
+    """A stage of a report that the warehouse delivers in full each day, kept by ``period``.
+
+    Padding does not change a row's month. Null and malformed periods share the slice ``other``.
+    """
+
+    unit, slice_column = "month", ("period", "string")
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, by_period(strip("period")))
+
+    def sync(self, report: DataFrame, append_late: bool = False) -> Restatement:
+        """Make a complete report the whole stage, writing only the months that differ.
+
+        With ``append_late``, a month that is otherwise unchanged keeps its files and gets one more,
+        with the rows whose ``loaded_at`` is later than any staged before.
+        """
+        return self._load_all(report, self.notes() if append_late else {}, append_late)
+
+
 def _log_months(row_counts: dict[str, int]) -> None:
     for period, rows in row_counts.items():
         log.info("Backfilled %s: %d rows", period, rows)
 
 
-class DatedStage(Stage):
-    """A stage of daily facts that rewrites only the days whose rows have changed.
+class DatedStage(TalliedStage):
+    """A stage of daily facts. A slice is named by its ISO date, or ``NULL_SLICE`` if undated."""
 
-    Each day is a slice, and so are the undated rows. A load first sums up its rows by day, and
-    compares that with the ``Day`` that was committed with each slice. It reads its input twice,
-    and needs nothing that an earlier process held in memory.
-    """
+    unit, slice_column = "day", ("event_date", "date")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "event_date")
 
-    def days(self) -> Days:
-        """Each slice by its name: the ISO date, or ``NULL_SLICE`` for the undated rows."""
-        state = self.folder.latest().state
-        if state and "days" not in state["notes"]:
-            raise NotStaged(f"{self.folder.path} is not kept by day. Run a complete sync first.")
-        return _recorded_days(state)
-
     def sync(self, report: DataFrame) -> int:
         """Make a complete report the whole stage, undated rows included, and return its size."""
-        rows = read_dates(report)
-        comparable = "days" in self.notes() and self.read([]).dtypes == rows.dtypes
-        return self._load(rows, self.slices() if comparable else None, {"complete": True}).staged
+        return self._load_all(read_dates(report), {"complete": True}).staged
 
     def restate(self, batch: DataFrame, cutoff: date, append_late: bool = False) -> Restatement:
         """Keep the rows dated before ``cutoff``, drop all others and add the whole ``batch``.
@@ -121,12 +319,9 @@ class DatedStage(Stage):
         notes = self.notes()
         if not notes.get("complete"):
             raise NotStaged(f"{self.folder.path} lacks its history. Run a complete sync first.")
-        outdated = [day for day in self.days() if day == NULL_SLICE or day >= cutoff.isoformat()]
+        outdated = [day for day in self.tallies() if day == NULL_SLICE or day >= cutoff.isoformat()]
         return self._load(read_dates(batch), outdated, notes, append_late)
 
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        self._load(change(self.read()), self.days(), self.notes())
-
     def backfill(
         self,
         report: DataFrame,
@@ -157,7 +352,7 @@ class DatedStage(Stage):
 
     def days_holding(self, periods: Collection[str]) -> list[str]:
         """The slices with rows that are booked in any of some periods."""
-        return [name for name, day in self.days().items() if day.periods.keys() & set(periods)]
+        return [name for name, day in self.tallies().items() if day.periods.keys() & set(periods)]
 
     def booked_in(self, periods: Collection[str]) -> DataFrame:
         """The rows of some periods, whatever their dates. No other day's files are opened."""
@@ -165,101 +360,16 @@ class DatedStage(Stage):
 
     def row_counts(self, periods: Collection[str]) -> dict[str, int]:
         """The number of staged rows of some periods, without opening a file."""
-        staged = sum(self.days().values(), Day()).periods
+        staged = sum(self.tallies().values(), Tally()).periods
         return {period: staged.get(period, 0) for period in periods}
 
-    def last_changes(self) -> DataFrame:
-        """What the latest load did to each ``event_date`` that was staged before or after it.
-
-        The columns are ``rows_before``, ``rows_after``, ``changed`` and ``written_rows``. The last
-        is counted in the files that the load added.
-        """
-        state, latest = self._state(), self.folder.latest()
-        previous = self.folder.entry(latest.number - 1)
-        before, after = _recorded_days(previous.state), _recorded_days(state)
-        pairs = {name: (before.get(name, Day()), after.get(name, Day())) for name in before | after}
-        days = self.spark.createDataFrame(
-            [(name, old.rows, new.rows, old != new) for name, (old, new) in pairs.items()],
-            "event_date string, rows_before long, rows_after long, changed boolean",
-        ).withColumn("event_date", F.col("event_date").try_cast("date"))
-        added = self._scan(state, latest.paths - previous.paths)
-        written = added.groupBy("event_date").agg(F.count("*").alias("written_rows"))
-        return fill_zero(with_group_values(days, written, ["event_date"]), "written_rows")
-
-    def _load(
-        self,
-        rows: DataFrame,
-        outdated: Collection[str] | None,
-        notes: Mapping,
-        append_late: bool = False,
-    ) -> Restatement:
-        """Put ``rows`` in the place of the ``outdated`` days. Given None, start afresh."""
-        seen = notes.get("loaded_through", "")
-        is_late = _loaded_at(rows) > F.lit(seen if append_late else None).try_cast("timestamp_ntz")
-        arriving, late, loaded_through = self._summed_up(rows, is_late)
-        before, dropped = {} if outdated is None else self.days(), set(outdated or ())
-        after = {name: day for name, day in before.items() if name not in dropped}
-        after |= {name: after.get(name, Day()) + day for name, day in arriving.items()}
-        changed = {name for name in before | after if before.get(name) != after.get(name)}
-        days = {name: vars(day) for name, day in sorted(after.items())}
-        notes = {**notes, "days": days, "loaded_through": max(seen, loaded_through)}
-
-        folders = self.slices()
-        grown = {
-            name
-            for name in dropped & late.keys()
-            if before[name] + late[name] == after[name] and len(folders[name]) < MAX_FOLDERS
-        }
-        whole = (changed & arriving.keys()) - grown
-        fresh = {name: (late if name in grown else arriving)[name].rows for name in whole | grown}
-        if outdated is None or not self.exists():
-            self.replace(self._dealt(rows, fresh), notes)
-        elif fresh:
-            in_whole, in_grown = (self.slice_by.isin(sorted(names)) for names in (whole, grown))
-            rows = self._dealt(rows.where(in_whole | (in_grown & is_late)), fresh)
-            self.replace_slices((changed & dropped) - grown, rows, notes)
-        else:
-            self.drop_slices(changed, notes)
-
-        removed = sum(before[name].rows for name in dropped)
-        staged = sum(day.rows for day in after.values())
-        result = Restatement(removed, staged, len(changed), sum(fresh.values()))
-        log.info(
-            "Loaded %s: %d rows removed, %d rows now staged; %d days changed, %d rows written; "
-            "replaced copies still hold %d bytes",
-            *(self.folder.path, *vars(result).values(), total_size(self.folder.replaced())),
-        )
-        return result
-
-    def _summed_up(self, rows: DataFrame, is_late: Column) -> tuple[Days, Days, str]:
-        """The days of all rows, those of the late rows alone, and the latest ``loaded_at``.
-
-        It takes one pass, in which each task sends on a row or two per day and period.
-        """
-        days, late_days, loaded_through = {}, {}, ""
-        groups = rows.groupBy(self.slice_by, by_period(), is_late)
-        latest_load = F.max(_loaded_at(rows)).cast("string")
-        sums = groups.agg(F.count("*"), digest_parts(rows.columns), latest_load)
-        for name, period, late, size, parts, latest in sums.collect():
-            for tally in [days, late_days] if late else [days]:
-                tally[name] = tally.get(name, Day()) + Day({period: size}, as_digest(parts))
-            loaded_through = max(loaded_through, latest or "")
-        return days, late_days, loaded_through
-
-    def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-        """The rows in tasks of even size, such that each day has as few files as it needs."""
-        files = {name: math.ceil(size / ROWS_PER_FILE) for name, size in sizes.items()}
-        large = (F.lit(cell) for pair in files.items() if pair[1] > 1 for cell in pair)
-        own_files = F.create_map(*large).cast("map<string, int>")[self.slice_by]
-        needed = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
-        tasks = max(needed, min(len(files), self.spark.sparkContext.defaultParallelism), 1)
-        file = F.pmod(F.xxhash64(*map(quoted, rows.columns)), own_files)
-        return rows.repartition(tasks, "event_date", file)
+    def _typed(self, report: DataFrame) -> DataFrame:
+        return read_dates(report)
 
 
 def _loaded_at(rows: DataFrame) -> Column:
     return F.expr("loaded_at" if "loaded_at" in rows.columns else "NULL").cast("timestamp_ntz")
 
 
-def _recorded_days(state: Mapping) -> Days:
-    return {name: Day(**day) for name, day in state.get("notes", {}).get("days", {}).items()}
+def _differing(first: Tallies, second: Tallies) -> set[str]:
+    return {name for name in first | second if first.get(name) != second.get(name)}

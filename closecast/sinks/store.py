@@ -18,7 +18,7 @@ from closecast.sinks.export import Export
 from closecast.sinks.folder import Folder
 from closecast.sinks.serving import ServingTable
 from closecast.sinks.snapshots import History, Snapshots
-from closecast.sinks.stage import DatedStage, Stage
+from closecast.sinks.stage import DatedStage, MonthlyStage, Stage
 from closecast.sinks.sums import MonthlySums
 from closecast.sinks.table import Table
 
@@ -64,6 +64,9 @@ class Store:
     def dated_stage(self, name: str) -> DatedStage:
         return DatedStage(self.spark, f"{self.root}/{STAGE}/{name}")
 
+    def monthly_stage(self, name: str) -> MonthlyStage:
+        return MonthlyStage(self.spark, f"{self.root}/{STAGE}/{name}")
+
     def sums(self, name: str, keys: Sequence[str], measures: Sequence[str]) -> MonthlySums:
         return MonthlySums(self.dated_stage(name), f"{self.root}/sums/{name}", keys, measures)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from closecast.functions.dates import month_label
 from closecast.functions.numbers import total
 from closecast.functions.periods import period_of
+from closecast.operators.aggregates import DIGESTS
 from closecast.operators.columns import read_numbers, stack
-from closecast.sinks.stage import DatedStage, Day
+from closecast.sinks.stage import DatedStage
 from closecast.sinks.table import NULL_SLICE, Table, by_month
 
 log = logging.getLogger(__name__)
@@ -65,12 +66,16 @@ class MonthlySums(Table):
         return read_numbers(rows, *self.measures)
 
     def _staged_months(self, recent: date) -> tuple[dict[str, list[str]], dict[str, int]]:
-        """The staged days of every month, and the digests of the months that are to be summed."""
-        staged, days = self.stage.days(), defaultdict(list)
+        """The staged days of every month, and the digests of the months that are to be summed.
+
+        A repair counts as a change, since the sums may have been made from the damaged files.
+        """
+        repairs, days = self.stage.repairs(), defaultdict(list)
+        staged = {name: day.digest + repairs[name] for name, day in self.stage.tallies().items()}
         for name in staged:
             days["0" if name == NULL_SLICE else str(int(name[:7].replace("-", "")))].append(name)
         older = (month for month in days if int(month) < int(period_of(recent)))
-        return days, {month: sum(map(staged.get, days[month]), Day()).digest for month in older}
+        return days, {month: sum(map(staged.get, days[month])) % DIGESTS for month in older}
 
     def _summed_months(self) -> dict[str, int]:
         notes = self.notes()

@@ -34,9 +34,10 @@ def by_month(name: str = "event_date") -> Column:
     return or_zero(F.year(name) * 100 + F.month(name))
 
 
-def by_period() -> Column:
+def by_period(period: Column | None = None) -> Column:
     """Slices a table by period. Null and malformed periods share one slice."""
-    return F.when(F.col("period").rlike(r"\A\d{6}\z"), F.col("period")).otherwise("other")
+    period = F.col("period") if period is None else period
+    return F.when(period.rlike(r"\A\d{6}\z"), period).otherwise("other")
 
 
 def by_day() -> Column:
@@ -145,15 +146,16 @@ class Table:
             raise NotWritten(f"Nothing has been written to {self.folder.path}.")
         return state
 
-    def _scan(self, state: dict, paths: Collection[str]) -> DataFrame:
+    def _scan(self, state: dict, paths: Collection[str], **options: str) -> DataFrame:
         schema = StructType.fromJson(state["schema"])
         if not paths:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls)
         folders = [f"{self.folder.path}/{path}" for path in paths]
+        reader = self.spark.read.options(**options)
         if not state.get("partitioned_by"):
-            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
-        reader = self.spark.read.schema(StructType([*schema]).add(WRITE, "string"))
+            return reader.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        reader = reader.schema(StructType([*schema]).add(WRITE, "string"))
         reader = reader.option("basePath", f"{self.folder.path}/{DATA}")
         with listing_in_few_tasks(self.spark, len(folders)):
             return reader.parquet(*folders).select(*map(quoted, schema.names))

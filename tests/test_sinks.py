@@ -87,8 +87,8 @@ def test_restating_keeps_older_rows_and_leaves_older_days_untouched(spark, store
     older = set(stage.read(["2025-11-30", "2025-12-16"]).inputFiles())
 
     batch = auths(spark, "2026-01-05")
-    assert stage.restate(batch, cutoff) == Restatement(3, staged=3, changed_days=4, written=1)
-    assert stage.restate(batch, cutoff) == Restatement(1, staged=3, changed_days=0, written=0)
+    assert stage.restate(batch, cutoff) == Restatement(3, staged=3, changed_slices=4, written=1)
+    assert stage.restate(batch, cutoff) == Restatement(1, staged=3, changed_slices=0, written=0)
     assert staged_days(stage) == ["2025-11-30", "2025-12-16", "2026-01-05"]
     assert len(older) == 2 and older < set(stage.read().inputFiles())
 
