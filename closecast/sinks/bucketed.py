@@ -29,7 +29,7 @@ class BucketedCopy:
         source = [rows.schema.simpleString(), fingerprint(rows), self.keys, buckets]
         entry = self.folder.latest()
         if entry.state.get("source") != source:
-            written = self.folder.new_data_folder()
+            written = self.folder.new_data_folder(entry)
             writer = rows.repartition(buckets, *self.keys).write.bucketBy(buckets, *self.keys)
             with self._passing_name() as name:
                 writer.saveAsTable(name, "parquet", path=self._location(written))

@@ -38,7 +38,8 @@ class Export:
 
         Rows ascend by ``order_by`` across the files, nulls last.
         """
-        previous, folder = self.folder.latest(), self.folder.new_data_folder()
+        previous = self.folder.latest()
+        folder = self.folder.new_data_folder(previous)
         state = {
             "schema": rows.schema.jsonValue(),
             "header": header,

@@ -1,6 +1,7 @@
 """A folder on any Hadoop file system, with a journal that says which of its files are current."""
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable
@@ -81,9 +82,9 @@ class Folder:
         names_in = cache(lambda parent: set(self.children(parent)))
         return [path for path in paths if basename(path) in names_in(dirname(path))]
 
-    def new_data_folder(self) -> str:
-        """A relative path that no write has used."""
-        return f"{DATA}/{WRITE}={uuid.uuid4().hex}"
+    def new_data_folder(self, previous: Entry) -> str:
+        """A relative path that no write has used, named for the entry that is to commit it."""
+        return f"{DATA}/{WRITE}={previous.number + 1}-{uuid.uuid4().hex}"
 
     def size(self, relative: str) -> int:
         """The bytes of the data files in a subfolder."""
@@ -134,6 +135,25 @@ class Folder:
                 copies[path] = Copy(f"{self.path}/{path}", size, state["replaced_at"])
         return [copies[path] for path in self.existing(copies)]
 
+    def abandoned(self) -> list[Copy]:
+        """The folders of writes that failed, or were killed, before they could commit.
+
+        A write counts only once another has taken the entry that it was meant for. From then on it
+        can never become current, so one that is merely slow is not mistaken for abandoned.
+        """
+        last, copies = self.latest().number, []
+        for name in self.children(DATA):
+            named = re.fullmatch(rf"{WRITE}=(\d+)-[0-9a-f]{{32}}", name)
+            if not named or not 0 < (number := int(named[1])) <= last:
+                continue
+            path = f"{DATA}/{name}"
+            if not any(used.startswith(path) for used in self.entry(number).paths):
+                size = self._files.getContentSummary(self._locate(path)).getLength()
+                overtaken = self._files.getFileStatus(self._entry_file(number))
+                since = overtaken.getModificationTime() / 1000
+                copies.append(Copy(f"{self.path}/{path}", size, since))
+        return [copy for copy in copies if copy.size]
+
     def entry(self, number: int) -> Entry:
         if number == 0:
             return Entry(0, {})

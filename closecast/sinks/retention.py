@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Expiry:
-    """Every copy that was due: those ``freed``, and those ``left`` because others wrote them."""
+    """Every copy that was due: ``freed``, or ``left`` because this process did not commit it."""
 
     freed: Sequence[Copy]
     left: Sequence[Copy]
@@ -32,7 +32,10 @@ def total_size(copies: Iterable[Copy]) -> int:
 
 
 def replaced_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterator[Copy]:
-    """The copies that any table under ``root`` replaced at least ``grace`` ago, and still holds."""
+    """The copies that any table under ``root`` replaced at least ``grace`` ago, and still holds.
+
+    What a stopped write left behind counts as replaced by the next write that succeeded.
+    """
     folder, deadline = Folder(spark, root), time() - grace.total_seconds()
     if not folder.latest().number:
         for name in folder.children(folders_only=True):
@@ -41,6 +44,7 @@ def replaced_copies(spark: SparkSession, root: str, grace: timedelta) -> Iterato
     for copy in folder.replaced():
         if copy.replaced_at <= deadline and folder.size(copy.path.removeprefix(f"{folder.path}/")):
             yield copy
+    yield from (copy for copy in folder.abandoned() if copy.replaced_at <= deadline)
 
 
 def expire(spark: SparkSession, root: str, grace: timedelta) -> Expiry:

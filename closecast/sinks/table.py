@@ -168,7 +168,8 @@ class Table:
         partition_column = kept.get("partitioned_by") if kept else self.partition_column
         slices = {name: own for name, own in kept.get("slices", {}).items() if name not in dropped}
         rows, observation = counted(rows)
-        for name, path in self._write(rows, partition_column).items():
+        folder = self.folder.new_data_folder(previous)
+        for name, path in self._write(rows, folder, partition_column).items():
             slices[name] = [*slices.get(name, []), path]
         row_count = observation.get["rows"]
         state = {
@@ -180,9 +181,8 @@ class Table:
         self.folder.commit(previous, state)
         return row_count
 
-    def _write(self, rows: DataFrame, partition_column: str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, folder: str, partition_column: str | None) -> dict[str, str]:
         """Write to a new folder and return the relative path of each slice in it."""
-        folder = self.folder.new_data_folder()
         if self.slice_by is None:
             rows.write.parquet(f"{self.folder.path}/{folder}")
             return {UNSLICED: folder}

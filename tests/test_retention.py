@@ -3,6 +3,7 @@ import subprocess
 import sys
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -89,3 +90,21 @@ def test_a_new_process_reports_every_due_copy_with_its_bytes_and_removes_none(sp
         file.unlink()
     freed = store.expire(NO_GRACE).freed
     assert [(c.path, str(c.size)) for c in freed] == [(r["path"], r["bytes"]) for r in reported[1:]]
+
+
+@pytest.mark.parametrize("kind", ["stage", "export", "snapshots"])
+def test_a_stopped_write_is_reported_once_it_can_no_longer_commit(spark, store, kind):
+    table = getattr(store, kind)("numbers")
+    rows = spark.range(5).selectExpr("id", "DATE '2026-06-15' AS load_date")
+    table.replace(rows)
+    held = data_bytes(store)
+    with patch.object(folder.Folder, "commit", side_effect=OSError), pytest.raises(OSError):
+        table.replace(rows)
+    stopped = data_bytes(store) - held
+    assert store.expire(NO_GRACE) == NOTHING
+
+    table.replace(rows)
+    assert store.expire(AN_HOUR) == NOTHING
+    expiry = store.expire(NO_GRACE)
+    assert (total_size(expiry.freed), total_size(expiry.left)) == (held, stopped)
+    assert table.read().count() == 5 and table.read_all_copies().count() == 10
