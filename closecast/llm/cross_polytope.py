@@ -1,11 +1,13 @@
 """Cross-polytope hashing of directions, with multiprobe (Andoni et al., 2015)."""
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 
 ROTATION_ROUNDS = 3
 
 # The most partial probes that are weighed at once.
-MAX_BEAM_CELLS = 1 << 21
+MAX_WEIGHED = 1 << 20
 
 
 class CrossPolytopeHash:
@@ -14,6 +16,10 @@ class CrossPolytopeHash:
     A function turns a vector by a pseudo-rotation, random signs and a Hadamard transform three
     times over, and takes the nearest signed axis. It strings as many of these together as it
     needs for its bits; the last may look at only some of the axes.
+
+    A bucket's *nearness* to a unit vector is the sum of the turned vector's products with its axes.
+    A query probes its own bucket and all that are at least as near as a ``bar``. Buckets that share
+    their leading bits form a *cell*, whose probes can be listed without those of any other.
     """
 
     def __init__(self, dimensions: int, bits: int, tables: int, seed: int) -> None:
@@ -28,29 +34,72 @@ class CrossPolytopeHash:
         """The bucket of each direction (row) in each table (column)."""
         found = np.zeros((len(directions), self.tables), np.int64)
         for table in range(self.tables):
-            for nearness in self._nearness(directions, table):
-                found[:, table] = found[:, table] * nearness.shape[1] + nearness.argmax(axis=1)
+            for products in self._products(directions, table):
+                found[:, table] = found[:, table] * products.shape[1] + products.argmax(axis=1)
         return found
 
-    def probes(self, directions: np.ndarray, table: int, count: int) -> np.ndarray:
-        """For each direction, the ``count`` buckets of a table whose axes are nearest in sum."""
-        step = max(1, MAX_BEAM_CELLS // min(count * 2 * self.width, self.bucket_count))
-        parts = (directions[first : first + step] for first in range(0, len(directions), step))
-        return np.concatenate([self._beam(part, table, count) for part in parts])
-
-    def _beam(self, directions: np.ndarray, table: int, count: int) -> np.ndarray:
-        rows = len(directions)
-        buckets, sums = np.zeros((rows, 1), np.int64), np.zeros((rows, 1), np.float32)
-        for nearness in self._nearness(directions, table):
-            corners = nearness.shape[1]
-            sums = (sums[:, :, None] + nearness[:, None, :]).reshape(rows, -1)
-            best = np.argpartition(-sums, min(count, sums.shape[1]) - 1, axis=1)[:, :count]
-            sums = np.take_along_axis(sums, best, axis=1)
-            buckets = np.take_along_axis(buckets, best // corners, axis=1) * corners
-            buckets += best % corners
-        return buckets
-
-    def _nearness(self, directions: np.ndarray, table: int) -> list[np.ndarray]:
+    def nearness(self, directions: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """How near each direction (row) is to a given bucket of each table (column)."""
+        sums, rows = np.zeros(buckets.shape), np.arange(len(directions))
+        for table, rest in enumerate(buckets.T):
+            for products in reversed(self._products(directions, table)):
+                rest, corner = np.divmod(rest, products.shape[1])
+                sums[:, table] += products[rows, corner]
+        return sums
+
+    def visited(
+        self, directions: np.ndarray, table: int, bar: float, cells: int
+    ) -> Iterator[np.ndarray]:
+        """For each direction, those of a table's ``cells`` that hold any of its probes."""
+
+        def least(losses: np.ndarray, _: int) -> np.ndarray:
+            return losses.min(axis=2)
+
+        return self._reached(directions, table, bar, cells, least, cells)
+
+    def probes(
+        self, directions: np.ndarray, table: int, bar: float, cells: int = 1, cell: int = 0
+    ) -> Iterator[np.ndarray]:
+        """For each direction, the buckets that it probes in one cell, numbered within that cell."""
+
+        def inside(losses: np.ndarray, later_cells: int) -> np.ndarray:
+            return losses[:, cell // later_cells % losses.shape[1]]
+
+        return self._reached(directions, table, bar, cells, inside, self.bucket_count // cells)
+
+    def _reached(
+        self,
+        directions: np.ndarray,
+        table: int,
+        bar: float,
+        cells: int,
+        choices: Callable[[np.ndarray, int], np.ndarray],
+        outcomes: int,
+    ) -> Iterator[np.ndarray]:
+        """For each direction, all ways to make one choice per rotation and stay above the bar.
+
+        ``choices`` gets what each signed axis loses against the best, in groups by the bits that it
+        gives the cell, and the number of cells that later rotations tell apart.
+        """
+        step = max(1, MAX_WEIGHED // max(outcomes, 2 * self.width))
+        for first in range(0, len(directions), step):
+            block = directions[first : first + step]
+            rotations, rows = self._products(block, table), np.arange(len(block))
+            best = sum((products.max(axis=1) for products in rotations), np.zeros(len(block)))
+            slack = np.maximum(best - bar, 0).astype(np.float32)
+            numbers, later_cells = np.zeros_like(rows), cells
+            for products in rotations:
+                groups = min(later_cells, products.shape[1])
+                later_cells //= groups
+                losses = np.ascontiguousarray(products.max(axis=1, keepdims=True) - products)
+                losses = choices(losses.reshape(len(block), groups, -1), later_cells)[rows]
+                affordable = np.flatnonzero(losses <= slack[:, None])
+                way, choice = np.divmod(affordable, losses.shape[1])
+                rows, numbers = rows[way], numbers[way] * losses.shape[1] + choice
+                slack = slack[way] - losses.take(affordable)
+            yield from np.split(numbers, rows.searchsorted(np.arange(1, len(block))))
+
+    def _products(self, directions: np.ndarray, table: int) -> list[np.ndarray]:
         """For each rotation of a table, the turned directions' products with the signed axes."""
         padded = np.zeros((self.width, len(directions)), np.float32)
         padded[: directions.shape[1]] = directions.T
@@ -67,7 +116,10 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     """The fast Walsh-Hadamard transform of each column, scaled to keep its length."""
     height, count = columns.shape
     result = np.ascontiguousarray(columns * height**-0.5)
+    spare = np.empty_like(result)
     for level in range(height.bit_length() - 1):
-        halves = result.reshape(-1, 2, count << level)
-        halves[:, 0], halves[:, 1] = halves[:, 0] + halves[:, 1], halves[:, 0] - halves[:, 1]
+        halves, into = (side.reshape(-1, 2, count << level) for side in (result, spare))
+        np.add(halves[:, 0], halves[:, 1], out=into[:, 0])
+        np.subtract(halves[:, 0], halves[:, 1], out=into[:, 1])
+        result, spare = spare, result
     return result

@@ -1,16 +1,18 @@
 """Approximate nearest neighbours by inner product."""
 
 import math
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import from_lists, mix, ranges, run_starts, spread, to_lists
+from closecast.llm.arrays import from_lists, offsets_of, ranges, run_starts, to_lists
 from closecast.llm.cross_polytope import CrossPolytopeHash
+from closecast.llm.short_codes import Codes, encode
 from closecast.llm.tasks import Columns, map_slices
 from closecast.operators.joins import lookup, pair_up
 from closecast.operators.ranking import first_rows
@@ -18,40 +20,84 @@ from closecast.runtime import materialize
 
 HITS = "query_id long, vec_id long, score double"
 
+# A query's candidates, and the cells in which codes could not tell its candidates apart.
+SHORTLIST = "query_id long, vec_id array<long>, undecided array<long>"
+BOUNDS = f"{SHORTLIST}, low array<double>, high array<double>"
+
 # A task searches about this many vector components, for about this many queries.
 TILE_COMPONENTS = 1 << 22
 TILE_QUERIES = 4096
 
 SLICE_COMPONENTS = 1 << 16
 
+# If codes leave this many candidates per place open in a tile, its cell is searched by vectors.
+UNDECIDED_FACTOR = 8
+
 # Hashing scales all vectors by one length, and would crowd them together if a few were far longer.
-# So those that exceed this quantile by this factor stay out, in a bucket that all queries probe.
+# So those that exceed this quantile by this factor stay out, in a cell that all queries visit.
 USUAL_LENGTHS, OUTSIZE_FACTOR = 0.98, 1.25
 OUTSIZE = -1
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Where vectors go. Each table's buckets are dealt into ``cells``, the units of work."""
+    """Where vectors and queries go. Each table is cut into ``cells``, the units of work."""
 
     hashes: CrossPolytopeHash
     dimensions: int
     longest: float
     cells: int
+    bar: float = -math.inf
 
-    def buckets(self, vectors: pa.Array) -> np.ndarray:
+    @property
+    def cell_buckets(self) -> int:
+        return self.hashes.bucket_count // self.cells
+
+    def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """One more component makes all vectors equally long, so that angles rank products."""
-        scaled = np.clip(_matrix(vectors, self.dimensions) / self.longest, -2, 2)
+        scaled = np.clip(vectors / self.longest, -2, 2)
         rest = 1 - (scaled**2).sum(axis=1, keepdims=True)
         buckets = self.hashes.buckets(np.hstack([scaled, np.sqrt(np.maximum(rest, 0))]))
         return np.where(rest < -1e-9, OUTSIZE, buckets)
 
-    def probes(self, queries: pa.Array, table: int, count: int) -> np.ndarray:
-        matrix = _matrix(queries, self.dimensions)
-        return self.hashes.probes(matrix / np.abs(matrix).max(axis=1, keepdims=True), table, count)
+    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's cell in each table, and its bucket there or, if outsize, the table."""
+        buckets, tables = self.buckets(vectors), np.arange(self.hashes.tables)
+        cells, within = np.divmod(buckets, self.cell_buckets)
+        outsize = buckets == OUTSIZE
+        cells = np.where(outsize, OUTSIZE, tables * self.cells + cells)
+        return cells, np.where(outsize, tables, within)
+
+    def visited(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells that each query has to visit."""
+        tables, directions = range(self.hashes.tables), _directions(queries)
+        for own in zip(*(self.hashes.visited(directions, t, self.bar, self.cells) for t in tables)):
+            yield np.concatenate([[OUTSIZE], *(t * self.cells + own[t] for t in tables)])
+
+    def probed(self, queries: np.ndarray, cell: int, buckets: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the rows that it probes of a cell's sorted ``buckets``."""
+        if cell == OUTSIZE:
+            return repeat(np.arange(len(buckets)), len(queries))
+        table, place = divmod(cell, self.cells)
+        sizes = np.bincount(buckets, minlength=self.cell_buckets)
+        starts = offsets_of(sizes)
+        probes = self.hashes.probes(_directions(queries), table, self.bar, self.cells, place)
+        return (ranges(starts[wanted], sizes[wanted]) for wanted in probes)
+
 
-    def cell(self, table: np.ndarray | int, buckets: np.ndarray) -> np.ndarray:
-        return table * self.cells + spread(mix(buckets), self.cells)
+@dataclass(frozen=True)
+class _Tile:
+    """Some queries, some ``held`` vectors or codes, and the rows of those that each one probes."""
+
+    query_ids: np.ndarray
+    queries: np.ndarray
+    held: pa.Table | pa.RecordBatch
+    probed: Iterable[np.ndarray | slice]
+    cell: int | None = None
+
+    def places(self, count: int) -> int:
+        """How many rows surely hold ``count`` ids other than a query's own."""
+        return count + 1 + len(self.held) - len(self.held["id"].unique())
 
 
 @dataclass(frozen=True)
@@ -59,9 +105,14 @@ class NeighbourSearch:
     """Finds the ``count`` vectors with the largest inner product for each query.
 
     Every vector is hashed into ``tables`` cross-polytope tables with about ``bucket_size``
-    vectors to a bucket. A query probes the most promising buckets of each table, and what they
-    hold is ranked by exact products in double precision. The number of probes is fitted so that
-    ``recall`` is reached against brute force, for at most ``sample_queries`` of the queries.
+    vectors to a bucket. A query probes the most promising buckets of each table. How far it goes is
+    fitted so that ``recall`` is reached against brute force, for at most ``sample_queries`` of the
+    queries.
+
+    The tables hold ids and short codes, which bound each product from both sides. Candidates that
+    surely lose drop out, and each other one gets one exact product in double precision, however
+    many tables found it. Where a crowd is too alike for its codes, the query goes to the vectors
+    instead. Either way the result is that of ranking all candidates exactly.
     """
 
     count: int = 20
@@ -82,27 +133,35 @@ class NeighbourSearch:
         null or non-finite component. Shorter vectors count as padded with zeros. A repeated id
         counts once, with its best product. If either table is empty, so is the result.
         """
-        # Of equal vectors, only the smallest ids can be among anyone's nearest.
-        vectors = _usable(vectors).distinct()
-        vectors = first_rows(vectors, ["vector"], ["id"], self.count + 1).drop("position")
-        vectors, queries = materialize(vectors), materialize(_usable(queries))
+        vectors = self._contenders(_usable(vectors))
+        queries = materialize(_usable(queries).distinct())
         if vectors.isEmpty() or queries.isEmpty():
             nothing = vectors.limit(0).selectExpr("id AS query_id", "id AS vec_id", "0D AS score")
             return self._nearest(nothing)
 
         index = self._fit_index(vectors, queries)
-        members = self._members(vectors, index)
-        probes = self._probes(queries, index, self._fit_probe_count(vectors, queries, index))
-        found = materialize(self._nearest(self._scan(members, probes, index)))
-
-        served = found.where(F.col("rank") == self.count).select(F.col("query_id").alias("id"))
-        short = materialize(pair_up(queries, served, ["id"], "left_anti"))
-        if short.isEmpty():
-            return found
-        first_table = F.explode(F.sequence(F.lit(0), F.lit(index.cells - 1).cast("long")))
-        all_buckets = F.lit(None).cast("array<long>")
-        sweeps = short.select("*", first_table.alias("cell"), all_buckets.alias("probed"))
-        return self._nearest(found.drop("rank").unionByName(self._scan(members, sweeps, index)))
+        index = replace(index, bar=self._fit_bar(vectors, queries, index))
+        visits = self._visits(queries, index)
+        bounds = self._scan(self._members(vectors, index), visits, index, self._bounds, BOUNDS)
+        shortlists = materialize(self._shortlists(bounds))
+        pairs = shortlists.select("query_id", F.explode("vec_id").alias("vec_id"))
+        hits = self._scored(pairs, vectors, queries, index)
+
+        undecided = shortlists.selectExpr("query_id AS id", "explode(undecided) AS cell")
+        if not undecided.isEmpty():
+            again = pair_up(visits, undecided, ["id", "cell"], "left_semi")
+            hits = hits.unionByName(self._exact_scan(vectors, materialize(again), index))
+        return self._filled_up(materialize(self._nearest(hits)), vectors, queries, index)
+
+    def _contenders(self, vectors: DataFrame) -> DataFrame:
+        """Of equal vectors, only the smallest ids can be among anyone's nearest."""
+        keyed = vectors.withColumn("key", F.xxhash64("vector"))
+        shared = materialize(keyed.groupBy("key").count().where("count > 1").select("key"))
+        if shared.isEmpty():
+            return vectors
+        copies, others = (lookup(keyed, shared, ["key"], how) for how in ("left_semi", "left_anti"))
+        copies = first_rows(copies.distinct(), ["vector"], ["id"], self.count + 1)
+        return materialize(others.select("id", "vector").union(copies.select("id", "vector")))
 
     def _fit_index(self, vectors: DataFrame, queries: DataFrame) -> _Index:
         length = F.aggregate("vector", F.lit(0.0), lambda total, part: F.hypot(total, part))
@@ -114,87 +173,70 @@ class NeighbourSearch:
         dimensions = vectors.union(queries).agg(F.max(F.size("vector"))).first()[0]
         bits = max(0, round(math.log2(rows / self.bucket_size)))
         hashes = CrossPolytopeHash(dimensions + 1, bits, self.tables, self.seed)
-        cells = math.ceil(rows * dimensions / self.tile_components)
-        return _Index(hashes, dimensions, longest, cells)
+        cell_bits = (math.ceil(rows * dimensions / self.tile_components) - 1).bit_length()
+        return _Index(hashes, dimensions, longest, 1 << min(cell_bits, bits))
 
-    def _fit_probe_count(self, vectors: DataFrame, queries: DataFrame, index: _Index) -> int:
-        """About the fewest probes per table that find enough true neighbours of the sample."""
+    def _fit_bar(self, vectors: DataFrame, queries: DataFrame, index: _Index) -> float:
+        """The highest bar at which probes find enough true neighbours of the sample."""
         sample = queries.orderBy(F.xxhash64("id"), "vector").limit(self.sample_queries).toArrow()
         ids, matrix = sample["id"].to_numpy(), _matrix(sample["vector"], index.dimensions)
 
         def brute_force(batch: pa.RecordBatch) -> Columns:
-            return self._hits(ids, matrix, batch, [slice(None)] * len(ids))
+            return self._hits(_Tile(ids, matrix, batch, repeat(slice(None))))
 
         truth = self._nearest(map_slices(vectors, brute_force, HITS, "vector"))
         truth = F.broadcast(truth.select("query_id", F.col("vec_id").alias("id")))
         truth = vectors.join(truth, "id").dropDuplicates(["query_id", "id"]).toArrow()
         if not len(truth):
-            return 1
+            return math.inf
         order = np.argsort(ids, kind="stable")
         asker = order[np.searchsorted(ids[order], truth["query_id"].to_numpy())]
-        # Each query's buckets are moved into a range of their own, to look them all up at once.
-        apart = np.arange(len(ids))[:, None] * index.hashes.bucket_count
-        buckets = index.buckets(truth["vector"])
-        wanted, always_found = apart[asker] + buckets, buckets[:, 0] == OUTSIZE
-
-        def recall(probes: int) -> float:
-            met = [
-                np.isin(wanted[:, table], apart + index.probes(sample["vector"], table, probes))
-                for table in range(self.tables)
-            ]
-            return np.any([always_found, *met], axis=0).mean()
-
-        probes = 1
-        while probes < index.hashes.bucket_count and recall(probes) < self.recall:
-            probes = min(math.ceil(probes * 1.25), index.hashes.bucket_count)
-        return probes
-
-    def _members(self, vectors: DataFrame, index: _Index) -> DataFrame:
-        """Each vector with its ``cell`` and ``bucket`` in each table; if outsize, in the first."""
+        buckets = index.buckets(_matrix(truth["vector"], index.dimensions))
+        nearest = index.hashes.nearness(_directions(matrix)[asker], buckets).max(axis=1)
+        found_up_to = np.sort(np.where(buckets[:, 0] == OUTSIZE, math.inf, nearest))
+        return float(found_up_to[-max(1, math.ceil(self.recall * len(truth)))])
+
+    def _members(self, vectors: DataFrame, index: _Index, coded: bool = True) -> DataFrame:
+        """Each id once per table with its ``cell`` and ``bucket``, and its code or its vector."""
 
         def place(batch: pa.RecordBatch) -> Columns:
-            buckets = index.buckets(batch["vector"])
-            cells = index.cell(np.arange(self.tables), buckets)
+            matrix = _matrix(batch["vector"], index.dimensions)
             offsets = np.arange(len(batch) + 1) * self.tables
-            return {
-                "cell": to_lists(cells.ravel(), offsets),
-                "bucket": to_lists(buckets.ravel(), offsets),
-            }
+            cells, buckets = (to_lists(own.ravel(), offsets) for own in index.places(matrix))
+            return {"cell": cells, "bucket": buckets} | ({"code": encode(matrix)} if coded else {})
 
-        schema = f"{vectors.schema.toDDL()}, cell array<long>, bucket array<long>"
+        carried = "id long, code binary" if coded else vectors.schema.toDDL()
+        schema = f"{carried}, cell array<long>, bucket array<long>"
         placed = materialize(map_slices(vectors, place, schema, "vector", SLICE_COMPONENTS))
-        members = placed.select("id", "vector", F.inline(F.arrays_zip("cell", "bucket")))
-        return members.where((F.col("bucket") != OUTSIZE) | (F.col("cell") < index.cells))
-
-    def _probes(self, queries: DataFrame, index: _Index, count: int) -> DataFrame:
-        """Each query once per ``cell`` that it visits, with the buckets ``probed`` there."""
-
-        def visit(batch: pa.RecordBatch) -> Columns:
-            tables = range(self.tables)
-            buckets = np.hstack([index.probes(batch["vector"], table, count) for table in tables])
-            buckets = np.insert(buckets, 0, OUTSIZE, axis=1)
-            cells = index.cell(np.append(0, np.repeat(tables, count)), buckets)
-            order = np.argsort(cells, axis=1)
-            cells, buckets = (np.take_along_axis(x, order, 1).ravel() for x in (cells, buckets))
-            rows = np.repeat(np.arange(len(batch)), self.tables * count + 1)
-            starts = np.flatnonzero(run_starts(rows, cells))
-            return {name: batch[name].take(rows[starts]) for name in ("id", "vector")} | {
-                "cell": cells[starts],
-                "probed": to_lists(buckets, np.append(starts, len(buckets))),
-            }
-
-        schema = f"{queries.schema.toDDL()}, cell long, probed array<long>"
-        size = max(1, TILE_COMPONENTS // (self.tables * count))
-        return materialize(map_slices(queries, visit, schema, "vector", size))
-
-    def _scan(self, members: DataFrame, probes: DataFrame, index: _Index) -> DataFrame:
-        """The best hits of each visit. A crowded cell is cut into tiles along both sides."""
+        members = placed.select(*placed.columns[:2], F.inline(F.arrays_zip("cell", "bucket")))
+        return members.where((F.col("cell") != OUTSIZE) | (F.col("bucket") == 0))
+
+    def _visits(self, queries: DataFrame, index: _Index) -> DataFrame:
+        """Each query once per ``cell`` that it visits. Its probes are listed only there."""
+
+        def route(batch: pa.RecordBatch) -> Columns:
+            return {"cell": _lists(index.visited(_matrix(batch["vector"], index.dimensions)))}
+
+        schema = f"{queries.schema.toDDL()}, cell array<long>"
+        size = max(1, TILE_COMPONENTS // (self.tables * index.cells))
+        routed = materialize(map_slices(queries, route, schema, "vector", size))
+        return routed.withColumn("cell", F.explode("cell"))
+
+    def _scan(
+        self,
+        members: DataFrame,
+        visits: DataFrame,
+        index: _Index,
+        work: Callable[[_Tile], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """What ``work`` makes of each cell. A crowded one is cut into tiles along both sides."""
 
         def pieces(rows: DataFrame, size: float, name: str) -> DataFrame:
             return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
         columns = pieces(members, 2 * self.tile_components / index.dimensions, "across")
-        grid = pair_up(columns, pieces(probes, self.tile_queries, "down"), ["cell"], "inner")
+        grid = pair_up(columns, pieces(visits, self.tile_queries, "down"), ["cell"], "inner")
         grid = materialize(grid)
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -202,39 +244,100 @@ class NeighbourSearch:
             rows = rows.withColumn(own, F.pmod(F.xxhash64("id"), own))
             return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-        def search_tile(held: pa.Table, visits: pa.Table) -> pa.Table:
-            held = held.sort_by("bucket")
-            buckets = held["bucket"].to_numpy()
-            chosen = (_rows_in(buckets, probed) for probed in visits["probed"])
-            matrix = _matrix(visits["vector"], index.dimensions)
-            return pa.table(self._hits(visits["id"].to_numpy(), matrix, held, chosen))
+        def search_tile(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
+            cell, held = key[0].as_py(), held.sort_by("bucket")
+            queries = _matrix(asking["vector"], index.dimensions)
+            probed = index.probed(queries, cell, held["bucket"].to_numpy())
+            return pa.table(work(_Tile(asking["id"].to_numpy(), queries, held, probed, cell)))
 
         tile = ["cell", "across", "down"]
         held = tiled(members, "across", "down").groupBy(*tile)
-        visits = tiled(probes, "down", "across").groupBy(*tile)
-        return held.cogroup(visits).applyInArrow(search_tile, HITS)
+        asking = tiled(visits, "down", "across").groupBy(*tile)
+        return held.cogroup(asking).applyInArrow(search_tile, schema)
+
+    def _exact_scan(self, vectors: DataFrame, visits: DataFrame, index: _Index) -> DataFrame:
+        """The best hits of some visits. Only the vectors of their cells are shuffled."""
+        members = self._members(vectors, index, coded=False)
+        return self._scan(members, visits, index, self._hits, HITS)
+
+    def _bounds(self, tile: _Tile) -> Columns:
+        """For each query, the probed ids whose codes do not rule them out, with their bounds."""
+        ids, codes = tile.held["id"].to_numpy(), Codes(tile.held["code"], tile.queries.shape[1])
+        places, kept, undecided, lows, highs = tile.places(self.count), [], [], [], []
+        for query_id, query, rows in zip(tile.query_ids, tile.queries, tile.probed):
+            low, high = codes.bounds(query, rows)
+            open_ = np.flatnonzero(high >= _largest(low, places))
+            crowded = len(open_) > UNDECIDED_FACTOR * self.count
+            open_ = open_[:0] if crowded else open_[ids[rows[open_]] != query_id]
+            undecided.append(np.full(int(crowded), tile.cell))
+            kept.append(ids[rows[open_]])
+            lows.append(low[open_])
+            highs.append(high[open_])
+        bounds = {"low": _lists(lows, np.float64), "high": _lists(highs, np.float64)}
+        lists = {"vec_id": _lists(kept), "undecided": _lists(undecided)}
+        return {"query_id": tile.query_ids} | lists | bounds
+
+    def _shortlists(self, bounds: DataFrame) -> DataFrame:
+        """Each query's distinct candidates that its finds in all tiles do not rule out.
+
+        The finds of a query may be spread over several slices. Each then keeps a list of its own,
+        which only leaves a few more candidates open.
+        """
 
-    def _hits(
-        self,
-        query_ids: np.ndarray,
-        queries: np.ndarray,
-        held: pa.Table | pa.RecordBatch,
-        chosen: Iterable[np.ndarray | slice],
-    ) -> Columns:
-        """Each query's nearest among its ``chosen`` rows of ``held``, by exact products."""
-        ids, vectors = held["id"].to_numpy(), _matrix(held["vector"], queries.shape[1])
-        # The query's own id and repeated ids may take up some of the first places.
-        places = self.count + 1 + len(ids) - len(np.unique(ids))
+        def merge(batch: pa.RecordBatch) -> Columns:
+            query_ids = batch["query_id"].to_numpy()
+            starts = np.append(np.flatnonzero(run_starts(query_ids)), len(batch))
+            ids, offsets = from_lists(batch["vec_id"])
+            low, high = (from_lists(batch[name])[0] for name in ("low", "high"))
+            kept = []
+            for own in (slice(*ends) for ends in pairwise(offsets[starts])):
+                once = np.unique(ids[own], return_index=True)[1]
+                kept.append(np.unique(ids[own][high[own] >= _largest(low[own][once], self.count)]))
+            cells, offsets = from_lists(batch["undecided"])
+            lists = {"vec_id": _lists(kept), "undecided": to_lists(cells, offsets[starts])}
+            return {"query_id": query_ids[starts[:-1]]} | lists
+
+        by_query = bounds.hint("rebalance", "query_id").sortWithinPartitions("query_id")
+        return map_slices(by_query, merge, SHORTLIST, "vec_id")
+
+    def _scored(
+        self, pairs: DataFrame, vectors: DataFrame, queries: DataFrame, index: _Index
+    ) -> DataFrame:
+        """The exact product of each pair of ids."""
+
+        def score(batch: pa.RecordBatch) -> Columns:
+            sides = (_matrix(batch[name], index.dimensions) for name in ("vector", "query"))
+            return {"score": _products(*sides)}
+
+        pairs = lookup(pairs, vectors.toDF("vec_id", "vector"), ["vec_id"], "inner")
+        pairs = lookup(pairs, queries.toDF("query_id", "query"), ["query_id"], "inner")
+        return map_slices(pairs, score, HITS, "vector", SLICE_COMPONENTS)
+
+    def _hits(self, tile: _Tile) -> Columns:
+        """Each query's nearest among the rows that it probes, by exact products."""
+        ids, places = tile.held["id"].to_numpy(), tile.places(self.count)
+        vectors = _matrix(tile.held["vector"], tile.queries.shape[1])
         hits = [(ids[:0], ids[:0], np.zeros(0))]
-        for query_id, query, rows in zip(query_ids, queries, chosen):
-            # Unlike a matrix product, einsum gives equal vectors exactly equal scores.
-            found, scores = ids[rows], np.einsum("ij,j->i", vectors[rows], query)
-            bar = np.partition(scores, -places)[-places] if len(scores) > places else -np.inf
-            good = np.flatnonzero((scores >= bar) & (found != query_id))
+        for query_id, query, rows in zip(tile.query_ids, tile.queries, tile.probed):
+            found, scores = ids[rows], _products(vectors[rows], query)
+            good = np.flatnonzero((scores >= _largest(scores, places)) & (found != query_id))
             best = good[np.lexsort([found[good], -scores[good]])[:places]]
             hits.append((np.full(len(best), query_id), found[best], scores[best]))
         return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*hits))))
 
+    def _filled_up(
+        self, found: DataFrame, vectors: DataFrame, queries: DataFrame, index: _Index
+    ) -> DataFrame:
+        """The queries that found too few go through every bucket of the first table."""
+        served = found.where(F.col("rank") == self.count).select(F.col("query_id").alias("id"))
+        short = materialize(pair_up(queries, served, ["id"], "left_anti"))
+        if short.isEmpty():
+            return found
+        cells = F.sequence(F.lit(OUTSIZE), F.lit(index.cells - 1).cast("long"))
+        sweeps = short.withColumn("cell", F.explode(cells))
+        swept = self._exact_scan(vectors, sweeps, replace(index, bar=-math.inf))
+        return self._nearest(found.drop("rank").unionByName(swept))
+
     def _nearest(self, hits: DataFrame) -> DataFrame:
         pairs = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = first_rows(pairs, ["query_id"], [F.desc("score"), "vec_id"], self.count)
@@ -243,8 +346,10 @@ class NeighbourSearch:
 
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    finite = F.forall("vector", lambda part: F.abs(part) < math.inf)
-    return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda part: part != 0))
+    peak = F.greatest(F.array_max("vector"), -F.array_min("vector").cast("double"))
+    # Searching an array with a null component gives null, so this test drops those too.
+    numbers = ~F.array_contains("vector", F.lit(math.nan).cast("float"))
+    return rows.where(F.col("id").isNotNull() & numbers & ~peak.isin(0.0, math.inf))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -254,10 +359,21 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _rows_in(buckets: np.ndarray, probed: pa.ListScalar) -> np.ndarray | slice:
-    """The rows of sorted ``buckets`` that a visit probes; all of them if it names none."""
-    if not probed.is_valid:
-        return slice(None)
-    wanted = probed.values.to_numpy()
-    first = buckets.searchsorted(wanted)
-    return ranges(first, buckets.searchsorted(wanted, "right") - first)
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, einsum gives equal vectors exactly equal scores."""
+    return np.einsum("...j,...j->...", vectors, queries)
+
+
+def _largest(values: np.ndarray, place: int) -> float:
+    """The value at a place from the top, or minus infinity if there are fewer."""
+    return np.partition(values, -place)[-place] if len(values) >= place else -math.inf
+
+
+def _lists(parts: Iterable[np.ndarray], dtype: type = np.int64) -> pa.Array:
+    parts = list(parts)
+    return to_lists(np.concatenate([np.zeros(0, dtype), *parts]), offsets_of([*map(len, parts)]))

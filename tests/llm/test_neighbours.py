@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from closecast.llm.cross_polytope import CrossPolytopeHash, hadamard
 from closecast.llm.neighbours import NeighbourSearch
 from closecast.llm.queries import nearest_neighbours
+from closecast.llm.short_codes import Codes, encode
 from tests.llm.support import sample, with_clashing_columns
 from tests.support import frame, values
 
@@ -37,8 +38,31 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 def test_the_first_probe_is_the_own_bucket_and_all_probes_are_all_buckets():
     hashes = CrossPolytopeHash(dimensions=6, bits=10, tables=2, seed=0)
     directions = np.random.default_rng(0).normal(size=(50, 6))
-    assert (hashes.probes(directions, 1, 1)[:, 0] == hashes.buckets(directions)[:, 1]).all()
-    assert (np.sort(hashes.probes(directions, 0, 1024)) == np.arange(1024)).all()
+    first = np.array([*hashes.probes(directions, 1, math.inf)])
+    assert (first == hashes.buckets(directions)[:, 1:]).all()
+    assert (np.array([*hashes.probes(directions, 0, -math.inf)]) == np.arange(1024)).all()
+
+
+@pytest.mark.parametrize("cells", [1, 4, 16, 64, 1024])
+def test_cell_by_cell_a_query_probes_just_the_buckets_that_are_near_enough(cells):
+    hashes, bar = CrossPolytopeHash(dimensions=6, bits=10, tables=1, seed=0), 2.0
+    for direction in np.random.default_rng(0).normal(size=(5, 1, 6)):
+        nearness = hashes.nearness(direction.repeat(1024, 0), np.arange(1024)[:, None])[:, 0]
+        [visited], size = hashes.visited(direction, 0, bar, cells), 1024 // cells
+        probes = [c * size + next(hashes.probes(direction, 0, bar, cells, c)) for c in visited]
+        assert all(map(len, probes))
+        assert [*np.concatenate(probes)] == [*np.flatnonzero(nearness >= min(bar, nearness.max()))]
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 1000])
+def test_codes_bound_every_product_closely_whatever_the_lengths(dimensions):
+    draw = np.random.default_rng(dimensions)
+    vectors = draw.normal(size=(300, dimensions)) * 10.0 ** draw.integers(-40, 38, (300, 1))
+    codes, lengths = Codes(encode(vectors), dimensions), np.linalg.norm(vectors, axis=1)
+    for query, length in zip(vectors[:30], lengths):
+        low, high = codes.bounds(query, np.arange(300))
+        assert (low <= vectors @ query).all() and (vectors @ query <= high).all()
+        assert (high - low <= 0.05 * length * lengths).all()
 
 
 def test_recall_on_the_sample(spark, data_root):
@@ -58,13 +82,21 @@ def test_recall_with_unequal_lengths_a_crowd_of_copies_and_small_tiles(spark):
 
 
 def test_one_far_longer_vector_hardly_adds_to_the_exact_products(spark, data_root, monkeypatch):
-    def count_products(search, members, probes, index):
-        visits = probes.select("cell", F.explode("probed").alias("bucket"))
-        products.append(visits.join(members, ["cell", "bucket"]).count())
-        return scan(search, members, probes, index)
+    def count_estimates(search, members, visits, index, *work):
+        def probed(tile):
+            return {"rows": [sum(map(len, tile.probed))]}
+
+        counts = scan(search, members, visits, index, probed, "rows long")
+        estimates.append(counts.agg(F.sum("rows")).first()[0])
+        return scan(search, members, visits, index, *work)
+
+    def count_products(search, pairs, *tables):
+        products.append(pairs.count())
+        return scored(search, pairs, *tables)
 
-    products, scan = [], NeighbourSearch._scan
-    monkeypatch.setattr(NeighbourSearch, "_scan", count_products)
+    estimates, products, scan, scored = [], [], NeighbourSearch._scan, NeighbourSearch._scored
+    monkeypatch.setattr(NeighbourSearch, "_scan", count_estimates)
+    monkeypatch.setattr(NeighbourSearch, "_scored", count_products)
     given = values(sample(spark, str(data_root / "sf0.1"), "embeddings"), "vec_id", "embedding")
     vectors = np.float32([vector for _, vector in given])
     for factor in (1, 100):
@@ -72,7 +104,23 @@ def test_one_far_longer_vector_hardly_adds_to_the_exact_products(spark, data_roo
         rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
         found = NeighbourSearch().search(rows, rows.where("vec_id % 20 = 0"))
         assert recall_of(found, vectors) >= 0.93
-    assert products[1] <= 1.3 * products[0] and max(products) < len(vectors) ** 2 / 20
+    assert estimates[1] <= 1.3 * estimates[0] and max(estimates) < len(vectors) ** 2 / 20
+    assert len(estimates) == 2 and max(products) < 1.5 * found.count()
+
+
+def test_codes_lose_nothing_against_exact_products_of_all_candidates(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = (draw.normal(size=(900, 16)) * draw.lognormal(0, 0.3, (900, 1))).astype(np.float32)
+    vectors[::3] = vectors[0] + draw.normal(0, 1e-4, (300, 16))
+    rows = frame(spark, SCHEMA, enumerate(vectors.tolist()))
+    search, queries = NeighbourSearch(tile_components=4000), rows.where("vec_id % 20 = 0")
+    by_codes = values(search.search(rows, queries))
+
+    def score_all(search, pairs, vectors, queries, index):
+        return search._exact_scan(vectors, search._visits(queries, index), index)
+
+    monkeypatch.setattr(NeighbourSearch, "_scored", score_all)
+    assert by_codes == values(search.search(rows, queries))
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
