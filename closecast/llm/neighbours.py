@@ -20,7 +20,7 @@ from closecast.runtime import materialize
 
 HITS = "query_id long, vec_id long, score double"
 
-# A query's candidates, and the cells in which codes could not tell its candidates apart.
+# A query's candidates, and the slots of those that codes could not tell apart.
 SHORTLIST = "query_id long, vec_id array<long>, undecided array<long>"
 BOUNDS = f"{SHORTLIST}, low array<double>, high array<double>"
 
@@ -30,7 +30,7 @@ TILE_QUERIES = 4096
 
 SLICE_COMPONENTS = 1 << 16
 
-# If codes leave this many candidates per place open in a tile, its cell is searched by vectors.
+# If codes leave this many candidates per place open in a tile, the query goes to their vectors.
 UNDECIDED_FACTOR = 8
 
 # Hashing scales all vectors by one length, and would crowd them together if a few were far longer.
@@ -41,7 +41,10 @@ OUTSIZE = -1
 
 @dataclass(frozen=True)
 class _Index:
-    """Where vectors and queries go. Each table is cut into ``cells``, the units of work."""
+    """Where vectors and queries go.
+
+    Each table is cut into ``cells``, the units of work. *Slots* number the buckets of all tables.
+    """
 
     hashes: CrossPolytopeHash
     dimensions: int
@@ -60,13 +63,17 @@ class _Index:
         buckets = self.hashes.buckets(np.hstack([scaled, np.sqrt(np.maximum(rest, 0))]))
         return np.where(rest < -1e-9, OUTSIZE, buckets)
 
-    def places(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's cell in each table, and its bucket there or, if outsize, the table."""
+    def slots(self, vectors: np.ndarray) -> pa.Array:
+        """Each vector's slot in each table or, if it is outsize, only the slot for those."""
         buckets, tables = self.buckets(vectors), np.arange(self.hashes.tables)
-        cells, within = np.divmod(buckets, self.cell_buckets)
-        outsize = buckets == OUTSIZE
-        cells = np.where(outsize, OUTSIZE, tables * self.cells + cells)
-        return cells, np.where(outsize, tables, within)
+        usual = buckets != OUTSIZE
+        slots = np.where(usual, tables * self.hashes.bucket_count + buckets, OUTSIZE)
+        taken = usual | (tables == 0)
+        return to_lists(slots[taken], offsets_of(taken.sum(axis=1)))
+
+    def with_cell(self, rows: DataFrame) -> DataFrame:
+        """The rows with the ``cell`` of their ``slot``."""
+        return rows.withColumn("cell", F.shiftright("slot", self.cell_buckets.bit_length() - 1))
 
     def visited(self, queries: np.ndarray) -> Iterator[np.ndarray]:
         """The cells that each query has to visit."""
@@ -74,12 +81,12 @@ class _Index:
         for own in zip(*(self.hashes.visited(directions, t, self.bar, self.cells) for t in tables)):
             yield np.concatenate([[OUTSIZE], *(t * self.cells + own[t] for t in tables)])
 
-    def probed(self, queries: np.ndarray, cell: int, buckets: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the rows that it probes of a cell's sorted ``buckets``."""
+    def probed(self, queries: np.ndarray, cell: int, slots: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the rows that it probes of a cell's sorted ``slots``."""
         if cell == OUTSIZE:
-            return repeat(np.arange(len(buckets)), len(queries))
+            return repeat(np.arange(len(slots)), len(queries))
         table, place = divmod(cell, self.cells)
-        sizes = np.bincount(buckets, minlength=self.cell_buckets)
+        sizes = np.bincount(slots % self.cell_buckets, minlength=self.cell_buckets)
         starts = offsets_of(sizes)
         probes = self.hashes.probes(_directions(queries), table, self.bar, self.cells, place)
         return (ranges(starts[wanted], sizes[wanted]) for wanted in probes)
@@ -93,7 +100,6 @@ class _Tile:
     queries: np.ndarray
     held: pa.Table | pa.RecordBatch
     probed: Iterable[np.ndarray | slice]
-    cell: int | None = None
 
     def places(self, count: int) -> int:
         """How many rows surely hold ``count`` ids other than a query's own."""
@@ -141,17 +147,26 @@ class NeighbourSearch:
 
         index = self._fit_index(vectors, queries)
         index = replace(index, bar=self._fit_bar(vectors, queries, index))
-        visits = self._visits(queries, index)
-        bounds = self._scan(self._members(vectors, index), visits, index, self._bounds, BOUNDS)
+        members, visits = self._members(vectors, index), self._visits(queries, index)
+        bounds = self._scan(members, visits, index, self._bounds, BOUNDS)
         shortlists = materialize(self._shortlists(bounds))
         pairs = shortlists.select("query_id", F.explode("vec_id").alias("vec_id"))
         hits = self._scored(pairs, vectors, queries, index)
 
-        undecided = shortlists.selectExpr("query_id AS id", "explode(undecided) AS cell")
+        undecided = shortlists.selectExpr("query_id AS id", "explode(undecided) AS slot")
         if not undecided.isEmpty():
-            again = pair_up(visits, undecided, ["id", "cell"], "left_semi")
-            hits = hits.unionByName(self._exact_scan(vectors, materialize(again), index))
-        return self._filled_up(materialize(self._nearest(hits)), vectors, queries, index)
+            slots = materialize(undecided.select("slot").distinct())
+            crowds = lookup(members, slots, ["slot"], "left_semi")
+            again = pair_up(visits, index.with_cell(undecided), ["id", "cell"], "left_semi")
+            hits = hits.unionByName(self._exact_scan(crowds, vectors, materialize(again), index))
+        found = materialize(self._nearest(hits))
+
+        served = found.where(F.col("rank") == self.count).select(F.col("query_id").alias("id"))
+        short = materialize(pair_up(queries, served, ["id"], "left_anti"))
+        if short.isEmpty():
+            return found
+        swept = self._sweep(members, vectors, short, index)
+        return self._nearest(found.drop("rank").unionByName(swept))
 
     def _contenders(self, vectors: DataFrame) -> DataFrame:
         """Of equal vectors, only the smallest ids can be among anyone's nearest."""
@@ -196,20 +211,16 @@ class NeighbourSearch:
         found_up_to = np.sort(np.where(buckets[:, 0] == OUTSIZE, math.inf, nearest))
         return float(found_up_to[-max(1, math.ceil(self.recall * len(truth)))])
 
-    def _members(self, vectors: DataFrame, index: _Index, coded: bool = True) -> DataFrame:
-        """Each id once per table with its ``cell`` and ``bucket``, and its code or its vector."""
+    def _members(self, vectors: DataFrame, index: _Index) -> DataFrame:
+        """Each vector's ``id`` and ``code``, once for each ``slot`` that it has."""
 
         def place(batch: pa.RecordBatch) -> Columns:
             matrix = _matrix(batch["vector"], index.dimensions)
-            offsets = np.arange(len(batch) + 1) * self.tables
-            cells, buckets = (to_lists(own.ravel(), offsets) for own in index.places(matrix))
-            return {"cell": cells, "bucket": buckets} | ({"code": encode(matrix)} if coded else {})
+            return {"code": encode(matrix), "slot": index.slots(matrix)}
 
-        carried = "id long, code binary" if coded else vectors.schema.toDDL()
-        schema = f"{carried}, cell array<long>, bucket array<long>"
+        schema = "id long, code binary, slot array<long>"
         placed = materialize(map_slices(vectors, place, schema, "vector", SLICE_COMPONENTS))
-        members = placed.select(*placed.columns[:2], F.inline(F.arrays_zip("cell", "bucket")))
-        return members.where((F.col("cell") != OUTSIZE) | (F.col("bucket") == 0))
+        return index.with_cell(placed.withColumn("slot", F.explode("slot")))
 
     def _visits(self, queries: DataFrame, index: _Index) -> DataFrame:
         """Each query once per ``cell`` that it visits. Its probes are listed only there."""
@@ -245,31 +256,44 @@ class NeighbourSearch:
             return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
         def search_tile(key: tuple[pa.Scalar, ...], held: pa.Table, asking: pa.Table) -> pa.Table:
-            cell, held = key[0].as_py(), held.sort_by("bucket")
-            queries = _matrix(asking["vector"], index.dimensions)
-            probed = index.probed(queries, cell, held["bucket"].to_numpy())
-            return pa.table(work(_Tile(asking["id"].to_numpy(), queries, held, probed, cell)))
+            held, queries = held.sort_by("slot"), _matrix(asking["vector"], index.dimensions)
+            probed = index.probed(queries, key[0].as_py(), held["slot"].to_numpy())
+            return pa.table(work(_Tile(asking["id"].to_numpy(), queries, held, probed)))
 
         tile = ["cell", "across", "down"]
         held = tiled(members, "across", "down").groupBy(*tile)
         asking = tiled(visits, "down", "across").groupBy(*tile)
         return held.cogroup(asking).applyInArrow(search_tile, schema)
 
-    def _exact_scan(self, vectors: DataFrame, visits: DataFrame, index: _Index) -> DataFrame:
-        """The best hits of some visits. Only the vectors of their cells are shuffled."""
-        members = self._members(vectors, index, coded=False)
-        return self._scan(members, visits, index, self._hits, HITS)
+    def _exact_scan(
+        self, members: DataFrame, vectors: DataFrame, visits: DataFrame, index: _Index
+    ) -> DataFrame:
+        """The best hits of some visits among some members, by their vectors instead of codes."""
+        slots = materialize(members.groupBy("id").agg(F.collect_set("slot").alias("slot")))
+        held = materialize(lookup(vectors, slots, ["id"], "inner"))
+        held = index.with_cell(held.withColumn("slot", F.explode("slot")))
+        return self._scan(held, visits, index, self._hits, HITS)
+
+    def _sweep(
+        self, members: DataFrame, vectors: DataFrame, queries: DataFrame, index: _Index
+    ) -> DataFrame:
+        """The best hits of some queries in every bucket of the first table."""
+        cells = F.sequence(F.lit(OUTSIZE), F.lit(index.cells - 1).cast("long"))
+        visits = queries.withColumn("cell", F.explode(cells))
+        everyone = members.where(F.col("cell") < index.cells)
+        return self._exact_scan(everyone, vectors, visits, replace(index, bar=-math.inf))
 
     def _bounds(self, tile: _Tile) -> Columns:
         """For each query, the probed ids whose codes do not rule them out, with their bounds."""
-        ids, codes = tile.held["id"].to_numpy(), Codes(tile.held["code"], tile.queries.shape[1])
+        ids, slots = (tile.held[name].to_numpy() for name in ("id", "slot"))
+        codes = Codes(tile.held["code"], tile.queries.shape[1])
         places, kept, undecided, lows, highs = tile.places(self.count), [], [], [], []
         for query_id, query, rows in zip(tile.query_ids, tile.queries, tile.probed):
             low, high = codes.bounds(query, rows)
             open_ = np.flatnonzero(high >= _largest(low, places))
             crowded = len(open_) > UNDECIDED_FACTOR * self.count
+            undecided.append(np.unique(slots[rows[open_]]) if crowded else slots[:0])
             open_ = open_[:0] if crowded else open_[ids[rows[open_]] != query_id]
-            undecided.append(np.full(int(crowded), tile.cell))
             kept.append(ids[rows[open_]])
             lows.append(low[open_])
             highs.append(high[open_])
@@ -293,8 +317,8 @@ class NeighbourSearch:
             for own in (slice(*ends) for ends in pairwise(offsets[starts])):
                 once = np.unique(ids[own], return_index=True)[1]
                 kept.append(np.unique(ids[own][high[own] >= _largest(low[own][once], self.count)]))
-            cells, offsets = from_lists(batch["undecided"])
-            lists = {"vec_id": _lists(kept), "undecided": to_lists(cells, offsets[starts])}
+            slots, offsets = from_lists(batch["undecided"])
+            lists = {"vec_id": _lists(kept), "undecided": to_lists(slots, offsets[starts])}
             return {"query_id": query_ids[starts[:-1]]} | lists
 
         by_query = bounds.hint("rebalance", "query_id").sortWithinPartitions("query_id")
@@ -325,19 +349,6 @@ class NeighbourSearch:
             hits.append((np.full(len(best), query_id), found[best], scores[best]))
         return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*hits))))
 
-    def _filled_up(
-        self, found: DataFrame, vectors: DataFrame, queries: DataFrame, index: _Index
-    ) -> DataFrame:
-        """The queries that found too few go through every bucket of the first table."""
-        served = found.where(F.col("rank") == self.count).select(F.col("query_id").alias("id"))
-        short = materialize(pair_up(queries, served, ["id"], "left_anti"))
-        if short.isEmpty():
-            return found
-        cells = F.sequence(F.lit(OUTSIZE), F.lit(index.cells - 1).cast("long"))
-        sweeps = short.withColumn("cell", F.explode(cells))
-        swept = self._exact_scan(vectors, sweeps, replace(index, bar=-math.inf))
-        return self._nearest(found.drop("rank").unionByName(swept))
-
     def _nearest(self, hits: DataFrame) -> DataFrame:
         pairs = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = first_rows(pairs, ["query_id"], [F.desc("score"), "vec_id"], self.count)

@@ -34,7 +34,7 @@ class Codes:
 
     def __init__(self, encoded: pa.Array | pa.ChunkedArray, dimensions: int) -> None:
         codes = from_binary(encoded)[0].view(_layout(dimensions))
-        self.digits, self.steps = codes["digits"].astype(np.float32), _steps(codes)
+        self.digits, self.steps = codes["digits"].copy(), _steps(codes)
         single_precision = LARGEST_DIGIT * dimensions**1.5 * 2.0**-21
         self.errors = codes["loss"] * (math.sqrt(dimensions) / 2 / LOSS_PARTS) + single_precision
 
@@ -44,7 +44,7 @@ class Codes:
         By Cauchy-Schwarz, an estimate is off by at most the query's length times that of the loss.
         """
         length = math.hypot(*query.tolist())
-        estimates = self.digits.take(rows, axis=0) @ (query / length).astype(np.float32)
+        estimates = np.float32(self.digits.take(rows, axis=0)) @ np.float32(query / length)
         errors, units = self.errors.take(rows), self.steps.take(rows) * length
         return (estimates - errors) * units, (estimates + errors) * units
 

@@ -38,8 +38,10 @@ def test_the_fast_transform_is_the_hadamard_matrix():
 def test_the_first_probe_is_the_own_bucket_and_all_probes_are_all_buckets():
     hashes = CrossPolytopeHash(dimensions=6, bits=10, tables=2, seed=0)
     directions = np.random.default_rng(0).normal(size=(50, 6))
-    first = np.array([*hashes.probes(directions, 1, math.inf)])
-    assert (first == hashes.buckets(directions)[:, 1:]).all()
+    for direction, own in zip(directions[:, None], hashes.buckets(directions)):
+        [first] = hashes.probes(direction, 1, math.inf)
+        ties = hashes.nearness(direction.repeat(len(first), 0), np.column_stack([first, first]))
+        assert own[1] in first and len(set(ties[:, 1])) == 1
     assert (np.array([*hashes.probes(directions, 0, -math.inf)]) == np.arange(1024)).all()
 
 
@@ -117,7 +119,8 @@ def test_codes_lose_nothing_against_exact_products_of_all_candidates(spark, monk
     by_codes = values(search.search(rows, queries))
 
     def score_all(search, pairs, vectors, queries, index):
-        return search._exact_scan(vectors, search._visits(queries, index), index)
+        members, visits = search._members(vectors, index), search._visits(queries, index)
+        return search._exact_scan(members, vectors, visits, index)
 
     monkeypatch.setattr(NeighbourSearch, "_scored", score_all)
     assert by_codes == values(search.search(rows, queries))
