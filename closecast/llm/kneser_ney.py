@@ -17,7 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import from_binary, from_lists, mix, segment_sums, to_lists
+from closecast.llm.arrays import (
+    from_binary,
+    from_lists,
+    mix,
+    owners_of,
+    run_starts,
+    segment_sums,
+    to_lists,
+)
 from closecast.llm.tasks import Columns, count_keys, map_slices
 from closecast.llm.texts import byte_grams, surrounded
 from closecast.operators.joins import lookup, pair_up
@@ -31,6 +39,9 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
 SHARD_GRAMS = 500_000
 
+# A task answers about this many requests to a shard.
+TILE_REQUESTS = 1_000_000
+
 # So many of the most frequent n-grams are broadcast, at 16 bytes each.
 BROADCAST_GRAMS = 4_000_000
 
@@ -105,9 +116,7 @@ class KneserNey:
         order = self.order
 
         def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            hashes, own, contexts, backoff = (from_lists(shard[name])[0] for name in ARRAYS)
-            model = (hashes, own), (contexts, backoff)
-            found = _probabilities(asked["gram"].to_numpy(), order, *model)
+            found = _probabilities(asked["gram"].to_numpy(), order, *_arrays_of(shard))
             return pa.table({"gram": asked["gram"], "log_probability": np.log(found)})
 
         asked = grams.select("gram", _shard(self.shard_count).alias("shard")).groupBy("shard")
@@ -118,8 +127,8 @@ class KneserNey:
         """The ``perplexity`` per byte, the text's end included, for each ``text_key`` of ``texts``.
 
         The most frequent n-grams, at most ``broadcast_grams``, are scored where the texts are
-        read. Only the rare ones travel to the shards. So one pass over the texts gives the exact
-        result, however large the model is.
+        read. Only the rare ones travel to the shards, once for each text that has them. So one pass
+        over the texts gives the exact result, however large the model is.
         """
         order, frequent = self.order, self.log_probabilities(self._frequent(broadcast_grams))
         known = _hash_array(*(cells.to_numpy() for cells in frequent.toArrow().columns))
@@ -134,19 +143,52 @@ class KneserNey:
             return {
                 "length": np.diff(offsets),
                 "known": segment_sums(logs, offsets, np.float64),
-                "rare": to_lists(grams[rare], rare.searchsorted(offsets)),
-            }
+            } | _counted_per_text(grams[rare], rare.searchsorted(offsets))
 
-        schema = "text_key long, length long, known double, rare array<long>"
+        schema = "text_key long, length long, known double, rare array<long>, times array<int>"
         scored = map_slices(texts.select("text_key", "text"), score, schema)
         scored = materialize(scored.dropDuplicates(["text_key"]))
-        rare = scored.select("text_key", F.explode("rare").alias("gram"))
-        answered = lookup(rare, self.log_probabilities(rare.select("gram").distinct()), ["gram"])
-        rest = answered.groupBy("text_key").agg(F.sum("log_probability").alias("rest"))
+        rest = self._rare_sums(scored.where("size(rare) > 0").select("text_key", "rare", "times"))
         return pair_up(scored, rest, ["text_key"]).selectExpr(
             "text_key", "exp(-(known + coalesce(rest, 0)) / length) AS perplexity"
         )
 
+    def _rare_sums(self, texts: DataFrame) -> DataFrame:
+        """As ``rest``, the sum of the log probabilities of each text's ``rare`` n-grams.
+
+        A slice of texts sends each shard one row of arrays. A shard that is asked for much is
+        copied to several tasks, and each answers with one sum per text.
+        """
+        order, shard_count = self.order, self.shard_count
+
+        def pack(batch: pa.RecordBatch) -> Columns:
+            (grams, offsets), (times, _) = from_lists(batch["rare"]), from_lists(batch["times"])
+            keys = batch["text_key"].to_numpy()[owners_of(offsets)]
+            homes = _home(grams >> 8 & 0xFFFF, shard_count).astype(np.int32)
+            by_home = np.argsort(homes, kind="stable")
+            starts = np.flatnonzero(run_starts(homes[by_home]))
+            columns = {"text_key": keys, "rare": grams, "times": times}
+            bounds = np.append(starts, len(grams))
+            lists = {name: to_lists(cells[by_home], bounds) for name, cells in columns.items()}
+            return lists | {"shard": homes[by_home[starts]]}
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            keys, grams, times = (from_lists(asked[n])[0] for n in ("text_key", "rare", "times"))
+            logs = times * np.log(_probabilities(grams, order, *_arrays_of(shard)))
+            keys, owner = np.unique(keys, return_inverse=True)
+            return pa.table({"text_key": keys, "rest": np.bincount(owner, logs).astype(np.float64)})
+
+        schema = "shard int, text_key array<long>, rare array<long>, times array<int>"
+        packs = materialize(map_slices(texts, pack, schema, "rare", TILE_REQUESTS))
+        tiles = F.ceil(F.sum(F.size("times")) / TILE_REQUESTS).alias("tiles")
+        tiles = materialize(packs.groupBy("shard").agg(tiles))
+        own, every = F.pmod(F.xxhash64("text_key"), "tiles"), F.expr("sequence(0, tiles - 1)")
+        asked = lookup(packs, tiles, ["shard"], "inner").withColumn("tile", own)
+        copies = lookup(self.shards, tiles, ["shard"], "inner").withColumn("tile", F.explode(every))
+        asked, copies = (side.drop("tiles").groupBy("shard", "tile") for side in (asked, copies))
+        sums = asked.cogroup(copies).applyInArrow(answer, "text_key long, rest double")
+        return sums.groupBy("text_key").agg(F.sum("rest").alias("rest"))
+
     def _frequent(self, limit: int) -> DataFrame:
         """The n-grams with counts above the lowest power of two that leaves at most ``limit``."""
         magnitude = F.floor(F.log2("count")).alias("magnitude")
@@ -198,7 +240,26 @@ def _suffix(length: int) -> Column:
 
 
 def _shard(shard_count: int) -> Column:
-    return F.pmod(F.hash(F.shiftright("gram", 8).bitwiseAND(0xFFFF)), F.lit(shard_count))
+    return _home(F.shiftright("gram", 8).bitwiseAND(0xFFFF), shard_count).cast("int")
+
+
+def _home(two_bytes: Column | np.ndarray, shard_count: int) -> Column | np.ndarray:
+    """A multiplicative hash modulo a prime, which Spark and NumPy work out alike."""
+    return two_bytes * 40503 % 65537 % shard_count
+
+
+def _arrays_of(shard: pa.Table) -> tuple[HashArray, HashArray]:
+    hashes, own, contexts, backoff = (from_lists(shard[name])[0] for name in ARRAYS)
+    return (hashes, own), (contexts, backoff)
+
+
+def _counted_per_text(grams: np.ndarray, offsets: np.ndarray) -> Columns:
+    """Each text's distinct n-grams as ``rare``, and how many ``times`` it has each."""
+    for own in np.split(grams, offsets[1:-1]):
+        own.sort()
+    starts = np.flatnonzero(run_starts(grams, owners_of(offsets)))
+    times, bounds = np.diff(starts, append=len(grams)), starts.searchsorted(offsets)
+    return {"rare": to_lists(grams[starts], bounds), "times": to_lists(np.int32(times), bounds)}
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

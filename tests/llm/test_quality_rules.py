@@ -170,3 +170,15 @@ def test_both_ends_of_the_band_reject_and_odd_rows_get_a_verdict(spark, sample_d
 def test_tables_without_any_text(spark, texts):
     verdicts = QualityRules().judge(documents(spark, texts))
     assert values(verdicts, "n_words", "base_failed", "kept") == [(0, True, False)] * len(texts)
+
+
+def test_packed_requests_to_many_busy_shards_give_the_same_perplexities(
+    spark, sample_dir, monkeypatch
+):
+    monkeypatch.setattr("closecast.llm.kneser_ney.SHARD_GRAMS", 20_000)
+    monkeypatch.setattr("closecast.llm.kneser_ney.TILE_REQUESTS", 50_000)
+    texts = sample(spark, sample_dir, "documents").selectExpr("doc_id AS text_key", "text")
+    model = KneserNey.fit(texts)
+    in_place, asked = (dict(model.perplexities(texts, most).collect()) for most in (10**7, 0))
+    assert model.shard_count > 2 and len(asked) == texts.count()
+    assert asked == pytest.approx(in_place, rel=1e-9)
