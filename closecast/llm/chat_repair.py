@@ -1,19 +1,20 @@
 """Repairing logged conversations, so that user and assistant take turns and nothing is blank."""
 
 import hashlib
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from closecast.llm.arrays import from_binary, run_starts
 from closecast.llm.role_grammar import (
     DELETE,
     INSERT,
@@ -38,8 +39,9 @@ PART = ["conv_id", "part"]
 ORDER = ["turn", "role", "text"]
 
 SENTENCE_ENDS = [".", "!", "?"]
-LEGAL_NEIGHBOURS = {"su", "ua", "au"}
-TALLIES = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+LEGAL_NEIGHBOURS = ["su", "ua", "au"]
+FAULTS = ["blank", "duplicate", "truncated"]
+TALLIES = ["gaps", *FAULTS, "illegal", "cost"]
 
 PASSAGES = "array<struct<audit: string, roles: string, cost: long, entry: long, exit: long>>"
 SCRIPTS = "array<struct<first_step: long, audit: string, roles: string>>"
@@ -194,14 +196,20 @@ def summarise(edits: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
-        listed = (row for batch in batches for row in batch.to_pylist())
-        chats = groupby(listed, itemgetter("conv_id"))
-        summaries = ({"conv_id": conv_id, **_summary(steps)} for conv_id, steps in chats)
-        for rows in batched(summaries, 4096):
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        for rows in batched(_summaries(batches), 4096):
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "step")
-    return map_batches(ordered, run, schema)
+    steps = ordered.select(
+        "conv_id",
+        "turn",
+        "edit",
+        "cost",
+        *(F.col("fault").eqNullSafe(name).alias(name) for name in FAULTS),
+        F.substring("role", 1, 1).alias("initial"),
+        F.concat(F.lit("\n"), "new_role", F.lit(":"), "text").alias("line"),
+    )
+    return map_batches(steps, run, schema)
 
 
 def _chained(parts: list[list[dict]]) -> list[dict]:
@@ -212,20 +220,64 @@ def _chained(parts: list[list[dict]]) -> list[dict]:
     return scripts
 
 
-def _summary(steps: Iterable[dict]) -> dict:
-    tally, audit, digest = Counter(), bytearray(), hashlib.sha256()
-    last_turn, last_role, separator = None, None, ""
-    for step in steps:
-        tally.update({step["fault"]: 1, "cost": step["cost"]})
-        audit += step["edit"].encode()
-        if step["edit"] != INSERT:
-            if last_turn is not None:
-                tally["gaps"] += max(step["turn"] - last_turn - 1, 0)
-            if last_role is not None:
-                tally["illegal"] += last_role[:1] + step["role"][:1] not in LEGAL_NEIGHBOURS
-            last_turn, last_role = step["turn"], step["role"]
-        if step["edit"] != DELETE:
-            digest.update(f"{separator}{step['new_role']}:{step['text']}".encode())
-            separator = "\n"
-    counts = {name: tally[name] for name in TALLIES}
-    return counts | {"audit": audit.decode(), "repaired_sha256": digest.hexdigest()}
+class _Summary:
+    """A conversation's summary so far."""
+
+    def __init__(self, conv_id: object) -> None:
+        self.conv_id, self.tallies = conv_id, 0
+        self.audit, self.digest, self.has_lines = bytearray(), hashlib.sha256(), False
+
+    def extend(self, tallies: np.ndarray, edits: memoryview, lines: memoryview) -> None:
+        """Take in further steps. Each of the ``lines`` has a line feed before it."""
+        self.tallies = self.tallies + tallies
+        self.audit += edits
+        self.digest.update(lines if self.has_lines else lines[1:])
+        self.has_lines |= len(lines) > 0
+
+    def row(self) -> tuple:
+        return self.conv_id, *self.tallies.tolist(), self.audit.decode(), self.digest.hexdigest()
+
+
+def _summaries(batches: Batches) -> Iterator[tuple]:
+    """The row of each conversation in ordered steps, which may go on from one batch to the next."""
+    chat = None
+    for batch, tallies in _tallied(batches):
+        starts = np.flatnonzero(run_starts(np.asarray(batch["conv_id"])))
+        bounds = np.append(starts, len(batch))
+        joined = (_joined(batch[name], bounds) for name in ("edit", "line"))
+        conv_ids = batch["conv_id"].take(starts).to_pylist()
+        for conv_id, *steps in zip(conv_ids, np.add.reduceat(tallies, starts), *joined):
+            if chat and chat.conv_id != conv_id:
+                yield chat.row()
+                chat = None
+            chat = chat or _Summary(conv_id)
+            chat.extend(*steps)
+    if chat:
+        yield chat.row()
+
+
+def _tallied(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Each batch with what its steps (rows) add to the ``TALLIES`` (columns)."""
+    last = None
+    for batch in filter(len, batches):
+        logged = np.flatnonzero(pc.not_equal(batch["edit"], INSERT))
+        steps = pa.table(batch.select(["conv_id", "turn", "initial"]))
+        turns = steps.take(logged)
+        both = pa.concat_tables([last or steps.take(pa.nulls(1, pa.int64())), turns])
+        before, last = both.slice(0, len(turns)), both.slice(len(turns))
+
+        follows = np.asarray(pc.equal(before["conv_id"], turns["conv_id"]).fill_null(False))
+        distance = np.asarray(pc.subtract_checked(turns["turn"], before["turn"]).fill_null(0))
+        neighbours = pc.binary_join_element_wise(before["initial"], turns["initial"], "")
+        legal = np.asarray(pc.is_in(neighbours, pa.array(LEGAL_NEIGHBOURS)))
+        added = {name: np.zeros(len(batch), np.int64) for name in ("gaps", "illegal")}
+        added["gaps"][logged] = follows * np.maximum(distance - 1, 0)
+        added["illegal"][logged] = follows & ~legal
+        yield batch, np.column_stack([(added if n in added else batch)[n] for n in TALLIES])
+
+
+def _joined(cells: pa.Array, bounds: np.ndarray) -> Iterator[memoryview]:
+    """The bytes of each run of cells, without a copy. A null has none."""
+    data, offsets = from_binary(cells)
+    view = memoryview(data)
+    return (view[first:end] for first, end in pairwise(offsets[bounds].tolist()))

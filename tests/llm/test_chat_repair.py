@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.llm.chat_repair import ChatRepairer, summarise
 from closecast.llm.role_grammar import Costs, cheapest_route, passages
+from closecast.runtime import materialize, settings
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, values
 
@@ -127,3 +128,15 @@ def test_a_very_long_conversation_gets_one_repair(spark):
 
 def test_no_turns_give_no_rows(spark):
     assert summarise(ChatRepairer().edit(frame(spark, TURNS, []))).isEmpty()
+
+
+def test_a_summary_is_the_same_wherever_batches_cut_its_conversation(spark):
+    # These chats are made up for the test.
+    rows = [(1, 0, "user", " "), (1, 3, "assistant", "Yes"), (1, 7, "assistant", "Néé.")]
+    rows += [(2, None, "user", "Hi."), (2, 2, "", "Well?"), (3, 0, "user", "")]
+    turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
+    edits = materialize(ChatRepairer().edit(turns))
+    whole = values(summarise(edits))
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1"}):
+        assert values(summarise(edits)) == whole
+    assert [row[:2] for row in whole] == [(1, 5), (2, 0), (3, 0)]
