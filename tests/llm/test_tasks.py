@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,3 +24,16 @@ def test_entries_reach_their_shard_in_packs_that_do_not_thin_out(spark, shards,
     received = exchange.gather(packs, receive, "home long, total long").collect()
     assert sorted(home for home, _ in received) == list(range(shards))
     assert sum(total for _, total in received) == count * (count - 1) // 2
+
+
+def test_bytes_per_entry_stay_level_up_to_a_hundred_thousand_shards():
+    def bytes_per_entry(exchange):
+        entries = exchange._addressed({"number": numbers, "route": mix(numbers)})
+        packs = pa.table(exchange._pack(entries, {"number": "long"}, exchange._first_width()))
+        assert len(packs) <= exchange.fan_out
+        return packs.nbytes / len(numbers)
+
+    numbers = np.arange(300_000)
+    sizes = [bytes_per_entry(Exchange(shards)) for shards in (512, 1000, 100_000)]
+    # Beyond one hop, an entry also carries the four bytes of its address.
+    assert sizes == pytest.approx([8, 12, 12], abs=0.05)
