@@ -17,10 +17,11 @@ from closecast.jobs.line import Line, Run
 from closecast.runtime import build_session
 from closecast.sinks.backup import IncompleteBackup
 from closecast.sinks.folder import NotWritten
-from closecast.sinks.stage import UnstableInput
+from closecast.sinks.stage import ExcessiveLoss, UnstableInput
 from closecast.sinks.store import DESTINATIONS, EXPORT, SERVING, Store
 from closecast.sources import loading
 from closecast.sources.files import read_sheet
+from closecast.sources.rejects import TooManyRejects
 from closecast.sources.schemas import SCHEMAS
 from closecast.sources.sheets import SHEETS
 from closecast.sources.warehouse import Warehouse
@@ -44,17 +45,39 @@ STREAMS = {
     "orphan_alerts": start_orphan_alerts,
 }
 
+# Errors that tell the operator what to do, and so need no traceback.
+REFUSALS = (
+    NotWritten,
+    UnstableInput,
+    ExcessiveLoss,
+    IncompleteBackup,
+    TooManyRejects,
+    loading.InvalidSheet,
+)
+
+
+def share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError("a share lies between 0 and 1")
+    return float(text)
+
+
 SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables"},
     "--store": {"required": True, "help": "folder with the stages and the published results"},
     "--run-date": {"type": date.fromisoformat, "help": "yyyy-mm-dd; today if left out"},
     "--append-late": {"action": "store_true", "help": "extend days and months that gained rows"},
+    "--max-loss": {"type": share, "default": 1.0, "help": "share of rows that a load may withdraw"},
 }
 
 
 def ingest(options: argparse.Namespace) -> None:
     """Replace a table of a data folder by exported report files."""
-    loading.load_extract(_warehouse(options), options.table, options.path, options.format)
+    export = _warehouse(options), options.table, options.path
+    if options.rejects:
+        loading.salvage_extract(*export, options.rejects, options.format, options.max_rejected)
+    else:
+        loading.load_extract(*export, options.format)
 
 
 def load_sheet(options: argparse.Namespace) -> None:
@@ -104,11 +127,22 @@ def list_changes(options: argparse.Namespace) -> None:
 def audit(options: argparse.Namespace) -> int:
     """Read the stages, and print the days and months whose files are not as they were written."""
     slices = stages.audit(Store(build_session(), options.store), options.stage)
-    damaged = slices.where("damaged").drop("damaged")
-    if damaged.isEmpty():
-        return 0
-    _print_csv(damaged.orderBy("stage", "slice"))
-    return 1
+    return _print_findings(slices, "damaged")
+
+
+def drift(options: argparse.Namespace) -> int:
+    """Print the staged days and months that differ from what the warehouse has now."""
+    return _print_findings(stages.drift(_run(options), options.stage), "stale")
+
+
+def write_drifted_rows(options: argparse.Namespace) -> None:
+    """Write the rows that a complete sync would add to a stage or withdraw from it, as Parquet."""
+    stages.drifted_rows(_run(options), options.stage).write.parquet(options.out)
+
+
+def gather(options: argparse.Namespace) -> None:
+    """Rewrite the days and months that late rows have scattered over many small files."""
+    stages.gather(Store(build_session(), options.store), options.stage, options.min_folders)
 
 
 def repair(options: argparse.Namespace) -> None:
@@ -197,6 +231,14 @@ def follow(options: argparse.Namespace) -> None:
     STREAMS[options.name](stream).awaitTermination()
 
 
+def _print_findings(slices: DataFrame, flag: str) -> int:
+    flagged = slices.where(flag).drop(flag)
+    if flagged.isEmpty():
+        return 0
+    _print_csv(flagged.orderBy("stage", "slice"))
+    return 1
+
+
 def _print_csv(rows: DataFrame) -> None:
     out = csv.writer(sys.stdout, lineterminator="\n")
     out.writerow(rows.columns)
@@ -217,7 +259,8 @@ def _run_date(options: argparse.Namespace) -> date:
 
 def _run(options: argparse.Namespace) -> Run:
     run = Run.over(build_session(), options.data, _run_date(options), options.store)
-    return replace(run, append_late=getattr(options, "append_late", False))
+    store = replace(run.store, max_loss=getattr(options, "max_loss", 1.0))
+    return replace(run, store=store, append_late=getattr(options, "append_late", False))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -235,6 +278,8 @@ def build_parser() -> argparse.ArgumentParser:
     option("table", choices=SCHEMAS)
     option("path", help="a file or a folder of files")
     option("--format", choices=["csv", "json", "orc", "parquet"], default="csv")
+    option("--rejects", help="new folder for CSV or JSON records that do not fit; else they fail")
+    option("--max-rejected", type=share, default=loading.MAX_REJECTED, help="share of all lines")
 
     option = add("load-sheet", load_sheet, "--data")
     option("name", choices=loading.SHEET_LAYOUTS)
@@ -258,7 +303,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("line", choices=DATED_LINES)
     option("--complete", action="store_true", help="replace the whole stage")
 
-    option = add("backfill", backfill, "--data", "--store")
+    option = add("backfill", backfill, "--data", "--store", "--max-loss")
     option("line", choices=DATED_LINES)
     option("first", help="yyyyMM")
     option("last", help="yyyyMM, included")
@@ -268,8 +313,18 @@ def build_parser() -> argparse.ArgumentParser:
     option("report")
 
     add("changes", list_changes, "--store")("stage", choices=stages.FACTS)
-    for option in (add("audit", audit, "--store"), add("repair", repair, "--data", "--store")):
-        option("--stage", action="append", choices=stages.FACTS, help="may be repeated")
+    some_stages = {"action": "append", "choices": stages.FACTS, "help": "may be repeated"}
+    add("audit", audit, "--store")("--stage", **some_stages)
+    add("repair", repair, "--data", "--store")("--stage", **some_stages)
+    add("drift", drift, "--data", "--store")("--stage", **some_stages)
+
+    option = add("drifted-rows", write_drifted_rows, "--data", "--store")
+    option("stage", choices=stages.FACTS)
+    option("--out", required=True, help="new folder for the rows")
+
+    option = add("gather", gather, "--store")
+    option("--stage", **some_stages)
+    option("--min-folders", type=int, default=2, help="leave slices with fewer folders alone")
 
     add("backup", back_up, "--store")("--to", required=True, help="folder of the backup")
     add("restore", restore, "--store")("backup", help="folder of the backup")
@@ -307,6 +362,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("closecast").setLevel(logging.INFO)
     try:
         return options.action(options) or 0
-    except (NotWritten, UnstableInput, IncompleteBackup, loading.InvalidSheet) as error:
+    except REFUSALS as error:
         log.error("%s", error)
         return 1

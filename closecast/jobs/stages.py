@@ -1,6 +1,6 @@
-"""All stages that grow with the business, and checking and mending their files."""
+"""All stages that grow with the business, and checking, mending and tidying them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,17 +38,35 @@ def audit(store: Store, names: Iterable[str] | None = None) -> DataFrame:
     The columns are ``stage``, ``slice``, ``recorded_rows``, ``readable_rows`` and ``damaged``. The
     slice of undated rows is null.
     """
+    return _by_slice(store, names, lambda name: FACTS[name].stage(store).audit())
 
-    def audited(name: str) -> DataFrame:
-        slices = FACTS[name].stage(store).audit()
-        own, *findings = slices.columns
-        label = F.col(own).cast("string").alias("slice")
-        return slices.select(F.lit(name).alias("stage"), label, *findings)
 
-    names = list(names or staged(store))
-    if not names:
-        raise NotStaged(f"Nothing is staged in {store.root}.")
-    return stack(concurrently(store.spark, (partial(audited, name) for name in names)))
+def drift(run: Run, names: Iterable[str] | None = None) -> DataFrame:
+    """Compare each day or month of some stages, or all, with what the warehouse has now.
+
+    A daily sync never goes back beyond six months, so older days slowly fall behind. This shows
+    when a complete sync is due, and what it would write. The columns are ``stage``, ``slice``,
+    ``staged_rows``, ``warehouse_rows`` and ``stale``. The slice of undated rows is null.
+    """
+
+    def compared(name: str) -> DataFrame:
+        return FACTS[name].stage(run.store).drift(_extract(run, name))
+
+    return _by_slice(run.store, names, compared)
+
+
+def drifted_rows(run: Run, name: str) -> DataFrame:
+    """The rows that a stage lacks (``change`` above 0) or that the warehouse has withdrawn."""
+    return FACTS[name].stage(run.store).drifted_rows(_extract(run, name))
+
+
+def gather(
+    store: Store, names: Iterable[str] | None = None, min_folders: int = 2
+) -> dict[str, list[str]]:
+    """Merge the small files that late rows left in some stages, or all, and name the slices."""
+    names = list(dict.fromkeys(names or staged(store)))
+    steps = (partial(FACTS[name].stage(store).gather, min_folders) for name in names)
+    return dict(zip(names, concurrently(store.spark, steps)))
 
 
 def repair(run: Run, names: Iterable[str] | None = None) -> dict[str, list[str]]:
@@ -59,8 +77,28 @@ def repair(run: Run, names: Iterable[str] | None = None) -> dict[str, list[str]]
     """
 
     def repaired(name: str) -> list[str]:
-        facts = FACTS[name]
-        return facts.stage(run.store).repair(run.in_current_zones(facts.extract(run.warehouse)))
+        return FACTS[name].stage(run.store).repair(_extract(run, name))
 
     names = list(dict.fromkeys(names or staged(run.store)))
     return dict(zip(names, concurrently(run.spark, (partial(repaired, name) for name in names))))
+
+
+def _extract(run: Run, name: str) -> DataFrame:
+    return run.in_current_zones(FACTS[name].extract(run.warehouse))
+
+
+def _by_slice(
+    store: Store, names: Iterable[str] | None, examine: Callable[[str], DataFrame]
+) -> DataFrame:
+    """The findings on the slices of some stages, or all, in one table."""
+
+    def labelled(name: str) -> DataFrame:
+        slices = examine(name)
+        own, *findings = slices.columns
+        label = F.col(own).cast("string").alias("slice")
+        return slices.select(F.lit(name).alias("stage"), label, *findings)
+
+    names = list(dict.fromkeys(names or staged(store)))
+    if not names:
+        raise NotStaged(f"Nothing is staged in {store.root}.")
+    return stack(concurrently(store.spark, (partial(labelled, name) for name in names)))

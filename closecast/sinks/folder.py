@@ -109,6 +109,8 @@ class Folder:
         if given_up := sorted(previous.paths - Entry(0, state).paths):
             sizes = {path: self.size(path) for path in given_up}
             state = state | {"replaced": sizes, "replaced_at": time()}
+        if "slices" in previous.state:
+            state = state | {"account_from": self._first_open(previous)}
         draft = self._locate(f"{JOURNAL}/.{uuid.uuid4().hex}")
         entry = self._entry_file(previous.number + 1)
         stream = self._files.create(draft, False)
@@ -127,9 +129,12 @@ class Folder:
         return current
 
     def replaced(self) -> list[Copy]:
-        """The replaced copies whose folders are still there, whichever process wrote them."""
-        copies = {}
-        for number in range(1, self.latest().number + 1):
+        """The replaced copies whose folders are still there, whichever process wrote them.
+
+        Entries are read from the oldest such copy on, so the cost does not grow with a table's age.
+        """
+        latest, copies = self.latest(), {}
+        for number in range(latest.state.get("account_from", 1), latest.number + 1):
             state = self.entry(number).state
             for path, size in state.get("replaced", {}).items():
                 copies[path] = Copy(f"{self.path}/{path}", size, state["replaced_at"])
@@ -163,6 +168,13 @@ class Folder:
         finally:
             stream.close()
 
+    def _first_open(self, latest: Entry) -> int:
+        """The number of the first entry whose replaced copies are not known to be gone."""
+        for number in range(latest.state.get("account_from", 1), latest.number + 1):
+            if any(map(self.size, self.entry(number).state.get("replaced", ()))):
+                return number
+        return latest.number + 1
+
     def _entry_file(self, number: int) -> JavaObject:
         return self._locate(f"{JOURNAL}/{number:012d}.json")
 

@@ -1,17 +1,25 @@
 """Serving tables: the latest results in stable types, for dashboards."""
 
+import logging
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from closecast.operators.changes import DELETED, INSERTED, UNCHANGED, UPDATED, key_changes
 from closecast.operators.columns import quoted, stack
-from closecast.operators.joins import lookup
+from closecast.operators.joins import lookup, narrowed_to
 from closecast.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 POLICIES = ("replace", "add", "update", "upsert")
 
+# What becomes of a key that differs, but that the policy does not let in.
+IGNORED = "ignored"
+
 # A keyed table gets as many partitions as give each about this many rows, within these limits.
 PARTITION_ROWS = 1_000_000
 MIN_PARTITIONS, MAX_PARTITIONS = 8, 4096
@@ -39,6 +47,21 @@ def merged(stored: DataFrame, batch: DataFrame, policy: str, keys: Sequence[str]
     return stack([having(stored, batch, "left_anti"), accepted])
 
 
+def outcomes(
+    stored: DataFrame, batch: DataFrame, policy: str, keys: Sequence[str], name: str = "outcome"
+) -> DataFrame:
+    """Each key of a batch, and whether a policy has it inserted, updated, unchanged or ignored.
+
+    Under ``replace``, the stored keys that the batch lacks are listed too, as deleted.
+    """
+    if policy == "replace":
+        return key_changes(stored, batch, keys, name)
+    changes = key_changes(narrowed_to(stored, batch, keys), batch, keys, name)
+    barred = F.col(name) == F.lit({"add": UPDATED, "update": INSERTED}.get(policy))
+    outcome = F.when(barred, IGNORED).otherwise(F.col(name))
+    return changes.where(F.col(name) != DELETED).withColumn(name, outcome)
+
+
 def merge(table: Table, batch: DataFrame, policy: str, keys: Sequence[str] = ()) -> None:
     """Apply a batch with one row per key to a table. Applying it twice changes nothing more.
 
@@ -64,6 +87,8 @@ class ServingTable(Table):
     Once it has been given keys, it is partitioned by their hash, and a merge or a search opens only
     the partitions of its own keys. The layout is stored with the rows. The table is laid out anew,
     in the same write as a merge, when the keys change or its partitions have doubled in size.
+    Otherwise a merge writes only the partitions in which it inserts or updates a key, so a batch
+    that is sent again writes nothing.
     """
 
     def publish(self, rows: DataFrame, policy: str = "replace", keys: Sequence[str] = ()) -> None:
@@ -77,6 +102,15 @@ class ServingTable(Table):
         elif not self._merge_in_place(batch, policy, keys):
             self._lay_out(merged(self.read(), batch, policy, keys), keys)
 
+    def preview(self, rows: DataFrame, policy: str, keys: Sequence[str]) -> DataFrame:
+        """The ``outcomes`` that publishing ``rows`` would have. Nothing is written."""
+        _check(policy, keys)
+        batch = serving_types(rows)
+        by_key = policy != "replace" and self.notes().get("keys") == sorted(keys)
+        partitions = self._partitions_of(batch) if by_key else None
+        stored = self.read(partitions) if self.exists() else batch.limit(0)
+        return outcomes(stored, batch, policy, keys)
+
     def find(self, wanted: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``wanted`` in all its columns; null equals null."""
         wanted, keys = serving_types(wanted), self.notes().get("keys")
@@ -85,7 +119,7 @@ class ServingTable(Table):
         return lookup(rows, wanted, wanted.columns, "left_semi", nulls_match=True)
 
     def _merge_in_place(self, batch: DataFrame, policy: str, keys: list[str]) -> bool:
-        """Rewrite the batch's partitions, unless the layout no longer fits."""
+        """Rewrite the partitions that the batch changes, unless the layout no longer fits."""
         layout = self.notes()
         if layout.get("keys") != keys:
             return False
@@ -93,10 +127,27 @@ class ServingTable(Table):
             stored = self.read(touched)
             if _partitions(stored.count() * layout["count"] / len(touched) / 2) > layout["count"]:
                 return False
-            rows = self.clustered(merged(stored, batch, policy, keys))
-            self.replace_slices(touched, rows, layout)
+            widens = not set(batch.dtypes) <= set(stored.dtypes)
+            if changed := touched if widens else self._changed_by(stored, batch, policy, keys):
+                batch = batch.where(self.slice_by.isin(list(map(int, changed))))
+                rows = self.clustered(merged(self.read(changed), batch, policy, keys))
+                self.replace_slices(changed, rows, layout)
         return True
 
+    def _changed_by(
+        self, stored: DataFrame, batch: DataFrame, policy: str, keys: list[str]
+    ) -> list[str]:
+        """The partitions in which a merge inserts or updates a key."""
+        found = outcomes(stored, batch, policy, keys, "_outcome").groupBy(self.slice_by, "_outcome")
+        sizes, changed = Counter(), set()
+        for partition, outcome, size in found.count().collect():
+            sizes[outcome] += size
+            if outcome in (INSERTED, UPDATED):
+                changed.add(str(partition))
+        listed = ", ".join(f"{sizes[own]} {own}" for own in (INSERTED, UPDATED, UNCHANGED, IGNORED))
+        log.info("Merging into %d partitions of %s: %s", len(changed), self.folder.path, listed)
+        return sorted(changed)
+
     def _lay_out(self, rows: DataFrame, keys: list[str]) -> None:
         layout = {"keys": keys, "count": _partitions(rows.count())} if keys else {}
         self._slice(**layout)

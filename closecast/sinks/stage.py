@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from closecast.functions.cells import strip
 from closecast.functions.periods import period_range
 from closecast.operators.aggregates import DIGESTS, as_digest, digest_parts, row_hash
+from closecast.operators.changes import row_changes
 from closecast.operators.columns import fill_zero, read_dates, stack
 from closecast.operators.joins import with_group_values
 from closecast.sinks.folder import NotWritten
@@ -38,6 +39,10 @@ class UnstableInput(RuntimeError):
     """A load's input changed while it was being read. The stage is as it was before."""
 
 
+class ExcessiveLoss(RuntimeError):
+    """A load would withdraw too many rows, as if its extract were cut off. Nothing was written."""
+
+
 @dataclass(frozen=True)
 class Tally:
     """What a stage knows of a slice without opening it: its rows per period, and their digest."""
@@ -88,12 +93,20 @@ class TalliedStage(Stage):
     A load first sums up its rows by slice, and compares that with the ``Tally`` that was committed
     with each slice. It needs nothing that an earlier process held in memory. It reads its input a
     second time to write it, and commits only if what it wrote has the digest of the first time.
+
+    A load is refused if the slices that it restates would lose more than the share ``max_loss`` of
+    their rows. Gains in one slice do not make up for losses in another. The slice of undated rows,
+    which every daily sync drops, does not count.
     """
 
     # What a slice is, and the name and type of the column that says which one a row is in.
     unit: str
     slice_column: tuple[str, str]
 
+    def __init__(self, spark: SparkSession, path: str, slice_by: Column | str, max_loss: float):
+        super().__init__(spark, path, slice_by)
+        self.max_loss = max_loss
+
     def tallies(self) -> Tallies:
         """Each slice by its name."""
         state = self.folder.latest().state
@@ -120,6 +133,38 @@ class TalliedStage(Stage):
         written = added.groupBy(self._named(self.slice_by)).agg(F.count("*").alias("written_rows"))
         return fill_zero(with_group_values(slices, written, slices.columns[:1]), "written_rows")
 
+    def drift(self, report: DataFrame) -> DataFrame:
+        """Each slice's ``staged_rows`` and ``warehouse_rows``, and whether it is ``stale``.
+
+        The stale slices are those that a complete sync of ``report`` would change. This reads the
+        report once, opens no staged file and changes nothing.
+        """
+        columns = "staged_rows", "warehouse_rows", "stale"
+        return self._compared(self.tallies(), self._tallied(self._typed(report)), *columns)
+
+    def drifted_rows(self, report: DataFrame) -> DataFrame:
+        """The rows that a complete sync would add or withdraw, with how often as ``change``.
+
+        Only the stale slices are opened and compared.
+        """
+        rows = self._typed(report)
+        stale = _differing(self.tallies(), self._tallied(rows))
+        return row_changes(self.read(stale), rows.where(self.slice_by.isin(sorted(stale))))
+
+    def gather(self, min_folders: int = 2) -> list[str]:
+        """Rewrite each slice that late rows have scattered over so many folders, and name them.
+
+        Rows and digests stay the same, so sums that were kept of them stay valid. If the files no
+        longer hold what was recorded, nothing is committed, and the stage needs a repair first.
+        """
+        folders, tallies = self.slices(), self.tallies()
+        scattered = {n: own for n, own in tallies.items() if len(folders[n]) >= max(min_folders, 2)}
+        if scattered:
+            rows = self.read(scattered)
+            self.replace_slices(scattered, *self._guarded(rows, scattered, self.notes()))
+            log.info("Gathered %d %s of %s", len(scattered), self._key, self.folder.path)
+        return sorted(scattered)
+
     def audit(self) -> DataFrame:
         """Each slice's ``recorded_rows`` and ``readable_rows``, and whether it is ``damaged``.
 
@@ -162,7 +207,10 @@ class TalliedStage(Stage):
 
     def _readable(self) -> Tallies:
         state, paths = self._state(), self.folder.existing(self.folder.latest().paths)
-        return self._summed_up(self._scan(state, paths, **SALVAGE), F.lit(False))[0]
+        return self._tallied(self._scan(state, paths, **SALVAGE))
+
+    def _tallied(self, rows: DataFrame) -> Tallies:
+        return self._summed_up(rows, F.lit(False))[0]
 
     def _compared(self, first: Tallies, second: Tallies, *columns: str) -> DataFrame:
         """Each slice with its number of rows on either side, and whether the sides differ."""
@@ -193,6 +241,7 @@ class TalliedStage(Stage):
         dropped = before.keys() & set(outdated or ())
         after = {name: tally for name, tally in before.items() if name not in dropped}
         after |= {name: after.get(name, Tally()) + tally for name, tally in arriving.items()}
+        self._check_loss(outdated, after)
         changed = _differing(before, after) | set(distrusted)
         notes = {
             "repairs": self.repairs(),
@@ -231,6 +280,18 @@ class TalliedStage(Stage):
         )
         return result
 
+    def _check_loss(self, outdated: Collection[str] | None, after: Tallies) -> None:
+        before = self._recorded(self.folder.latest().state)
+        restated = (before.keys() if outdated is None else before.keys() & outdated) - {NULL_SLICE}
+        held = Counter({name: before[name].rows for name in sorted(restated)})
+        lost = held - Counter({name: tally.rows for name, tally in after.items()})
+        if lost.total() > self.max_loss * held.total():
+            worst = ", ".join(f"{name} ({rows})" for name, rows in lost.most_common(5))
+            raise ExcessiveLoss(
+                f"{self.folder.path} would lose {lost.total()} of {held.total()} restated rows, "
+                f"most of them in {worst}. Check the extract, or allow a greater loss."
+            )
+
     def _summed_up(self, rows: DataFrame, is_late: Column) -> tuple[Tallies, Tallies, str]:
         """The tallies of all rows, those of the late rows alone, and the latest ``loaded_at``.
 
@@ -276,8 +337,8 @@ class MonthlyStage(TalliedStage):
 
     unit, slice_column = "month", ("period", "string")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, by_period(strip("period")))
+    def __init__(self, spark: SparkSession, path: str, max_loss: float = 1.0):
+        super().__init__(spark, path, by_period(strip("period")), max_loss)
 
     def sync(self, report: DataFrame, append_late: bool = False) -> Restatement:
         """Make a complete report the whole stage, writing only the months that differ.
@@ -298,8 +359,8 @@ class DatedStage(TalliedStage):
 
     unit, slice_column = "day", ("event_date", "date")
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "event_date")
+    def __init__(self, spark: SparkSession, path: str, max_loss: float = 1.0):
+        super().__init__(spark, path, "event_date", max_loss)
 
     def sync(self, report: DataFrame) -> int:
         """Make a complete report the whole stage, undated rows included, and return its size."""

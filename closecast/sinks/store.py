@@ -53,19 +53,23 @@ class Report:
 
 @dataclass(frozen=True)
 class Store:
-    """Laid out as ``<root>/<stage or destination>/<name>``."""
+    """Laid out as ``<root>/<stage or destination>/<name>``.
+
+    Its stages of facts refuse a load that would cost over the share ``max_loss`` of their rows.
+    """
 
     spark: SparkSession
     root: str
+    max_loss: float = 1.0
 
     def stage(self, name: str) -> Stage:
         return Stage(self.spark, f"{self.root}/{STAGE}/{name}")
 
     def dated_stage(self, name: str) -> DatedStage:
-        return DatedStage(self.spark, f"{self.root}/{STAGE}/{name}")
+        return DatedStage(self.spark, f"{self.root}/{STAGE}/{name}", self.max_loss)
 
     def monthly_stage(self, name: str) -> MonthlyStage:
-        return MonthlyStage(self.spark, f"{self.root}/{STAGE}/{name}")
+        return MonthlyStage(self.spark, f"{self.root}/{STAGE}/{name}", self.max_loss)
 
     def sums(self, name: str, keys: Sequence[str], measures: Sequence[str]) -> MonthlySums:
         return MonthlySums(self.dated_stage(name), f"{self.root}/sums/{name}", keys, measures)

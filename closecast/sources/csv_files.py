@@ -5,8 +5,9 @@ reads the whole file. Here a first pass over the lines finds out which is the ca
 """
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# The columns that a tolerant read adds: the text of a record that does not fit, and its file.
+MISFIT, SOURCE_FILE = "_misfit", "_source_file"
+STRICT, TOLERANT = {"mode": "FAILFAST"}, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT}
+
 
 def _record_form(never_quoted: str) -> str:
     """Cells that are either quoted as a whole or have no quote, and perhaps a carriage return."""
@@ -39,16 +44,24 @@ PLAIN_LINE, WHOLE_RECORD = _record_form(r"\r"), _record_form(r"\uFFFF")
 ONLY_PADDING = r"\A[\x00-\x0C\x0E-\x20]+\r?\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, tolerant: bool = False
+) -> DataFrame:
     """The records of CSV files with a header each. One that does not fit the schema is an error.
 
     Files in which every line is a record are simply split. In others, the lines of a record are
     put together again first. Only where that is not safe, because quotes stand in the middle of
     cells, or not needed, because no such file is large, does each file go to a single task.
+
+    A ``tolerant`` read keeps the records that do not fit, and adds ``MISFIT`` and ``SOURCE_FILE``.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST")
-    reader = reader.options(header=True, enforceSchema=False)
+    columns, mode = (with_misfit(schema), TOLERANT) if tolerant else (schema, STRICT)
+
+    def scan(multi_line: bool) -> DataFrame:
+        reader = spark.read.schema(columns).options(**CSV_OPTIONS, **mode)
+        rows = reader.csv(path, header=True, enforceSchema=False, multiLine=multi_line)
+        return with_source_file(rows) if tolerant else rows
 
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "value AS line",
@@ -59,18 +72,33 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     awkward = ~F.col("line").rlike(PLAIN_LINE) | F.col("line").rlike(ONLY_PADDING)
     in_a_large_file = lines.where(awkward).agg(F.max("split")).first()[0]
     if in_a_large_file is None:
-        return reader.csv(path, multiLine=False)
+        return scan(multi_line=False)
     if in_a_large_file:
         records = _records(lines.drop("split"))
         if _are_regular(records, schema):
-            return _parsed(records.where("NOT is_header"), schema)
+            rows = _parsed(records.where("NOT is_header"), columns, mode)
+            return rows if tolerant else rows.drop(SOURCE_FILE)
         discard(records)
         log.warning("%s has irregular quotes or headers, so one task reads each file", path)
-    return reader.csv(path)
+    return scan(multi_line=True)
+
+
+def with_misfit(schema: StructType) -> StructType:
+    return StructType([*schema]).add(MISFIT, "string")
+
+
+def with_source_file(scanned: DataFrame) -> DataFrame:
+    return scanned.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+
+def parse_record(record: Column, schema: StructType, mode: Mapping[str, str]) -> Column:
+    """The cells of one whole record as a struct."""
+    options = {name: str(value) for name, value in CSV_OPTIONS.items() if name != "multiLine"}
+    return F.from_csv(record, schema.toDDL(), {**options, **mode})
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Each ``record`` as text, and whether it ``is_header``.
+    """Each ``record`` as text, with its ``file`` and whether it ``is_header``.
 
     A line with an odd number of quotes opens a record that the next such line closes. Counting
     those lines from the start of the file, block by block, tells each line its record.
@@ -96,7 +124,7 @@ def _records(lines: DataFrame) -> DataFrame:
         .groupBy("file", F.expr("odd_before div 2"))
         .agg(F.array_join(in_order, "\n").alias("line"), F.max("is_header").alias("is_header"))
     )
-    records = stack([placed.where(whole), joined]).selectExpr("line AS record", "is_header")
+    records = stack([placed.where(whole), joined]).selectExpr("line AS record", "file", "is_header")
     return succeed(stored, records)
 
 
@@ -106,11 +134,10 @@ def _are_regular(records: DataFrame, schema: StructType) -> bool:
     return records.where(~regular).isEmpty()
 
 
-def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+def _parsed(records: DataFrame, schema: StructType, mode: Mapping[str, str]) -> DataFrame:
     # As in Spark's own reader, a file's line ending becomes a line feed where it stands in a cell.
     record = F.col("record")
     text = F.when(record.endswith("\r"), F.regexp_replace(record, r"\r(?=\n|\z)", ""))
-    records = records.select(F.coalesce(text, record).alias("record")).where(record != "")
-    options = {name: str(value) for name, value in CSV_OPTIONS.items() if name != "multiLine"}
-    row = F.from_csv(record, schema.toDDL(), options | {"mode": "FAILFAST"})
-    return records.select(F.inline(F.array(row)))
+    records = records.withColumn("record", F.coalesce(text, record)).where(record != "")
+    row = parse_record(record, schema, mode)
+    return records.select(F.inline(F.array(row)), F.col("file").alias(SOURCE_FILE))
