@@ -76,8 +76,7 @@ class ChatRepairer:
         null role or text is empty, and texts of any length are taken whole. Rows without
         ``conv_id`` belong to no conversation. An empty table gives no rows.
         """
-        parts = self._parts(turns)
-        scripted = pair_up(parts.select(*PART, "turns"), self._scripts(parts), PART, "inner")
+        scripted = self._scripted(turns)
         # Each group of letters has the insertions before a turn, and then the turn's own edit.
         groups = F.regexp_extract_all("audit", F.lit(f"{INSERT}*[^{INSERT}]|{INSERT}+"), 0)
         places = F.flatten(F.transform(groups, lambda own, n: F.array_repeat(n, F.length(own))))
@@ -93,13 +92,34 @@ class ChatRepairer:
         kept = self.edit(turns).where("new_role IS NOT NULL")
         return kept.selectExpr("conv_id", "step AS turn", "new_role AS role", "text")
 
-    def _parts(self, turns: DataFrame) -> DataFrame:
-        """Each part's ordered ``turns`` with their faults, and whether it ``ends`` its chat."""
+    def _scripted(self, turns: DataFrame) -> DataFrame:
+        """Each part's ``turns``, their edits and new roles, and the number of its ``first_step``.
+
+        A conversation in one part has a single way through it, which needs no chaining or join.
+        """
         rows = turns.where(F.col("conv_id").isNotNull()).select(
             "conv_id",
             F.col("turn").cast("long"),
             *(F.coalesce(F.make_valid_utf8(c), F.lit("")).alias(c) for c in ("role", "text")),
         )
+        long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > self.part_turns))
+        if long.isEmpty():
+            return self._in_one_part(rows)
+        short = self._in_one_part(lookup(rows, long, ["conv_id"], "left_anti"))
+        parts = materialize(self._parsed(self._cut(lookup(rows, long, ["conv_id"], "inner"))))
+        chained = pair_up(parts.select(*PART, "turns"), _chosen_ways(parts), PART, "inner")
+        return short.unionByName(chained.select(*short.columns))
+
+    def _in_one_part(self, rows: DataFrame) -> DataFrame:
+        zero = F.lit(0).cast("long")
+        single = {"part": zero, "ends": F.lit(True), "seen": F.lit(False)}
+        chats = self._parsed(rows.repartition("conv_id").withColumns(single))
+        # Before a plain ``inline``, Spark would parse a second time to filter out empty lists.
+        chats = chats.select("conv_id", "turns", F.inline_outer("ways"))
+        return chats.select("conv_id", "turns", "audit", "roles", zero.alias("first_step"))
+
+    def _parsed(self, rows: DataFrame) -> DataFrame:
+        """Each part's ordered ``turns`` with their faults, and the ``ways`` through it."""
         last = F.substring(F.rtrim("text", F.lit(WHITE_SPACE)), -1, 1)
         copy = F.row_number().over(Window.partitionBy(*PART, "role", "text").orderBy("turn"))
         fault = (
@@ -107,31 +127,22 @@ class ChatRepairer:
             .when(F.col("seen") | (F.col("copy") > 1), "duplicate")
             .when(~last.isin(SENTENCE_ENDS), "truncated")
         )
-        rows = self._cut(rows).withColumn("copy", copy)
         ordered = F.sort_array(F.collect_list(F.struct(*ORDER, "copy", fault.alias("fault"))))
-        return rows.groupBy(*PART, "ends").agg(ordered.alias("turns"))
+        parts = rows.withColumn("copy", copy).groupBy(*PART, "ends").agg(ordered.alias("turns"))
+        return parts.select(*PART, "turns", self._ways().alias("ways"))
 
     def _cut(self, rows: DataFrame) -> DataFrame:
-        """The rows dealt by ``part``, with ``ends`` and whether earlier parts have ``seen`` them.
-
-        Spark drops a constant from the keys of later steps, which would then shuffle again. So if
-        every part is 0, the rows are dealt by conversation alone.
-        """
-        single = {"part": F.lit(0).cast("long"), "ends": F.lit(True), "seen": F.lit(False)}
-        long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > self.part_turns))
-        if long.isEmpty():
-            return rows.repartition("conv_id").withColumns(single)
-        short = lookup(rows, long, ["conv_id"], "left_anti").withColumns(single)
-        numbered = with_position(lookup(rows, long, ["conv_id"], "inner"), ["conv_id"], ORDER)
+        """The rows by ``part``, with ``ends`` and whether earlier parts have ``seen`` them."""
+        numbered = with_position(rows, ["conv_id"], ORDER)
         part, last = (F.expr(f"({n} - 1) div {self.part_turns:d}") for n in ("position", "count"))
         cut = numbered.withColumns({"part": part, "digest": F.unhex(F.sha2("text", 256))})
         same = ["conv_id", "role", "digest"]
         cut = with_group_values(cut, cut.groupBy(*same).agg(F.min("part").alias("first")), same)
         cut = cut.withColumns({"ends": part == last, "seen": F.col("first") < part})
-        return short.unionByName(cut.select(*short.columns)).repartition(*PART)
+        return cut.select(*PART, *ORDER, "ends", "seen").repartition(*PART)
 
-    def _scripts(self, parts: DataFrame) -> DataFrame:
-        """Each part's edits and new roles, and the number of its ``first_step``."""
+    def _ways(self) -> Column:
+        """The parser's passages through a part. It sees two letters of each turn, and no text."""
         costs = self.costs
 
         @F.arrow_udf(PASSAGES)
@@ -140,10 +151,6 @@ class ChatRepairer:
             found = map(ways, *(cells.to_pylist() for cells in (initials, texts, opens, ends)))
             return pa.array([[way._asdict() for way in own] for own in found])
 
-        @F.arrow_udf(SCRIPTS)
-        def chain(chats: pa.Array) -> pa.Array:
-            return pa.array([_chained(chat) for chat in chats.to_pylist()])
-
         def condition(fault: Column) -> Column:
             usable = F.when(fault.isNull(), SOUND).when(fault == "truncated", TRUNCATED)
             return usable.otherwise(UNUSABLE)
@@ -151,11 +158,7 @@ class ChatRepairer:
         initials = F.array_join(F.transform("turns.role", lambda role: F.rpad(role, 1, " ")), "")
         conditions = F.array_join(F.transform("turns.fault", condition), "")
         known = F.regexp_replace(initials, "[^sua]", " ")
-        ways = parse(known, conditions, F.col("part") == 0, "ends").alias("ways")
-        ordered = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"].alias("ways")
-        chats = parts.select(*PART, ways).groupBy("conv_id").agg(ordered)
-        scripts = chats.select("conv_id", F.posexplode(chain("ways")).alias("part", "script"))
-        return scripts.select("conv_id", F.col("part").cast("long"), "script.*")
+        return parse(known, conditions, F.col("part") == 0, "ends")
 
     def _step(self, letters: Column, step: Column) -> Column:
         edit, costs = letters["audit"], self.costs
@@ -212,6 +215,19 @@ def summarise(edits: DataFrame) -> DataFrame:
     return map_batches(steps, run, schema)
 
 
+def _chosen_ways(parts: DataFrame) -> DataFrame:
+    """Each part's edits and new roles in the best repair, and the number of its ``first_step``."""
+
+    @F.arrow_udf(SCRIPTS)
+    def chain(chats: pa.Array) -> pa.Array:
+        return pa.array([_chained(chat) for chat in chats.to_pylist()])
+
+    ordered = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"].alias("ways")
+    chats = parts.groupBy("conv_id").agg(ordered)
+    scripts = chats.select("conv_id", F.posexplode(chain("ways")).alias("part", "script"))
+    return scripts.select("conv_id", F.col("part").cast("long"), "script.*")
+
+
 def _chained(parts: list[list[dict]]) -> list[dict]:
     scripts, steps = [], 0
     for way in cheapest_route([[Passage(**way) for way in ways] for ways in parts]):
