@@ -31,6 +31,7 @@ from closecast.llm.role_grammar import (
 )
 from closecast.llm.tasks import Batches, map_batches
 from closecast.llm.texts import WHITE_SPACE
+from closecast.operators.columns import stack
 from closecast.operators.joins import lookup, pair_up, with_group_values
 from closecast.operators.ranking import with_position
 from closecast.runtime import materialize
@@ -76,13 +77,7 @@ class ChatRepairer:
         null role or text is empty, and texts of any length are taken whole. Rows without
         ``conv_id`` belong to no conversation. An empty table gives no rows.
         """
-        scripted = self._scripted(turns)
-        # Each group of letters has the insertions before a turn, and then the turn's own edit.
-        groups = F.regexp_extract_all("audit", F.lit(f"{INSERT}*[^{INSERT}]|{INSERT}+"), 0)
-        places = F.flatten(F.transform(groups, lambda own, n: F.array_repeat(n, F.length(own))))
-        letters = (F.split(name, "").alias(name) for name in ("audit", "roles"))
-        steps = F.transform(F.arrays_zip(places.alias("place"), *letters), self._step)
-        return scripted.select("conv_id", F.inline(steps))
+        return stack(map(self._steps, self._scripted(turns)))
 
     def repair(self, turns: DataFrame) -> DataFrame:
         """The repaired conversations as ``conv_id``, ``turn`` from 0, ``role`` and ``text``.
@@ -92,10 +87,19 @@ class ChatRepairer:
         kept = self.edit(turns).where("new_role IS NOT NULL")
         return kept.selectExpr("conv_id", "step AS turn", "new_role AS role", "text")
 
-    def _scripted(self, turns: DataFrame) -> DataFrame:
+    def summary(self, turns: DataFrame) -> DataFrame:
+        """What ``summarise`` makes of ``edit``, but only long conversations are shuffled again.
+
+        The steps of any other come out of one row, and so are already together and in order.
+        """
+        whole, *in_parts = map(self._steps, self._scripted(turns))
+        return stack([_summarised_in_place(whole), *map(summarise, in_parts)])
+
+    def _scripted(self, turns: DataFrame) -> list[DataFrame]:
         """Each part's ``turns``, their edits and new roles, and the number of its ``first_step``.
 
-        A conversation in one part has a single way through it, which needs no chaining or join.
+        The first table has the conversations in one part, whose single way needs no chaining or
+        join. A second has the long ones, if there are any.
         """
         rows = turns.where(F.col("conv_id").isNotNull()).select(
             "conv_id",
@@ -104,11 +108,11 @@ class ChatRepairer:
         )
         long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > self.part_turns))
         if long.isEmpty():
-            return self._in_one_part(rows)
+            return [self._in_one_part(rows)]
         short = self._in_one_part(lookup(rows, long, ["conv_id"], "left_anti"))
         parts = materialize(self._parsed(self._cut(lookup(rows, long, ["conv_id"], "inner"))))
         chained = pair_up(parts.select(*PART, "turns"), _chosen_ways(parts), PART, "inner")
-        return short.unionByName(chained.select(*short.columns))
+        return [short, chained]
 
     def _in_one_part(self, rows: DataFrame) -> DataFrame:
         zero = F.lit(0).cast("long")
@@ -160,6 +164,14 @@ class ChatRepairer:
         known = F.regexp_replace(initials, "[^sua]", " ")
         return parse(known, conditions, F.col("part") == 0, "ends")
 
+    def _steps(self, scripted: DataFrame) -> DataFrame:
+        # Each group of letters has the insertions before a turn, and then the turn's own edit.
+        groups = F.regexp_extract_all("audit", F.lit(f"{INSERT}*[^{INSERT}]|{INSERT}+"), 0)
+        places = F.flatten(F.transform(groups, lambda own, n: F.array_repeat(n, F.length(own))))
+        letters = (F.split(name, "").alias(name) for name in ("audit", "roles"))
+        steps = F.transform(F.arrays_zip(places.alias("place"), *letters), self._step)
+        return scripted.select("conv_id", F.inline(steps))
+
     def _step(self, letters: Column, step: Column) -> Column:
         edit, costs = letters["audit"], self.costs
         turn = F.when(edit != INSERT, F.get("turns", letters["place"]))
@@ -193,16 +205,20 @@ def summarise(edits: DataFrame) -> DataFrame:
     written as ``role:text``, with line feeds between them. SHA-256 has to read in order, so a
     conversation streams through one task, which holds one batch of its turns at a time.
     """
+    ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "step")
+    return _summarised_in_place(ordered)
+
+
+def _summarised_in_place(ordered: DataFrame) -> DataFrame:
     tallies = ", ".join(f"{name} long" for name in TALLIES)
     made = StructType.fromDDL(f"{tallies}, audit string, repaired_sha256 string")
-    schema = StructType([edits.schema["conv_id"], *made])
+    schema = StructType([ordered.schema["conv_id"], *made])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
         for rows in batched(_summaries(batches), 4096):
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    ordered = edits.repartition("conv_id").sortWithinPartitions("conv_id", "step")
     steps = ordered.select(
         "conv_id",
         "turn",

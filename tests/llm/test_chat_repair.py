@@ -13,7 +13,7 @@ from closecast.llm.chat_repair import ChatRepairer, summarise
 from closecast.llm.role_grammar import Costs, cheapest_route, passages
 from closecast.runtime import materialize, settings
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 TURNS = "conv_id long, turn long, role string, text string"
 NAMES = {"u": "user", "a": "assistant"}
@@ -114,8 +114,15 @@ def test_odd_conversations_match_brute_force_in_parts_of_any_size(spark, part_tu
     ]
     rows += [*rows[::9], (500, None, None, None), (501, 1, "user", "long " * 300_000 + ".")]
     turns = with_clashing_columns(frame(spark, TURNS, rows)).withColumn("seen", F.lit(1))
-    edits = ChatRepairer(part_turns=part_turns).edit(turns.repartition(3))
-    assert values(summarise(edits)) == plain_summaries(rows)
+    repairer, turns = ChatRepairer(part_turns=part_turns), turns.repartition(3)
+    summary = values(repairer.summary(turns))
+    assert summary == values(summarise(repairer.edit(turns))) == plain_summaries(rows)
+
+
+def test_a_summary_shuffles_and_parses_short_conversations_once(spark):
+    turns = frame(spark, TURNS, [(1, 0, "user", "Hi."), (2, 0, "user", "Hello.")])
+    plan = plan_of(ChatRepairer().summary(turns))
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython"), plan.count("Join")) == (1, 1, 0)
 
 
 def test_a_very_long_conversation_gets_one_repair(spark):
