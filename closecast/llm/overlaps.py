@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecast.llm.arrays import from_binary, owners_of, ranges
@@ -18,6 +18,13 @@ MIN_BLOCK_SETS = 4
 # The first step is linear however finely it cuts, so it gives a crowd this many times more blocks.
 CROWD_SPLIT = 8
 
+# In the second step a set travels once for each block of the other side, so where strays are many,
+# blocks grow up to this many times.
+MAX_BLOCK_GROWTH = 4
+
+# A set is close to another that leads at least this share of its buckets, weighed by their sizes.
+CLOSE_SHARE = 0.1
+
 
 def similar_groups(
     sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int = BLOCK_SETS
@@ -71,18 +78,22 @@ def _all_of(count: str) -> Column:
 def _seats_for_strays(members: DataFrame, buckets: DataFrame) -> DataFrame:
     """Tiles in which the sets outside a pool's largest group meet all sets of the pool.
 
-    A cluster is either one pool or one pool per bucket, whichever moves less data. The first
-    suits a crowd with a few outliers, the second a long chain of small buckets. With a single
-    batch of strays, one pool is linear, and the buckets are not even looked at.
+    A cluster is either one pool or one pool per merged bucket, whichever moves less data. The
+    first suits a single crowd, the second a long chain or many groups that chance has connected.
+    With a single batch of strays, one pool is linear, and the buckets are not even looked at.
     """
-    members = materialize(members.withColumn("bucket", F.lit(None).cast("long")))
     pool = F.struct("cluster", "bucket")
-    scattered = _pools(members.withColumn("pool", pool)).where("batches > 1").select("cluster")
-    loose = lookup(members.drop("bucket"), scattered, ["cluster"], "left_semi")
-    pooled = members.unionByName(pair_up(loose, buckets, ["set_key"], "inner"))
-    pooled = materialize(pooled.withColumn("pool", pool))
-
+    members = materialize(members)
+    pooled = members.withColumn("bucket", F.lit(None).cast("long")).withColumn("pool", pool)
     pools = _pools(pooled)
+    scattered = pools.where("batches > 1").select("cluster")
+    if not scattered.isEmpty():
+        loose = lookup(members, scattered, ["cluster"], "left_semi")
+        merged = _merged(pair_up(buckets, loose, ["set_key"], "left_semi"))
+        parts = pair_up(loose, merged, ["set_key"], "inner").withColumn("pool", pool)
+        parts = materialize(parts)
+        pooled, pools = pooled.unionByName(parts), pools.unionByName(_pools(parts))
+
     cheaper = "coalesce(sum(if(whole, cost, NULL)) < sum(if(whole, NULL, cost)), true) AS whole"
     choices = pools.groupBy("cluster").agg(F.expr(cheaper))
     chosen = lookup(pools, choices, ["cluster", "whole"], "left_semi")
@@ -99,6 +110,24 @@ def _seats_for_strays(members: DataFrame, buckets: DataFrame) -> DataFrame:
     return probing.union(probed)
 
 
+def _merged(buckets: DataFrame) -> DataFrame:
+    """Fewer buckets, each the union of some given ones, so that all their sets still meet.
+
+    Near copies share hundreds of buckets that differ in a few holders. A bucket is led by its
+    smallest key, and goes to the smallest key that its leader is close to.
+    """
+    leaders = buckets.groupBy("bucket").agg(
+        F.min("set_key").alias("leader"), F.count("*").alias("holders")
+    )
+    led = lookup(buckets, leaders.where("holders > 1"), ["bucket"], "inner")
+    led = materialize(led.groupBy("set_key", "leader").agg(F.sum("holders").alias("weight")))
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("set_key"))
+    close = led.withColumn("share", share)
+    anchor = F.min(F.when(F.col("share") >= CLOSE_SHARE, F.col("leader")))
+    anchors = close.groupBy("set_key").agg(F.coalesce(anchor, "set_key")).toDF("leader", "bucket")
+    return lookup(led, anchors, ["leader"], "inner").select("set_key", "bucket").distinct()
+
+
 def _pools(pooled: DataFrame) -> DataFrame:
     """Pools with strays: their ``main`` label, ``blocks`` of members, ``batches`` of strays."""
     pools = (
@@ -112,8 +141,10 @@ def _pools(pooled: DataFrame) -> DataFrame:
         )
         .where("count > main.count")
     )
-    stray_load, blocks = F.expr("load - main.load"), _blocks(F.col("load"), F.col("count"))
-    batches = _blocks(stray_load, F.expr("count - main.count"))
+    stray_load = F.expr("load - main.load")
+    growth = F.least(F.greatest(stray_load, F.lit(1)), F.lit(MAX_BLOCK_GROWTH))
+    blocks = _blocks(F.col("load") / growth, F.col("count"))
+    batches = _blocks(stray_load / growth, F.expr("count - main.count"))
     sized = pools.select(
         "pool",
         "pool.cluster",

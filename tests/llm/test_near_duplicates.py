@@ -135,6 +135,25 @@ def test_the_exact_check_of_a_large_cluster_moves_each_set_only_a_few_times(spar
     assert sum(call.args[1].count() for call in compared.call_args_list) < 7 * count
 
 
+def test_a_crowd_that_chance_connects_with_many_pairs_is_not_moved_once_per_bucket(spark):
+    crowd, pairs = range(60), range(60, 660)
+    spans = [range(key, key + 100) for key in crowd]
+    spans += [range(1000 * (key // 2), 1000 * (key // 2) + 100 + key % 2) for key in pairs]
+    buckets = [(key, -n) for key in crowd for n in range(1, 101) if (key + n) % 7]
+    buckets += [(key, 100 * (key // 2) + n) for key in pairs for n in range(20)]
+    buckets += [(end, 10**6 + key) for key in pairs[::2] for end in (key - 1, key)]
+    keys = mix(np.arange(1, len(spans) + 1)).view(np.int64).tolist()
+    rows = [(key, len(span), mix(np.array(span)).tobytes()) for key, span in zip(keys, spans)]
+    sets = frame(spark, "set_key long, size long, elements binary", rows)
+    buckets = frame(spark, "set_key long, bucket long", [(keys[n], own) for n, own in buckets])
+
+    with patch.object(overlaps, "_links", wraps=overlaps._links) as compared:
+        groups = dict(overlaps.similar_groups(sets, buckets, 75, block_sets=8).collect())
+    expected = [keys[: len(crowd)], *(keys[n : n + 2] for n in pairs[::2])]
+    assert groups == {key: min(group) for group in expected for key in group}
+    assert sum(call.args[1].count() for call in compared.call_args_list) < 7 * len(spans)
+
+
 def test_other_settings_match_brute_force(spark):
     texts = [" ".join(prose(seed, 2 + seed % 9, vocabulary=4)) for seed in range(150)]
     found = JaccardJoin(shingle_words=2, percent=60).components(documents(spark, texts))
