@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecast.llm.arrays import from_binary, owners_of, ranges
+from closecast.llm.arrays import from_binary, offsets_of, owners_of, ranges, run_starts
 from closecast.llm.components import connected_components
 from closecast.operators.joins import lookup, pair_up
 from closecast.runtime import materialize
@@ -25,6 +25,8 @@ MAX_BLOCK_GROWTH = 4
 # A set is close to another that leads at least this share of its buckets, weighed by their sizes.
 CLOSE_SHARE = 0.1
 
+WORD_BITS = 64
+
 
 def similar_groups(
     sets: DataFrame, buckets: DataFrame, percent: int, block_sets: int = BLOCK_SETS
@@ -165,20 +167,50 @@ def _links(sets: DataFrame, seats: DataFrame, percent: int) -> DataFrame:
     return tiles.applyInArrow(merge, "node long, root long")
 
 
+class _Index:
+    """Which sets hold which element: as bits for the frequent elements, as lists for the others.
+
+    Near copies have nearly all their elements in common, and are compared in 64 of them at a time.
+    The bits of an element never take more room than its list would.
+    """
+
+    def __init__(self, elements: np.ndarray, offsets: np.ndarray) -> None:
+        self.offsets, self.count = offsets, len(offsets) - 1
+        order = np.argsort(elements)
+        self.holders = owners_of(offsets).astype(np.int32)[order]
+        self.starts = np.flatnonzero(run_starts(elements[order]))
+        lengths = np.diff(self.starts, append=len(order))
+        self.entries = np.empty(len(order), np.int32)
+        self.entries[order] = owners_of(offsets_of(lengths))
+
+        frequent = lengths > max(self.count // WORD_BITS, 1)
+        self.listed = np.where(frequent, 0, lengths)
+        word, bit = np.divmod(np.arange(frequent.sum()), WORD_BITS)
+        self.bits = np.zeros((word.max(initial=-1) + 1, self.count), np.uint64)
+        cells = np.repeat(word * self.count, lengths[frequent])
+        cells += self.holders[np.repeat(frequent, lengths)]
+        masks = np.repeat(1 << bit.astype(np.uint64), lengths[frequent])
+        np.add.at(self.bits.ravel(), cells, masks)
+
+    def common_with(self, row: int) -> np.ndarray:
+        """How many elements each set has in common with the one at ``row``."""
+        own = self.entries[self.offsets[row] : self.offsets[row + 1]]
+        rare = self.holders[ranges(self.starts[own], self.listed[own])]
+        frequent = np.bitwise_count(self.bits & self.bits[:, [row]]).sum(axis=0, dtype=np.int32)
+        return np.bincount(rare, minlength=self.count) + frequent
+
+
 def _merge_labels(tile: pa.Table, percent: int) -> pa.Table:
     """Look the probing sets up in an index of the tile, and link the labels of similar sets."""
     elements, offsets = from_binary(tile["elements"], np.uint64)
-    sizes, order = np.diff(offsets), np.argsort(elements)
-    index, holders = elements[order], owners_of(offsets)[order]
+    sizes, index = np.diff(offsets), _Index(elements, offsets)
     given = tile["label"].to_numpy()
     labels = given.copy()
     for row in np.flatnonzero(tile["probes"].to_numpy()):
         if (labels == labels[0]).all():
             break
-        own = elements[offsets[row] : offsets[row + 1]]
-        first, end = np.searchsorted(index, own), np.searchsorted(index, own, "right")
-        common = np.bincount(holders[ranges(first, end - first)], minlength=len(sizes))
-        linked = labels[100 * common >= percent * (sizes + sizes[row] - common)]
-        labels[np.isin(labels, linked)] = linked.min()
+        linked = labels[(100 + percent) * index.common_with(row) >= percent * (sizes + sizes[row])]
+        if (linked != labels[row]).any():
+            labels[np.isin(labels, linked)] = linked.min()
     changed = labels != given
     return pa.table({"node": given[changed], "root": labels[changed]})

@@ -154,6 +154,16 @@ def test_a_crowd_that_chance_connects_with_many_pairs_is_not_moved_once_per_buck
     assert sum(call.args[1].count() for call in compared.call_args_list) < 7 * len(spans)
 
 
+def test_an_index_counts_overlaps_exactly_without_listing_the_holders_of_common_elements():
+    draw = random.Random(3)
+    sets = [{*draw.sample(range(150), 120), *draw.sample(range(150, 4000), 20)} for _ in range(300)]
+    elements = mix(np.array([element for own in sets for element in own]))
+    index = overlaps._Index(elements, offsets_of(np.array([len(own) for own in sets])))
+    for row in range(0, len(sets), 7):
+        assert index.common_with(row).tolist() == [len(sets[row] & other) for other in sets]
+    assert 1 < index.listed.max() <= len(sets) // 64
+
+
 def test_other_settings_match_brute_force(spark):
     texts = [" ".join(prose(seed, 2 + seed % 9, vocabulary=4)) for seed in range(150)]
     found = JaccardJoin(shingle_words=2, percent=60).components(documents(spark, texts))
