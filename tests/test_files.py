@@ -1,9 +1,11 @@
 import csv
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from closecast.runtime import settings
+from closecast.sources import csv_files
 from closecast.sources.csv_files import CSV_OPTIONS
 from closecast.sources.files import read_plan_sheets, read_report
 from tests.support import frame, recorded_writes, values
@@ -83,6 +85,18 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, en
     assert busiest < 0.5 and not caplog.text
 
 
+def test_only_the_header_and_the_records_that_span_lines_are_put_together(spark, tmp_path):
+    notes, sizes = ["one\ntwo\nthree" if n % 500 == 0 else "plain" for n in range(3000)], []
+
+    def counting(lines, blocks, join=csv_files._joined):
+        sizes.append(lines.count())
+        return join(lines, blocks)
+
+    with patch.object(csv_files, "_joined", counting):
+        rows, _ = read_in_small_blocks(spark, write_csv(tmp_path / "a.csv", notes, "\n"))
+    assert rows == list(enumerate(notes)) and sizes == [1 + 6 * 3]
+
+
 def test_a_stray_quote_makes_one_task_read_the_file_rather_than_guess(spark, tmp_path, caplog):
     lines = "".join(f'{2 * n},5" pipe\n{2 * n + 1},"two\nlines"\n' for n in range(400))
     (tmp_path / "a.csv").write_text(f"id,note\n{lines}")
