@@ -58,6 +58,16 @@ def test_every_row_is_staged_exactly_once(stream):
     assert values(outpatient.stage_summary(stream)) == [("202606", "Lab", 3, 6), (None, None, 1, 0)]
 
 
+def test_a_batch_is_staged_with_a_file_open_for_each_month_instead_of_a_sort(spark, stream):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    land(stream, "outpatient_auths", *({"event_date": f"2026-0{n % 9 + 1}-02"} for n in range(90)))
+    query = outpatient.start_staging(stream)
+    query.awaitTermination()
+    assert int(query._jsq.sparkSession().conf().get(setting)) > 9 and spark.conf.get(setting) == "0"
+    assert len(outpatient.staged(stream).inputFiles()) == 9
+    assert values(outpatient.stage_summary(stream), "row_count") == [(10,)] * 9
+
+
 def test_a_late_row_revises_its_day_and_no_other_month_is_rewritten(stream):
     auth = {"event_date": "2025-06-02", "src_category": "LAB", "zone": "North", "qty": 2}
     land(stream, "outpatient_auths", auth, auth | {"event_date": "2026-06-02", "qty": None})
