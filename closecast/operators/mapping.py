@@ -60,7 +60,7 @@ def rezoned(rows: DataFrame, homes: DataFrame) -> DataFrame:
     """
     if "original_zone" not in rows.columns:
         rows = rows.withColumn("original_zone", F.col("zone"))
-    found = lookup(rows, homes.select("subzone", F.col("zone").alias("_home")), ["subzone"])
+    found = _with_home(rows, homes, "left")
     changes = {
         "zone": F.when(F.col("zone").isNotNull(), F.coalesce("_home", "zone")),
         "original_zone": F.coalesce("original_zone", "zone"),
@@ -70,5 +70,9 @@ def rezoned(rows: DataFrame, homes: DataFrame) -> DataFrame:
 
 def outside_their_zone(rows: DataFrame, homes: DataFrame) -> DataFrame:
     """The rows that ``rezoned`` would move."""
+    return _with_home(rows, homes, "inner").where("zone != _home").drop("_home")
+
+
+def _with_home(rows: DataFrame, homes: DataFrame, how: str) -> DataFrame:
     listed = homes.select("subzone", F.col("zone").alias("_home"))
-    return lookup(rows, listed, ["subzone"], "inner").where("zone != _home").drop("_home")
+    return lookup(rows, listed, ["subzone"], how, distinct_names=True)

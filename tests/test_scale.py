@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from closecast.operators import joins
+from closecast.operators.mapping import outside_their_zone, rezoned
 from closecast.plans import outpatient, pharmacy, projections, supply, variance
 from closecast.runtime import (
     concurrently,
@@ -54,6 +55,15 @@ def test_the_daily_report_reads_four_columns_of_recent_days_once(spark, sample_d
     assert "struct<event_date:string,src_category:string,src_subcategory:string,qty:bigint>" in scan
 
 
+def test_rezoning_by_a_long_list_of_subzones_shuffles_no_fact(spark):
+    names = "hex(xxhash64(id)) AS subzone", "string(id % 6) AS zone"
+    areas = spark.range(120_000).selectExpr(*names)
+    homes, facts = materialize(areas), areas.selectExpr("subzone", "'0' AS zone")
+    assert not joins.is_small(homes)
+    for rows in (rezoned(facts, homes).where("zone != '0'"), outside_their_zone(facts, homes)):
+        assert rows.count() == 100_000 and "Exchange hashpartitioning" not in plan_of(rows)
+
+
 def test_mapping_shuffles_nothing(spark, sample_dir):
     assert "Exchange hashpartitioning" not in plan_of(outpatient.map_hierarchy(spark, sample_dir))
 
