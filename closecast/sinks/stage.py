@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import json
 import logging
 import math
 from collections import Counter
@@ -24,8 +26,9 @@ from closecast.sinks.table import MAX_FOLDERS, NULL_SLICE, Notes, Table, by_peri
 
 log = logging.getLogger(__name__)
 
-# A slice with more rows than this is written as several files, by several tasks.
-ROWS_PER_FILE = 5_000_000
+# A task sorts the rows that it writes in memory, so it is given about this many at most. A slice
+# with more is written as several files, by several tasks.
+ROWS_PER_FILE = 1_000_000
 
 # With these, a scan gives what can still be read instead of failing.
 SALVAGE = {"ignoreCorruptFiles": "true", "ignoreMissingFiles": "true"}
@@ -321,12 +324,20 @@ class TalliedStage(Stage):
 
     def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         """The rows in tasks of even size, such that each slice has as few files as it needs."""
-        files = {name: math.ceil(size / ROWS_PER_FILE) for name, size in sizes.items()}
-        large = (F.lit(cell) for pair in files.items() if pair[1] > 1 for cell in pair)
-        own_files = F.create_map(*large).cast("map<string, int>")[self.slice_by]
-        needed = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
-        tasks = max(needed, min(len(files), self.spark.sparkContext.defaultParallelism), 1)
-        return rows.repartition(tasks, self.slice_by, F.pmod(row_hash(rows), own_files))
+        count, writers = _writers(sizes, self.spark.sparkContext.defaultParallelism)
+        listed = F.from_json(F.lit(json.dumps(writers)), "map<string, array<int>>")
+        plan = self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias("_slice", "_writers"))
+        planned = rows.join(F.broadcast(plan), self._is_in(F.col("_slice")), "left")
+        files = F.size("_writers")
+        file = F.when(files > 1, F.pmod(row_hash(rows), files)).otherwise(0).cast("int")
+        dealt = planned.withColumn("_writer", F.get("_writers", file)).drop(*plan.columns)
+        return dealt.repartitionById(count, "_writer").drop("_writer")
+
+    def _is_in(self, slice_name: Column) -> Column:
+        """Whether a row is in the named slice. Days are compared as dates, which is quicker."""
+        if self.partition_column:
+            return F.col(self.partition_column).eqNullSafe(slice_name.try_cast("date"))
+        return self.slice_by == slice_name
 
 
 class MonthlyStage(TalliedStage):
@@ -428,6 +439,23 @@ class DatedStage(TalliedStage):
         return read_dates(report)
 
 
+def _writers(sizes: Mapping[str, int], cores: int) -> tuple[int, dict[str, list[int]]]:
+    """How many tasks write slices of these sizes, and the task of each file of each slice.
+
+    The largest files are placed first, each with the task that has the fewest rows so far.
+    """
+    files = {name: math.ceil(size / ROWS_PER_FILE) for name, size in sizes.items() if size}
+    needed = math.ceil(sum(sizes.values()) / ROWS_PER_FILE)
+    count = max(needed, min(sum(files.values()), cores), 1)
+    loads, writers = [(0.0, task) for task in range(count)], {name: [] for name in files}
+    for rows, name in sorted(((sizes[name] / files[name], name) for name in files), reverse=True):
+        for _ in range(files[name]):
+            load, task = loads[0]
+            heapq.heapreplace(loads, (load + rows, task))
+            writers[name].append(task)
+    return count, writers
+
+
 def _loaded_at(rows: DataFrame) -> Column:
     return F.expr("loaded_at" if "loaded_at" in rows.columns else "NULL").cast("timestamp_ntz")
 

@@ -144,6 +144,17 @@ def test_a_day_with_a_third_of_all_rows_is_written_by_several_tasks(spark, store
     assert len(crowded) > 2 and len(data_files(store)) == 20 + len(crowded)
 
 
+@pytest.mark.parametrize("days", [40, 160])
+def test_a_task_writes_no_more_rows_as_the_stage_grows(spark, store, monkeypatch, days):
+    monkeypatch.setattr("closecast.sinks.stage.ROWS_PER_FILE", 200)
+    day = f"date_add(DATE '2026-01-01', nullif(int(id % {days}), 0)) AS event_date"
+    rows, stage = spark.range(100 * days), store.dated_stage("auths")
+    stage.sync(rows.selectExpr(day, "'202601' AS period", "id"))
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1).alias("task")
+    sizes = dict(stage.read().select(task).groupBy("task").count().collect())
+    assert sum(sizes.values()) == 100 * days and max(sizes.values()) <= 200
+
+
 def test_a_one_month_backfill_opens_only_the_days_that_hold_that_month(spark, store, stage):
     files, late = data_files(store), ("2026-01-30", "202603", "S", "S1", 128)
     report = frame(spark, FACTS, [*ROWS[:5], late])
