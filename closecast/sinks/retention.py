@@ -9,8 +9,10 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from posixpath import basename, dirname
 from time import time
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 from closecast.runtime import hadoop_location
@@ -54,12 +56,9 @@ def expire(spark: SparkSession, root: str, grace: timedelta) -> Expiry:
     beside a copy stay. Copies that are left drop out of the account once they have been removed.
     """
     freed, left = [], []
-    for copy in list(replaced_copies(spark, root, grace)):
-        if OWN_COPIES.get(copy.path) is None:
-            left.append(copy)
-        else:
-            _remove_copy(spark, copy.path)
-            freed.append(copy)
+    for copy in replaced_copies(spark, root, grace):
+        (left if OWN_COPIES.get(copy.path) is None else freed).append(copy)
+    _remove_copies(spark, [copy.path for copy in freed])
     log.log(
         logging.WARNING if left else logging.INFO,
         "Expiry under %s: %d copies with %d bytes freed, %d of other processes with %d bytes left",
@@ -76,23 +75,34 @@ def expire_own(spark: SparkSession, root: str, grace: timedelta) -> None:
         for path, replaced_at in OWN_COPIES.copy().items()
         if path.startswith(prefix) and replaced_at is not None and replaced_at <= deadline
     ]
-    size = sum(_remove_copy(spark, path) for path in due)
+    size = _remove_copies(spark, due)
     log.info("Expired %d replaced copies under %s: %d bytes freed", len(due), root, size)
 
 
-def _remove_copy(spark: SparkSession, path: str) -> int:
-    """Remove a copy's data files, and the folders of its write if they are left empty."""
-    files, folder = hadoop_location(spark, path)
-    size = 0
-    for status in files.listStatus(folder) if files.exists(folder) else []:
-        if status.isFile() and status.getPath().getName().startswith("part-"):
-            size += status.getLen()
-            files.delete(status.getPath(), False)
-    while folder.getName() != DATA and files.exists(folder):
-        names = [status.getPath().getName() for status in files.listStatus(folder)]
-        if set(names) - {"_SUCCESS"}:
-            break
-        files.delete(folder, True)
-        folder = folder.getParent()
-    del OWN_COPIES[path]
+def _remove_copies(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Remove the copies' data files, and the folders of their writes if they are left empty.
+
+    One write may hold hundreds of copies, so its folder is listed once, after all of them.
+    """
+    size, parents = 0, set()
+    for path in paths:
+        files, folder = hadoop_location(spark, path)
+        for status in files.listStatus(folder) if files.exists(folder) else []:
+            if status.isFile() and (file := status.getPath()).getName().startswith("part-"):
+                size += status.getLen()
+                files.delete(file, False)
+        if _remove_if_empty(files, folder):
+            parents.add(dirname(path))
+        del OWN_COPIES[path]
+    for parent in parents:
+        while basename(parent) != DATA and _remove_if_empty(*hadoop_location(spark, parent)):
+            parent = dirname(parent)
     return size
+
+
+def _remove_if_empty(files: JavaObject, folder: JavaObject) -> bool:
+    """Remove a folder that holds nothing but Spark's marker, and tell whether that was done."""
+    if not files.exists(folder):
+        return False
+    names = (status.getPath().getName() for status in files.listStatus(folder))
+    return all(name == "_SUCCESS" for name in names) and files.delete(folder, True)

@@ -264,8 +264,7 @@ class TalliedStage(Stage):
         if outdated is None or not self.exists():
             self.replace(*self._guarded(rows, fresh, notes))
         elif fresh:
-            in_whole, in_grown = (self.slice_by.isin(sorted(names)) for names in (whole, grown))
-            rows = rows.where(in_whole | (in_grown & is_late))
+            rows = rows.where(self._is_among(whole) | (self._is_among(grown) & is_late))
             self.replace_slices((changed & dropped) - grown, *self._guarded(rows, fresh, notes))
         else:
             self.drop_slices(changed, notes)
@@ -298,12 +297,21 @@ class TalliedStage(Stage):
     def _summed_up(self, rows: DataFrame, is_late: Column) -> tuple[Tallies, Tallies, str]:
         """The tallies of all rows, those of the late rows alone, and the latest ``loaded_at``.
 
-        It takes one pass, in which each task sends on a row or two per slice and period.
+        It takes one pass, in which each task sends on a row or two per slice and period. Slices are
+        named and periods checked only then, once for each such sum instead of for each row.
         """
         of_all, of_late, loaded_through = {}, {}, ""
-        groups = rows.groupBy(self.slice_by, by_period(), is_late)
-        latest_load = F.max(_loaded_at(rows)).cast("string")
-        sums = groups.agg(F.count("*"), digest_parts(rows), latest_load)
+        keys = sorted({self.slice_column[0], "period"})
+        by_value = rows.groupBy(*keys, is_late.alias("late")).agg(
+            F.count("*").alias("size"),
+            digest_parts(rows).alias("parts"),
+            F.max(_loaded_at(rows)).alias("latest"),
+        )
+        sums = by_value.groupBy(self.slice_by, by_period(), "late").agg(
+            F.sum("size"),
+            F.expr("array(sum(parts[0]), sum(parts[1]))"),
+            F.max("latest").cast("string"),
+        )
         for name, period, late, size, parts, latest in sums.collect():
             for tallies in [of_all, of_late] if late else [of_all]:
                 tallies[name] = tallies.get(name, Tally()) + Tally({period: size}, as_digest(parts))
@@ -339,6 +347,14 @@ class TalliedStage(Stage):
             return F.col(self.partition_column).eqNullSafe(slice_name.try_cast("date"))
         return self.slice_by == slice_name
 
+    def _is_among(self, names: Collection[str]) -> Column:
+        """As ``_is_in``, for any of several slices."""
+        if not self.partition_column:
+            return self.slice_by.isin(sorted(names))
+        days = ", ".join(f"DATE '{name}'" for name in sorted(names) if name != NULL_SLICE)
+        listed = F.expr(f"{self.partition_column} IN ({days})" if days else "false")
+        return listed | F.col(self.partition_column).isNull() if NULL_SLICE in names else listed
+
 
 class MonthlyStage(TalliedStage):
     """A stage of a report that the warehouse delivers in full each day, kept by ``period``.

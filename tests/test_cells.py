@@ -1,4 +1,5 @@
 import re
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -37,6 +38,19 @@ def test_only_real_iso_days_are_dates(spark):
     assert read_all(spark, expected, cells.iso_date("cell")) == expected
 
 
+def test_no_near_miss_of_an_iso_day_is_a_date(spark):
+    # Made up for the test: days in which up to two characters are corrupted.
+    texts = {"2024-02-29", "0001-01-01"}
+    for _ in range(2):
+        texts |= {t[:i] + c + t[i + 1 :] for t in texts for i in range(10) for c in "01-+T \0:٣"}
+
+    def day_of(text):
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+
+    assert read_all(spark, texts, cells.iso_date("cell")) == {text: day_of(text) for text in texts}
+
+
 def test_holidays_are_read_day_first(spark):
     expected = {"1/8/2025": date(2025, 8, 1), " 09/10/2026 ": date(2026, 10, 9)}
     expected |= dict.fromkeys(["31/02/2026", "1/8/25", "2025-08-01", "1/8/2025 10:00", None])

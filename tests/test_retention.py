@@ -6,6 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from closecast.sinks import folder
 from closecast.sinks.retention import Expiry, total_size
@@ -108,3 +109,20 @@ def test_a_stopped_write_is_reported_once_it_can_no_longer_commit(spark, store,
     expiry = store.expire(NO_GRACE)
     assert (total_size(expiry.freed), total_size(expiry.left)) == (held, stopped)
     assert table.read().count() == 5 and table.read_all_copies().count() == 10
+
+
+def test_the_work_of_an_expiry_grows_no_faster_than_the_copies(spark, store):
+    client, stage = spark.sparkContext._gateway._gateway_client, store.dated_stage("report")
+
+    def calls_to_free(days):
+        rows = spark.range(days).selectExpr("date_add(DATE '2026-01-01', int(id)) AS event_date")
+        for period in ("first", "second"):
+            store.expire(NO_GRACE)
+            stage.sync(rows.selectExpr("*", f"'{period}' AS period"))
+        with patch.object(client, "send_command", wraps=client.send_command) as sent:
+            assert len(store.expire(NO_GRACE).freed) == days
+        assert len(stage.folder.children(folder.DATA)) == 1
+        assert stage.read_all_copies().count() == days
+        return sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in sent.call_args_list)
+
+    assert 5 * calls_to_free(8) >= calls_to_free(40)
