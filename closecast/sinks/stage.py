@@ -331,13 +331,18 @@ class TalliedStage(Stage):
         return dealt.observe(written, digest_parts(rows).alias("parts")), checked_notes
 
     def _dealt(self, rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
-        """The rows in tasks of even size, such that each slice has as few files as it needs."""
+        """The rows in tasks of even size, such that each slice has as few files as it needs.
+
+        Copies of a row share a hash, so the partition that they come from helps to pick their file.
+        Their order does not, so a task that is run again deals them out the same way.
+        """
         count, writers = _writers(sizes, self.spark.sparkContext.defaultParallelism)
         listed = F.from_json(F.lit(json.dumps(writers)), "map<string, array<int>>")
         plan = self.spark.range(0, 1, 1, 1).select(F.explode(listed).alias("_slice", "_writers"))
         planned = rows.join(F.broadcast(plan), self._is_in(F.col("_slice")), "left")
         files = F.size("_writers")
-        file = F.when(files > 1, F.pmod(row_hash(rows), files)).otherwise(0).cast("int")
+        turn = F.pmod(row_hash(rows), files) + F.spark_partition_id()
+        file = F.when(files > 1, turn % files).otherwise(0).cast("int")
         dealt = planned.withColumn("_writer", F.get("_writers", file)).drop(*plan.columns)
         return dealt.repartitionById(count, "_writer").drop("_writer")
 
