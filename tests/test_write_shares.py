@@ -39,3 +39,8 @@ def shares(stage):
 def test_a_backfill_shares_out_copies(spark, stage):
     assert stage.backfill(copies(spark), "202603", "202603") == {"202603": COPIES}
     assert shares(stage) == [SHARE] * 8
+
+
+def test_a_complete_sync_shares_out_copies(spark, stage):
+    assert stage.sync(copies(spark)) == COPIES
+    assert shares(stage) == [SHARE] * 8
