@@ -44,3 +44,8 @@ def test_a_backfill_shares_out_copies(spark, stage):
 def test_a_complete_sync_shares_out_copies(spark, stage):
     assert stage.sync(copies(spark)) == COPIES
     assert shares(stage) == [SHARE] * 8
+
+
+def test_a_restatement_shares_out_copies(spark, stage):
+    assert stage.restate(copies(spark), CUTOFF).staged == COPIES
+    assert shares(stage) == [SHARE] * 8
