@@ -49,3 +49,10 @@ def test_a_complete_sync_shares_out_copies(spark, stage):
 def test_a_restatement_shares_out_copies(spark, stage):
     assert stage.restate(copies(spark), CUTOFF).staged == COPIES
     assert shares(stage) == [SHARE] * 8
+
+
+def test_a_repair_shares_out_copies(spark, stage, tmp_path):
+    [file] = tmp_path.rglob("part-*")
+    file.unlink()
+    assert stage.repair(copies(spark)) == [str(DAY)]
+    assert shares(stage) == [SHARE] * 8
