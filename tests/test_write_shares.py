@@ -56,3 +56,10 @@ def test_a_repair_shares_out_copies(spark, stage, tmp_path):
     file.unlink()
     assert stage.repair(copies(spark)) == [str(DAY)]
     assert shares(stage) == [SHARE] * 8
+
+
+def test_a_month_of_copies_is_shared_out_and_shows_no_drift(spark, tmp_path):
+    stage = MonthlyStage(spark, str(tmp_path / "orders"))
+    stage.sync(copies(spark))
+    assert values(stage.drift(copies(spark))) == [("202603", COPIES, COPIES, False)]
+    assert shares(stage) == [SHARE] * 8
