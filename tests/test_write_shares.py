@@ -63,3 +63,10 @@ def test_a_month_of_copies_is_shared_out_and_shows_no_drift(spark, tmp_path):
     stage.sync(copies(spark))
     assert values(stage.drift(copies(spark))) == [("202603", COPIES, COPIES, False)]
     assert shares(stage) == [SHARE] * 8
+
+
+def test_a_changed_day_of_copies_is_shared_out_and_no_other_is_written(spark, stage):
+    later = date(2026, 3, 3)
+    stage.restate(copies(spark, 1).union(copies(spark, day=later)), CUTOFF)
+    assert values(stage.last_changes()) == [(DAY, 1, 1, False, 0), (later, 0, COPIES, True, COPIES)]
+    assert shares(stage) == [1] + [SHARE] * 8
