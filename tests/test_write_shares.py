@@ -70,3 +70,9 @@ def test_a_changed_day_of_copies_is_shared_out_and_no_other_is_written(spark, st
     stage.restate(copies(spark, 1).union(copies(spark, day=later)), CUTOFF)
     assert values(stage.last_changes()) == [(DAY, 1, 1, False, 0), (later, 0, COPIES, True, COPIES)]
     assert shares(stage) == [1] + [SHARE] * 8
+
+
+def test_late_copies_are_shared_out(spark, stage):
+    batch = copies(spark, 1).union(copies(spark, loaded="2026-03-06"))
+    assert stage.restate(batch, CUTOFF, append_late=True).written == COPIES
+    assert shares(stage) == [1] + [SHARE] * 8
