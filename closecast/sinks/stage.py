@@ -8,6 +8,7 @@ import logging
 import math
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -20,6 +21,7 @@ from closecast.operators.aggregates import DIGESTS, as_digest, digest_parts, row
 from closecast.operators.changes import row_changes
 from closecast.operators.columns import fill_zero, read_dates, stack
 from closecast.operators.joins import with_group_values
+from closecast.runtime import scanning_in_many_tasks
 from closecast.sinks.folder import NotWritten
 from closecast.sinks.retention import total_size
 from closecast.sinks.table import MAX_FOLDERS, NULL_SLICE, Notes, Table, by_period
@@ -164,7 +166,8 @@ class TalliedStage(Stage):
         scattered = {n: own for n, own in tallies.items() if len(folders[n]) >= max(min_folders, 2)}
         if scattered:
             rows = self.read(scattered)
-            self.replace_slices(scattered, *self._guarded(rows, scattered, self.notes()))
+            with self._reading_in_shares(scattered):
+                self.replace_slices(scattered, *self._guarded(rows, scattered, self.notes()))
             log.info("Gathered %d %s of %s", len(scattered), self._key, self.folder.path)
         return sorted(scattered)
 
@@ -262,10 +265,12 @@ class TalliedStage(Stage):
         whole = (changed & arriving.keys()) - grown
         fresh = {name: (late if name in grown else arriving)[name] for name in whole | grown}
         if outdated is None or not self.exists():
-            self.replace(*self._guarded(rows, fresh, notes))
+            with self._reading_in_shares(after):
+                self.replace(*self._guarded(rows, fresh, notes))
         elif fresh:
             rows = rows.where(self._is_among(whole) | (self._is_among(grown) & is_late))
-            self.replace_slices((changed & dropped) - grown, *self._guarded(rows, fresh, notes))
+            with self._reading_in_shares(after):
+                self.replace_slices((changed & dropped) - grown, *self._guarded(rows, fresh, notes))
         else:
             self.drop_slices(changed, notes)
 
@@ -318,6 +323,16 @@ class TalliedStage(Stage):
             loaded_through = max(loaded_through, latest or "")
         return of_all, of_late, loaded_through
 
+    def _reading_in_shares(self, scanned: Tallies) -> AbstractContextManager[None]:
+        """A block in which files with these rows are read in tasks of about ``ROWS_PER_FILE``.
+
+        A task that sends rows to hundreds of writers first holds them all in memory, and a split
+        of the usual size in bytes may have many millions. The rows to write can lie together in a
+        report that is as large as the stage, so loads go by the whole stage and not by them.
+        """
+        rows = sum(tally.rows for tally in scanned.values())
+        return scanning_in_many_tasks(self.spark, math.ceil(rows / ROWS_PER_FILE))
+
     def _guarded(self, rows: DataFrame, fresh: Tallies, notes: Mapping) -> tuple[DataFrame, Notes]:
         """The rows to write, and notes that are given up only if those rows were as tallied."""
         written, expected = Observation(), sum(fresh.values(), Tally())
