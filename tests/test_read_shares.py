@@ -73,3 +73,11 @@ def test_a_sessions_own_setting_is_never_lowered_and_comes_back(spark, own, with
         with scanning_in_many_tasks(spark, 5000):
             assert spark.conf.get(SCAN_TASKS) == within
         assert spark.conf.get(SCAN_TASKS) == own
+
+
+def test_a_restatement_reads_the_end_of_a_report_in_shares(stage, as_file, many):
+    history = copies(many, OLD_DAY)
+    stage.sync(as_file(history))
+    batch = as_file(history + copies(many // 4)).where(F.col("event_date") >= CUTOFF)
+    assert stage.restate(batch, CUTOFF).staged == many + many // 4
+    assert largest_share(stage) < 2 * SHARE
