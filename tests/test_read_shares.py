@@ -81,3 +81,13 @@ def test_a_restatement_reads_the_end_of_a_report_in_shares(stage, as_file, many)
     batch = as_file(history + copies(many // 4)).where(F.col("event_date") >= CUTOFF)
     assert stage.restate(batch, CUTOFF).staged == many + many // 4
     assert largest_share(stage) < 2 * SHARE
+
+
+def test_a_repair_reads_the_damaged_day_in_shares(stage, as_file, many, tmp_path):
+    report = as_file(copies(many, OLD_DAY) + copies(many // 4))
+    stage.sync(report)
+    # The damage is made up for the test: one of the day's files is emptied.
+    next(tmp_path.rglob(f"event_date={DAY}/part-*")).write_bytes(b"")
+    assert stage.repair(report) == [str(DAY)]
+    assert stage.read([str(DAY)]).count() == many // 4
+    assert largest_share(stage) < 2 * SHARE
