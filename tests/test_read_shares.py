@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closecast.runtime import SCAN_TASKS, scanning_in_many_tasks, settings
 from closecast.sinks.stage import DatedStage, MonthlyStage
+from tests.support import values
 
 SHARE = 200
 OLD_DAY, CUTOFF, DAY = date(2026, 2, 2), date(2026, 3, 1), date(2026, 3, 2)
@@ -91,3 +92,10 @@ def test_a_repair_reads_the_damaged_day_in_shares(stage, as_file, many, tmp_path
     assert stage.repair(report) == [str(DAY)]
     assert stage.read([str(DAY)]).count() == many // 4
     assert largest_share(stage) < 2 * SHARE
+
+
+def test_a_monthly_sync_reads_in_shares_and_leaves_no_drift(spark, as_file, many, tmp_path):
+    stage, report = MonthlyStage(spark, str(tmp_path / "orders")), as_file(copies(many))
+    stage.sync(report)
+    assert values(stage.drift(report)) == [("202603", many, many, False)]
+    assert largest_share(stage) < 2 * SHARE
