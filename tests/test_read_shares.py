@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from closecast.runtime import SCAN_TASKS, scanning_in_many_tasks, settings
+from closecast.runtime import SCAN_TASKS, concurrently, scanning_in_many_tasks, settings
 from closecast.sinks.stage import DatedStage, MonthlyStage
 from tests.support import values
 
@@ -99,3 +100,19 @@ def test_a_monthly_sync_reads_in_shares_and_leaves_no_drift(spark, as_file, many
     stage.sync(report)
     assert values(stage.drift(report)) == [("202603", many, many, False)]
     assert largest_share(stage) < 2 * SHARE
+
+
+def test_stages_side_by_side_read_their_changed_days_in_shares(spark, as_file, many, tmp_path):
+    def synced_twice(name, first, second):
+        stage = DatedStage(spark, str(tmp_path / name))
+        stage.sync(first)
+        assert stage.restate(second, CUTOFF).written == many // 4
+        return largest_share(stage)
+
+    unchanged = {"auths": copies(many, CUTOFF), "prescriptions": copies(many // 2, CUTOFF)}
+    steps = [
+        partial(synced_twice, name, as_file(rows), as_file(rows + copies(many // 4)))
+        for name, rows in unchanged.items()
+    ]
+    assert max(concurrently(spark, steps)) < 2 * SHARE
+    assert spark.conf.get(SCAN_TASKS) is None
