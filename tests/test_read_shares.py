@@ -116,3 +116,10 @@ def test_stages_side_by_side_read_their_changed_days_in_shares(spark, as_file, m
     ]
     assert max(concurrently(spark, steps)) < 2 * SHARE
     assert spark.conf.get(SCAN_TASKS) is None
+
+
+def test_late_rows_at_the_end_of_a_report_are_read_in_shares(stage, as_file, many):
+    stage.sync(as_file(copies(many)))
+    batch = as_file(copies(many) + copies(many // 4, loaded=datetime(2026, 3, 6)))
+    assert stage.restate(batch, CUTOFF, append_late=True).written == many // 4
+    assert largest_share(stage) < 2 * SHARE
